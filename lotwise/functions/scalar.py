@@ -88,9 +88,29 @@ def whole_hours(start: str | Column, end: str | Column) -> Column:
     return F.timestamp_diff("HOUR", col(start), col(end))
 
 
+def _month_index(ts: Column) -> Column:
+    return F.year(ts) * 12 + F.month(ts)
+
+
+def _micros_into_month(ts: Column) -> Column:
+    midnight = F.to_date(ts).cast("timestamp_ntz")
+    return (F.dayofmonth(ts).cast("bigint") * F.lit(86_400_000_000)
+            + F.timestamp_diff("MICROSECOND", midnight, ts))
+
+
+def _forward_months(a: Column, b: Column) -> Column:
+    short = F.when(_micros_into_month(b) < _micros_into_month(a), 1).otherwise(0)
+    return (_month_index(b) - _month_index(a) - short).cast("bigint")
+
+
 def whole_months(start: str | Column, end: str | Column) -> Column:
-    """Whole calendar months from ``start`` to ``end``; 31 January to 28 February is 0."""
-    return F.timestamp_diff("MONTH", col(start), col(end))
+    """Whole calendar months from ``start`` to ``end``, truncated toward zero.
+
+    A month is complete when the end's day of month and time of day reach the
+    start's: 31 January to 28 February is 0, 31 May to 1 July is 1.
+    """
+    a, b = col(start), col(end)
+    return F.when(a <= b, _forward_months(a, b)).otherwise(-_forward_months(b, a))
 
 
 def ts_literal(value: str | _dt.datetime | _dt.date) -> Column:

@@ -10,9 +10,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lotwise.operators.bounds import now
 from lotwise.plans import anomalies as A
 from lotwise.plans import stages as S
+from lotwise.plans import suppliers as P
 from lotwise.plans import yields as Y
+from lotwise.session import work_dir
+from lotwise.sources.sinks import append_snapshot
 from lotwise.sources.tables import Tables
 
 # Reports are computed as of this instant.
@@ -21,6 +25,8 @@ AS_OF = "2026-07-01 00:00:00"
 REPORT_FROM, REPORT_TO = "2026-01-01", "2026-03-31"
 # Dates of the date-operator sample.
 OPERATOR_T1, OPERATOR_T2 = "2026-01-15", "2026-02-15"
+# Start of the supplier ranking over an exact date range.
+RANKING_SINCE = "2025-07-01 00:00:00"
 
 
 def tables(spark: SparkSession, root: str) -> Tables:
@@ -201,3 +207,81 @@ def anomaly_alert_text(spark: SparkSession, root: str) -> DataFrame:
     """One-line alert per anomalous feature value of the three yield reports."""
     reports, bounds = _reports(spark, root, list(A.R.YIELD_STAGES))
     return A.anomaly_alerts(reports, bounds)
+
+
+# -------------------------------------------------------------- suppliers --
+
+def supplier_tenure(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
+    """Each farmer's first receipt and whole months of service."""
+    return P.supplier_tenure(tables(spark, root), as_of)
+
+
+def lot_grading_count(spark: SparkSession, root: str) -> DataFrame:
+    """Weight-averaged count per kg of each graded lot, one count per session."""
+    return P.lot_grading_count(tables(spark, root))
+
+
+def lot_grading_count_by_size(spark: SparkSession, root: str) -> DataFrame:
+    """Weight-averaged count per kg of each graded lot, weighted by size grade."""
+    return P.lot_grading_count_by_size(tables(spark, root))
+
+
+def supplier_metrics(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
+    """Supplier metrics over the 24 months before ``as_of``."""
+    return P.supplier_metrics(tables(spark, root), as_of)
+
+
+def supplier_ranking(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
+    """TOPSIS ranking of farmers on eight weighted metrics."""
+    return P.supplier_ranking(tables(spark, root), as_of)
+
+
+def supplier_ranking_since(spark: SparkSession, root: str, as_of: str = AS_OF,
+                           since: str = RANKING_SINCE) -> DataFrame:
+    """Supplier ranking over receipts from an exact start date."""
+    return P.supplier_ranking(tables(spark, root), as_of, since=since)
+
+
+def ranking_snapshot(spark: SparkSession, root: str, as_of: str = AS_OF,
+                     history: str | None = None) -> DataFrame:
+    """Append the supplier ranking to the ranking history as one snapshot.
+
+    The snapshot id is the metric, window and ``as_of``, so running the same
+    report again returns the committed snapshot instead of adding another.
+    """
+    history = history or f"{work_dir(spark)}/ranking_history"
+    created = now()
+    ranking = P.supplier_ranking(tables(spark, root), as_of)
+    rows = P.ranking_snapshot_rows(ranking, created)
+    snapshot_id = f"topsis_24_MONTH_{as_of[:10]}"
+    return append_snapshot(rows, history, snapshot_id)
+
+
+def procurement_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    """All-time procurement scorecard per farmer."""
+    return P.procurement_scorecard(tables(spark, root))
+
+
+def procurement_ranking(spark: SparkSession, root: str) -> DataFrame:
+    """Equal-weight ranking on eleven all-time procurement criteria."""
+    return P.procurement_ranking(tables(spark, root))
+
+
+def last_month_scorecard(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
+    """Procurement scorecard over the month before ``as_of``."""
+    return P.last_month_scorecard(tables(spark, root), as_of)
+
+
+def last_month_scorecard_with_tenure(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
+    """Last month's scorecard with each farmer's first receipt and tenure."""
+    return P.last_month_scorecard(tables(spark, root), as_of, with_tenure=True)
+
+
+def last_month_ranking(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
+    """Equal-weight ranking on six criteria of the last month."""
+    return P.last_month_ranking(tables(spark, root), as_of)
+
+
+def largest_receipt_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Receipt lines with the largest received quantity, ties kept."""
+    return P.largest_receipt_lines(tables(spark, root))
