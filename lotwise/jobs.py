@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotwise.operators.bounds import now
 from lotwise.plans import anomalies as A
+from lotwise.plans import profiling as F
 from lotwise.plans import stages as S
 from lotwise.plans import suppliers as P
 from lotwise.plans import yields as Y
@@ -285,3 +286,35 @@ def last_month_ranking(spark: SparkSession, root: str, as_of: str = AS_OF) -> Da
 def largest_receipt_lines(spark: SparkSession, root: str) -> DataFrame:
     """Receipt lines with the largest received quantity, ties kept."""
     return P.largest_receipt_lines(tables(spark, root))
+
+
+# -------------------------------------------------------------- profiling --
+
+def table_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """Counts, moments, quartiles, MAD and bounds of each table's features."""
+    return F.table_profiles(tables(spark, root))
+
+
+def column_summaries(spark: SparkSession, root: str) -> DataFrame:
+    """Count, mean, sd, min, quartiles and max of every numeric column."""
+    return F.column_summaries(tables(spark, root))
+
+
+def approx_column_summaries(spark: SparkSession, root: str) -> DataFrame:
+    """Column summaries with quartiles from a bounded-error sketch."""
+    return F.column_summaries(tables(spark, root), approximate=True)
+
+
+def feature_correlations(spark: SparkSession, root: str) -> DataFrame:
+    """Pearson correlations of each stage table's features."""
+    return F.feature_correlations(tables(spark, root))
+
+
+def distinct_value_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct non-null values in every column of every table."""
+    return F.distinct_value_counts(tables(spark, root))
+
+
+def value_frequencies(spark: SparkSession, root: str) -> DataFrame:
+    """Frequency tables of the chosen categorical columns."""
+    return F.value_frequencies(tables(spark, root))

@@ -32,7 +32,7 @@ def _norm(v, digits):
     if isinstance(v, float):
         if math.isinf(v):
             return v
-        return round(v, digits) + 0.0
+        return float(f"{v:.{digits}g}") + 0.0
     if isinstance(v, (pd.Timestamp,)):
         return v.to_pydatetime().replace(tzinfo=None)
     if hasattr(v, "item") and not isinstance(v, (str, bytes)):
@@ -40,7 +40,7 @@ def _norm(v, digits):
     return v
 
 
-def rows(df: pd.DataFrame, columns, digits: int = 6):
+def rows(df: pd.DataFrame, columns, digits: int = 10):
     out = []
     for rec in df[list(columns)].itertuples(index=False, name=None):
         out.append(tuple(_norm(v, digits) for v in rec))
@@ -48,16 +48,24 @@ def rows(df: pd.DataFrame, columns, digits: int = 6):
                                            for x in r))
 
 
-def spark_rows(sdf, digits: int = 6):
+def spark_rows(sdf, digits: int = 10):
     pdf = pd.DataFrame([r.asDict() for r in sdf.collect()], columns=sdf.columns)
     return rows(pdf, sdf.columns, digits)
 
 
-def assert_same(sdf, expected: pd.DataFrame, digits: int = 6):
-    """Same columns, and the same rows as a multiset after rounding floats."""
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-8, abs_tol=1e-9)
+    return a == b
+
+
+def assert_same(sdf, expected: pd.DataFrame, digits: int = 10):
+    """Same columns, and the same rows as a multiset (floats to ``digits``
+    significant digits, then compared with a small relative tolerance)."""
     assert list(sdf.columns) == list(expected.columns), (sdf.columns, list(expected.columns))
     got = spark_rows(sdf, digits)
     want = rows(expected, sdf.columns, digits)
     assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
-    mismatches = [(g, w) for g, w in zip(got, want) if g != w]
+    mismatches = [(g, w) for g, w in zip(got, want)
+                  if len(g) != len(w) or not all(_close(a, b) for a, b in zip(g, w))]
     assert not mismatches, f"{len(mismatches)} rows differ, first: {mismatches[:3]}"
