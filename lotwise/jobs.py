@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotwise.operators.bounds import now
 from lotwise.plans import anomalies as A
+from lotwise.plans import lots as L
 from lotwise.plans import profiling as F
 from lotwise.plans import stages as S
 from lotwise.plans import suppliers as P
@@ -318,3 +319,67 @@ def distinct_value_counts(spark: SparkSession, root: str) -> DataFrame:
 def value_frequencies(spark: SparkSession, root: str) -> DataFrame:
     """Frequency tables of the chosen categorical columns."""
     return F.value_frequencies(tables(spark, root))
+
+
+# ------------------------------------------------------------------- lots --
+
+def lot_receipt(spark: SparkSession, root: str) -> DataFrame:
+    """Receipt facts of every lot."""
+    return L.lot_receipt(tables(spark, root))
+
+
+def grading_session_net_weight(spark: SparkSession, root: str) -> DataFrame:
+    """Net graded weight and reading count of every grading session."""
+    return L.grading_session_net_weight(tables(spark, root)).drop("crate_weight")
+
+
+def lot_grading_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Net weight per grading session of each lot, with an array of its bins."""
+    return L.lot_grading_sessions(tables(spark, root))
+
+
+def lot_soaking(spark: SparkSession, root: str) -> DataFrame:
+    """Soaking facts per lot and size."""
+    return L.lot_soaking(tables(spark, root))
+
+
+def lot_cooking(spark: SparkSession, root: str) -> DataFrame:
+    """Process sessions per lot with the five newest readings per location."""
+    return L.lot_cooking(tables(spark, root))
+
+
+def lot_yield(spark: SparkSession, root: str) -> DataFrame:
+    """Grading and peeling yield per lot, receipt line, session and size."""
+    return L.lot_yield(tables(spark, root))
+
+
+def lot_packing_yield(spark: SparkSession, root: str) -> DataFrame:
+    """Packing yield of every (unit, SKU) a lot fed through soaking."""
+    return L.lot_packing_yield(tables(spark, root))
+
+
+def lot_dimension_query(spark: SparkSession, root: str, preset: str = "grn_process") -> DataFrame:
+    """A lot dimension preset over all lots (the receipt preset by default)."""
+    return L.lot_dimension_query(tables(spark, root), preset)
+
+
+def _receipt_bounds(t):
+    return A.fit_table_bounds(t, ["grn_items"])
+
+
+def lot_active_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Active anomaly records of every lot grouped by their fields, most records first."""
+    t = tables(spark, root)
+    return L.active_anomalies(L.receipt_anomaly_records(t, _receipt_bounds(t)))
+
+
+def lot_context(spark: SparkSession, root: str) -> DataFrame:
+    """Per-lot context in six sections, for all lots."""
+    t = tables(spark, root)
+    return L.lot_context(t, _receipt_bounds(t))
+
+
+def lot_prompt_text(spark: SparkSession, root: str) -> DataFrame:
+    """Each lot's context rendered as text."""
+    t = tables(spark, root)
+    return L.lot_prompt_text(L.lot_context(t, _receipt_bounds(t)))
