@@ -12,14 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotwise.operators.bounds import now
 from lotwise.plans import anomalies as A
+from lotwise.plans import forests as FO
 from lotwise.plans import lots as L
 from lotwise.plans import profiling as F
 from lotwise.plans import stages as S
 from lotwise.plans import suppliers as P
 from lotwise.plans import yields as Y
-from lotwise.session import work_dir
+from lotwise.session import fresh_dir, work_dir
 from lotwise.sources.sinks import append_snapshot
 from lotwise.sources.tables import Tables
+from lotwise.streaming import scoring as ST
 
 # Reports are computed as of this instant.
 AS_OF = "2026-07-01 00:00:00"
@@ -383,3 +385,44 @@ def lot_prompt_text(spark: SparkSession, root: str) -> DataFrame:
     """Each lot's context rendered as text."""
     t = tables(spark, root)
     return L.lot_prompt_text(L.lot_context(t, _receipt_bounds(t)))
+
+
+# ---------------------------------------------------------------- forests --
+
+def grading_forest_training(spark: SparkSession, root: str) -> DataFrame:
+    """The stage model: an isolation forest on the combined grading table, as tree nodes."""
+    return FO.train_stage_model(tables(spark, root)).as_table()
+
+
+def grading_reading_forest(spark: SparkSession, root: str) -> DataFrame:
+    """Label every grading reading with a stored isolation forest."""
+    return FO.grading_reading_forest(tables(spark, root), fresh_dir(spark, "grading_forest"))
+
+
+# -------------------------------------------------------------- streaming --
+
+def _stream(spark: SparkSession, root: str, dataset: str) -> DataFrame:
+    t = tables(spark, root)
+    bounds = A.fit_table_bounds(t, [dataset])
+    run = fresh_dir(spark, f"scoring_{dataset}")
+    return ST.run_until_caught_up(spark, root, dataset, bounds, f"{run}/sink", f"{run}/checkpoint")
+
+
+def streaming_grading_reading_scoring(spark: SparkSession, root: str) -> DataFrame:
+    """Grading readings scored as they arrive."""
+    return _stream(spark, root, "pp_grading_readings")
+
+
+def streaming_soaking_reading_scoring(spark: SparkSession, root: str) -> DataFrame:
+    """Soaking readings scored as they arrive."""
+    return _stream(spark, root, "pp_soaking_readings")
+
+
+def streaming_grn_item_scoring(spark: SparkSession, root: str) -> DataFrame:
+    """Receipt lines scored as they arrive."""
+    return _stream(spark, root, "grn_items")
+
+
+def streaming_packing_master_scoring(spark: SparkSession, root: str) -> DataFrame:
+    """Master-carton readings scored as they arrive."""
+    return _stream(spark, root, "pp_packing_master_readings")
