@@ -33,7 +33,7 @@ OPERATOR_T1, OPERATOR_T2 = "2026-01-15", "2026-02-15"
 RANKING_SINCE = "2025-07-01 00:00:00"
 
 
-def tables(spark: SparkSession, root: str) -> Tables:
+def _tables(spark: SparkSession, root: str) -> Tables:
     return Tables.at(spark, root)
 
 
@@ -41,33 +41,33 @@ def tables(spark: SparkSession, root: str) -> Tables:
 
 def grn_grading_yield(spark: SparkSession, root: str) -> DataFrame:
     """Receipt-to-grading yield per indent line, receipt line and grading session."""
-    return Y.grn_grading_yield(tables(spark, root))
+    return Y.grn_grading_yield(_tables(spark, root))
 
 
 def grn_grading_yield_by_crates(spark: SparkSession, root: str) -> DataFrame:
     """Receipt-to-grading yield with the tare taken per crate."""
-    return Y.grn_grading_yield(tables(spark, root), tare="crates")
+    return Y.grn_grading_yield(_tables(spark, root), tare="crates")
 
 
 def soaking_yield(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
     """Grading-to-soaking yield over the two months before ``as_of``."""
-    return Y.soaking_yield(tables(spark, root), as_of)
+    return Y.soaking_yield(_tables(spark, root), as_of)
 
 
 def packing_yield(spark: SparkSession, root: str) -> DataFrame:
     """Soaking-to-packing yield per unit and SKU, all time."""
-    return Y.packing_yield(tables(spark, root))
+    return Y.packing_yield(_tables(spark, root))
 
 
 def packing_session_quantities(spark: SparkSession, root: str) -> DataFrame:
     """Cartons, pouches and packed weight per packing session and unit."""
-    return Y.packing_session_quantities(tables(spark, root))
+    return Y.packing_session_quantities(_tables(spark, root))
 
 
 def yield_rows_by_date_operator(spark: SparkSession, root: str, t1: str = OPERATOR_T1,
                                 t2: str = OPERATOR_T2) -> DataFrame:
     """Receipt-to-grading rows selected by each calendar-date operator."""
-    frame = Y.grn_grading_frame(tables(spark, root))
+    frame = Y.grn_grading_frame(_tables(spark, root))
     return Y.rows_by_date_operator(frame, "grading_created_at", t1, t2,
                                    ["plant_lot_number", "grn_id", "grading_yield", "hl_weight"])
 
@@ -76,24 +76,24 @@ def yield_rows_by_date_operator(spark: SparkSession, root: str, t1: str = OPERAT
 
 def soaking_combined(spark: SparkSession, root: str) -> DataFrame:
     """Each soaking lot with its session header and its tub's readings."""
-    return S.soaking_combined(tables(spark, root))
+    return S.soaking_combined(_tables(spark, root))
 
 
 def grading_combined(spark: SparkSession, root: str) -> DataFrame:
     """Grading sessions with their bins and bin readings, after the trial period."""
-    return S.grading_combined(tables(spark, root))
+    return S.grading_combined(_tables(spark, root))
 
 
 def soaking_session_features(spark: SparkSession, root: str) -> DataFrame:
     """Actual soak time per soaking session."""
-    df = S.soaking_session_features(tables(spark, root)["pp_soaking"])
+    df = S.soaking_session_features(_tables(spark, root)["pp_soaking"])
     return df.select("session_id", "unit_id", "soak_time", "crate_weight", "soakin_count",
                      "actual_soaking_time_in_minutes")
 
 
 def soaking_reading_features(spark: SparkSession, root: str) -> DataFrame:
     """Average weight per crate of each soaking reading."""
-    df = S.soaking_reading_features(tables(spark, root)["pp_soaking_readings"])
+    df = S.soaking_reading_features(_tables(spark, root)["pp_soaking_readings"])
     return df.select("session_id", "tub_number", "sequence_number", "weight", "crates",
                      "average_weight_per_crate_in_kg")
 
@@ -102,17 +102,37 @@ def soaking_reading_features(spark: SparkSession, root: str) -> DataFrame:
 
 def feature_threshold_fit(spark: SparkSession, root: str) -> DataFrame:
     """Fit IQR, MAD and z-score bounds of the stage-table rule set."""
-    return A.feature_threshold_fit(tables(spark, root))
+    return A.feature_threshold_fit(_tables(spark, root))
 
 
 def approx_feature_thresholds(spark: SparkSession, root: str) -> DataFrame:
     """The stage-table bounds from bounded-error quantile sketches."""
-    return A.feature_threshold_fit(tables(spark, root), approximate=True)
+    return A.feature_threshold_fit(_tables(spark, root), approximate=True)
+
+
+# Tables each yield frame is built from.
+YIELD_INPUTS = ("indent", "indent_items", "grn", "grn_items", "pp_grading", "pp_grading_readings",
+                "pp_soaking", "pp_soaking_lot", "pp_soaking_readings", "pp_packing",
+                "pp_packing_master_readings", "pp_packing_reading")
+
+
+def _table_bounds(t: Tables, datasets) -> list:
+    """Stage-table bounds of ``datasets``, fitted once per input version."""
+    datasets = sorted(datasets)
+    return A.stored_bounds(t, "tables", [A.FIT_SINCE, *datasets], datasets,
+                           lambda: A.fit_table_bounds(t, datasets))
+
+
+def _yield_bounds(t: Tables, as_of: str, stages) -> list:
+    """Yield-frame bounds of ``stages``, fitted once per input version."""
+    stages = sorted(stages)
+    return A.stored_bounds(t, "yields", [as_of, *stages], YIELD_INPUTS,
+                           lambda: A.fit_yield_bounds(t, as_of, stages))
 
 
 def _score(spark: SparkSession, root: str, dataset: str) -> DataFrame:
-    t = tables(spark, root)
-    return A.score_table(t, dataset, A.fit_table_bounds(t, [dataset]))
+    t = _tables(spark, root)
+    return A.score_table(t, dataset, _table_bounds(t, [dataset]))
 
 
 def grn_item_anomalies(spark: SparkSession, root: str) -> DataFrame:
@@ -157,25 +177,25 @@ def packing_master_reading_anomalies(spark: SparkSession, root: str) -> DataFram
 
 def grading_weight_anomalies(spark: SparkSession, root: str) -> DataFrame:
     """Each grading reading's weight against its IQR and MAD bounds."""
-    t = tables(spark, root)
-    return A.grading_weight_anomalies(t, A.fit_table_bounds(t, ["pp_grading_readings"]))
+    t = _tables(spark, root)
+    return A.grading_weight_anomalies(t, _table_bounds(t, ["pp_grading_readings"]))
 
 
 def anomaly_counts_by_feature(spark: SparkSession, root: str) -> DataFrame:
     """Rows flagged per stage table, feature and strategy."""
-    t = tables(spark, root)
-    return A.anomaly_counts_by_feature(t, A.fit_table_bounds(t))
+    t = _tables(spark, root)
+    return A.anomaly_counts_by_feature(t, _table_bounds(t, A.SCORED_TABLES))
 
 
 def cross_stage_threshold_fit(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
     """Fit IQR and MAD bounds on the three stage-yield frames."""
-    return A.cross_stage_threshold_fit(tables(spark, root), as_of)
+    return A.cross_stage_threshold_fit(_tables(spark, root), as_of)
 
 
 def _reports(spark: SparkSession, root: str, stages, as_of: str = AS_OF,
              t1: str = REPORT_FROM, t2: str = REPORT_TO):
-    t = tables(spark, root)
-    bounds = A.fit_yield_bounds(t, as_of)
+    t = _tables(spark, root)
+    bounds = _yield_bounds(t, as_of, stages)
     # The soaking frame is already limited to the sessions before as_of.
     reports = {s: A.yield_report(t, s, bounds, as_of, t1, t2,
                                  None if s == "soaking_yield_data" else "inDateRange")
@@ -217,33 +237,33 @@ def anomaly_alert_text(spark: SparkSession, root: str) -> DataFrame:
 
 def supplier_tenure(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
     """Each farmer's first receipt and whole months of service."""
-    return P.supplier_tenure(tables(spark, root), as_of)
+    return P.supplier_tenure(_tables(spark, root), as_of)
 
 
 def lot_grading_count(spark: SparkSession, root: str) -> DataFrame:
     """Weight-averaged count per kg of each graded lot, one count per session."""
-    return P.lot_grading_count(tables(spark, root))
+    return P.lot_grading_count(_tables(spark, root))
 
 
 def lot_grading_count_by_size(spark: SparkSession, root: str) -> DataFrame:
     """Weight-averaged count per kg of each graded lot, weighted by size grade."""
-    return P.lot_grading_count_by_size(tables(spark, root))
+    return P.lot_grading_count_by_size(_tables(spark, root))
 
 
 def supplier_metrics(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
     """Supplier metrics over the 24 months before ``as_of``."""
-    return P.supplier_metrics(tables(spark, root), as_of)
+    return P.supplier_metrics(_tables(spark, root), as_of)
 
 
 def supplier_ranking(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
     """TOPSIS ranking of farmers on eight weighted metrics."""
-    return P.supplier_ranking(tables(spark, root), as_of)
+    return P.supplier_ranking(_tables(spark, root), as_of)
 
 
 def supplier_ranking_since(spark: SparkSession, root: str, as_of: str = AS_OF,
                            since: str = RANKING_SINCE) -> DataFrame:
     """Supplier ranking over receipts from an exact start date."""
-    return P.supplier_ranking(tables(spark, root), as_of, since=since)
+    return P.supplier_ranking(_tables(spark, root), as_of, since=since)
 
 
 def ranking_snapshot(spark: SparkSession, root: str, as_of: str = AS_OF,
@@ -255,7 +275,7 @@ def ranking_snapshot(spark: SparkSession, root: str, as_of: str = AS_OF,
     """
     history = history or f"{work_dir(spark)}/ranking_history"
     created = now()
-    ranking = P.supplier_ranking(tables(spark, root), as_of)
+    ranking = P.supplier_ranking(_tables(spark, root), as_of)
     rows = P.ranking_snapshot_rows(ranking, created)
     snapshot_id = f"topsis_24_MONTH_{as_of[:10]}"
     return append_snapshot(rows, history, snapshot_id)
@@ -263,127 +283,127 @@ def ranking_snapshot(spark: SparkSession, root: str, as_of: str = AS_OF,
 
 def procurement_scorecard(spark: SparkSession, root: str) -> DataFrame:
     """All-time procurement scorecard per farmer."""
-    return P.procurement_scorecard(tables(spark, root))
+    return P.procurement_scorecard(_tables(spark, root))
 
 
 def procurement_ranking(spark: SparkSession, root: str) -> DataFrame:
     """Equal-weight ranking on eleven all-time procurement criteria."""
-    return P.procurement_ranking(tables(spark, root))
+    return P.procurement_ranking(_tables(spark, root))
 
 
 def last_month_scorecard(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
     """Procurement scorecard over the month before ``as_of``."""
-    return P.last_month_scorecard(tables(spark, root), as_of)
+    return P.last_month_scorecard(_tables(spark, root), as_of)
 
 
 def last_month_scorecard_with_tenure(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
     """Last month's scorecard with each farmer's first receipt and tenure."""
-    return P.last_month_scorecard(tables(spark, root), as_of, with_tenure=True)
+    return P.last_month_scorecard(_tables(spark, root), as_of, with_tenure=True)
 
 
 def last_month_ranking(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
     """Equal-weight ranking on six criteria of the last month."""
-    return P.last_month_ranking(tables(spark, root), as_of)
+    return P.last_month_ranking(_tables(spark, root), as_of)
 
 
 def largest_receipt_lines(spark: SparkSession, root: str) -> DataFrame:
     """Receipt lines with the largest received quantity, ties kept."""
-    return P.largest_receipt_lines(tables(spark, root))
+    return P.largest_receipt_lines(_tables(spark, root))
 
 
 # -------------------------------------------------------------- profiling --
 
 def table_profiles(spark: SparkSession, root: str) -> DataFrame:
     """Counts, moments, quartiles, MAD and bounds of each table's features."""
-    return F.table_profiles(tables(spark, root))
+    return F.table_profiles(_tables(spark, root))
 
 
 def column_summaries(spark: SparkSession, root: str) -> DataFrame:
     """Count, mean, sd, min, quartiles and max of every numeric column."""
-    return F.column_summaries(tables(spark, root))
+    return F.column_summaries(_tables(spark, root))
 
 
 def approx_column_summaries(spark: SparkSession, root: str) -> DataFrame:
     """Column summaries with quartiles from a bounded-error sketch."""
-    return F.column_summaries(tables(spark, root), approximate=True)
+    return F.column_summaries(_tables(spark, root), approximate=True)
 
 
 def feature_correlations(spark: SparkSession, root: str) -> DataFrame:
     """Pearson correlations of each stage table's features."""
-    return F.feature_correlations(tables(spark, root))
+    return F.feature_correlations(_tables(spark, root))
 
 
 def distinct_value_counts(spark: SparkSession, root: str) -> DataFrame:
     """Distinct non-null values in every column of every table."""
-    return F.distinct_value_counts(tables(spark, root))
+    return F.distinct_value_counts(_tables(spark, root))
 
 
 def value_frequencies(spark: SparkSession, root: str) -> DataFrame:
     """Frequency tables of the chosen categorical columns."""
-    return F.value_frequencies(tables(spark, root))
+    return F.value_frequencies(_tables(spark, root))
 
 
 # ------------------------------------------------------------------- lots --
 
 def lot_receipt(spark: SparkSession, root: str) -> DataFrame:
     """Receipt facts of every lot."""
-    return L.lot_receipt(tables(spark, root))
+    return L.lot_receipt(_tables(spark, root))
 
 
 def grading_session_net_weight(spark: SparkSession, root: str) -> DataFrame:
     """Net graded weight and reading count of every grading session."""
-    return L.grading_session_net_weight(tables(spark, root)).drop("crate_weight")
+    return L.grading_session_net_weight(_tables(spark, root)).drop("crate_weight")
 
 
 def lot_grading_sessions(spark: SparkSession, root: str) -> DataFrame:
     """Net weight per grading session of each lot, with an array of its bins."""
-    return L.lot_grading_sessions(tables(spark, root))
+    return L.lot_grading_sessions(_tables(spark, root))
 
 
 def lot_soaking(spark: SparkSession, root: str) -> DataFrame:
     """Soaking facts per lot and size."""
-    return L.lot_soaking(tables(spark, root))
+    return L.lot_soaking(_tables(spark, root))
 
 
 def lot_cooking(spark: SparkSession, root: str) -> DataFrame:
     """Process sessions per lot with the five newest readings per location."""
-    return L.lot_cooking(tables(spark, root))
+    return L.lot_cooking(_tables(spark, root))
 
 
 def lot_yield(spark: SparkSession, root: str) -> DataFrame:
     """Grading and peeling yield per lot, receipt line, session and size."""
-    return L.lot_yield(tables(spark, root))
+    return L.lot_yield(_tables(spark, root))
 
 
 def lot_packing_yield(spark: SparkSession, root: str) -> DataFrame:
     """Packing yield of every (unit, SKU) a lot fed through soaking."""
-    return L.lot_packing_yield(tables(spark, root))
+    return L.lot_packing_yield(_tables(spark, root))
 
 
 def lot_dimension_query(spark: SparkSession, root: str, preset: str = "grn_process") -> DataFrame:
     """A lot dimension preset over all lots (the receipt preset by default)."""
-    return L.lot_dimension_query(tables(spark, root), preset)
+    return L.lot_dimension_query(_tables(spark, root), preset)
 
 
 def _receipt_bounds(t):
-    return A.fit_table_bounds(t, ["grn_items"])
+    return _table_bounds(t, ["grn_items"])
 
 
 def lot_active_anomalies(spark: SparkSession, root: str) -> DataFrame:
     """Active anomaly records of every lot grouped by their fields, most records first."""
-    t = tables(spark, root)
+    t = _tables(spark, root)
     return L.active_anomalies(L.receipt_anomaly_records(t, _receipt_bounds(t)))
 
 
 def lot_context(spark: SparkSession, root: str) -> DataFrame:
     """Per-lot context in six sections, for all lots."""
-    t = tables(spark, root)
+    t = _tables(spark, root)
     return L.lot_context(t, _receipt_bounds(t))
 
 
 def lot_prompt_text(spark: SparkSession, root: str) -> DataFrame:
     """Each lot's context rendered as text."""
-    t = tables(spark, root)
+    t = _tables(spark, root)
     return L.lot_prompt_text(L.lot_context(t, _receipt_bounds(t)))
 
 
@@ -391,19 +411,19 @@ def lot_prompt_text(spark: SparkSession, root: str) -> DataFrame:
 
 def grading_forest_training(spark: SparkSession, root: str) -> DataFrame:
     """The stage model: an isolation forest on the combined grading table, as tree nodes."""
-    return FO.train_stage_model(tables(spark, root)).as_table()
+    return FO.train_stage_model(_tables(spark, root)).as_table()
 
 
 def grading_reading_forest(spark: SparkSession, root: str) -> DataFrame:
     """Label every grading reading with a stored isolation forest."""
-    return FO.grading_reading_forest(tables(spark, root), fresh_dir(spark, "grading_forest"))
+    return FO.grading_reading_forest(_tables(spark, root), fresh_dir(spark, "grading_forest"))
 
 
 # -------------------------------------------------------------- streaming --
 
 def _stream(spark: SparkSession, root: str, dataset: str) -> DataFrame:
-    t = tables(spark, root)
-    bounds = A.fit_table_bounds(t, [dataset])
+    t = _tables(spark, root)
+    bounds = _table_bounds(t, [dataset])
     run = fresh_dir(spark, f"scoring_{dataset}")
     return ST.run_until_caught_up(spark, root, dataset, bounds, f"{run}/sink", f"{run}/checkpoint")
 

@@ -33,8 +33,9 @@ def flag(x: Column, lower: float | None, upper: float | None) -> Column:
 
 
 def _by_feature(bounds: Sequence[Bound], features: Sequence[str] | None) -> dict[str, list[Bound]]:
+    order = {"iqr": 0, "mad": 1, "z_score": 2}
     out: dict[str, list[Bound]] = {}
-    for b in bounds:
+    for b in sorted(bounds, key=lambda b: order.get(b.strategy, 9)):
         out.setdefault(b.feature, []).append(b)
     if features is not None:
         out = {f: out[f] for f in features if f in out}

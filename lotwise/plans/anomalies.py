@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotwise.operators.bounds import Bound, Rule, bounds_frame, fit
+from lotwise.operators.bounds import Bound, Rule, bounds_frame, bounds_from_frame, fit
 from lotwise.operators.scoring import score_columns, score_verdict, violated_bound
 from lotwise.plans import rules as R
 from lotwise.plans import yields as Y
@@ -139,6 +139,43 @@ def yield_frame(t: Tables, stage: str, as_of: str, with_date: bool = False) -> D
     return df.select(*cols)
 
 
+def stored_bounds(t: Tables, name: str, settings: Sequence[str], inputs: Sequence[str],
+                  fit_fn) -> list[Bound]:
+    """Bounds fitted once and kept as a thresholds table in the work folder.
+
+    The table is keyed by the rule set, the fit settings and the size and
+    modification time of every input file, so changed data is fitted again.
+    Inputs that are not local files are always fitted afresh.
+    """
+    import hashlib
+    import os
+
+    from pyspark.sql.utils import AnalysisException
+
+    from lotwise.session import work_dir
+    from lotwise.sources.sinks import write_table
+    from lotwise.sources.tables import table_path
+
+    if t.root is None or "://" in t.root:
+        return fit_fn()
+    parts = [name, *settings]
+    for table in inputs:
+        path = table_path(t.root, table)
+        if not os.path.exists(path):
+            return fit_fn()
+        st = os.stat(path)
+        parts.append(f"{os.path.abspath(path)}:{st.st_size}:{st.st_mtime_ns}")
+    digest = hashlib.sha1("|".join(parts).encode()).hexdigest()[:20]
+    folder = f"{work_dir(t.spark)}/thresholds/{name}-{digest}"
+    try:
+        return bounds_from_frame(t.spark.read.parquet(folder))
+    except AnalysisException:
+        pass
+    bounds = fit_fn()
+    write_table(bounds_frame(t.spark, bounds), folder)
+    return bounds
+
+
 def fit_yield_bounds(t: Tables, as_of: str, stages: Sequence[str] = R.YIELD_STAGES) -> list[Bound]:
     """Fit the yield rule set on the whole stage-yield frames (no date filter)."""
     frames = {s: yield_frame(t, s, as_of) for s in stages}
