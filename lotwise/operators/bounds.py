@@ -116,15 +116,21 @@ def stack(frames: Mapping[str, DataFrame], rules: Sequence[Rule]) -> DataFrame:
 
 
 def fit(frames: Mapping[str, DataFrame], rules: Sequence[Rule], approximate: bool = False,
-        accuracy: int | None = None) -> list[Bound]:
-    """Fit every rule on its dataset's frame. Returns the fitted bounds."""
+        accuracy: int | None = None, persist: bool = False) -> list[Bound]:
+    """Fit every rule on its dataset's frame. Returns the fitted bounds.
+
+    With ``persist`` the stacked values are kept (memory, then disk) for the
+    quantile passes; worth it when the frames are joins, not for plain scans,
+    whose columns Parquet rereads cheaply.
+    """
     rules = dedupe(rules)
     rules = [r for r in rules if r.dataset in frames]
     if not rules:
         return []
-    # Every quantile pass reads this narrow frame; keep it instead of
-    # recomputing the inputs' joins for each pass.
-    long = stack(frames, rules).where(F.col("value").isNotNull()).persist(StorageLevel.MEMORY_AND_DISK)
+    long = stack(frames, rules).where(F.col("value").isNotNull())
+    if not persist:
+        return _fit_long(long, rules, approximate, accuracy)
+    long = long.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return _fit_long(long, rules, approximate, accuracy)
     finally:
@@ -144,11 +150,18 @@ def _fit_long(long: DataFrame, rules: Sequence[Rule], approximate: bool,
         acc = {"accuracy": 10_000}
 
     stats: dict[tuple[str, str], dict] = {}
+    moments = [F.avg("_v").alias("mean"), F.stddev_samp("_v").alias("sd")]
     if need_quart:
-        q = quantile(long, keys, "value", [0.25, 0.5, 0.75], ["q1", "median", "q3"], **acc)
+        if approximate:
+            q = quantile(long, keys, "value", [0.25, 0.5, 0.75], ["q1", "median", "q3"], **acc)
+        else:
+            q = quantile(long, keys, "value", [0.25, 0.5, 0.75], ["q1", "median", "q3"], **acc,
+                         extra=moments if need_moments else ())
         for r in q.collect():
-            stats.setdefault((r["dataset"], r["feature"]), {}).update(
-                q1=r["q1"], median=r["median"], q3=r["q3"])
+            entry = stats.setdefault((r["dataset"], r["feature"]), {})
+            entry.update(q1=r["q1"], median=r["median"], q3=r["q3"])
+            if need_moments and not approximate:
+                entry.update(mean=r["mean"], sd=r["sd"])
         if need_mad and stats:
             spark = long.sparkSession
             med = spark.createDataFrame(
@@ -158,7 +171,7 @@ def _fit_long(long: DataFrame, rules: Sequence[Rule], approximate: bool,
                    .select(*keys, F.abs(F.col("value") - F.col("median")).alias("dev")))
             for r in quantile(dev, keys, "dev", [0.5], ["mad"], **acc).collect():
                 stats[(r["dataset"], r["feature"])]["mad"] = r["mad"]
-    if need_moments:
+    if need_moments and (approximate or not need_quart):
         mom = long.groupBy(*keys).agg(F.avg("value").alias("mean"),
                                       F.stddev_samp("value").alias("sd"))
         for r in mom.collect():

@@ -58,17 +58,22 @@ def column_summaries(frames: Mapping[str, DataFrame], approximate: bool = False,
     long = stack_columns(frames, columns)
     keys = ["table_name", "column_name"]
     present = long.where(F.col("value").isNotNull())
-    moments = present.groupBy(*keys).agg(
-        F.count("value").alias("count"), F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"), F.min("value").alias("min"),
-        F.max("value").alias("max"))
     if approximate:
+        moments = present.groupBy(*keys).agg(
+            F.count("value").alias("count"), F.avg("value").alias("mean"),
+            F.stddev_samp("value").alias("std"), F.min("value").alias("min"),
+            F.max("value").alias("max"))
         q = approx_quantiles(present, keys, "value", [0.25, 0.5, 0.75], ["q1", "median", "q3"],
                              accuracy=accuracy or 1_000)
+        stats = moments.join(q.drop("n"), keys)
     else:
-        q = exact_quantiles(present, keys, "value", [0.25, 0.5, 0.75], ["q1", "median", "q3"])
+        stats = exact_quantiles(
+            present, keys, "value", [0.25, 0.5, 0.75], ["q1", "median", "q3"],
+            extra=[F.avg("_v").alias("mean"), F.stddev_samp("_v").alias("std"),
+                   F.min("_v").alias("min"), F.max("_v").alias("max")]
+        ).withColumnRenamed("n", "count")
     allkeys = _keys_frame(spark, frames, columns)
-    out = (allkeys.join(moments, keys, "left").join(q.drop("n"), keys, "left"))
+    out = allkeys.join(stats, keys, "left")
     return out.select(*keys, F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count"),
                       "mean", "std", "min", "q1", "median", "q3", "max")
 
@@ -81,50 +86,48 @@ def feature_profiles(frames: Mapping[str, DataFrame], features: Mapping[str, Seq
     spark = next(iter(frames.values())).sparkSession
     long = stack_columns(frames, features)
     keys = ["table_name", "column_name"]
-    present = long.where(F.col("value").isNotNull()).persist()
-    try:
-        moments = present.groupBy(*keys).agg(
-            F.count("value").alias("count"), F.avg("value").alias("mean"),
-            F.stddev_samp("value").alias("std"), F.min("value").alias("min"),
-            F.max("value").alias("max"), F.skewness("value").alias("skewness"),
-            F.kurtosis("value").alias("kurtosis"))
-        q = exact_quantiles(present, keys, "value", [0.25, 0.5, 0.75], ["q1", "median", "q3"])
-        med = F.broadcast(q.select(*keys, "median"))
-        dev = present.join(med, keys).select(*keys, F.abs(F.col("value") - F.col("median")).alias("d"))
-        mad = exact_quantiles(dev, keys, "d", [0.5], ["mad"])
-        sizes = spark.createDataFrame(
-            [(t, df_cols) for t, df_cols in ((t, len(df.columns)) for t, df in frames.items())],
-            "table_name string, column_count bigint")
-        counts = None
-        for t, df in frames.items():
-            c = df.agg(F.count(F.lit(1)).alias("row_count")).select(
-                F.lit(t).alias("table_name"), "row_count")
-            counts = c if counts is None else counts.unionByName(c)
-        rows = {r["table_name"]: r["row_count"] for r in counts.collect()}
-        rows_df = spark.createDataFrame(list(rows.items()), "table_name string, row_count bigint")
-        stats = (moments.join(q.drop("n"), keys).join(mad.drop("n"), keys)
-                 .join(rows_df, "table_name").join(sizes, "table_name"))
-        iqr = F.col("q3") - F.col("q1")
-
-        def r(c):
-            return F.round(c, digits)
-
-        out = stats.select(
-            "table_name", F.col("column_name").alias("feature"), "row_count", "column_count",
-            "count", r(F.col("mean")).alias("mean"), r(F.col("std")).alias("std"),
-            r(F.col("median")).alias("median"), r(F.col("min")).alias("min"),
-            r(F.col("max")).alias("max"), r(F.col("q1")).alias("q1"), r(F.col("q3")).alias("q3"),
-            r(iqr).alias("iqr"), r(F.col("mad")).alias("mad"),
-            r(F.col("skewness")).alias("skewness"), r(F.col("kurtosis")).alias("kurtosis"),
-            r(F.greatest(F.col("q1") - 1.5 * iqr, F.lit(0.0))).alias("iqr_lower"),
-            r(F.col("q3") + 1.5 * iqr).alias("iqr_upper"),
-            r(F.col("mean") - 3 * F.col("std")).alias("z_lower"),
-            r(F.col("mean") + 3 * F.col("std")).alias("z_upper"),
-            r(F.col("median") - 3.5 * F.col("mad")).alias("mad_lower"),
-            r(F.col("median") + 3.5 * F.col("mad")).alias("mad_upper"))
-        return spark.createDataFrame(out.collect(), out.schema)
-    finally:
-        present.unpersist()
+    present = long.where(F.col("value").isNotNull())
+    q = exact_quantiles(
+        present, keys, "value", [0.25, 0.5, 0.75], ["q1", "median", "q3"],
+        extra=[F.avg("_v").alias("mean"), F.stddev_samp("_v").alias("std"),
+               F.min("_v").alias("min"), F.max("_v").alias("max"),
+               F.skewness("_v").alias("skewness"), F.kurtosis("_v").alias("kurtosis")])
+    moments = q.select(*keys, F.col("n").alias("count"), "mean", "std", "min", "max",
+                       "skewness", "kurtosis")
+    med = F.broadcast(q.select(*keys, "median"))
+    dev = present.join(med, keys).select(*keys, F.abs(F.col("value") - F.col("median")).alias("d"))
+    mad = exact_quantiles(dev, keys, "d", [0.5], ["mad"])
+    sizes = spark.createDataFrame(
+        [(t, df_cols) for t, df_cols in ((t, len(df.columns)) for t, df in frames.items())],
+        "table_name string, column_count bigint")
+    counts = None
+    for t, df in frames.items():
+        c = df.agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(t).alias("table_name"), "row_count")
+        counts = c if counts is None else counts.unionByName(c)
+    rows = {r["table_name"]: r["row_count"] for r in counts.collect()}
+    rows_df = spark.createDataFrame(list(rows.items()), "table_name string, row_count bigint")
+    stats = (moments.join(q.select(*keys, "q1", "median", "q3"), keys).join(mad.drop("n"), keys)
+             .join(rows_df, "table_name").join(sizes, "table_name"))
+    iqr = F.col("q3") - F.col("q1")
+
+    def r(c):
+        return F.round(c, digits)
+
+    out = stats.select(
+        "table_name", F.col("column_name").alias("feature"), "row_count", "column_count",
+        "count", r(F.col("mean")).alias("mean"), r(F.col("std")).alias("std"),
+        r(F.col("median")).alias("median"), r(F.col("min")).alias("min"),
+        r(F.col("max")).alias("max"), r(F.col("q1")).alias("q1"), r(F.col("q3")).alias("q3"),
+        r(iqr).alias("iqr"), r(F.col("mad")).alias("mad"),
+        r(F.col("skewness")).alias("skewness"), r(F.col("kurtosis")).alias("kurtosis"),
+        r(F.greatest(F.col("q1") - 1.5 * iqr, F.lit(0.0))).alias("iqr_lower"),
+        r(F.col("q3") + 1.5 * iqr).alias("iqr_upper"),
+        r(F.col("mean") - 3 * F.col("std")).alias("z_lower"),
+        r(F.col("mean") + 3 * F.col("std")).alias("z_upper"),
+        r(F.col("median") - 3.5 * F.col("mad")).alias("mad_lower"),
+        r(F.col("median") + 3.5 * F.col("mad")).alias("mad_upper"))
+    return spark.createDataFrame(out.collect(), out.schema)
 
 
 def correlations(frames: Mapping[str, DataFrame], features: Mapping[str, Sequence[str]]) -> DataFrame:

@@ -12,9 +12,11 @@ group that map is unbounded. Instead:
 2. Per group, the narrowest probe pair that is still wide enough for ``n``
    gives a value band ``[lo, hi]`` that must contain the order statistics the
    interpolation needs.
-3. A second pass counts each group's values below ``lo`` and collects only the
-   values inside the band, sorted. The wanted order statistics are read off by
-   rank. The band holds about ``2 * width * n`` values, so it stays small.
+3. A second pass counts each group's values below ``lo`` and keeps only the
+   distinct values inside the band with their counts; a running count over
+   them gives the wanted order statistics by rank. The band spans about
+   ``2 * width * n`` ranks, so it stays small, and a value repeated many times
+   is a single (value, count) pair.
 4. If a band misses its order statistics (the sketch's guarantee failed), that
    group alone is recomputed with Spark's exact ``percentile``.
 
@@ -25,7 +27,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -46,11 +48,13 @@ def _probe_widths(accuracy: int) -> list[float]:
 
 def exact_quantiles(long: DataFrame, keys: Sequence[str], value: str,
                     probs: Sequence[float], names: Sequence[str] | None = None,
-                    accuracy: int = 100_000) -> DataFrame:
+                    accuracy: int = 100_000, extra: Sequence = ()) -> DataFrame:
     """Linearly interpolated quantiles of ``value`` per group of ``keys``.
 
     NULL values are skipped. Returns one row per group that has a value, with
     the keys, ``n`` (values counted) and one double column per probability.
+    ``extra`` are further aggregate columns over ``_v`` (the value as a double)
+    computed in the same first pass and returned after the quantiles.
     """
     spark = long.sparkSession
     keys = list(keys)
@@ -66,54 +70,77 @@ def exact_quantiles(long: DataFrame, keys: Sequence[str], value: str,
             probe_list += [max(0.0, p - w), min(1.0, p + w)]
     stats = v.groupBy(*keys).agg(
         F.count("_v").alias("n"),
-        F.percentile_approx("_v", probe_list, accuracy).alias("_sk"))
+        F.percentile_approx("_v", probe_list, accuracy).alias("_sk"), *extra)
+    extra_names = [c for c in stats.columns if c not in (*keys, "n", "_sk")]
+    stats = stats.persist()
 
-    per_prob = []
     band_bounds = []
-    for i, p in enumerate(probs):
+    for i in range(len(probs)):
         lo, hi = _choose_band(i, widths)
         band_bounds += [lo.alias(f"_lo{i}"), hi.alias(f"_hi{i}")]
-        pos = F.lit(float(p)) * (F.col("n") - 1)
-        per_prob.append((pos, i))
 
     targets = stats.select(*keys, "n", *band_bounds)
-    joined = v.join(targets, on=keys, how="inner")
-    aggs = []
-    for i in range(len(probs)):
-        lo, hi = F.col(f"_lo{i}"), F.col(f"_hi{i}")
-        aggs.append(F.count_if(F.col("_v") < lo).alias(f"_below{i}"))
-        aggs.append(F.array_sort(F.collect_list(
-            F.when((F.col("_v") >= lo) & (F.col("_v") <= hi), F.col("_v")))).alias(f"_band{i}"))
-    bands = joined.groupBy(*keys, "n").agg(*aggs)
-
-    outs = []
-    oks = []
-    for pos, i in per_prob:
-        k0 = F.floor(pos)
-        k1 = F.ceil(pos)
-        frac = pos - k0
-        below = F.col(f"_below{i}")
-        band = F.col(f"_band{i}")
-        x0 = F.try_element_at(band, (k0 - below + 1).cast("int"))
-        x1 = F.try_element_at(band, (k1 - below + 1).cast("int"))
-        oks.append((below <= k0) & (k1 < below + F.size(band)))
-        outs.append((x0 + (x1 - x0) * frac).alias(names[i]))
-    ok = oks[0]
-    for o in oks[1:]:
-        ok = ok & o
-    result = bands.select(*keys, F.col("n"), *outs, ok.alias("_ok"))
-
-    rows = result.collect()
+    # Each value is tagged, per wanted quantile, as below its band (-1), in it
+    # (0) or above it (1). Values outside the band collapse map-side into one
+    # count; inside the band only distinct values and their counts travel, so
+    # a value repeated across a third of the rows is one row, not a list.
+    tagged = v.join(targets, on=keys, how="inner").select(
+        *keys, "_v", F.explode(F.array(*[
+            F.struct(F.lit(i).alias("i"),
+                     F.when(F.col("_v") < F.col(f"_lo{i}"), -1)
+                     .when(F.col("_v") > F.col(f"_hi{i}"), 1).otherwise(0).alias("side"))
+            for i in range(len(probs))])).alias("_t"))
+    counted = (tagged.select(*keys, F.col("_t.i").alias("i"), F.col("_t.side").alias("side"),
+                             F.when(F.col("_t.side") == 0, F.col("_v")).alias("bv"))
+               .groupBy(*keys, "i", "side", "bv").agg(F.count(F.lit(1)).alias("c")))
+    # One window per (group, quantile): rows ordered below-band, band values
+    # ascending, above-band, so the running count is each value's rank.
+    order = Window.partitionBy(*keys, "i").orderBy("side", "bv")
+    whole = Window.partitionBy(*keys, "i")
+    pos = F.lit(None).cast("double")
+    for i, p in enumerate(probs):
+        pos = F.when(F.col("i") == i, F.lit(float(p))).otherwise(pos)
+    ranked = (counted
+              .withColumn("cum", F.sum("c").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+              .withColumn("n", F.sum("c").over(whole))
+              .withColumn("pos", pos * (F.col("n") - 1)))
+    k0, k1 = F.floor("pos"), F.ceil("pos")
+
+    def holds(k):
+        return (F.col("side") == 0) & (F.col("cum") - F.col("c") <= k) & (k < F.col("cum"))
+
+    per_prob = ranked.groupBy(*keys, "i").agg(
+        F.first("n").alias("n"), F.first("pos").alias("pos"),
+        F.min(F.when(holds(k0), F.col("bv"))).alias("x0"),
+        F.min(F.when(holds(k1), F.col("bv"))).alias("x1"))
+    value = F.col("x0") + (F.col("x1") - F.col("x0")) * (F.col("pos") - F.floor("pos"))
+    ok = F.col("x0").isNotNull() & F.col("x1").isNotNull()
+    result = (per_prob.groupBy(*keys)
+              .agg(F.first("n").alias("n"),
+                   *[F.max(F.when(F.col("i") == i, value)).alias(names[i]) for i in range(len(probs))],
+                   F.count(F.lit(1)).alias("_found"), F.min(ok.cast("int")).alias("_all_ok"))
+              .select(*keys, "n", *names,
+                      ((F.col("_found") == len(probs)) & (F.col("_all_ok") == 1)).alias("_ok")))
+
+    try:
+        rows = result.collect()
+        extras = {tuple(r[k] for k in keys): tuple(r[e] for e in extra_names)
+                  for r in stats.select(*keys, *extra_names).collect()} if extra_names else {}
+        extra_fields = [stats.schema[e] for e in extra_names]
+    finally:
+        stats.unpersist()
     good = [r for r in rows if r["_ok"]]
     failed = [r for r in rows if not r["_ok"]]
     schema = T.StructType(
         [long.schema[k] for k in keys]
         + [T.StructField("n", T.LongType())]
-        + [T.StructField(nm, T.DoubleType()) for nm in names])
+        + [T.StructField(nm, T.DoubleType()) for nm in names] + extra_fields)
     out_rows = [tuple(r[k] for k in keys) + (r["n"],) + tuple(r[nm] for nm in names)
                 for r in good]
     if failed:
         out_rows += _exact_fallback(spark, v, keys, probs, names, failed, long)
+    if extra_names:
+        out_rows = [row + extras.get(row[:len(keys)], (None,) * len(extra_names)) for row in out_rows]
     return spark.createDataFrame(out_rows, schema)
 
 

@@ -179,7 +179,7 @@ def stored_bounds(t: Tables, name: str, settings: Sequence[str], inputs: Sequenc
 def fit_yield_bounds(t: Tables, as_of: str, stages: Sequence[str] = R.YIELD_STAGES) -> list[Bound]:
     """Fit the yield rule set on the whole stage-yield frames (no date filter)."""
     frames = {s: yield_frame(t, s, as_of) for s in stages}
-    return fit(frames, [r for r in R.YIELD_RULES if r.dataset in stages])
+    return fit(frames, [r for r in R.YIELD_RULES if r.dataset in stages], persist=True)
 
 
 def cross_stage_threshold_fit(t: Tables, as_of: str,
