@@ -19,7 +19,7 @@ from lotwise.plans import stages as S
 from lotwise.plans import suppliers as P
 from lotwise.plans import yields as Y
 from lotwise.session import fresh_dir, work_dir
-from lotwise.sources.sinks import append_snapshot
+from lotwise.sources.sinks import append_snapshot, write_table
 from lotwise.sources.tables import Tables
 from lotwise.streaming import scoring as ST
 
@@ -100,9 +100,12 @@ def soaking_reading_features(spark: SparkSession, root: str) -> DataFrame:
 
 # -------------------------------------------------------------- anomalies --
 
-def feature_threshold_fit(spark: SparkSession, root: str) -> DataFrame:
-    """Fit IQR, MAD and z-score bounds of the stage-table rule set."""
-    return A.feature_threshold_fit(_tables(spark, root))
+def feature_threshold_fit(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Fit IQR, MAD and z-score bounds of the stage-table rule set and store
+    them as the thresholds table (replacing the previous fit)."""
+    store = store or f"{work_dir(spark)}/thresholds_feature_wise"
+    write_table(A.feature_threshold_fit(_tables(spark, root)), store)
+    return spark.read.parquet(store)
 
 
 def approx_feature_thresholds(spark: SparkSession, root: str) -> DataFrame:
@@ -187,9 +190,13 @@ def anomaly_counts_by_feature(spark: SparkSession, root: str) -> DataFrame:
     return A.anomaly_counts_by_feature(t, _table_bounds(t, A.SCORED_TABLES))
 
 
-def cross_stage_threshold_fit(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
-    """Fit IQR and MAD bounds on the three stage-yield frames."""
-    return A.cross_stage_threshold_fit(_tables(spark, root), as_of)
+def cross_stage_threshold_fit(spark: SparkSession, root: str, as_of: str = AS_OF,
+                              store: str | None = None) -> DataFrame:
+    """Fit IQR and MAD bounds on the three stage-yield frames and store them
+    as the thresholds table (replacing the previous fit)."""
+    store = store or f"{work_dir(spark)}/thresholds_cross_stage"
+    write_table(A.cross_stage_threshold_fit(_tables(spark, root), as_of), store)
+    return spark.read.parquet(store)
 
 
 def _reports(spark: SparkSession, root: str, stages, as_of: str = AS_OF,
@@ -203,9 +210,11 @@ def _reports(spark: SparkSession, root: str, stages, as_of: str = AS_OF,
     return reports, bounds
 
 
-def packing_yield_anomalies(spark: SparkSession, root: str) -> DataFrame:
-    """Packing-yield anomaly report for packing dates in the report range."""
+def packing_yield_anomalies(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Packing-yield anomaly report for packing dates in the report range,
+    also written as CSV and JSON records under ``out``."""
     reports, _ = _reports(spark, root, ["packing_yield_data"])
+    A.write_reports(reports, out or fresh_dir(spark, "yield_anomalies"))
     return A.clean_records(reports["packing_yield_data"])
 
 
@@ -313,9 +322,12 @@ def largest_receipt_lines(spark: SparkSession, root: str) -> DataFrame:
 
 # -------------------------------------------------------------- profiling --
 
-def table_profiles(spark: SparkSession, root: str) -> DataFrame:
-    """Counts, moments, quartiles, MAD and bounds of each table's features."""
-    return F.table_profiles(_tables(spark, root))
+def table_profiles(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Counts, moments, quartiles, MAD and bounds of each table's features;
+    stored with the generation time and the numbers of tables and features."""
+    profile = F.table_profiles(_tables(spark, root))
+    write_table(F.profile_with_metadata(profile), store or f"{work_dir(spark)}/table_profiles")
+    return profile
 
 
 def column_summaries(spark: SparkSession, root: str) -> DataFrame:

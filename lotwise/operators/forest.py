@@ -220,19 +220,18 @@ def score_forest(df: DataFrame, forest: Forest, keep: Sequence[str]) -> DataFram
             x = pdf[xcols].to_numpy(dtype=float)
             ok = ~np.isnan(x).any(axis=1)
             xs = np.nan_to_num(x)
-            rows = np.arange(len(x))
-            total = np.zeros(len(x))
-            for t in range(n_trees):
-                node = np.zeros(len(x), dtype=np.int64)
-                for _ in range(max_depth):
-                    f = feat[t, node]
-                    inside = f >= 0
-                    if not inside.any():
-                        break
-                    fv = xs[rows, np.where(inside, f, 0)]
-                    nxt = np.where(fv < thr[t, node], left[t, node], right[t, node])
-                    node = np.where(inside, nxt, node)
-                total += leaf_h[t, node]
+            # Walk all trees at once: node[i, t] is row i's current node in tree t.
+            tree_idx = np.arange(n_trees)[None, :]
+            node = np.zeros((len(x), n_trees), dtype=np.int64)
+            for _ in range(max_depth):
+                f = feat[tree_idx, node]
+                inside = f >= 0
+                if not inside.any():
+                    break
+                fv = np.take_along_axis(xs, np.where(inside, f, 0), axis=1)
+                nxt = np.where(fv < thr[tree_idx, node], left[tree_idx, node], right[tree_idx, node])
+                node = np.where(inside, nxt, node)
+            total = leaf_h[tree_idx, node].sum(axis=1)
             s = np.power(2.0, -(total / n_trees) / norm) if norm > 0 else np.ones(len(x))
             out = pdf[keep].copy()
             out["anomaly_score"] = np.where(ok, s, np.nan)

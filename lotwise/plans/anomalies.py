@@ -269,3 +269,17 @@ def clean_records(df: DataFrame) -> DataFrame:
             c = F.when(bad, F.lit(None).cast(field.dataType)).otherwise(c)
         cols.append(c.alias(field.name))
     return df.select(*cols)
+
+
+def write_reports(reports: dict[str, DataFrame], folder: str) -> dict[str, str]:
+    """Write each stage's scored rows as CSV with a header row (``{folder}/{stage}/csv``)
+    and as JSON records with timestamps as text and NaN or infinities as NULL
+    (``{folder}/{stage}/json``). Returns the CSV folder of each stage."""
+    from lotwise.sources.sinks import write_csv, write_records
+
+    out = {}
+    for stage, df in reports.items():
+        clean = clean_records(df)
+        out[stage] = write_csv(clean, f"{folder}/{stage}/csv")
+        write_records(clean, f"{folder}/{stage}/json")
+    return out
