@@ -90,6 +90,16 @@ def closeness(df: DataFrame, criteria: Sequence[Criterion],
 
 def rank_topsis(df: DataFrame, criteria: Sequence[Criterion], out: str = "rank",
                 closeness_col: str = "relative_closeness", scale: int = 12) -> DataFrame:
-    """Closeness plus its descending rank, ties sharing the mean position."""
+    """Closeness plus its descending rank, ties sharing the mean position.
+
+    The decision matrix (one row per alternative) is read three times: for
+    the criteria statistics, the rank boundaries and the result. It is
+    checkpointed to the session's checkpoint folder first, so the joins and
+    aggregations that built it run once.
+    """
+    from lotwise.session import work_dir
+
+    work_dir(df.sparkSession)
+    df = df.checkpoint(eager=True)
     scored = closeness(df, criteria, closeness_col)
     return average_rank(scored, closeness_col, out=out, descending=True, scale=scale)

@@ -41,11 +41,13 @@ def work_dir(spark: SparkSession) -> str:
     has none gets a fresh private folder, which is then registered as the
     session's checkpoint folder so that later calls agree.
     """
-    conf_dir = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    conf_dir = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir")
     if conf_dir:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(conf_dir)
         return conf_dir.rstrip("/")
-    sc = spark.sparkContext
-    existing = sc.getCheckpointDir() if hasattr(sc, "getCheckpointDir") else None
+    existing = sc.getCheckpointDir()
     if existing:
         return existing.rstrip("/")
     if not sc.master.startswith("local"):
