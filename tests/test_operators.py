@@ -147,3 +147,34 @@ def test_forest_finds_planted_outliers_under_any_partitioning(spark):
         assert len(flagged & set(range(3000, 3030))) >= 27
         assert 0.005 * 3030 <= len(flagged) <= 0.02 * 3030
         assert all(0 < r["anomaly_score"] <= 1 for i, r in scored.items() if i != 99999)
+
+
+def test_stream_picks_up_files_as_they_arrive(spark, sf001):
+    from lotwise.plans import anomalies as A
+    from lotwise.sources.tables import Tables
+    from lotwise.streaming import scoring as ST
+
+    t = Tables.at(spark, sf001)
+    bounds = A.fit_table_bounds(t, ["grn_items"])
+    rows = t["grn_items"]
+    landing = tempfile.mkdtemp(prefix="landing-", dir="/tmp")
+    run = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
+    # The table arrives in two files; the second lands after the first run.
+    first, second = rows.where(F.col("grn_item_id") % 2 == 0), rows.where(F.col("grn_item_id") % 2 == 1)
+    first.coalesce(1).write.parquet(f"{landing}/part1")
+    os.rename(glob_one(f"{landing}/part1"), f"{landing}/grn_items-1.parquet")
+    out = ST.run_until_caught_up(spark, landing, "grn_items", bounds, f"{run}/sink", f"{run}/ck")
+    assert out.count() == first.count()
+    second.coalesce(1).write.parquet(f"{landing}/part2")
+    os.rename(glob_one(f"{landing}/part2"), f"{landing}/grn_items-2.parquet")
+    out = ST.run_until_caught_up(spark, landing, "grn_items", bounds, f"{run}/sink", f"{run}/ck")
+    batch = A.score_table(t, "grn_items", bounds)
+    assert out.count() == batch.count()
+    assert out.exceptAll(batch).count() == 0 and batch.exceptAll(out).count() == 0
+
+
+def glob_one(folder: str) -> str:
+    import glob
+
+    (path,) = glob.glob(f"{folder}/part-*.parquet")
+    return path
