@@ -94,7 +94,7 @@ def _violation(x: Column, b: Bound) -> tuple[Column, Column]:
     return deviation, text
 
 
-def score_verdict(df: DataFrame, bounds: Sequence[Bound],
+def score_with_agreement(df: DataFrame, bounds: Sequence[Bound],
                   features: Sequence[str] | None = None) -> DataFrame:
     """All input columns, then nine columns per scored feature ``f``.
 

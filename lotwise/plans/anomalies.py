@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotwise.operators.bounds import Bound, Rule, bounds_frame, bounds_from_frame, fit
-from lotwise.operators.scoring import score_columns, score_verdict, violated_bound
+from lotwise.operators.scoring import score_columns, score_with_agreement, violated_bound
 from lotwise.plans import rules as R
 from lotwise.plans import yields as Y
 from lotwise.plans.stages import stage_scan, with_features
@@ -198,7 +198,7 @@ def yield_report(t: Tables, stage: str, bounds: Sequence[Bound], as_of: str,
         frame = Y.filter_dates(frame, YIELD_DATE_COLUMNS[stage], t1, t2, operator)
     frame = frame.drop(YIELD_DATE_COLUMNS[stage])
     mine = [b for b in bounds if b.dataset == stage]
-    return score_verdict(frame, mine, R.features_of(R.YIELD_RULES, stage))
+    return score_with_agreement(frame, mine, R.features_of(R.YIELD_RULES, stage))
 
 
 def yield_anomaly_counts(reports: dict[str, DataFrame], bounds: Sequence[Bound]) -> DataFrame:

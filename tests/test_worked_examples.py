@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lotwise.operators.bounds import Bound, Rule, fit
-from lotwise.operators.scoring import score_verdict
+from lotwise.operators.scoring import score_with_agreement
 from lotwise.operators.topsis import Criterion, rank_topsis
 from lotwise.plans import suppliers as P
 from lotwise.plans import yields as Y
@@ -65,7 +65,7 @@ def test_scoring_flags_deviation_and_remarks(spark):
     bounds = [Bound("t", "weight", "iqr", 1.5, True, 8.0, 18.0),
               Bound("t", "weight", "mad", 3.5, True, 7.25, 17.75)]
     df = spark.createDataFrame([(i, r[0]) for i, r in enumerate(SCORING)], "i int, weight double")
-    out = {r["i"]: r for r in score_verdict(df, bounds, ["weight"]).collect()}
+    out = {r["i"]: r for r in score_with_agreement(df, bounds, ["weight"]).collect()}
     for i, (_, iqr, mad, final, dev, remarks) in enumerate(SCORING):
         r = out[i]
         assert (r["weight_iqr_anomaly"], r["weight_mad_anomaly"], r["weight_final_anomaly"]) == (iqr, mad, final)
@@ -77,7 +77,7 @@ def test_a_zero_bound_is_left_out_of_the_deviation(spark):
     bounds = [Bound("t", "weight", "iqr", 1.5, True, 0.0, 18.0),
               Bound("t", "weight", "mad", 3.5, True, 0.0, 17.75)]
     df = spark.createDataFrame([(-5.0,)], "weight double")
-    r = score_verdict(df, bounds, ["weight"]).first()
+    r = score_with_agreement(df, bounds, ["weight"]).first()
     assert r["weight_final_anomaly"] is True
     assert r["weight_deviation"] is None
     assert r["weight_remarks"] == "very low weight"
