@@ -48,7 +48,7 @@ def _probe_widths(accuracy: int) -> list[float]:
 
 def exact_quantiles(long: DataFrame, keys: Sequence[str], value: str,
                     probs: Sequence[float], names: Sequence[str] | None = None,
-                    accuracy: int = 100_000, extra: Sequence = ()) -> DataFrame:
+                    accuracy: int = 10_000, extra: Sequence = ()) -> DataFrame:
     """Linearly interpolated quantiles of ``value`` per group of ``keys``.
 
     NULL values are skipped. Returns one row per group that has a value, with
@@ -115,20 +115,28 @@ def exact_quantiles(long: DataFrame, keys: Sequence[str], value: str,
         F.min(F.when(holds(k1), F.col("bv"))).alias("x1"))
     value = F.col("x0") + (F.col("x1") - F.col("x0")) * (F.col("pos") - F.floor("pos"))
     ok = F.col("x0").isNotNull() & F.col("x1").isNotNull()
-    result = (per_prob.groupBy(*keys)
-              .agg(F.first("n").alias("n"),
-                   *[F.max(F.when(F.col("i") == i, value)).alias(names[i]) for i in range(len(probs))],
-                   F.count(F.lit(1)).alias("_found"), F.min(ok.cast("int")).alias("_all_ok"))
-              .select(*keys, "n", *names,
-                      ((F.col("_found") == len(probs)) & (F.col("_all_ok") == 1)).alias("_ok")))
+    per_prob = per_prob.select(*keys, "i", "n", value.alias("q"), ok.alias("ok"))
 
     try:
-        rows = result.collect()
-        extras = {tuple(r[k] for k in keys): tuple(r[e] for e in extra_names)
-                  for r in stats.select(*keys, *extra_names).collect()} if extra_names else {}
+        # A handful of numbers per group and quantile; assembled per group here.
+        found: dict[tuple, dict] = {}
+        for r in per_prob.collect():
+            entry = found.setdefault(tuple(r[k] for k in keys), {"n": r["n"], "q": {}, "ok": True})
+            entry["q"][r["i"]] = r["q"]
+            entry["ok"] = entry["ok"] and bool(r["ok"])
+        sizes = stats.select(*keys, "n", *extra_names).collect()
         extra_fields = [stats.schema[e] for e in extra_names]
     finally:
         stats.unpersist()
+    rows = []
+    extras = {}
+    for r in sizes:
+        key = tuple(r[k] for k in keys)
+        extras[key] = tuple(r[e] for e in extra_names)
+        entry = found.get(key)
+        good = entry is not None and entry["ok"] and len(entry["q"]) == len(probs)
+        qs = tuple(entry["q"].get(i) for i in range(len(probs))) if good else (None,) * len(probs)
+        rows.append({**{k: r[k] for k in keys}, "n": r["n"], **dict(zip(names, qs)), "_ok": good})
     good = [r for r in rows if r["_ok"]]
     failed = [r for r in rows if not r["_ok"]]
     schema = T.StructType(

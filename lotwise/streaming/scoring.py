@@ -27,9 +27,9 @@ from lotwise.sources.tables import SCHEMAS
 def read_table_stream(spark: SparkSession, folder: str, name: str,
                       files_per_batch: int | None = None) -> DataFrame:
     """New files of table ``name`` under ``folder`` (``{name}.parquet`` or
-    ``{name}*.parquet``), as a streaming DataFrame with the declared schema."""
+    ``{name}-*.parquet``), as a streaming DataFrame with the declared schema."""
     reader = (spark.readStream.schema(SCHEMAS[name])
-              .option("pathGlobFilter", f"{name}*.parquet"))
+              .option("pathGlobFilter", f"{{{name}.parquet,{name}-*.parquet}}"))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)
