@@ -58,6 +58,11 @@ METRIC_COLUMNS = [
 ]
 
 
+def by_rank(ranking: DataFrame) -> DataFrame:
+    """Best rank first, missing ranks last, farmer breaking ties."""
+    return ranking.orderBy(F.col("rank").asc_nulls_last(), F.col("farmer").asc())
+
+
 def supplier_tenure(t: Tables, as_of: str | _dt.datetime) -> DataFrame:
     """Each farmer's first goods receipt (all history) and whole months of
     service up to ``as_of``."""
@@ -149,8 +154,8 @@ def supplier_ranking(t: Tables, as_of: str | _dt.datetime, months: int = 24,
                      since: str | _dt.datetime | None = None) -> DataFrame:
     """Supplier metrics (raw, unimputed) with TOPSIS closeness and tied rank."""
     metrics = supplier_metrics(t, as_of, months, since)
-    return rank_topsis(metrics, SUPPLIER_CRITERIA).select(
-        *METRIC_COLUMNS, "relative_closeness", "rank")
+    return by_rank(rank_topsis(metrics, SUPPLIER_CRITERIA).select(
+        *METRIC_COLUMNS, "relative_closeness", "rank"))
 
 
 def _ids(c: str) -> F.Column:
@@ -201,8 +206,8 @@ def procurement_ranking(t: Tables) -> DataFrame:
     """Equal-weight ranking on eleven all-time procurement criteria."""
     card = procurement_scorecard(t)
     names = [c.name for c in PROCUREMENT_CRITERIA]
-    return rank_topsis(card.select("farmer", *names), PROCUREMENT_CRITERIA).select(
-        "farmer", *names, "relative_closeness", "rank")
+    return by_rank(rank_topsis(card.select("farmer", *names), PROCUREMENT_CRITERIA).select(
+        "farmer", *names, "relative_closeness", "rank"))
 
 
 LAST_MONTH_COLUMNS = ["farmer", "avg_time_to_grn", "total_actual_quantity", "avg_quantity_variance",
@@ -239,8 +244,8 @@ def last_month_ranking(t: Tables, as_of: str | _dt.datetime) -> DataFrame:
     """Equal-weight ranking on six criteria of the last month's receipts."""
     card = last_month_scorecard(t, as_of)
     names = [c.name for c in LAST_MONTH_CRITERIA]
-    return rank_topsis(card.select("farmer", *names), LAST_MONTH_CRITERIA).select(
-        "farmer", *names, "relative_closeness", "rank")
+    return by_rank(rank_topsis(card.select("farmer", *names), LAST_MONTH_CRITERIA).select(
+        "farmer", *names, "relative_closeness", "rank"))
 
 
 def largest_receipt_lines(t: Tables) -> DataFrame:

@@ -23,6 +23,26 @@ def write_csv(df: DataFrame, path: str) -> str:
     return path
 
 
+def read_csv_report(spark: SparkSession, path: str, schema=None) -> DataFrame:
+    """Read a CSV report written by :func:`write_csv`; with ``schema`` (a
+    ``StructType`` or DDL string) the columns get their types, otherwise text."""
+    reader = spark.read.option("header", True)
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.csv(path)
+
+
+def append_jdbc(df: DataFrame, url: str, table: str, batch_size: int = 1000,
+                properties: dict | None = None) -> None:
+    """Append rows to a database table over JDBC, ``batch_size`` rows per
+    statement batch; each partition commits its rows in one transaction."""
+    writer = (df.write.format("jdbc").option("url", url).option("dbtable", table)
+              .option("batchsize", batch_size).option("isolationLevel", "READ_COMMITTED"))
+    for key, value in (properties or {}).items():
+        writer = writer.option(key, value)
+    writer.mode("append").save()
+
+
 def as_records(df: DataFrame) -> DataFrame:
     """Records for JSON: timestamps and dates as text, NaN and infinities as NULL."""
     cols = []

@@ -178,3 +178,25 @@ def glob_one(folder: str) -> str:
 
     (path,) = glob.glob(f"{folder}/part-*.parquet")
     return path
+
+
+def test_csv_report_round_trip(spark):
+    from lotwise.sources.sinks import read_csv_report, write_csv
+
+    folder = tempfile.mkdtemp(prefix="csv-", dir="/tmp")
+    df = spark.createDataFrame([("U1", 1.5, True), ("U2", None, False)], "unit_id string, x double, f boolean")
+    write_csv(df, f"{folder}/out")
+    back = read_csv_report(spark, f"{folder}/out", df.schema)
+    assert sorted(back.collect()) == sorted(df.collect())
+
+
+def test_conform_casts_and_fills_declared_columns(spark):
+    from lotwise.sources.tables import SCHEMAS, conform
+
+    raw = spark.createDataFrame([("7", "1", "2026-01-01 10:00:00", "extra")],
+                                "GRN_ID string, indent_no string, grn_date string, note string")
+    out = conform(raw, "grn")
+    assert out.schema == SCHEMAS["grn"]
+    r = out.first()
+    assert (r["grn_id"], r["indent_no"], r["created_at"]) == (7, 1, None)
+    assert r["grn_date"] == dt.datetime(2026, 1, 1, 10, 0)
