@@ -30,6 +30,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -157,23 +158,32 @@ def fit_forest(df: DataFrame, features: Sequence[str], params: ForestParams = Fo
     exploded = pool.select(*features, F.explode(trees).alias("tree"), "_r")
     exploded = exploded.withColumn("_u", _u(F.col("_r"), F.col("tree")))
     w = Window.partitionBy("tree").orderBy("_u")
-    samples = exploded.withColumn("_k", F.row_number().over(w)).where(F.col("_k") <= psi)
+    # At most n_trees * psi rows: kept so that the size check and the tree
+    # growth below do not draw the sample twice.
+    samples = (exploded.withColumn("_k", F.row_number().over(w)).where(F.col("_k") <= psi)
+               .select("tree", *features).persist())
     short = samples.groupBy("tree").count().where(F.col("count") < psi).limit(1).count()
     if short:
         # The Bernoulli pool came out smaller than psi: draw from every row.
+        samples.unpersist()
         exploded = keyed.select(*features, F.explode(trees).alias("tree"), "_r")
         exploded = exploded.withColumn("_u", _u(F.col("_r"), F.col("tree")))
-        samples = exploded.withColumn("_k", F.row_number().over(w)).where(F.col("_k") <= psi)
-    nodes = (samples.select("tree", *features)
-             .groupBy("tree").applyInPandas(_grow(features, psi, params.seed), NODE_SCHEMA))
+        samples = (exploded.withColumn("_k", F.row_number().over(w)).where(F.col("_k") <= psi)
+                   .select("tree", *features).persist())
+    nodes = samples.groupBy("tree").applyInPandas(_grow(features, psi, params.seed), NODE_SCHEMA)
     node_rows = nodes.collect()
+    samples.unpersist()
     spark = df.sparkSession
     nodes_df = spark.createDataFrame(node_rows, NODE_SCHEMA)
     forest = Forest(nodes_df, features, psi, None, params)
     if sample_cutoff:
-        scored = score_forest(present, forest, keep=[])
-        cut = exact_quantiles(scored.withColumn("_k", F.lit(0)), ["_k"], "anomaly_score",
-                              [1.0 - params.contamination], ["cut"]).first()
+        # Training scores are read by both quantile passes; score them once.
+        scored = score_forest(present, forest, keep=[]).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            cut = exact_quantiles(scored.withColumn("_k", F.lit(0)), ["_k"], "anomaly_score",
+                                  [1.0 - params.contamination], ["cut"]).first()
+        finally:
+            scored.unpersist()
         forest.threshold = cut["cut"] if cut else None
     return forest
 
