@@ -200,3 +200,29 @@ def test_conform_casts_and_fills_declared_columns(spark):
     r = out.first()
     assert (r["grn_id"], r["indent_no"], r["created_at"]) == (7, 1, None)
     assert r["grn_date"] == dt.datetime(2026, 1, 1, 10, 0)
+
+
+def test_exact_quantiles_property(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    values = st.lists(st.one_of(st.none(), st.integers(-50, 50).map(float),
+                                st.floats(-1e6, 1e6, allow_nan=False, allow_infinity=False)),
+                      min_size=1, max_size=60)
+
+    @settings(max_examples=8, deadline=None)
+    @given(st.lists(values, min_size=1, max_size=3))
+    def check(groups):
+        rows = [(g, v) for g, vs in enumerate(groups) for v in vs]
+        df = spark.createDataFrame(rows, "g int, v double")
+        got = {r["g"]: r for r in exact_quantiles(df, ["g"], "v", [0.1, 0.5, 0.9]).collect()}
+        for g, vs in enumerate(groups):
+            present = [v for v in vs if v is not None]
+            if not present:
+                assert g not in got
+                continue
+            want = np.quantile(np.array(present), [0.1, 0.5, 0.9])
+            for i, w in enumerate(want):
+                assert got[g][f"q{i}"] == pytest.approx(w, rel=1e-9, abs=1e-9)
+
+    check()
