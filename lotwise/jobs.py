@@ -116,7 +116,8 @@ def approx_feature_thresholds(spark: SparkSession, root: str) -> DataFrame:
 # Tables each yield frame is built from.
 YIELD_INPUTS = ("indent", "indent_items", "grn", "grn_items", "pp_grading", "pp_grading_readings",
                 "pp_soaking", "pp_soaking_lot", "pp_soaking_readings", "pp_packing",
-                "pp_packing_master_readings", "pp_packing_reading")
+                "pp_packing_master_readings", "pp_packing_reading", "pp_cooking", "pp_cooking_lot",
+                "pp_cooking_readings")
 
 
 def _table_bounds(t: Tables, datasets) -> list:

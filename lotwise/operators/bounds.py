@@ -124,7 +124,8 @@ def fit(frames: Mapping[str, DataFrame], rules: Sequence[Rule], approximate: boo
     whose columns Parquet rereads cheaply.
     """
     rules = dedupe(rules)
-    rules = [r for r in rules if r.dataset in frames]
+    # Rules of absent datasets or features are skipped.
+    rules = [r for r in rules if r.dataset in frames and r.feature in frames[r.dataset].columns]
     if not rules:
         return []
     long = stack(frames, rules).where(F.col("value").isNotNull())

@@ -132,10 +132,11 @@ def yield_frame(t: Tables, stage: str, as_of: str, with_date: bool = False) -> D
     if stage == "grn_grading_yield_data":
         df = Y.grn_grading_frame(t)
     elif stage == "soaking_yield_data":
-        df = Y.soaking_frame(t, as_of)
+        df = Y.soaking_frame(t, as_of, cooking=True)
     else:
         df = Y.packing_frame(t)
-    cols = YIELD_COLUMNS[stage] + ([YIELD_DATE_COLUMNS[stage]] if with_date else [])
+    optional = [c for c in ("cooking_temp", "chilling_temp") if c in df.columns]
+    cols = YIELD_COLUMNS[stage] + optional + ([YIELD_DATE_COLUMNS[stage]] if with_date else [])
     return df.select(*cols)
 
 
@@ -145,7 +146,7 @@ def stored_bounds(t: Tables, name: str, settings: Sequence[str], inputs: Sequenc
 
     The table is keyed by the rule set, the fit settings and the size and
     modification time of every input file, so changed data is fitted again.
-    Inputs that are not local files are always fitted afresh.
+    Data folders that are not local are always fitted afresh.
     """
     import hashlib
     import os
@@ -162,7 +163,8 @@ def stored_bounds(t: Tables, name: str, settings: Sequence[str], inputs: Sequenc
     for table in inputs:
         path = table_path(t.root, table)
         if not os.path.exists(path):
-            return fit_fn()
+            parts.append(f"{table}:absent")
+            continue
         st = os.stat(path)
         parts.append(f"{os.path.abspath(path)}:{st.st_size}:{st.st_mtime_ns}")
     digest = hashlib.sha1("|".join(parts).encode()).hexdigest()[:20]

@@ -74,8 +74,16 @@ _YIELD_FEATURES = [
     ("packing_yield_data", "pack_yield", True),
 ]
 
+# Cooking set points join the soaking frame only when cooking tables exist;
+# they use a z-score in place of MAD, unclamped.
+_YIELD_Z_FEATURES = [
+    ("soaking_yield_data", "cooking_temp", False),
+    ("soaking_yield_data", "chilling_temp", False),
+]
+
 YIELD_RULES: list[Rule] = dedupe(
-    r for d, f, nn in _YIELD_FEATURES for r in _pair(d, f, "mad", nn))
+    [r for d, f, nn in _YIELD_FEATURES for r in _pair(d, f, "mad", nn)]
+    + [r for d, f, nn in _YIELD_Z_FEATURES for r in _pair(d, f, "z_score", nn)])
 
 YIELD_STAGES = ("grn_grading_yield_data", "soaking_yield_data", "packing_yield_data")
 # Accepted by the report's interface but without a frame of its own.

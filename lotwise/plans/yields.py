@@ -220,7 +220,24 @@ def soaking_yield(t: Tables, as_of: str | _dt.datetime, months: int = 2) -> Data
     return soaking_frame(t, as_of, months).select(*SOAKING_YIELD_COLUMNS)
 
 
-def soaking_frame(t: Tables, as_of: str | _dt.datetime | None, months: int = 2) -> DataFrame:
+def cooking_set_points(t: Tables, since: _dt.datetime | None) -> DataFrame:
+    """cd: distinct (lot, size, sale order, SKU, cooking and chilling set point)
+    of cooking sessions created from ``since`` that have a reading."""
+    s = t["pp_cooking"]
+    if since is not None:
+        s = s.where(F.col("created_at") >= ts_literal(since))
+    with_readings = t["pp_cooking_readings"].select("session_id").distinct()
+    lots = t["pp_cooking_lot"].select("session_id", "lot_number", "count")
+    return (s.join(with_readings, "session_id", "left_semi").join(lots, "session_id")
+            .select(F.col("lot_number").alias("cd_lot"), F.col("count").alias("cd_count"),
+                    "cooking_temp", "chilling_temp").distinct())
+
+
+def soaking_frame(t: Tables, as_of: str | _dt.datetime | None, months: int = 2,
+                  cooking: bool = False) -> DataFrame:
+    """Grading-to-soaking yield rows plus hl's ``grading_created_at``; with
+    ``cooking`` (and the cooking tables present) also the cooking and chilling
+    set points of the lot and size, one row per set-point pair."""
     since = months_before(as_of, months) if as_of is not None else None
     gd = grading_by_order_and_size(t, since)
     hl = receipt_grading_by_lot(t).withColumnRenamed("lot_name", "hl_lot")
@@ -228,12 +245,18 @@ def soaking_frame(t: Tables, as_of: str | _dt.datetime | None, months: int = 2)
     rows = (gd.join(hl, gd["lot_name"] == hl["hl_lot"], "left")
             .join(sd, (gd["lot_name"] == sd["lot_number"]) & (gd["grading_count"] == sd["count"]),
                   "left"))
+    extra = []
+    if cooking and all(n in t for n in ("pp_cooking", "pp_cooking_lot", "pp_cooking_readings")):
+        cd = cooking_set_points(t, since)
+        rows = rows.join(cd, (gd["lot_name"] == cd["cd_lot"]) & (gd["grading_count"] == cd["cd_count"]),
+                         "left")
+        extra = ["cooking_temp", "chilling_temp"]
     return rows.select(
         "lot_name", F.col("sale_order").alias("grading_sale_order"), "soaking_sale_orders",
         "grading_yield", "grading_net_weight", "grn_quantity", "grading_count", "grading_weight",
         F.col("count").alias("soaking_cnt"), "soaking_weight",
         percent(F.col("soaking_weight").cast("double"), F.col("grading_weight")).alias("soaking_yield"),
-        "grading_created_at")
+        *extra, "grading_created_at")
 
 
 # --------------------------------------------------------------------------- #

@@ -150,3 +150,24 @@ def test_rescaling_a_criterion_keeps_closeness(spark):
     scaled = df.withColumn("a", F.col("a") * 1000)
     again = {r["id"]: r["relative_closeness"] for r in rank_topsis(scaled, crit).collect()}
     assert all(math.isclose(base[k], again[k], rel_tol=1e-9) for k in base)
+
+
+def test_cooking_set_points_join_the_soaking_frame_when_present(spark):
+    from tests.builders import ts
+    from lotwise.sources.tables import SCHEMAS, Tables
+    from pyspark.sql import types as T
+
+    t = one_lot(spark)
+    frames = {name: t[name] for name in SCHEMAS}
+    cooking = T.StructType([T.StructField(n, d) for n, d in [
+        ("session_id", T.LongType()), ("cooking_temp", T.DoubleType()), ("chilling_temp", T.DoubleType()),
+        ("created_at", T.TimestampNTZType())]])
+    frames["pp_cooking"] = spark.createDataFrame([(8000, 85.0, 4.0, ts("2025-07-02 15:00:00"))], cooking)
+    frames["pp_cooking_lot"] = spark.createDataFrame([(8000, "PL1", 38.0)],
+                                                     "session_id long, lot_number string, count double")
+    frames["pp_cooking_readings"] = spark.createDataFrame([(8000, 84.0)], "session_id long, temperature double")
+    with_cooking = Tables.of(spark, frames)
+    rows = {r["grading_count"]: r for r in Y.soaking_frame(with_cooking, "2025-08-15 00:00:00", cooking=True).collect()}
+    assert (rows[38]["cooking_temp"], rows[38]["chilling_temp"]) == (85.0, 4.0)
+    assert rows[47]["cooking_temp"] is None
+    assert "cooking_temp" not in Y.soaking_frame(t, "2025-08-15 00:00:00", cooking=True).columns
