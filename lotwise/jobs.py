@@ -79,9 +79,15 @@ def soaking_combined(spark: SparkSession, root: str) -> DataFrame:
     return S.soaking_combined(_tables(spark, root))
 
 
+def _optional(t: Tables, name: str):
+    return t[name] if name in t else None
+
+
 def grading_combined(spark: SparkSession, root: str) -> DataFrame:
-    """Grading sessions with their bins and bin readings, after the trial period."""
-    return S.grading_combined(_tables(spark, root))
+    """Grading sessions with their bins and bin readings, after the trial period
+    (bins from the grades table when the plant records one)."""
+    t = _tables(spark, root)
+    return S.grading_combined(t, grades=_optional(t, "pp_grading_grades"))
 
 
 def soaking_session_features(spark: SparkSession, root: str) -> DataFrame:
@@ -370,7 +376,8 @@ def grading_session_net_weight(spark: SparkSession, root: str) -> DataFrame:
 
 def lot_grading_sessions(spark: SparkSession, root: str) -> DataFrame:
     """Net weight per grading session of each lot, with an array of its bins."""
-    return L.lot_grading_sessions(_tables(spark, root))
+    t = _tables(spark, root)
+    return L.lot_grading_sessions(t, grades=_optional(t, "pp_grading_grades"))
 
 
 def lot_soaking(spark: SparkSession, root: str) -> DataFrame:
@@ -379,7 +386,8 @@ def lot_soaking(spark: SparkSession, root: str) -> DataFrame:
 
 
 def lot_cooking(spark: SparkSession, root: str) -> DataFrame:
-    """Process sessions per lot with the five newest readings per location."""
+    """Cooking sessions per lot with the five newest readings per location; the
+    grading sessions and their readings when the plant records no cooking."""
     return L.lot_cooking(_tables(spark, root))
 
 

@@ -93,13 +93,16 @@ def grading_combined(t: Tables, min_session_id: int = TRIAL_SESSION_ID,
     return joined.select(*session_cols, *grade_cols, *reading_cols)
 
 
-def soaking_combined(t: Tables, min_grading_session_id: int = TRIAL_SESSION_ID) -> DataFrame:
+def soaking_combined(t: Tables, min_grading_session_id: int = TRIAL_SESSION_ID,
+                     with_temperature: bool = False) -> DataFrame:
     """Each lot of a soaking session with the session header and its tub's readings.
 
     ``pp_soaking_lot`` joins ``pp_soaking`` on the session, then the readings on
     (session, tub); only lots whose grading session id exceeds
     ``min_grading_session_id`` and readings with a non-zero tub are kept. A
-    session's readings repeat for each of its lots.
+    session's readings repeat for each of its lots. With ``with_temperature``
+    and a ``pp_soaking_temperature`` table, the tub's temperature readings are
+    joined as well.
     """
     lots = t["pp_soaking_lot"].where(F.col("grading_lot_id") > min_grading_session_id)
     s = t["pp_soaking"]
@@ -108,6 +111,15 @@ def soaking_combined(t: Tables, min_grading_session_id: int = TRIAL_SESSION_ID)
               .join(s.alias("s"), F.col("s.session_id") == F.col("l.session_id"))
               .join(r.alias("r"), (F.col("r.session_id") == F.col("s.session_id"))
                     & (F.col("r.tub_number") == F.col("s.tub_number"))))
+    temperature_cols = []
+    if with_temperature and "pp_soaking_temperature" in t:
+        # Each reading pairs with every temperature of its session and tub.
+        tt = t["pp_soaking_temperature"]
+        joined = joined.join(tt.alias("tt"), (F.col("tt.session_id") == F.col("r.session_id"))
+                             & (F.col("tt.tub_number") == F.col("r.tub_number")), "left")
+        temperature_cols = [F.col("tt.temperature").alias("soaking_temperature"),
+                            F.col("tt.temperature_fault").alias("soaking_temperature_fault"),
+                            F.col("tt.epoch_date").alias("soaking_temperature_epoch_date")]
     return joined.select(
         F.col("l.session_id"), F.col("l.lot_number"),
         F.col("l.grading_lot_id").alias("session_id_at_grading_stage"),
@@ -125,4 +137,5 @@ def soaking_combined(t: Tables, min_grading_session_id: int = TRIAL_SESSION_ID)
         F.col("r.created_at").alias("soaking_reading_created_date"),
         F.col("r.epoch").alias("soaking_reading_epoch"),
         F.col("r.epoch_date").alias("soaking_reading_epoch_date"),
+        *temperature_cols,
     )

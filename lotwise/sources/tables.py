@@ -59,6 +59,25 @@ SCHEMAS: dict[str, T.StructType] = {
         ("id", L), ("session_id", L), ("unit_id", S), ("created_at", TS)),
 }
 
+# Tables some plants also record; operators use them when they are present.
+OPTIONAL_SCHEMAS: dict[str, T.StructType] = {
+    "pp_grading_grades": _schema(
+        ("session_id", L), ("bin_number", I), ("count", D), ("uniformity_ratio", D), ("created_at", TS)),
+    "pp_soaking_temperature": _schema(
+        ("session_id", L), ("tub_number", I), ("temperature", D), ("temperature_fault", I),
+        ("epoch_date", TS), ("created_at", TS)),
+    "pp_cooking": _schema(
+        ("session_id", L), ("sale_order", S), ("sku", S), ("status", S), ("started_at", TS),
+        ("closed_at", TS), ("cooking_temp", D), ("chilling_temp", D), ("created_at", TS)),
+    "pp_cooking_lot": _schema(("session_id", L), ("lot_number", S), ("count", D), ("created_at", TS)),
+    "pp_cooking_readings": _schema(
+        ("session_id", L), ("location_name", S), ("epoch_date", TS), ("temperature", D),
+        ("temperature_type", I), ("temperature_fault", I), ("periodic_check_fault", I),
+        ("created_at", TS)),
+    "suppliers": _schema(("supplier_id", L), ("name", S), ("supplier_category", S), ("commission", D)),
+}
+SCHEMAS.update(OPTIONAL_SCHEMAS)
+
 # The twelve tables of the plant, in the order reports list them.
 PLANT_TABLES: tuple[str, ...] = (
     "grn", "grn_items", "indent", "indent_items", "pp_grading", "pp_grading_readings",

@@ -158,7 +158,7 @@ def test_cooking_set_points_join_the_soaking_frame_when_present(spark):
     from pyspark.sql import types as T
 
     t = one_lot(spark)
-    frames = {name: t[name] for name in SCHEMAS}
+    frames = {name: t[name] for name in SCHEMAS if name in t}
     cooking = T.StructType([T.StructField(n, d) for n, d in [
         ("session_id", T.LongType()), ("cooking_temp", T.DoubleType()), ("chilling_temp", T.DoubleType()),
         ("created_at", T.TimestampNTZType())]])
@@ -171,3 +171,26 @@ def test_cooking_set_points_join_the_soaking_frame_when_present(spark):
     assert (rows[38]["cooking_temp"], rows[38]["chilling_temp"]) == (85.0, 4.0)
     assert rows[47]["cooking_temp"] is None
     assert "cooking_temp" not in Y.soaking_frame(t, "2025-08-15 00:00:00", cooking=True).columns
+
+
+def test_newest_readings_per_location_from_cooking_tables(spark):
+    from lotwise.plans import lots as L
+    from lotwise.sources.tables import SCHEMAS, Tables
+    from tests.builders import frame, ts
+
+    t = one_lot(spark)
+    frames = {name: t[name] for name in SCHEMAS if name in t}
+    frames["pp_cooking"] = frame(spark, "pp_cooking", [{"session_id": 8000, "status": "CLOSED",
+                                                        "cooking_temp": 85.0}])
+    frames["pp_cooking_lot"] = frame(spark, "pp_cooking_lot", [{"session_id": 8000, "lot_number": "PL1",
+                                                                "count": 38.0}])
+    frames["pp_cooking_readings"] = frame(spark, "pp_cooking_readings", [
+        {"session_id": 8000, "location_name": loc, "epoch_date": ts(f"2025-07-02 15:0{i}:00"),
+         "temperature": 80.0 + i} for loc in ("inlet", "outlet") for i in range(7)]
+        + [{"session_id": 8000, "location_name": None, "epoch_date": ts("2025-07-02 16:00:00"),
+            "temperature": 1.0}])
+    out = L.lot_cooking(Tables.of(spark, frames)).first()
+    readings = out["last_5_readings_by_location"]
+    assert sorted(readings) == ["inlet", "outlet"]
+    assert [r["temperature"] for r in readings["inlet"]] == [86.0, 85.0, 84.0, 83.0, 82.0]
+    assert out["lot_number"] == "PL1" and out["cooking_temp"] == 85.0
