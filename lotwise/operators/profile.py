@@ -29,7 +29,8 @@ def stack_columns(frames: Mapping[str, DataFrame], columns: Mapping[str, Sequenc
     """``(table_name, column_name, value)`` for the given numeric columns, NaN as NULL."""
     parts = []
     for name, df in frames.items():
-        cols = list(columns.get(name, []))
+        # Columns the table lacks are skipped.
+        cols = [c for c in columns.get(name, []) if c in df.columns]
         if not cols:
             continue
         wide = df.select(*[F.nanvl(F.col(f"`{c}`").cast("double"), F.lit(None).cast("double")).alias(c)
@@ -136,7 +137,7 @@ def correlations(frames: Mapping[str, DataFrame], features: Mapping[str, Sequenc
     rows or zero variance. One aggregation per table."""
     parts = []
     for t, df in frames.items():
-        feats = list(features.get(t, []))
+        feats = [f for f in features.get(t, []) if f in df.columns]
         if not feats:
             continue
         x = {f: F.nanvl(F.col(f"`{f}`").cast("double"), F.lit(None).cast("double")) for f in feats}

@@ -38,8 +38,9 @@ SCORED_TABLES = tuple(SCORED_KEYS)
 
 
 def stage_frames(t: Tables, datasets: Sequence[str], since: str | None = FIT_SINCE) -> dict[str, DataFrame]:
-    """Each table with its engineered features, cut to rows created after ``since``."""
-    return {d: stage_scan(with_features(d, t[d]), since) for d in datasets}
+    """Each present table with its engineered features, cut to rows created
+    after ``since``; absent tables are skipped."""
+    return {d: stage_scan(with_features(d, t[d]), since) for d in datasets if d in t}
 
 
 def fit_table_bounds(t: Tables, datasets: Sequence[str] = SCORED_TABLES,

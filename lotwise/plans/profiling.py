@@ -39,7 +39,8 @@ FREQUENCY_COLUMNS = [
 
 
 def _frames(t: Tables, names) -> dict[str, DataFrame]:
-    return {n: t[n] for n in names}
+    """The tables that are present; absent ones are skipped."""
+    return {n: t[n] for n in names if n in t}
 
 
 def table_profiles(t: Tables) -> DataFrame:

@@ -194,3 +194,16 @@ def test_newest_readings_per_location_from_cooking_tables(spark):
     assert sorted(readings) == ["inlet", "outlet"]
     assert [r["temperature"] for r in readings["inlet"]] == [86.0, 85.0, 84.0, 83.0, 82.0]
     assert out["lot_number"] == "PL1" and out["cooking_temp"] == 85.0
+
+
+def test_profiles_and_fits_skip_absent_tables(spark):
+    from lotwise.plans import anomalies as A
+    from lotwise.plans import profiling
+    from lotwise.sources.tables import Tables
+
+    t = one_lot(spark)
+    only = Tables.of(spark, {"grn_items": t["grn_items"], "pp_grading": t["pp_grading"]})
+    names = {r["table_name"] for r in profiling.column_summaries(only).collect()}
+    assert names == {"grn_items", "pp_grading"}
+    bounds = A.fit_table_bounds(only, A.SCORED_TABLES, since=None)
+    assert {b.dataset for b in bounds} == {"grn_items", "pp_grading"}
