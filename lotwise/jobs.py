@@ -19,7 +19,7 @@ from lotwise.plans import stages as S
 from lotwise.plans import suppliers as P
 from lotwise.plans import yields as Y
 from lotwise.session import fresh_dir, work_dir
-from lotwise.sources.sinks import append_snapshot, write_table
+from lotwise.sources.sinks import append_snapshot, write_version
 from lotwise.sources.tables import Tables
 from lotwise.streaming import scoring as ST
 
@@ -108,10 +108,10 @@ def soaking_reading_features(spark: SparkSession, root: str) -> DataFrame:
 
 def feature_threshold_fit(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Fit IQR, MAD and z-score bounds of the stage-table rule set and store
-    them as the thresholds table (replacing the previous fit)."""
+    them as the current version of the thresholds table (earlier fits are kept
+    as older versions)."""
     store = store or f"{work_dir(spark)}/thresholds_feature_wise"
-    write_table(A.feature_threshold_fit(_tables(spark, root)), store)
-    return spark.read.parquet(store)
+    return write_version(A.feature_threshold_fit(_tables(spark, root)), store)
 
 
 def approx_feature_thresholds(spark: SparkSession, root: str) -> DataFrame:
@@ -200,10 +200,9 @@ def anomaly_counts_by_feature(spark: SparkSession, root: str) -> DataFrame:
 def cross_stage_threshold_fit(spark: SparkSession, root: str, as_of: str = AS_OF,
                               store: str | None = None) -> DataFrame:
     """Fit IQR and MAD bounds on the three stage-yield frames and store them
-    as the thresholds table (replacing the previous fit)."""
+    as the current version of their thresholds table."""
     store = store or f"{work_dir(spark)}/thresholds_cross_stage"
-    write_table(A.cross_stage_threshold_fit(_tables(spark, root), as_of), store)
-    return spark.read.parquet(store)
+    return write_version(A.cross_stage_threshold_fit(_tables(spark, root), as_of), store)
 
 
 def _reports(spark: SparkSession, root: str, stages, as_of: str = AS_OF,
@@ -333,7 +332,7 @@ def table_profiles(spark: SparkSession, root: str, store: str | None = None) ->
     """Counts, moments, quartiles, MAD and bounds of each table's features;
     stored with the generation time and the numbers of tables and features."""
     profile = F.table_profiles(_tables(spark, root))
-    write_table(F.profile_with_metadata(profile), store or f"{work_dir(spark)}/table_profiles")
+    write_version(F.profile_with_metadata(profile), store or f"{work_dir(spark)}/table_profiles")
     return profile
 
 

@@ -143,7 +143,7 @@ def yield_frame(t: Tables, stage: str, as_of: str, with_date: bool = False) -> D
 
 def stored_bounds(t: Tables, name: str, settings: Sequence[str], inputs: Sequence[str],
                   fit_fn) -> list[Bound]:
-    """Bounds fitted once and kept as a thresholds table in the work folder.
+    """Bounds fitted once and kept as a versioned thresholds table in the work folder.
 
     The table is keyed by the rule set, the fit settings and the size and
     modification time of every input file, so changed data is fitted again.
@@ -155,7 +155,7 @@ def stored_bounds(t: Tables, name: str, settings: Sequence[str], inputs: Sequenc
     from pyspark.sql.utils import AnalysisException
 
     from lotwise.session import work_dir
-    from lotwise.sources.sinks import write_table
+    from lotwise.sources.sinks import read_latest, write_version
     from lotwise.sources.tables import table_path
 
     if t.root is None or "://" in t.root:
@@ -171,11 +171,11 @@ def stored_bounds(t: Tables, name: str, settings: Sequence[str], inputs: Sequenc
     digest = hashlib.sha1("|".join(parts).encode()).hexdigest()[:20]
     folder = f"{work_dir(t.spark)}/thresholds/{name}-{digest}"
     try:
-        return bounds_from_frame(t.spark.read.parquet(folder))
-    except AnalysisException:
+        return bounds_from_frame(read_latest(t.spark, folder))
+    except (AnalysisException, FileNotFoundError):
         pass
     bounds = fit_fn()
-    write_table(bounds_frame(t.spark, bounds), folder)
+    write_version(bounds_frame(t.spark, bounds), folder)
     return bounds
 
 

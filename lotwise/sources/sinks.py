@@ -65,12 +65,34 @@ def write_records(df: DataFrame, path: str) -> str:
     return path
 
 
-def write_table(df: DataFrame, path: str, replace: bool = True) -> str:
-    """Write a Parquet table; ``replace`` swaps the previous contents."""
-    df.write.mode("overwrite" if replace else "errorifexists").parquet(path)
+def write_table(df: DataFrame, path: str) -> str:
+    """Write a Parquet table into a new folder ``path``."""
+    df.write.mode("errorifexists").parquet(path)
     return path
 
 
+def write_version(df: DataFrame, base: str) -> DataFrame:
+    """Make ``df`` the current version of the table at ``base``.
+
+    Each version goes to its own folder and becomes current through a commit
+    record written after it, so earlier versions are never deleted and a run
+    that stops half-way leaves the previous version current. Returns the rows
+    of the new version.
+    """
+    version = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
+    return append_snapshot(df, base, version)
+
+
+def read_latest(spark: SparkSession, base: str) -> DataFrame:
+    """The current (most recently committed) version of a table written by
+    :func:`write_version`."""
+    done = _commits(spark, base)
+    if done is None:
+        raise FileNotFoundError(f"no committed version under {base}")
+    latest = done.orderBy(F.col("committed_at").desc(), F.col("snapshot").desc()).first()
+    return read_snapshot(spark, base, latest["snapshot"])
+
+
 def _commits(spark: SparkSession, history: str) -> DataFrame | None:
     try:
         return spark.read.parquet(f"{history}/_commits")
