@@ -127,17 +127,22 @@ YIELD_INPUTS = ("indent", "indent_items", "grn", "grn_items", "pp_grading", "pp_
 
 
 def _table_bounds(t: Tables, datasets) -> list:
-    """Stage-table bounds of ``datasets``, fitted once per input version."""
-    datasets = sorted(datasets)
-    return A.stored_bounds(t, "tables", [A.FIT_SINCE, *datasets], datasets,
-                           lambda: A.fit_table_bounds(t, datasets))
+    """Stage-table bounds of ``datasets``. A table's bounds depend on that table
+    alone, so the whole rule set is fitted once per input version (one stacked
+    pass over every table) and each query takes its tables' rows."""
+    every = list(A.SCORED_TABLES)
+    fitted = A.stored_bounds(t, "tables", [A.FIT_SINCE, *every], every,
+                             lambda: A.fit_table_bounds(t, every))
+    return [b for b in fitted if b.dataset in set(datasets)]
 
 
 def _yield_bounds(t: Tables, as_of: str, stages) -> list:
-    """Yield-frame bounds of ``stages``, fitted once per input version."""
-    stages = sorted(stages)
-    return A.stored_bounds(t, "yields", [as_of, *stages], YIELD_INPUTS,
-                           lambda: A.fit_yield_bounds(t, as_of, stages))
+    """Yield-frame bounds of ``stages``, taken from one fit of all three frames
+    per input version."""
+    every = list(A.R.YIELD_STAGES)
+    fitted = A.stored_bounds(t, "yields", [as_of, *every], YIELD_INPUTS,
+                             lambda: A.fit_yield_bounds(t, as_of, every))
+    return [b for b in fitted if b.dataset in set(stages)]
 
 
 def _score(spark: SparkSession, root: str, dataset: str) -> DataFrame:
