@@ -20,7 +20,9 @@ group that map is unbounded. Instead:
 4. If a band misses its order statistics (the sketch's guarantee failed), that
    group alone is recomputed with Spark's exact ``percentile``.
 
-Only the per-group results (a handful of numbers per group) reach the driver.
+Only the per-group results (a handful of numbers per group) reach the driver,
+so the operator is meant for a bounded number of groups, such as the features
+of a rule set or the columns of a set of tables.
 """
 
 from __future__ import annotations

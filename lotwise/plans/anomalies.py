@@ -8,17 +8,22 @@ fitted bounds as literals.
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
+import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from lotwise.operators.bounds import Bound, Rule, bounds_frame, bounds_from_frame, fit
 from lotwise.operators.scoring import score_columns, score_with_agreement, violated_bound
 from lotwise.plans import rules as R
 from lotwise.plans import yields as Y
 from lotwise.plans.stages import stage_scan, with_features
-from lotwise.sources.tables import Tables
+from lotwise.session import work_dir
+from lotwise.sources.sinks import read_latest, write_csv, write_records, write_version
+from lotwise.sources.tables import Tables, table_path
 
 # Rows created after this instant are the fitting window of the stage tables.
 FIT_SINCE = "2025-06-01 00:00:00"
@@ -149,15 +154,6 @@ def stored_bounds(t: Tables, name: str, settings: Sequence[str], inputs: Sequenc
     modification time of every input file, so changed data is fitted again.
     Data folders that are not local are always fitted afresh.
     """
-    import hashlib
-    import os
-
-    from pyspark.sql.utils import AnalysisException
-
-    from lotwise.session import work_dir
-    from lotwise.sources.sinks import read_latest, write_version
-    from lotwise.sources.tables import table_path
-
     if t.root is None or "://" in t.root:
         return fit_fn()
     parts = [name, *settings]
@@ -278,8 +274,6 @@ def write_reports(reports: dict[str, DataFrame], folder: str) -> dict[str, str]:
     """Write each stage's scored rows as CSV with a header row (``{folder}/{stage}/csv``)
     and as JSON records with timestamps as text and NaN or infinities as NULL
     (``{folder}/{stage}/json``). Returns the CSV folder of each stage."""
-    from lotwise.sources.sinks import write_csv, write_records
-
     out = {}
     for stage, df in reports.items():
         clean = clean_records(df)
