@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotwise.operators.bounds import now
+from lotwise.operators.bounds import now, rules_to_json
 from lotwise.plans import anomalies as A
 from lotwise.plans import forests as FO
 from lotwise.plans import lots as L
@@ -131,7 +131,7 @@ def _table_bounds(t: Tables, datasets) -> list:
     alone, so the whole rule set is fitted once per input version (one stacked
     pass over every table) and each query takes its tables' rows."""
     every = list(A.SCORED_TABLES)
-    fitted = A.stored_bounds(t, "tables", [A.FIT_SINCE, *every], every,
+    fitted = A.stored_bounds(t, "tables", [A.FIT_SINCE, rules_to_json(A.R.TABLE_RULES), *every], every,
                              lambda: A.fit_table_bounds(t, every))
     return [b for b in fitted if b.dataset in set(datasets)]
 
@@ -140,7 +140,7 @@ def _yield_bounds(t: Tables, as_of: str, stages) -> list:
     """Yield-frame bounds of ``stages``, taken from one fit of all three frames
     per input version."""
     every = list(A.R.YIELD_STAGES)
-    fitted = A.stored_bounds(t, "yields", [as_of, *every], YIELD_INPUTS,
+    fitted = A.stored_bounds(t, "yields", [as_of, rules_to_json(A.R.YIELD_RULES), *every], YIELD_INPUTS,
                              lambda: A.fit_yield_bounds(t, as_of, every))
     return [b for b in fitted if b.dataset in set(stages)]
 
