@@ -143,3 +143,32 @@ def violated_bound(x: Column, fb: Sequence[Bound]) -> Column:
         pairs.append(F.when(dev.isNotNull(), F.struct(dev.alias("d"), bound.alias("b"))))
     best = pairs[0] if len(pairs) == 1 else F.least(*pairs)
     return best["b"]
+
+
+def score_long(df: DataFrame, bounds: Sequence[Bound], keep: Sequence[str],
+               features: Sequence[str] | None = None) -> DataFrame:
+    """The narrow form of :func:`score_columns`: one row per (input row,
+    feature, strategy) with ``keep``, ``feature``, ``strategy``, ``value``,
+    ``lower_bound``, ``upper_bound`` and ``anomaly``.
+
+    Useful when many features would make the wide form very wide. The bounds
+    (one row per rule) are broadcast; the rows are never shuffled.
+    """
+    spark = df.sparkSession
+    by_feature = {f: fb for f, fb in _by_feature(bounds, features).items() if f in df.columns}
+    if not by_feature:
+        raise ValueError("no scored feature is present")
+    feats = list(by_feature)
+    wide = df.select(*[F.col(f"`{k}`") for k in keep],
+                     *[_value(f).alias(f"_f{i}") for i, f in enumerate(feats)])
+    long = wide.select(*[F.col(f"`{k}`") for k in keep], F.inline(F.array(*[
+        F.struct(F.lit(f).alias("feature"), F.col(f"_f{i}").alias("value"))
+        for i, f in enumerate(feats)])))
+    rules = spark.createDataFrame(
+        [(b.feature, b.strategy, b.lower, b.upper) for f in feats for b in by_feature[f]],
+        "feature string, strategy string, lower_bound double, upper_bound double")
+    joined = long.join(F.broadcast(rules), "feature")
+    anomaly = F.coalesce((F.col("value") < F.col("lower_bound")) | (F.col("value") > F.col("upper_bound")),
+                         F.lit(False))
+    return joined.select(*[F.col(f"`{k}`") for k in keep], "feature", "strategy", "value",
+                         "lower_bound", "upper_bound", anomaly.alias("anomaly"))

@@ -226,3 +226,19 @@ def test_exact_quantiles_property(spark):
                 assert got[g][f"q{i}"] == pytest.approx(w, rel=1e-9, abs=1e-9)
 
     check()
+
+
+def test_long_scoring_matches_wide_scoring(spark, sf001):
+    from lotwise.operators.scoring import score_columns, score_long
+    from lotwise.plans import anomalies as A
+    from lotwise.sources.tables import Tables
+
+    t = Tables.at(spark, sf001)
+    bounds = A.fit_table_bounds(t, ["grn_items"])
+    wide = score_columns(t["grn_items"], bounds, ["grn_item_id"]).collect()
+    long = score_long(t["grn_items"], bounds, ["grn_item_id"]).collect()
+    flags = {(r["grn_item_id"], r["feature"], r["strategy"]): r["anomaly"] for r in long}
+    assert len(flags) == len(long) == len(wide) * len(bounds)
+    for row in wide:
+        for b in bounds:
+            assert flags[(row["grn_item_id"], b.feature, b.strategy)] == row[f"{b.feature}_{b.strategy}_anomaly"]
