@@ -114,20 +114,22 @@ def whole_months(start: str | Column, end: str | Column) -> Column:
 
 
 def ts_literal(value: str | _dt.datetime | _dt.date) -> Column:
-    """A zone-less timestamp literal."""
+    """A zone-less timestamp literal, built from text so that neither the
+    session's nor the Python process's time zone can shift it."""
     if isinstance(value, str):
         value = _dt.datetime.fromisoformat(value)
     elif isinstance(value, _dt.date) and not isinstance(value, _dt.datetime):
         value = _dt.datetime(value.year, value.month, value.day)
-    return F.lit(value).cast("timestamp_ntz")
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def date_literal(value: str | _dt.date | _dt.datetime) -> Column:
+    """A date literal, built from text."""
     if isinstance(value, str):
         value = _dt.date.fromisoformat(value[:10])
     elif isinstance(value, _dt.datetime):
         value = value.date()
-    return F.lit(value).cast("date")
+    return F.lit(value.isoformat()).cast("date")
 
 
 def months_before(as_of: str | _dt.datetime, months: int) -> _dt.datetime:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotwise.operators import profile as P
+from lotwise.functions.scalar import ts_literal
 from lotwise.operators.bounds import now
 from lotwise.sources.tables import PLANT_TABLES, Tables
 
@@ -53,7 +54,7 @@ def profile_with_metadata(profile: DataFrame, generated_at: _dt.datetime | None
     """The profile with its generation time and the numbers of tables and features."""
     agg = profile.agg(F.count_distinct("table_name").alias("tables"),
                       F.count(F.lit(1)).alias("features")).first()
-    return profile.select("*", F.lit(generated_at or now()).cast("timestamp_ntz").alias("generated_at"),
+    return profile.select("*", ts_literal(generated_at or now()).alias("generated_at"),
                           F.lit(agg["tables"]).cast("bigint").alias("total_tables"),
                           F.lit(agg["features"]).cast("bigint").alias("total_features"))
 

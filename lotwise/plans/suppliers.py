@@ -259,7 +259,7 @@ def largest_receipt_lines(t: Tables) -> DataFrame:
 def ranking_snapshot_rows(ranking: DataFrame, created_at: _dt.datetime, metric: str = "topsis",
                           moving_average: str = "24 MONTH") -> DataFrame:
     """The ranking as history rows: fresh ids, renamed metrics, score and integer rank."""
-    ts = F.lit(created_at).cast("timestamp_ntz")
+    ts = ts_literal(created_at)
 
     def d(c: str) -> F.Column:
         return F.col(c).cast("double")

@@ -68,3 +68,15 @@ def test_fit_window_and_column_pruning_reach_the_scan(spark, sf0001, capsys):
     plan = _plan(frame, capsys)
     assert "PushedFilters: [IsNotNull(created_at), GreaterThan(created_at," in plan
     assert "ReadSchema: struct<weight:double,created_at:timestamp_ntz>" in plan
+
+
+def test_session_time_zone_changes_nothing(spark, sf001):
+    names = ["yield_rows_by_date_operator", "supplier_metrics", "soaking_yield", "last_month_scorecard"]
+    base = {n: spark_rows(getattr(jobs, n)(spark, sf001)) for n in names}
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        for n in names:
+            assert spark_rows(getattr(jobs, n)(spark, sf001)) == base[n], n
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
