@@ -73,19 +73,42 @@ def clean_po(po: str | Column) -> Column:
     return F.coalesce(F.nullif(F.ltrim(col(po)), F.lit("")), F.lit(PLACEHOLDER_PO))
 
 
+def _micros_of_day(ts: Column) -> Column:
+    """Microseconds since midnight of a zone-less timestamp's wall-clock time."""
+    return ((F.hour(ts) * 60 + F.minute(ts)) * 60 + F.second(ts)).cast("bigint") * 1_000_000 \
+        + F.date_format(ts, "SSSSSS").cast("bigint")
+
+
+def micros_between(start: str | Column, end: str | Column) -> Column:
+    """Wall-clock microseconds from ``start`` to ``end`` of zone-less timestamps.
+
+    Computed from calendar days and time of day, so the session's time zone
+    (and its daylight-saving changes) cannot shift it.
+    """
+    a, b = col(start), col(end)
+    return (F.datediff(F.to_date(b), F.to_date(a)).cast("bigint") * 86_400_000_000
+            + _micros_of_day(b) - _micros_of_day(a))
+
+
+def _truncated(micros: Column, unit: int) -> Column:
+    """Whole units in ``micros``, truncated toward zero."""
+    whole = F.floor(F.abs(micros) / F.lit(unit)).cast("bigint")
+    return F.when(micros < 0, -whole).otherwise(whole)
+
+
 def minutes_between(start: str | Column, end: str | Column) -> Column:
     """Fractional minutes from ``start`` to ``end``, exact to the microsecond."""
-    return F.timestamp_diff("MICROSECOND", col(start), col(end)) / F.lit(60_000_000.0)
+    return micros_between(start, end) / F.lit(60_000_000.0)
 
 
 def whole_minutes(start: str | Column, end: str | Column) -> Column:
     """Whole minutes from ``start`` to ``end``, truncated toward zero."""
-    return F.timestamp_diff("MINUTE", col(start), col(end))
+    return _truncated(micros_between(start, end), 60_000_000)
 
 
 def whole_hours(start: str | Column, end: str | Column) -> Column:
     """Whole hours from ``start`` to ``end``, truncated toward zero."""
-    return F.timestamp_diff("HOUR", col(start), col(end))
+    return _truncated(micros_between(start, end), 3_600_000_000)
 
 
 def _month_index(ts: Column) -> Column:
@@ -93,9 +116,7 @@ def _month_index(ts: Column) -> Column:
 
 
 def _micros_into_month(ts: Column) -> Column:
-    midnight = F.to_date(ts).cast("timestamp_ntz")
-    return (F.dayofmonth(ts).cast("bigint") * F.lit(86_400_000_000)
-            + F.timestamp_diff("MICROSECOND", midnight, ts))
+    return F.dayofmonth(ts).cast("bigint") * F.lit(86_400_000_000) + _micros_of_day(ts)
 
 
 def _forward_months(a: Column, b: Column) -> Column:

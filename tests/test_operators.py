@@ -242,3 +242,21 @@ def test_long_scoring_matches_wide_scoring(spark, sf001):
     for row in wide:
         for b in bounds:
             assert flags[(row["grn_item_id"], b.feature, b.strategy)] == row[f"{b.feature}_{b.strategy}_anomaly"]
+
+
+def test_elapsed_time_ignores_the_session_time_zone(spark):
+    from lotwise.functions.scalar import minutes_between, whole_hours, whole_minutes
+
+    pairs = [("2026-03-08 01:30:00", "2026-03-08 03:30:00.250000"),   # across a spring-forward night
+             ("2026-11-01 00:59:59", "2026-11-01 02:00:00"),
+             ("2026-01-02 10:00:00", "2026-01-01 08:19:30")]
+    df = spark.createDataFrame([(dt.datetime.fromisoformat(a), dt.datetime.fromisoformat(b)) for a, b in pairs],
+                               "a timestamp_ntz, b timestamp_ntz")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        got = df.select(minutes_between("a", "b"), whole_minutes("a", "b"), whole_hours("a", "b")).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert [tuple(r) for r in got] == [(120.00416666666666, 120, 2), (60.016666666666666, 60, 1),
+                                       (-1540.5, -1540, -25)]
