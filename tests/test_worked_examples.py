@@ -207,3 +207,22 @@ def test_profiles_and_fits_skip_absent_tables(spark):
     assert names == {"grn_items", "pp_grading"}
     bounds = A.fit_table_bounds(only, A.SCORED_TABLES, since=None)
     assert {b.dataset for b in bounds} == {"grn_items", "pp_grading"}
+
+
+def test_soaking_temperatures_join_the_combined_table_on_request(spark):
+    from lotwise.plans.stages import soaking_combined
+    from lotwise.sources.tables import SCHEMAS, Tables
+    from tests.builders import frame, ts
+
+    t = one_lot(spark)
+    frames = {name: t[name] for name in SCHEMAS if name in t}
+    frames["pp_soaking_lot"] = frame(spark, "pp_soaking_lot", [
+        {"session_id": 7000, "lot_number": "PL1", "grading_lot_id": 5000, "count": 38.0}])
+    frames["pp_soaking_temperature"] = frame(spark, "pp_soaking_temperature", [
+        {"session_id": 7000, "tub_number": 1, "temperature": 3.5, "epoch_date": ts("2025-07-02 12:30:00")},
+        {"session_id": 7000, "tub_number": 1, "temperature": 4.0, "epoch_date": ts("2025-07-02 13:30:00")}])
+    with_temp = Tables.of(spark, frames)
+    plain = soaking_combined(with_temp)
+    joined = soaking_combined(with_temp, with_temperature=True)
+    assert "soaking_temperature" not in plain.columns and plain.count() == 1
+    assert sorted(r["soaking_temperature"] for r in joined.collect()) == [3.5, 4.0]
