@@ -226,3 +226,28 @@ def test_soaking_temperatures_join_the_combined_table_on_request(spark):
     joined = soaking_combined(with_temp, with_temperature=True)
     assert "soaking_temperature" not in plain.columns and plain.count() == 1
     assert sorted(r["soaking_temperature"] for r in joined.collect()) == [3.5, 4.0]
+
+
+def test_lot_context_has_six_sections_and_empty_stages(spark):
+    from lotwise.plans import anomalies as A
+    from lotwise.plans import lots as L
+    from lotwise.sources.tables import SCHEMAS, Tables
+    from tests.builders import frame, ts
+
+    t = one_lot(spark)
+    frames = {name: t[name] for name in SCHEMAS if name in t}
+    # A second lot that was received but never graded or soaked.
+    extra = frame(spark, "grn_items", [{"grn_item_id": 32, "grn_id": 21, "indent_id": 1, "indent_item_id": 11,
+                                        "lot_number": "F2", "plant_lot_number": "PL2", "quantity": 100.0,
+                                        "count": 60.0, "created_at": ts("2025-07-01 19:00:00")}])
+    frames["grn_items"] = t["grn_items"].unionByName(extra)
+    tables = Tables.of(spark, frames)
+    bounds = A.fit_table_bounds(tables, ["grn_items"], since=None)
+    context = {r["lot_number"]: r for r in L.lot_context(tables, bounds).collect()}
+    assert set(context) == {"PL1", "PL2"}
+    sections = ("receipt", "grading", "soaking", "cooking", "yield", "anomalies")
+    assert all(len(context["PL1"][s]) > 0 for s in ("receipt", "grading", "soaking", "cooking", "yield"))
+    assert len(context["PL2"]["receipt"]) == 1
+    assert all(context["PL2"][s] == [] for s in sections[1:])
+    text = {r["lot_number"]: r["text"] for r in L.lot_prompt_text(L.lot_context(tables, bounds)).collect()}
+    assert text["PL2"].startswith("Lot PL2.") and "Grading: []" in text["PL2"]
