@@ -64,3 +64,16 @@ def test_reading_forest_labels_about_one_percent(spark, sf001):
     means = {r["heavy"]: r["s"] for r in df.join(heavy, ["session_id", "sequence_number"])
              .groupBy("heavy").agg(F.avg("anomaly_score").alias("s")).collect()}
     assert means[True] > means[False]
+
+
+def test_ranking_snapshot_appends_once_per_report(spark, sf001):
+    history = tempfile.mkdtemp(prefix="ranking-history-", dir="/tmp")
+    first = jobs.ranking_snapshot(spark, sf001, history=history)
+    rows = first.collect()
+    again = jobs.ranking_snapshot(spark, sf001, history=history).collect()
+    assert sorted(r["id"] for r in rows) == sorted(r["id"] for r in again)
+    assert len({r["created_at"] for r in rows}) == 1
+    assert len({r["id"] for r in rows}) == len(rows) == jobs.supplier_ranking(spark, sf001).count()
+    other = jobs.ranking_snapshot(spark, sf001, as_of="2026-06-01 00:00:00", history=history)
+    from lotwise.sources.sinks import read_history
+    assert read_history(spark, history).count() == len(rows) + other.count()
