@@ -17,7 +17,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotwise.functions.scalar import (clean_po, date_operator, date_literal, exact, months_before,
+from lotwise.functions.scalar import (clean_po, date_operator, exact, months_before,
                                       percent, pouches_per_carton, ratio, round_half_up,
                                       sorted_distinct_join, ts_literal, DATE_OPERATORS)
 from lotwise.sources.tables import Tables
