@@ -8,6 +8,8 @@ standard report settings.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lotwise.operators.bounds import now, rules_to_json
@@ -15,6 +17,7 @@ from lotwise.plans import anomalies as A
 from lotwise.plans import forests as FO
 from lotwise.plans import lots as L
 from lotwise.plans import profiling as F
+from lotwise.plans import safety as SA
 from lotwise.plans import stages as S
 from lotwise.plans import suppliers as P
 from lotwise.plans import yields as Y
@@ -79,15 +82,11 @@ def soaking_combined(spark: SparkSession, root: str) -> DataFrame:
     return S.soaking_combined(_tables(spark, root))
 
 
-def _optional(t: Tables, name: str):
-    return t[name] if name in t else None
-
-
 def grading_combined(spark: SparkSession, root: str) -> DataFrame:
     """Grading sessions with their bins and bin readings, after the trial period
     (bins from the grades table when the plant records one)."""
     t = _tables(spark, root)
-    return S.grading_combined(t, grades=_optional(t, "pp_grading_grades"))
+    return S.grading_combined(t, grades=t.optional("pp_grading_grades"))
 
 
 def soaking_session_features(spark: SparkSession, root: str) -> DataFrame:
@@ -287,18 +286,16 @@ def supplier_ranking_since(spark: SparkSession, root: str, as_of: str = AS_OF,
 
 
 def ranking_snapshot(spark: SparkSession, root: str, as_of: str = AS_OF,
-                     history: str | None = None) -> DataFrame:
+                     history: str | None = None, run_id: str | None = None) -> DataFrame:
     """Append the supplier ranking to the ranking history as one snapshot.
 
-    The snapshot id is the metric, window and ``as_of``, so running the same
-    report again returns the committed snapshot instead of adding another.
+    Every run adds a snapshot of its own. A caller that may have to repeat a
+    stopped run passes the same ``run_id``: once committed, it is returned and
+    not added again.
     """
     history = history or f"{work_dir(spark)}/ranking_history"
-    created = now()
-    ranking = P.supplier_ranking(_tables(spark, root), as_of)
-    rows = P.ranking_snapshot_rows(ranking, created)
-    snapshot_id = f"topsis_24_MONTH_{as_of[:10]}"
-    return append_snapshot(rows, history, snapshot_id)
+    rows = P.ranking_snapshot_rows(P.supplier_ranking(_tables(spark, root), as_of), now())
+    return append_snapshot(rows, history, run_id or uuid.uuid4().hex)
 
 
 def procurement_scorecard(spark: SparkSession, root: str) -> DataFrame:
@@ -378,10 +375,15 @@ def grading_session_net_weight(spark: SparkSession, root: str) -> DataFrame:
     return L.grading_session_net_weight(_tables(spark, root)).drop("crate_weight")
 
 
+def largest_grading_losses(spark: SparkSession, root: str) -> DataFrame:
+    """The 50 lots that lost most weight between receipt and grading."""
+    return L.largest_grading_losses(_tables(spark, root))
+
+
 def lot_grading_sessions(spark: SparkSession, root: str) -> DataFrame:
     """Net weight per grading session of each lot, with an array of its bins."""
     t = _tables(spark, root)
-    return L.lot_grading_sessions(t, grades=_optional(t, "pp_grading_grades"))
+    return L.lot_grading_sessions(t, grades=t.optional("pp_grading_grades"))
 
 
 def lot_soaking(spark: SparkSession, root: str) -> DataFrame:
@@ -390,8 +392,7 @@ def lot_soaking(spark: SparkSession, root: str) -> DataFrame:
 
 
 def lot_cooking(spark: SparkSession, root: str) -> DataFrame:
-    """Cooking sessions per lot with the five newest readings per location; the
-    grading sessions and their readings when the plant records no cooking."""
+    """Cooking sessions per lot with the five newest readings per location."""
     return L.lot_cooking(_tables(spark, root))
 
 
@@ -411,13 +412,14 @@ def lot_dimension_query(spark: SparkSession, root: str, preset: str = "grn_proce
 
 
 def _receipt_bounds(t):
-    return _table_bounds(t, ["grn_items"])
+    """Bounds for the anomalies of a plant that keeps no anomaly reports."""
+    return [] if "anomalies" in t else _table_bounds(t, ["grn_items"])
 
 
 def lot_active_anomalies(spark: SparkSession, root: str) -> DataFrame:
     """Active anomaly records of every lot grouped by their fields, most records first."""
     t = _tables(spark, root)
-    return L.active_anomalies(L.receipt_anomaly_records(t, _receipt_bounds(t)))
+    return L.active_anomalies(L.anomaly_records(t, _receipt_bounds(t)))
 
 
 def lot_context(spark: SparkSession, root: str) -> DataFrame:
@@ -444,30 +446,59 @@ def grading_reading_forest(spark: SparkSession, root: str) -> DataFrame:
     return FO.grading_reading_forest(_tables(spark, root), fresh_dir(spark, "grading_forest"))
 
 
+def stage_model_labels(spark: SparkSession, root: str, since: str = "2026-01-01 00:00:00",
+                       store: str | None = None) -> DataFrame:
+    """Label the bins graded since a date with the stage model of the sessions before.
+
+    ``store`` is the folder of a model stored earlier; without one it is trained and stored first.
+    """
+    t = _tables(spark, root)
+    if store is None:
+        store = fresh_dir(spark, "stage_model")
+        FO.store_stage_model(t, since, store)
+    return FO.stage_model_labels(t, since, store)
+
+
+# ----------------------------------------------------------------- safety --
+
+def recall_hold_list(spark: SparkSession, root: str) -> DataFrame:
+    """Packing sessions to hold because of a positive antibiotics test."""
+    return SA.recall_hold_list(_tables(spark, root))
+
+
+def cooking_control_record(spark: SparkSession, root: str) -> DataFrame:
+    """Temperatures and longest break of every cooking session."""
+    return SA.cooking_control_record(_tables(spark, root))
+
+
 # -------------------------------------------------------------- streaming --
 
-def _stream(spark: SparkSession, root: str, dataset: str) -> DataFrame:
+def _stream(spark: SparkSession, root: str, dataset: str, run: str | None) -> DataFrame:
     t = _tables(spark, root)
     bounds = _table_bounds(t, [dataset])
-    run = fresh_dir(spark, f"scoring_{dataset}")
+    run = run or fresh_dir(spark, f"scoring_{dataset}")
     return ST.run_until_caught_up(spark, root, dataset, bounds, f"{run}/sink", f"{run}/checkpoint")
 
 
-def streaming_grading_reading_scoring(spark: SparkSession, root: str) -> DataFrame:
-    """Grading readings scored as they arrive."""
-    return _stream(spark, root, "pp_grading_readings")
+def streaming_grading_reading_scoring(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:
+    """Grading readings scored as they arrive. ``run`` is the folder of the stream's scored rows and
+    its position; with the folder of a stopped run the stream goes on from there."""
+    return _stream(spark, root, "pp_grading_readings", run)
 
 
-def streaming_soaking_reading_scoring(spark: SparkSession, root: str) -> DataFrame:
-    """Soaking readings scored as they arrive."""
-    return _stream(spark, root, "pp_soaking_readings")
+def streaming_soaking_reading_scoring(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:
+    """Soaking readings scored as they arrive. ``run`` is the folder of the stream's scored rows and
+    its position; with the folder of a stopped run the stream goes on from there."""
+    return _stream(spark, root, "pp_soaking_readings", run)
 
 
-def streaming_grn_item_scoring(spark: SparkSession, root: str) -> DataFrame:
-    """Receipt lines scored as they arrive."""
-    return _stream(spark, root, "grn_items")
+def streaming_grn_item_scoring(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:
+    """Receipt lines scored as they arrive. ``run`` is the folder of the stream's scored rows and
+    its position; with the folder of a stopped run the stream goes on from there."""
+    return _stream(spark, root, "grn_items", run)
 
 
-def streaming_packing_master_scoring(spark: SparkSession, root: str) -> DataFrame:
-    """Master-carton readings scored as they arrive."""
-    return _stream(spark, root, "pp_packing_master_readings")
+def streaming_packing_master_scoring(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:
+    """Master-carton readings scored as they arrive. ``run`` is the folder of the stream's scored rows and
+    its position; with the folder of a stopped run the stream goes on from there."""
+    return _stream(spark, root, "pp_packing_master_readings", run)

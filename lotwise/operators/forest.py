@@ -2,13 +2,11 @@
 
 Fitting:
 
-1. One Bernoulli pass draws a uniform pool of about ``pool_factor * psi``
-   rows (all rows when the data is smaller), with ``psi = min(max_samples, n)``.
-2. Every tree takes the ``psi`` pool rows with the smallest seeded hash for
-   that tree: a uniform sample without replacement of the data (trees share
-   rows a little more often than fully independent draws would). Spark keeps
-   only the first ``psi`` per tree of the exploded pool, whose size is
-   bounded by ``n_trees * pool_factor * psi`` whatever the data size.
+1. Every row draws a seeded number for every tree, and a tree takes the
+   ``psi = min(max_samples, n)`` rows with its smallest numbers: a uniform sample
+   of all rows, without replacement, independent of the other trees.
+2. Only draws below a rate that leaves little more than ``psi`` rows per tree
+   are shuffled, whatever the data size.
 3. Trees grow in parallel, one ``applyInPandas`` group per tree, to depth
    ``ceil(log2 psi)``: each node splits a random non-constant feature at a
    uniform point between its minimum and maximum.
@@ -139,7 +137,7 @@ def _u(seed_col, tree) -> F.Column:
 
 
 def fit_forest(df: DataFrame, features: Sequence[str], params: ForestParams = ForestParams(),
-               sample_cutoff: bool = True, pool_factor: int = 16) -> Forest:
+               sample_cutoff: bool = True) -> Forest:
     """Fit an isolation forest on the rows of ``df`` where every feature is present."""
     features = list(features)
     present = df.select(*[F.col(f"`{f}`").cast("double").alias(f) for f in features])
@@ -149,27 +147,23 @@ def fit_forest(df: DataFrame, features: Sequence[str], params: ForestParams = Fo
     if n == 0:
         raise ValueError("no rows with every feature present")
     psi = min(params.max_samples, n)
-    pool_target = pool_factor * psi
-    # Oversample so that the pool holds at least psi rows even on a low draw.
-    rate = min(1.0, (pool_target + 6.0 * math.sqrt(pool_target) + 16.0) / n)
-    keyed = present.withColumn("_r", F.rand(params.seed))
-    pool = keyed.where(F.col("_r") < F.lit(rate)) if rate < 1.0 else keyed
     trees = F.sequence(F.lit(0), F.lit(params.n_trees - 1))
-    exploded = pool.select(*features, F.explode(trees).alias("tree"), "_r")
-    exploded = exploded.withColumn("_u", _u(F.col("_r"), F.col("tree")))
+    keyed = present.withColumn("_r", F.rand(params.seed))
     w = Window.partitionBy("tree").orderBy("_u")
-    # At most n_trees * psi rows: kept so that the size check and the tree
-    # growth below do not draw the sample twice.
-    samples = (exploded.withColumn("_k", F.row_number().over(w)).where(F.col("_k") <= psi)
-               .select("tree", *features).persist())
-    short = samples.groupBy("tree").count().where(F.col("count") < psi).limit(1).count()
-    if short:
-        # The Bernoulli pool came out smaller than psi: draw from every row.
-        samples.unpersist()
-        exploded = keyed.select(*features, F.explode(trees).alias("tree"), "_r")
-        exploded = exploded.withColumn("_u", _u(F.col("_r"), F.col("tree")))
-        samples = (exploded.withColumn("_k", F.row_number().over(w)).where(F.col("_k") <= psi)
+    # Each tree keeps the psi rows with its smallest draws among all rows. Draws above
+    # the rate cannot be among them, short of a draw six deviations off; then it doubles.
+    rate = (psi + 6.0 * math.sqrt(psi) + 16.0) / n
+    while True:
+        drawn = F.filter(trees, lambda tree: _u(F.col("_r"), tree) < min(rate, 1.0))
+        # At most n_trees * psi rows: kept, as the size check and the growth below both read them.
+        samples = (keyed.select(*features, "_r", F.explode(drawn).alias("tree"))
+                   .withColumn("_u", _u(F.col("_r"), F.col("tree")))
+                   .withColumn("_k", F.row_number().over(w)).where(F.col("_k") <= psi)
                    .select("tree", *features).persist())
+        if rate >= 1.0 or samples.count() == params.n_trees * psi:
+            break
+        samples.unpersist()
+        rate *= 2
     nodes = samples.groupBy("tree").applyInPandas(_grow(features, psi, params.seed), NODE_SCHEMA)
     node_rows = nodes.collect()
     samples.unpersist()

@@ -81,12 +81,13 @@ def exact_quantiles(long: DataFrame, keys: Sequence[str], value: str,
         lo, hi = _choose_band(i, widths)
         band_bounds += [lo.alias(f"_lo{i}"), hi.alias(f"_hi{i}")]
 
+    # One row per group, and groups are features: sent to the values, which then stay where they are.
     targets = stats.select(*keys, "n", *band_bounds)
     # Each value is tagged, per wanted quantile, as below its band (-1), in it
     # (0) or above it (1). Values outside the band collapse map-side into one
     # count; inside the band only distinct values and their counts travel, so
     # a value repeated across a third of the rows is one row, not a list.
-    tagged = v.join(targets, on=keys, how="inner").select(
+    tagged = v.join(F.broadcast(targets), on=keys, how="inner").select(
         *keys, "_v", F.explode(F.array(*[
             F.struct(F.lit(i).alias("i"),
                      F.when(F.col("_v") < F.col(f"_lo{i}"), -1)

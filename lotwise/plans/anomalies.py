@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import datetime as _dt
 import hashlib
-import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -138,11 +137,10 @@ def yield_frame(t: Tables, stage: str, as_of: str, with_date: bool = False) -> D
     if stage == "grn_grading_yield_data":
         df = Y.grn_grading_frame(t)
     elif stage == "soaking_yield_data":
-        df = Y.soaking_frame(t, as_of, cooking=True)
+        df = Y.soaking_frame(t, as_of)
     else:
         df = Y.packing_frame(t)
-    optional = [c for c in ("cooking_temp", "chilling_temp") if c in df.columns]
-    cols = YIELD_COLUMNS[stage] + optional + ([YIELD_DATE_COLUMNS[stage]] if with_date else [])
+    cols = YIELD_COLUMNS[stage] + ([YIELD_DATE_COLUMNS[stage]] if with_date else [])
     return df.select(*cols)
 
 
@@ -151,20 +149,16 @@ def stored_bounds(t: Tables, name: str, settings: Sequence[str], inputs: Sequenc
     """Bounds fitted once and kept as a versioned thresholds table in the work folder.
 
     The table is keyed by the rule set, the fit settings and the size and
-    modification time of every input file, so changed data is fitted again.
-    Data folders that are not local are always fitted afresh.
+    modification time of every input file as Spark lists them, so changed data
+    is fitted again, in any storage. Frames that have no folder are always fitted.
     """
-    if t.root is None or "://" in t.root:
+    if t.root is None:
         return fit_fn()
-    parts = [name, *settings]
-    for table in inputs:
-        path = table_path(t.root, table)
-        if not os.path.exists(path):
-            parts.append(f"{table}:absent")
-            continue
-        st = os.stat(path)
-        parts.append(f"{os.path.abspath(path)}:{st.st_size}:{st.st_mtime_ns}")
-    digest = hashlib.sha1("|".join(parts).encode()).hexdigest()[:20]
+    files = (t.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+             .load([table_path(t.root, table) for table in inputs if table in t]))
+    # Only the listing is read: the content column is not asked for.
+    version = files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    digest = hashlib.sha1("|".join([name, *settings, *map(str, version)]).encode()).hexdigest()[:20]
     folder = f"{work_dir(t.spark)}/thresholds/{name}-{digest}"
     try:
         return bounds_from_frame(read_latest(t.spark, folder))
@@ -239,6 +233,7 @@ def anomaly_alerts(reports: dict[str, DataFrame], bounds: Sequence[Bound]) -> Da
             bound = violated_bound(x, fb)
             entries.append(F.when(F.col(f"{f}_final_anomaly"), F.struct(
                 F.lit(f).alias("feature"), x.alias("value"), bound.alias("bound"),
+                F.coalesce(*[x < b.lower for b in fb if b.lower is not None], F.lit(False)).alias("below"),
                 F.col(f"{f}_deviation").alias("deviation"), F.col(f"{f}_remarks").alias("remarks"))))
         if not entries:
             continue
@@ -247,7 +242,8 @@ def anomaly_alerts(reports: dict[str, DataFrame], bounds: Sequence[Bound]) -> Da
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    side = F.when(F.col("value") < F.col("bound"), F.lit("below")).otherwise(F.lit("above"))
+    # Without a bound in the row, a bound of 0 was violated.
+    side = F.when(F.col("value") < F.coalesce("bound", F.when(F.col("below"), F.lit(0.0))), "below").otherwise("above")
     alert = F.format_string(
         "%s: %s is %s, %s the bound %s by %s%% (%s).",
         F.col("stage"), F.col("feature"), F.col("value").cast("string"), side,

@@ -50,7 +50,10 @@ def as_records(df: DataFrame) -> DataFrame:
         c = F.col(f"`{field.name}`")
         kind = field.dataType.typeName()
         if kind in ("timestamp", "timestamp_ntz"):
-            c = F.date_format(c, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
+            # Cut from the text form, which keeps clock times that the session's zone skips.
+            text = c.cast("string")
+            c = F.concat(F.substring(text, 1, 10), F.lit("T"), F.substring(text, 12, 8), F.lit("."),
+                         F.rpad(F.substring(text, 21, 6), 6, "0"))
         elif kind == "date":
             c = F.date_format(c, "yyyy-MM-dd")
         elif kind in ("double", "float"):

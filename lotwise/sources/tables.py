@@ -7,8 +7,9 @@ Timestamps are zone-less (``TIMESTAMP_NTZ``).
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -67,13 +68,18 @@ OPTIONAL_SCHEMAS: dict[str, T.StructType] = {
         ("session_id", L), ("tub_number", I), ("temperature", D), ("temperature_fault", I),
         ("epoch_date", TS), ("created_at", TS)),
     "pp_cooking": _schema(
-        ("session_id", L), ("sale_order", S), ("sku", S), ("status", S), ("started_at", TS),
-        ("closed_at", TS), ("cooking_temp", D), ("chilling_temp", D), ("created_at", TS)),
+        ("session_id", L), ("unit_id", S), ("sale_order", S), ("sku", S), ("status", S), ("started_at", TS),
+        ("closed_at", TS), ("cooking_temp", D), ("chilling_temp", D), ("created_at", TS),
+        ("lots", T.ArrayType(_schema(("lot_number", S), ("count", D), ("created_at", TS))))),
     "pp_cooking_lot": _schema(("session_id", L), ("lot_number", S), ("count", D), ("created_at", TS)),
     "pp_cooking_readings": _schema(
-        ("session_id", L), ("location_name", S), ("epoch_date", TS), ("temperature", D),
+        ("session_id", L), ("location_id", S), ("location_name", S), ("temperature", D),
         ("temperature_type", I), ("temperature_fault", I), ("periodic_check_fault", I),
-        ("created_at", TS)),
+        ("epoch", L), ("epoch_date", TS), ("created_at", TS)),
+    "anomalies": _schema(
+        ("anomaly_id", L), ("title", S), ("status", S), ("anomaly_type", S), ("anomaly_root_cause", S),
+        ("lot_number", S), ("customer_po", S), ("anomaly_severity", S), ("process_stage", S), ("message", S),
+        ("sku", S), ("created_at", TS)),
     "suppliers": _schema(("supplier_id", L), ("name", S), ("supplier_category", S), ("commission", D)),
 }
 SCHEMAS.update(OPTIONAL_SCHEMAS)
@@ -167,9 +173,14 @@ class Tables:
             return True
         if self.root is None:
             return False
-        import os
-
-        return os.path.exists(table_path(self.root, name)) or "://" in self.root
+        try:  # Spark looks the path up in whatever storage holds it
+            self[name]
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return False
+        return True
 
-    def names(self, wanted: Iterable[str]) -> list[str]:
-        return [n for n in wanted if n in self]
+    def optional(self, name: str) -> DataFrame | None:
+        """The table if the plant records it, else None."""
+        return self[name] if name in self else None

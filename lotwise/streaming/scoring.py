@@ -26,13 +26,13 @@ from lotwise.sources.tables import SCHEMAS
 
 def read_table_stream(spark: SparkSession, folder: str, name: str,
                       files_per_batch: int | None = None) -> DataFrame:
-    """New files of table ``name`` under ``folder`` (``{name}.parquet`` or
-    ``{name}-*.parquet``), as a streaming DataFrame with the declared schema."""
-    reader = (spark.readStream.schema(SCHEMAS[name])
-              .option("pathGlobFilter", f"{{{name}.parquet,{name}-*.parquet}}"))
+    """New files of table ``name`` under ``folder``, as a streaming DataFrame with the
+    declared schema: ``{name}.parquet``, a file or a folder of part files, and any
+    ``{name}-*.parquet`` that arrive beside it."""
+    reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{name}{{,-*}}.parquet")
 
 
 def scored_stream(stream: DataFrame, dataset: str, bounds: Sequence[Bound]) -> DataFrame:

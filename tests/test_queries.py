@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from lotwise import jobs
 from lotwise.plans import anomalies as A
+from lotwise.sources.sinks import read_history
 from lotwise.sources.tables import Tables
 
 JOBS = sorted(n for n, f in inspect.getmembers(jobs, inspect.isfunction)
@@ -66,14 +67,13 @@ def test_reading_forest_labels_about_one_percent(spark, sf001):
     assert means[True] > means[False]
 
 
-def test_ranking_snapshot_appends_once_per_report(spark, sf001):
+def test_every_run_appends_a_ranking_snapshot(spark, sf0001, sf001):
     history = tempfile.mkdtemp(prefix="ranking-history-", dir="/tmp")
-    first = jobs.ranking_snapshot(spark, sf001, history=history)
-    rows = first.collect()
-    again = jobs.ranking_snapshot(spark, sf001, history=history).collect()
-    assert sorted(r["id"] for r in rows) == sorted(r["id"] for r in again)
-    assert len({r["created_at"] for r in rows}) == 1
-    assert len({r["id"] for r in rows}) == len(rows) == jobs.supplier_ranking(spark, sf001).count()
-    other = jobs.ranking_snapshot(spark, sf001, as_of="2026-06-01 00:00:00", history=history)
-    from lotwise.sources.sinks import read_history
-    assert read_history(spark, history).count() == len(rows) + other.count()
+    small = jobs.ranking_snapshot(spark, sf0001, history=history).collect()
+    large = jobs.ranking_snapshot(spark, sf001, history=history, run_id="first").collect()
+    again = jobs.ranking_snapshot(spark, sf001, history=history, run_id="first").collect()
+    assert sorted(r["id"] for r in large) == sorted(r["id"] for r in again)
+    assert len({r["created_at"] for r in large}) == 1
+    assert len({r["id"] for r in large}) == len(large) == jobs.supplier_ranking(spark, sf001).count()
+    assert len(small) == jobs.supplier_ranking(spark, sf0001).count()
+    assert read_history(spark, history).count() == len(small) + len(large)

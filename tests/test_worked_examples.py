@@ -246,7 +246,8 @@ def test_lot_context_has_six_sections_and_empty_stages(spark):
     context = {r["lot_number"]: r for r in L.lot_context(tables, bounds).collect()}
     assert set(context) == {"PL1", "PL2"}
     sections = ("receipt", "grading", "soaking", "cooking", "yield", "anomalies")
-    assert all(len(context["PL1"][s]) > 0 for s in ("receipt", "grading", "soaking", "cooking", "yield"))
+    assert all(len(context["PL1"][s]) > 0 for s in ("receipt", "grading", "soaking", "yield"))
+    assert context["PL1"]["cooking"] == []  # the plant records no cooking
     assert len(context["PL2"]["receipt"]) == 1
     assert all(context["PL2"][s] == [] for s in sections[1:])
     text = {r["lot_number"]: r["text"] for r in L.lot_prompt_text(L.lot_context(tables, bounds)).collect()}
