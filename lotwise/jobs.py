@@ -210,22 +210,29 @@ def cross_stage_threshold_fit(spark: SparkSession, root: str, as_of: str = AS_OF
 
 
 def _reports(spark: SparkSession, root: str, stages, as_of: str = AS_OF,
-             t1: str = REPORT_FROM, t2: str = REPORT_TO):
+             t1: str = REPORT_FROM, t2: str = REPORT_TO, operator: str = "inDateRange"):
     t = _tables(spark, root)
     bounds = _yield_bounds(t, as_of, stages)
     # The soaking frame is already limited to the sessions before as_of.
     reports = {s: A.yield_report(t, s, bounds, as_of, t1, t2,
-                                 None if s == "soaking_yield_data" else "inDateRange")
+                                 None if s == "soaking_yield_data" else operator)
                for s in stages}
     return reports, bounds
 
 
+def yield_anomaly_reports(spark: SparkSession, root: str, stages=A.R.YIELD_STAGES, as_of: str = AS_OF,
+                          t1: str = REPORT_FROM, t2: str = REPORT_TO, operator: str = "inDateRange",
+                          out: str | None = None) -> dict[str, DataFrame]:
+    """Score the chosen yield stages for the dates that ``operator`` selects, write each
+    as a table, CSV and JSON records under ``out``, and return the tables by stage."""
+    reports, _ = _reports(spark, root, stages, as_of, t1, t2, operator)
+    return A.write_reports(reports, out or fresh_dir(spark, "yield_anomalies"))
+
+
 def packing_yield_anomalies(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Packing-yield anomaly report for packing dates in the report range,
-    also written as CSV and JSON records under ``out``."""
-    reports, _ = _reports(spark, root, ["packing_yield_data"])
-    A.write_reports(reports, out or fresh_dir(spark, "yield_anomalies"))
-    return A.clean_records(reports["packing_yield_data"])
+    """Packing-yield anomaly report for packing dates in the report range; the
+    reports of all three stages are written under ``out``."""
+    return yield_anomaly_reports(spark, root, out=out)["packing_yield_data"]
 
 
 def grn_grading_yield_anomalies(spark: SparkSession, root: str) -> DataFrame:
@@ -235,7 +242,7 @@ def grn_grading_yield_anomalies(spark: SparkSession, root: str) -> DataFrame:
 
 
 def soaking_yield_anomalies(spark: SparkSession, root: str) -> DataFrame:
-    """Grading-to-soaking yield anomaly report for grading dates in the report range."""
+    """Grading-to-soaking yield anomaly report over the two months before ``AS_OF``."""
     reports, _ = _reports(spark, root, ["soaking_yield_data"])
     return A.clean_records(reports["soaking_yield_data"])
 

@@ -21,7 +21,7 @@ from lotwise.plans import rules as R
 from lotwise.plans import yields as Y
 from lotwise.plans.stages import stage_scan, with_features
 from lotwise.session import work_dir
-from lotwise.sources.sinks import read_latest, write_csv, write_records, write_version
+from lotwise.sources.sinks import read_latest, write_csv, write_records, write_table, write_version
 from lotwise.sources.tables import Tables, table_path
 
 # Rows created after this instant are the fitting window of the stage tables.
@@ -266,13 +266,13 @@ def clean_records(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def write_reports(reports: dict[str, DataFrame], folder: str) -> dict[str, str]:
-    """Write each stage's scored rows as CSV with a header row (``{folder}/{stage}/csv``)
-    and as JSON records with timestamps as text and NaN or infinities as NULL
-    (``{folder}/{stage}/json``). Returns the CSV folder of each stage."""
+def write_reports(reports: dict[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+    """Write each stage's scored rows as a table (``{folder}/{stage}/table``), as CSV with
+    a header row (``.../csv``) and as JSON records with timestamps as text and NaN or
+    infinities as NULL (``.../json``). Each report is computed once; returns the tables."""
     out = {}
     for stage, df in reports.items():
-        clean = clean_records(df)
-        out[stage] = write_csv(clean, f"{folder}/{stage}/csv")
-        write_records(clean, f"{folder}/{stage}/json")
+        out[stage] = df.sparkSession.read.parquet(write_table(clean_records(df), f"{folder}/{stage}/table"))
+        write_csv(out[stage], f"{folder}/{stage}/csv")
+        write_records(out[stage], f"{folder}/{stage}/json")
     return out

@@ -17,7 +17,7 @@ from lotwise.sources.sinks import read_history
 from lotwise.sources.tables import Tables
 
 JOBS = sorted(n for n, f in inspect.getmembers(jobs, inspect.isfunction)
-              if not n.startswith("_") and f.__module__ == jobs.__name__)
+              if not n.startswith("_") and f.__annotations__.get("return") == "DataFrame")
 
 
 def _odd() -> str:
@@ -44,6 +44,7 @@ def test_yield_report_rejects_unknown_and_cooking_stages(spark, sf0001):
 def test_report_files_have_headers_and_clean_records(spark, sf001):
     out = tempfile.mkdtemp(prefix="report-", dir="/tmp")
     jobs.packing_yield_anomalies(spark, sf001, out=out)
+    assert sorted(os.listdir(out)) == sorted(A.R.YIELD_STAGES)
     csv_dir = os.path.join(out, "packing_yield_data", "csv")
     first = sorted(glob.glob(os.path.join(csv_dir, "part-*")))[0]
     with open(first) as fh:
