@@ -156,11 +156,14 @@ def personal_data(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     overlaps a firm span is left out. Missing and empty texts have no spans.
     """
     found = settled(docs.select(column(id_column).alias("doc_id"), F.pandas_udf(find_spans, SPANS)(column(text_column)).alias("spans")))
-    spans = found.select(F.inline("spans"))
+    spans = found.select("doc_id", F.inline("spans"))
     model = fit_labels(spans.select("votes"), N_LABELERS)
-    labelled = spans.select("features", model.probability([F.get("votes", F.lit(i)) for i in range(N_LABELERS)]).alias("chance"))
-    # The rows with the smallest hashes are a repeatable random sample.
-    sample = labelled.orderBy(F.xxhash64("features", "chance")).limit(TRAINING_SPANS).collect()
+    labelled = spans.select("doc_id", "start", "features", model.probability([F.get("votes", F.lit(i)) for i in range(N_LABELERS)]).alias("chance"))
+    # The spans with the smallest hashes are a repeatable random sample. Only about twice
+    # as many as wanted are sorted, so that few of them reach the driver.
+    draw = F.shiftrightunsigned(F.xxhash64("doc_id", "start", "features"), 11) / float(1 << 53)
+    share = 2 * TRAINING_SPANS / max(spans.count(), 1)
+    sample = labelled.where(draw < share).orderBy(draw).limit(TRAINING_SPANS).select("features", "chance").collect()
     width = len(KINDS) + 7
     weights = train_classifier(np.array([r["features"] for r in sample]).reshape(-1, width),
                                np.array([r["chance"] for r in sample], float))
