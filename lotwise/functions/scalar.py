@@ -26,12 +26,6 @@ def col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def nan_to_null(c: str | Column) -> Column:
-    """NaN becomes NULL, so that it is skipped by aggregates and never flagged."""
-    c = col(c)
-    return F.nanvl(c.cast("double"), F.lit(None).cast("double"))
-
-
 def ratio(a: str | Column, b: str | Column) -> Column:
     """``a / b``, NULL when ``b`` is 0 or NULL."""
     return F.try_divide(col(a), F.nullif(col(b), F.lit(0)))
@@ -52,10 +46,6 @@ def exact(c: str | Column) -> Column:
     return col(c).cast("decimal(22,6)")
 
 
-def as_double(c: str | Column) -> Column:
-    return col(c).cast("double")
-
-
 def pouches_per_carton(style: str | Column) -> Column:
     """Pouches per master carton from a packing style such as ``6x2``.
 

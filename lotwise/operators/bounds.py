@@ -84,11 +84,6 @@ def dedupe(rules: Iterable[Rule]) -> list[Rule]:
     return out
 
 
-def rules_from_json(text: str) -> list[Rule]:
-    """Rules from a JSON list of objects with the fields of :class:`Rule`."""
-    return dedupe(Rule(**item) for item in json.loads(text))
-
-
 def rules_to_json(rules: Iterable[Rule]) -> str:
     return json.dumps([asdict(r) for r in rules], indent=1)
 

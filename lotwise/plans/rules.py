@@ -93,11 +93,3 @@ UNBUILT_STAGES = ("cooking_yield_data",)
 def features_of(rules: list[Rule], dataset: str) -> list[str]:
     """Features of one dataset, in rule order."""
     return list(dict.fromkeys(r.feature for r in rules if r.dataset == dataset))
-
-
-def table_rules(dataset: str) -> list[Rule]:
-    return [r for r in TABLE_RULES if r.dataset == dataset]
-
-
-def yield_rules(dataset: str) -> list[Rule]:
-    return [r for r in YIELD_RULES if r.dataset == dataset]
