@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotwise.operators.bounds import now, rules_to_json
 from lotwise.plans import anomalies as A
+from lotwise.plans import backtest as B
 from lotwise.plans import forests as FO
+from lotwise.plans import intake as I
 from lotwise.plans import lots as L
 from lotwise.plans import profiling as F
 from lotwise.plans import safety as SA
@@ -24,6 +26,7 @@ from lotwise.plans import yields as Y
 from lotwise.session import fresh_dir, work_dir
 from lotwise.sources.sinks import append_snapshot, write_version
 from lotwise.sources.tables import Tables
+from lotwise.streaming import packing_output as PO
 from lotwise.streaming import scoring as ST
 
 # Reports are computed as of this instant.
@@ -103,6 +106,11 @@ def soaking_reading_features(spark: SparkSession, root: str) -> DataFrame:
                      "average_weight_per_crate_in_kg")
 
 
+def weight_reading_intake(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """All weight readings without repeats; unusable ones go to a quarantine table."""
+    return I.load_weight_readings(_tables(spark, root), store or f"{work_dir(spark)}/weight_readings")
+
+
 # -------------------------------------------------------------- anomalies --
 
 def feature_threshold_fit(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
@@ -118,6 +126,11 @@ def approx_feature_thresholds(spark: SparkSession, root: str) -> DataFrame:
     return A.feature_threshold_fit(_tables(spark, root), approximate=True)
 
 
+def threshold_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """What bounds fitted on all earlier months would have flagged in each month."""
+    return B.threshold_backtest(_tables(spark, root))
+
+
 # Tables each yield frame is built from.
 YIELD_INPUTS = ("indent", "indent_items", "grn", "grn_items", "pp_grading", "pp_grading_readings",
                 "pp_soaking", "pp_soaking_lot", "pp_soaking_readings", "pp_packing",
@@ -360,6 +373,11 @@ def feature_correlations(spark: SparkSession, root: str) -> DataFrame:
     return F.feature_correlations(_tables(spark, root))
 
 
+def multivariate_outliers(spark: SparkSession, root: str) -> DataFrame:
+    """Rows whose measures are unusual in combination."""
+    return F.multivariate_outliers(_tables(spark, root))
+
+
 def distinct_value_counts(spark: SparkSession, root: str) -> DataFrame:
     """Distinct non-null values in every column of every table."""
     return F.distinct_value_counts(_tables(spark, root))
@@ -509,3 +527,11 @@ def streaming_packing_master_scoring(spark: SparkSession, root: str, run: str |
     """Master-carton readings scored as they arrive. ``run`` is the folder of the stream's scored rows and
     its position; with the folder of a stopped run the stream goes on from there."""
     return _stream(spark, root, "pp_packing_master_readings", run)
+
+
+def streaming_packing_output(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:
+    """Cartons and packed weight per production unit and hour, kept up to date as readings arrive.
+    ``run`` is the folder of the figures and the stream's position, as for the scoring streams."""
+    run = run or fresh_dir(spark, "packing_output")
+    PO.start_output(spark, root, run).awaitTermination()
+    return PO.current_output(spark, run)

@@ -88,22 +88,23 @@ def rules_to_json(rules: Iterable[Rule]) -> str:
     return json.dumps([asdict(r) for r in rules], indent=1)
 
 
-def to_long(df: DataFrame, dataset: str, features: Sequence[str]) -> DataFrame:
-    """Stack ``features`` of ``df`` into ``(dataset, feature, value)`` rows, NaN as NULL."""
+def to_long(df: DataFrame, dataset: str, features: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """Stack ``features`` of ``df`` into ``(dataset, feature, value)`` rows, NaN as NULL;
+    the columns ``keep`` come along."""
     cols = [F.nanvl(F.col(f"`{f}`").cast("double"), F.lit(None).cast("double")).alias(f)
             for f in features]
-    wide = df.select(*cols)
-    long = wide.unpivot([], list(features), "feature", "value")
-    return long.select(F.lit(dataset).alias("dataset"), "feature", "value")
+    wide = df.select(*keep, *cols)
+    long = wide.unpivot(list(keep), list(features), "feature", "value")
+    return long.select(F.lit(dataset).alias("dataset"), "feature", "value", *keep)
 
 
-def stack(frames: Mapping[str, DataFrame], rules: Sequence[Rule]) -> DataFrame:
+def stack(frames: Mapping[str, DataFrame], rules: Sequence[Rule], keep: Sequence[str] = ()) -> DataFrame:
     """The long frame of every (dataset, feature) the rules need."""
     parts = []
     for dataset, df in frames.items():
         feats = list(dict.fromkeys(r.feature for r in rules if r.dataset == dataset))
         if feats:
-            parts.append(to_long(df, dataset, feats))
+            parts.append(to_long(df, dataset, feats, keep))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from lotwise.operators import profile as P
 from lotwise.functions.scalar import ts_literal
 from lotwise.operators.bounds import now
+from lotwise.operators.mahalanobis import distances
 from lotwise.sources.tables import PLANT_TABLES, Tables
 
 # Features profiled per table (the rule-set features, plus the indent lines'
@@ -28,6 +29,15 @@ PROFILE_FEATURES = {
     "pp_packing_master_readings": ["weight", "weight_limit"],
 }
 
+# Measures that are looked at together, per table.
+JOINT_FEATURES = {name: PROFILE_FEATURES[name] for name in (
+    "grn_items", "indent_items", "pp_grading_readings", "pp_soaking", "pp_soaking_readings", "pp_packing",
+    "pp_packing_master_readings")} | {
+    "pp_grading_grades": ["count", "uniformity_ratio"],
+    "pp_cooking": ["cooking_temp", "chilling_temp"],
+    "pp_cooking_readings": ["temperature", "temperature_type", "temperature_fault"],
+}
+
 CORRELATION_TABLES = ("grn_items", "pp_grading_readings", "pp_soaking", "pp_soaking_readings",
                       "pp_packing", "pp_packing_master_readings")
 
@@ -70,6 +80,11 @@ def feature_correlations(t: Tables) -> DataFrame:
     return P.correlations(frames, {k: PROFILE_FEATURES[k] for k in CORRELATION_TABLES})
 
 
+def multivariate_outliers(t: Tables) -> DataFrame:
+    """Rows whose measures are unusual in combination, by Mahalanobis distance within each table."""
+    return distances(_frames(t, JOINT_FEATURES), JOINT_FEATURES)
+
+
 def distinct_value_counts(t: Tables) -> DataFrame:
     """Distinct non-NULL values per column of every plant table."""
     return P.distinct_counts(_frames(t, PLANT_TABLES))
