@@ -10,6 +10,7 @@ in total, and every pass is partially aggregated before its shuffle.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -167,25 +168,28 @@ def distinct_counts(frames: Mapping[str, DataFrame]) -> DataFrame:
     """Distinct non-NULL values, non-NULL values and rows of every column.
 
     Values are compared exactly (strings by their bytes, timestamps to the
-    microsecond). Each column is cast to text only to stack columns of
-    different types; text forms are one-to-one with values of a type.
+    microsecond). They are stacked as text, which is one-to-one within a type, so
+    that only narrow rows are aggregated, all tables together.
     """
-    parts = []
+    spark = next(iter(frames.values())).sparkSession
+    parts, names = [], []
     for t, df in frames.items():
-        cols = df.columns
-        aggs = [F.count(F.lit(1)).alias("_rows")]
-        for i, c in enumerate(cols):
-            aggs += [F.count_distinct(F.col(f"`{c}`")).alias(f"_d{i}"),
-                     F.count(F.col(f"`{c}`")).alias(f"_n{i}")]
-        one = df.agg(*aggs)
-        entries = [F.struct(F.lit(c).alias("column_name"), F.col(f"_d{i}").alias("distinct_values"),
-                            F.col(f"_n{i}").alias("non_null")) for i, c in enumerate(cols)]
-        parts.append(one.select(F.lit(t).alias("table_name"), F.col("_rows").alias("rows"),
-                                F.inline(F.array(*entries))))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("table_name", "column_name", "distinct_values", "non_null", "rows")
+        texts = []
+        for field in df.schema.fields:
+            value = F.col(f"`{field.name}`")
+            if field.dataType.typeName() in ("double", "float"):
+                value = value + F.lit(0.0)  # -0.0 equals 0.0
+            texts.append(value.cast("string").alias(field.name))
+        parts.append(df.select(*texts).unpivot([], df.columns, "column_name", "value").withColumn("table_name", F.lit(t)))
+        names += [(t, c) for c in df.columns]
+    keys = ["table_name", "column_name"]
+    counted = (reduce(DataFrame.unionByName, parts).groupBy(*keys, "value").agg(F.count("*").alias("n"))
+               .groupBy(*keys).agg(F.count("value").alias("distinct_values"),
+                                   F.sum(F.when(F.col("value").isNotNull(), F.col("n"))).alias("non_null"),
+                                   F.sum("n").alias("rows")))
+    # Columns of an empty table have a row too.
+    return (spark.createDataFrame(names, "table_name string, column_name string").join(counted, keys, "left")
+            .fillna(0, ["distinct_values", "non_null", "rows"]))
 
 
 def value_frequencies(frames: Mapping[str, DataFrame], columns: Sequence[tuple[str, str]]) -> DataFrame:

@@ -1,2504 +1,39 @@
 -- Rows scored, present and flagged per table, feature and strategy (DuckDB dialect).
-SELECT 'grn_items' AS dataset, 'quantity' AS feature, 'iqr' AS strategy, COUNT(*) AS scored_rows, COUNT("quantity") AS present_rows, COUNT(*) FILTER (WHERE quantity_iqr_anomaly) AS flagged_rows, COUNT(*) FILTER (WHERE quantity_iqr_anomaly) / NULLIF(COUNT("quantity"), 0) AS flagged_share FROM (WITH src AS (SELECT * FROM grn_items),
-fit AS (SELECT * FROM src WHERE created_at > TIMESTAMP '2025-06-01 00:00:00'),
-s0 AS (SELECT quantile_cont(CAST("quantity" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("quantity" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("quantity" AS DOUBLE), 0.75) AS q3, AVG(CAST("quantity" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("quantity" AS DOUBLE)) AS sd FROM fit WHERE "quantity" IS NOT NULL),
-m0 AS (SELECT quantile_cont(abs(CAST(fit."quantity" AS DOUBLE) - s0.med), 0.5) AS mad FROM fit, s0 WHERE fit."quantity" IS NOT NULL),
-s1 AS (SELECT quantile_cont(CAST("count" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("count" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("count" AS DOUBLE), 0.75) AS q3, AVG(CAST("count" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("count" AS DOUBLE)) AS sd FROM fit WHERE "count" IS NOT NULL),
-m1 AS (SELECT quantile_cont(abs(CAST(fit."count" AS DOUBLE) - s1.med), 0.5) AS mad FROM fit, s1 WHERE fit."count" IS NOT NULL),
-s2 AS (SELECT quantile_cont(CAST("received_boxes" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("received_boxes" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("received_boxes" AS DOUBLE), 0.75) AS q3, AVG(CAST("received_boxes" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("received_boxes" AS DOUBLE)) AS sd FROM fit WHERE "received_boxes" IS NOT NULL),
-m2 AS (SELECT quantile_cont(abs(CAST(fit."received_boxes" AS DOUBLE) - s2.med), 0.5) AS mad FROM fit, s2 WHERE fit."received_boxes" IS NOT NULL),
-s3 AS (SELECT quantile_cont(CAST("soft_percentage" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("soft_percentage" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("soft_percentage" AS DOUBLE), 0.75) AS q3, AVG(CAST("soft_percentage" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("soft_percentage" AS DOUBLE)) AS sd FROM fit WHERE "soft_percentage" IS NOT NULL),
-m3 AS (SELECT quantile_cont(abs(CAST(fit."soft_percentage" AS DOUBLE) - s3.med), 0.5) AS mad FROM fit, s3 WHERE fit."soft_percentage" IS NOT NULL),
-s4 AS (SELECT quantile_cont(CAST("boxes" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("boxes" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("boxes" AS DOUBLE), 0.75) AS q3, AVG(CAST("boxes" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("boxes" AS DOUBLE)) AS sd FROM fit WHERE "boxes" IS NOT NULL),
-m4 AS (SELECT quantile_cont(abs(CAST(fit."boxes" AS DOUBLE) - s4.med), 0.5) AS mad FROM fit, s4 WHERE fit."boxes" IS NOT NULL),
-s5 AS (SELECT quantile_cont(CAST("antibiotic_test" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("antibiotic_test" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("antibiotic_test" AS DOUBLE), 0.75) AS q3, AVG(CAST("antibiotic_test" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("antibiotic_test" AS DOUBLE)) AS sd FROM fit WHERE "antibiotic_test" IS NOT NULL),
-m5 AS (SELECT quantile_cont(abs(CAST(fit."antibiotic_test" AS DOUBLE) - s5.med), 0.5) AS mad FROM fit, s5 WHERE fit."antibiotic_test" IS NOT NULL),
-s6 AS (SELECT quantile_cont(CAST("fungus_percentage" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("fungus_percentage" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("fungus_percentage" AS DOUBLE), 0.75) AS q3, AVG(CAST("fungus_percentage" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("fungus_percentage" AS DOUBLE)) AS sd FROM fit WHERE "fungus_percentage" IS NOT NULL),
-m6 AS (SELECT quantile_cont(abs(CAST(fit."fungus_percentage" AS DOUBLE) - s6.med), 0.5) AS mad FROM fit, s6 WHERE fit."fungus_percentage" IS NOT NULL)
-SELECT src."grn_item_id",
-       src."quantity",
-       CASE WHEN (s0.q1 - 1.5 * (s0.q3 - s0.q1)) IS NULL OR (s0.q1 - 1.5 * (s0.q3 - s0.q1)) < 0 THEN 0.0 ELSE (s0.q1 - 1.5 * (s0.q3 - s0.q1)) END AS quantity_iqr_lower_bound,
-       s0.q3 + 1.5 * (s0.q3 - s0.q1) AS quantity_iqr_upper_bound,
-       COALESCE(CAST(src."quantity" AS DOUBLE) < (CASE WHEN (s0.q1 - 1.5 * (s0.q3 - s0.q1)) IS NULL OR (s0.q1 - 1.5 * (s0.q3 - s0.q1)) < 0 THEN 0.0 ELSE (s0.q1 - 1.5 * (s0.q3 - s0.q1)) END) OR CAST(src."quantity" AS DOUBLE) > (s0.q3 + 1.5 * (s0.q3 - s0.q1)), false) AS quantity_iqr_anomaly,
-       CASE WHEN (s0.med - 3.5 * m0.mad) IS NULL OR (s0.med - 3.5 * m0.mad) < 0 THEN 0.0 ELSE (s0.med - 3.5 * m0.mad) END AS quantity_mad_lower_bound,
-       s0.med + 3.5 * m0.mad AS quantity_mad_upper_bound,
-       COALESCE(CAST(src."quantity" AS DOUBLE) < (CASE WHEN (s0.med - 3.5 * m0.mad) IS NULL OR (s0.med - 3.5 * m0.mad) < 0 THEN 0.0 ELSE (s0.med - 3.5 * m0.mad) END) OR CAST(src."quantity" AS DOUBLE) > (s0.med + 3.5 * m0.mad), false) AS quantity_mad_anomaly,
-       src."count",
-       CASE WHEN (s1.q1 - 1.5 * (s1.q3 - s1.q1)) IS NULL OR (s1.q1 - 1.5 * (s1.q3 - s1.q1)) < 0 THEN 0.0 ELSE (s1.q1 - 1.5 * (s1.q3 - s1.q1)) END AS count_iqr_lower_bound,
-       s1.q3 + 1.5 * (s1.q3 - s1.q1) AS count_iqr_upper_bound,
-       COALESCE(CAST(src."count" AS DOUBLE) < (CASE WHEN (s1.q1 - 1.5 * (s1.q3 - s1.q1)) IS NULL OR (s1.q1 - 1.5 * (s1.q3 - s1.q1)) < 0 THEN 0.0 ELSE (s1.q1 - 1.5 * (s1.q3 - s1.q1)) END) OR CAST(src."count" AS DOUBLE) > (s1.q3 + 1.5 * (s1.q3 - s1.q1)), false) AS count_iqr_anomaly,
-       CASE WHEN (s1.med - 3.5 * m1.mad) IS NULL OR (s1.med - 3.5 * m1.mad) < 0 THEN 0.0 ELSE (s1.med - 3.5 * m1.mad) END AS count_mad_lower_bound,
-       s1.med + 3.5 * m1.mad AS count_mad_upper_bound,
-       COALESCE(CAST(src."count" AS DOUBLE) < (CASE WHEN (s1.med - 3.5 * m1.mad) IS NULL OR (s1.med - 3.5 * m1.mad) < 0 THEN 0.0 ELSE (s1.med - 3.5 * m1.mad) END) OR CAST(src."count" AS DOUBLE) > (s1.med + 3.5 * m1.mad), false) AS count_mad_anomaly,
-       src."received_boxes",
-       CASE WHEN (s2.q1 - 1.5 * (s2.q3 - s2.q1)) IS NULL OR (s2.q1 - 1.5 * (s2.q3 - s2.q1)) < 0 THEN 0.0 ELSE (s2.q1 - 1.5 * (s2.q3 - s2.q1)) END AS received_boxes_iqr_lower_bound,
-       s2.q3 + 1.5 * (s2.q3 - s2.q1) AS received_boxes_iqr_upper_bound,
-       COALESCE(CAST(src."received_boxes" AS DOUBLE) < (CASE WHEN (s2.q1 - 1.5 * (s2.q3 - s2.q1)) IS NULL OR (s2.q1 - 1.5 * (s2.q3 - s2.q1)) < 0 THEN 0.0 ELSE (s2.q1 - 1.5 * (s2.q3 - s2.q1)) END) OR CAST(src."received_boxes" AS DOUBLE) > (s2.q3 + 1.5 * (s2.q3 - s2.q1)), false) AS received_boxes_iqr_anomaly,
-       CASE WHEN (s2.med - 3.5 * m2.mad) IS NULL OR (s2.med - 3.5 * m2.mad) < 0 THEN 0.0 ELSE (s2.med - 3.5 * m2.mad) END AS received_boxes_mad_lower_bound,
-       s2.med + 3.5 * m2.mad AS received_boxes_mad_upper_bound,
-       COALESCE(CAST(src."received_boxes" AS DOUBLE) < (CASE WHEN (s2.med - 3.5 * m2.mad) IS NULL OR (s2.med - 3.5 * m2.mad) < 0 THEN 0.0 ELSE (s2.med - 3.5 * m2.mad) END) OR CAST(src."received_boxes" AS DOUBLE) > (s2.med + 3.5 * m2.mad), false) AS received_boxes_mad_anomaly,
-       src."soft_percentage",
-       CASE WHEN (s3.q1 - 1.5 * (s3.q3 - s3.q1)) IS NULL OR (s3.q1 - 1.5 * (s3.q3 - s3.q1)) < 0 THEN 0.0 ELSE (s3.q1 - 1.5 * (s3.q3 - s3.q1)) END AS soft_percentage_iqr_lower_bound,
-       s3.q3 + 1.5 * (s3.q3 - s3.q1) AS soft_percentage_iqr_upper_bound,
-       COALESCE(CAST(src."soft_percentage" AS DOUBLE) < (CASE WHEN (s3.q1 - 1.5 * (s3.q3 - s3.q1)) IS NULL OR (s3.q1 - 1.5 * (s3.q3 - s3.q1)) < 0 THEN 0.0 ELSE (s3.q1 - 1.5 * (s3.q3 - s3.q1)) END) OR CAST(src."soft_percentage" AS DOUBLE) > (s3.q3 + 1.5 * (s3.q3 - s3.q1)), false) AS soft_percentage_iqr_anomaly,
-       CASE WHEN (s3.med - 3.5 * m3.mad) IS NULL OR (s3.med - 3.5 * m3.mad) < 0 THEN 0.0 ELSE (s3.med - 3.5 * m3.mad) END AS soft_percentage_mad_lower_bound,
-       s3.med + 3.5 * m3.mad AS soft_percentage_mad_upper_bound,
-       COALESCE(CAST(src."soft_percentage" AS DOUBLE) < (CASE WHEN (s3.med - 3.5 * m3.mad) IS NULL OR (s3.med - 3.5 * m3.mad) < 0 THEN 0.0 ELSE (s3.med - 3.5 * m3.mad) END) OR CAST(src."soft_percentage" AS DOUBLE) > (s3.med + 3.5 * m3.mad), false) AS soft_percentage_mad_anomaly,
-       src."boxes",
-       CASE WHEN (s4.q1 - 1.5 * (s4.q3 - s4.q1)) IS NULL OR (s4.q1 - 1.5 * (s4.q3 - s4.q1)) < 0 THEN 0.0 ELSE (s4.q1 - 1.5 * (s4.q3 - s4.q1)) END AS boxes_iqr_lower_bound,
-       s4.q3 + 1.5 * (s4.q3 - s4.q1) AS boxes_iqr_upper_bound,
-       COALESCE(CAST(src."boxes" AS DOUBLE) < (CASE WHEN (s4.q1 - 1.5 * (s4.q3 - s4.q1)) IS NULL OR (s4.q1 - 1.5 * (s4.q3 - s4.q1)) < 0 THEN 0.0 ELSE (s4.q1 - 1.5 * (s4.q3 - s4.q1)) END) OR CAST(src."boxes" AS DOUBLE) > (s4.q3 + 1.5 * (s4.q3 - s4.q1)), false) AS boxes_iqr_anomaly,
-       CASE WHEN (s4.med - 3.5 * m4.mad) IS NULL OR (s4.med - 3.5 * m4.mad) < 0 THEN 0.0 ELSE (s4.med - 3.5 * m4.mad) END AS boxes_mad_lower_bound,
-       s4.med + 3.5 * m4.mad AS boxes_mad_upper_bound,
-       COALESCE(CAST(src."boxes" AS DOUBLE) < (CASE WHEN (s4.med - 3.5 * m4.mad) IS NULL OR (s4.med - 3.5 * m4.mad) < 0 THEN 0.0 ELSE (s4.med - 3.5 * m4.mad) END) OR CAST(src."boxes" AS DOUBLE) > (s4.med + 3.5 * m4.mad), false) AS boxes_mad_anomaly,
-       src."antibiotic_test",
-       CASE WHEN (s5.q1 - 1.5 * (s5.q3 - s5.q1)) IS NULL OR (s5.q1 - 1.5 * (s5.q3 - s5.q1)) < 0 THEN 0.0 ELSE (s5.q1 - 1.5 * (s5.q3 - s5.q1)) END AS antibiotic_test_iqr_lower_bound,
-       s5.q3 + 1.5 * (s5.q3 - s5.q1) AS antibiotic_test_iqr_upper_bound,
-       COALESCE(CAST(src."antibiotic_test" AS DOUBLE) < (CASE WHEN (s5.q1 - 1.5 * (s5.q3 - s5.q1)) IS NULL OR (s5.q1 - 1.5 * (s5.q3 - s5.q1)) < 0 THEN 0.0 ELSE (s5.q1 - 1.5 * (s5.q3 - s5.q1)) END) OR CAST(src."antibiotic_test" AS DOUBLE) > (s5.q3 + 1.5 * (s5.q3 - s5.q1)), false) AS antibiotic_test_iqr_anomaly,
-       CASE WHEN (s5.med - 3.5 * m5.mad) IS NULL OR (s5.med - 3.5 * m5.mad) < 0 THEN 0.0 ELSE (s5.med - 3.5 * m5.mad) END AS antibiotic_test_mad_lower_bound,
-       s5.med + 3.5 * m5.mad AS antibiotic_test_mad_upper_bound,
-       COALESCE(CAST(src."antibiotic_test" AS DOUBLE) < (CASE WHEN (s5.med - 3.5 * m5.mad) IS NULL OR (s5.med - 3.5 * m5.mad) < 0 THEN 0.0 ELSE (s5.med - 3.5 * m5.mad) END) OR CAST(src."antibiotic_test" AS DOUBLE) > (s5.med + 3.5 * m5.mad), false) AS antibiotic_test_mad_anomaly,
-       src."fungus_percentage",
-       CASE WHEN (s6.q1 - 1.5 * (s6.q3 - s6.q1)) IS NULL OR (s6.q1 - 1.5 * (s6.q3 - s6.q1)) < 0 THEN 0.0 ELSE (s6.q1 - 1.5 * (s6.q3 - s6.q1)) END AS fungus_percentage_iqr_lower_bound,
-       s6.q3 + 1.5 * (s6.q3 - s6.q1) AS fungus_percentage_iqr_upper_bound,
-       COALESCE(CAST(src."fungus_percentage" AS DOUBLE) < (CASE WHEN (s6.q1 - 1.5 * (s6.q3 - s6.q1)) IS NULL OR (s6.q1 - 1.5 * (s6.q3 - s6.q1)) < 0 THEN 0.0 ELSE (s6.q1 - 1.5 * (s6.q3 - s6.q1)) END) OR CAST(src."fungus_percentage" AS DOUBLE) > (s6.q3 + 1.5 * (s6.q3 - s6.q1)), false) AS fungus_percentage_iqr_anomaly,
-       CASE WHEN (s6.med - 3.5 * m6.mad) IS NULL OR (s6.med - 3.5 * m6.mad) < 0 THEN 0.0 ELSE (s6.med - 3.5 * m6.mad) END AS fungus_percentage_mad_lower_bound,
-       s6.med + 3.5 * m6.mad AS fungus_percentage_mad_upper_bound,
-       COALESCE(CAST(src."fungus_percentage" AS DOUBLE) < (CASE WHEN (s6.med - 3.5 * m6.mad) IS NULL OR (s6.med - 3.5 * m6.mad) < 0 THEN 0.0 ELSE (s6.med - 3.5 * m6.mad) END) OR CAST(src."fungus_percentage" AS DOUBLE) > (s6.med + 3.5 * m6.mad), false) AS fungus_percentage_mad_anomaly
-FROM src, s0, m0, s1, m1, s2, m2, s3, m3, s4, m4, s5, m5, s6, m6
-) x
-UNION ALL
-SELECT 'grn_items' AS dataset, 'quantity' AS feature, 'mad' AS strategy, COUNT(*) AS scored_rows, COUNT("quantity") AS present_rows, COUNT(*) FILTER (WHERE quantity_mad_anomaly) AS flagged_rows, COUNT(*) FILTER (WHERE quantity_mad_anomaly) / NULLIF(COUNT("quantity"), 0) AS flagged_share FROM (WITH src AS (SELECT * FROM grn_items),
-fit AS (SELECT * FROM src WHERE created_at > TIMESTAMP '2025-06-01 00:00:00'),
-s0 AS (SELECT quantile_cont(CAST("quantity" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("quantity" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("quantity" AS DOUBLE), 0.75) AS q3, AVG(CAST("quantity" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("quantity" AS DOUBLE)) AS sd FROM fit WHERE "quantity" IS NOT NULL),
-m0 AS (SELECT quantile_cont(abs(CAST(fit."quantity" AS DOUBLE) - s0.med), 0.5) AS mad FROM fit, s0 WHERE fit."quantity" IS NOT NULL),
-s1 AS (SELECT quantile_cont(CAST("count" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("count" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("count" AS DOUBLE), 0.75) AS q3, AVG(CAST("count" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("count" AS DOUBLE)) AS sd FROM fit WHERE "count" IS NOT NULL),
-m1 AS (SELECT quantile_cont(abs(CAST(fit."count" AS DOUBLE) - s1.med), 0.5) AS mad FROM fit, s1 WHERE fit."count" IS NOT NULL),
-s2 AS (SELECT quantile_cont(CAST("received_boxes" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("received_boxes" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("received_boxes" AS DOUBLE), 0.75) AS q3, AVG(CAST("received_boxes" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("received_boxes" AS DOUBLE)) AS sd FROM fit WHERE "received_boxes" IS NOT NULL),
-m2 AS (SELECT quantile_cont(abs(CAST(fit."received_boxes" AS DOUBLE) - s2.med), 0.5) AS mad FROM fit, s2 WHERE fit."received_boxes" IS NOT NULL),
-s3 AS (SELECT quantile_cont(CAST("soft_percentage" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("soft_percentage" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("soft_percentage" AS DOUBLE), 0.75) AS q3, AVG(CAST("soft_percentage" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("soft_percentage" AS DOUBLE)) AS sd FROM fit WHERE "soft_percentage" IS NOT NULL),
-m3 AS (SELECT quantile_cont(abs(CAST(fit."soft_percentage" AS DOUBLE) - s3.med), 0.5) AS mad FROM fit, s3 WHERE fit."soft_percentage" IS NOT NULL),
-s4 AS (SELECT quantile_cont(CAST("boxes" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("boxes" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("boxes" AS DOUBLE), 0.75) AS q3, AVG(CAST("boxes" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("boxes" AS DOUBLE)) AS sd FROM fit WHERE "boxes" IS NOT NULL),
-m4 AS (SELECT quantile_cont(abs(CAST(fit."boxes" AS DOUBLE) - s4.med), 0.5) AS mad FROM fit, s4 WHERE fit."boxes" IS NOT NULL),
-s5 AS (SELECT quantile_cont(CAST("antibiotic_test" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("antibiotic_test" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("antibiotic_test" AS DOUBLE), 0.75) AS q3, AVG(CAST("antibiotic_test" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("antibiotic_test" AS DOUBLE)) AS sd FROM fit WHERE "antibiotic_test" IS NOT NULL),
-m5 AS (SELECT quantile_cont(abs(CAST(fit."antibiotic_test" AS DOUBLE) - s5.med), 0.5) AS mad FROM fit, s5 WHERE fit."antibiotic_test" IS NOT NULL),
-s6 AS (SELECT quantile_cont(CAST("fungus_percentage" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("fungus_percentage" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("fungus_percentage" AS DOUBLE), 0.75) AS q3, AVG(CAST("fungus_percentage" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("fungus_percentage" AS DOUBLE)) AS sd FROM fit WHERE "fungus_percentage" IS NOT NULL),
-m6 AS (SELECT quantile_cont(abs(CAST(fit."fungus_percentage" AS DOUBLE) - s6.med), 0.5) AS mad FROM fit, s6 WHERE fit."fungus_percentage" IS NOT NULL)
-SELECT src."grn_item_id",
-       src."quantity",
-       CASE WHEN (s0.q1 - 1.5 * (s0.q3 - s0.q1)) IS NULL OR (s0.q1 - 1.5 * (s0.q3 - s0.q1)) < 0 THEN 0.0 ELSE (s0.q1 - 1.5 * (s0.q3 - s0.q1)) END AS quantity_iqr_lower_bound,
-       s0.q3 + 1.5 * (s0.q3 - s0.q1) AS quantity_iqr_upper_bound,
-       COALESCE(CAST(src."quantity" AS DOUBLE) < (CASE WHEN (s0.q1 - 1.5 * (s0.q3 - s0.q1)) IS NULL OR (s0.q1 - 1.5 * (s0.q3 - s0.q1)) < 0 THEN 0.0 ELSE (s0.q1 - 1.5 * (s0.q3 - s0.q1)) END) OR CAST(src."quantity" AS DOUBLE) > (s0.q3 + 1.5 * (s0.q3 - s0.q1)), false) AS quantity_iqr_anomaly,
-       CASE WHEN (s0.med - 3.5 * m0.mad) IS NULL OR (s0.med - 3.5 * m0.mad) < 0 THEN 0.0 ELSE (s0.med - 3.5 * m0.mad) END AS quantity_mad_lower_bound,
-       s0.med + 3.5 * m0.mad AS quantity_mad_upper_bound,
-       COALESCE(CAST(src."quantity" AS DOUBLE) < (CASE WHEN (s0.med - 3.5 * m0.mad) IS NULL OR (s0.med - 3.5 * m0.mad) < 0 THEN 0.0 ELSE (s0.med - 3.5 * m0.mad) END) OR CAST(src."quantity" AS DOUBLE) > (s0.med + 3.5 * m0.mad), false) AS quantity_mad_anomaly,
-       src."count",
-       CASE WHEN (s1.q1 - 1.5 * (s1.q3 - s1.q1)) IS NULL OR (s1.q1 - 1.5 * (s1.q3 - s1.q1)) < 0 THEN 0.0 ELSE (s1.q1 - 1.5 * (s1.q3 - s1.q1)) END AS count_iqr_lower_bound,
-       s1.q3 + 1.5 * (s1.q3 - s1.q1) AS count_iqr_upper_bound,
-       COALESCE(CAST(src."count" AS DOUBLE) < (CASE WHEN (s1.q1 - 1.5 * (s1.q3 - s1.q1)) IS NULL OR (s1.q1 - 1.5 * (s1.q3 - s1.q1)) < 0 THEN 0.0 ELSE (s1.q1 - 1.5 * (s1.q3 - s1.q1)) END) OR CAST(src."count" AS DOUBLE) > (s1.q3 + 1.5 * (s1.q3 - s1.q1)), false) AS count_iqr_anomaly,
-       CASE WHEN (s1.med - 3.5 * m1.mad) IS NULL OR (s1.med - 3.5 * m1.mad) < 0 THEN 0.0 ELSE (s1.med - 3.5 * m1.mad) END AS count_mad_lower_bound,
-       s1.med + 3.5 * m1.mad AS count_mad_upper_bound,
-       COALESCE(CAST(src."count" AS DOUBLE) < (CASE WHEN (s1.med - 3.5 * m1.mad) IS NULL OR (s1.med - 3.5 * m1.mad) < 0 THEN 0.0 ELSE (s1.med - 3.5 * m1.mad) END) OR CAST(src."count" AS DOUBLE) > (s1.med + 3.5 * m1.mad), false) AS count_mad_anomaly,
-       src."received_boxes",
-       CASE WHEN (s2.q1 - 1.5 * (s2.q3 - s2.q1)) IS NULL OR (s2.q1 - 1.5 * (s2.q3 - s2.q1)) < 0 THEN 0.0 ELSE (s2.q1 - 1.5 * (s2.q3 - s2.q1)) END AS received_boxes_iqr_lower_bound,
-       s2.q3 + 1.5 * (s2.q3 - s2.q1) AS received_boxes_iqr_upper_bound,
-       COALESCE(CAST(src."received_boxes" AS DOUBLE) < (CASE WHEN (s2.q1 - 1.5 * (s2.q3 - s2.q1)) IS NULL OR (s2.q1 - 1.5 * (s2.q3 - s2.q1)) < 0 THEN 0.0 ELSE (s2.q1 - 1.5 * (s2.q3 - s2.q1)) END) OR CAST(src."received_boxes" AS DOUBLE) > (s2.q3 + 1.5 * (s2.q3 - s2.q1)), false) AS received_boxes_iqr_anomaly,
-       CASE WHEN (s2.med - 3.5 * m2.mad) IS NULL OR (s2.med - 3.5 * m2.mad) < 0 THEN 0.0 ELSE (s2.med - 3.5 * m2.mad) END AS received_boxes_mad_lower_bound,
-       s2.med + 3.5 * m2.mad AS received_boxes_mad_upper_bound,
-       COALESCE(CAST(src."received_boxes" AS DOUBLE) < (CASE WHEN (s2.med - 3.5 * m2.mad) IS NULL OR (s2.med - 3.5 * m2.mad) < 0 THEN 0.0 ELSE (s2.med - 3.5 * m2.mad) END) OR CAST(src."received_boxes" AS DOUBLE) > (s2.med + 3.5 * m2.mad), false) AS received_boxes_mad_anomaly,
-       src."soft_percentage",
-       CASE WHEN (s3.q1 - 1.5 * (s3.q3 - s3.q1)) IS NULL OR (s3.q1 - 1.5 * (s3.q3 - s3.q1)) < 0 THEN 0.0 ELSE (s3.q1 - 1.5 * (s3.q3 - s3.q1)) END AS soft_percentage_iqr_lower_bound,
-       s3.q3 + 1.5 * (s3.q3 - s3.q1) AS soft_percentage_iqr_upper_bound,
-       COALESCE(CAST(src."soft_percentage" AS DOUBLE) < (CASE WHEN (s3.q1 - 1.5 * (s3.q3 - s3.q1)) IS NULL OR (s3.q1 - 1.5 * (s3.q3 - s3.q1)) < 0 THEN 0.0 ELSE (s3.q1 - 1.5 * (s3.q3 - s3.q1)) END) OR CAST(src."soft_percentage" AS DOUBLE) > (s3.q3 + 1.5 * (s3.q3 - s3.q1)), false) AS soft_percentage_iqr_anomaly,
-       CASE WHEN (s3.med - 3.5 * m3.mad) IS NULL OR (s3.med - 3.5 * m3.mad) < 0 THEN 0.0 ELSE (s3.med - 3.5 * m3.mad) END AS soft_percentage_mad_lower_bound,
-       s3.med + 3.5 * m3.mad AS soft_percentage_mad_upper_bound,
-       COALESCE(CAST(src."soft_percentage" AS DOUBLE) < (CASE WHEN (s3.med - 3.5 * m3.mad) IS NULL OR (s3.med - 3.5 * m3.mad) < 0 THEN 0.0 ELSE (s3.med - 3.5 * m3.mad) END) OR CAST(src."soft_percentage" AS DOUBLE) > (s3.med + 3.5 * m3.mad), false) AS soft_percentage_mad_anomaly,
-       src."boxes",
-       CASE WHEN (s4.q1 - 1.5 * (s4.q3 - s4.q1)) IS NULL OR (s4.q1 - 1.5 * (s4.q3 - s4.q1)) < 0 THEN 0.0 ELSE (s4.q1 - 1.5 * (s4.q3 - s4.q1)) END AS boxes_iqr_lower_bound,
-       s4.q3 + 1.5 * (s4.q3 - s4.q1) AS boxes_iqr_upper_bound,
-       COALESCE(CAST(src."boxes" AS DOUBLE) < (CASE WHEN (s4.q1 - 1.5 * (s4.q3 - s4.q1)) IS NULL OR (s4.q1 - 1.5 * (s4.q3 - s4.q1)) < 0 THEN 0.0 ELSE (s4.q1 - 1.5 * (s4.q3 - s4.q1)) END) OR CAST(src."boxes" AS DOUBLE) > (s4.q3 + 1.5 * (s4.q3 - s4.q1)), false) AS boxes_iqr_anomaly,
-       CASE WHEN (s4.med - 3.5 * m4.mad) IS NULL OR (s4.med - 3.5 * m4.mad) < 0 THEN 0.0 ELSE (s4.med - 3.5 * m4.mad) END AS boxes_mad_lower_bound,
-       s4.med + 3.5 * m4.mad AS boxes_mad_upper_bound,
-       COALESCE(CAST(src."boxes" AS DOUBLE) < (CASE WHEN (s4.med - 3.5 * m4.mad) IS NULL OR (s4.med - 3.5 * m4.mad) < 0 THEN 0.0 ELSE (s4.med - 3.5 * m4.mad) END) OR CAST(src."boxes" AS DOUBLE) > (s4.med + 3.5 * m4.mad), false) AS boxes_mad_anomaly,
-       src."antibiotic_test",
-       CASE WHEN (s5.q1 - 1.5 * (s5.q3 - s5.q1)) IS NULL OR (s5.q1 - 1.5 * (s5.q3 - s5.q1)) < 0 THEN 0.0 ELSE (s5.q1 - 1.5 * (s5.q3 - s5.q1)) END AS antibiotic_test_iqr_lower_bound,
-       s5.q3 + 1.5 * (s5.q3 - s5.q1) AS antibiotic_test_iqr_upper_bound,
-       COALESCE(CAST(src."antibiotic_test" AS DOUBLE) < (CASE WHEN (s5.q1 - 1.5 * (s5.q3 - s5.q1)) IS NULL OR (s5.q1 - 1.5 * (s5.q3 - s5.q1)) < 0 THEN 0.0 ELSE (s5.q1 - 1.5 * (s5.q3 - s5.q1)) END) OR CAST(src."antibiotic_test" AS DOUBLE) > (s5.q3 + 1.5 * (s5.q3 - s5.q1)), false) AS antibiotic_test_iqr_anomaly,
-       CASE WHEN (s5.med - 3.5 * m5.mad) IS NULL OR (s5.med - 3.5 * m5.mad) < 0 THEN 0.0 ELSE (s5.med - 3.5 * m5.mad) END AS antibiotic_test_mad_lower_bound,
-       s5.med + 3.5 * m5.mad AS antibiotic_test_mad_upper_bound,
-       COALESCE(CAST(src."antibiotic_test" AS DOUBLE) < (CASE WHEN (s5.med - 3.5 * m5.mad) IS NULL OR (s5.med - 3.5 * m5.mad) < 0 THEN 0.0 ELSE (s5.med - 3.5 * m5.mad) END) OR CAST(src."antibiotic_test" AS DOUBLE) > (s5.med + 3.5 * m5.mad), false) AS antibiotic_test_mad_anomaly,
-       src."fungus_percentage",
-       CASE WHEN (s6.q1 - 1.5 * (s6.q3 - s6.q1)) IS NULL OR (s6.q1 - 1.5 * (s6.q3 - s6.q1)) < 0 THEN 0.0 ELSE (s6.q1 - 1.5 * (s6.q3 - s6.q1)) END AS fungus_percentage_iqr_lower_bound,
-       s6.q3 + 1.5 * (s6.q3 - s6.q1) AS fungus_percentage_iqr_upper_bound,
-       COALESCE(CAST(src."fungus_percentage" AS DOUBLE) < (CASE WHEN (s6.q1 - 1.5 * (s6.q3 - s6.q1)) IS NULL OR (s6.q1 - 1.5 * (s6.q3 - s6.q1)) < 0 THEN 0.0 ELSE (s6.q1 - 1.5 * (s6.q3 - s6.q1)) END) OR CAST(src."fungus_percentage" AS DOUBLE) > (s6.q3 + 1.5 * (s6.q3 - s6.q1)), false) AS fungus_percentage_iqr_anomaly,
-       CASE WHEN (s6.med - 3.5 * m6.mad) IS NULL OR (s6.med - 3.5 * m6.mad) < 0 THEN 0.0 ELSE (s6.med - 3.5 * m6.mad) END AS fungus_percentage_mad_lower_bound,
-       s6.med + 3.5 * m6.mad AS fungus_percentage_mad_upper_bound,
-       COALESCE(CAST(src."fungus_percentage" AS DOUBLE) < (CASE WHEN (s6.med - 3.5 * m6.mad) IS NULL OR (s6.med - 3.5 * m6.mad) < 0 THEN 0.0 ELSE (s6.med - 3.5 * m6.mad) END) OR CAST(src."fungus_percentage" AS DOUBLE) > (s6.med + 3.5 * m6.mad), false) AS fungus_percentage_mad_anomaly
-FROM src, s0, m0, s1, m1, s2, m2, s3, m3, s4, m4, s5, m5, s6, m6
-) x
-UNION ALL
-SELECT 'grn_items' AS dataset, 'count' AS feature, 'iqr' AS strategy, COUNT(*) AS scored_rows, COUNT("count") AS present_rows, COUNT(*) FILTER (WHERE count_iqr_anomaly) AS flagged_rows, COUNT(*) FILTER (WHERE count_iqr_anomaly) / NULLIF(COUNT("count"), 0) AS flagged_share FROM (WITH src AS (SELECT * FROM grn_items),
-fit AS (SELECT * FROM src WHERE created_at > TIMESTAMP '2025-06-01 00:00:00'),
-s0 AS (SELECT quantile_cont(CAST("quantity" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("quantity" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("quantity" AS DOUBLE), 0.75) AS q3, AVG(CAST("quantity" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("quantity" AS DOUBLE)) AS sd FROM fit WHERE "quantity" IS NOT NULL),
-m0 AS (SELECT quantile_cont(abs(CAST(fit."quantity" AS DOUBLE) - s0.med), 0.5) AS mad FROM fit, s0 WHERE fit."quantity" IS NOT NULL),
-s1 AS (SELECT quantile_cont(CAST("count" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("count" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("count" AS DOUBLE), 0.75) AS q3, AVG(CAST("count" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("count" AS DOUBLE)) AS sd FROM fit WHERE "count" IS NOT NULL),
-m1 AS (SELECT quantile_cont(abs(CAST(fit."count" AS DOUBLE) - s1.med), 0.5) AS mad FROM fit, s1 WHERE fit."count" IS NOT NULL),
-s2 AS (SELECT quantile_cont(CAST("received_boxes" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("received_boxes" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("received_boxes" AS DOUBLE), 0.75) AS q3, AVG(CAST("received_boxes" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("received_boxes" AS DOUBLE)) AS sd FROM fit WHERE "received_boxes" IS NOT NULL),
-m2 AS (SELECT quantile_cont(abs(CAST(fit."received_boxes" AS DOUBLE) - s2.med), 0.5) AS mad FROM fit, s2 WHERE fit."received_boxes" IS NOT NULL),
-s3 AS (SELECT quantile_cont(CAST("soft_percentage" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("soft_percentage" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("soft_percentage" AS DOUBLE), 0.75) AS q3, AVG(CAST("soft_percentage" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("soft_percentage" AS DOUBLE)) AS sd FROM fit WHERE "soft_percentage" IS NOT NULL),
-m3 AS (SELECT quantile_cont(abs(CAST(fit."soft_percentage" AS DOUBLE) - s3.med), 0.5) AS mad FROM fit, s3 WHERE fit."soft_percentage" IS NOT NULL),
-s4 AS (SELECT quantile_cont(CAST("boxes" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("boxes" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("boxes" AS DOUBLE), 0.75) AS q3, AVG(CAST("boxes" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("boxes" AS DOUBLE)) AS sd FROM fit WHERE "boxes" IS NOT NULL),
-m4 AS (SELECT quantile_cont(abs(CAST(fit."boxes" AS DOUBLE) - s4.med), 0.5) AS mad FROM fit, s4 WHERE fit."boxes" IS NOT NULL),
-s5 AS (SELECT quantile_cont(CAST("antibiotic_test" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("antibiotic_test" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("antibiotic_test" AS DOUBLE), 0.75) AS q3, AVG(CAST("antibiotic_test" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("antibiotic_test" AS DOUBLE)) AS sd FROM fit WHERE "antibiotic_test" IS NOT NULL),
-m5 AS (SELECT quantile_cont(abs(CAST(fit."antibiotic_test" AS DOUBLE) - s5.med), 0.5) AS mad FROM fit, s5 WHERE fit."antibiotic_test" IS NOT NULL),
-s6 AS (SELECT quantile_cont(CAST("fungus_percentage" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("fungus_percentage" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("fungus_percentage" AS DOUBLE), 0.75) AS q3, AVG(CAST("fungus_percentage" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("fungus_percentage" AS DOUBLE)) AS sd FROM fit WHERE "fungus_percentage" IS NOT NULL),
-m6 AS (SELECT quantile_cont(abs(CAST(fit."fungus_percentage" AS DOUBLE) - s6.med), 0.5) AS mad FROM fit, s6 WHERE fit."fungus_percentage" IS NOT NULL)
-SELECT src."grn_item_id",
-       src."quantity",
-       CASE WHEN (s0.q1 - 1.5 * (s0.q3 - s0.q1)) IS NULL OR (s0.q1 - 1.5 * (s0.q3 - s0.q1)) < 0 THEN 0.0 ELSE (s0.q1 - 1.5 * (s0.q3 - s0.q1)) END AS quantity_iqr_lower_bound,
-       s0.q3 + 1.5 * (s0.q3 - s0.q1) AS quantity_iqr_upper_bound,
-       COALESCE(CAST(src."quantity" AS DOUBLE) < (CASE WHEN (s0.q1 - 1.5 * (s0.q3 - s0.q1)) IS NULL OR (s0.q1 - 1.5 * (s0.q3 - s0.q1)) < 0 THEN 0.0 ELSE (s0.q1 - 1.5 * (s0.q3 - s0.q1)) END) OR CAST(src."quantity" AS DOUBLE) > (s0.q3 + 1.5 * (s0.q3 - s0.q1)), false) AS quantity_iqr_anomaly,
-       CASE WHEN (s0.med - 3.5 * m0.mad) IS NULL OR (s0.med - 3.5 * m0.mad) < 0 THEN 0.0 ELSE (s0.med - 3.5 * m0.mad) END AS quantity_mad_lower_bound,
-       s0.med + 3.5 * m0.mad AS quantity_mad_upper_bound,
-       COALESCE(CAST(src."quantity" AS DOUBLE) < (CASE WHEN (s0.med - 3.5 * m0.mad) IS NULL OR (s0.med - 3.5 * m0.mad) < 0 THEN 0.0 ELSE (s0.med - 3.5 * m0.mad) END) OR CAST(src."quantity" AS DOUBLE) > (s0.med + 3.5 * m0.mad), false) AS quantity_mad_anomaly,
-       src."count",
-       CASE WHEN (s1.q1 - 1.5 * (s1.q3 - s1.q1)) IS NULL OR (s1.q1 - 1.5 * (s1.q3 - s1.q1)) < 0 THEN 0.0 ELSE (s1.q1 - 1.5 * (s1.q3 - s1.q1)) END AS count_iqr_lower_bound,
-       s1.q3 + 1.5 * (s1.q3 - s1.q1) AS count_iqr_upper_bound,
-       COALESCE(CAST(src."count" AS DOUBLE) < (CASE WHEN (s1.q1 - 1.5 * (s1.q3 - s1.q1)) IS NULL OR (s1.q1 - 1.5 * (s1.q3 - s1.q1)) < 0 THEN 0.0 ELSE (s1.q1 - 1.5 * (s1.q3 - s1.q1)) END) OR CAST(src."count" AS DOUBLE) > (s1.q3 + 1.5 * (s1.q3 - s1.q1)), false) AS count_iqr_anomaly,
-       CASE WHEN (s1.med - 3.5 * m1.mad) IS NULL OR (s1.med - 3.5 * m1.mad) < 0 THEN 0.0 ELSE (s1.med - 3.5 * m1.mad) END AS count_mad_lower_bound,
-       s1.med + 3.5 * m1.mad AS count_mad_upper_bound,
-       COALESCE(CAST(src."count" AS DOUBLE) < (CASE WHEN (s1.med - 3.5 * m1.mad) IS NULL OR (s1.med - 3.5 * m1.mad) < 0 THEN 0.0 ELSE (s1.med - 3.5 * m1.mad) END) OR CAST(src."count" AS DOUBLE) > (s1.med + 3.5 * m1.mad), false) AS count_mad_anomaly,
-       src."received_boxes",
-       CASE WHEN (s2.q1 - 1.5 * (s2.q3 - s2.q1)) IS NULL OR (s2.q1 - 1.5 * (s2.q3 - s2.q1)) < 0 THEN 0.0 ELSE (s2.q1 - 1.5 * (s2.q3 - s2.q1)) END AS received_boxes_iqr_lower_bound,
-       s2.q3 + 1.5 * (s2.q3 - s2.q1) AS received_boxes_iqr_upper_bound,
-       COALESCE(CAST(src."received_boxes" AS DOUBLE) < (CASE WHEN (s2.q1 - 1.5 * (s2.q3 - s2.q1)) IS NULL OR (s2.q1 - 1.5 * (s2.q3 - s2.q1)) < 0 THEN 0.0 ELSE (s2.q1 - 1.5 * (s2.q3 - s2.q1)) END) OR CAST(src."received_boxes" AS DOUBLE) > (s2.q3 + 1.5 * (s2.q3 - s2.q1)), false) AS received_boxes_iqr_anomaly,
-       CASE WHEN (s2.med - 3.5 * m2.mad) IS NULL OR (s2.med - 3.5 * m2.mad) < 0 THEN 0.0 ELSE (s2.med - 3.5 * m2.mad) END AS received_boxes_mad_lower_bound,
-       s2.med + 3.5 * m2.mad AS received_boxes_mad_upper_bound,
-       COALESCE(CAST(src."received_boxes" AS DOUBLE) < (CASE WHEN (s2.med - 3.5 * m2.mad) IS NULL OR (s2.med - 3.5 * m2.mad) < 0 THEN 0.0 ELSE (s2.med - 3.5 * m2.mad) END) OR CAST(src."received_boxes" AS DOUBLE) > (s2.med + 3.5 * m2.mad), false) AS received_boxes_mad_anomaly,
-       src."soft_percentage",
-       CASE WHEN (s3.q1 - 1.5 * (s3.q3 - s3.q1)) IS NULL OR (s3.q1 - 1.5 * (s3.q3 - s3.q1)) < 0 THEN 0.0 ELSE (s3.q1 - 1.5 * (s3.q3 - s3.q1)) END AS soft_percentage_iqr_lower_bound,
-       s3.q3 + 1.5 * (s3.q3 - s3.q1) AS soft_percentage_iqr_upper_bound,
-       COALESCE(CAST(src."soft_percentage" AS DOUBLE) < (CASE WHEN (s3.q1 - 1.5 * (s3.q3 - s3.q1)) IS NULL OR (s3.q1 - 1.5 * (s3.q3 - s3.q1)) < 0 THEN 0.0 ELSE (s3.q1 - 1.5 * (s3.q3 - s3.q1)) END) OR CAST(src."soft_percentage" AS DOUBLE) > (s3.q3 + 1.5 * (s3.q3 - s3.q1)), false) AS soft_percentage_iqr_anomaly,
-       CASE WHEN (s3.med - 3.5 * m3.mad) IS NULL OR (s3.med - 3.5 * m3.mad) < 0 THEN 0.0 ELSE (s3.med - 3.5 * m3.mad) END AS soft_percentage_mad_lower_bound,
-       s3.med + 3.5 * m3.mad AS soft_percentage_mad_upper_bound,
-       COALESCE(CAST(src."soft_percentage" AS DOUBLE) < (CASE WHEN (s3.med - 3.5 * m3.mad) IS NULL OR (s3.med - 3.5 * m3.mad) < 0 THEN 0.0 ELSE (s3.med - 3.5 * m3.mad) END) OR CAST(src."soft_percentage" AS DOUBLE) > (s3.med + 3.5 * m3.mad), false) AS soft_percentage_mad_anomaly,
-       src."boxes",
-       CASE WHEN (s4.q1 - 1.5 * (s4.q3 - s4.q1)) IS NULL OR (s4.q1 - 1.5 * (s4.q3 - s4.q1)) < 0 THEN 0.0 ELSE (s4.q1 - 1.5 * (s4.q3 - s4.q1)) END AS boxes_iqr_lower_bound,
-       s4.q3 + 1.5 * (s4.q3 - s4.q1) AS boxes_iqr_upper_bound,
-       COALESCE(CAST(src."boxes" AS DOUBLE) < (CASE WHEN (s4.q1 - 1.5 * (s4.q3 - s4.q1)) IS NULL OR (s4.q1 - 1.5 * (s4.q3 - s4.q1)) < 0 THEN 0.0 ELSE (s4.q1 - 1.5 * (s4.q3 - s4.q1)) END) OR CAST(src."boxes" AS DOUBLE) > (s4.q3 + 1.5 * (s4.q3 - s4.q1)), false) AS boxes_iqr_anomaly,
-       CASE WHEN (s4.med - 3.5 * m4.mad) IS NULL OR (s4.med - 3.5 * m4.mad) < 0 THEN 0.0 ELSE (s4.med - 3.5 * m4.mad) END AS boxes_mad_lower_bound,
-       s4.med + 3.5 * m4.mad AS boxes_mad_upper_bound,
-       COALESCE(CAST(src."boxes" AS DOUBLE) < (CASE WHEN (s4.med - 3.5 * m4.mad) IS NULL OR (s4.med - 3.5 * m4.mad) < 0 THEN 0.0 ELSE (s4.med - 3.5 * m4.mad) END) OR CAST(src."boxes" AS DOUBLE) > (s4.med + 3.5 * m4.mad), false) AS boxes_mad_anomaly,
-       src."antibiotic_test",
-       CASE WHEN (s5.q1 - 1.5 * (s5.q3 - s5.q1)) IS NULL OR (s5.q1 - 1.5 * (s5.q3 - s5.q1)) < 0 THEN 0.0 ELSE (s5.q1 - 1.5 * (s5.q3 - s5.q1)) END AS antibiotic_test_iqr_lower_bound,
-       s5.q3 + 1.5 * (s5.q3 - s5.q1) AS antibiotic_test_iqr_upper_bound,
-       COALESCE(CAST(src."antibiotic_test" AS DOUBLE) < (CASE WHEN (s5.q1 - 1.5 * (s5.q3 - s5.q1)) IS NULL OR (s5.q1 - 1.5 * (s5.q3 - s5.q1)) < 0 THEN 0.0 ELSE (s5.q1 - 1.5 * (s5.q3 - s5.q1)) END) OR CAST(src."antibiotic_test" AS DOUBLE) > (s5.q3 + 1.5 * (s5.q3 - s5.q1)), false) AS antibiotic_test_iqr_anomaly,
-       CASE WHEN (s5.med - 3.5 * m5.mad) IS NULL OR (s5.med - 3.5 * m5.mad) < 0 THEN 0.0 ELSE (s5.med - 3.5 * m5.mad) END AS antibiotic_test_mad_lower_bound,
-       s5.med + 3.5 * m5.mad AS antibiotic_test_mad_upper_bound,
-       COALESCE(CAST(src."antibiotic_test" AS DOUBLE) < (CASE WHEN (s5.med - 3.5 * m5.mad) IS NULL OR (s5.med - 3.5 * m5.mad) < 0 THEN 0.0 ELSE (s5.med - 3.5 * m5.mad) END) OR CAST(src."antibiotic_test" AS DOUBLE) > (s5.med + 3.5 * m5.mad), false) AS antibiotic_test_mad_anomaly,
-       src."fungus_percentage",
-       CASE WHEN (s6.q1 - 1.5 * (s6.q3 - s6.q1)) IS NULL OR (s6.q1 - 1.5 * (s6.q3 - s6.q1)) < 0 THEN 0.0 ELSE (s6.q1 - 1.5 * (s6.q3 - s6.q1)) END AS fungus_percentage_iqr_lower_bound,
-       s6.q3 + 1.5 * (s6.q3 - s6.q1) AS fungus_percentage_iqr_upper_bound,
-       COALESCE(CAST(src."fungus_percentage" AS DOUBLE) < (CASE WHEN (s6.q1 - 1.5 * (s6.q3 - s6.q1)) IS NULL OR (s6.q1 - 1.5 * (s6.q3 - s6.q1)) < 0 THEN 0.0 ELSE (s6.q1 - 1.5 * (s6.q3 - s6.q1)) END) OR CAST(src."fungus_percentage" AS DOUBLE) > (s6.q3 + 1.5 * (s6.q3 - s6.q1)), false) AS fungus_percentage_iqr_anomaly,
-       CASE WHEN (s6.med - 3.5 * m6.mad) IS NULL OR (s6.med - 3.5 * m6.mad) < 0 THEN 0.0 ELSE (s6.med - 3.5 * m6.mad) END AS fungus_percentage_mad_lower_bound,
-       s6.med + 3.5 * m6.mad AS fungus_percentage_mad_upper_bound,
-       COALESCE(CAST(src."fungus_percentage" AS DOUBLE) < (CASE WHEN (s6.med - 3.5 * m6.mad) IS NULL OR (s6.med - 3.5 * m6.mad) < 0 THEN 0.0 ELSE (s6.med - 3.5 * m6.mad) END) OR CAST(src."fungus_percentage" AS DOUBLE) > (s6.med + 3.5 * m6.mad), false) AS fungus_percentage_mad_anomaly
-FROM src, s0, m0, s1, m1, s2, m2, s3, m3, s4, m4, s5, m5, s6, m6
-) x
-UNION ALL
-SELECT 'grn_items' AS dataset, 'count' AS feature, 'mad' AS strategy, COUNT(*) AS scored_rows, COUNT("count") AS present_rows, COUNT(*) FILTER (WHERE count_mad_anomaly) AS flagged_rows, COUNT(*) FILTER (WHERE count_mad_anomaly) / NULLIF(COUNT("count"), 0) AS flagged_share FROM (WITH src AS (SELECT * FROM grn_items),
-fit AS (SELECT * FROM src WHERE created_at > TIMESTAMP '2025-06-01 00:00:00'),
-s0 AS (SELECT quantile_cont(CAST("quantity" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("quantity" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("quantity" AS DOUBLE), 0.75) AS q3, AVG(CAST("quantity" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("quantity" AS DOUBLE)) AS sd FROM fit WHERE "quantity" IS NOT NULL),
-m0 AS (SELECT quantile_cont(abs(CAST(fit."quantity" AS DOUBLE) - s0.med), 0.5) AS mad FROM fit, s0 WHERE fit."quantity" IS NOT NULL),
-s1 AS (SELECT quantile_cont(CAST("count" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("count" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("count" AS DOUBLE), 0.75) AS q3, AVG(CAST("count" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("count" AS DOUBLE)) AS sd FROM fit WHERE "count" IS NOT NULL),
-m1 AS (SELECT quantile_cont(abs(CAST(fit."count" AS DOUBLE) - s1.med), 0.5) AS mad FROM fit, s1 WHERE fit."count" IS NOT NULL),
-s2 AS (SELECT quantile_cont(CAST("received_boxes" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("received_boxes" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("received_boxes" AS DOUBLE), 0.75) AS q3, AVG(CAST("received_boxes" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("received_boxes" AS DOUBLE)) AS sd FROM fit WHERE "received_boxes" IS NOT NULL),
-m2 AS (SELECT quantile_cont(abs(CAST(fit."received_boxes" AS DOUBLE) - s2.med), 0.5) AS mad FROM fit, s2 WHERE fit."received_boxes" IS NOT NULL),
-s3 AS (SELECT quantile_cont(CAST("soft_percentage" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("soft_percentage" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("soft_percentage" AS DOUBLE), 0.75) AS q3, AVG(CAST("soft_percentage" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("soft_percentage" AS DOUBLE)) AS sd FROM fit WHERE "soft_percentage" IS NOT NULL),
-m3 AS (SELECT quantile_cont(abs(CAST(fit."soft_percentage" AS DOUBLE) - s3.med), 0.5) AS mad FROM fit, s3 WHERE fit."soft_percentage" IS NOT NULL),
-s4 AS (SELECT quantile_cont(CAST("boxes" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("boxes" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("boxes" AS DOUBLE), 0.75) AS q3, AVG(CAST("boxes" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("boxes" AS DOUBLE)) AS sd FROM fit WHERE "boxes" IS NOT NULL),
-m4 AS (SELECT quantile_cont(abs(CAST(fit."boxes" AS DOUBLE) - s4.med), 0.5) AS mad FROM fit, s4 WHERE fit."boxes" IS NOT NULL),
-s5 AS (SELECT quantile_cont(CAST("antibiotic_test" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("antibiotic_test" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("antibiotic_test" AS DOUBLE), 0.75) AS q3, AVG(CAST("antibiotic_test" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("antibiotic_test" AS DOUBLE)) AS sd FROM fit WHERE "antibiotic_test" IS NOT NULL),
-m5 AS (SELECT quantile_cont(abs(CAST(fit."antibiotic_test" AS DOUBLE) - s5.med), 0.5) AS mad FROM fit, s5 WHERE fit."antibiotic_test" IS NOT NULL),
-s6 AS (SELECT quantile_cont(CAST("fungus_percentage" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("fungus_percentage" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("fungus_percentage" AS DOUBLE), 0.75) AS q3, AVG(CAST("fungus_percentage" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("fungus_percentage" AS DOUBLE)) AS sd FROM fit WHERE "fungus_percentage" IS NOT NULL),
-m6 AS (SELECT quantile_cont(abs(CAST(fit."fungus_percentage" AS DOUBLE) - s6.med), 0.5) AS mad FROM fit, s6 WHERE fit."fungus_percentage" IS NOT NULL)
-SELECT src."grn_item_id",
-       src."quantity",
-       CASE WHEN (s0.q1 - 1.5 * (s0.q3 - s0.q1)) IS NULL OR (s0.q1 - 1.5 * (s0.q3 - s0.q1)) < 0 THEN 0.0 ELSE (s0.q1 - 1.5 * (s0.q3 - s0.q1)) END AS quantity_iqr_lower_bound,
-       s0.q3 + 1.5 * (s0.q3 - s0.q1) AS quantity_iqr_upper_bound,
-       COALESCE(CAST(src."quantity" AS DOUBLE) < (CASE WHEN (s0.q1 - 1.5 * (s0.q3 - s0.q1)) IS NULL OR (s0.q1 - 1.5 * (s0.q3 - s0.q1)) < 0 THEN 0.0 ELSE (s0.q1 - 1.5 * (s0.q3 - s0.q1)) END) OR CAST(src."quantity" AS DOUBLE) > (s0.q3 + 1.5 * (s0.q3 - s0.q1)), false) AS quantity_iqr_anomaly,
-       CASE WHEN (s0.med - 3.5 * m0.mad) IS NULL OR (s0.med - 3.5 * m0.mad) < 0 THEN 0.0 ELSE (s0.med - 3.5 * m0.mad) END AS quantity_mad_lower_bound,
-       s0.med + 3.5 * m0.mad AS quantity_mad_upper_bound,
-       COALESCE(CAST(src."quantity" AS DOUBLE) < (CASE WHEN (s0.med - 3.5 * m0.mad) IS NULL OR (s0.med - 3.5 * m0.mad) < 0 THEN 0.0 ELSE (s0.med - 3.5 * m0.mad) END) OR CAST(src."quantity" AS DOUBLE) > (s0.med + 3.5 * m0.mad), false) AS quantity_mad_anomaly,
-       src."count",
-       CASE WHEN (s1.q1 - 1.5 * (s1.q3 - s1.q1)) IS NULL OR (s1.q1 - 1.5 * (s1.q3 - s1.q1)) < 0 THEN 0.0 ELSE (s1.q1 - 1.5 * (s1.q3 - s1.q1)) END AS count_iqr_lower_bound,
-       s1.q3 + 1.5 * (s1.q3 - s1.q1) AS count_iqr_upper_bound,
-       COALESCE(CAST(src."count" AS DOUBLE) < (CASE WHEN (s1.q1 - 1.5 * (s1.q3 - s1.q1)) IS NULL OR (s1.q1 - 1.5 * (s1.q3 - s1.q1)) < 0 THEN 0.0 ELSE (s1.q1 - 1.5 * (s1.q3 - s1.q1)) END) OR CAST(src."count" AS DOUBLE) > (s1.q3 + 1.5 * (s1.q3 - s1.q1)), false) AS count_iqr_anomaly,
-       CASE WHEN (s1.med - 3.5 * m1.mad) IS NULL OR (s1.med - 3.5 * m1.mad) < 0 THEN 0.0 ELSE (s1.med - 3.5 * m1.mad) END AS count_mad_lower_bound,
-       s1.med + 3.5 * m1.mad AS count_mad_upper_bound,
-       COALESCE(CAST(src."count" AS DOUBLE) < (CASE WHEN (s1.med - 3.5 * m1.mad) IS NULL OR (s1.med - 3.5 * m1.mad) < 0 THEN 0.0 ELSE (s1.med - 3.5 * m1.mad) END) OR CAST(src."count" AS DOUBLE) > (s1.med + 3.5 * m1.mad), false) AS count_mad_anomaly,
-       src."received_boxes",
-       CASE WHEN (s2.q1 - 1.5 * (s2.q3 - s2.q1)) IS NULL OR (s2.q1 - 1.5 * (s2.q3 - s2.q1)) < 0 THEN 0.0 ELSE (s2.q1 - 1.5 * (s2.q3 - s2.q1)) END AS received_boxes_iqr_lower_bound,
-       s2.q3 + 1.5 * (s2.q3 - s2.q1) AS received_boxes_iqr_upper_bound,
-       COALESCE(CAST(src."received_boxes" AS DOUBLE) < (CASE WHEN (s2.q1 - 1.5 * (s2.q3 - s2.q1)) IS NULL OR (s2.q1 - 1.5 * (s2.q3 - s2.q1)) < 0 THEN 0.0 ELSE (s2.q1 - 1.5 * (s2.q3 - s2.q1)) END) OR CAST(src."received_boxes" AS DOUBLE) > (s2.q3 + 1.5 * (s2.q3 - s2.q1)), false) AS received_boxes_iqr_anomaly,
-       CASE WHEN (s2.med - 3.5 * m2.mad) IS NULL OR (s2.med - 3.5 * m2.mad) < 0 THEN 0.0 ELSE (s2.med - 3.5 * m2.mad) END AS received_boxes_mad_lower_bound,
-       s2.med + 3.5 * m2.mad AS received_boxes_mad_upper_bound,
-       COALESCE(CAST(src."received_boxes" AS DOUBLE) < (CASE WHEN (s2.med - 3.5 * m2.mad) IS NULL OR (s2.med - 3.5 * m2.mad) < 0 THEN 0.0 ELSE (s2.med - 3.5 * m2.mad) END) OR CAST(src."received_boxes" AS DOUBLE) > (s2.med + 3.5 * m2.mad), false) AS received_boxes_mad_anomaly,
-       src."soft_percentage",
-       CASE WHEN (s3.q1 - 1.5 * (s3.q3 - s3.q1)) IS NULL OR (s3.q1 - 1.5 * (s3.q3 - s3.q1)) < 0 THEN 0.0 ELSE (s3.q1 - 1.5 * (s3.q3 - s3.q1)) END AS soft_percentage_iqr_lower_bound,
-       s3.q3 + 1.5 * (s3.q3 - s3.q1) AS soft_percentage_iqr_upper_bound,
-       COALESCE(CAST(src."soft_percentage" AS DOUBLE) < (CASE WHEN (s3.q1 - 1.5 * (s3.q3 - s3.q1)) IS NULL OR (s3.q1 - 1.5 * (s3.q3 - s3.q1)) < 0 THEN 0.0 ELSE (s3.q1 - 1.5 * (s3.q3 - s3.q1)) END) OR CAST(src."soft_percentage" AS DOUBLE) > (s3.q3 + 1.5 * (s3.q3 - s3.q1)), false) AS soft_percentage_iqr_anomaly,
-       CASE WHEN (s3.med - 3.5 * m3.mad) IS NULL OR (s3.med - 3.5 * m3.mad) < 0 THEN 0.0 ELSE (s3.med - 3.5 * m3.mad) END AS soft_percentage_mad_lower_bound,
-       s3.med + 3.5 * m3.mad AS soft_percentage_mad_upper_bound,
-       COALESCE(CAST(src."soft_percentage" AS DOUBLE) < (CASE WHEN (s3.med - 3.5 * m3.mad) IS NULL OR (s3.med - 3.5 * m3.mad) < 0 THEN 0.0 ELSE (s3.med - 3.5 * m3.mad) END) OR CAST(src."soft_percentage" AS DOUBLE) > (s3.med + 3.5 * m3.mad), false) AS soft_percentage_mad_anomaly,
-       src."boxes",
-       CASE WHEN (s4.q1 - 1.5 * (s4.q3 - s4.q1)) IS NULL OR (s4.q1 - 1.5 * (s4.q3 - s4.q1)) < 0 THEN 0.0 ELSE (s4.q1 - 1.5 * (s4.q3 - s4.q1)) END AS boxes_iqr_lower_bound,
-       s4.q3 + 1.5 * (s4.q3 - s4.q1) AS boxes_iqr_upper_bound,
-       COALESCE(CAST(src."boxes" AS DOUBLE) < (CASE WHEN (s4.q1 - 1.5 * (s4.q3 - s4.q1)) IS NULL OR (s4.q1 - 1.5 * (s4.q3 - s4.q1)) < 0 THEN 0.0 ELSE (s4.q1 - 1.5 * (s4.q3 - s4.q1)) END) OR CAST(src."boxes" AS DOUBLE) > (s4.q3 + 1.5 * (s4.q3 - s4.q1)), false) AS boxes_iqr_anomaly,
-       CASE WHEN (s4.med - 3.5 * m4.mad) IS NULL OR (s4.med - 3.5 * m4.mad) < 0 THEN 0.0 ELSE (s4.med - 3.5 * m4.mad) END AS boxes_mad_lower_bound,
-       s4.med + 3.5 * m4.mad AS boxes_mad_upper_bound,
-       COALESCE(CAST(src."boxes" AS DOUBLE) < (CASE WHEN (s4.med - 3.5 * m4.mad) IS NULL OR (s4.med - 3.5 * m4.mad) < 0 THEN 0.0 ELSE (s4.med - 3.5 * m4.mad) END) OR CAST(src."boxes" AS DOUBLE) > (s4.med + 3.5 * m4.mad), false) AS boxes_mad_anomaly,
-       src."antibiotic_test",
-       CASE WHEN (s5.q1 - 1.5 * (s5.q3 - s5.q1)) IS NULL OR (s5.q1 - 1.5 * (s5.q3 - s5.q1)) < 0 THEN 0.0 ELSE (s5.q1 - 1.5 * (s5.q3 - s5.q1)) END AS antibiotic_test_iqr_lower_bound,
-       s5.q3 + 1.5 * (s5.q3 - s5.q1) AS antibiotic_test_iqr_upper_bound,
-       COALESCE(CAST(src."antibiotic_test" AS DOUBLE) < (CASE WHEN (s5.q1 - 1.5 * (s5.q3 - s5.q1)) IS NULL OR (s5.q1 - 1.5 * (s5.q3 - s5.q1)) < 0 THEN 0.0 ELSE (s5.q1 - 1.5 * (s5.q3 - s5.q1)) END) OR CAST(src."antibiotic_test" AS DOUBLE) > (s5.q3 + 1.5 * (s5.q3 - s5.q1)), false) AS antibiotic_test_iqr_anomaly,
-       CASE WHEN (s5.med - 3.5 * m5.mad) IS NULL OR (s5.med - 3.5 * m5.mad) < 0 THEN 0.0 ELSE (s5.med - 3.5 * m5.mad) END AS antibiotic_test_mad_lower_bound,
-       s5.med + 3.5 * m5.mad AS antibiotic_test_mad_upper_bound,
-       COALESCE(CAST(src."antibiotic_test" AS DOUBLE) < (CASE WHEN (s5.med - 3.5 * m5.mad) IS NULL OR (s5.med - 3.5 * m5.mad) < 0 THEN 0.0 ELSE (s5.med - 3.5 * m5.mad) END) OR CAST(src."antibiotic_test" AS DOUBLE) > (s5.med + 3.5 * m5.mad), false) AS antibiotic_test_mad_anomaly,
-       src."fungus_percentage",
-       CASE WHEN (s6.q1 - 1.5 * (s6.q3 - s6.q1)) IS NULL OR (s6.q1 - 1.5 * (s6.q3 - s6.q1)) < 0 THEN 0.0 ELSE (s6.q1 - 1.5 * (s6.q3 - s6.q1)) END AS fungus_percentage_iqr_lower_bound,
-       s6.q3 + 1.5 * (s6.q3 - s6.q1) AS fungus_percentage_iqr_upper_bound,
-       COALESCE(CAST(src."fungus_percentage" AS DOUBLE) < (CASE WHEN (s6.q1 - 1.5 * (s6.q3 - s6.q1)) IS NULL OR (s6.q1 - 1.5 * (s6.q3 - s6.q1)) < 0 THEN 0.0 ELSE (s6.q1 - 1.5 * (s6.q3 - s6.q1)) END) OR CAST(src."fungus_percentage" AS DOUBLE) > (s6.q3 + 1.5 * (s6.q3 - s6.q1)), false) AS fungus_percentage_iqr_anomaly,
-       CASE WHEN (s6.med - 3.5 * m6.mad) IS NULL OR (s6.med - 3.5 * m6.mad) < 0 THEN 0.0 ELSE (s6.med - 3.5 * m6.mad) END AS fungus_percentage_mad_lower_bound,
-       s6.med + 3.5 * m6.mad AS fungus_percentage_mad_upper_bound,
-       COALESCE(CAST(src."fungus_percentage" AS DOUBLE) < (CASE WHEN (s6.med - 3.5 * m6.mad) IS NULL OR (s6.med - 3.5 * m6.mad) < 0 THEN 0.0 ELSE (s6.med - 3.5 * m6.mad) END) OR CAST(src."fungus_percentage" AS DOUBLE) > (s6.med + 3.5 * m6.mad), false) AS fungus_percentage_mad_anomaly
-FROM src, s0, m0, s1, m1, s2, m2, s3, m3, s4, m4, s5, m5, s6, m6
-) x
-UNION ALL
-SELECT 'grn_items' AS dataset, 'received_boxes' AS feature, 'iqr' AS strategy, COUNT(*) AS scored_rows, COUNT("received_boxes") AS present_rows, COUNT(*) FILTER (WHERE received_boxes_iqr_anomaly) AS flagged_rows, COUNT(*) FILTER (WHERE received_boxes_iqr_anomaly) / NULLIF(COUNT("received_boxes"), 0) AS flagged_share FROM (WITH src AS (SELECT * FROM grn_items),
-fit AS (SELECT * FROM src WHERE created_at > TIMESTAMP '2025-06-01 00:00:00'),
-s0 AS (SELECT quantile_cont(CAST("quantity" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("quantity" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("quantity" AS DOUBLE), 0.75) AS q3, AVG(CAST("quantity" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("quantity" AS DOUBLE)) AS sd FROM fit WHERE "quantity" IS NOT NULL),
-m0 AS (SELECT quantile_cont(abs(CAST(fit."quantity" AS DOUBLE) - s0.med), 0.5) AS mad FROM fit, s0 WHERE fit."quantity" IS NOT NULL),
-s1 AS (SELECT quantile_cont(CAST("count" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("count" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("count" AS DOUBLE), 0.75) AS q3, AVG(CAST("count" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("count" AS DOUBLE)) AS sd FROM fit WHERE "count" IS NOT NULL),
-m1 AS (SELECT quantile_cont(abs(CAST(fit."count" AS DOUBLE) - s1.med), 0.5) AS mad FROM fit, s1 WHERE fit."count" IS NOT NULL),
-s2 AS (SELECT quantile_cont(CAST("received_boxes" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("received_boxes" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("received_boxes" AS DOUBLE), 0.75) AS q3, AVG(CAST("received_boxes" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("received_boxes" AS DOUBLE)) AS sd FROM fit WHERE "received_boxes" IS NOT NULL),
-m2 AS (SELECT quantile_cont(abs(CAST(fit."received_boxes" AS DOUBLE) - s2.med), 0.5) AS mad FROM fit, s2 WHERE fit."received_boxes" IS NOT NULL),
-s3 AS (SELECT quantile_cont(CAST("soft_percentage" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("soft_percentage" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("soft_percentage" AS DOUBLE), 0.75) AS q3, AVG(CAST("soft_percentage" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("soft_percentage" AS DOUBLE)) AS sd FROM fit WHERE "soft_percentage" IS NOT NULL),
-m3 AS (SELECT quantile_cont(abs(CAST(fit."soft_percentage" AS DOUBLE) - s3.med), 0.5) AS mad FROM fit, s3 WHERE fit."soft_percentage" IS NOT NULL),
-s4 AS (SELECT quantile_cont(CAST("boxes" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("boxes" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("boxes" AS DOUBLE), 0.75) AS q3, AVG(CAST("boxes" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("boxes" AS DOUBLE)) AS sd FROM fit WHERE "boxes" IS NOT NULL),
-m4 AS (SELECT quantile_cont(abs(CAST(fit."boxes" AS DOUBLE) - s4.med), 0.5) AS mad FROM fit, s4 WHERE fit."boxes" IS NOT NULL),
-s5 AS (SELECT quantile_cont(CAST("antibiotic_test" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("antibiotic_test" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("antibiotic_test" AS DOUBLE), 0.75) AS q3, AVG(CAST("antibiotic_test" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("antibiotic_test" AS DOUBLE)) AS sd FROM fit WHERE "antibiotic_test" IS NOT NULL),
-m5 AS (SELECT quantile_cont(abs(CAST(fit."antibiotic_test" AS DOUBLE) - s5.med), 0.5) AS mad FROM fit, s5 WHERE fit."antibiotic_test" IS NOT NULL),
-s6 AS (SELECT quantile_cont(CAST("fungus_percentage" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("fungus_percentage" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("fungus_percentage" AS DOUBLE), 0.75) AS q3, AVG(CAST("fungus_percentage" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("fungus_percentage" AS DOUBLE)) AS sd FROM fit WHERE "fungus_percentage" IS NOT NULL),
-m6 AS (SELECT quantile_cont(abs(CAST(fit."fungus_percentage" AS DOUBLE) - s6.med), 0.5) AS mad FROM fit, s6 WHERE fit."fungus_percentage" IS NOT NULL)
-SELECT src."grn_item_id",
-       src."quantity",
-       CASE WHEN (s0.q1 - 1.5 * (s0.q3 - s0.q1)) IS NULL OR (s0.q1 - 1.5 * (s0.q3 - s0.q1)) < 0 THEN 0.0 ELSE (s0.q1 - 1.5 * (s0.q3 - s0.q1)) END AS quantity_iqr_lower_bound,
-       s0.q3 + 1.5 * (s0.q3 - s0.q1) AS quantity_iqr_upper_bound,
-       COALESCE(CAST(src."quantity" AS DOUBLE) < (CASE WHEN (s0.q1 - 1.5 * (s0.q3 - s0.q1)) IS NULL OR (s0.q1 - 1.5 * (s0.q3 - s0.q1)) < 0 THEN 0.0 ELSE (s0.q1 - 1.5 * (s0.q3 - s0.q1)) END) OR CAST(src."quantity" AS DOUBLE) > (s0.q3 + 1.5 * (s0.q3 - s0.q1)), false) AS quantity_iqr_anomaly,
-       CASE WHEN (s0.med - 3.5 * m0.mad) IS NULL OR (s0.med - 3.5 * m0.mad) < 0 THEN 0.0 ELSE (s0.med - 3.5 * m0.mad) END AS quantity_mad_lower_bound,
-       s0.med + 3.5 * m0.mad AS quantity_mad_upper_bound,
-       COALESCE(CAST(src."quantity" AS DOUBLE) < (CASE WHEN (s0.med - 3.5 * m0.mad) IS NULL OR (s0.med - 3.5 * m0.mad) < 0 THEN 0.0 ELSE (s0.med - 3.5 * m0.mad) END) OR CAST(src."quantity" AS DOUBLE) > (s0.med + 3.5 * m0.mad), false) AS quantity_mad_anomaly,
-       src."count",
-       CASE WHEN (s1.q1 - 1.5 * (s1.q3 - s1.q1)) IS NULL OR (s1.q1 - 1.5 * (s1.q3 - s1.q1)) < 0 THEN 0.0 ELSE (s1.q1 - 1.5 * (s1.q3 - s1.q1)) END AS count_iqr_lower_bound,
-       s1.q3 + 1.5 * (s1.q3 - s1.q1) AS count_iqr_upper_bound,
-       COALESCE(CAST(src."count" AS DOUBLE) < (CASE WHEN (s1.q1 - 1.5 * (s1.q3 - s1.q1)) IS NULL OR (s1.q1 - 1.5 * (s1.q3 - s1.q1)) < 0 THEN 0.0 ELSE (s1.q1 - 1.5 * (s1.q3 - s1.q1)) END) OR CAST(src."count" AS DOUBLE) > (s1.q3 + 1.5 * (s1.q3 - s1.q1)), false) AS count_iqr_anomaly,
-       CASE WHEN (s1.med - 3.5 * m1.mad) IS NULL OR (s1.med - 3.5 * m1.mad) < 0 THEN 0.0 ELSE (s1.med - 3.5 * m1.mad) END AS count_mad_lower_bound,
-       s1.med + 3.5 * m1.mad AS count_mad_upper_bound,
-       COALESCE(CAST(src."count" AS DOUBLE) < (CASE WHEN (s1.med - 3.5 * m1.mad) IS NULL OR (s1.med - 3.5 * m1.mad) < 0 THEN 0.0 ELSE (s1.med - 3.5 * m1.mad) END) OR CAST(src."count" AS DOUBLE) > (s1.med + 3.5 * m1.mad), false) AS count_mad_anomaly,
-       src."received_boxes",
-       CASE WHEN (s2.q1 - 1.5 * (s2.q3 - s2.q1)) IS NULL OR (s2.q1 - 1.5 * (s2.q3 - s2.q1)) < 0 THEN 0.0 ELSE (s2.q1 - 1.5 * (s2.q3 - s2.q1)) END AS received_boxes_iqr_lower_bound,
-       s2.q3 + 1.5 * (s2.q3 - s2.q1) AS received_boxes_iqr_upper_bound,
-       COALESCE(CAST(src."received_boxes" AS DOUBLE) < (CASE WHEN (s2.q1 - 1.5 * (s2.q3 - s2.q1)) IS NULL OR (s2.q1 - 1.5 * (s2.q3 - s2.q1)) < 0 THEN 0.0 ELSE (s2.q1 - 1.5 * (s2.q3 - s2.q1)) END) OR CAST(src."received_boxes" AS DOUBLE) > (s2.q3 + 1.5 * (s2.q3 - s2.q1)), false) AS received_boxes_iqr_anomaly,
-       CASE WHEN (s2.med - 3.5 * m2.mad) IS NULL OR (s2.med - 3.5 * m2.mad) < 0 THEN 0.0 ELSE (s2.med - 3.5 * m2.mad) END AS received_boxes_mad_lower_bound,
-       s2.med + 3.5 * m2.mad AS received_boxes_mad_upper_bound,
-       COALESCE(CAST(src."received_boxes" AS DOUBLE) < (CASE WHEN (s2.med - 3.5 * m2.mad) IS NULL OR (s2.med - 3.5 * m2.mad) < 0 THEN 0.0 ELSE (s2.med - 3.5 * m2.mad) END) OR CAST(src."received_boxes" AS DOUBLE) > (s2.med + 3.5 * m2.mad), false) AS received_boxes_mad_anomaly,
-       src."soft_percentage",
-       CASE WHEN (s3.q1 - 1.5 * (s3.q3 - s3.q1)) IS NULL OR (s3.q1 - 1.5 * (s3.q3 - s3.q1)) < 0 THEN 0.0 ELSE (s3.q1 - 1.5 * (s3.q3 - s3.q1)) END AS soft_percentage_iqr_lower_bound,
-       s3.q3 + 1.5 * (s3.q3 - s3.q1) AS soft_percentage_iqr_upper_bound,
-       COALESCE(CAST(src."soft_percentage" AS DOUBLE) < (CASE WHEN (s3.q1 - 1.5 * (s3.q3 - s3.q1)) IS NULL OR (s3.q1 - 1.5 * (s3.q3 - s3.q1)) < 0 THEN 0.0 ELSE (s3.q1 - 1.5 * (s3.q3 - s3.q1)) END) OR CAST(src."soft_percentage" AS DOUBLE) > (s3.q3 + 1.5 * (s3.q3 - s3.q1)), false) AS soft_percentage_iqr_anomaly,
-       CASE WHEN (s3.med - 3.5 * m3.mad) IS NULL OR (s3.med - 3.5 * m3.mad) < 0 THEN 0.0 ELSE (s3.med - 3.5 * m3.mad) END AS soft_percentage_mad_lower_bound,
-       s3.med + 3.5 * m3.mad AS soft_percentage_mad_upper_bound,
-       COALESCE(CAST(src."soft_percentage" AS DOUBLE) < (CASE WHEN (s3.med - 3.5 * m3.mad) IS NULL OR (s3.med - 3.5 * m3.mad) < 0 THEN 0.0 ELSE (s3.med - 3.5 * m3.mad) END) OR CAST(src."soft_percentage" AS DOUBLE) > (s3.med + 3.5 * m3.mad), false) AS soft_percentage_mad_anomaly,
-       src."boxes",
-       CASE WHEN (s4.q1 - 1.5 * (s4.q3 - s4.q1)) IS NULL OR (s4.q1 - 1.5 * (s4.q3 - s4.q1)) < 0 THEN 0.0 ELSE (s4.q1 - 1.5 * (s4.q3 - s4.q1)) END AS boxes_iqr_lower_bound,
-       s4.q3 + 1.5 * (s4.q3 - s4.q1) AS boxes_iqr_upper_bound,
-       COALESCE(CAST(src."boxes" AS DOUBLE) < (CASE WHEN (s4.q1 - 1.5 * (s4.q3 - s4.q1)) IS NULL OR (s4.q1 - 1.5 * (s4.q3 - s4.q1)) < 0 THEN 0.0 ELSE (s4.q1 - 1.5 * (s4.q3 - s4.q1)) END) OR CAST(src."boxes" AS DOUBLE) > (s4.q3 + 1.5 * (s4.q3 - s4.q1)), false) AS boxes_iqr_anomaly,
-       CASE WHEN (s4.med - 3.5 * m4.mad) IS NULL OR (s4.med - 3.5 * m4.mad) < 0 THEN 0.0 ELSE (s4.med - 3.5 * m4.mad) END AS boxes_mad_lower_bound,
-       s4.med + 3.5 * m4.mad AS boxes_mad_upper_bound,
-       COALESCE(CAST(src."boxes" AS DOUBLE) < (CASE WHEN (s4.med - 3.5 * m4.mad) IS NULL OR (s4.med - 3.5 * m4.mad) < 0 THEN 0.0 ELSE (s4.med - 3.5 * m4.mad) END) OR CAST(src."boxes" AS DOUBLE) > (s4.med + 3.5 * m4.mad), false) AS boxes_mad_anomaly,
-       src."antibiotic_test",
-       CASE WHEN (s5.q1 - 1.5 * (s5.q3 - s5.q1)) IS NULL OR (s5.q1 - 1.5 * (s5.q3 - s5.q1)) < 0 THEN 0.0 ELSE (s5.q1 - 1.5 * (s5.q3 - s5.q1)) END AS antibiotic_test_iqr_lower_bound,
-       s5.q3 + 1.5 * (s5.q3 - s5.q1) AS antibiotic_test_iqr_upper_bound,
-       COALESCE(CAST(src."antibiotic_test" AS DOUBLE) < (CASE WHEN (s5.q1 - 1.5 * (s5.q3 - s5.q1)) IS NULL OR (s5.q1 - 1.5 * (s5.q3 - s5.q1)) < 0 THEN 0.0 ELSE (s5.q1 - 1.5 * (s5.q3 - s5.q1)) END) OR CAST(src."antibiotic_test" AS DOUBLE) > (s5.q3 + 1.5 * (s5.q3 - s5.q1)), false) AS antibiotic_test_iqr_anomaly,
-       CASE WHEN (s5.med - 3.5 * m5.mad) IS NULL OR (s5.med - 3.5 * m5.mad) < 0 THEN 0.0 ELSE (s5.med - 3.5 * m5.mad) END AS antibiotic_test_mad_lower_bound,
-       s5.med + 3.5 * m5.mad AS antibiotic_test_mad_upper_bound,
-       COALESCE(CAST(src."antibiotic_test" AS DOUBLE) < (CASE WHEN (s5.med - 3.5 * m5.mad) IS NULL OR (s5.med - 3.5 * m5.mad) < 0 THEN 0.0 ELSE (s5.med - 3.5 * m5.mad) END) OR CAST(src."antibiotic_test" AS DOUBLE) > (s5.med + 3.5 * m5.mad), false) AS antibiotic_test_mad_anomaly,
-       src."fungus_percentage",
-       CASE WHEN (s6.q1 - 1.5 * (s6.q3 - s6.q1)) IS NULL OR (s6.q1 - 1.5 * (s6.q3 - s6.q1)) < 0 THEN 0.0 ELSE (s6.q1 - 1.5 * (s6.q3 - s6.q1)) END AS fungus_percentage_iqr_lower_bound,
-       s6.q3 + 1.5 * (s6.q3 - s6.q1) AS fungus_percentage_iqr_upper_bound,
-       COALESCE(CAST(src."fungus_percentage" AS DOUBLE) < (CASE WHEN (s6.q1 - 1.5 * (s6.q3 - s6.q1)) IS NULL OR (s6.q1 - 1.5 * (s6.q3 - s6.q1)) < 0 THEN 0.0 ELSE (s6.q1 - 1.5 * (s6.q3 - s6.q1)) END) OR CAST(src."fungus_percentage" AS DOUBLE) > (s6.q3 + 1.5 * (s6.q3 - s6.q1)), false) AS fungus_percentage_iqr_anomaly,
-       CASE WHEN (s6.med - 3.5 * m6.mad) IS NULL OR (s6.med - 3.5 * m6.mad) < 0 THEN 0.0 ELSE (s6.med - 3.5 * m6.mad) END AS fungus_percentage_mad_lower_bound,
-       s6.med + 3.5 * m6.mad AS fungus_percentage_mad_upper_bound,
-       COALESCE(CAST(src."fungus_percentage" AS DOUBLE) < (CASE WHEN (s6.med - 3.5 * m6.mad) IS NULL OR (s6.med - 3.5 * m6.mad) < 0 THEN 0.0 ELSE (s6.med - 3.5 * m6.mad) END) OR CAST(src."fungus_percentage" AS DOUBLE) > (s6.med + 3.5 * m6.mad), false) AS fungus_percentage_mad_anomaly
-FROM src, s0, m0, s1, m1, s2, m2, s3, m3, s4, m4, s5, m5, s6, m6
-) x
-UNION ALL
-SELECT 'grn_items' AS dataset, 'received_boxes' AS feature, 'mad' AS strategy, COUNT(*) AS scored_rows, COUNT("received_boxes") AS present_rows, COUNT(*) FILTER (WHERE received_boxes_mad_anomaly) AS flagged_rows, COUNT(*) FILTER (WHERE received_boxes_mad_anomaly) / NULLIF(COUNT("received_boxes"), 0) AS flagged_share FROM (WITH src AS (SELECT * FROM grn_items),
-fit AS (SELECT * FROM src WHERE created_at > TIMESTAMP '2025-06-01 00:00:00'),
-s0 AS (SELECT quantile_cont(CAST("quantity" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("quantity" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("quantity" AS DOUBLE), 0.75) AS q3, AVG(CAST("quantity" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("quantity" AS DOUBLE)) AS sd FROM fit WHERE "quantity" IS NOT NULL),
-m0 AS (SELECT quantile_cont(abs(CAST(fit."quantity" AS DOUBLE) - s0.med), 0.5) AS mad FROM fit, s0 WHERE fit."quantity" IS NOT NULL),
-s1 AS (SELECT quantile_cont(CAST("count" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("count" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("count" AS DOUBLE), 0.75) AS q3, AVG(CAST("count" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("count" AS DOUBLE)) AS sd FROM fit WHERE "count" IS NOT NULL),
-m1 AS (SELECT quantile_cont(abs(CAST(fit."count" AS DOUBLE) - s1.med), 0.5) AS mad FROM fit, s1 WHERE fit."count" IS NOT NULL),
-s2 AS (SELECT quantile_cont(CAST("received_boxes" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("received_boxes" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("received_boxes" AS DOUBLE), 0.75) AS q3, AVG(CAST("received_boxes" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("received_boxes" AS DOUBLE)) AS sd FROM fit WHERE "received_boxes" IS NOT NULL),
-m2 AS (SELECT quantile_cont(abs(CAST(fit."received_boxes" AS DOUBLE) - s2.med), 0.5) AS mad FROM fit, s2 WHERE fit."received_boxes" IS NOT NULL),
-s3 AS (SELECT quantile_cont(CAST("soft_percentage" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("soft_percentage" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("soft_percentage" AS DOUBLE), 0.75) AS q3, AVG(CAST("soft_percentage" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("soft_percentage" AS DOUBLE)) AS sd FROM fit WHERE "soft_percentage" IS NOT NULL),
-m3 AS (SELECT quantile_cont(abs(CAST(fit."soft_percentage" AS DOUBLE) - s3.med), 0.5) AS mad FROM fit, s3 WHERE fit."soft_percentage" IS NOT NULL),
-s4 AS (SELECT quantile_cont(CAST("boxes" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("boxes" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("boxes" AS DOUBLE), 0.75) AS q3, AVG(CAST("boxes" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("boxes" AS DOUBLE)) AS sd FROM fit WHERE "boxes" IS NOT NULL),
-m4 AS (SELECT quantile_cont(abs(CAST(fit."boxes" AS DOUBLE) - s4.med), 0.5) AS mad FROM fit, s4 WHERE fit."boxes" IS NOT NULL),
-s5 AS (SELECT quantile_cont(CAST("antibiotic_test" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("antibiotic_test" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("antibiotic_test" AS DOUBLE), 0.75) AS q3, AVG(CAST("antibiotic_test" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("antibiotic_test" AS DOUBLE)) AS sd FROM fit WHERE "antibiotic_test" IS NOT NULL),
-m5 AS (SELECT quantile_cont(abs(CAST(fit."antibiotic_test" AS DOUBLE) - s5.med), 0.5) AS mad FROM fit, s5 WHERE fit."antibiotic_test" IS NOT NULL),
-s6 AS (SELECT quantile_cont(CAST("fungus_percentage" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("fungus_percentage" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("fungus_percentage" AS DOUBLE), 0.75) AS q3, AVG(CAST("fungus_percentage" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("fungus_percentage" AS DOUBLE)) AS sd FROM fit WHERE "fungus_percentage" IS NOT NULL),
-m6 AS (SELECT quantile_cont(abs(CAST(fit."fungus_percentage" AS DOUBLE) - s6.med), 0.5) AS mad FROM fit, s6 WHERE fit."fungus_percentage" IS NOT NULL)
-SELECT src."grn_item_id",
-       src."quantity",
-       CASE WHEN (s0.q1 - 1.5 * (s0.q3 - s0.q1)) IS NULL OR (s0.q1 - 1.5 * (s0.q3 - s0.q1)) < 0 THEN 0.0 ELSE (s0.q1 - 1.5 * (s0.q3 - s0.q1)) END AS quantity_iqr_lower_bound,
-       s0.q3 + 1.5 * (s0.q3 - s0.q1) AS quantity_iqr_upper_bound,
-       COALESCE(CAST(src."quantity" AS DOUBLE) < (CASE WHEN (s0.q1 - 1.5 * (s0.q3 - s0.q1)) IS NULL OR (s0.q1 - 1.5 * (s0.q3 - s0.q1)) < 0 THEN 0.0 ELSE (s0.q1 - 1.5 * (s0.q3 - s0.q1)) END) OR CAST(src."quantity" AS DOUBLE) > (s0.q3 + 1.5 * (s0.q3 - s0.q1)), false) AS quantity_iqr_anomaly,
-       CASE WHEN (s0.med - 3.5 * m0.mad) IS NULL OR (s0.med - 3.5 * m0.mad) < 0 THEN 0.0 ELSE (s0.med - 3.5 * m0.mad) END AS quantity_mad_lower_bound,
-       s0.med + 3.5 * m0.mad AS quantity_mad_upper_bound,
-       COALESCE(CAST(src."quantity" AS DOUBLE) < (CASE WHEN (s0.med - 3.5 * m0.mad) IS NULL OR (s0.med - 3.5 * m0.mad) < 0 THEN 0.0 ELSE (s0.med - 3.5 * m0.mad) END) OR CAST(src."quantity" AS DOUBLE) > (s0.med + 3.5 * m0.mad), false) AS quantity_mad_anomaly,
-       src."count",
-       CASE WHEN (s1.q1 - 1.5 * (s1.q3 - s1.q1)) IS NULL OR (s1.q1 - 1.5 * (s1.q3 - s1.q1)) < 0 THEN 0.0 ELSE (s1.q1 - 1.5 * (s1.q3 - s1.q1)) END AS count_iqr_lower_bound,
-       s1.q3 + 1.5 * (s1.q3 - s1.q1) AS count_iqr_upper_bound,
-       COALESCE(CAST(src."count" AS DOUBLE) < (CASE WHEN (s1.q1 - 1.5 * (s1.q3 - s1.q1)) IS NULL OR (s1.q1 - 1.5 * (s1.q3 - s1.q1)) < 0 THEN 0.0 ELSE (s1.q1 - 1.5 * (s1.q3 - s1.q1)) END) OR CAST(src."count" AS DOUBLE) > (s1.q3 + 1.5 * (s1.q3 - s1.q1)), false) AS count_iqr_anomaly,
-       CASE WHEN (s1.med - 3.5 * m1.mad) IS NULL OR (s1.med - 3.5 * m1.mad) < 0 THEN 0.0 ELSE (s1.med - 3.5 * m1.mad) END AS count_mad_lower_bound,
-       s1.med + 3.5 * m1.mad AS count_mad_upper_bound,
-       COALESCE(CAST(src."count" AS DOUBLE) < (CASE WHEN (s1.med - 3.5 * m1.mad) IS NULL OR (s1.med - 3.5 * m1.mad) < 0 THEN 0.0 ELSE (s1.med - 3.5 * m1.mad) END) OR CAST(src."count" AS DOUBLE) > (s1.med + 3.5 * m1.mad), false) AS count_mad_anomaly,
-       src."received_boxes",
-       CASE WHEN (s2.q1 - 1.5 * (s2.q3 - s2.q1)) IS NULL OR (s2.q1 - 1.5 * (s2.q3 - s2.q1)) < 0 THEN 0.0 ELSE (s2.q1 - 1.5 * (s2.q3 - s2.q1)) END AS received_boxes_iqr_lower_bound,
-       s2.q3 + 1.5 * (s2.q3 - s2.q1) AS received_boxes_iqr_upper_bound,
-       COALESCE(CAST(src."received_boxes" AS DOUBLE) < (CASE WHEN (s2.q1 - 1.5 * (s2.q3 - s2.q1)) IS NULL OR (s2.q1 - 1.5 * (s2.q3 - s2.q1)) < 0 THEN 0.0 ELSE (s2.q1 - 1.5 * (s2.q3 - s2.q1)) END) OR CAST(src."received_boxes" AS DOUBLE) > (s2.q3 + 1.5 * (s2.q3 - s2.q1)), false) AS received_boxes_iqr_anomaly,
-       CASE WHEN (s2.med - 3.5 * m2.mad) IS NULL OR (s2.med - 3.5 * m2.mad) < 0 THEN 0.0 ELSE (s2.med - 3.5 * m2.mad) END AS received_boxes_mad_lower_bound,
-       s2.med + 3.5 * m2.mad AS received_boxes_mad_upper_bound,
-       COALESCE(CAST(src."received_boxes" AS DOUBLE) < (CASE WHEN (s2.med - 3.5 * m2.mad) IS NULL OR (s2.med - 3.5 * m2.mad) < 0 THEN 0.0 ELSE (s2.med - 3.5 * m2.mad) END) OR CAST(src."received_boxes" AS DOUBLE) > (s2.med + 3.5 * m2.mad), false) AS received_boxes_mad_anomaly,
-       src."soft_percentage",
-       CASE WHEN (s3.q1 - 1.5 * (s3.q3 - s3.q1)) IS NULL OR (s3.q1 - 1.5 * (s3.q3 - s3.q1)) < 0 THEN 0.0 ELSE (s3.q1 - 1.5 * (s3.q3 - s3.q1)) END AS soft_percentage_iqr_lower_bound,
-       s3.q3 + 1.5 * (s3.q3 - s3.q1) AS soft_percentage_iqr_upper_bound,
-       COALESCE(CAST(src."soft_percentage" AS DOUBLE) < (CASE WHEN (s3.q1 - 1.5 * (s3.q3 - s3.q1)) IS NULL OR (s3.q1 - 1.5 * (s3.q3 - s3.q1)) < 0 THEN 0.0 ELSE (s3.q1 - 1.5 * (s3.q3 - s3.q1)) END) OR CAST(src."soft_percentage" AS DOUBLE) > (s3.q3 + 1.5 * (s3.q3 - s3.q1)), false) AS soft_percentage_iqr_anomaly,
-       CASE WHEN (s3.med - 3.5 * m3.mad) IS NULL OR (s3.med - 3.5 * m3.mad) < 0 THEN 0.0 ELSE (s3.med - 3.5 * m3.mad) END AS soft_percentage_mad_lower_bound,
-       s3.med + 3.5 * m3.mad AS soft_percentage_mad_upper_bound,
-       COALESCE(CAST(src."soft_percentage" AS DOUBLE) < (CASE WHEN (s3.med - 3.5 * m3.mad) IS NULL OR (s3.med - 3.5 * m3.mad) < 0 THEN 0.0 ELSE (s3.med - 3.5 * m3.mad) END) OR CAST(src."soft_percentage" AS DOUBLE) > (s3.med + 3.5 * m3.mad), false) AS soft_percentage_mad_anomaly,
-       src."boxes",
-       CASE WHEN (s4.q1 - 1.5 * (s4.q3 - s4.q1)) IS NULL OR (s4.q1 - 1.5 * (s4.q3 - s4.q1)) < 0 THEN 0.0 ELSE (s4.q1 - 1.5 * (s4.q3 - s4.q1)) END AS boxes_iqr_lower_bound,
-       s4.q3 + 1.5 * (s4.q3 - s4.q1) AS boxes_iqr_upper_bound,
-       COALESCE(CAST(src."boxes" AS DOUBLE) < (CASE WHEN (s4.q1 - 1.5 * (s4.q3 - s4.q1)) IS NULL OR (s4.q1 - 1.5 * (s4.q3 - s4.q1)) < 0 THEN 0.0 ELSE (s4.q1 - 1.5 * (s4.q3 - s4.q1)) END) OR CAST(src."boxes" AS DOUBLE) > (s4.q3 + 1.5 * (s4.q3 - s4.q1)), false) AS boxes_iqr_anomaly,
-       CASE WHEN (s4.med - 3.5 * m4.mad) IS NULL OR (s4.med - 3.5 * m4.mad) < 0 THEN 0.0 ELSE (s4.med - 3.5 * m4.mad) END AS boxes_mad_lower_bound,
-       s4.med + 3.5 * m4.mad AS boxes_mad_upper_bound,
-       COALESCE(CAST(src."boxes" AS DOUBLE) < (CASE WHEN (s4.med - 3.5 * m4.mad) IS NULL OR (s4.med - 3.5 * m4.mad) < 0 THEN 0.0 ELSE (s4.med - 3.5 * m4.mad) END) OR CAST(src."boxes" AS DOUBLE) > (s4.med + 3.5 * m4.mad), false) AS boxes_mad_anomaly,
-       src."antibiotic_test",
-       CASE WHEN (s5.q1 - 1.5 * (s5.q3 - s5.q1)) IS NULL OR (s5.q1 - 1.5 * (s5.q3 - s5.q1)) < 0 THEN 0.0 ELSE (s5.q1 - 1.5 * (s5.q3 - s5.q1)) END AS antibiotic_test_iqr_lower_bound,
-       s5.q3 + 1.5 * (s5.q3 - s5.q1) AS antibiotic_test_iqr_upper_bound,
-       COALESCE(CAST(src."antibiotic_test" AS DOUBLE) < (CASE WHEN (s5.q1 - 1.5 * (s5.q3 - s5.q1)) IS NULL OR (s5.q1 - 1.5 * (s5.q3 - s5.q1)) < 0 THEN 0.0 ELSE (s5.q1 - 1.5 * (s5.q3 - s5.q1)) END) OR CAST(src."antibiotic_test" AS DOUBLE) > (s5.q3 + 1.5 * (s5.q3 - s5.q1)), false) AS antibiotic_test_iqr_anomaly,
-       CASE WHEN (s5.med - 3.5 * m5.mad) IS NULL OR (s5.med - 3.5 * m5.mad) < 0 THEN 0.0 ELSE (s5.med - 3.5 * m5.mad) END AS antibiotic_test_mad_lower_bound,
-       s5.med + 3.5 * m5.mad AS antibiotic_test_mad_upper_bound,
-       COALESCE(CAST(src."antibiotic_test" AS DOUBLE) < (CASE WHEN (s5.med - 3.5 * m5.mad) IS NULL OR (s5.med - 3.5 * m5.mad) < 0 THEN 0.0 ELSE (s5.med - 3.5 * m5.mad) END) OR CAST(src."antibiotic_test" AS DOUBLE) > (s5.med + 3.5 * m5.mad), false) AS antibiotic_test_mad_anomaly,
-       src."fungus_percentage",
-       CASE WHEN (s6.q1 - 1.5 * (s6.q3 - s6.q1)) IS NULL OR (s6.q1 - 1.5 * (s6.q3 - s6.q1)) < 0 THEN 0.0 ELSE (s6.q1 - 1.5 * (s6.q3 - s6.q1)) END AS fungus_percentage_iqr_lower_bound,
-       s6.q3 + 1.5 * (s6.q3 - s6.q1) AS fungus_percentage_iqr_upper_bound,
-       COALESCE(CAST(src."fungus_percentage" AS DOUBLE) < (CASE WHEN (s6.q1 - 1.5 * (s6.q3 - s6.q1)) IS NULL OR (s6.q1 - 1.5 * (s6.q3 - s6.q1)) < 0 THEN 0.0 ELSE (s6.q1 - 1.5 * (s6.q3 - s6.q1)) END) OR CAST(src."fungus_percentage" AS DOUBLE) > (s6.q3 + 1.5 * (s6.q3 - s6.q1)), false) AS fungus_percentage_iqr_anomaly,
-       CASE WHEN (s6.med - 3.5 * m6.mad) IS NULL OR (s6.med - 3.5 * m6.mad) < 0 THEN 0.0 ELSE (s6.med - 3.5 * m6.mad) END AS fungus_percentage_mad_lower_bound,
-       s6.med + 3.5 * m6.mad AS fungus_percentage_mad_upper_bound,
-       COALESCE(CAST(src."fungus_percentage" AS DOUBLE) < (CASE WHEN (s6.med - 3.5 * m6.mad) IS NULL OR (s6.med - 3.5 * m6.mad) < 0 THEN 0.0 ELSE (s6.med - 3.5 * m6.mad) END) OR CAST(src."fungus_percentage" AS DOUBLE) > (s6.med + 3.5 * m6.mad), false) AS fungus_percentage_mad_anomaly
-FROM src, s0, m0, s1, m1, s2, m2, s3, m3, s4, m4, s5, m5, s6, m6
-) x
-UNION ALL
-SELECT 'grn_items' AS dataset, 'soft_percentage' AS feature, 'iqr' AS strategy, COUNT(*) AS scored_rows, COUNT("soft_percentage") AS present_rows, COUNT(*) FILTER (WHERE soft_percentage_iqr_anomaly) AS flagged_rows, COUNT(*) FILTER (WHERE soft_percentage_iqr_anomaly) / NULLIF(COUNT("soft_percentage"), 0) AS flagged_share FROM (WITH src AS (SELECT * FROM grn_items),
-fit AS (SELECT * FROM src WHERE created_at > TIMESTAMP '2025-06-01 00:00:00'),
-s0 AS (SELECT quantile_cont(CAST("quantity" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("quantity" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("quantity" AS DOUBLE), 0.75) AS q3, AVG(CAST("quantity" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("quantity" AS DOUBLE)) AS sd FROM fit WHERE "quantity" IS NOT NULL),
-m0 AS (SELECT quantile_cont(abs(CAST(fit."quantity" AS DOUBLE) - s0.med), 0.5) AS mad FROM fit, s0 WHERE fit."quantity" IS NOT NULL),
-s1 AS (SELECT quantile_cont(CAST("count" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("count" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("count" AS DOUBLE), 0.75) AS q3, AVG(CAST("count" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("count" AS DOUBLE)) AS sd FROM fit WHERE "count" IS NOT NULL),
-m1 AS (SELECT quantile_cont(abs(CAST(fit."count" AS DOUBLE) - s1.med), 0.5) AS mad FROM fit, s1 WHERE fit."count" IS NOT NULL),
-s2 AS (SELECT quantile_cont(CAST("received_boxes" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("received_boxes" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("received_boxes" AS DOUBLE), 0.75) AS q3, AVG(CAST("received_boxes" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("received_boxes" AS DOUBLE)) AS sd FROM fit WHERE "received_boxes" IS NOT NULL),
-m2 AS (SELECT quantile_cont(abs(CAST(fit."received_boxes" AS DOUBLE) - s2.med), 0.5) AS mad FROM fit, s2 WHERE fit."received_boxes" IS NOT NULL),
-s3 AS (SELECT quantile_cont(CAST("soft_percentage" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("soft_percentage" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("soft_percentage" AS DOUBLE), 0.75) AS q3, AVG(CAST("soft_percentage" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("soft_percentage" AS DOUBLE)) AS sd FROM fit WHERE "soft_percentage" IS NOT NULL),
-m3 AS (SELECT quantile_cont(abs(CAST(fit."soft_percentage" AS DOUBLE) - s3.med), 0.5) AS mad FROM fit, s3 WHERE fit."soft_percentage" IS NOT NULL),
-s4 AS (SELECT quantile_cont(CAST("boxes" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("boxes" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("boxes" AS DOUBLE), 0.75) AS q3, AVG(CAST("boxes" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("boxes" AS DOUBLE)) AS sd FROM fit WHERE "boxes" IS NOT NULL),
-m4 AS (SELECT quantile_cont(abs(CAST(fit."boxes" AS DOUBLE) - s4.med), 0.5) AS mad FROM fit, s4 WHERE fit."boxes" IS NOT NULL),
-s5 AS (SELECT quantile_cont(CAST("antibiotic_test" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("antibiotic_test" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("antibiotic_test" AS DOUBLE), 0.75) AS q3, AVG(CAST("antibiotic_test" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("antibiotic_test" AS DOUBLE)) AS sd FROM fit WHERE "antibiotic_test" IS NOT NULL),
-m5 AS (SELECT quantile_cont(abs(CAST(fit."antibiotic_test" AS DOUBLE) - s5.med), 0.5) AS mad FROM fit, s5 WHERE fit."antibiotic_test" IS NOT NULL),
-s6 AS (SELECT quantile_cont(CAST("fungus_percentage" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("fungus_percentage" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("fungus_percentage" AS DOUBLE), 0.75) AS q3, AVG(CAST("fungus_percentage" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("fungus_percentage" AS DOUBLE)) AS sd FROM fit WHERE "fungus_percentage" IS NOT NULL),
-m6 AS (SELECT quantile_cont(abs(CAST(fit."fungus_percentage" AS DOUBLE) - s6.med), 0.5) AS mad FROM fit, s6 WHERE fit."fungus_percentage" IS NOT NULL)
-SELECT src."grn_item_id",
-       src."quantity",
-       CASE WHEN (s0.q1 - 1.5 * (s0.q3 - s0.q1)) IS NULL OR (s0.q1 - 1.5 * (s0.q3 - s0.q1)) < 0 THEN 0.0 ELSE (s0.q1 - 1.5 * (s0.q3 - s0.q1)) END AS quantity_iqr_lower_bound,
-       s0.q3 + 1.5 * (s0.q3 - s0.q1) AS quantity_iqr_upper_bound,
-       COALESCE(CAST(src."quantity" AS DOUBLE) < (CASE WHEN (s0.q1 - 1.5 * (s0.q3 - s0.q1)) IS NULL OR (s0.q1 - 1.5 * (s0.q3 - s0.q1)) < 0 THEN 0.0 ELSE (s0.q1 - 1.5 * (s0.q3 - s0.q1)) END) OR CAST(src."quantity" AS DOUBLE) > (s0.q3 + 1.5 * (s0.q3 - s0.q1)), false) AS quantity_iqr_anomaly,
-       CASE WHEN (s0.med - 3.5 * m0.mad) IS NULL OR (s0.med - 3.5 * m0.mad) < 0 THEN 0.0 ELSE (s0.med - 3.5 * m0.mad) END AS quantity_mad_lower_bound,
-       s0.med + 3.5 * m0.mad AS quantity_mad_upper_bound,
-       COALESCE(CAST(src."quantity" AS DOUBLE) < (CASE WHEN (s0.med - 3.5 * m0.mad) IS NULL OR (s0.med - 3.5 * m0.mad) < 0 THEN 0.0 ELSE (s0.med - 3.5 * m0.mad) END) OR CAST(src."quantity" AS DOUBLE) > (s0.med + 3.5 * m0.mad), false) AS quantity_mad_anomaly,
-       src."count",
-       CASE WHEN (s1.q1 - 1.5 * (s1.q3 - s1.q1)) IS NULL OR (s1.q1 - 1.5 * (s1.q3 - s1.q1)) < 0 THEN 0.0 ELSE (s1.q1 - 1.5 * (s1.q3 - s1.q1)) END AS count_iqr_lower_bound,
-       s1.q3 + 1.5 * (s1.q3 - s1.q1) AS count_iqr_upper_bound,
-       COALESCE(CAST(src."count" AS DOUBLE) < (CASE WHEN (s1.q1 - 1.5 * (s1.q3 - s1.q1)) IS NULL OR (s1.q1 - 1.5 * (s1.q3 - s1.q1)) < 0 THEN 0.0 ELSE (s1.q1 - 1.5 * (s1.q3 - s1.q1)) END) OR CAST(src."count" AS DOUBLE) > (s1.q3 + 1.5 * (s1.q3 - s1.q1)), false) AS count_iqr_anomaly,
-       CASE WHEN (s1.med - 3.5 * m1.mad) IS NULL OR (s1.med - 3.5 * m1.mad) < 0 THEN 0.0 ELSE (s1.med - 3.5 * m1.mad) END AS count_mad_lower_bound,
-       s1.med + 3.5 * m1.mad AS count_mad_upper_bound,
-       COALESCE(CAST(src."count" AS DOUBLE) < (CASE WHEN (s1.med - 3.5 * m1.mad) IS NULL OR (s1.med - 3.5 * m1.mad) < 0 THEN 0.0 ELSE (s1.med - 3.5 * m1.mad) END) OR CAST(src."count" AS DOUBLE) > (s1.med + 3.5 * m1.mad), false) AS count_mad_anomaly,
-       src."received_boxes",
-       CASE WHEN (s2.q1 - 1.5 * (s2.q3 - s2.q1)) IS NULL OR (s2.q1 - 1.5 * (s2.q3 - s2.q1)) < 0 THEN 0.0 ELSE (s2.q1 - 1.5 * (s2.q3 - s2.q1)) END AS received_boxes_iqr_lower_bound,
-       s2.q3 + 1.5 * (s2.q3 - s2.q1) AS received_boxes_iqr_upper_bound,
-       COALESCE(CAST(src."received_boxes" AS DOUBLE) < (CASE WHEN (s2.q1 - 1.5 * (s2.q3 - s2.q1)) IS NULL OR (s2.q1 - 1.5 * (s2.q3 - s2.q1)) < 0 THEN 0.0 ELSE (s2.q1 - 1.5 * (s2.q3 - s2.q1)) END) OR CAST(src."received_boxes" AS DOUBLE) > (s2.q3 + 1.5 * (s2.q3 - s2.q1)), false) AS received_boxes_iqr_anomaly,
-       CASE WHEN (s2.med - 3.5 * m2.mad) IS NULL OR (s2.med - 3.5 * m2.mad) < 0 THEN 0.0 ELSE (s2.med - 3.5 * m2.mad) END AS received_boxes_mad_lower_bound,
-       s2.med + 3.5 * m2.mad AS received_boxes_mad_upper_bound,
-       COALESCE(CAST(src."received_boxes" AS DOUBLE) < (CASE WHEN (s2.med - 3.5 * m2.mad) IS NULL OR (s2.med - 3.5 * m2.mad) < 0 THEN 0.0 ELSE (s2.med - 3.5 * m2.mad) END) OR CAST(src."received_boxes" AS DOUBLE) > (s2.med + 3.5 * m2.mad), false) AS received_boxes_mad_anomaly,
-       src."soft_percentage",
-       CASE WHEN (s3.q1 - 1.5 * (s3.q3 - s3.q1)) IS NULL OR (s3.q1 - 1.5 * (s3.q3 - s3.q1)) < 0 THEN 0.0 ELSE (s3.q1 - 1.5 * (s3.q3 - s3.q1)) END AS soft_percentage_iqr_lower_bound,
-       s3.q3 + 1.5 * (s3.q3 - s3.q1) AS soft_percentage_iqr_upper_bound,
-       COALESCE(CAST(src."soft_percentage" AS DOUBLE) < (CASE WHEN (s3.q1 - 1.5 * (s3.q3 - s3.q1)) IS NULL OR (s3.q1 - 1.5 * (s3.q3 - s3.q1)) < 0 THEN 0.0 ELSE (s3.q1 - 1.5 * (s3.q3 - s3.q1)) END) OR CAST(src."soft_percentage" AS DOUBLE) > (s3.q3 + 1.5 * (s3.q3 - s3.q1)), false) AS soft_percentage_iqr_anomaly,
-       CASE WHEN (s3.med - 3.5 * m3.mad) IS NULL OR (s3.med - 3.5 * m3.mad) < 0 THEN 0.0 ELSE (s3.med - 3.5 * m3.mad) END AS soft_percentage_mad_lower_bound,
-       s3.med + 3.5 * m3.mad AS soft_percentage_mad_upper_bound,
-       COALESCE(CAST(src."soft_percentage" AS DOUBLE) < (CASE WHEN (s3.med - 3.5 * m3.mad) IS NULL OR (s3.med - 3.5 * m3.mad) < 0 THEN 0.0 ELSE (s3.med - 3.5 * m3.mad) END) OR CAST(src."soft_percentage" AS DOUBLE) > (s3.med + 3.5 * m3.mad), false) AS soft_percentage_mad_anomaly,
-       src."boxes",
-       CASE WHEN (s4.q1 - 1.5 * (s4.q3 - s4.q1)) IS NULL OR (s4.q1 - 1.5 * (s4.q3 - s4.q1)) < 0 THEN 0.0 ELSE (s4.q1 - 1.5 * (s4.q3 - s4.q1)) END AS boxes_iqr_lower_bound,
-       s4.q3 + 1.5 * (s4.q3 - s4.q1) AS boxes_iqr_upper_bound,
-       COALESCE(CAST(src."boxes" AS DOUBLE) < (CASE WHEN (s4.q1 - 1.5 * (s4.q3 - s4.q1)) IS NULL OR (s4.q1 - 1.5 * (s4.q3 - s4.q1)) < 0 THEN 0.0 ELSE (s4.q1 - 1.5 * (s4.q3 - s4.q1)) END) OR CAST(src."boxes" AS DOUBLE) > (s4.q3 + 1.5 * (s4.q3 - s4.q1)), false) AS boxes_iqr_anomaly,
-       CASE WHEN (s4.med - 3.5 * m4.mad) IS NULL OR (s4.med - 3.5 * m4.mad) < 0 THEN 0.0 ELSE (s4.med - 3.5 * m4.mad) END AS boxes_mad_lower_bound,
-       s4.med + 3.5 * m4.mad AS boxes_mad_upper_bound,
-       COALESCE(CAST(src."boxes" AS DOUBLE) < (CASE WHEN (s4.med - 3.5 * m4.mad) IS NULL OR (s4.med - 3.5 * m4.mad) < 0 THEN 0.0 ELSE (s4.med - 3.5 * m4.mad) END) OR CAST(src."boxes" AS DOUBLE) > (s4.med + 3.5 * m4.mad), false) AS boxes_mad_anomaly,
-       src."antibiotic_test",
-       CASE WHEN (s5.q1 - 1.5 * (s5.q3 - s5.q1)) IS NULL OR (s5.q1 - 1.5 * (s5.q3 - s5.q1)) < 0 THEN 0.0 ELSE (s5.q1 - 1.5 * (s5.q3 - s5.q1)) END AS antibiotic_test_iqr_lower_bound,
-       s5.q3 + 1.5 * (s5.q3 - s5.q1) AS antibiotic_test_iqr_upper_bound,
-       COALESCE(CAST(src."antibiotic_test" AS DOUBLE) < (CASE WHEN (s5.q1 - 1.5 * (s5.q3 - s5.q1)) IS NULL OR (s5.q1 - 1.5 * (s5.q3 - s5.q1)) < 0 THEN 0.0 ELSE (s5.q1 - 1.5 * (s5.q3 - s5.q1)) END) OR CAST(src."antibiotic_test" AS DOUBLE) > (s5.q3 + 1.5 * (s5.q3 - s5.q1)), false) AS antibiotic_test_iqr_anomaly,
-       CASE WHEN (s5.med - 3.5 * m5.mad) IS NULL OR (s5.med - 3.5 * m5.mad) < 0 THEN 0.0 ELSE (s5.med - 3.5 * m5.mad) END AS antibiotic_test_mad_lower_bound,
-       s5.med + 3.5 * m5.mad AS antibiotic_test_mad_upper_bound,
-       COALESCE(CAST(src."antibiotic_test" AS DOUBLE) < (CASE WHEN (s5.med - 3.5 * m5.mad) IS NULL OR (s5.med - 3.5 * m5.mad) < 0 THEN 0.0 ELSE (s5.med - 3.5 * m5.mad) END) OR CAST(src."antibiotic_test" AS DOUBLE) > (s5.med + 3.5 * m5.mad), false) AS antibiotic_test_mad_anomaly,
-       src."fungus_percentage",
-       CASE WHEN (s6.q1 - 1.5 * (s6.q3 - s6.q1)) IS NULL OR (s6.q1 - 1.5 * (s6.q3 - s6.q1)) < 0 THEN 0.0 ELSE (s6.q1 - 1.5 * (s6.q3 - s6.q1)) END AS fungus_percentage_iqr_lower_bound,
-       s6.q3 + 1.5 * (s6.q3 - s6.q1) AS fungus_percentage_iqr_upper_bound,
-       COALESCE(CAST(src."fungus_percentage" AS DOUBLE) < (CASE WHEN (s6.q1 - 1.5 * (s6.q3 - s6.q1)) IS NULL OR (s6.q1 - 1.5 * (s6.q3 - s6.q1)) < 0 THEN 0.0 ELSE (s6.q1 - 1.5 * (s6.q3 - s6.q1)) END) OR CAST(src."fungus_percentage" AS DOUBLE) > (s6.q3 + 1.5 * (s6.q3 - s6.q1)), false) AS fungus_percentage_iqr_anomaly,
-       CASE WHEN (s6.med - 3.5 * m6.mad) IS NULL OR (s6.med - 3.5 * m6.mad) < 0 THEN 0.0 ELSE (s6.med - 3.5 * m6.mad) END AS fungus_percentage_mad_lower_bound,
-       s6.med + 3.5 * m6.mad AS fungus_percentage_mad_upper_bound,
-       COALESCE(CAST(src."fungus_percentage" AS DOUBLE) < (CASE WHEN (s6.med - 3.5 * m6.mad) IS NULL OR (s6.med - 3.5 * m6.mad) < 0 THEN 0.0 ELSE (s6.med - 3.5 * m6.mad) END) OR CAST(src."fungus_percentage" AS DOUBLE) > (s6.med + 3.5 * m6.mad), false) AS fungus_percentage_mad_anomaly
-FROM src, s0, m0, s1, m1, s2, m2, s3, m3, s4, m4, s5, m5, s6, m6
-) x
-UNION ALL
-SELECT 'grn_items' AS dataset, 'soft_percentage' AS feature, 'mad' AS strategy, COUNT(*) AS scored_rows, COUNT("soft_percentage") AS present_rows, COUNT(*) FILTER (WHERE soft_percentage_mad_anomaly) AS flagged_rows, COUNT(*) FILTER (WHERE soft_percentage_mad_anomaly) / NULLIF(COUNT("soft_percentage"), 0) AS flagged_share FROM (WITH src AS (SELECT * FROM grn_items),
-fit AS (SELECT * FROM src WHERE created_at > TIMESTAMP '2025-06-01 00:00:00'),
-s0 AS (SELECT quantile_cont(CAST("quantity" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("quantity" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("quantity" AS DOUBLE), 0.75) AS q3, AVG(CAST("quantity" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("quantity" AS DOUBLE)) AS sd FROM fit WHERE "quantity" IS NOT NULL),
-m0 AS (SELECT quantile_cont(abs(CAST(fit."quantity" AS DOUBLE) - s0.med), 0.5) AS mad FROM fit, s0 WHERE fit."quantity" IS NOT NULL),
-s1 AS (SELECT quantile_cont(CAST("count" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("count" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("count" AS DOUBLE), 0.75) AS q3, AVG(CAST("count" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("count" AS DOUBLE)) AS sd FROM fit WHERE "count" IS NOT NULL),
-m1 AS (SELECT quantile_cont(abs(CAST(fit."count" AS DOUBLE) - s1.med), 0.5) AS mad FROM fit, s1 WHERE fit."count" IS NOT NULL),
-s2 AS (SELECT quantile_cont(CAST("received_boxes" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("received_boxes" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("received_boxes" AS DOUBLE), 0.75) AS q3, AVG(CAST("received_boxes" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("received_boxes" AS DOUBLE)) AS sd FROM fit WHERE "received_boxes" IS NOT NULL),
-m2 AS (SELECT quantile_cont(abs(CAST(fit."received_boxes" AS DOUBLE) - s2.med), 0.5) AS mad FROM fit, s2 WHERE fit."received_boxes" IS NOT NULL),
-s3 AS (SELECT quantile_cont(CAST("soft_percentage" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("soft_percentage" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("soft_percentage" AS DOUBLE), 0.75) AS q3, AVG(CAST("soft_percentage" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("soft_percentage" AS DOUBLE)) AS sd FROM fit WHERE "soft_percentage" IS NOT NULL),
-m3 AS (SELECT quantile_cont(abs(CAST(fit."soft_percentage" AS DOUBLE) - s3.med), 0.5) AS mad FROM fit, s3 WHERE fit."soft_percentage" IS NOT NULL),
-s4 AS (SELECT quantile_cont(CAST("boxes" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("boxes" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("boxes" AS DOUBLE), 0.75) AS q3, AVG(CAST("boxes" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("boxes" AS DOUBLE)) AS sd FROM fit WHERE "boxes" IS NOT NULL),
-m4 AS (SELECT quantile_cont(abs(CAST(fit."boxes" AS DOUBLE) - s4.med), 0.5) AS mad FROM fit, s4 WHERE fit."boxes" IS NOT NULL),
-s5 AS (SELECT quantile_cont(CAST("antibiotic_test" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("antibiotic_test" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("antibiotic_test" AS DOUBLE), 0.75) AS q3, AVG(CAST("antibiotic_test" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("antibiotic_test" AS DOUBLE)) AS sd FROM fit WHERE "antibiotic_test" IS NOT NULL),
-m5 AS (SELECT quantile_cont(abs(CAST(fit."antibiotic_test" AS DOUBLE) - s5.med), 0.5) AS mad FROM fit, s5 WHERE fit."antibiotic_test" IS NOT NULL),
-s6 AS (SELECT quantile_cont(CAST("fungus_percentage" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("fungus_percentage" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("fungus_percentage" AS DOUBLE), 0.75) AS q3, AVG(CAST("fungus_percentage" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("fungus_percentage" AS DOUBLE)) AS sd FROM fit WHERE "fungus_percentage" IS NOT NULL),
-m6 AS (SELECT quantile_cont(abs(CAST(fit."fungus_percentage" AS DOUBLE) - s6.med), 0.5) AS mad FROM fit, s6 WHERE fit."fungus_percentage" IS NOT NULL)
-SELECT src."grn_item_id",
-       src."quantity",
-       CASE WHEN (s0.q1 - 1.5 * (s0.q3 - s0.q1)) IS NULL OR (s0.q1 - 1.5 * (s0.q3 - s0.q1)) < 0 THEN 0.0 ELSE (s0.q1 - 1.5 * (s0.q3 - s0.q1)) END AS quantity_iqr_lower_bound,
-       s0.q3 + 1.5 * (s0.q3 - s0.q1) AS quantity_iqr_upper_bound,
-       COALESCE(CAST(src."quantity" AS DOUBLE) < (CASE WHEN (s0.q1 - 1.5 * (s0.q3 - s0.q1)) IS NULL OR (s0.q1 - 1.5 * (s0.q3 - s0.q1)) < 0 THEN 0.0 ELSE (s0.q1 - 1.5 * (s0.q3 - s0.q1)) END) OR CAST(src."quantity" AS DOUBLE) > (s0.q3 + 1.5 * (s0.q3 - s0.q1)), false) AS quantity_iqr_anomaly,
-       CASE WHEN (s0.med - 3.5 * m0.mad) IS NULL OR (s0.med - 3.5 * m0.mad) < 0 THEN 0.0 ELSE (s0.med - 3.5 * m0.mad) END AS quantity_mad_lower_bound,
-       s0.med + 3.5 * m0.mad AS quantity_mad_upper_bound,
-       COALESCE(CAST(src."quantity" AS DOUBLE) < (CASE WHEN (s0.med - 3.5 * m0.mad) IS NULL OR (s0.med - 3.5 * m0.mad) < 0 THEN 0.0 ELSE (s0.med - 3.5 * m0.mad) END) OR CAST(src."quantity" AS DOUBLE) > (s0.med + 3.5 * m0.mad), false) AS quantity_mad_anomaly,
-       src."count",
-       CASE WHEN (s1.q1 - 1.5 * (s1.q3 - s1.q1)) IS NULL OR (s1.q1 - 1.5 * (s1.q3 - s1.q1)) < 0 THEN 0.0 ELSE (s1.q1 - 1.5 * (s1.q3 - s1.q1)) END AS count_iqr_lower_bound,
-       s1.q3 + 1.5 * (s1.q3 - s1.q1) AS count_iqr_upper_bound,
-       COALESCE(CAST(src."count" AS DOUBLE) < (CASE WHEN (s1.q1 - 1.5 * (s1.q3 - s1.q1)) IS NULL OR (s1.q1 - 1.5 * (s1.q3 - s1.q1)) < 0 THEN 0.0 ELSE (s1.q1 - 1.5 * (s1.q3 - s1.q1)) END) OR CAST(src."count" AS DOUBLE) > (s1.q3 + 1.5 * (s1.q3 - s1.q1)), false) AS count_iqr_anomaly,
-       CASE WHEN (s1.med - 3.5 * m1.mad) IS NULL OR (s1.med - 3.5 * m1.mad) < 0 THEN 0.0 ELSE (s1.med - 3.5 * m1.mad) END AS count_mad_lower_bound,
-       s1.med + 3.5 * m1.mad AS count_mad_upper_bound,
-       COALESCE(CAST(src."count" AS DOUBLE) < (CASE WHEN (s1.med - 3.5 * m1.mad) IS NULL OR (s1.med - 3.5 * m1.mad) < 0 THEN 0.0 ELSE (s1.med - 3.5 * m1.mad) END) OR CAST(src."count" AS DOUBLE) > (s1.med + 3.5 * m1.mad), false) AS count_mad_anomaly,
-       src."received_boxes",
-       CASE WHEN (s2.q1 - 1.5 * (s2.q3 - s2.q1)) IS NULL OR (s2.q1 - 1.5 * (s2.q3 - s2.q1)) < 0 THEN 0.0 ELSE (s2.q1 - 1.5 * (s2.q3 - s2.q1)) END AS received_boxes_iqr_lower_bound,
-       s2.q3 + 1.5 * (s2.q3 - s2.q1) AS received_boxes_iqr_upper_bound,
-       COALESCE(CAST(src."received_boxes" AS DOUBLE) < (CASE WHEN (s2.q1 - 1.5 * (s2.q3 - s2.q1)) IS NULL OR (s2.q1 - 1.5 * (s2.q3 - s2.q1)) < 0 THEN 0.0 ELSE (s2.q1 - 1.5 * (s2.q3 - s2.q1)) END) OR CAST(src."received_boxes" AS DOUBLE) > (s2.q3 + 1.5 * (s2.q3 - s2.q1)), false) AS received_boxes_iqr_anomaly,
-       CASE WHEN (s2.med - 3.5 * m2.mad) IS NULL OR (s2.med - 3.5 * m2.mad) < 0 THEN 0.0 ELSE (s2.med - 3.5 * m2.mad) END AS received_boxes_mad_lower_bound,
-       s2.med + 3.5 * m2.mad AS received_boxes_mad_upper_bound,
-       COALESCE(CAST(src."received_boxes" AS DOUBLE) < (CASE WHEN (s2.med - 3.5 * m2.mad) IS NULL OR (s2.med - 3.5 * m2.mad) < 0 THEN 0.0 ELSE (s2.med - 3.5 * m2.mad) END) OR CAST(src."received_boxes" AS DOUBLE) > (s2.med + 3.5 * m2.mad), false) AS received_boxes_mad_anomaly,
-       src."soft_percentage",
-       CASE WHEN (s3.q1 - 1.5 * (s3.q3 - s3.q1)) IS NULL OR (s3.q1 - 1.5 * (s3.q3 - s3.q1)) < 0 THEN 0.0 ELSE (s3.q1 - 1.5 * (s3.q3 - s3.q1)) END AS soft_percentage_iqr_lower_bound,
-       s3.q3 + 1.5 * (s3.q3 - s3.q1) AS soft_percentage_iqr_upper_bound,
-       COALESCE(CAST(src."soft_percentage" AS DOUBLE) < (CASE WHEN (s3.q1 - 1.5 * (s3.q3 - s3.q1)) IS NULL OR (s3.q1 - 1.5 * (s3.q3 - s3.q1)) < 0 THEN 0.0 ELSE (s3.q1 - 1.5 * (s3.q3 - s3.q1)) END) OR CAST(src."soft_percentage" AS DOUBLE) > (s3.q3 + 1.5 * (s3.q3 - s3.q1)), false) AS soft_percentage_iqr_anomaly,
-       CASE WHEN (s3.med - 3.5 * m3.mad) IS NULL OR (s3.med - 3.5 * m3.mad) < 0 THEN 0.0 ELSE (s3.med - 3.5 * m3.mad) END AS soft_percentage_mad_lower_bound,
-       s3.med + 3.5 * m3.mad AS soft_percentage_mad_upper_bound,
-       COALESCE(CAST(src."soft_percentage" AS DOUBLE) < (CASE WHEN (s3.med - 3.5 * m3.mad) IS NULL OR (s3.med - 3.5 * m3.mad) < 0 THEN 0.0 ELSE (s3.med - 3.5 * m3.mad) END) OR CAST(src."soft_percentage" AS DOUBLE) > (s3.med + 3.5 * m3.mad), false) AS soft_percentage_mad_anomaly,
-       src."boxes",
-       CASE WHEN (s4.q1 - 1.5 * (s4.q3 - s4.q1)) IS NULL OR (s4.q1 - 1.5 * (s4.q3 - s4.q1)) < 0 THEN 0.0 ELSE (s4.q1 - 1.5 * (s4.q3 - s4.q1)) END AS boxes_iqr_lower_bound,
-       s4.q3 + 1.5 * (s4.q3 - s4.q1) AS boxes_iqr_upper_bound,
-       COALESCE(CAST(src."boxes" AS DOUBLE) < (CASE WHEN (s4.q1 - 1.5 * (s4.q3 - s4.q1)) IS NULL OR (s4.q1 - 1.5 * (s4.q3 - s4.q1)) < 0 THEN 0.0 ELSE (s4.q1 - 1.5 * (s4.q3 - s4.q1)) END) OR CAST(src."boxes" AS DOUBLE) > (s4.q3 + 1.5 * (s4.q3 - s4.q1)), false) AS boxes_iqr_anomaly,
-       CASE WHEN (s4.med - 3.5 * m4.mad) IS NULL OR (s4.med - 3.5 * m4.mad) < 0 THEN 0.0 ELSE (s4.med - 3.5 * m4.mad) END AS boxes_mad_lower_bound,
-       s4.med + 3.5 * m4.mad AS boxes_mad_upper_bound,
-       COALESCE(CAST(src."boxes" AS DOUBLE) < (CASE WHEN (s4.med - 3.5 * m4.mad) IS NULL OR (s4.med - 3.5 * m4.mad) < 0 THEN 0.0 ELSE (s4.med - 3.5 * m4.mad) END) OR CAST(src."boxes" AS DOUBLE) > (s4.med + 3.5 * m4.mad), false) AS boxes_mad_anomaly,
-       src."antibiotic_test",
-       CASE WHEN (s5.q1 - 1.5 * (s5.q3 - s5.q1)) IS NULL OR (s5.q1 - 1.5 * (s5.q3 - s5.q1)) < 0 THEN 0.0 ELSE (s5.q1 - 1.5 * (s5.q3 - s5.q1)) END AS antibiotic_test_iqr_lower_bound,
-       s5.q3 + 1.5 * (s5.q3 - s5.q1) AS antibiotic_test_iqr_upper_bound,
-       COALESCE(CAST(src."antibiotic_test" AS DOUBLE) < (CASE WHEN (s5.q1 - 1.5 * (s5.q3 - s5.q1)) IS NULL OR (s5.q1 - 1.5 * (s5.q3 - s5.q1)) < 0 THEN 0.0 ELSE (s5.q1 - 1.5 * (s5.q3 - s5.q1)) END) OR CAST(src."antibiotic_test" AS DOUBLE) > (s5.q3 + 1.5 * (s5.q3 - s5.q1)), false) AS antibiotic_test_iqr_anomaly,
-       CASE WHEN (s5.med - 3.5 * m5.mad) IS NULL OR (s5.med - 3.5 * m5.mad) < 0 THEN 0.0 ELSE (s5.med - 3.5 * m5.mad) END AS antibiotic_test_mad_lower_bound,
-       s5.med + 3.5 * m5.mad AS antibiotic_test_mad_upper_bound,
-       COALESCE(CAST(src."antibiotic_test" AS DOUBLE) < (CASE WHEN (s5.med - 3.5 * m5.mad) IS NULL OR (s5.med - 3.5 * m5.mad) < 0 THEN 0.0 ELSE (s5.med - 3.5 * m5.mad) END) OR CAST(src."antibiotic_test" AS DOUBLE) > (s5.med + 3.5 * m5.mad), false) AS antibiotic_test_mad_anomaly,
-       src."fungus_percentage",
-       CASE WHEN (s6.q1 - 1.5 * (s6.q3 - s6.q1)) IS NULL OR (s6.q1 - 1.5 * (s6.q3 - s6.q1)) < 0 THEN 0.0 ELSE (s6.q1 - 1.5 * (s6.q3 - s6.q1)) END AS fungus_percentage_iqr_lower_bound,
-       s6.q3 + 1.5 * (s6.q3 - s6.q1) AS fungus_percentage_iqr_upper_bound,
-       COALESCE(CAST(src."fungus_percentage" AS DOUBLE) < (CASE WHEN (s6.q1 - 1.5 * (s6.q3 - s6.q1)) IS NULL OR (s6.q1 - 1.5 * (s6.q3 - s6.q1)) < 0 THEN 0.0 ELSE (s6.q1 - 1.5 * (s6.q3 - s6.q1)) END) OR CAST(src."fungus_percentage" AS DOUBLE) > (s6.q3 + 1.5 * (s6.q3 - s6.q1)), false) AS fungus_percentage_iqr_anomaly,
-       CASE WHEN (s6.med - 3.5 * m6.mad) IS NULL OR (s6.med - 3.5 * m6.mad) < 0 THEN 0.0 ELSE (s6.med - 3.5 * m6.mad) END AS fungus_percentage_mad_lower_bound,
-       s6.med + 3.5 * m6.mad AS fungus_percentage_mad_upper_bound,
-       COALESCE(CAST(src."fungus_percentage" AS DOUBLE) < (CASE WHEN (s6.med - 3.5 * m6.mad) IS NULL OR (s6.med - 3.5 * m6.mad) < 0 THEN 0.0 ELSE (s6.med - 3.5 * m6.mad) END) OR CAST(src."fungus_percentage" AS DOUBLE) > (s6.med + 3.5 * m6.mad), false) AS fungus_percentage_mad_anomaly
-FROM src, s0, m0, s1, m1, s2, m2, s3, m3, s4, m4, s5, m5, s6, m6
-) x
-UNION ALL
-SELECT 'grn_items' AS dataset, 'boxes' AS feature, 'iqr' AS strategy, COUNT(*) AS scored_rows, COUNT("boxes") AS present_rows, COUNT(*) FILTER (WHERE boxes_iqr_anomaly) AS flagged_rows, COUNT(*) FILTER (WHERE boxes_iqr_anomaly) / NULLIF(COUNT("boxes"), 0) AS flagged_share FROM (WITH src AS (SELECT * FROM grn_items),
-fit AS (SELECT * FROM src WHERE created_at > TIMESTAMP '2025-06-01 00:00:00'),
-s0 AS (SELECT quantile_cont(CAST("quantity" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("quantity" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("quantity" AS DOUBLE), 0.75) AS q3, AVG(CAST("quantity" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("quantity" AS DOUBLE)) AS sd FROM fit WHERE "quantity" IS NOT NULL),
-m0 AS (SELECT quantile_cont(abs(CAST(fit."quantity" AS DOUBLE) - s0.med), 0.5) AS mad FROM fit, s0 WHERE fit."quantity" IS NOT NULL),
-s1 AS (SELECT quantile_cont(CAST("count" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("count" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("count" AS DOUBLE), 0.75) AS q3, AVG(CAST("count" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("count" AS DOUBLE)) AS sd FROM fit WHERE "count" IS NOT NULL),
-m1 AS (SELECT quantile_cont(abs(CAST(fit."count" AS DOUBLE) - s1.med), 0.5) AS mad FROM fit, s1 WHERE fit."count" IS NOT NULL),
-s2 AS (SELECT quantile_cont(CAST("received_boxes" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("received_boxes" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("received_boxes" AS DOUBLE), 0.75) AS q3, AVG(CAST("received_boxes" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("received_boxes" AS DOUBLE)) AS sd FROM fit WHERE "received_boxes" IS NOT NULL),
-m2 AS (SELECT quantile_cont(abs(CAST(fit."received_boxes" AS DOUBLE) - s2.med), 0.5) AS mad FROM fit, s2 WHERE fit."received_boxes" IS NOT NULL),
-s3 AS (SELECT quantile_cont(CAST("soft_percentage" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("soft_percentage" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("soft_percentage" AS DOUBLE), 0.75) AS q3, AVG(CAST("soft_percentage" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("soft_percentage" AS DOUBLE)) AS sd FROM fit WHERE "soft_percentage" IS NOT NULL),
-m3 AS (SELECT quantile_cont(abs(CAST(fit."soft_percentage" AS DOUBLE) - s3.med), 0.5) AS mad FROM fit, s3 WHERE fit."soft_percentage" IS NOT NULL),
-s4 AS (SELECT quantile_cont(CAST("boxes" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("boxes" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("boxes" AS DOUBLE), 0.75) AS q3, AVG(CAST("boxes" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("boxes" AS DOUBLE)) AS sd FROM fit WHERE "boxes" IS NOT NULL),
-m4 AS (SELECT quantile_cont(abs(CAST(fit."boxes" AS DOUBLE) - s4.med), 0.5) AS mad FROM fit, s4 WHERE fit."boxes" IS NOT NULL),
-s5 AS (SELECT quantile_cont(CAST("antibiotic_test" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("antibiotic_test" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("antibiotic_test" AS DOUBLE), 0.75) AS q3, AVG(CAST("antibiotic_test" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("antibiotic_test" AS DOUBLE)) AS sd FROM fit WHERE "antibiotic_test" IS NOT NULL),
-m5 AS (SELECT quantile_cont(abs(CAST(fit."antibiotic_test" AS DOUBLE) - s5.med), 0.5) AS mad FROM fit, s5 WHERE fit."antibiotic_test" IS NOT NULL),
-s6 AS (SELECT quantile_cont(CAST("fungus_percentage" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("fungus_percentage" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("fungus_percentage" AS DOUBLE), 0.75) AS q3, AVG(CAST("fungus_percentage" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("fungus_percentage" AS DOUBLE)) AS sd FROM fit WHERE "fungus_percentage" IS NOT NULL),
-m6 AS (SELECT quantile_cont(abs(CAST(fit."fungus_percentage" AS DOUBLE) - s6.med), 0.5) AS mad FROM fit, s6 WHERE fit."fungus_percentage" IS NOT NULL)
-SELECT src."grn_item_id",
-       src."quantity",
-       CASE WHEN (s0.q1 - 1.5 * (s0.q3 - s0.q1)) IS NULL OR (s0.q1 - 1.5 * (s0.q3 - s0.q1)) < 0 THEN 0.0 ELSE (s0.q1 - 1.5 * (s0.q3 - s0.q1)) END AS quantity_iqr_lower_bound,
-       s0.q3 + 1.5 * (s0.q3 - s0.q1) AS quantity_iqr_upper_bound,
-       COALESCE(CAST(src."quantity" AS DOUBLE) < (CASE WHEN (s0.q1 - 1.5 * (s0.q3 - s0.q1)) IS NULL OR (s0.q1 - 1.5 * (s0.q3 - s0.q1)) < 0 THEN 0.0 ELSE (s0.q1 - 1.5 * (s0.q3 - s0.q1)) END) OR CAST(src."quantity" AS DOUBLE) > (s0.q3 + 1.5 * (s0.q3 - s0.q1)), false) AS quantity_iqr_anomaly,
-       CASE WHEN (s0.med - 3.5 * m0.mad) IS NULL OR (s0.med - 3.5 * m0.mad) < 0 THEN 0.0 ELSE (s0.med - 3.5 * m0.mad) END AS quantity_mad_lower_bound,
-       s0.med + 3.5 * m0.mad AS quantity_mad_upper_bound,
-       COALESCE(CAST(src."quantity" AS DOUBLE) < (CASE WHEN (s0.med - 3.5 * m0.mad) IS NULL OR (s0.med - 3.5 * m0.mad) < 0 THEN 0.0 ELSE (s0.med - 3.5 * m0.mad) END) OR CAST(src."quantity" AS DOUBLE) > (s0.med + 3.5 * m0.mad), false) AS quantity_mad_anomaly,
-       src."count",
-       CASE WHEN (s1.q1 - 1.5 * (s1.q3 - s1.q1)) IS NULL OR (s1.q1 - 1.5 * (s1.q3 - s1.q1)) < 0 THEN 0.0 ELSE (s1.q1 - 1.5 * (s1.q3 - s1.q1)) END AS count_iqr_lower_bound,
-       s1.q3 + 1.5 * (s1.q3 - s1.q1) AS count_iqr_upper_bound,
-       COALESCE(CAST(src."count" AS DOUBLE) < (CASE WHEN (s1.q1 - 1.5 * (s1.q3 - s1.q1)) IS NULL OR (s1.q1 - 1.5 * (s1.q3 - s1.q1)) < 0 THEN 0.0 ELSE (s1.q1 - 1.5 * (s1.q3 - s1.q1)) END) OR CAST(src."count" AS DOUBLE) > (s1.q3 + 1.5 * (s1.q3 - s1.q1)), false) AS count_iqr_anomaly,
-       CASE WHEN (s1.med - 3.5 * m1.mad) IS NULL OR (s1.med - 3.5 * m1.mad) < 0 THEN 0.0 ELSE (s1.med - 3.5 * m1.mad) END AS count_mad_lower_bound,
-       s1.med + 3.5 * m1.mad AS count_mad_upper_bound,
-       COALESCE(CAST(src."count" AS DOUBLE) < (CASE WHEN (s1.med - 3.5 * m1.mad) IS NULL OR (s1.med - 3.5 * m1.mad) < 0 THEN 0.0 ELSE (s1.med - 3.5 * m1.mad) END) OR CAST(src."count" AS DOUBLE) > (s1.med + 3.5 * m1.mad), false) AS count_mad_anomaly,
-       src."received_boxes",
-       CASE WHEN (s2.q1 - 1.5 * (s2.q3 - s2.q1)) IS NULL OR (s2.q1 - 1.5 * (s2.q3 - s2.q1)) < 0 THEN 0.0 ELSE (s2.q1 - 1.5 * (s2.q3 - s2.q1)) END AS received_boxes_iqr_lower_bound,
-       s2.q3 + 1.5 * (s2.q3 - s2.q1) AS received_boxes_iqr_upper_bound,
-       COALESCE(CAST(src."received_boxes" AS DOUBLE) < (CASE WHEN (s2.q1 - 1.5 * (s2.q3 - s2.q1)) IS NULL OR (s2.q1 - 1.5 * (s2.q3 - s2.q1)) < 0 THEN 0.0 ELSE (s2.q1 - 1.5 * (s2.q3 - s2.q1)) END) OR CAST(src."received_boxes" AS DOUBLE) > (s2.q3 + 1.5 * (s2.q3 - s2.q1)), false) AS received_boxes_iqr_anomaly,
-       CASE WHEN (s2.med - 3.5 * m2.mad) IS NULL OR (s2.med - 3.5 * m2.mad) < 0 THEN 0.0 ELSE (s2.med - 3.5 * m2.mad) END AS received_boxes_mad_lower_bound,
-       s2.med + 3.5 * m2.mad AS received_boxes_mad_upper_bound,
-       COALESCE(CAST(src."received_boxes" AS DOUBLE) < (CASE WHEN (s2.med - 3.5 * m2.mad) IS NULL OR (s2.med - 3.5 * m2.mad) < 0 THEN 0.0 ELSE (s2.med - 3.5 * m2.mad) END) OR CAST(src."received_boxes" AS DOUBLE) > (s2.med + 3.5 * m2.mad), false) AS received_boxes_mad_anomaly,
-       src."soft_percentage",
-       CASE WHEN (s3.q1 - 1.5 * (s3.q3 - s3.q1)) IS NULL OR (s3.q1 - 1.5 * (s3.q3 - s3.q1)) < 0 THEN 0.0 ELSE (s3.q1 - 1.5 * (s3.q3 - s3.q1)) END AS soft_percentage_iqr_lower_bound,
-       s3.q3 + 1.5 * (s3.q3 - s3.q1) AS soft_percentage_iqr_upper_bound,
-       COALESCE(CAST(src."soft_percentage" AS DOUBLE) < (CASE WHEN (s3.q1 - 1.5 * (s3.q3 - s3.q1)) IS NULL OR (s3.q1 - 1.5 * (s3.q3 - s3.q1)) < 0 THEN 0.0 ELSE (s3.q1 - 1.5 * (s3.q3 - s3.q1)) END) OR CAST(src."soft_percentage" AS DOUBLE) > (s3.q3 + 1.5 * (s3.q3 - s3.q1)), false) AS soft_percentage_iqr_anomaly,
-       CASE WHEN (s3.med - 3.5 * m3.mad) IS NULL OR (s3.med - 3.5 * m3.mad) < 0 THEN 0.0 ELSE (s3.med - 3.5 * m3.mad) END AS soft_percentage_mad_lower_bound,
-       s3.med + 3.5 * m3.mad AS soft_percentage_mad_upper_bound,
-       COALESCE(CAST(src."soft_percentage" AS DOUBLE) < (CASE WHEN (s3.med - 3.5 * m3.mad) IS NULL OR (s3.med - 3.5 * m3.mad) < 0 THEN 0.0 ELSE (s3.med - 3.5 * m3.mad) END) OR CAST(src."soft_percentage" AS DOUBLE) > (s3.med + 3.5 * m3.mad), false) AS soft_percentage_mad_anomaly,
-       src."boxes",
-       CASE WHEN (s4.q1 - 1.5 * (s4.q3 - s4.q1)) IS NULL OR (s4.q1 - 1.5 * (s4.q3 - s4.q1)) < 0 THEN 0.0 ELSE (s4.q1 - 1.5 * (s4.q3 - s4.q1)) END AS boxes_iqr_lower_bound,
-       s4.q3 + 1.5 * (s4.q3 - s4.q1) AS boxes_iqr_upper_bound,
-       COALESCE(CAST(src."boxes" AS DOUBLE) < (CASE WHEN (s4.q1 - 1.5 * (s4.q3 - s4.q1)) IS NULL OR (s4.q1 - 1.5 * (s4.q3 - s4.q1)) < 0 THEN 0.0 ELSE (s4.q1 - 1.5 * (s4.q3 - s4.q1)) END) OR CAST(src."boxes" AS DOUBLE) > (s4.q3 + 1.5 * (s4.q3 - s4.q1)), false) AS boxes_iqr_anomaly,
-       CASE WHEN (s4.med - 3.5 * m4.mad) IS NULL OR (s4.med - 3.5 * m4.mad) < 0 THEN 0.0 ELSE (s4.med - 3.5 * m4.mad) END AS boxes_mad_lower_bound,
-       s4.med + 3.5 * m4.mad AS boxes_mad_upper_bound,
-       COALESCE(CAST(src."boxes" AS DOUBLE) < (CASE WHEN (s4.med - 3.5 * m4.mad) IS NULL OR (s4.med - 3.5 * m4.mad) < 0 THEN 0.0 ELSE (s4.med - 3.5 * m4.mad) END) OR CAST(src."boxes" AS DOUBLE) > (s4.med + 3.5 * m4.mad), false) AS boxes_mad_anomaly,
-       src."antibiotic_test",
-       CASE WHEN (s5.q1 - 1.5 * (s5.q3 - s5.q1)) IS NULL OR (s5.q1 - 1.5 * (s5.q3 - s5.q1)) < 0 THEN 0.0 ELSE (s5.q1 - 1.5 * (s5.q3 - s5.q1)) END AS antibiotic_test_iqr_lower_bound,
-       s5.q3 + 1.5 * (s5.q3 - s5.q1) AS antibiotic_test_iqr_upper_bound,
-       COALESCE(CAST(src."antibiotic_test" AS DOUBLE) < (CASE WHEN (s5.q1 - 1.5 * (s5.q3 - s5.q1)) IS NULL OR (s5.q1 - 1.5 * (s5.q3 - s5.q1)) < 0 THEN 0.0 ELSE (s5.q1 - 1.5 * (s5.q3 - s5.q1)) END) OR CAST(src."antibiotic_test" AS DOUBLE) > (s5.q3 + 1.5 * (s5.q3 - s5.q1)), false) AS antibiotic_test_iqr_anomaly,
-       CASE WHEN (s5.med - 3.5 * m5.mad) IS NULL OR (s5.med - 3.5 * m5.mad) < 0 THEN 0.0 ELSE (s5.med - 3.5 * m5.mad) END AS antibiotic_test_mad_lower_bound,
-       s5.med + 3.5 * m5.mad AS antibiotic_test_mad_upper_bound,
-       COALESCE(CAST(src."antibiotic_test" AS DOUBLE) < (CASE WHEN (s5.med - 3.5 * m5.mad) IS NULL OR (s5.med - 3.5 * m5.mad) < 0 THEN 0.0 ELSE (s5.med - 3.5 * m5.mad) END) OR CAST(src."antibiotic_test" AS DOUBLE) > (s5.med + 3.5 * m5.mad), false) AS antibiotic_test_mad_anomaly,
-       src."fungus_percentage",
-       CASE WHEN (s6.q1 - 1.5 * (s6.q3 - s6.q1)) IS NULL OR (s6.q1 - 1.5 * (s6.q3 - s6.q1)) < 0 THEN 0.0 ELSE (s6.q1 - 1.5 * (s6.q3 - s6.q1)) END AS fungus_percentage_iqr_lower_bound,
-       s6.q3 + 1.5 * (s6.q3 - s6.q1) AS fungus_percentage_iqr_upper_bound,
-       COALESCE(CAST(src."fungus_percentage" AS DOUBLE) < (CASE WHEN (s6.q1 - 1.5 * (s6.q3 - s6.q1)) IS NULL OR (s6.q1 - 1.5 * (s6.q3 - s6.q1)) < 0 THEN 0.0 ELSE (s6.q1 - 1.5 * (s6.q3 - s6.q1)) END) OR CAST(src."fungus_percentage" AS DOUBLE) > (s6.q3 + 1.5 * (s6.q3 - s6.q1)), false) AS fungus_percentage_iqr_anomaly,
-       CASE WHEN (s6.med - 3.5 * m6.mad) IS NULL OR (s6.med - 3.5 * m6.mad) < 0 THEN 0.0 ELSE (s6.med - 3.5 * m6.mad) END AS fungus_percentage_mad_lower_bound,
-       s6.med + 3.5 * m6.mad AS fungus_percentage_mad_upper_bound,
-       COALESCE(CAST(src."fungus_percentage" AS DOUBLE) < (CASE WHEN (s6.med - 3.5 * m6.mad) IS NULL OR (s6.med - 3.5 * m6.mad) < 0 THEN 0.0 ELSE (s6.med - 3.5 * m6.mad) END) OR CAST(src."fungus_percentage" AS DOUBLE) > (s6.med + 3.5 * m6.mad), false) AS fungus_percentage_mad_anomaly
-FROM src, s0, m0, s1, m1, s2, m2, s3, m3, s4, m4, s5, m5, s6, m6
-) x
-UNION ALL
-SELECT 'grn_items' AS dataset, 'boxes' AS feature, 'mad' AS strategy, COUNT(*) AS scored_rows, COUNT("boxes") AS present_rows, COUNT(*) FILTER (WHERE boxes_mad_anomaly) AS flagged_rows, COUNT(*) FILTER (WHERE boxes_mad_anomaly) / NULLIF(COUNT("boxes"), 0) AS flagged_share FROM (WITH src AS (SELECT * FROM grn_items),
-fit AS (SELECT * FROM src WHERE created_at > TIMESTAMP '2025-06-01 00:00:00'),
-s0 AS (SELECT quantile_cont(CAST("quantity" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("quantity" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("quantity" AS DOUBLE), 0.75) AS q3, AVG(CAST("quantity" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("quantity" AS DOUBLE)) AS sd FROM fit WHERE "quantity" IS NOT NULL),
-m0 AS (SELECT quantile_cont(abs(CAST(fit."quantity" AS DOUBLE) - s0.med), 0.5) AS mad FROM fit, s0 WHERE fit."quantity" IS NOT NULL),
-s1 AS (SELECT quantile_cont(CAST("count" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("count" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("count" AS DOUBLE), 0.75) AS q3, AVG(CAST("count" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("count" AS DOUBLE)) AS sd FROM fit WHERE "count" IS NOT NULL),
-m1 AS (SELECT quantile_cont(abs(CAST(fit."count" AS DOUBLE) - s1.med), 0.5) AS mad FROM fit, s1 WHERE fit."count" IS NOT NULL),
-s2 AS (SELECT quantile_cont(CAST("received_boxes" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("received_boxes" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("received_boxes" AS DOUBLE), 0.75) AS q3, AVG(CAST("received_boxes" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("received_boxes" AS DOUBLE)) AS sd FROM fit WHERE "received_boxes" IS NOT NULL),
-m2 AS (SELECT quantile_cont(abs(CAST(fit."received_boxes" AS DOUBLE) - s2.med), 0.5) AS mad FROM fit, s2 WHERE fit."received_boxes" IS NOT NULL),
-s3 AS (SELECT quantile_cont(CAST("soft_percentage" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("soft_percentage" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("soft_percentage" AS DOUBLE), 0.75) AS q3, AVG(CAST("soft_percentage" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("soft_percentage" AS DOUBLE)) AS sd FROM fit WHERE "soft_percentage" IS NOT NULL),
-m3 AS (SELECT quantile_cont(abs(CAST(fit."soft_percentage" AS DOUBLE) - s3.med), 0.5) AS mad FROM fit, s3 WHERE fit."soft_percentage" IS NOT NULL),
-s4 AS (SELECT quantile_cont(CAST("boxes" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("boxes" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("boxes" AS DOUBLE), 0.75) AS q3, AVG(CAST("boxes" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("boxes" AS DOUBLE)) AS sd FROM fit WHERE "boxes" IS NOT NULL),
-m4 AS (SELECT quantile_cont(abs(CAST(fit."boxes" AS DOUBLE) - s4.med), 0.5) AS mad FROM fit, s4 WHERE fit."boxes" IS NOT NULL),
-s5 AS (SELECT quantile_cont(CAST("antibiotic_test" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("antibiotic_test" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("antibiotic_test" AS DOUBLE), 0.75) AS q3, AVG(CAST("antibiotic_test" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("antibiotic_test" AS DOUBLE)) AS sd FROM fit WHERE "antibiotic_test" IS NOT NULL),
-m5 AS (SELECT quantile_cont(abs(CAST(fit."antibiotic_test" AS DOUBLE) - s5.med), 0.5) AS mad FROM fit, s5 WHERE fit."antibiotic_test" IS NOT NULL),
-s6 AS (SELECT quantile_cont(CAST("fungus_percentage" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("fungus_percentage" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("fungus_percentage" AS DOUBLE), 0.75) AS q3, AVG(CAST("fungus_percentage" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("fungus_percentage" AS DOUBLE)) AS sd FROM fit WHERE "fungus_percentage" IS NOT NULL),
-m6 AS (SELECT quantile_cont(abs(CAST(fit."fungus_percentage" AS DOUBLE) - s6.med), 0.5) AS mad FROM fit, s6 WHERE fit."fungus_percentage" IS NOT NULL)
-SELECT src."grn_item_id",
-       src."quantity",
-       CASE WHEN (s0.q1 - 1.5 * (s0.q3 - s0.q1)) IS NULL OR (s0.q1 - 1.5 * (s0.q3 - s0.q1)) < 0 THEN 0.0 ELSE (s0.q1 - 1.5 * (s0.q3 - s0.q1)) END AS quantity_iqr_lower_bound,
-       s0.q3 + 1.5 * (s0.q3 - s0.q1) AS quantity_iqr_upper_bound,
-       COALESCE(CAST(src."quantity" AS DOUBLE) < (CASE WHEN (s0.q1 - 1.5 * (s0.q3 - s0.q1)) IS NULL OR (s0.q1 - 1.5 * (s0.q3 - s0.q1)) < 0 THEN 0.0 ELSE (s0.q1 - 1.5 * (s0.q3 - s0.q1)) END) OR CAST(src."quantity" AS DOUBLE) > (s0.q3 + 1.5 * (s0.q3 - s0.q1)), false) AS quantity_iqr_anomaly,
-       CASE WHEN (s0.med - 3.5 * m0.mad) IS NULL OR (s0.med - 3.5 * m0.mad) < 0 THEN 0.0 ELSE (s0.med - 3.5 * m0.mad) END AS quantity_mad_lower_bound,
-       s0.med + 3.5 * m0.mad AS quantity_mad_upper_bound,
-       COALESCE(CAST(src."quantity" AS DOUBLE) < (CASE WHEN (s0.med - 3.5 * m0.mad) IS NULL OR (s0.med - 3.5 * m0.mad) < 0 THEN 0.0 ELSE (s0.med - 3.5 * m0.mad) END) OR CAST(src."quantity" AS DOUBLE) > (s0.med + 3.5 * m0.mad), false) AS quantity_mad_anomaly,
-       src."count",
-       CASE WHEN (s1.q1 - 1.5 * (s1.q3 - s1.q1)) IS NULL OR (s1.q1 - 1.5 * (s1.q3 - s1.q1)) < 0 THEN 0.0 ELSE (s1.q1 - 1.5 * (s1.q3 - s1.q1)) END AS count_iqr_lower_bound,
-       s1.q3 + 1.5 * (s1.q3 - s1.q1) AS count_iqr_upper_bound,
-       COALESCE(CAST(src."count" AS DOUBLE) < (CASE WHEN (s1.q1 - 1.5 * (s1.q3 - s1.q1)) IS NULL OR (s1.q1 - 1.5 * (s1.q3 - s1.q1)) < 0 THEN 0.0 ELSE (s1.q1 - 1.5 * (s1.q3 - s1.q1)) END) OR CAST(src."count" AS DOUBLE) > (s1.q3 + 1.5 * (s1.q3 - s1.q1)), false) AS count_iqr_anomaly,
-       CASE WHEN (s1.med - 3.5 * m1.mad) IS NULL OR (s1.med - 3.5 * m1.mad) < 0 THEN 0.0 ELSE (s1.med - 3.5 * m1.mad) END AS count_mad_lower_bound,
-       s1.med + 3.5 * m1.mad AS count_mad_upper_bound,
-       COALESCE(CAST(src."count" AS DOUBLE) < (CASE WHEN (s1.med - 3.5 * m1.mad) IS NULL OR (s1.med - 3.5 * m1.mad) < 0 THEN 0.0 ELSE (s1.med - 3.5 * m1.mad) END) OR CAST(src."count" AS DOUBLE) > (s1.med + 3.5 * m1.mad), false) AS count_mad_anomaly,
-       src."received_boxes",
-       CASE WHEN (s2.q1 - 1.5 * (s2.q3 - s2.q1)) IS NULL OR (s2.q1 - 1.5 * (s2.q3 - s2.q1)) < 0 THEN 0.0 ELSE (s2.q1 - 1.5 * (s2.q3 - s2.q1)) END AS received_boxes_iqr_lower_bound,
-       s2.q3 + 1.5 * (s2.q3 - s2.q1) AS received_boxes_iqr_upper_bound,
-       COALESCE(CAST(src."received_boxes" AS DOUBLE) < (CASE WHEN (s2.q1 - 1.5 * (s2.q3 - s2.q1)) IS NULL OR (s2.q1 - 1.5 * (s2.q3 - s2.q1)) < 0 THEN 0.0 ELSE (s2.q1 - 1.5 * (s2.q3 - s2.q1)) END) OR CAST(src."received_boxes" AS DOUBLE) > (s2.q3 + 1.5 * (s2.q3 - s2.q1)), false) AS received_boxes_iqr_anomaly,
-       CASE WHEN (s2.med - 3.5 * m2.mad) IS NULL OR (s2.med - 3.5 * m2.mad) < 0 THEN 0.0 ELSE (s2.med - 3.5 * m2.mad) END AS received_boxes_mad_lower_bound,
-       s2.med + 3.5 * m2.mad AS received_boxes_mad_upper_bound,
-       COALESCE(CAST(src."received_boxes" AS DOUBLE) < (CASE WHEN (s2.med - 3.5 * m2.mad) IS NULL OR (s2.med - 3.5 * m2.mad) < 0 THEN 0.0 ELSE (s2.med - 3.5 * m2.mad) END) OR CAST(src."received_boxes" AS DOUBLE) > (s2.med + 3.5 * m2.mad), false) AS received_boxes_mad_anomaly,
-       src."soft_percentage",
-       CASE WHEN (s3.q1 - 1.5 * (s3.q3 - s3.q1)) IS NULL OR (s3.q1 - 1.5 * (s3.q3 - s3.q1)) < 0 THEN 0.0 ELSE (s3.q1 - 1.5 * (s3.q3 - s3.q1)) END AS soft_percentage_iqr_lower_bound,
-       s3.q3 + 1.5 * (s3.q3 - s3.q1) AS soft_percentage_iqr_upper_bound,
-       COALESCE(CAST(src."soft_percentage" AS DOUBLE) < (CASE WHEN (s3.q1 - 1.5 * (s3.q3 - s3.q1)) IS NULL OR (s3.q1 - 1.5 * (s3.q3 - s3.q1)) < 0 THEN 0.0 ELSE (s3.q1 - 1.5 * (s3.q3 - s3.q1)) END) OR CAST(src."soft_percentage" AS DOUBLE) > (s3.q3 + 1.5 * (s3.q3 - s3.q1)), false) AS soft_percentage_iqr_anomaly,
-       CASE WHEN (s3.med - 3.5 * m3.mad) IS NULL OR (s3.med - 3.5 * m3.mad) < 0 THEN 0.0 ELSE (s3.med - 3.5 * m3.mad) END AS soft_percentage_mad_lower_bound,
-       s3.med + 3.5 * m3.mad AS soft_percentage_mad_upper_bound,
-       COALESCE(CAST(src."soft_percentage" AS DOUBLE) < (CASE WHEN (s3.med - 3.5 * m3.mad) IS NULL OR (s3.med - 3.5 * m3.mad) < 0 THEN 0.0 ELSE (s3.med - 3.5 * m3.mad) END) OR CAST(src."soft_percentage" AS DOUBLE) > (s3.med + 3.5 * m3.mad), false) AS soft_percentage_mad_anomaly,
-       src."boxes",
-       CASE WHEN (s4.q1 - 1.5 * (s4.q3 - s4.q1)) IS NULL OR (s4.q1 - 1.5 * (s4.q3 - s4.q1)) < 0 THEN 0.0 ELSE (s4.q1 - 1.5 * (s4.q3 - s4.q1)) END AS boxes_iqr_lower_bound,
-       s4.q3 + 1.5 * (s4.q3 - s4.q1) AS boxes_iqr_upper_bound,
-       COALESCE(CAST(src."boxes" AS DOUBLE) < (CASE WHEN (s4.q1 - 1.5 * (s4.q3 - s4.q1)) IS NULL OR (s4.q1 - 1.5 * (s4.q3 - s4.q1)) < 0 THEN 0.0 ELSE (s4.q1 - 1.5 * (s4.q3 - s4.q1)) END) OR CAST(src."boxes" AS DOUBLE) > (s4.q3 + 1.5 * (s4.q3 - s4.q1)), false) AS boxes_iqr_anomaly,
-       CASE WHEN (s4.med - 3.5 * m4.mad) IS NULL OR (s4.med - 3.5 * m4.mad) < 0 THEN 0.0 ELSE (s4.med - 3.5 * m4.mad) END AS boxes_mad_lower_bound,
-       s4.med + 3.5 * m4.mad AS boxes_mad_upper_bound,
-       COALESCE(CAST(src."boxes" AS DOUBLE) < (CASE WHEN (s4.med - 3.5 * m4.mad) IS NULL OR (s4.med - 3.5 * m4.mad) < 0 THEN 0.0 ELSE (s4.med - 3.5 * m4.mad) END) OR CAST(src."boxes" AS DOUBLE) > (s4.med + 3.5 * m4.mad), false) AS boxes_mad_anomaly,
-       src."antibiotic_test",
-       CASE WHEN (s5.q1 - 1.5 * (s5.q3 - s5.q1)) IS NULL OR (s5.q1 - 1.5 * (s5.q3 - s5.q1)) < 0 THEN 0.0 ELSE (s5.q1 - 1.5 * (s5.q3 - s5.q1)) END AS antibiotic_test_iqr_lower_bound,
-       s5.q3 + 1.5 * (s5.q3 - s5.q1) AS antibiotic_test_iqr_upper_bound,
-       COALESCE(CAST(src."antibiotic_test" AS DOUBLE) < (CASE WHEN (s5.q1 - 1.5 * (s5.q3 - s5.q1)) IS NULL OR (s5.q1 - 1.5 * (s5.q3 - s5.q1)) < 0 THEN 0.0 ELSE (s5.q1 - 1.5 * (s5.q3 - s5.q1)) END) OR CAST(src."antibiotic_test" AS DOUBLE) > (s5.q3 + 1.5 * (s5.q3 - s5.q1)), false) AS antibiotic_test_iqr_anomaly,
-       CASE WHEN (s5.med - 3.5 * m5.mad) IS NULL OR (s5.med - 3.5 * m5.mad) < 0 THEN 0.0 ELSE (s5.med - 3.5 * m5.mad) END AS antibiotic_test_mad_lower_bound,
-       s5.med + 3.5 * m5.mad AS antibiotic_test_mad_upper_bound,
-       COALESCE(CAST(src."antibiotic_test" AS DOUBLE) < (CASE WHEN (s5.med - 3.5 * m5.mad) IS NULL OR (s5.med - 3.5 * m5.mad) < 0 THEN 0.0 ELSE (s5.med - 3.5 * m5.mad) END) OR CAST(src."antibiotic_test" AS DOUBLE) > (s5.med + 3.5 * m5.mad), false) AS antibiotic_test_mad_anomaly,
-       src."fungus_percentage",
-       CASE WHEN (s6.q1 - 1.5 * (s6.q3 - s6.q1)) IS NULL OR (s6.q1 - 1.5 * (s6.q3 - s6.q1)) < 0 THEN 0.0 ELSE (s6.q1 - 1.5 * (s6.q3 - s6.q1)) END AS fungus_percentage_iqr_lower_bound,
-       s6.q3 + 1.5 * (s6.q3 - s6.q1) AS fungus_percentage_iqr_upper_bound,
-       COALESCE(CAST(src."fungus_percentage" AS DOUBLE) < (CASE WHEN (s6.q1 - 1.5 * (s6.q3 - s6.q1)) IS NULL OR (s6.q1 - 1.5 * (s6.q3 - s6.q1)) < 0 THEN 0.0 ELSE (s6.q1 - 1.5 * (s6.q3 - s6.q1)) END) OR CAST(src."fungus_percentage" AS DOUBLE) > (s6.q3 + 1.5 * (s6.q3 - s6.q1)), false) AS fungus_percentage_iqr_anomaly,
-       CASE WHEN (s6.med - 3.5 * m6.mad) IS NULL OR (s6.med - 3.5 * m6.mad) < 0 THEN 0.0 ELSE (s6.med - 3.5 * m6.mad) END AS fungus_percentage_mad_lower_bound,
-       s6.med + 3.5 * m6.mad AS fungus_percentage_mad_upper_bound,
-       COALESCE(CAST(src."fungus_percentage" AS DOUBLE) < (CASE WHEN (s6.med - 3.5 * m6.mad) IS NULL OR (s6.med - 3.5 * m6.mad) < 0 THEN 0.0 ELSE (s6.med - 3.5 * m6.mad) END) OR CAST(src."fungus_percentage" AS DOUBLE) > (s6.med + 3.5 * m6.mad), false) AS fungus_percentage_mad_anomaly
-FROM src, s0, m0, s1, m1, s2, m2, s3, m3, s4, m4, s5, m5, s6, m6
-) x
-UNION ALL
-SELECT 'grn_items' AS dataset, 'antibiotic_test' AS feature, 'iqr' AS strategy, COUNT(*) AS scored_rows, COUNT("antibiotic_test") AS present_rows, COUNT(*) FILTER (WHERE antibiotic_test_iqr_anomaly) AS flagged_rows, COUNT(*) FILTER (WHERE antibiotic_test_iqr_anomaly) / NULLIF(COUNT("antibiotic_test"), 0) AS flagged_share FROM (WITH src AS (SELECT * FROM grn_items),
-fit AS (SELECT * FROM src WHERE created_at > TIMESTAMP '2025-06-01 00:00:00'),
-s0 AS (SELECT quantile_cont(CAST("quantity" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("quantity" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("quantity" AS DOUBLE), 0.75) AS q3, AVG(CAST("quantity" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("quantity" AS DOUBLE)) AS sd FROM fit WHERE "quantity" IS NOT NULL),
-m0 AS (SELECT quantile_cont(abs(CAST(fit."quantity" AS DOUBLE) - s0.med), 0.5) AS mad FROM fit, s0 WHERE fit."quantity" IS NOT NULL),
-s1 AS (SELECT quantile_cont(CAST("count" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("count" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("count" AS DOUBLE), 0.75) AS q3, AVG(CAST("count" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("count" AS DOUBLE)) AS sd FROM fit WHERE "count" IS NOT NULL),
-m1 AS (SELECT quantile_cont(abs(CAST(fit."count" AS DOUBLE) - s1.med), 0.5) AS mad FROM fit, s1 WHERE fit."count" IS NOT NULL),
-s2 AS (SELECT quantile_cont(CAST("received_boxes" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("received_boxes" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("received_boxes" AS DOUBLE), 0.75) AS q3, AVG(CAST("received_boxes" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("received_boxes" AS DOUBLE)) AS sd FROM fit WHERE "received_boxes" IS NOT NULL),
-m2 AS (SELECT quantile_cont(abs(CAST(fit."received_boxes" AS DOUBLE) - s2.med), 0.5) AS mad FROM fit, s2 WHERE fit."received_boxes" IS NOT NULL),
-s3 AS (SELECT quantile_cont(CAST("soft_percentage" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("soft_percentage" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("soft_percentage" AS DOUBLE), 0.75) AS q3, AVG(CAST("soft_percentage" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("soft_percentage" AS DOUBLE)) AS sd FROM fit WHERE "soft_percentage" IS NOT NULL),
-m3 AS (SELECT quantile_cont(abs(CAST(fit."soft_percentage" AS DOUBLE) - s3.med), 0.5) AS mad FROM fit, s3 WHERE fit."soft_percentage" IS NOT NULL),
-s4 AS (SELECT quantile_cont(CAST("boxes" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("boxes" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("boxes" AS DOUBLE), 0.75) AS q3, AVG(CAST("boxes" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("boxes" AS DOUBLE)) AS sd FROM fit WHERE "boxes" IS NOT NULL),
-m4 AS (SELECT quantile_cont(abs(CAST(fit."boxes" AS DOUBLE) - s4.med), 0.5) AS mad FROM fit, s4 WHERE fit."boxes" IS NOT NULL),
-s5 AS (SELECT quantile_cont(CAST("antibiotic_test" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("antibiotic_test" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("antibiotic_test" AS DOUBLE), 0.75) AS q3, AVG(CAST("antibiotic_test" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("antibiotic_test" AS DOUBLE)) AS sd FROM fit WHERE "antibiotic_test" IS NOT NULL),
-m5 AS (SELECT quantile_cont(abs(CAST(fit."antibiotic_test" AS DOUBLE) - s5.med), 0.5) AS mad FROM fit, s5 WHERE fit."antibiotic_test" IS NOT NULL),
-s6 AS (SELECT quantile_cont(CAST("fungus_percentage" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("fungus_percentage" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("fungus_percentage" AS DOUBLE), 0.75) AS q3, AVG(CAST("fungus_percentage" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("fungus_percentage" AS DOUBLE)) AS sd FROM fit WHERE "fungus_percentage" IS NOT NULL),
-m6 AS (SELECT quantile_cont(abs(CAST(fit."fungus_percentage" AS DOUBLE) - s6.med), 0.5) AS mad FROM fit, s6 WHERE fit."fungus_percentage" IS NOT NULL)
-SELECT src."grn_item_id",
-       src."quantity",
-       CASE WHEN (s0.q1 - 1.5 * (s0.q3 - s0.q1)) IS NULL OR (s0.q1 - 1.5 * (s0.q3 - s0.q1)) < 0 THEN 0.0 ELSE (s0.q1 - 1.5 * (s0.q3 - s0.q1)) END AS quantity_iqr_lower_bound,
-       s0.q3 + 1.5 * (s0.q3 - s0.q1) AS quantity_iqr_upper_bound,
-       COALESCE(CAST(src."quantity" AS DOUBLE) < (CASE WHEN (s0.q1 - 1.5 * (s0.q3 - s0.q1)) IS NULL OR (s0.q1 - 1.5 * (s0.q3 - s0.q1)) < 0 THEN 0.0 ELSE (s0.q1 - 1.5 * (s0.q3 - s0.q1)) END) OR CAST(src."quantity" AS DOUBLE) > (s0.q3 + 1.5 * (s0.q3 - s0.q1)), false) AS quantity_iqr_anomaly,
-       CASE WHEN (s0.med - 3.5 * m0.mad) IS NULL OR (s0.med - 3.5 * m0.mad) < 0 THEN 0.0 ELSE (s0.med - 3.5 * m0.mad) END AS quantity_mad_lower_bound,
-       s0.med + 3.5 * m0.mad AS quantity_mad_upper_bound,
-       COALESCE(CAST(src."quantity" AS DOUBLE) < (CASE WHEN (s0.med - 3.5 * m0.mad) IS NULL OR (s0.med - 3.5 * m0.mad) < 0 THEN 0.0 ELSE (s0.med - 3.5 * m0.mad) END) OR CAST(src."quantity" AS DOUBLE) > (s0.med + 3.5 * m0.mad), false) AS quantity_mad_anomaly,
-       src."count",
-       CASE WHEN (s1.q1 - 1.5 * (s1.q3 - s1.q1)) IS NULL OR (s1.q1 - 1.5 * (s1.q3 - s1.q1)) < 0 THEN 0.0 ELSE (s1.q1 - 1.5 * (s1.q3 - s1.q1)) END AS count_iqr_lower_bound,
-       s1.q3 + 1.5 * (s1.q3 - s1.q1) AS count_iqr_upper_bound,
-       COALESCE(CAST(src."count" AS DOUBLE) < (CASE WHEN (s1.q1 - 1.5 * (s1.q3 - s1.q1)) IS NULL OR (s1.q1 - 1.5 * (s1.q3 - s1.q1)) < 0 THEN 0.0 ELSE (s1.q1 - 1.5 * (s1.q3 - s1.q1)) END) OR CAST(src."count" AS DOUBLE) > (s1.q3 + 1.5 * (s1.q3 - s1.q1)), false) AS count_iqr_anomaly,
-       CASE WHEN (s1.med - 3.5 * m1.mad) IS NULL OR (s1.med - 3.5 * m1.mad) < 0 THEN 0.0 ELSE (s1.med - 3.5 * m1.mad) END AS count_mad_lower_bound,
-       s1.med + 3.5 * m1.mad AS count_mad_upper_bound,
-       COALESCE(CAST(src."count" AS DOUBLE) < (CASE WHEN (s1.med - 3.5 * m1.mad) IS NULL OR (s1.med - 3.5 * m1.mad) < 0 THEN 0.0 ELSE (s1.med - 3.5 * m1.mad) END) OR CAST(src."count" AS DOUBLE) > (s1.med + 3.5 * m1.mad), false) AS count_mad_anomaly,
-       src."received_boxes",
-       CASE WHEN (s2.q1 - 1.5 * (s2.q3 - s2.q1)) IS NULL OR (s2.q1 - 1.5 * (s2.q3 - s2.q1)) < 0 THEN 0.0 ELSE (s2.q1 - 1.5 * (s2.q3 - s2.q1)) END AS received_boxes_iqr_lower_bound,
-       s2.q3 + 1.5 * (s2.q3 - s2.q1) AS received_boxes_iqr_upper_bound,
-       COALESCE(CAST(src."received_boxes" AS DOUBLE) < (CASE WHEN (s2.q1 - 1.5 * (s2.q3 - s2.q1)) IS NULL OR (s2.q1 - 1.5 * (s2.q3 - s2.q1)) < 0 THEN 0.0 ELSE (s2.q1 - 1.5 * (s2.q3 - s2.q1)) END) OR CAST(src."received_boxes" AS DOUBLE) > (s2.q3 + 1.5 * (s2.q3 - s2.q1)), false) AS received_boxes_iqr_anomaly,
-       CASE WHEN (s2.med - 3.5 * m2.mad) IS NULL OR (s2.med - 3.5 * m2.mad) < 0 THEN 0.0 ELSE (s2.med - 3.5 * m2.mad) END AS received_boxes_mad_lower_bound,
-       s2.med + 3.5 * m2.mad AS received_boxes_mad_upper_bound,
-       COALESCE(CAST(src."received_boxes" AS DOUBLE) < (CASE WHEN (s2.med - 3.5 * m2.mad) IS NULL OR (s2.med - 3.5 * m2.mad) < 0 THEN 0.0 ELSE (s2.med - 3.5 * m2.mad) END) OR CAST(src."received_boxes" AS DOUBLE) > (s2.med + 3.5 * m2.mad), false) AS received_boxes_mad_anomaly,
-       src."soft_percentage",
-       CASE WHEN (s3.q1 - 1.5 * (s3.q3 - s3.q1)) IS NULL OR (s3.q1 - 1.5 * (s3.q3 - s3.q1)) < 0 THEN 0.0 ELSE (s3.q1 - 1.5 * (s3.q3 - s3.q1)) END AS soft_percentage_iqr_lower_bound,
-       s3.q3 + 1.5 * (s3.q3 - s3.q1) AS soft_percentage_iqr_upper_bound,
-       COALESCE(CAST(src."soft_percentage" AS DOUBLE) < (CASE WHEN (s3.q1 - 1.5 * (s3.q3 - s3.q1)) IS NULL OR (s3.q1 - 1.5 * (s3.q3 - s3.q1)) < 0 THEN 0.0 ELSE (s3.q1 - 1.5 * (s3.q3 - s3.q1)) END) OR CAST(src."soft_percentage" AS DOUBLE) > (s3.q3 + 1.5 * (s3.q3 - s3.q1)), false) AS soft_percentage_iqr_anomaly,
-       CASE WHEN (s3.med - 3.5 * m3.mad) IS NULL OR (s3.med - 3.5 * m3.mad) < 0 THEN 0.0 ELSE (s3.med - 3.5 * m3.mad) END AS soft_percentage_mad_lower_bound,
-       s3.med + 3.5 * m3.mad AS soft_percentage_mad_upper_bound,
-       COALESCE(CAST(src."soft_percentage" AS DOUBLE) < (CASE WHEN (s3.med - 3.5 * m3.mad) IS NULL OR (s3.med - 3.5 * m3.mad) < 0 THEN 0.0 ELSE (s3.med - 3.5 * m3.mad) END) OR CAST(src."soft_percentage" AS DOUBLE) > (s3.med + 3.5 * m3.mad), false) AS soft_percentage_mad_anomaly,
-       src."boxes",
-       CASE WHEN (s4.q1 - 1.5 * (s4.q3 - s4.q1)) IS NULL OR (s4.q1 - 1.5 * (s4.q3 - s4.q1)) < 0 THEN 0.0 ELSE (s4.q1 - 1.5 * (s4.q3 - s4.q1)) END AS boxes_iqr_lower_bound,
-       s4.q3 + 1.5 * (s4.q3 - s4.q1) AS boxes_iqr_upper_bound,
-       COALESCE(CAST(src."boxes" AS DOUBLE) < (CASE WHEN (s4.q1 - 1.5 * (s4.q3 - s4.q1)) IS NULL OR (s4.q1 - 1.5 * (s4.q3 - s4.q1)) < 0 THEN 0.0 ELSE (s4.q1 - 1.5 * (s4.q3 - s4.q1)) END) OR CAST(src."boxes" AS DOUBLE) > (s4.q3 + 1.5 * (s4.q3 - s4.q1)), false) AS boxes_iqr_anomaly,
-       CASE WHEN (s4.med - 3.5 * m4.mad) IS NULL OR (s4.med - 3.5 * m4.mad) < 0 THEN 0.0 ELSE (s4.med - 3.5 * m4.mad) END AS boxes_mad_lower_bound,
-       s4.med + 3.5 * m4.mad AS boxes_mad_upper_bound,
-       COALESCE(CAST(src."boxes" AS DOUBLE) < (CASE WHEN (s4.med - 3.5 * m4.mad) IS NULL OR (s4.med - 3.5 * m4.mad) < 0 THEN 0.0 ELSE (s4.med - 3.5 * m4.mad) END) OR CAST(src."boxes" AS DOUBLE) > (s4.med + 3.5 * m4.mad), false) AS boxes_mad_anomaly,
-       src."antibiotic_test",
-       CASE WHEN (s5.q1 - 1.5 * (s5.q3 - s5.q1)) IS NULL OR (s5.q1 - 1.5 * (s5.q3 - s5.q1)) < 0 THEN 0.0 ELSE (s5.q1 - 1.5 * (s5.q3 - s5.q1)) END AS antibiotic_test_iqr_lower_bound,
-       s5.q3 + 1.5 * (s5.q3 - s5.q1) AS antibiotic_test_iqr_upper_bound,
-       COALESCE(CAST(src."antibiotic_test" AS DOUBLE) < (CASE WHEN (s5.q1 - 1.5 * (s5.q3 - s5.q1)) IS NULL OR (s5.q1 - 1.5 * (s5.q3 - s5.q1)) < 0 THEN 0.0 ELSE (s5.q1 - 1.5 * (s5.q3 - s5.q1)) END) OR CAST(src."antibiotic_test" AS DOUBLE) > (s5.q3 + 1.5 * (s5.q3 - s5.q1)), false) AS antibiotic_test_iqr_anomaly,
-       CASE WHEN (s5.med - 3.5 * m5.mad) IS NULL OR (s5.med - 3.5 * m5.mad) < 0 THEN 0.0 ELSE (s5.med - 3.5 * m5.mad) END AS antibiotic_test_mad_lower_bound,
-       s5.med + 3.5 * m5.mad AS antibiotic_test_mad_upper_bound,
-       COALESCE(CAST(src."antibiotic_test" AS DOUBLE) < (CASE WHEN (s5.med - 3.5 * m5.mad) IS NULL OR (s5.med - 3.5 * m5.mad) < 0 THEN 0.0 ELSE (s5.med - 3.5 * m5.mad) END) OR CAST(src."antibiotic_test" AS DOUBLE) > (s5.med + 3.5 * m5.mad), false) AS antibiotic_test_mad_anomaly,
-       src."fungus_percentage",
-       CASE WHEN (s6.q1 - 1.5 * (s6.q3 - s6.q1)) IS NULL OR (s6.q1 - 1.5 * (s6.q3 - s6.q1)) < 0 THEN 0.0 ELSE (s6.q1 - 1.5 * (s6.q3 - s6.q1)) END AS fungus_percentage_iqr_lower_bound,
-       s6.q3 + 1.5 * (s6.q3 - s6.q1) AS fungus_percentage_iqr_upper_bound,
-       COALESCE(CAST(src."fungus_percentage" AS DOUBLE) < (CASE WHEN (s6.q1 - 1.5 * (s6.q3 - s6.q1)) IS NULL OR (s6.q1 - 1.5 * (s6.q3 - s6.q1)) < 0 THEN 0.0 ELSE (s6.q1 - 1.5 * (s6.q3 - s6.q1)) END) OR CAST(src."fungus_percentage" AS DOUBLE) > (s6.q3 + 1.5 * (s6.q3 - s6.q1)), false) AS fungus_percentage_iqr_anomaly,
-       CASE WHEN (s6.med - 3.5 * m6.mad) IS NULL OR (s6.med - 3.5 * m6.mad) < 0 THEN 0.0 ELSE (s6.med - 3.5 * m6.mad) END AS fungus_percentage_mad_lower_bound,
-       s6.med + 3.5 * m6.mad AS fungus_percentage_mad_upper_bound,
-       COALESCE(CAST(src."fungus_percentage" AS DOUBLE) < (CASE WHEN (s6.med - 3.5 * m6.mad) IS NULL OR (s6.med - 3.5 * m6.mad) < 0 THEN 0.0 ELSE (s6.med - 3.5 * m6.mad) END) OR CAST(src."fungus_percentage" AS DOUBLE) > (s6.med + 3.5 * m6.mad), false) AS fungus_percentage_mad_anomaly
-FROM src, s0, m0, s1, m1, s2, m2, s3, m3, s4, m4, s5, m5, s6, m6
-) x
-UNION ALL
-SELECT 'grn_items' AS dataset, 'antibiotic_test' AS feature, 'mad' AS strategy, COUNT(*) AS scored_rows, COUNT("antibiotic_test") AS present_rows, COUNT(*) FILTER (WHERE antibiotic_test_mad_anomaly) AS flagged_rows, COUNT(*) FILTER (WHERE antibiotic_test_mad_anomaly) / NULLIF(COUNT("antibiotic_test"), 0) AS flagged_share FROM (WITH src AS (SELECT * FROM grn_items),
-fit AS (SELECT * FROM src WHERE created_at > TIMESTAMP '2025-06-01 00:00:00'),
-s0 AS (SELECT quantile_cont(CAST("quantity" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("quantity" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("quantity" AS DOUBLE), 0.75) AS q3, AVG(CAST("quantity" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("quantity" AS DOUBLE)) AS sd FROM fit WHERE "quantity" IS NOT NULL),
-m0 AS (SELECT quantile_cont(abs(CAST(fit."quantity" AS DOUBLE) - s0.med), 0.5) AS mad FROM fit, s0 WHERE fit."quantity" IS NOT NULL),
-s1 AS (SELECT quantile_cont(CAST("count" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("count" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("count" AS DOUBLE), 0.75) AS q3, AVG(CAST("count" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("count" AS DOUBLE)) AS sd FROM fit WHERE "count" IS NOT NULL),
-m1 AS (SELECT quantile_cont(abs(CAST(fit."count" AS DOUBLE) - s1.med), 0.5) AS mad FROM fit, s1 WHERE fit."count" IS NOT NULL),
-s2 AS (SELECT quantile_cont(CAST("received_boxes" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("received_boxes" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("received_boxes" AS DOUBLE), 0.75) AS q3, AVG(CAST("received_boxes" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("received_boxes" AS DOUBLE)) AS sd FROM fit WHERE "received_boxes" IS NOT NULL),
-m2 AS (SELECT quantile_cont(abs(CAST(fit."received_boxes" AS DOUBLE) - s2.med), 0.5) AS mad FROM fit, s2 WHERE fit."received_boxes" IS NOT NULL),
-s3 AS (SELECT quantile_cont(CAST("soft_percentage" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("soft_percentage" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("soft_percentage" AS DOUBLE), 0.75) AS q3, AVG(CAST("soft_percentage" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("soft_percentage" AS DOUBLE)) AS sd FROM fit WHERE "soft_percentage" IS NOT NULL),
-m3 AS (SELECT quantile_cont(abs(CAST(fit."soft_percentage" AS DOUBLE) - s3.med), 0.5) AS mad FROM fit, s3 WHERE fit."soft_percentage" IS NOT NULL),
-s4 AS (SELECT quantile_cont(CAST("boxes" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("boxes" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("boxes" AS DOUBLE), 0.75) AS q3, AVG(CAST("boxes" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("boxes" AS DOUBLE)) AS sd FROM fit WHERE "boxes" IS NOT NULL),
-m4 AS (SELECT quantile_cont(abs(CAST(fit."boxes" AS DOUBLE) - s4.med), 0.5) AS mad FROM fit, s4 WHERE fit."boxes" IS NOT NULL),
-s5 AS (SELECT quantile_cont(CAST("antibiotic_test" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("antibiotic_test" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("antibiotic_test" AS DOUBLE), 0.75) AS q3, AVG(CAST("antibiotic_test" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("antibiotic_test" AS DOUBLE)) AS sd FROM fit WHERE "antibiotic_test" IS NOT NULL),
-m5 AS (SELECT quantile_cont(abs(CAST(fit."antibiotic_test" AS DOUBLE) - s5.med), 0.5) AS mad FROM fit, s5 WHERE fit."antibiotic_test" IS NOT NULL),
-s6 AS (SELECT quantile_cont(CAST("fungus_percentage" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("fungus_percentage" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("fungus_percentage" AS DOUBLE), 0.75) AS q3, AVG(CAST("fungus_percentage" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("fungus_percentage" AS DOUBLE)) AS sd FROM fit WHERE "fungus_percentage" IS NOT NULL),
-m6 AS (SELECT quantile_cont(abs(CAST(fit."fungus_percentage" AS DOUBLE) - s6.med), 0.5) AS mad FROM fit, s6 WHERE fit."fungus_percentage" IS NOT NULL)
-SELECT src."grn_item_id",
-       src."quantity",
-       CASE WHEN (s0.q1 - 1.5 * (s0.q3 - s0.q1)) IS NULL OR (s0.q1 - 1.5 * (s0.q3 - s0.q1)) < 0 THEN 0.0 ELSE (s0.q1 - 1.5 * (s0.q3 - s0.q1)) END AS quantity_iqr_lower_bound,
-       s0.q3 + 1.5 * (s0.q3 - s0.q1) AS quantity_iqr_upper_bound,
-       COALESCE(CAST(src."quantity" AS DOUBLE) < (CASE WHEN (s0.q1 - 1.5 * (s0.q3 - s0.q1)) IS NULL OR (s0.q1 - 1.5 * (s0.q3 - s0.q1)) < 0 THEN 0.0 ELSE (s0.q1 - 1.5 * (s0.q3 - s0.q1)) END) OR CAST(src."quantity" AS DOUBLE) > (s0.q3 + 1.5 * (s0.q3 - s0.q1)), false) AS quantity_iqr_anomaly,
-       CASE WHEN (s0.med - 3.5 * m0.mad) IS NULL OR (s0.med - 3.5 * m0.mad) < 0 THEN 0.0 ELSE (s0.med - 3.5 * m0.mad) END AS quantity_mad_lower_bound,
-       s0.med + 3.5 * m0.mad AS quantity_mad_upper_bound,
-       COALESCE(CAST(src."quantity" AS DOUBLE) < (CASE WHEN (s0.med - 3.5 * m0.mad) IS NULL OR (s0.med - 3.5 * m0.mad) < 0 THEN 0.0 ELSE (s0.med - 3.5 * m0.mad) END) OR CAST(src."quantity" AS DOUBLE) > (s0.med + 3.5 * m0.mad), false) AS quantity_mad_anomaly,
-       src."count",
-       CASE WHEN (s1.q1 - 1.5 * (s1.q3 - s1.q1)) IS NULL OR (s1.q1 - 1.5 * (s1.q3 - s1.q1)) < 0 THEN 0.0 ELSE (s1.q1 - 1.5 * (s1.q3 - s1.q1)) END AS count_iqr_lower_bound,
-       s1.q3 + 1.5 * (s1.q3 - s1.q1) AS count_iqr_upper_bound,
-       COALESCE(CAST(src."count" AS DOUBLE) < (CASE WHEN (s1.q1 - 1.5 * (s1.q3 - s1.q1)) IS NULL OR (s1.q1 - 1.5 * (s1.q3 - s1.q1)) < 0 THEN 0.0 ELSE (s1.q1 - 1.5 * (s1.q3 - s1.q1)) END) OR CAST(src."count" AS DOUBLE) > (s1.q3 + 1.5 * (s1.q3 - s1.q1)), false) AS count_iqr_anomaly,
-       CASE WHEN (s1.med - 3.5 * m1.mad) IS NULL OR (s1.med - 3.5 * m1.mad) < 0 THEN 0.0 ELSE (s1.med - 3.5 * m1.mad) END AS count_mad_lower_bound,
-       s1.med + 3.5 * m1.mad AS count_mad_upper_bound,
-       COALESCE(CAST(src."count" AS DOUBLE) < (CASE WHEN (s1.med - 3.5 * m1.mad) IS NULL OR (s1.med - 3.5 * m1.mad) < 0 THEN 0.0 ELSE (s1.med - 3.5 * m1.mad) END) OR CAST(src."count" AS DOUBLE) > (s1.med + 3.5 * m1.mad), false) AS count_mad_anomaly,
-       src."received_boxes",
-       CASE WHEN (s2.q1 - 1.5 * (s2.q3 - s2.q1)) IS NULL OR (s2.q1 - 1.5 * (s2.q3 - s2.q1)) < 0 THEN 0.0 ELSE (s2.q1 - 1.5 * (s2.q3 - s2.q1)) END AS received_boxes_iqr_lower_bound,
-       s2.q3 + 1.5 * (s2.q3 - s2.q1) AS received_boxes_iqr_upper_bound,
-       COALESCE(CAST(src."received_boxes" AS DOUBLE) < (CASE WHEN (s2.q1 - 1.5 * (s2.q3 - s2.q1)) IS NULL OR (s2.q1 - 1.5 * (s2.q3 - s2.q1)) < 0 THEN 0.0 ELSE (s2.q1 - 1.5 * (s2.q3 - s2.q1)) END) OR CAST(src."received_boxes" AS DOUBLE) > (s2.q3 + 1.5 * (s2.q3 - s2.q1)), false) AS received_boxes_iqr_anomaly,
-       CASE WHEN (s2.med - 3.5 * m2.mad) IS NULL OR (s2.med - 3.5 * m2.mad) < 0 THEN 0.0 ELSE (s2.med - 3.5 * m2.mad) END AS received_boxes_mad_lower_bound,
-       s2.med + 3.5 * m2.mad AS received_boxes_mad_upper_bound,
-       COALESCE(CAST(src."received_boxes" AS DOUBLE) < (CASE WHEN (s2.med - 3.5 * m2.mad) IS NULL OR (s2.med - 3.5 * m2.mad) < 0 THEN 0.0 ELSE (s2.med - 3.5 * m2.mad) END) OR CAST(src."received_boxes" AS DOUBLE) > (s2.med + 3.5 * m2.mad), false) AS received_boxes_mad_anomaly,
-       src."soft_percentage",
-       CASE WHEN (s3.q1 - 1.5 * (s3.q3 - s3.q1)) IS NULL OR (s3.q1 - 1.5 * (s3.q3 - s3.q1)) < 0 THEN 0.0 ELSE (s3.q1 - 1.5 * (s3.q3 - s3.q1)) END AS soft_percentage_iqr_lower_bound,
-       s3.q3 + 1.5 * (s3.q3 - s3.q1) AS soft_percentage_iqr_upper_bound,
-       COALESCE(CAST(src."soft_percentage" AS DOUBLE) < (CASE WHEN (s3.q1 - 1.5 * (s3.q3 - s3.q1)) IS NULL OR (s3.q1 - 1.5 * (s3.q3 - s3.q1)) < 0 THEN 0.0 ELSE (s3.q1 - 1.5 * (s3.q3 - s3.q1)) END) OR CAST(src."soft_percentage" AS DOUBLE) > (s3.q3 + 1.5 * (s3.q3 - s3.q1)), false) AS soft_percentage_iqr_anomaly,
-       CASE WHEN (s3.med - 3.5 * m3.mad) IS NULL OR (s3.med - 3.5 * m3.mad) < 0 THEN 0.0 ELSE (s3.med - 3.5 * m3.mad) END AS soft_percentage_mad_lower_bound,
-       s3.med + 3.5 * m3.mad AS soft_percentage_mad_upper_bound,
-       COALESCE(CAST(src."soft_percentage" AS DOUBLE) < (CASE WHEN (s3.med - 3.5 * m3.mad) IS NULL OR (s3.med - 3.5 * m3.mad) < 0 THEN 0.0 ELSE (s3.med - 3.5 * m3.mad) END) OR CAST(src."soft_percentage" AS DOUBLE) > (s3.med + 3.5 * m3.mad), false) AS soft_percentage_mad_anomaly,
-       src."boxes",
-       CASE WHEN (s4.q1 - 1.5 * (s4.q3 - s4.q1)) IS NULL OR (s4.q1 - 1.5 * (s4.q3 - s4.q1)) < 0 THEN 0.0 ELSE (s4.q1 - 1.5 * (s4.q3 - s4.q1)) END AS boxes_iqr_lower_bound,
-       s4.q3 + 1.5 * (s4.q3 - s4.q1) AS boxes_iqr_upper_bound,
-       COALESCE(CAST(src."boxes" AS DOUBLE) < (CASE WHEN (s4.q1 - 1.5 * (s4.q3 - s4.q1)) IS NULL OR (s4.q1 - 1.5 * (s4.q3 - s4.q1)) < 0 THEN 0.0 ELSE (s4.q1 - 1.5 * (s4.q3 - s4.q1)) END) OR CAST(src."boxes" AS DOUBLE) > (s4.q3 + 1.5 * (s4.q3 - s4.q1)), false) AS boxes_iqr_anomaly,
-       CASE WHEN (s4.med - 3.5 * m4.mad) IS NULL OR (s4.med - 3.5 * m4.mad) < 0 THEN 0.0 ELSE (s4.med - 3.5 * m4.mad) END AS boxes_mad_lower_bound,
-       s4.med + 3.5 * m4.mad AS boxes_mad_upper_bound,
-       COALESCE(CAST(src."boxes" AS DOUBLE) < (CASE WHEN (s4.med - 3.5 * m4.mad) IS NULL OR (s4.med - 3.5 * m4.mad) < 0 THEN 0.0 ELSE (s4.med - 3.5 * m4.mad) END) OR CAST(src."boxes" AS DOUBLE) > (s4.med + 3.5 * m4.mad), false) AS boxes_mad_anomaly,
-       src."antibiotic_test",
-       CASE WHEN (s5.q1 - 1.5 * (s5.q3 - s5.q1)) IS NULL OR (s5.q1 - 1.5 * (s5.q3 - s5.q1)) < 0 THEN 0.0 ELSE (s5.q1 - 1.5 * (s5.q3 - s5.q1)) END AS antibiotic_test_iqr_lower_bound,
-       s5.q3 + 1.5 * (s5.q3 - s5.q1) AS antibiotic_test_iqr_upper_bound,
-       COALESCE(CAST(src."antibiotic_test" AS DOUBLE) < (CASE WHEN (s5.q1 - 1.5 * (s5.q3 - s5.q1)) IS NULL OR (s5.q1 - 1.5 * (s5.q3 - s5.q1)) < 0 THEN 0.0 ELSE (s5.q1 - 1.5 * (s5.q3 - s5.q1)) END) OR CAST(src."antibiotic_test" AS DOUBLE) > (s5.q3 + 1.5 * (s5.q3 - s5.q1)), false) AS antibiotic_test_iqr_anomaly,
-       CASE WHEN (s5.med - 3.5 * m5.mad) IS NULL OR (s5.med - 3.5 * m5.mad) < 0 THEN 0.0 ELSE (s5.med - 3.5 * m5.mad) END AS antibiotic_test_mad_lower_bound,
-       s5.med + 3.5 * m5.mad AS antibiotic_test_mad_upper_bound,
-       COALESCE(CAST(src."antibiotic_test" AS DOUBLE) < (CASE WHEN (s5.med - 3.5 * m5.mad) IS NULL OR (s5.med - 3.5 * m5.mad) < 0 THEN 0.0 ELSE (s5.med - 3.5 * m5.mad) END) OR CAST(src."antibiotic_test" AS DOUBLE) > (s5.med + 3.5 * m5.mad), false) AS antibiotic_test_mad_anomaly,
-       src."fungus_percentage",
-       CASE WHEN (s6.q1 - 1.5 * (s6.q3 - s6.q1)) IS NULL OR (s6.q1 - 1.5 * (s6.q3 - s6.q1)) < 0 THEN 0.0 ELSE (s6.q1 - 1.5 * (s6.q3 - s6.q1)) END AS fungus_percentage_iqr_lower_bound,
-       s6.q3 + 1.5 * (s6.q3 - s6.q1) AS fungus_percentage_iqr_upper_bound,
-       COALESCE(CAST(src."fungus_percentage" AS DOUBLE) < (CASE WHEN (s6.q1 - 1.5 * (s6.q3 - s6.q1)) IS NULL OR (s6.q1 - 1.5 * (s6.q3 - s6.q1)) < 0 THEN 0.0 ELSE (s6.q1 - 1.5 * (s6.q3 - s6.q1)) END) OR CAST(src."fungus_percentage" AS DOUBLE) > (s6.q3 + 1.5 * (s6.q3 - s6.q1)), false) AS fungus_percentage_iqr_anomaly,
-       CASE WHEN (s6.med - 3.5 * m6.mad) IS NULL OR (s6.med - 3.5 * m6.mad) < 0 THEN 0.0 ELSE (s6.med - 3.5 * m6.mad) END AS fungus_percentage_mad_lower_bound,
-       s6.med + 3.5 * m6.mad AS fungus_percentage_mad_upper_bound,
-       COALESCE(CAST(src."fungus_percentage" AS DOUBLE) < (CASE WHEN (s6.med - 3.5 * m6.mad) IS NULL OR (s6.med - 3.5 * m6.mad) < 0 THEN 0.0 ELSE (s6.med - 3.5 * m6.mad) END) OR CAST(src."fungus_percentage" AS DOUBLE) > (s6.med + 3.5 * m6.mad), false) AS fungus_percentage_mad_anomaly
-FROM src, s0, m0, s1, m1, s2, m2, s3, m3, s4, m4, s5, m5, s6, m6
-) x
-UNION ALL
-SELECT 'grn_items' AS dataset, 'fungus_percentage' AS feature, 'iqr' AS strategy, COUNT(*) AS scored_rows, COUNT("fungus_percentage") AS present_rows, COUNT(*) FILTER (WHERE fungus_percentage_iqr_anomaly) AS flagged_rows, COUNT(*) FILTER (WHERE fungus_percentage_iqr_anomaly) / NULLIF(COUNT("fungus_percentage"), 0) AS flagged_share FROM (WITH src AS (SELECT * FROM grn_items),
-fit AS (SELECT * FROM src WHERE created_at > TIMESTAMP '2025-06-01 00:00:00'),
-s0 AS (SELECT quantile_cont(CAST("quantity" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("quantity" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("quantity" AS DOUBLE), 0.75) AS q3, AVG(CAST("quantity" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("quantity" AS DOUBLE)) AS sd FROM fit WHERE "quantity" IS NOT NULL),
-m0 AS (SELECT quantile_cont(abs(CAST(fit."quantity" AS DOUBLE) - s0.med), 0.5) AS mad FROM fit, s0 WHERE fit."quantity" IS NOT NULL),
-s1 AS (SELECT quantile_cont(CAST("count" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("count" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("count" AS DOUBLE), 0.75) AS q3, AVG(CAST("count" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("count" AS DOUBLE)) AS sd FROM fit WHERE "count" IS NOT NULL),
-m1 AS (SELECT quantile_cont(abs(CAST(fit."count" AS DOUBLE) - s1.med), 0.5) AS mad FROM fit, s1 WHERE fit."count" IS NOT NULL),
-s2 AS (SELECT quantile_cont(CAST("received_boxes" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("received_boxes" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("received_boxes" AS DOUBLE), 0.75) AS q3, AVG(CAST("received_boxes" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("received_boxes" AS DOUBLE)) AS sd FROM fit WHERE "received_boxes" IS NOT NULL),
-m2 AS (SELECT quantile_cont(abs(CAST(fit."received_boxes" AS DOUBLE) - s2.med), 0.5) AS mad FROM fit, s2 WHERE fit."received_boxes" IS NOT NULL),
-s3 AS (SELECT quantile_cont(CAST("soft_percentage" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("soft_percentage" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("soft_percentage" AS DOUBLE), 0.75) AS q3, AVG(CAST("soft_percentage" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("soft_percentage" AS DOUBLE)) AS sd FROM fit WHERE "soft_percentage" IS NOT NULL),
-m3 AS (SELECT quantile_cont(abs(CAST(fit."soft_percentage" AS DOUBLE) - s3.med), 0.5) AS mad FROM fit, s3 WHERE fit."soft_percentage" IS NOT NULL),
-s4 AS (SELECT quantile_cont(CAST("boxes" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("boxes" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("boxes" AS DOUBLE), 0.75) AS q3, AVG(CAST("boxes" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("boxes" AS DOUBLE)) AS sd FROM fit WHERE "boxes" IS NOT NULL),
-m4 AS (SELECT quantile_cont(abs(CAST(fit."boxes" AS DOUBLE) - s4.med), 0.5) AS mad FROM fit, s4 WHERE fit."boxes" IS NOT NULL),
-s5 AS (SELECT quantile_cont(CAST("antibiotic_test" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("antibiotic_test" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("antibiotic_test" AS DOUBLE), 0.75) AS q3, AVG(CAST("antibiotic_test" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("antibiotic_test" AS DOUBLE)) AS sd FROM fit WHERE "antibiotic_test" IS NOT NULL),
-m5 AS (SELECT quantile_cont(abs(CAST(fit."antibiotic_test" AS DOUBLE) - s5.med), 0.5) AS mad FROM fit, s5 WHERE fit."antibiotic_test" IS NOT NULL),
-s6 AS (SELECT quantile_cont(CAST("fungus_percentage" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("fungus_percentage" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("fungus_percentage" AS DOUBLE), 0.75) AS q3, AVG(CAST("fungus_percentage" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("fungus_percentage" AS DOUBLE)) AS sd FROM fit WHERE "fungus_percentage" IS NOT NULL),
-m6 AS (SELECT quantile_cont(abs(CAST(fit."fungus_percentage" AS DOUBLE) - s6.med), 0.5) AS mad FROM fit, s6 WHERE fit."fungus_percentage" IS NOT NULL)
-SELECT src."grn_item_id",
-       src."quantity",
-       CASE WHEN (s0.q1 - 1.5 * (s0.q3 - s0.q1)) IS NULL OR (s0.q1 - 1.5 * (s0.q3 - s0.q1)) < 0 THEN 0.0 ELSE (s0.q1 - 1.5 * (s0.q3 - s0.q1)) END AS quantity_iqr_lower_bound,
-       s0.q3 + 1.5 * (s0.q3 - s0.q1) AS quantity_iqr_upper_bound,
-       COALESCE(CAST(src."quantity" AS DOUBLE) < (CASE WHEN (s0.q1 - 1.5 * (s0.q3 - s0.q1)) IS NULL OR (s0.q1 - 1.5 * (s0.q3 - s0.q1)) < 0 THEN 0.0 ELSE (s0.q1 - 1.5 * (s0.q3 - s0.q1)) END) OR CAST(src."quantity" AS DOUBLE) > (s0.q3 + 1.5 * (s0.q3 - s0.q1)), false) AS quantity_iqr_anomaly,
-       CASE WHEN (s0.med - 3.5 * m0.mad) IS NULL OR (s0.med - 3.5 * m0.mad) < 0 THEN 0.0 ELSE (s0.med - 3.5 * m0.mad) END AS quantity_mad_lower_bound,
-       s0.med + 3.5 * m0.mad AS quantity_mad_upper_bound,
-       COALESCE(CAST(src."quantity" AS DOUBLE) < (CASE WHEN (s0.med - 3.5 * m0.mad) IS NULL OR (s0.med - 3.5 * m0.mad) < 0 THEN 0.0 ELSE (s0.med - 3.5 * m0.mad) END) OR CAST(src."quantity" AS DOUBLE) > (s0.med + 3.5 * m0.mad), false) AS quantity_mad_anomaly,
-       src."count",
-       CASE WHEN (s1.q1 - 1.5 * (s1.q3 - s1.q1)) IS NULL OR (s1.q1 - 1.5 * (s1.q3 - s1.q1)) < 0 THEN 0.0 ELSE (s1.q1 - 1.5 * (s1.q3 - s1.q1)) END AS count_iqr_lower_bound,
-       s1.q3 + 1.5 * (s1.q3 - s1.q1) AS count_iqr_upper_bound,
-       COALESCE(CAST(src."count" AS DOUBLE) < (CASE WHEN (s1.q1 - 1.5 * (s1.q3 - s1.q1)) IS NULL OR (s1.q1 - 1.5 * (s1.q3 - s1.q1)) < 0 THEN 0.0 ELSE (s1.q1 - 1.5 * (s1.q3 - s1.q1)) END) OR CAST(src."count" AS DOUBLE) > (s1.q3 + 1.5 * (s1.q3 - s1.q1)), false) AS count_iqr_anomaly,
-       CASE WHEN (s1.med - 3.5 * m1.mad) IS NULL OR (s1.med - 3.5 * m1.mad) < 0 THEN 0.0 ELSE (s1.med - 3.5 * m1.mad) END AS count_mad_lower_bound,
-       s1.med + 3.5 * m1.mad AS count_mad_upper_bound,
-       COALESCE(CAST(src."count" AS DOUBLE) < (CASE WHEN (s1.med - 3.5 * m1.mad) IS NULL OR (s1.med - 3.5 * m1.mad) < 0 THEN 0.0 ELSE (s1.med - 3.5 * m1.mad) END) OR CAST(src."count" AS DOUBLE) > (s1.med + 3.5 * m1.mad), false) AS count_mad_anomaly,
-       src."received_boxes",
-       CASE WHEN (s2.q1 - 1.5 * (s2.q3 - s2.q1)) IS NULL OR (s2.q1 - 1.5 * (s2.q3 - s2.q1)) < 0 THEN 0.0 ELSE (s2.q1 - 1.5 * (s2.q3 - s2.q1)) END AS received_boxes_iqr_lower_bound,
-       s2.q3 + 1.5 * (s2.q3 - s2.q1) AS received_boxes_iqr_upper_bound,
-       COALESCE(CAST(src."received_boxes" AS DOUBLE) < (CASE WHEN (s2.q1 - 1.5 * (s2.q3 - s2.q1)) IS NULL OR (s2.q1 - 1.5 * (s2.q3 - s2.q1)) < 0 THEN 0.0 ELSE (s2.q1 - 1.5 * (s2.q3 - s2.q1)) END) OR CAST(src."received_boxes" AS DOUBLE) > (s2.q3 + 1.5 * (s2.q3 - s2.q1)), false) AS received_boxes_iqr_anomaly,
-       CASE WHEN (s2.med - 3.5 * m2.mad) IS NULL OR (s2.med - 3.5 * m2.mad) < 0 THEN 0.0 ELSE (s2.med - 3.5 * m2.mad) END AS received_boxes_mad_lower_bound,
-       s2.med + 3.5 * m2.mad AS received_boxes_mad_upper_bound,
-       COALESCE(CAST(src."received_boxes" AS DOUBLE) < (CASE WHEN (s2.med - 3.5 * m2.mad) IS NULL OR (s2.med - 3.5 * m2.mad) < 0 THEN 0.0 ELSE (s2.med - 3.5 * m2.mad) END) OR CAST(src."received_boxes" AS DOUBLE) > (s2.med + 3.5 * m2.mad), false) AS received_boxes_mad_anomaly,
-       src."soft_percentage",
-       CASE WHEN (s3.q1 - 1.5 * (s3.q3 - s3.q1)) IS NULL OR (s3.q1 - 1.5 * (s3.q3 - s3.q1)) < 0 THEN 0.0 ELSE (s3.q1 - 1.5 * (s3.q3 - s3.q1)) END AS soft_percentage_iqr_lower_bound,
-       s3.q3 + 1.5 * (s3.q3 - s3.q1) AS soft_percentage_iqr_upper_bound,
-       COALESCE(CAST(src."soft_percentage" AS DOUBLE) < (CASE WHEN (s3.q1 - 1.5 * (s3.q3 - s3.q1)) IS NULL OR (s3.q1 - 1.5 * (s3.q3 - s3.q1)) < 0 THEN 0.0 ELSE (s3.q1 - 1.5 * (s3.q3 - s3.q1)) END) OR CAST(src."soft_percentage" AS DOUBLE) > (s3.q3 + 1.5 * (s3.q3 - s3.q1)), false) AS soft_percentage_iqr_anomaly,
-       CASE WHEN (s3.med - 3.5 * m3.mad) IS NULL OR (s3.med - 3.5 * m3.mad) < 0 THEN 0.0 ELSE (s3.med - 3.5 * m3.mad) END AS soft_percentage_mad_lower_bound,
-       s3.med + 3.5 * m3.mad AS soft_percentage_mad_upper_bound,
-       COALESCE(CAST(src."soft_percentage" AS DOUBLE) < (CASE WHEN (s3.med - 3.5 * m3.mad) IS NULL OR (s3.med - 3.5 * m3.mad) < 0 THEN 0.0 ELSE (s3.med - 3.5 * m3.mad) END) OR CAST(src."soft_percentage" AS DOUBLE) > (s3.med + 3.5 * m3.mad), false) AS soft_percentage_mad_anomaly,
-       src."boxes",
-       CASE WHEN (s4.q1 - 1.5 * (s4.q3 - s4.q1)) IS NULL OR (s4.q1 - 1.5 * (s4.q3 - s4.q1)) < 0 THEN 0.0 ELSE (s4.q1 - 1.5 * (s4.q3 - s4.q1)) END AS boxes_iqr_lower_bound,
-       s4.q3 + 1.5 * (s4.q3 - s4.q1) AS boxes_iqr_upper_bound,
-       COALESCE(CAST(src."boxes" AS DOUBLE) < (CASE WHEN (s4.q1 - 1.5 * (s4.q3 - s4.q1)) IS NULL OR (s4.q1 - 1.5 * (s4.q3 - s4.q1)) < 0 THEN 0.0 ELSE (s4.q1 - 1.5 * (s4.q3 - s4.q1)) END) OR CAST(src."boxes" AS DOUBLE) > (s4.q3 + 1.5 * (s4.q3 - s4.q1)), false) AS boxes_iqr_anomaly,
-       CASE WHEN (s4.med - 3.5 * m4.mad) IS NULL OR (s4.med - 3.5 * m4.mad) < 0 THEN 0.0 ELSE (s4.med - 3.5 * m4.mad) END AS boxes_mad_lower_bound,
-       s4.med + 3.5 * m4.mad AS boxes_mad_upper_bound,
-       COALESCE(CAST(src."boxes" AS DOUBLE) < (CASE WHEN (s4.med - 3.5 * m4.mad) IS NULL OR (s4.med - 3.5 * m4.mad) < 0 THEN 0.0 ELSE (s4.med - 3.5 * m4.mad) END) OR CAST(src."boxes" AS DOUBLE) > (s4.med + 3.5 * m4.mad), false) AS boxes_mad_anomaly,
-       src."antibiotic_test",
-       CASE WHEN (s5.q1 - 1.5 * (s5.q3 - s5.q1)) IS NULL OR (s5.q1 - 1.5 * (s5.q3 - s5.q1)) < 0 THEN 0.0 ELSE (s5.q1 - 1.5 * (s5.q3 - s5.q1)) END AS antibiotic_test_iqr_lower_bound,
-       s5.q3 + 1.5 * (s5.q3 - s5.q1) AS antibiotic_test_iqr_upper_bound,
-       COALESCE(CAST(src."antibiotic_test" AS DOUBLE) < (CASE WHEN (s5.q1 - 1.5 * (s5.q3 - s5.q1)) IS NULL OR (s5.q1 - 1.5 * (s5.q3 - s5.q1)) < 0 THEN 0.0 ELSE (s5.q1 - 1.5 * (s5.q3 - s5.q1)) END) OR CAST(src."antibiotic_test" AS DOUBLE) > (s5.q3 + 1.5 * (s5.q3 - s5.q1)), false) AS antibiotic_test_iqr_anomaly,
-       CASE WHEN (s5.med - 3.5 * m5.mad) IS NULL OR (s5.med - 3.5 * m5.mad) < 0 THEN 0.0 ELSE (s5.med - 3.5 * m5.mad) END AS antibiotic_test_mad_lower_bound,
-       s5.med + 3.5 * m5.mad AS antibiotic_test_mad_upper_bound,
-       COALESCE(CAST(src."antibiotic_test" AS DOUBLE) < (CASE WHEN (s5.med - 3.5 * m5.mad) IS NULL OR (s5.med - 3.5 * m5.mad) < 0 THEN 0.0 ELSE (s5.med - 3.5 * m5.mad) END) OR CAST(src."antibiotic_test" AS DOUBLE) > (s5.med + 3.5 * m5.mad), false) AS antibiotic_test_mad_anomaly,
-       src."fungus_percentage",
-       CASE WHEN (s6.q1 - 1.5 * (s6.q3 - s6.q1)) IS NULL OR (s6.q1 - 1.5 * (s6.q3 - s6.q1)) < 0 THEN 0.0 ELSE (s6.q1 - 1.5 * (s6.q3 - s6.q1)) END AS fungus_percentage_iqr_lower_bound,
-       s6.q3 + 1.5 * (s6.q3 - s6.q1) AS fungus_percentage_iqr_upper_bound,
-       COALESCE(CAST(src."fungus_percentage" AS DOUBLE) < (CASE WHEN (s6.q1 - 1.5 * (s6.q3 - s6.q1)) IS NULL OR (s6.q1 - 1.5 * (s6.q3 - s6.q1)) < 0 THEN 0.0 ELSE (s6.q1 - 1.5 * (s6.q3 - s6.q1)) END) OR CAST(src."fungus_percentage" AS DOUBLE) > (s6.q3 + 1.5 * (s6.q3 - s6.q1)), false) AS fungus_percentage_iqr_anomaly,
-       CASE WHEN (s6.med - 3.5 * m6.mad) IS NULL OR (s6.med - 3.5 * m6.mad) < 0 THEN 0.0 ELSE (s6.med - 3.5 * m6.mad) END AS fungus_percentage_mad_lower_bound,
-       s6.med + 3.5 * m6.mad AS fungus_percentage_mad_upper_bound,
-       COALESCE(CAST(src."fungus_percentage" AS DOUBLE) < (CASE WHEN (s6.med - 3.5 * m6.mad) IS NULL OR (s6.med - 3.5 * m6.mad) < 0 THEN 0.0 ELSE (s6.med - 3.5 * m6.mad) END) OR CAST(src."fungus_percentage" AS DOUBLE) > (s6.med + 3.5 * m6.mad), false) AS fungus_percentage_mad_anomaly
-FROM src, s0, m0, s1, m1, s2, m2, s3, m3, s4, m4, s5, m5, s6, m6
-) x
-UNION ALL
-SELECT 'grn_items' AS dataset, 'fungus_percentage' AS feature, 'mad' AS strategy, COUNT(*) AS scored_rows, COUNT("fungus_percentage") AS present_rows, COUNT(*) FILTER (WHERE fungus_percentage_mad_anomaly) AS flagged_rows, COUNT(*) FILTER (WHERE fungus_percentage_mad_anomaly) / NULLIF(COUNT("fungus_percentage"), 0) AS flagged_share FROM (WITH src AS (SELECT * FROM grn_items),
-fit AS (SELECT * FROM src WHERE created_at > TIMESTAMP '2025-06-01 00:00:00'),
-s0 AS (SELECT quantile_cont(CAST("quantity" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("quantity" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("quantity" AS DOUBLE), 0.75) AS q3, AVG(CAST("quantity" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("quantity" AS DOUBLE)) AS sd FROM fit WHERE "quantity" IS NOT NULL),
-m0 AS (SELECT quantile_cont(abs(CAST(fit."quantity" AS DOUBLE) - s0.med), 0.5) AS mad FROM fit, s0 WHERE fit."quantity" IS NOT NULL),
-s1 AS (SELECT quantile_cont(CAST("count" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("count" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("count" AS DOUBLE), 0.75) AS q3, AVG(CAST("count" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("count" AS DOUBLE)) AS sd FROM fit WHERE "count" IS NOT NULL),
-m1 AS (SELECT quantile_cont(abs(CAST(fit."count" AS DOUBLE) - s1.med), 0.5) AS mad FROM fit, s1 WHERE fit."count" IS NOT NULL),
-s2 AS (SELECT quantile_cont(CAST("received_boxes" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("received_boxes" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("received_boxes" AS DOUBLE), 0.75) AS q3, AVG(CAST("received_boxes" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("received_boxes" AS DOUBLE)) AS sd FROM fit WHERE "received_boxes" IS NOT NULL),
-m2 AS (SELECT quantile_cont(abs(CAST(fit."received_boxes" AS DOUBLE) - s2.med), 0.5) AS mad FROM fit, s2 WHERE fit."received_boxes" IS NOT NULL),
-s3 AS (SELECT quantile_cont(CAST("soft_percentage" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("soft_percentage" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("soft_percentage" AS DOUBLE), 0.75) AS q3, AVG(CAST("soft_percentage" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("soft_percentage" AS DOUBLE)) AS sd FROM fit WHERE "soft_percentage" IS NOT NULL),
-m3 AS (SELECT quantile_cont(abs(CAST(fit."soft_percentage" AS DOUBLE) - s3.med), 0.5) AS mad FROM fit, s3 WHERE fit."soft_percentage" IS NOT NULL),
-s4 AS (SELECT quantile_cont(CAST("boxes" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("boxes" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("boxes" AS DOUBLE), 0.75) AS q3, AVG(CAST("boxes" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("boxes" AS DOUBLE)) AS sd FROM fit WHERE "boxes" IS NOT NULL),
-m4 AS (SELECT quantile_cont(abs(CAST(fit."boxes" AS DOUBLE) - s4.med), 0.5) AS mad FROM fit, s4 WHERE fit."boxes" IS NOT NULL),
-s5 AS (SELECT quantile_cont(CAST("antibiotic_test" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("antibiotic_test" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("antibiotic_test" AS DOUBLE), 0.75) AS q3, AVG(CAST("antibiotic_test" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("antibiotic_test" AS DOUBLE)) AS sd FROM fit WHERE "antibiotic_test" IS NOT NULL),
-m5 AS (SELECT quantile_cont(abs(CAST(fit."antibiotic_test" AS DOUBLE) - s5.med), 0.5) AS mad FROM fit, s5 WHERE fit."antibiotic_test" IS NOT NULL),
-s6 AS (SELECT quantile_cont(CAST("fungus_percentage" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("fungus_percentage" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("fungus_percentage" AS DOUBLE), 0.75) AS q3, AVG(CAST("fungus_percentage" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("fungus_percentage" AS DOUBLE)) AS sd FROM fit WHERE "fungus_percentage" IS NOT NULL),
-m6 AS (SELECT quantile_cont(abs(CAST(fit."fungus_percentage" AS DOUBLE) - s6.med), 0.5) AS mad FROM fit, s6 WHERE fit."fungus_percentage" IS NOT NULL)
-SELECT src."grn_item_id",
-       src."quantity",
-       CASE WHEN (s0.q1 - 1.5 * (s0.q3 - s0.q1)) IS NULL OR (s0.q1 - 1.5 * (s0.q3 - s0.q1)) < 0 THEN 0.0 ELSE (s0.q1 - 1.5 * (s0.q3 - s0.q1)) END AS quantity_iqr_lower_bound,
-       s0.q3 + 1.5 * (s0.q3 - s0.q1) AS quantity_iqr_upper_bound,
-       COALESCE(CAST(src."quantity" AS DOUBLE) < (CASE WHEN (s0.q1 - 1.5 * (s0.q3 - s0.q1)) IS NULL OR (s0.q1 - 1.5 * (s0.q3 - s0.q1)) < 0 THEN 0.0 ELSE (s0.q1 - 1.5 * (s0.q3 - s0.q1)) END) OR CAST(src."quantity" AS DOUBLE) > (s0.q3 + 1.5 * (s0.q3 - s0.q1)), false) AS quantity_iqr_anomaly,
-       CASE WHEN (s0.med - 3.5 * m0.mad) IS NULL OR (s0.med - 3.5 * m0.mad) < 0 THEN 0.0 ELSE (s0.med - 3.5 * m0.mad) END AS quantity_mad_lower_bound,
-       s0.med + 3.5 * m0.mad AS quantity_mad_upper_bound,
-       COALESCE(CAST(src."quantity" AS DOUBLE) < (CASE WHEN (s0.med - 3.5 * m0.mad) IS NULL OR (s0.med - 3.5 * m0.mad) < 0 THEN 0.0 ELSE (s0.med - 3.5 * m0.mad) END) OR CAST(src."quantity" AS DOUBLE) > (s0.med + 3.5 * m0.mad), false) AS quantity_mad_anomaly,
-       src."count",
-       CASE WHEN (s1.q1 - 1.5 * (s1.q3 - s1.q1)) IS NULL OR (s1.q1 - 1.5 * (s1.q3 - s1.q1)) < 0 THEN 0.0 ELSE (s1.q1 - 1.5 * (s1.q3 - s1.q1)) END AS count_iqr_lower_bound,
-       s1.q3 + 1.5 * (s1.q3 - s1.q1) AS count_iqr_upper_bound,
-       COALESCE(CAST(src."count" AS DOUBLE) < (CASE WHEN (s1.q1 - 1.5 * (s1.q3 - s1.q1)) IS NULL OR (s1.q1 - 1.5 * (s1.q3 - s1.q1)) < 0 THEN 0.0 ELSE (s1.q1 - 1.5 * (s1.q3 - s1.q1)) END) OR CAST(src."count" AS DOUBLE) > (s1.q3 + 1.5 * (s1.q3 - s1.q1)), false) AS count_iqr_anomaly,
-       CASE WHEN (s1.med - 3.5 * m1.mad) IS NULL OR (s1.med - 3.5 * m1.mad) < 0 THEN 0.0 ELSE (s1.med - 3.5 * m1.mad) END AS count_mad_lower_bound,
-       s1.med + 3.5 * m1.mad AS count_mad_upper_bound,
-       COALESCE(CAST(src."count" AS DOUBLE) < (CASE WHEN (s1.med - 3.5 * m1.mad) IS NULL OR (s1.med - 3.5 * m1.mad) < 0 THEN 0.0 ELSE (s1.med - 3.5 * m1.mad) END) OR CAST(src."count" AS DOUBLE) > (s1.med + 3.5 * m1.mad), false) AS count_mad_anomaly,
-       src."received_boxes",
-       CASE WHEN (s2.q1 - 1.5 * (s2.q3 - s2.q1)) IS NULL OR (s2.q1 - 1.5 * (s2.q3 - s2.q1)) < 0 THEN 0.0 ELSE (s2.q1 - 1.5 * (s2.q3 - s2.q1)) END AS received_boxes_iqr_lower_bound,
-       s2.q3 + 1.5 * (s2.q3 - s2.q1) AS received_boxes_iqr_upper_bound,
-       COALESCE(CAST(src."received_boxes" AS DOUBLE) < (CASE WHEN (s2.q1 - 1.5 * (s2.q3 - s2.q1)) IS NULL OR (s2.q1 - 1.5 * (s2.q3 - s2.q1)) < 0 THEN 0.0 ELSE (s2.q1 - 1.5 * (s2.q3 - s2.q1)) END) OR CAST(src."received_boxes" AS DOUBLE) > (s2.q3 + 1.5 * (s2.q3 - s2.q1)), false) AS received_boxes_iqr_anomaly,
-       CASE WHEN (s2.med - 3.5 * m2.mad) IS NULL OR (s2.med - 3.5 * m2.mad) < 0 THEN 0.0 ELSE (s2.med - 3.5 * m2.mad) END AS received_boxes_mad_lower_bound,
-       s2.med + 3.5 * m2.mad AS received_boxes_mad_upper_bound,
-       COALESCE(CAST(src."received_boxes" AS DOUBLE) < (CASE WHEN (s2.med - 3.5 * m2.mad) IS NULL OR (s2.med - 3.5 * m2.mad) < 0 THEN 0.0 ELSE (s2.med - 3.5 * m2.mad) END) OR CAST(src."received_boxes" AS DOUBLE) > (s2.med + 3.5 * m2.mad), false) AS received_boxes_mad_anomaly,
-       src."soft_percentage",
-       CASE WHEN (s3.q1 - 1.5 * (s3.q3 - s3.q1)) IS NULL OR (s3.q1 - 1.5 * (s3.q3 - s3.q1)) < 0 THEN 0.0 ELSE (s3.q1 - 1.5 * (s3.q3 - s3.q1)) END AS soft_percentage_iqr_lower_bound,
-       s3.q3 + 1.5 * (s3.q3 - s3.q1) AS soft_percentage_iqr_upper_bound,
-       COALESCE(CAST(src."soft_percentage" AS DOUBLE) < (CASE WHEN (s3.q1 - 1.5 * (s3.q3 - s3.q1)) IS NULL OR (s3.q1 - 1.5 * (s3.q3 - s3.q1)) < 0 THEN 0.0 ELSE (s3.q1 - 1.5 * (s3.q3 - s3.q1)) END) OR CAST(src."soft_percentage" AS DOUBLE) > (s3.q3 + 1.5 * (s3.q3 - s3.q1)), false) AS soft_percentage_iqr_anomaly,
-       CASE WHEN (s3.med - 3.5 * m3.mad) IS NULL OR (s3.med - 3.5 * m3.mad) < 0 THEN 0.0 ELSE (s3.med - 3.5 * m3.mad) END AS soft_percentage_mad_lower_bound,
-       s3.med + 3.5 * m3.mad AS soft_percentage_mad_upper_bound,
-       COALESCE(CAST(src."soft_percentage" AS DOUBLE) < (CASE WHEN (s3.med - 3.5 * m3.mad) IS NULL OR (s3.med - 3.5 * m3.mad) < 0 THEN 0.0 ELSE (s3.med - 3.5 * m3.mad) END) OR CAST(src."soft_percentage" AS DOUBLE) > (s3.med + 3.5 * m3.mad), false) AS soft_percentage_mad_anomaly,
-       src."boxes",
-       CASE WHEN (s4.q1 - 1.5 * (s4.q3 - s4.q1)) IS NULL OR (s4.q1 - 1.5 * (s4.q3 - s4.q1)) < 0 THEN 0.0 ELSE (s4.q1 - 1.5 * (s4.q3 - s4.q1)) END AS boxes_iqr_lower_bound,
-       s4.q3 + 1.5 * (s4.q3 - s4.q1) AS boxes_iqr_upper_bound,
-       COALESCE(CAST(src."boxes" AS DOUBLE) < (CASE WHEN (s4.q1 - 1.5 * (s4.q3 - s4.q1)) IS NULL OR (s4.q1 - 1.5 * (s4.q3 - s4.q1)) < 0 THEN 0.0 ELSE (s4.q1 - 1.5 * (s4.q3 - s4.q1)) END) OR CAST(src."boxes" AS DOUBLE) > (s4.q3 + 1.5 * (s4.q3 - s4.q1)), false) AS boxes_iqr_anomaly,
-       CASE WHEN (s4.med - 3.5 * m4.mad) IS NULL OR (s4.med - 3.5 * m4.mad) < 0 THEN 0.0 ELSE (s4.med - 3.5 * m4.mad) END AS boxes_mad_lower_bound,
-       s4.med + 3.5 * m4.mad AS boxes_mad_upper_bound,
-       COALESCE(CAST(src."boxes" AS DOUBLE) < (CASE WHEN (s4.med - 3.5 * m4.mad) IS NULL OR (s4.med - 3.5 * m4.mad) < 0 THEN 0.0 ELSE (s4.med - 3.5 * m4.mad) END) OR CAST(src."boxes" AS DOUBLE) > (s4.med + 3.5 * m4.mad), false) AS boxes_mad_anomaly,
-       src."antibiotic_test",
-       CASE WHEN (s5.q1 - 1.5 * (s5.q3 - s5.q1)) IS NULL OR (s5.q1 - 1.5 * (s5.q3 - s5.q1)) < 0 THEN 0.0 ELSE (s5.q1 - 1.5 * (s5.q3 - s5.q1)) END AS antibiotic_test_iqr_lower_bound,
-       s5.q3 + 1.5 * (s5.q3 - s5.q1) AS antibiotic_test_iqr_upper_bound,
-       COALESCE(CAST(src."antibiotic_test" AS DOUBLE) < (CASE WHEN (s5.q1 - 1.5 * (s5.q3 - s5.q1)) IS NULL OR (s5.q1 - 1.5 * (s5.q3 - s5.q1)) < 0 THEN 0.0 ELSE (s5.q1 - 1.5 * (s5.q3 - s5.q1)) END) OR CAST(src."antibiotic_test" AS DOUBLE) > (s5.q3 + 1.5 * (s5.q3 - s5.q1)), false) AS antibiotic_test_iqr_anomaly,
-       CASE WHEN (s5.med - 3.5 * m5.mad) IS NULL OR (s5.med - 3.5 * m5.mad) < 0 THEN 0.0 ELSE (s5.med - 3.5 * m5.mad) END AS antibiotic_test_mad_lower_bound,
-       s5.med + 3.5 * m5.mad AS antibiotic_test_mad_upper_bound,
-       COALESCE(CAST(src."antibiotic_test" AS DOUBLE) < (CASE WHEN (s5.med - 3.5 * m5.mad) IS NULL OR (s5.med - 3.5 * m5.mad) < 0 THEN 0.0 ELSE (s5.med - 3.5 * m5.mad) END) OR CAST(src."antibiotic_test" AS DOUBLE) > (s5.med + 3.5 * m5.mad), false) AS antibiotic_test_mad_anomaly,
-       src."fungus_percentage",
-       CASE WHEN (s6.q1 - 1.5 * (s6.q3 - s6.q1)) IS NULL OR (s6.q1 - 1.5 * (s6.q3 - s6.q1)) < 0 THEN 0.0 ELSE (s6.q1 - 1.5 * (s6.q3 - s6.q1)) END AS fungus_percentage_iqr_lower_bound,
-       s6.q3 + 1.5 * (s6.q3 - s6.q1) AS fungus_percentage_iqr_upper_bound,
-       COALESCE(CAST(src."fungus_percentage" AS DOUBLE) < (CASE WHEN (s6.q1 - 1.5 * (s6.q3 - s6.q1)) IS NULL OR (s6.q1 - 1.5 * (s6.q3 - s6.q1)) < 0 THEN 0.0 ELSE (s6.q1 - 1.5 * (s6.q3 - s6.q1)) END) OR CAST(src."fungus_percentage" AS DOUBLE) > (s6.q3 + 1.5 * (s6.q3 - s6.q1)), false) AS fungus_percentage_iqr_anomaly,
-       CASE WHEN (s6.med - 3.5 * m6.mad) IS NULL OR (s6.med - 3.5 * m6.mad) < 0 THEN 0.0 ELSE (s6.med - 3.5 * m6.mad) END AS fungus_percentage_mad_lower_bound,
-       s6.med + 3.5 * m6.mad AS fungus_percentage_mad_upper_bound,
-       COALESCE(CAST(src."fungus_percentage" AS DOUBLE) < (CASE WHEN (s6.med - 3.5 * m6.mad) IS NULL OR (s6.med - 3.5 * m6.mad) < 0 THEN 0.0 ELSE (s6.med - 3.5 * m6.mad) END) OR CAST(src."fungus_percentage" AS DOUBLE) > (s6.med + 3.5 * m6.mad), false) AS fungus_percentage_mad_anomaly
-FROM src, s0, m0, s1, m1, s2, m2, s3, m3, s4, m4, s5, m5, s6, m6
-) x
-UNION ALL
-SELECT 'pp_grading' AS dataset, 'crate_weight' AS feature, 'iqr' AS strategy, COUNT(*) AS scored_rows, COUNT("crate_weight") AS present_rows, COUNT(*) FILTER (WHERE crate_weight_iqr_anomaly) AS flagged_rows, COUNT(*) FILTER (WHERE crate_weight_iqr_anomaly) / NULLIF(COUNT("crate_weight"), 0) AS flagged_share FROM (WITH src AS (SELECT * FROM pp_grading),
-fit AS (SELECT * FROM src WHERE created_at > TIMESTAMP '2025-06-01 00:00:00'),
-s0 AS (SELECT quantile_cont(CAST("crate_weight" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("crate_weight" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("crate_weight" AS DOUBLE), 0.75) AS q3, AVG(CAST("crate_weight" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("crate_weight" AS DOUBLE)) AS sd FROM fit WHERE "crate_weight" IS NOT NULL),
-m0 AS (SELECT quantile_cont(abs(CAST(fit."crate_weight" AS DOUBLE) - s0.med), 0.5) AS mad FROM fit, s0 WHERE fit."crate_weight" IS NOT NULL)
-SELECT src."session_id",
-       src."crate_weight",
-       CASE WHEN (s0.q1 - 1.5 * (s0.q3 - s0.q1)) IS NULL OR (s0.q1 - 1.5 * (s0.q3 - s0.q1)) < 0 THEN 0.0 ELSE (s0.q1 - 1.5 * (s0.q3 - s0.q1)) END AS crate_weight_iqr_lower_bound,
-       s0.q3 + 1.5 * (s0.q3 - s0.q1) AS crate_weight_iqr_upper_bound,
-       COALESCE(CAST(src."crate_weight" AS DOUBLE) < (CASE WHEN (s0.q1 - 1.5 * (s0.q3 - s0.q1)) IS NULL OR (s0.q1 - 1.5 * (s0.q3 - s0.q1)) < 0 THEN 0.0 ELSE (s0.q1 - 1.5 * (s0.q3 - s0.q1)) END) OR CAST(src."crate_weight" AS DOUBLE) > (s0.q3 + 1.5 * (s0.q3 - s0.q1)), false) AS crate_weight_iqr_anomaly,
-       CASE WHEN (s0.med - 3.5 * m0.mad) IS NULL OR (s0.med - 3.5 * m0.mad) < 0 THEN 0.0 ELSE (s0.med - 3.5 * m0.mad) END AS crate_weight_mad_lower_bound,
-       s0.med + 3.5 * m0.mad AS crate_weight_mad_upper_bound,
-       COALESCE(CAST(src."crate_weight" AS DOUBLE) < (CASE WHEN (s0.med - 3.5 * m0.mad) IS NULL OR (s0.med - 3.5 * m0.mad) < 0 THEN 0.0 ELSE (s0.med - 3.5 * m0.mad) END) OR CAST(src."crate_weight" AS DOUBLE) > (s0.med + 3.5 * m0.mad), false) AS crate_weight_mad_anomaly
-FROM src, s0, m0
-) x
-UNION ALL
-SELECT 'pp_grading' AS dataset, 'crate_weight' AS feature, 'mad' AS strategy, COUNT(*) AS scored_rows, COUNT("crate_weight") AS present_rows, COUNT(*) FILTER (WHERE crate_weight_mad_anomaly) AS flagged_rows, COUNT(*) FILTER (WHERE crate_weight_mad_anomaly) / NULLIF(COUNT("crate_weight"), 0) AS flagged_share FROM (WITH src AS (SELECT * FROM pp_grading),
-fit AS (SELECT * FROM src WHERE created_at > TIMESTAMP '2025-06-01 00:00:00'),
-s0 AS (SELECT quantile_cont(CAST("crate_weight" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("crate_weight" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("crate_weight" AS DOUBLE), 0.75) AS q3, AVG(CAST("crate_weight" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("crate_weight" AS DOUBLE)) AS sd FROM fit WHERE "crate_weight" IS NOT NULL),
-m0 AS (SELECT quantile_cont(abs(CAST(fit."crate_weight" AS DOUBLE) - s0.med), 0.5) AS mad FROM fit, s0 WHERE fit."crate_weight" IS NOT NULL)
-SELECT src."session_id",
-       src."crate_weight",
-       CASE WHEN (s0.q1 - 1.5 * (s0.q3 - s0.q1)) IS NULL OR (s0.q1 - 1.5 * (s0.q3 - s0.q1)) < 0 THEN 0.0 ELSE (s0.q1 - 1.5 * (s0.q3 - s0.q1)) END AS crate_weight_iqr_lower_bound,
-       s0.q3 + 1.5 * (s0.q3 - s0.q1) AS crate_weight_iqr_upper_bound,
-       COALESCE(CAST(src."crate_weight" AS DOUBLE) < (CASE WHEN (s0.q1 - 1.5 * (s0.q3 - s0.q1)) IS NULL OR (s0.q1 - 1.5 * (s0.q3 - s0.q1)) < 0 THEN 0.0 ELSE (s0.q1 - 1.5 * (s0.q3 - s0.q1)) END) OR CAST(src."crate_weight" AS DOUBLE) > (s0.q3 + 1.5 * (s0.q3 - s0.q1)), false) AS crate_weight_iqr_anomaly,
-       CASE WHEN (s0.med - 3.5 * m0.mad) IS NULL OR (s0.med - 3.5 * m0.mad) < 0 THEN 0.0 ELSE (s0.med - 3.5 * m0.mad) END AS crate_weight_mad_lower_bound,
-       s0.med + 3.5 * m0.mad AS crate_weight_mad_upper_bound,
-       COALESCE(CAST(src."crate_weight" AS DOUBLE) < (CASE WHEN (s0.med - 3.5 * m0.mad) IS NULL OR (s0.med - 3.5 * m0.mad) < 0 THEN 0.0 ELSE (s0.med - 3.5 * m0.mad) END) OR CAST(src."crate_weight" AS DOUBLE) > (s0.med + 3.5 * m0.mad), false) AS crate_weight_mad_anomaly
-FROM src, s0, m0
-) x
-UNION ALL
-SELECT 'pp_grading_readings' AS dataset, 'count' AS feature, 'iqr' AS strategy, COUNT(*) AS scored_rows, COUNT("count") AS present_rows, COUNT(*) FILTER (WHERE count_iqr_anomaly) AS flagged_rows, COUNT(*) FILTER (WHERE count_iqr_anomaly) / NULLIF(COUNT("count"), 0) AS flagged_share FROM (WITH src AS (SELECT * FROM pp_grading_readings),
-fit AS (SELECT * FROM src WHERE created_at > TIMESTAMP '2025-06-01 00:00:00'),
-s0 AS (SELECT quantile_cont(CAST("count" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("count" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("count" AS DOUBLE), 0.75) AS q3, AVG(CAST("count" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("count" AS DOUBLE)) AS sd FROM fit WHERE "count" IS NOT NULL),
-m0 AS (SELECT quantile_cont(abs(CAST(fit."count" AS DOUBLE) - s0.med), 0.5) AS mad FROM fit, s0 WHERE fit."count" IS NOT NULL),
-s1 AS (SELECT quantile_cont(CAST("weight" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("weight" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("weight" AS DOUBLE), 0.75) AS q3, AVG(CAST("weight" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("weight" AS DOUBLE)) AS sd FROM fit WHERE "weight" IS NOT NULL),
-m1 AS (SELECT quantile_cont(abs(CAST(fit."weight" AS DOUBLE) - s1.med), 0.5) AS mad FROM fit, s1 WHERE fit."weight" IS NOT NULL),
-s2 AS (SELECT quantile_cont(CAST("crates" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("crates" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("crates" AS DOUBLE), 0.75) AS q3, AVG(CAST("crates" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("crates" AS DOUBLE)) AS sd FROM fit WHERE "crates" IS NOT NULL),
-m2 AS (SELECT quantile_cont(abs(CAST(fit."crates" AS DOUBLE) - s2.med), 0.5) AS mad FROM fit, s2 WHERE fit."crates" IS NOT NULL)
-SELECT src."session_id",
-       src."sequence_number",
-       src."count",
-       CASE WHEN (s0.q1 - 1.5 * (s0.q3 - s0.q1)) IS NULL OR (s0.q1 - 1.5 * (s0.q3 - s0.q1)) < 0 THEN 0.0 ELSE (s0.q1 - 1.5 * (s0.q3 - s0.q1)) END AS count_iqr_lower_bound,
-       s0.q3 + 1.5 * (s0.q3 - s0.q1) AS count_iqr_upper_bound,
-       COALESCE(CAST(src."count" AS DOUBLE) < (CASE WHEN (s0.q1 - 1.5 * (s0.q3 - s0.q1)) IS NULL OR (s0.q1 - 1.5 * (s0.q3 - s0.q1)) < 0 THEN 0.0 ELSE (s0.q1 - 1.5 * (s0.q3 - s0.q1)) END) OR CAST(src."count" AS DOUBLE) > (s0.q3 + 1.5 * (s0.q3 - s0.q1)), false) AS count_iqr_anomaly,
-       CASE WHEN (s0.med - 3.5 * m0.mad) IS NULL OR (s0.med - 3.5 * m0.mad) < 0 THEN 0.0 ELSE (s0.med - 3.5 * m0.mad) END AS count_mad_lower_bound,
-       s0.med + 3.5 * m0.mad AS count_mad_upper_bound,
-       COALESCE(CAST(src."count" AS DOUBLE) < (CASE WHEN (s0.med - 3.5 * m0.mad) IS NULL OR (s0.med - 3.5 * m0.mad) < 0 THEN 0.0 ELSE (s0.med - 3.5 * m0.mad) END) OR CAST(src."count" AS DOUBLE) > (s0.med + 3.5 * m0.mad), false) AS count_mad_anomaly,
-       src."weight",
-       CASE WHEN (s1.q1 - 1.5 * (s1.q3 - s1.q1)) IS NULL OR (s1.q1 - 1.5 * (s1.q3 - s1.q1)) < 0 THEN 0.0 ELSE (s1.q1 - 1.5 * (s1.q3 - s1.q1)) END AS weight_iqr_lower_bound,
-       s1.q3 + 1.5 * (s1.q3 - s1.q1) AS weight_iqr_upper_bound,
-       COALESCE(CAST(src."weight" AS DOUBLE) < (CASE WHEN (s1.q1 - 1.5 * (s1.q3 - s1.q1)) IS NULL OR (s1.q1 - 1.5 * (s1.q3 - s1.q1)) < 0 THEN 0.0 ELSE (s1.q1 - 1.5 * (s1.q3 - s1.q1)) END) OR CAST(src."weight" AS DOUBLE) > (s1.q3 + 1.5 * (s1.q3 - s1.q1)), false) AS weight_iqr_anomaly,
-       CASE WHEN (s1.med - 3.5 * m1.mad) IS NULL OR (s1.med - 3.5 * m1.mad) < 0 THEN 0.0 ELSE (s1.med - 3.5 * m1.mad) END AS weight_mad_lower_bound,
-       s1.med + 3.5 * m1.mad AS weight_mad_upper_bound,
-       COALESCE(CAST(src."weight" AS DOUBLE) < (CASE WHEN (s1.med - 3.5 * m1.mad) IS NULL OR (s1.med - 3.5 * m1.mad) < 0 THEN 0.0 ELSE (s1.med - 3.5 * m1.mad) END) OR CAST(src."weight" AS DOUBLE) > (s1.med + 3.5 * m1.mad), false) AS weight_mad_anomaly,
-       src."crates",
-       CASE WHEN (s2.q1 - 1.5 * (s2.q3 - s2.q1)) IS NULL OR (s2.q1 - 1.5 * (s2.q3 - s2.q1)) < 0 THEN 0.0 ELSE (s2.q1 - 1.5 * (s2.q3 - s2.q1)) END AS crates_iqr_lower_bound,
-       s2.q3 + 1.5 * (s2.q3 - s2.q1) AS crates_iqr_upper_bound,
-       COALESCE(CAST(src."crates" AS DOUBLE) < (CASE WHEN (s2.q1 - 1.5 * (s2.q3 - s2.q1)) IS NULL OR (s2.q1 - 1.5 * (s2.q3 - s2.q1)) < 0 THEN 0.0 ELSE (s2.q1 - 1.5 * (s2.q3 - s2.q1)) END) OR CAST(src."crates" AS DOUBLE) > (s2.q3 + 1.5 * (s2.q3 - s2.q1)), false) AS crates_iqr_anomaly,
-       CASE WHEN (s2.mean - 3.0 * s2.sd) IS NULL OR (s2.mean - 3.0 * s2.sd) < 0 THEN 0.0 ELSE (s2.mean - 3.0 * s2.sd) END AS crates_z_score_lower_bound,
-       s2.mean + 3.0 * s2.sd AS crates_z_score_upper_bound,
-       COALESCE(CAST(src."crates" AS DOUBLE) < (CASE WHEN (s2.mean - 3.0 * s2.sd) IS NULL OR (s2.mean - 3.0 * s2.sd) < 0 THEN 0.0 ELSE (s2.mean - 3.0 * s2.sd) END) OR CAST(src."crates" AS DOUBLE) > (s2.mean + 3.0 * s2.sd), false) AS crates_z_score_anomaly
-FROM src, s0, m0, s1, m1, s2, m2
-) x
-UNION ALL
-SELECT 'pp_grading_readings' AS dataset, 'count' AS feature, 'mad' AS strategy, COUNT(*) AS scored_rows, COUNT("count") AS present_rows, COUNT(*) FILTER (WHERE count_mad_anomaly) AS flagged_rows, COUNT(*) FILTER (WHERE count_mad_anomaly) / NULLIF(COUNT("count"), 0) AS flagged_share FROM (WITH src AS (SELECT * FROM pp_grading_readings),
-fit AS (SELECT * FROM src WHERE created_at > TIMESTAMP '2025-06-01 00:00:00'),
-s0 AS (SELECT quantile_cont(CAST("count" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("count" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("count" AS DOUBLE), 0.75) AS q3, AVG(CAST("count" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("count" AS DOUBLE)) AS sd FROM fit WHERE "count" IS NOT NULL),
-m0 AS (SELECT quantile_cont(abs(CAST(fit."count" AS DOUBLE) - s0.med), 0.5) AS mad FROM fit, s0 WHERE fit."count" IS NOT NULL),
-s1 AS (SELECT quantile_cont(CAST("weight" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("weight" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("weight" AS DOUBLE), 0.75) AS q3, AVG(CAST("weight" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("weight" AS DOUBLE)) AS sd FROM fit WHERE "weight" IS NOT NULL),
-m1 AS (SELECT quantile_cont(abs(CAST(fit."weight" AS DOUBLE) - s1.med), 0.5) AS mad FROM fit, s1 WHERE fit."weight" IS NOT NULL),
-s2 AS (SELECT quantile_cont(CAST("crates" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("crates" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("crates" AS DOUBLE), 0.75) AS q3, AVG(CAST("crates" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("crates" AS DOUBLE)) AS sd FROM fit WHERE "crates" IS NOT NULL),
-m2 AS (SELECT quantile_cont(abs(CAST(fit."crates" AS DOUBLE) - s2.med), 0.5) AS mad FROM fit, s2 WHERE fit."crates" IS NOT NULL)
-SELECT src."session_id",
-       src."sequence_number",
-       src."count",
-       CASE WHEN (s0.q1 - 1.5 * (s0.q3 - s0.q1)) IS NULL OR (s0.q1 - 1.5 * (s0.q3 - s0.q1)) < 0 THEN 0.0 ELSE (s0.q1 - 1.5 * (s0.q3 - s0.q1)) END AS count_iqr_lower_bound,
-       s0.q3 + 1.5 * (s0.q3 - s0.q1) AS count_iqr_upper_bound,
-       COALESCE(CAST(src."count" AS DOUBLE) < (CASE WHEN (s0.q1 - 1.5 * (s0.q3 - s0.q1)) IS NULL OR (s0.q1 - 1.5 * (s0.q3 - s0.q1)) < 0 THEN 0.0 ELSE (s0.q1 - 1.5 * (s0.q3 - s0.q1)) END) OR CAST(src."count" AS DOUBLE) > (s0.q3 + 1.5 * (s0.q3 - s0.q1)), false) AS count_iqr_anomaly,
-       CASE WHEN (s0.med - 3.5 * m0.mad) IS NULL OR (s0.med - 3.5 * m0.mad) < 0 THEN 0.0 ELSE (s0.med - 3.5 * m0.mad) END AS count_mad_lower_bound,
-       s0.med + 3.5 * m0.mad AS count_mad_upper_bound,
-       COALESCE(CAST(src."count" AS DOUBLE) < (CASE WHEN (s0.med - 3.5 * m0.mad) IS NULL OR (s0.med - 3.5 * m0.mad) < 0 THEN 0.0 ELSE (s0.med - 3.5 * m0.mad) END) OR CAST(src."count" AS DOUBLE) > (s0.med + 3.5 * m0.mad), false) AS count_mad_anomaly,
-       src."weight",
-       CASE WHEN (s1.q1 - 1.5 * (s1.q3 - s1.q1)) IS NULL OR (s1.q1 - 1.5 * (s1.q3 - s1.q1)) < 0 THEN 0.0 ELSE (s1.q1 - 1.5 * (s1.q3 - s1.q1)) END AS weight_iqr_lower_bound,
-       s1.q3 + 1.5 * (s1.q3 - s1.q1) AS weight_iqr_upper_bound,
-       COALESCE(CAST(src."weight" AS DOUBLE) < (CASE WHEN (s1.q1 - 1.5 * (s1.q3 - s1.q1)) IS NULL OR (s1.q1 - 1.5 * (s1.q3 - s1.q1)) < 0 THEN 0.0 ELSE (s1.q1 - 1.5 * (s1.q3 - s1.q1)) END) OR CAST(src."weight" AS DOUBLE) > (s1.q3 + 1.5 * (s1.q3 - s1.q1)), false) AS weight_iqr_anomaly,
-       CASE WHEN (s1.med - 3.5 * m1.mad) IS NULL OR (s1.med - 3.5 * m1.mad) < 0 THEN 0.0 ELSE (s1.med - 3.5 * m1.mad) END AS weight_mad_lower_bound,
-       s1.med + 3.5 * m1.mad AS weight_mad_upper_bound,
-       COALESCE(CAST(src."weight" AS DOUBLE) < (CASE WHEN (s1.med - 3.5 * m1.mad) IS NULL OR (s1.med - 3.5 * m1.mad) < 0 THEN 0.0 ELSE (s1.med - 3.5 * m1.mad) END) OR CAST(src."weight" AS DOUBLE) > (s1.med + 3.5 * m1.mad), false) AS weight_mad_anomaly,
-       src."crates",
-       CASE WHEN (s2.q1 - 1.5 * (s2.q3 - s2.q1)) IS NULL OR (s2.q1 - 1.5 * (s2.q3 - s2.q1)) < 0 THEN 0.0 ELSE (s2.q1 - 1.5 * (s2.q3 - s2.q1)) END AS crates_iqr_lower_bound,
-       s2.q3 + 1.5 * (s2.q3 - s2.q1) AS crates_iqr_upper_bound,
-       COALESCE(CAST(src."crates" AS DOUBLE) < (CASE WHEN (s2.q1 - 1.5 * (s2.q3 - s2.q1)) IS NULL OR (s2.q1 - 1.5 * (s2.q3 - s2.q1)) < 0 THEN 0.0 ELSE (s2.q1 - 1.5 * (s2.q3 - s2.q1)) END) OR CAST(src."crates" AS DOUBLE) > (s2.q3 + 1.5 * (s2.q3 - s2.q1)), false) AS crates_iqr_anomaly,
-       CASE WHEN (s2.mean - 3.0 * s2.sd) IS NULL OR (s2.mean - 3.0 * s2.sd) < 0 THEN 0.0 ELSE (s2.mean - 3.0 * s2.sd) END AS crates_z_score_lower_bound,
-       s2.mean + 3.0 * s2.sd AS crates_z_score_upper_bound,
-       COALESCE(CAST(src."crates" AS DOUBLE) < (CASE WHEN (s2.mean - 3.0 * s2.sd) IS NULL OR (s2.mean - 3.0 * s2.sd) < 0 THEN 0.0 ELSE (s2.mean - 3.0 * s2.sd) END) OR CAST(src."crates" AS DOUBLE) > (s2.mean + 3.0 * s2.sd), false) AS crates_z_score_anomaly
-FROM src, s0, m0, s1, m1, s2, m2
-) x
-UNION ALL
-SELECT 'pp_grading_readings' AS dataset, 'weight' AS feature, 'iqr' AS strategy, COUNT(*) AS scored_rows, COUNT("weight") AS present_rows, COUNT(*) FILTER (WHERE weight_iqr_anomaly) AS flagged_rows, COUNT(*) FILTER (WHERE weight_iqr_anomaly) / NULLIF(COUNT("weight"), 0) AS flagged_share FROM (WITH src AS (SELECT * FROM pp_grading_readings),
-fit AS (SELECT * FROM src WHERE created_at > TIMESTAMP '2025-06-01 00:00:00'),
-s0 AS (SELECT quantile_cont(CAST("count" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("count" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("count" AS DOUBLE), 0.75) AS q3, AVG(CAST("count" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("count" AS DOUBLE)) AS sd FROM fit WHERE "count" IS NOT NULL),
-m0 AS (SELECT quantile_cont(abs(CAST(fit."count" AS DOUBLE) - s0.med), 0.5) AS mad FROM fit, s0 WHERE fit."count" IS NOT NULL),
-s1 AS (SELECT quantile_cont(CAST("weight" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("weight" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("weight" AS DOUBLE), 0.75) AS q3, AVG(CAST("weight" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("weight" AS DOUBLE)) AS sd FROM fit WHERE "weight" IS NOT NULL),
-m1 AS (SELECT quantile_cont(abs(CAST(fit."weight" AS DOUBLE) - s1.med), 0.5) AS mad FROM fit, s1 WHERE fit."weight" IS NOT NULL),
-s2 AS (SELECT quantile_cont(CAST("crates" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("crates" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("crates" AS DOUBLE), 0.75) AS q3, AVG(CAST("crates" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("crates" AS DOUBLE)) AS sd FROM fit WHERE "crates" IS NOT NULL),
-m2 AS (SELECT quantile_cont(abs(CAST(fit."crates" AS DOUBLE) - s2.med), 0.5) AS mad FROM fit, s2 WHERE fit."crates" IS NOT NULL)
-SELECT src."session_id",
-       src."sequence_number",
-       src."count",
-       CASE WHEN (s0.q1 - 1.5 * (s0.q3 - s0.q1)) IS NULL OR (s0.q1 - 1.5 * (s0.q3 - s0.q1)) < 0 THEN 0.0 ELSE (s0.q1 - 1.5 * (s0.q3 - s0.q1)) END AS count_iqr_lower_bound,
-       s0.q3 + 1.5 * (s0.q3 - s0.q1) AS count_iqr_upper_bound,
-       COALESCE(CAST(src."count" AS DOUBLE) < (CASE WHEN (s0.q1 - 1.5 * (s0.q3 - s0.q1)) IS NULL OR (s0.q1 - 1.5 * (s0.q3 - s0.q1)) < 0 THEN 0.0 ELSE (s0.q1 - 1.5 * (s0.q3 - s0.q1)) END) OR CAST(src."count" AS DOUBLE) > (s0.q3 + 1.5 * (s0.q3 - s0.q1)), false) AS count_iqr_anomaly,
-       CASE WHEN (s0.med - 3.5 * m0.mad) IS NULL OR (s0.med - 3.5 * m0.mad) < 0 THEN 0.0 ELSE (s0.med - 3.5 * m0.mad) END AS count_mad_lower_bound,
-       s0.med + 3.5 * m0.mad AS count_mad_upper_bound,
-       COALESCE(CAST(src."count" AS DOUBLE) < (CASE WHEN (s0.med - 3.5 * m0.mad) IS NULL OR (s0.med - 3.5 * m0.mad) < 0 THEN 0.0 ELSE (s0.med - 3.5 * m0.mad) END) OR CAST(src."count" AS DOUBLE) > (s0.med + 3.5 * m0.mad), false) AS count_mad_anomaly,
-       src."weight",
-       CASE WHEN (s1.q1 - 1.5 * (s1.q3 - s1.q1)) IS NULL OR (s1.q1 - 1.5 * (s1.q3 - s1.q1)) < 0 THEN 0.0 ELSE (s1.q1 - 1.5 * (s1.q3 - s1.q1)) END AS weight_iqr_lower_bound,
-       s1.q3 + 1.5 * (s1.q3 - s1.q1) AS weight_iqr_upper_bound,
-       COALESCE(CAST(src."weight" AS DOUBLE) < (CASE WHEN (s1.q1 - 1.5 * (s1.q3 - s1.q1)) IS NULL OR (s1.q1 - 1.5 * (s1.q3 - s1.q1)) < 0 THEN 0.0 ELSE (s1.q1 - 1.5 * (s1.q3 - s1.q1)) END) OR CAST(src."weight" AS DOUBLE) > (s1.q3 + 1.5 * (s1.q3 - s1.q1)), false) AS weight_iqr_anomaly,
-       CASE WHEN (s1.med - 3.5 * m1.mad) IS NULL OR (s1.med - 3.5 * m1.mad) < 0 THEN 0.0 ELSE (s1.med - 3.5 * m1.mad) END AS weight_mad_lower_bound,
-       s1.med + 3.5 * m1.mad AS weight_mad_upper_bound,
-       COALESCE(CAST(src."weight" AS DOUBLE) < (CASE WHEN (s1.med - 3.5 * m1.mad) IS NULL OR (s1.med - 3.5 * m1.mad) < 0 THEN 0.0 ELSE (s1.med - 3.5 * m1.mad) END) OR CAST(src."weight" AS DOUBLE) > (s1.med + 3.5 * m1.mad), false) AS weight_mad_anomaly,
-       src."crates",
-       CASE WHEN (s2.q1 - 1.5 * (s2.q3 - s2.q1)) IS NULL OR (s2.q1 - 1.5 * (s2.q3 - s2.q1)) < 0 THEN 0.0 ELSE (s2.q1 - 1.5 * (s2.q3 - s2.q1)) END AS crates_iqr_lower_bound,
-       s2.q3 + 1.5 * (s2.q3 - s2.q1) AS crates_iqr_upper_bound,
-       COALESCE(CAST(src."crates" AS DOUBLE) < (CASE WHEN (s2.q1 - 1.5 * (s2.q3 - s2.q1)) IS NULL OR (s2.q1 - 1.5 * (s2.q3 - s2.q1)) < 0 THEN 0.0 ELSE (s2.q1 - 1.5 * (s2.q3 - s2.q1)) END) OR CAST(src."crates" AS DOUBLE) > (s2.q3 + 1.5 * (s2.q3 - s2.q1)), false) AS crates_iqr_anomaly,
-       CASE WHEN (s2.mean - 3.0 * s2.sd) IS NULL OR (s2.mean - 3.0 * s2.sd) < 0 THEN 0.0 ELSE (s2.mean - 3.0 * s2.sd) END AS crates_z_score_lower_bound,
-       s2.mean + 3.0 * s2.sd AS crates_z_score_upper_bound,
-       COALESCE(CAST(src."crates" AS DOUBLE) < (CASE WHEN (s2.mean - 3.0 * s2.sd) IS NULL OR (s2.mean - 3.0 * s2.sd) < 0 THEN 0.0 ELSE (s2.mean - 3.0 * s2.sd) END) OR CAST(src."crates" AS DOUBLE) > (s2.mean + 3.0 * s2.sd), false) AS crates_z_score_anomaly
-FROM src, s0, m0, s1, m1, s2, m2
-) x
-UNION ALL
-SELECT 'pp_grading_readings' AS dataset, 'weight' AS feature, 'mad' AS strategy, COUNT(*) AS scored_rows, COUNT("weight") AS present_rows, COUNT(*) FILTER (WHERE weight_mad_anomaly) AS flagged_rows, COUNT(*) FILTER (WHERE weight_mad_anomaly) / NULLIF(COUNT("weight"), 0) AS flagged_share FROM (WITH src AS (SELECT * FROM pp_grading_readings),
-fit AS (SELECT * FROM src WHERE created_at > TIMESTAMP '2025-06-01 00:00:00'),
-s0 AS (SELECT quantile_cont(CAST("count" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("count" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("count" AS DOUBLE), 0.75) AS q3, AVG(CAST("count" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("count" AS DOUBLE)) AS sd FROM fit WHERE "count" IS NOT NULL),
-m0 AS (SELECT quantile_cont(abs(CAST(fit."count" AS DOUBLE) - s0.med), 0.5) AS mad FROM fit, s0 WHERE fit."count" IS NOT NULL),
-s1 AS (SELECT quantile_cont(CAST("weight" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("weight" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("weight" AS DOUBLE), 0.75) AS q3, AVG(CAST("weight" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("weight" AS DOUBLE)) AS sd FROM fit WHERE "weight" IS NOT NULL),
-m1 AS (SELECT quantile_cont(abs(CAST(fit."weight" AS DOUBLE) - s1.med), 0.5) AS mad FROM fit, s1 WHERE fit."weight" IS NOT NULL),
-s2 AS (SELECT quantile_cont(CAST("crates" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("crates" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("crates" AS DOUBLE), 0.75) AS q3, AVG(CAST("crates" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("crates" AS DOUBLE)) AS sd FROM fit WHERE "crates" IS NOT NULL),
-m2 AS (SELECT quantile_cont(abs(CAST(fit."crates" AS DOUBLE) - s2.med), 0.5) AS mad FROM fit, s2 WHERE fit."crates" IS NOT NULL)
-SELECT src."session_id",
-       src."sequence_number",
-       src."count",
-       CASE WHEN (s0.q1 - 1.5 * (s0.q3 - s0.q1)) IS NULL OR (s0.q1 - 1.5 * (s0.q3 - s0.q1)) < 0 THEN 0.0 ELSE (s0.q1 - 1.5 * (s0.q3 - s0.q1)) END AS count_iqr_lower_bound,
-       s0.q3 + 1.5 * (s0.q3 - s0.q1) AS count_iqr_upper_bound,
-       COALESCE(CAST(src."count" AS DOUBLE) < (CASE WHEN (s0.q1 - 1.5 * (s0.q3 - s0.q1)) IS NULL OR (s0.q1 - 1.5 * (s0.q3 - s0.q1)) < 0 THEN 0.0 ELSE (s0.q1 - 1.5 * (s0.q3 - s0.q1)) END) OR CAST(src."count" AS DOUBLE) > (s0.q3 + 1.5 * (s0.q3 - s0.q1)), false) AS count_iqr_anomaly,
-       CASE WHEN (s0.med - 3.5 * m0.mad) IS NULL OR (s0.med - 3.5 * m0.mad) < 0 THEN 0.0 ELSE (s0.med - 3.5 * m0.mad) END AS count_mad_lower_bound,
-       s0.med + 3.5 * m0.mad AS count_mad_upper_bound,
-       COALESCE(CAST(src."count" AS DOUBLE) < (CASE WHEN (s0.med - 3.5 * m0.mad) IS NULL OR (s0.med - 3.5 * m0.mad) < 0 THEN 0.0 ELSE (s0.med - 3.5 * m0.mad) END) OR CAST(src."count" AS DOUBLE) > (s0.med + 3.5 * m0.mad), false) AS count_mad_anomaly,
-       src."weight",
-       CASE WHEN (s1.q1 - 1.5 * (s1.q3 - s1.q1)) IS NULL OR (s1.q1 - 1.5 * (s1.q3 - s1.q1)) < 0 THEN 0.0 ELSE (s1.q1 - 1.5 * (s1.q3 - s1.q1)) END AS weight_iqr_lower_bound,
-       s1.q3 + 1.5 * (s1.q3 - s1.q1) AS weight_iqr_upper_bound,
-       COALESCE(CAST(src."weight" AS DOUBLE) < (CASE WHEN (s1.q1 - 1.5 * (s1.q3 - s1.q1)) IS NULL OR (s1.q1 - 1.5 * (s1.q3 - s1.q1)) < 0 THEN 0.0 ELSE (s1.q1 - 1.5 * (s1.q3 - s1.q1)) END) OR CAST(src."weight" AS DOUBLE) > (s1.q3 + 1.5 * (s1.q3 - s1.q1)), false) AS weight_iqr_anomaly,
-       CASE WHEN (s1.med - 3.5 * m1.mad) IS NULL OR (s1.med - 3.5 * m1.mad) < 0 THEN 0.0 ELSE (s1.med - 3.5 * m1.mad) END AS weight_mad_lower_bound,
-       s1.med + 3.5 * m1.mad AS weight_mad_upper_bound,
-       COALESCE(CAST(src."weight" AS DOUBLE) < (CASE WHEN (s1.med - 3.5 * m1.mad) IS NULL OR (s1.med - 3.5 * m1.mad) < 0 THEN 0.0 ELSE (s1.med - 3.5 * m1.mad) END) OR CAST(src."weight" AS DOUBLE) > (s1.med + 3.5 * m1.mad), false) AS weight_mad_anomaly,
-       src."crates",
-       CASE WHEN (s2.q1 - 1.5 * (s2.q3 - s2.q1)) IS NULL OR (s2.q1 - 1.5 * (s2.q3 - s2.q1)) < 0 THEN 0.0 ELSE (s2.q1 - 1.5 * (s2.q3 - s2.q1)) END AS crates_iqr_lower_bound,
-       s2.q3 + 1.5 * (s2.q3 - s2.q1) AS crates_iqr_upper_bound,
-       COALESCE(CAST(src."crates" AS DOUBLE) < (CASE WHEN (s2.q1 - 1.5 * (s2.q3 - s2.q1)) IS NULL OR (s2.q1 - 1.5 * (s2.q3 - s2.q1)) < 0 THEN 0.0 ELSE (s2.q1 - 1.5 * (s2.q3 - s2.q1)) END) OR CAST(src."crates" AS DOUBLE) > (s2.q3 + 1.5 * (s2.q3 - s2.q1)), false) AS crates_iqr_anomaly,
-       CASE WHEN (s2.mean - 3.0 * s2.sd) IS NULL OR (s2.mean - 3.0 * s2.sd) < 0 THEN 0.0 ELSE (s2.mean - 3.0 * s2.sd) END AS crates_z_score_lower_bound,
-       s2.mean + 3.0 * s2.sd AS crates_z_score_upper_bound,
-       COALESCE(CAST(src."crates" AS DOUBLE) < (CASE WHEN (s2.mean - 3.0 * s2.sd) IS NULL OR (s2.mean - 3.0 * s2.sd) < 0 THEN 0.0 ELSE (s2.mean - 3.0 * s2.sd) END) OR CAST(src."crates" AS DOUBLE) > (s2.mean + 3.0 * s2.sd), false) AS crates_z_score_anomaly
-FROM src, s0, m0, s1, m1, s2, m2
-) x
-UNION ALL
-SELECT 'pp_grading_readings' AS dataset, 'crates' AS feature, 'iqr' AS strategy, COUNT(*) AS scored_rows, COUNT("crates") AS present_rows, COUNT(*) FILTER (WHERE crates_iqr_anomaly) AS flagged_rows, COUNT(*) FILTER (WHERE crates_iqr_anomaly) / NULLIF(COUNT("crates"), 0) AS flagged_share FROM (WITH src AS (SELECT * FROM pp_grading_readings),
-fit AS (SELECT * FROM src WHERE created_at > TIMESTAMP '2025-06-01 00:00:00'),
-s0 AS (SELECT quantile_cont(CAST("count" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("count" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("count" AS DOUBLE), 0.75) AS q3, AVG(CAST("count" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("count" AS DOUBLE)) AS sd FROM fit WHERE "count" IS NOT NULL),
-m0 AS (SELECT quantile_cont(abs(CAST(fit."count" AS DOUBLE) - s0.med), 0.5) AS mad FROM fit, s0 WHERE fit."count" IS NOT NULL),
-s1 AS (SELECT quantile_cont(CAST("weight" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("weight" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("weight" AS DOUBLE), 0.75) AS q3, AVG(CAST("weight" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("weight" AS DOUBLE)) AS sd FROM fit WHERE "weight" IS NOT NULL),
-m1 AS (SELECT quantile_cont(abs(CAST(fit."weight" AS DOUBLE) - s1.med), 0.5) AS mad FROM fit, s1 WHERE fit."weight" IS NOT NULL),
-s2 AS (SELECT quantile_cont(CAST("crates" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("crates" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("crates" AS DOUBLE), 0.75) AS q3, AVG(CAST("crates" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("crates" AS DOUBLE)) AS sd FROM fit WHERE "crates" IS NOT NULL),
-m2 AS (SELECT quantile_cont(abs(CAST(fit."crates" AS DOUBLE) - s2.med), 0.5) AS mad FROM fit, s2 WHERE fit."crates" IS NOT NULL)
-SELECT src."session_id",
-       src."sequence_number",
-       src."count",
-       CASE WHEN (s0.q1 - 1.5 * (s0.q3 - s0.q1)) IS NULL OR (s0.q1 - 1.5 * (s0.q3 - s0.q1)) < 0 THEN 0.0 ELSE (s0.q1 - 1.5 * (s0.q3 - s0.q1)) END AS count_iqr_lower_bound,
-       s0.q3 + 1.5 * (s0.q3 - s0.q1) AS count_iqr_upper_bound,
-       COALESCE(CAST(src."count" AS DOUBLE) < (CASE WHEN (s0.q1 - 1.5 * (s0.q3 - s0.q1)) IS NULL OR (s0.q1 - 1.5 * (s0.q3 - s0.q1)) < 0 THEN 0.0 ELSE (s0.q1 - 1.5 * (s0.q3 - s0.q1)) END) OR CAST(src."count" AS DOUBLE) > (s0.q3 + 1.5 * (s0.q3 - s0.q1)), false) AS count_iqr_anomaly,
-       CASE WHEN (s0.med - 3.5 * m0.mad) IS NULL OR (s0.med - 3.5 * m0.mad) < 0 THEN 0.0 ELSE (s0.med - 3.5 * m0.mad) END AS count_mad_lower_bound,
-       s0.med + 3.5 * m0.mad AS count_mad_upper_bound,
-       COALESCE(CAST(src."count" AS DOUBLE) < (CASE WHEN (s0.med - 3.5 * m0.mad) IS NULL OR (s0.med - 3.5 * m0.mad) < 0 THEN 0.0 ELSE (s0.med - 3.5 * m0.mad) END) OR CAST(src."count" AS DOUBLE) > (s0.med + 3.5 * m0.mad), false) AS count_mad_anomaly,
-       src."weight",
-       CASE WHEN (s1.q1 - 1.5 * (s1.q3 - s1.q1)) IS NULL OR (s1.q1 - 1.5 * (s1.q3 - s1.q1)) < 0 THEN 0.0 ELSE (s1.q1 - 1.5 * (s1.q3 - s1.q1)) END AS weight_iqr_lower_bound,
-       s1.q3 + 1.5 * (s1.q3 - s1.q1) AS weight_iqr_upper_bound,
-       COALESCE(CAST(src."weight" AS DOUBLE) < (CASE WHEN (s1.q1 - 1.5 * (s1.q3 - s1.q1)) IS NULL OR (s1.q1 - 1.5 * (s1.q3 - s1.q1)) < 0 THEN 0.0 ELSE (s1.q1 - 1.5 * (s1.q3 - s1.q1)) END) OR CAST(src."weight" AS DOUBLE) > (s1.q3 + 1.5 * (s1.q3 - s1.q1)), false) AS weight_iqr_anomaly,
-       CASE WHEN (s1.med - 3.5 * m1.mad) IS NULL OR (s1.med - 3.5 * m1.mad) < 0 THEN 0.0 ELSE (s1.med - 3.5 * m1.mad) END AS weight_mad_lower_bound,
-       s1.med + 3.5 * m1.mad AS weight_mad_upper_bound,
-       COALESCE(CAST(src."weight" AS DOUBLE) < (CASE WHEN (s1.med - 3.5 * m1.mad) IS NULL OR (s1.med - 3.5 * m1.mad) < 0 THEN 0.0 ELSE (s1.med - 3.5 * m1.mad) END) OR CAST(src."weight" AS DOUBLE) > (s1.med + 3.5 * m1.mad), false) AS weight_mad_anomaly,
-       src."crates",
-       CASE WHEN (s2.q1 - 1.5 * (s2.q3 - s2.q1)) IS NULL OR (s2.q1 - 1.5 * (s2.q3 - s2.q1)) < 0 THEN 0.0 ELSE (s2.q1 - 1.5 * (s2.q3 - s2.q1)) END AS crates_iqr_lower_bound,
-       s2.q3 + 1.5 * (s2.q3 - s2.q1) AS crates_iqr_upper_bound,
-       COALESCE(CAST(src."crates" AS DOUBLE) < (CASE WHEN (s2.q1 - 1.5 * (s2.q3 - s2.q1)) IS NULL OR (s2.q1 - 1.5 * (s2.q3 - s2.q1)) < 0 THEN 0.0 ELSE (s2.q1 - 1.5 * (s2.q3 - s2.q1)) END) OR CAST(src."crates" AS DOUBLE) > (s2.q3 + 1.5 * (s2.q3 - s2.q1)), false) AS crates_iqr_anomaly,
-       CASE WHEN (s2.mean - 3.0 * s2.sd) IS NULL OR (s2.mean - 3.0 * s2.sd) < 0 THEN 0.0 ELSE (s2.mean - 3.0 * s2.sd) END AS crates_z_score_lower_bound,
-       s2.mean + 3.0 * s2.sd AS crates_z_score_upper_bound,
-       COALESCE(CAST(src."crates" AS DOUBLE) < (CASE WHEN (s2.mean - 3.0 * s2.sd) IS NULL OR (s2.mean - 3.0 * s2.sd) < 0 THEN 0.0 ELSE (s2.mean - 3.0 * s2.sd) END) OR CAST(src."crates" AS DOUBLE) > (s2.mean + 3.0 * s2.sd), false) AS crates_z_score_anomaly
-FROM src, s0, m0, s1, m1, s2, m2
-) x
-UNION ALL
-SELECT 'pp_grading_readings' AS dataset, 'crates' AS feature, 'z_score' AS strategy, COUNT(*) AS scored_rows, COUNT("crates") AS present_rows, COUNT(*) FILTER (WHERE crates_z_score_anomaly) AS flagged_rows, COUNT(*) FILTER (WHERE crates_z_score_anomaly) / NULLIF(COUNT("crates"), 0) AS flagged_share FROM (WITH src AS (SELECT * FROM pp_grading_readings),
-fit AS (SELECT * FROM src WHERE created_at > TIMESTAMP '2025-06-01 00:00:00'),
-s0 AS (SELECT quantile_cont(CAST("count" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("count" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("count" AS DOUBLE), 0.75) AS q3, AVG(CAST("count" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("count" AS DOUBLE)) AS sd FROM fit WHERE "count" IS NOT NULL),
-m0 AS (SELECT quantile_cont(abs(CAST(fit."count" AS DOUBLE) - s0.med), 0.5) AS mad FROM fit, s0 WHERE fit."count" IS NOT NULL),
-s1 AS (SELECT quantile_cont(CAST("weight" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("weight" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("weight" AS DOUBLE), 0.75) AS q3, AVG(CAST("weight" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("weight" AS DOUBLE)) AS sd FROM fit WHERE "weight" IS NOT NULL),
-m1 AS (SELECT quantile_cont(abs(CAST(fit."weight" AS DOUBLE) - s1.med), 0.5) AS mad FROM fit, s1 WHERE fit."weight" IS NOT NULL),
-s2 AS (SELECT quantile_cont(CAST("crates" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("crates" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("crates" AS DOUBLE), 0.75) AS q3, AVG(CAST("crates" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("crates" AS DOUBLE)) AS sd FROM fit WHERE "crates" IS NOT NULL),
-m2 AS (SELECT quantile_cont(abs(CAST(fit."crates" AS DOUBLE) - s2.med), 0.5) AS mad FROM fit, s2 WHERE fit."crates" IS NOT NULL)
-SELECT src."session_id",
-       src."sequence_number",
-       src."count",
-       CASE WHEN (s0.q1 - 1.5 * (s0.q3 - s0.q1)) IS NULL OR (s0.q1 - 1.5 * (s0.q3 - s0.q1)) < 0 THEN 0.0 ELSE (s0.q1 - 1.5 * (s0.q3 - s0.q1)) END AS count_iqr_lower_bound,
-       s0.q3 + 1.5 * (s0.q3 - s0.q1) AS count_iqr_upper_bound,
-       COALESCE(CAST(src."count" AS DOUBLE) < (CASE WHEN (s0.q1 - 1.5 * (s0.q3 - s0.q1)) IS NULL OR (s0.q1 - 1.5 * (s0.q3 - s0.q1)) < 0 THEN 0.0 ELSE (s0.q1 - 1.5 * (s0.q3 - s0.q1)) END) OR CAST(src."count" AS DOUBLE) > (s0.q3 + 1.5 * (s0.q3 - s0.q1)), false) AS count_iqr_anomaly,
-       CASE WHEN (s0.med - 3.5 * m0.mad) IS NULL OR (s0.med - 3.5 * m0.mad) < 0 THEN 0.0 ELSE (s0.med - 3.5 * m0.mad) END AS count_mad_lower_bound,
-       s0.med + 3.5 * m0.mad AS count_mad_upper_bound,
-       COALESCE(CAST(src."count" AS DOUBLE) < (CASE WHEN (s0.med - 3.5 * m0.mad) IS NULL OR (s0.med - 3.5 * m0.mad) < 0 THEN 0.0 ELSE (s0.med - 3.5 * m0.mad) END) OR CAST(src."count" AS DOUBLE) > (s0.med + 3.5 * m0.mad), false) AS count_mad_anomaly,
-       src."weight",
-       CASE WHEN (s1.q1 - 1.5 * (s1.q3 - s1.q1)) IS NULL OR (s1.q1 - 1.5 * (s1.q3 - s1.q1)) < 0 THEN 0.0 ELSE (s1.q1 - 1.5 * (s1.q3 - s1.q1)) END AS weight_iqr_lower_bound,
-       s1.q3 + 1.5 * (s1.q3 - s1.q1) AS weight_iqr_upper_bound,
-       COALESCE(CAST(src."weight" AS DOUBLE) < (CASE WHEN (s1.q1 - 1.5 * (s1.q3 - s1.q1)) IS NULL OR (s1.q1 - 1.5 * (s1.q3 - s1.q1)) < 0 THEN 0.0 ELSE (s1.q1 - 1.5 * (s1.q3 - s1.q1)) END) OR CAST(src."weight" AS DOUBLE) > (s1.q3 + 1.5 * (s1.q3 - s1.q1)), false) AS weight_iqr_anomaly,
-       CASE WHEN (s1.med - 3.5 * m1.mad) IS NULL OR (s1.med - 3.5 * m1.mad) < 0 THEN 0.0 ELSE (s1.med - 3.5 * m1.mad) END AS weight_mad_lower_bound,
-       s1.med + 3.5 * m1.mad AS weight_mad_upper_bound,
-       COALESCE(CAST(src."weight" AS DOUBLE) < (CASE WHEN (s1.med - 3.5 * m1.mad) IS NULL OR (s1.med - 3.5 * m1.mad) < 0 THEN 0.0 ELSE (s1.med - 3.5 * m1.mad) END) OR CAST(src."weight" AS DOUBLE) > (s1.med + 3.5 * m1.mad), false) AS weight_mad_anomaly,
-       src."crates",
-       CASE WHEN (s2.q1 - 1.5 * (s2.q3 - s2.q1)) IS NULL OR (s2.q1 - 1.5 * (s2.q3 - s2.q1)) < 0 THEN 0.0 ELSE (s2.q1 - 1.5 * (s2.q3 - s2.q1)) END AS crates_iqr_lower_bound,
-       s2.q3 + 1.5 * (s2.q3 - s2.q1) AS crates_iqr_upper_bound,
-       COALESCE(CAST(src."crates" AS DOUBLE) < (CASE WHEN (s2.q1 - 1.5 * (s2.q3 - s2.q1)) IS NULL OR (s2.q1 - 1.5 * (s2.q3 - s2.q1)) < 0 THEN 0.0 ELSE (s2.q1 - 1.5 * (s2.q3 - s2.q1)) END) OR CAST(src."crates" AS DOUBLE) > (s2.q3 + 1.5 * (s2.q3 - s2.q1)), false) AS crates_iqr_anomaly,
-       CASE WHEN (s2.mean - 3.0 * s2.sd) IS NULL OR (s2.mean - 3.0 * s2.sd) < 0 THEN 0.0 ELSE (s2.mean - 3.0 * s2.sd) END AS crates_z_score_lower_bound,
-       s2.mean + 3.0 * s2.sd AS crates_z_score_upper_bound,
-       COALESCE(CAST(src."crates" AS DOUBLE) < (CASE WHEN (s2.mean - 3.0 * s2.sd) IS NULL OR (s2.mean - 3.0 * s2.sd) < 0 THEN 0.0 ELSE (s2.mean - 3.0 * s2.sd) END) OR CAST(src."crates" AS DOUBLE) > (s2.mean + 3.0 * s2.sd), false) AS crates_z_score_anomaly
-FROM src, s0, m0, s1, m1, s2, m2
-) x
-UNION ALL
-SELECT 'pp_soaking_lot' AS dataset, 'count' AS feature, 'iqr' AS strategy, COUNT(*) AS scored_rows, COUNT("count") AS present_rows, COUNT(*) FILTER (WHERE count_iqr_anomaly) AS flagged_rows, COUNT(*) FILTER (WHERE count_iqr_anomaly) / NULLIF(COUNT("count"), 0) AS flagged_share FROM (WITH src AS (SELECT * FROM pp_soaking_lot),
-fit AS (SELECT * FROM src WHERE created_at > TIMESTAMP '2025-06-01 00:00:00'),
-s0 AS (SELECT quantile_cont(CAST("count" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("count" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("count" AS DOUBLE), 0.75) AS q3, AVG(CAST("count" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("count" AS DOUBLE)) AS sd FROM fit WHERE "count" IS NOT NULL),
-m0 AS (SELECT quantile_cont(abs(CAST(fit."count" AS DOUBLE) - s0.med), 0.5) AS mad FROM fit, s0 WHERE fit."count" IS NOT NULL)
-SELECT src."session_id",
-       src."lot_number",
-       src."count",
-       CASE WHEN (s0.q1 - 1.5 * (s0.q3 - s0.q1)) IS NULL OR (s0.q1 - 1.5 * (s0.q3 - s0.q1)) < 0 THEN 0.0 ELSE (s0.q1 - 1.5 * (s0.q3 - s0.q1)) END AS count_iqr_lower_bound,
-       s0.q3 + 1.5 * (s0.q3 - s0.q1) AS count_iqr_upper_bound,
-       COALESCE(CAST(src."count" AS DOUBLE) < (CASE WHEN (s0.q1 - 1.5 * (s0.q3 - s0.q1)) IS NULL OR (s0.q1 - 1.5 * (s0.q3 - s0.q1)) < 0 THEN 0.0 ELSE (s0.q1 - 1.5 * (s0.q3 - s0.q1)) END) OR CAST(src."count" AS DOUBLE) > (s0.q3 + 1.5 * (s0.q3 - s0.q1)), false) AS count_iqr_anomaly,
-       CASE WHEN (s0.med - 3.5 * m0.mad) IS NULL OR (s0.med - 3.5 * m0.mad) < 0 THEN 0.0 ELSE (s0.med - 3.5 * m0.mad) END AS count_mad_lower_bound,
-       s0.med + 3.5 * m0.mad AS count_mad_upper_bound,
-       COALESCE(CAST(src."count" AS DOUBLE) < (CASE WHEN (s0.med - 3.5 * m0.mad) IS NULL OR (s0.med - 3.5 * m0.mad) < 0 THEN 0.0 ELSE (s0.med - 3.5 * m0.mad) END) OR CAST(src."count" AS DOUBLE) > (s0.med + 3.5 * m0.mad), false) AS count_mad_anomaly
-FROM src, s0, m0
-) x
-UNION ALL
-SELECT 'pp_soaking_lot' AS dataset, 'count' AS feature, 'mad' AS strategy, COUNT(*) AS scored_rows, COUNT("count") AS present_rows, COUNT(*) FILTER (WHERE count_mad_anomaly) AS flagged_rows, COUNT(*) FILTER (WHERE count_mad_anomaly) / NULLIF(COUNT("count"), 0) AS flagged_share FROM (WITH src AS (SELECT * FROM pp_soaking_lot),
-fit AS (SELECT * FROM src WHERE created_at > TIMESTAMP '2025-06-01 00:00:00'),
-s0 AS (SELECT quantile_cont(CAST("count" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("count" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("count" AS DOUBLE), 0.75) AS q3, AVG(CAST("count" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("count" AS DOUBLE)) AS sd FROM fit WHERE "count" IS NOT NULL),
-m0 AS (SELECT quantile_cont(abs(CAST(fit."count" AS DOUBLE) - s0.med), 0.5) AS mad FROM fit, s0 WHERE fit."count" IS NOT NULL)
-SELECT src."session_id",
-       src."lot_number",
-       src."count",
-       CASE WHEN (s0.q1 - 1.5 * (s0.q3 - s0.q1)) IS NULL OR (s0.q1 - 1.5 * (s0.q3 - s0.q1)) < 0 THEN 0.0 ELSE (s0.q1 - 1.5 * (s0.q3 - s0.q1)) END AS count_iqr_lower_bound,
-       s0.q3 + 1.5 * (s0.q3 - s0.q1) AS count_iqr_upper_bound,
-       COALESCE(CAST(src."count" AS DOUBLE) < (CASE WHEN (s0.q1 - 1.5 * (s0.q3 - s0.q1)) IS NULL OR (s0.q1 - 1.5 * (s0.q3 - s0.q1)) < 0 THEN 0.0 ELSE (s0.q1 - 1.5 * (s0.q3 - s0.q1)) END) OR CAST(src."count" AS DOUBLE) > (s0.q3 + 1.5 * (s0.q3 - s0.q1)), false) AS count_iqr_anomaly,
-       CASE WHEN (s0.med - 3.5 * m0.mad) IS NULL OR (s0.med - 3.5 * m0.mad) < 0 THEN 0.0 ELSE (s0.med - 3.5 * m0.mad) END AS count_mad_lower_bound,
-       s0.med + 3.5 * m0.mad AS count_mad_upper_bound,
-       COALESCE(CAST(src."count" AS DOUBLE) < (CASE WHEN (s0.med - 3.5 * m0.mad) IS NULL OR (s0.med - 3.5 * m0.mad) < 0 THEN 0.0 ELSE (s0.med - 3.5 * m0.mad) END) OR CAST(src."count" AS DOUBLE) > (s0.med + 3.5 * m0.mad), false) AS count_mad_anomaly
-FROM src, s0, m0
-) x
-UNION ALL
-SELECT 'pp_soaking' AS dataset, 'soak_time' AS feature, 'iqr' AS strategy, COUNT(*) AS scored_rows, COUNT("soak_time") AS present_rows, COUNT(*) FILTER (WHERE soak_time_iqr_anomaly) AS flagged_rows, COUNT(*) FILTER (WHERE soak_time_iqr_anomaly) / NULLIF(COUNT("soak_time"), 0) AS flagged_share FROM (WITH src AS (SELECT *, (epoch_us(closed_at) - epoch_us(soak_started_at)) / 60000000.0 AS actual_soaking_time_in_minutes FROM pp_soaking),
-fit AS (SELECT * FROM src WHERE created_at > TIMESTAMP '2025-06-01 00:00:00'),
-s0 AS (SELECT quantile_cont(CAST("soak_time" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("soak_time" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("soak_time" AS DOUBLE), 0.75) AS q3, AVG(CAST("soak_time" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("soak_time" AS DOUBLE)) AS sd FROM fit WHERE "soak_time" IS NOT NULL),
-m0 AS (SELECT quantile_cont(abs(CAST(fit."soak_time" AS DOUBLE) - s0.med), 0.5) AS mad FROM fit, s0 WHERE fit."soak_time" IS NOT NULL),
-s1 AS (SELECT quantile_cont(CAST("crate_weight" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("crate_weight" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("crate_weight" AS DOUBLE), 0.75) AS q3, AVG(CAST("crate_weight" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("crate_weight" AS DOUBLE)) AS sd FROM fit WHERE "crate_weight" IS NOT NULL),
-m1 AS (SELECT quantile_cont(abs(CAST(fit."crate_weight" AS DOUBLE) - s1.med), 0.5) AS mad FROM fit, s1 WHERE fit."crate_weight" IS NOT NULL),
-s2 AS (SELECT quantile_cont(CAST("soakin_count" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("soakin_count" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("soakin_count" AS DOUBLE), 0.75) AS q3, AVG(CAST("soakin_count" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("soakin_count" AS DOUBLE)) AS sd FROM fit WHERE "soakin_count" IS NOT NULL),
-m2 AS (SELECT quantile_cont(abs(CAST(fit."soakin_count" AS DOUBLE) - s2.med), 0.5) AS mad FROM fit, s2 WHERE fit."soakin_count" IS NOT NULL),
-s3 AS (SELECT quantile_cont(CAST("actual_soaking_time_in_minutes" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("actual_soaking_time_in_minutes" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("actual_soaking_time_in_minutes" AS DOUBLE), 0.75) AS q3, AVG(CAST("actual_soaking_time_in_minutes" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("actual_soaking_time_in_minutes" AS DOUBLE)) AS sd FROM fit WHERE "actual_soaking_time_in_minutes" IS NOT NULL),
-m3 AS (SELECT quantile_cont(abs(CAST(fit."actual_soaking_time_in_minutes" AS DOUBLE) - s3.med), 0.5) AS mad FROM fit, s3 WHERE fit."actual_soaking_time_in_minutes" IS NOT NULL)
-SELECT src."session_id",
-       src."soak_time",
-       CASE WHEN (s0.q1 - 1.5 * (s0.q3 - s0.q1)) IS NULL OR (s0.q1 - 1.5 * (s0.q3 - s0.q1)) < 0 THEN 0.0 ELSE (s0.q1 - 1.5 * (s0.q3 - s0.q1)) END AS soak_time_iqr_lower_bound,
-       s0.q3 + 1.5 * (s0.q3 - s0.q1) AS soak_time_iqr_upper_bound,
-       COALESCE(CAST(src."soak_time" AS DOUBLE) < (CASE WHEN (s0.q1 - 1.5 * (s0.q3 - s0.q1)) IS NULL OR (s0.q1 - 1.5 * (s0.q3 - s0.q1)) < 0 THEN 0.0 ELSE (s0.q1 - 1.5 * (s0.q3 - s0.q1)) END) OR CAST(src."soak_time" AS DOUBLE) > (s0.q3 + 1.5 * (s0.q3 - s0.q1)), false) AS soak_time_iqr_anomaly,
-       CASE WHEN (s0.med - 3.5 * m0.mad) IS NULL OR (s0.med - 3.5 * m0.mad) < 0 THEN 0.0 ELSE (s0.med - 3.5 * m0.mad) END AS soak_time_mad_lower_bound,
-       s0.med + 3.5 * m0.mad AS soak_time_mad_upper_bound,
-       COALESCE(CAST(src."soak_time" AS DOUBLE) < (CASE WHEN (s0.med - 3.5 * m0.mad) IS NULL OR (s0.med - 3.5 * m0.mad) < 0 THEN 0.0 ELSE (s0.med - 3.5 * m0.mad) END) OR CAST(src."soak_time" AS DOUBLE) > (s0.med + 3.5 * m0.mad), false) AS soak_time_mad_anomaly,
-       src."crate_weight",
-       CASE WHEN (s1.q1 - 1.5 * (s1.q3 - s1.q1)) IS NULL OR (s1.q1 - 1.5 * (s1.q3 - s1.q1)) < 0 THEN 0.0 ELSE (s1.q1 - 1.5 * (s1.q3 - s1.q1)) END AS crate_weight_iqr_lower_bound,
-       s1.q3 + 1.5 * (s1.q3 - s1.q1) AS crate_weight_iqr_upper_bound,
-       COALESCE(CAST(src."crate_weight" AS DOUBLE) < (CASE WHEN (s1.q1 - 1.5 * (s1.q3 - s1.q1)) IS NULL OR (s1.q1 - 1.5 * (s1.q3 - s1.q1)) < 0 THEN 0.0 ELSE (s1.q1 - 1.5 * (s1.q3 - s1.q1)) END) OR CAST(src."crate_weight" AS DOUBLE) > (s1.q3 + 1.5 * (s1.q3 - s1.q1)), false) AS crate_weight_iqr_anomaly,
-       CASE WHEN (s1.med - 3.5 * m1.mad) IS NULL OR (s1.med - 3.5 * m1.mad) < 0 THEN 0.0 ELSE (s1.med - 3.5 * m1.mad) END AS crate_weight_mad_lower_bound,
-       s1.med + 3.5 * m1.mad AS crate_weight_mad_upper_bound,
-       COALESCE(CAST(src."crate_weight" AS DOUBLE) < (CASE WHEN (s1.med - 3.5 * m1.mad) IS NULL OR (s1.med - 3.5 * m1.mad) < 0 THEN 0.0 ELSE (s1.med - 3.5 * m1.mad) END) OR CAST(src."crate_weight" AS DOUBLE) > (s1.med + 3.5 * m1.mad), false) AS crate_weight_mad_anomaly,
-       src."soakin_count",
-       CASE WHEN (s2.q1 - 1.5 * (s2.q3 - s2.q1)) IS NULL OR (s2.q1 - 1.5 * (s2.q3 - s2.q1)) < 0 THEN 0.0 ELSE (s2.q1 - 1.5 * (s2.q3 - s2.q1)) END AS soakin_count_iqr_lower_bound,
-       s2.q3 + 1.5 * (s2.q3 - s2.q1) AS soakin_count_iqr_upper_bound,
-       COALESCE(CAST(src."soakin_count" AS DOUBLE) < (CASE WHEN (s2.q1 - 1.5 * (s2.q3 - s2.q1)) IS NULL OR (s2.q1 - 1.5 * (s2.q3 - s2.q1)) < 0 THEN 0.0 ELSE (s2.q1 - 1.5 * (s2.q3 - s2.q1)) END) OR CAST(src."soakin_count" AS DOUBLE) > (s2.q3 + 1.5 * (s2.q3 - s2.q1)), false) AS soakin_count_iqr_anomaly,
-       CASE WHEN (s2.med - 3.5 * m2.mad) IS NULL OR (s2.med - 3.5 * m2.mad) < 0 THEN 0.0 ELSE (s2.med - 3.5 * m2.mad) END AS soakin_count_mad_lower_bound,
-       s2.med + 3.5 * m2.mad AS soakin_count_mad_upper_bound,
-       COALESCE(CAST(src."soakin_count" AS DOUBLE) < (CASE WHEN (s2.med - 3.5 * m2.mad) IS NULL OR (s2.med - 3.5 * m2.mad) < 0 THEN 0.0 ELSE (s2.med - 3.5 * m2.mad) END) OR CAST(src."soakin_count" AS DOUBLE) > (s2.med + 3.5 * m2.mad), false) AS soakin_count_mad_anomaly,
-       src."actual_soaking_time_in_minutes",
-       CASE WHEN (s3.q1 - 1.5 * (s3.q3 - s3.q1)) IS NULL OR (s3.q1 - 1.5 * (s3.q3 - s3.q1)) < 0 THEN 0.0 ELSE (s3.q1 - 1.5 * (s3.q3 - s3.q1)) END AS actual_soaking_time_in_minutes_iqr_lower_bound,
-       s3.q3 + 1.5 * (s3.q3 - s3.q1) AS actual_soaking_time_in_minutes_iqr_upper_bound,
-       COALESCE(CAST(src."actual_soaking_time_in_minutes" AS DOUBLE) < (CASE WHEN (s3.q1 - 1.5 * (s3.q3 - s3.q1)) IS NULL OR (s3.q1 - 1.5 * (s3.q3 - s3.q1)) < 0 THEN 0.0 ELSE (s3.q1 - 1.5 * (s3.q3 - s3.q1)) END) OR CAST(src."actual_soaking_time_in_minutes" AS DOUBLE) > (s3.q3 + 1.5 * (s3.q3 - s3.q1)), false) AS actual_soaking_time_in_minutes_iqr_anomaly,
-       CASE WHEN (s3.med - 3.5 * m3.mad) IS NULL OR (s3.med - 3.5 * m3.mad) < 0 THEN 0.0 ELSE (s3.med - 3.5 * m3.mad) END AS actual_soaking_time_in_minutes_mad_lower_bound,
-       s3.med + 3.5 * m3.mad AS actual_soaking_time_in_minutes_mad_upper_bound,
-       COALESCE(CAST(src."actual_soaking_time_in_minutes" AS DOUBLE) < (CASE WHEN (s3.med - 3.5 * m3.mad) IS NULL OR (s3.med - 3.5 * m3.mad) < 0 THEN 0.0 ELSE (s3.med - 3.5 * m3.mad) END) OR CAST(src."actual_soaking_time_in_minutes" AS DOUBLE) > (s3.med + 3.5 * m3.mad), false) AS actual_soaking_time_in_minutes_mad_anomaly
-FROM src, s0, m0, s1, m1, s2, m2, s3, m3
-) x
-UNION ALL
-SELECT 'pp_soaking' AS dataset, 'soak_time' AS feature, 'mad' AS strategy, COUNT(*) AS scored_rows, COUNT("soak_time") AS present_rows, COUNT(*) FILTER (WHERE soak_time_mad_anomaly) AS flagged_rows, COUNT(*) FILTER (WHERE soak_time_mad_anomaly) / NULLIF(COUNT("soak_time"), 0) AS flagged_share FROM (WITH src AS (SELECT *, (epoch_us(closed_at) - epoch_us(soak_started_at)) / 60000000.0 AS actual_soaking_time_in_minutes FROM pp_soaking),
-fit AS (SELECT * FROM src WHERE created_at > TIMESTAMP '2025-06-01 00:00:00'),
-s0 AS (SELECT quantile_cont(CAST("soak_time" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("soak_time" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("soak_time" AS DOUBLE), 0.75) AS q3, AVG(CAST("soak_time" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("soak_time" AS DOUBLE)) AS sd FROM fit WHERE "soak_time" IS NOT NULL),
-m0 AS (SELECT quantile_cont(abs(CAST(fit."soak_time" AS DOUBLE) - s0.med), 0.5) AS mad FROM fit, s0 WHERE fit."soak_time" IS NOT NULL),
-s1 AS (SELECT quantile_cont(CAST("crate_weight" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("crate_weight" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("crate_weight" AS DOUBLE), 0.75) AS q3, AVG(CAST("crate_weight" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("crate_weight" AS DOUBLE)) AS sd FROM fit WHERE "crate_weight" IS NOT NULL),
-m1 AS (SELECT quantile_cont(abs(CAST(fit."crate_weight" AS DOUBLE) - s1.med), 0.5) AS mad FROM fit, s1 WHERE fit."crate_weight" IS NOT NULL),
-s2 AS (SELECT quantile_cont(CAST("soakin_count" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("soakin_count" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("soakin_count" AS DOUBLE), 0.75) AS q3, AVG(CAST("soakin_count" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("soakin_count" AS DOUBLE)) AS sd FROM fit WHERE "soakin_count" IS NOT NULL),
-m2 AS (SELECT quantile_cont(abs(CAST(fit."soakin_count" AS DOUBLE) - s2.med), 0.5) AS mad FROM fit, s2 WHERE fit."soakin_count" IS NOT NULL),
-s3 AS (SELECT quantile_cont(CAST("actual_soaking_time_in_minutes" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("actual_soaking_time_in_minutes" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("actual_soaking_time_in_minutes" AS DOUBLE), 0.75) AS q3, AVG(CAST("actual_soaking_time_in_minutes" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("actual_soaking_time_in_minutes" AS DOUBLE)) AS sd FROM fit WHERE "actual_soaking_time_in_minutes" IS NOT NULL),
-m3 AS (SELECT quantile_cont(abs(CAST(fit."actual_soaking_time_in_minutes" AS DOUBLE) - s3.med), 0.5) AS mad FROM fit, s3 WHERE fit."actual_soaking_time_in_minutes" IS NOT NULL)
-SELECT src."session_id",
-       src."soak_time",
-       CASE WHEN (s0.q1 - 1.5 * (s0.q3 - s0.q1)) IS NULL OR (s0.q1 - 1.5 * (s0.q3 - s0.q1)) < 0 THEN 0.0 ELSE (s0.q1 - 1.5 * (s0.q3 - s0.q1)) END AS soak_time_iqr_lower_bound,
-       s0.q3 + 1.5 * (s0.q3 - s0.q1) AS soak_time_iqr_upper_bound,
-       COALESCE(CAST(src."soak_time" AS DOUBLE) < (CASE WHEN (s0.q1 - 1.5 * (s0.q3 - s0.q1)) IS NULL OR (s0.q1 - 1.5 * (s0.q3 - s0.q1)) < 0 THEN 0.0 ELSE (s0.q1 - 1.5 * (s0.q3 - s0.q1)) END) OR CAST(src."soak_time" AS DOUBLE) > (s0.q3 + 1.5 * (s0.q3 - s0.q1)), false) AS soak_time_iqr_anomaly,
-       CASE WHEN (s0.med - 3.5 * m0.mad) IS NULL OR (s0.med - 3.5 * m0.mad) < 0 THEN 0.0 ELSE (s0.med - 3.5 * m0.mad) END AS soak_time_mad_lower_bound,
-       s0.med + 3.5 * m0.mad AS soak_time_mad_upper_bound,
-       COALESCE(CAST(src."soak_time" AS DOUBLE) < (CASE WHEN (s0.med - 3.5 * m0.mad) IS NULL OR (s0.med - 3.5 * m0.mad) < 0 THEN 0.0 ELSE (s0.med - 3.5 * m0.mad) END) OR CAST(src."soak_time" AS DOUBLE) > (s0.med + 3.5 * m0.mad), false) AS soak_time_mad_anomaly,
-       src."crate_weight",
-       CASE WHEN (s1.q1 - 1.5 * (s1.q3 - s1.q1)) IS NULL OR (s1.q1 - 1.5 * (s1.q3 - s1.q1)) < 0 THEN 0.0 ELSE (s1.q1 - 1.5 * (s1.q3 - s1.q1)) END AS crate_weight_iqr_lower_bound,
-       s1.q3 + 1.5 * (s1.q3 - s1.q1) AS crate_weight_iqr_upper_bound,
-       COALESCE(CAST(src."crate_weight" AS DOUBLE) < (CASE WHEN (s1.q1 - 1.5 * (s1.q3 - s1.q1)) IS NULL OR (s1.q1 - 1.5 * (s1.q3 - s1.q1)) < 0 THEN 0.0 ELSE (s1.q1 - 1.5 * (s1.q3 - s1.q1)) END) OR CAST(src."crate_weight" AS DOUBLE) > (s1.q3 + 1.5 * (s1.q3 - s1.q1)), false) AS crate_weight_iqr_anomaly,
-       CASE WHEN (s1.med - 3.5 * m1.mad) IS NULL OR (s1.med - 3.5 * m1.mad) < 0 THEN 0.0 ELSE (s1.med - 3.5 * m1.mad) END AS crate_weight_mad_lower_bound,
-       s1.med + 3.5 * m1.mad AS crate_weight_mad_upper_bound,
-       COALESCE(CAST(src."crate_weight" AS DOUBLE) < (CASE WHEN (s1.med - 3.5 * m1.mad) IS NULL OR (s1.med - 3.5 * m1.mad) < 0 THEN 0.0 ELSE (s1.med - 3.5 * m1.mad) END) OR CAST(src."crate_weight" AS DOUBLE) > (s1.med + 3.5 * m1.mad), false) AS crate_weight_mad_anomaly,
-       src."soakin_count",
-       CASE WHEN (s2.q1 - 1.5 * (s2.q3 - s2.q1)) IS NULL OR (s2.q1 - 1.5 * (s2.q3 - s2.q1)) < 0 THEN 0.0 ELSE (s2.q1 - 1.5 * (s2.q3 - s2.q1)) END AS soakin_count_iqr_lower_bound,
-       s2.q3 + 1.5 * (s2.q3 - s2.q1) AS soakin_count_iqr_upper_bound,
-       COALESCE(CAST(src."soakin_count" AS DOUBLE) < (CASE WHEN (s2.q1 - 1.5 * (s2.q3 - s2.q1)) IS NULL OR (s2.q1 - 1.5 * (s2.q3 - s2.q1)) < 0 THEN 0.0 ELSE (s2.q1 - 1.5 * (s2.q3 - s2.q1)) END) OR CAST(src."soakin_count" AS DOUBLE) > (s2.q3 + 1.5 * (s2.q3 - s2.q1)), false) AS soakin_count_iqr_anomaly,
-       CASE WHEN (s2.med - 3.5 * m2.mad) IS NULL OR (s2.med - 3.5 * m2.mad) < 0 THEN 0.0 ELSE (s2.med - 3.5 * m2.mad) END AS soakin_count_mad_lower_bound,
-       s2.med + 3.5 * m2.mad AS soakin_count_mad_upper_bound,
-       COALESCE(CAST(src."soakin_count" AS DOUBLE) < (CASE WHEN (s2.med - 3.5 * m2.mad) IS NULL OR (s2.med - 3.5 * m2.mad) < 0 THEN 0.0 ELSE (s2.med - 3.5 * m2.mad) END) OR CAST(src."soakin_count" AS DOUBLE) > (s2.med + 3.5 * m2.mad), false) AS soakin_count_mad_anomaly,
-       src."actual_soaking_time_in_minutes",
-       CASE WHEN (s3.q1 - 1.5 * (s3.q3 - s3.q1)) IS NULL OR (s3.q1 - 1.5 * (s3.q3 - s3.q1)) < 0 THEN 0.0 ELSE (s3.q1 - 1.5 * (s3.q3 - s3.q1)) END AS actual_soaking_time_in_minutes_iqr_lower_bound,
-       s3.q3 + 1.5 * (s3.q3 - s3.q1) AS actual_soaking_time_in_minutes_iqr_upper_bound,
-       COALESCE(CAST(src."actual_soaking_time_in_minutes" AS DOUBLE) < (CASE WHEN (s3.q1 - 1.5 * (s3.q3 - s3.q1)) IS NULL OR (s3.q1 - 1.5 * (s3.q3 - s3.q1)) < 0 THEN 0.0 ELSE (s3.q1 - 1.5 * (s3.q3 - s3.q1)) END) OR CAST(src."actual_soaking_time_in_minutes" AS DOUBLE) > (s3.q3 + 1.5 * (s3.q3 - s3.q1)), false) AS actual_soaking_time_in_minutes_iqr_anomaly,
-       CASE WHEN (s3.med - 3.5 * m3.mad) IS NULL OR (s3.med - 3.5 * m3.mad) < 0 THEN 0.0 ELSE (s3.med - 3.5 * m3.mad) END AS actual_soaking_time_in_minutes_mad_lower_bound,
-       s3.med + 3.5 * m3.mad AS actual_soaking_time_in_minutes_mad_upper_bound,
-       COALESCE(CAST(src."actual_soaking_time_in_minutes" AS DOUBLE) < (CASE WHEN (s3.med - 3.5 * m3.mad) IS NULL OR (s3.med - 3.5 * m3.mad) < 0 THEN 0.0 ELSE (s3.med - 3.5 * m3.mad) END) OR CAST(src."actual_soaking_time_in_minutes" AS DOUBLE) > (s3.med + 3.5 * m3.mad), false) AS actual_soaking_time_in_minutes_mad_anomaly
-FROM src, s0, m0, s1, m1, s2, m2, s3, m3
-) x
-UNION ALL
-SELECT 'pp_soaking' AS dataset, 'crate_weight' AS feature, 'iqr' AS strategy, COUNT(*) AS scored_rows, COUNT("crate_weight") AS present_rows, COUNT(*) FILTER (WHERE crate_weight_iqr_anomaly) AS flagged_rows, COUNT(*) FILTER (WHERE crate_weight_iqr_anomaly) / NULLIF(COUNT("crate_weight"), 0) AS flagged_share FROM (WITH src AS (SELECT *, (epoch_us(closed_at) - epoch_us(soak_started_at)) / 60000000.0 AS actual_soaking_time_in_minutes FROM pp_soaking),
-fit AS (SELECT * FROM src WHERE created_at > TIMESTAMP '2025-06-01 00:00:00'),
-s0 AS (SELECT quantile_cont(CAST("soak_time" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("soak_time" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("soak_time" AS DOUBLE), 0.75) AS q3, AVG(CAST("soak_time" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("soak_time" AS DOUBLE)) AS sd FROM fit WHERE "soak_time" IS NOT NULL),
-m0 AS (SELECT quantile_cont(abs(CAST(fit."soak_time" AS DOUBLE) - s0.med), 0.5) AS mad FROM fit, s0 WHERE fit."soak_time" IS NOT NULL),
-s1 AS (SELECT quantile_cont(CAST("crate_weight" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("crate_weight" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("crate_weight" AS DOUBLE), 0.75) AS q3, AVG(CAST("crate_weight" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("crate_weight" AS DOUBLE)) AS sd FROM fit WHERE "crate_weight" IS NOT NULL),
-m1 AS (SELECT quantile_cont(abs(CAST(fit."crate_weight" AS DOUBLE) - s1.med), 0.5) AS mad FROM fit, s1 WHERE fit."crate_weight" IS NOT NULL),
-s2 AS (SELECT quantile_cont(CAST("soakin_count" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("soakin_count" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("soakin_count" AS DOUBLE), 0.75) AS q3, AVG(CAST("soakin_count" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("soakin_count" AS DOUBLE)) AS sd FROM fit WHERE "soakin_count" IS NOT NULL),
-m2 AS (SELECT quantile_cont(abs(CAST(fit."soakin_count" AS DOUBLE) - s2.med), 0.5) AS mad FROM fit, s2 WHERE fit."soakin_count" IS NOT NULL),
-s3 AS (SELECT quantile_cont(CAST("actual_soaking_time_in_minutes" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("actual_soaking_time_in_minutes" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("actual_soaking_time_in_minutes" AS DOUBLE), 0.75) AS q3, AVG(CAST("actual_soaking_time_in_minutes" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("actual_soaking_time_in_minutes" AS DOUBLE)) AS sd FROM fit WHERE "actual_soaking_time_in_minutes" IS NOT NULL),
-m3 AS (SELECT quantile_cont(abs(CAST(fit."actual_soaking_time_in_minutes" AS DOUBLE) - s3.med), 0.5) AS mad FROM fit, s3 WHERE fit."actual_soaking_time_in_minutes" IS NOT NULL)
-SELECT src."session_id",
-       src."soak_time",
-       CASE WHEN (s0.q1 - 1.5 * (s0.q3 - s0.q1)) IS NULL OR (s0.q1 - 1.5 * (s0.q3 - s0.q1)) < 0 THEN 0.0 ELSE (s0.q1 - 1.5 * (s0.q3 - s0.q1)) END AS soak_time_iqr_lower_bound,
-       s0.q3 + 1.5 * (s0.q3 - s0.q1) AS soak_time_iqr_upper_bound,
-       COALESCE(CAST(src."soak_time" AS DOUBLE) < (CASE WHEN (s0.q1 - 1.5 * (s0.q3 - s0.q1)) IS NULL OR (s0.q1 - 1.5 * (s0.q3 - s0.q1)) < 0 THEN 0.0 ELSE (s0.q1 - 1.5 * (s0.q3 - s0.q1)) END) OR CAST(src."soak_time" AS DOUBLE) > (s0.q3 + 1.5 * (s0.q3 - s0.q1)), false) AS soak_time_iqr_anomaly,
-       CASE WHEN (s0.med - 3.5 * m0.mad) IS NULL OR (s0.med - 3.5 * m0.mad) < 0 THEN 0.0 ELSE (s0.med - 3.5 * m0.mad) END AS soak_time_mad_lower_bound,
-       s0.med + 3.5 * m0.mad AS soak_time_mad_upper_bound,
-       COALESCE(CAST(src."soak_time" AS DOUBLE) < (CASE WHEN (s0.med - 3.5 * m0.mad) IS NULL OR (s0.med - 3.5 * m0.mad) < 0 THEN 0.0 ELSE (s0.med - 3.5 * m0.mad) END) OR CAST(src."soak_time" AS DOUBLE) > (s0.med + 3.5 * m0.mad), false) AS soak_time_mad_anomaly,
-       src."crate_weight",
-       CASE WHEN (s1.q1 - 1.5 * (s1.q3 - s1.q1)) IS NULL OR (s1.q1 - 1.5 * (s1.q3 - s1.q1)) < 0 THEN 0.0 ELSE (s1.q1 - 1.5 * (s1.q3 - s1.q1)) END AS crate_weight_iqr_lower_bound,
-       s1.q3 + 1.5 * (s1.q3 - s1.q1) AS crate_weight_iqr_upper_bound,
-       COALESCE(CAST(src."crate_weight" AS DOUBLE) < (CASE WHEN (s1.q1 - 1.5 * (s1.q3 - s1.q1)) IS NULL OR (s1.q1 - 1.5 * (s1.q3 - s1.q1)) < 0 THEN 0.0 ELSE (s1.q1 - 1.5 * (s1.q3 - s1.q1)) END) OR CAST(src."crate_weight" AS DOUBLE) > (s1.q3 + 1.5 * (s1.q3 - s1.q1)), false) AS crate_weight_iqr_anomaly,
-       CASE WHEN (s1.med - 3.5 * m1.mad) IS NULL OR (s1.med - 3.5 * m1.mad) < 0 THEN 0.0 ELSE (s1.med - 3.5 * m1.mad) END AS crate_weight_mad_lower_bound,
-       s1.med + 3.5 * m1.mad AS crate_weight_mad_upper_bound,
-       COALESCE(CAST(src."crate_weight" AS DOUBLE) < (CASE WHEN (s1.med - 3.5 * m1.mad) IS NULL OR (s1.med - 3.5 * m1.mad) < 0 THEN 0.0 ELSE (s1.med - 3.5 * m1.mad) END) OR CAST(src."crate_weight" AS DOUBLE) > (s1.med + 3.5 * m1.mad), false) AS crate_weight_mad_anomaly,
-       src."soakin_count",
-       CASE WHEN (s2.q1 - 1.5 * (s2.q3 - s2.q1)) IS NULL OR (s2.q1 - 1.5 * (s2.q3 - s2.q1)) < 0 THEN 0.0 ELSE (s2.q1 - 1.5 * (s2.q3 - s2.q1)) END AS soakin_count_iqr_lower_bound,
-       s2.q3 + 1.5 * (s2.q3 - s2.q1) AS soakin_count_iqr_upper_bound,
-       COALESCE(CAST(src."soakin_count" AS DOUBLE) < (CASE WHEN (s2.q1 - 1.5 * (s2.q3 - s2.q1)) IS NULL OR (s2.q1 - 1.5 * (s2.q3 - s2.q1)) < 0 THEN 0.0 ELSE (s2.q1 - 1.5 * (s2.q3 - s2.q1)) END) OR CAST(src."soakin_count" AS DOUBLE) > (s2.q3 + 1.5 * (s2.q3 - s2.q1)), false) AS soakin_count_iqr_anomaly,
-       CASE WHEN (s2.med - 3.5 * m2.mad) IS NULL OR (s2.med - 3.5 * m2.mad) < 0 THEN 0.0 ELSE (s2.med - 3.5 * m2.mad) END AS soakin_count_mad_lower_bound,
-       s2.med + 3.5 * m2.mad AS soakin_count_mad_upper_bound,
-       COALESCE(CAST(src."soakin_count" AS DOUBLE) < (CASE WHEN (s2.med - 3.5 * m2.mad) IS NULL OR (s2.med - 3.5 * m2.mad) < 0 THEN 0.0 ELSE (s2.med - 3.5 * m2.mad) END) OR CAST(src."soakin_count" AS DOUBLE) > (s2.med + 3.5 * m2.mad), false) AS soakin_count_mad_anomaly,
-       src."actual_soaking_time_in_minutes",
-       CASE WHEN (s3.q1 - 1.5 * (s3.q3 - s3.q1)) IS NULL OR (s3.q1 - 1.5 * (s3.q3 - s3.q1)) < 0 THEN 0.0 ELSE (s3.q1 - 1.5 * (s3.q3 - s3.q1)) END AS actual_soaking_time_in_minutes_iqr_lower_bound,
-       s3.q3 + 1.5 * (s3.q3 - s3.q1) AS actual_soaking_time_in_minutes_iqr_upper_bound,
-       COALESCE(CAST(src."actual_soaking_time_in_minutes" AS DOUBLE) < (CASE WHEN (s3.q1 - 1.5 * (s3.q3 - s3.q1)) IS NULL OR (s3.q1 - 1.5 * (s3.q3 - s3.q1)) < 0 THEN 0.0 ELSE (s3.q1 - 1.5 * (s3.q3 - s3.q1)) END) OR CAST(src."actual_soaking_time_in_minutes" AS DOUBLE) > (s3.q3 + 1.5 * (s3.q3 - s3.q1)), false) AS actual_soaking_time_in_minutes_iqr_anomaly,
-       CASE WHEN (s3.med - 3.5 * m3.mad) IS NULL OR (s3.med - 3.5 * m3.mad) < 0 THEN 0.0 ELSE (s3.med - 3.5 * m3.mad) END AS actual_soaking_time_in_minutes_mad_lower_bound,
-       s3.med + 3.5 * m3.mad AS actual_soaking_time_in_minutes_mad_upper_bound,
-       COALESCE(CAST(src."actual_soaking_time_in_minutes" AS DOUBLE) < (CASE WHEN (s3.med - 3.5 * m3.mad) IS NULL OR (s3.med - 3.5 * m3.mad) < 0 THEN 0.0 ELSE (s3.med - 3.5 * m3.mad) END) OR CAST(src."actual_soaking_time_in_minutes" AS DOUBLE) > (s3.med + 3.5 * m3.mad), false) AS actual_soaking_time_in_minutes_mad_anomaly
-FROM src, s0, m0, s1, m1, s2, m2, s3, m3
-) x
-UNION ALL
-SELECT 'pp_soaking' AS dataset, 'crate_weight' AS feature, 'mad' AS strategy, COUNT(*) AS scored_rows, COUNT("crate_weight") AS present_rows, COUNT(*) FILTER (WHERE crate_weight_mad_anomaly) AS flagged_rows, COUNT(*) FILTER (WHERE crate_weight_mad_anomaly) / NULLIF(COUNT("crate_weight"), 0) AS flagged_share FROM (WITH src AS (SELECT *, (epoch_us(closed_at) - epoch_us(soak_started_at)) / 60000000.0 AS actual_soaking_time_in_minutes FROM pp_soaking),
-fit AS (SELECT * FROM src WHERE created_at > TIMESTAMP '2025-06-01 00:00:00'),
-s0 AS (SELECT quantile_cont(CAST("soak_time" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("soak_time" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("soak_time" AS DOUBLE), 0.75) AS q3, AVG(CAST("soak_time" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("soak_time" AS DOUBLE)) AS sd FROM fit WHERE "soak_time" IS NOT NULL),
-m0 AS (SELECT quantile_cont(abs(CAST(fit."soak_time" AS DOUBLE) - s0.med), 0.5) AS mad FROM fit, s0 WHERE fit."soak_time" IS NOT NULL),
-s1 AS (SELECT quantile_cont(CAST("crate_weight" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("crate_weight" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("crate_weight" AS DOUBLE), 0.75) AS q3, AVG(CAST("crate_weight" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("crate_weight" AS DOUBLE)) AS sd FROM fit WHERE "crate_weight" IS NOT NULL),
-m1 AS (SELECT quantile_cont(abs(CAST(fit."crate_weight" AS DOUBLE) - s1.med), 0.5) AS mad FROM fit, s1 WHERE fit."crate_weight" IS NOT NULL),
-s2 AS (SELECT quantile_cont(CAST("soakin_count" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("soakin_count" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("soakin_count" AS DOUBLE), 0.75) AS q3, AVG(CAST("soakin_count" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("soakin_count" AS DOUBLE)) AS sd FROM fit WHERE "soakin_count" IS NOT NULL),
-m2 AS (SELECT quantile_cont(abs(CAST(fit."soakin_count" AS DOUBLE) - s2.med), 0.5) AS mad FROM fit, s2 WHERE fit."soakin_count" IS NOT NULL),
-s3 AS (SELECT quantile_cont(CAST("actual_soaking_time_in_minutes" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("actual_soaking_time_in_minutes" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("actual_soaking_time_in_minutes" AS DOUBLE), 0.75) AS q3, AVG(CAST("actual_soaking_time_in_minutes" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("actual_soaking_time_in_minutes" AS DOUBLE)) AS sd FROM fit WHERE "actual_soaking_time_in_minutes" IS NOT NULL),
-m3 AS (SELECT quantile_cont(abs(CAST(fit."actual_soaking_time_in_minutes" AS DOUBLE) - s3.med), 0.5) AS mad FROM fit, s3 WHERE fit."actual_soaking_time_in_minutes" IS NOT NULL)
-SELECT src."session_id",
-       src."soak_time",
-       CASE WHEN (s0.q1 - 1.5 * (s0.q3 - s0.q1)) IS NULL OR (s0.q1 - 1.5 * (s0.q3 - s0.q1)) < 0 THEN 0.0 ELSE (s0.q1 - 1.5 * (s0.q3 - s0.q1)) END AS soak_time_iqr_lower_bound,
-       s0.q3 + 1.5 * (s0.q3 - s0.q1) AS soak_time_iqr_upper_bound,
-       COALESCE(CAST(src."soak_time" AS DOUBLE) < (CASE WHEN (s0.q1 - 1.5 * (s0.q3 - s0.q1)) IS NULL OR (s0.q1 - 1.5 * (s0.q3 - s0.q1)) < 0 THEN 0.0 ELSE (s0.q1 - 1.5 * (s0.q3 - s0.q1)) END) OR CAST(src."soak_time" AS DOUBLE) > (s0.q3 + 1.5 * (s0.q3 - s0.q1)), false) AS soak_time_iqr_anomaly,
-       CASE WHEN (s0.med - 3.5 * m0.mad) IS NULL OR (s0.med - 3.5 * m0.mad) < 0 THEN 0.0 ELSE (s0.med - 3.5 * m0.mad) END AS soak_time_mad_lower_bound,
-       s0.med + 3.5 * m0.mad AS soak_time_mad_upper_bound,
-       COALESCE(CAST(src."soak_time" AS DOUBLE) < (CASE WHEN (s0.med - 3.5 * m0.mad) IS NULL OR (s0.med - 3.5 * m0.mad) < 0 THEN 0.0 ELSE (s0.med - 3.5 * m0.mad) END) OR CAST(src."soak_time" AS DOUBLE) > (s0.med + 3.5 * m0.mad), false) AS soak_time_mad_anomaly,
-       src."crate_weight",
-       CASE WHEN (s1.q1 - 1.5 * (s1.q3 - s1.q1)) IS NULL OR (s1.q1 - 1.5 * (s1.q3 - s1.q1)) < 0 THEN 0.0 ELSE (s1.q1 - 1.5 * (s1.q3 - s1.q1)) END AS crate_weight_iqr_lower_bound,
-       s1.q3 + 1.5 * (s1.q3 - s1.q1) AS crate_weight_iqr_upper_bound,
-       COALESCE(CAST(src."crate_weight" AS DOUBLE) < (CASE WHEN (s1.q1 - 1.5 * (s1.q3 - s1.q1)) IS NULL OR (s1.q1 - 1.5 * (s1.q3 - s1.q1)) < 0 THEN 0.0 ELSE (s1.q1 - 1.5 * (s1.q3 - s1.q1)) END) OR CAST(src."crate_weight" AS DOUBLE) > (s1.q3 + 1.5 * (s1.q3 - s1.q1)), false) AS crate_weight_iqr_anomaly,
-       CASE WHEN (s1.med - 3.5 * m1.mad) IS NULL OR (s1.med - 3.5 * m1.mad) < 0 THEN 0.0 ELSE (s1.med - 3.5 * m1.mad) END AS crate_weight_mad_lower_bound,
-       s1.med + 3.5 * m1.mad AS crate_weight_mad_upper_bound,
-       COALESCE(CAST(src."crate_weight" AS DOUBLE) < (CASE WHEN (s1.med - 3.5 * m1.mad) IS NULL OR (s1.med - 3.5 * m1.mad) < 0 THEN 0.0 ELSE (s1.med - 3.5 * m1.mad) END) OR CAST(src."crate_weight" AS DOUBLE) > (s1.med + 3.5 * m1.mad), false) AS crate_weight_mad_anomaly,
-       src."soakin_count",
-       CASE WHEN (s2.q1 - 1.5 * (s2.q3 - s2.q1)) IS NULL OR (s2.q1 - 1.5 * (s2.q3 - s2.q1)) < 0 THEN 0.0 ELSE (s2.q1 - 1.5 * (s2.q3 - s2.q1)) END AS soakin_count_iqr_lower_bound,
-       s2.q3 + 1.5 * (s2.q3 - s2.q1) AS soakin_count_iqr_upper_bound,
-       COALESCE(CAST(src."soakin_count" AS DOUBLE) < (CASE WHEN (s2.q1 - 1.5 * (s2.q3 - s2.q1)) IS NULL OR (s2.q1 - 1.5 * (s2.q3 - s2.q1)) < 0 THEN 0.0 ELSE (s2.q1 - 1.5 * (s2.q3 - s2.q1)) END) OR CAST(src."soakin_count" AS DOUBLE) > (s2.q3 + 1.5 * (s2.q3 - s2.q1)), false) AS soakin_count_iqr_anomaly,
-       CASE WHEN (s2.med - 3.5 * m2.mad) IS NULL OR (s2.med - 3.5 * m2.mad) < 0 THEN 0.0 ELSE (s2.med - 3.5 * m2.mad) END AS soakin_count_mad_lower_bound,
-       s2.med + 3.5 * m2.mad AS soakin_count_mad_upper_bound,
-       COALESCE(CAST(src."soakin_count" AS DOUBLE) < (CASE WHEN (s2.med - 3.5 * m2.mad) IS NULL OR (s2.med - 3.5 * m2.mad) < 0 THEN 0.0 ELSE (s2.med - 3.5 * m2.mad) END) OR CAST(src."soakin_count" AS DOUBLE) > (s2.med + 3.5 * m2.mad), false) AS soakin_count_mad_anomaly,
-       src."actual_soaking_time_in_minutes",
-       CASE WHEN (s3.q1 - 1.5 * (s3.q3 - s3.q1)) IS NULL OR (s3.q1 - 1.5 * (s3.q3 - s3.q1)) < 0 THEN 0.0 ELSE (s3.q1 - 1.5 * (s3.q3 - s3.q1)) END AS actual_soaking_time_in_minutes_iqr_lower_bound,
-       s3.q3 + 1.5 * (s3.q3 - s3.q1) AS actual_soaking_time_in_minutes_iqr_upper_bound,
-       COALESCE(CAST(src."actual_soaking_time_in_minutes" AS DOUBLE) < (CASE WHEN (s3.q1 - 1.5 * (s3.q3 - s3.q1)) IS NULL OR (s3.q1 - 1.5 * (s3.q3 - s3.q1)) < 0 THEN 0.0 ELSE (s3.q1 - 1.5 * (s3.q3 - s3.q1)) END) OR CAST(src."actual_soaking_time_in_minutes" AS DOUBLE) > (s3.q3 + 1.5 * (s3.q3 - s3.q1)), false) AS actual_soaking_time_in_minutes_iqr_anomaly,
-       CASE WHEN (s3.med - 3.5 * m3.mad) IS NULL OR (s3.med - 3.5 * m3.mad) < 0 THEN 0.0 ELSE (s3.med - 3.5 * m3.mad) END AS actual_soaking_time_in_minutes_mad_lower_bound,
-       s3.med + 3.5 * m3.mad AS actual_soaking_time_in_minutes_mad_upper_bound,
-       COALESCE(CAST(src."actual_soaking_time_in_minutes" AS DOUBLE) < (CASE WHEN (s3.med - 3.5 * m3.mad) IS NULL OR (s3.med - 3.5 * m3.mad) < 0 THEN 0.0 ELSE (s3.med - 3.5 * m3.mad) END) OR CAST(src."actual_soaking_time_in_minutes" AS DOUBLE) > (s3.med + 3.5 * m3.mad), false) AS actual_soaking_time_in_minutes_mad_anomaly
-FROM src, s0, m0, s1, m1, s2, m2, s3, m3
-) x
-UNION ALL
-SELECT 'pp_soaking' AS dataset, 'soakin_count' AS feature, 'iqr' AS strategy, COUNT(*) AS scored_rows, COUNT("soakin_count") AS present_rows, COUNT(*) FILTER (WHERE soakin_count_iqr_anomaly) AS flagged_rows, COUNT(*) FILTER (WHERE soakin_count_iqr_anomaly) / NULLIF(COUNT("soakin_count"), 0) AS flagged_share FROM (WITH src AS (SELECT *, (epoch_us(closed_at) - epoch_us(soak_started_at)) / 60000000.0 AS actual_soaking_time_in_minutes FROM pp_soaking),
-fit AS (SELECT * FROM src WHERE created_at > TIMESTAMP '2025-06-01 00:00:00'),
-s0 AS (SELECT quantile_cont(CAST("soak_time" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("soak_time" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("soak_time" AS DOUBLE), 0.75) AS q3, AVG(CAST("soak_time" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("soak_time" AS DOUBLE)) AS sd FROM fit WHERE "soak_time" IS NOT NULL),
-m0 AS (SELECT quantile_cont(abs(CAST(fit."soak_time" AS DOUBLE) - s0.med), 0.5) AS mad FROM fit, s0 WHERE fit."soak_time" IS NOT NULL),
-s1 AS (SELECT quantile_cont(CAST("crate_weight" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("crate_weight" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("crate_weight" AS DOUBLE), 0.75) AS q3, AVG(CAST("crate_weight" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("crate_weight" AS DOUBLE)) AS sd FROM fit WHERE "crate_weight" IS NOT NULL),
-m1 AS (SELECT quantile_cont(abs(CAST(fit."crate_weight" AS DOUBLE) - s1.med), 0.5) AS mad FROM fit, s1 WHERE fit."crate_weight" IS NOT NULL),
-s2 AS (SELECT quantile_cont(CAST("soakin_count" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("soakin_count" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("soakin_count" AS DOUBLE), 0.75) AS q3, AVG(CAST("soakin_count" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("soakin_count" AS DOUBLE)) AS sd FROM fit WHERE "soakin_count" IS NOT NULL),
-m2 AS (SELECT quantile_cont(abs(CAST(fit."soakin_count" AS DOUBLE) - s2.med), 0.5) AS mad FROM fit, s2 WHERE fit."soakin_count" IS NOT NULL),
-s3 AS (SELECT quantile_cont(CAST("actual_soaking_time_in_minutes" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("actual_soaking_time_in_minutes" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("actual_soaking_time_in_minutes" AS DOUBLE), 0.75) AS q3, AVG(CAST("actual_soaking_time_in_minutes" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("actual_soaking_time_in_minutes" AS DOUBLE)) AS sd FROM fit WHERE "actual_soaking_time_in_minutes" IS NOT NULL),
-m3 AS (SELECT quantile_cont(abs(CAST(fit."actual_soaking_time_in_minutes" AS DOUBLE) - s3.med), 0.5) AS mad FROM fit, s3 WHERE fit."actual_soaking_time_in_minutes" IS NOT NULL)
-SELECT src."session_id",
-       src."soak_time",
-       CASE WHEN (s0.q1 - 1.5 * (s0.q3 - s0.q1)) IS NULL OR (s0.q1 - 1.5 * (s0.q3 - s0.q1)) < 0 THEN 0.0 ELSE (s0.q1 - 1.5 * (s0.q3 - s0.q1)) END AS soak_time_iqr_lower_bound,
-       s0.q3 + 1.5 * (s0.q3 - s0.q1) AS soak_time_iqr_upper_bound,
-       COALESCE(CAST(src."soak_time" AS DOUBLE) < (CASE WHEN (s0.q1 - 1.5 * (s0.q3 - s0.q1)) IS NULL OR (s0.q1 - 1.5 * (s0.q3 - s0.q1)) < 0 THEN 0.0 ELSE (s0.q1 - 1.5 * (s0.q3 - s0.q1)) END) OR CAST(src."soak_time" AS DOUBLE) > (s0.q3 + 1.5 * (s0.q3 - s0.q1)), false) AS soak_time_iqr_anomaly,
-       CASE WHEN (s0.med - 3.5 * m0.mad) IS NULL OR (s0.med - 3.5 * m0.mad) < 0 THEN 0.0 ELSE (s0.med - 3.5 * m0.mad) END AS soak_time_mad_lower_bound,
-       s0.med + 3.5 * m0.mad AS soak_time_mad_upper_bound,
-       COALESCE(CAST(src."soak_time" AS DOUBLE) < (CASE WHEN (s0.med - 3.5 * m0.mad) IS NULL OR (s0.med - 3.5 * m0.mad) < 0 THEN 0.0 ELSE (s0.med - 3.5 * m0.mad) END) OR CAST(src."soak_time" AS DOUBLE) > (s0.med + 3.5 * m0.mad), false) AS soak_time_mad_anomaly,
-       src."crate_weight",
-       CASE WHEN (s1.q1 - 1.5 * (s1.q3 - s1.q1)) IS NULL OR (s1.q1 - 1.5 * (s1.q3 - s1.q1)) < 0 THEN 0.0 ELSE (s1.q1 - 1.5 * (s1.q3 - s1.q1)) END AS crate_weight_iqr_lower_bound,
-       s1.q3 + 1.5 * (s1.q3 - s1.q1) AS crate_weight_iqr_upper_bound,
-       COALESCE(CAST(src."crate_weight" AS DOUBLE) < (CASE WHEN (s1.q1 - 1.5 * (s1.q3 - s1.q1)) IS NULL OR (s1.q1 - 1.5 * (s1.q3 - s1.q1)) < 0 THEN 0.0 ELSE (s1.q1 - 1.5 * (s1.q3 - s1.q1)) END) OR CAST(src."crate_weight" AS DOUBLE) > (s1.q3 + 1.5 * (s1.q3 - s1.q1)), false) AS crate_weight_iqr_anomaly,
-       CASE WHEN (s1.med - 3.5 * m1.mad) IS NULL OR (s1.med - 3.5 * m1.mad) < 0 THEN 0.0 ELSE (s1.med - 3.5 * m1.mad) END AS crate_weight_mad_lower_bound,
-       s1.med + 3.5 * m1.mad AS crate_weight_mad_upper_bound,
-       COALESCE(CAST(src."crate_weight" AS DOUBLE) < (CASE WHEN (s1.med - 3.5 * m1.mad) IS NULL OR (s1.med - 3.5 * m1.mad) < 0 THEN 0.0 ELSE (s1.med - 3.5 * m1.mad) END) OR CAST(src."crate_weight" AS DOUBLE) > (s1.med + 3.5 * m1.mad), false) AS crate_weight_mad_anomaly,
-       src."soakin_count",
-       CASE WHEN (s2.q1 - 1.5 * (s2.q3 - s2.q1)) IS NULL OR (s2.q1 - 1.5 * (s2.q3 - s2.q1)) < 0 THEN 0.0 ELSE (s2.q1 - 1.5 * (s2.q3 - s2.q1)) END AS soakin_count_iqr_lower_bound,
-       s2.q3 + 1.5 * (s2.q3 - s2.q1) AS soakin_count_iqr_upper_bound,
-       COALESCE(CAST(src."soakin_count" AS DOUBLE) < (CASE WHEN (s2.q1 - 1.5 * (s2.q3 - s2.q1)) IS NULL OR (s2.q1 - 1.5 * (s2.q3 - s2.q1)) < 0 THEN 0.0 ELSE (s2.q1 - 1.5 * (s2.q3 - s2.q1)) END) OR CAST(src."soakin_count" AS DOUBLE) > (s2.q3 + 1.5 * (s2.q3 - s2.q1)), false) AS soakin_count_iqr_anomaly,
-       CASE WHEN (s2.med - 3.5 * m2.mad) IS NULL OR (s2.med - 3.5 * m2.mad) < 0 THEN 0.0 ELSE (s2.med - 3.5 * m2.mad) END AS soakin_count_mad_lower_bound,
-       s2.med + 3.5 * m2.mad AS soakin_count_mad_upper_bound,
-       COALESCE(CAST(src."soakin_count" AS DOUBLE) < (CASE WHEN (s2.med - 3.5 * m2.mad) IS NULL OR (s2.med - 3.5 * m2.mad) < 0 THEN 0.0 ELSE (s2.med - 3.5 * m2.mad) END) OR CAST(src."soakin_count" AS DOUBLE) > (s2.med + 3.5 * m2.mad), false) AS soakin_count_mad_anomaly,
-       src."actual_soaking_time_in_minutes",
-       CASE WHEN (s3.q1 - 1.5 * (s3.q3 - s3.q1)) IS NULL OR (s3.q1 - 1.5 * (s3.q3 - s3.q1)) < 0 THEN 0.0 ELSE (s3.q1 - 1.5 * (s3.q3 - s3.q1)) END AS actual_soaking_time_in_minutes_iqr_lower_bound,
-       s3.q3 + 1.5 * (s3.q3 - s3.q1) AS actual_soaking_time_in_minutes_iqr_upper_bound,
-       COALESCE(CAST(src."actual_soaking_time_in_minutes" AS DOUBLE) < (CASE WHEN (s3.q1 - 1.5 * (s3.q3 - s3.q1)) IS NULL OR (s3.q1 - 1.5 * (s3.q3 - s3.q1)) < 0 THEN 0.0 ELSE (s3.q1 - 1.5 * (s3.q3 - s3.q1)) END) OR CAST(src."actual_soaking_time_in_minutes" AS DOUBLE) > (s3.q3 + 1.5 * (s3.q3 - s3.q1)), false) AS actual_soaking_time_in_minutes_iqr_anomaly,
-       CASE WHEN (s3.med - 3.5 * m3.mad) IS NULL OR (s3.med - 3.5 * m3.mad) < 0 THEN 0.0 ELSE (s3.med - 3.5 * m3.mad) END AS actual_soaking_time_in_minutes_mad_lower_bound,
-       s3.med + 3.5 * m3.mad AS actual_soaking_time_in_minutes_mad_upper_bound,
-       COALESCE(CAST(src."actual_soaking_time_in_minutes" AS DOUBLE) < (CASE WHEN (s3.med - 3.5 * m3.mad) IS NULL OR (s3.med - 3.5 * m3.mad) < 0 THEN 0.0 ELSE (s3.med - 3.5 * m3.mad) END) OR CAST(src."actual_soaking_time_in_minutes" AS DOUBLE) > (s3.med + 3.5 * m3.mad), false) AS actual_soaking_time_in_minutes_mad_anomaly
-FROM src, s0, m0, s1, m1, s2, m2, s3, m3
-) x
-UNION ALL
-SELECT 'pp_soaking' AS dataset, 'soakin_count' AS feature, 'mad' AS strategy, COUNT(*) AS scored_rows, COUNT("soakin_count") AS present_rows, COUNT(*) FILTER (WHERE soakin_count_mad_anomaly) AS flagged_rows, COUNT(*) FILTER (WHERE soakin_count_mad_anomaly) / NULLIF(COUNT("soakin_count"), 0) AS flagged_share FROM (WITH src AS (SELECT *, (epoch_us(closed_at) - epoch_us(soak_started_at)) / 60000000.0 AS actual_soaking_time_in_minutes FROM pp_soaking),
-fit AS (SELECT * FROM src WHERE created_at > TIMESTAMP '2025-06-01 00:00:00'),
-s0 AS (SELECT quantile_cont(CAST("soak_time" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("soak_time" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("soak_time" AS DOUBLE), 0.75) AS q3, AVG(CAST("soak_time" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("soak_time" AS DOUBLE)) AS sd FROM fit WHERE "soak_time" IS NOT NULL),
-m0 AS (SELECT quantile_cont(abs(CAST(fit."soak_time" AS DOUBLE) - s0.med), 0.5) AS mad FROM fit, s0 WHERE fit."soak_time" IS NOT NULL),
-s1 AS (SELECT quantile_cont(CAST("crate_weight" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("crate_weight" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("crate_weight" AS DOUBLE), 0.75) AS q3, AVG(CAST("crate_weight" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("crate_weight" AS DOUBLE)) AS sd FROM fit WHERE "crate_weight" IS NOT NULL),
-m1 AS (SELECT quantile_cont(abs(CAST(fit."crate_weight" AS DOUBLE) - s1.med), 0.5) AS mad FROM fit, s1 WHERE fit."crate_weight" IS NOT NULL),
-s2 AS (SELECT quantile_cont(CAST("soakin_count" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("soakin_count" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("soakin_count" AS DOUBLE), 0.75) AS q3, AVG(CAST("soakin_count" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("soakin_count" AS DOUBLE)) AS sd FROM fit WHERE "soakin_count" IS NOT NULL),
-m2 AS (SELECT quantile_cont(abs(CAST(fit."soakin_count" AS DOUBLE) - s2.med), 0.5) AS mad FROM fit, s2 WHERE fit."soakin_count" IS NOT NULL),
-s3 AS (SELECT quantile_cont(CAST("actual_soaking_time_in_minutes" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("actual_soaking_time_in_minutes" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("actual_soaking_time_in_minutes" AS DOUBLE), 0.75) AS q3, AVG(CAST("actual_soaking_time_in_minutes" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("actual_soaking_time_in_minutes" AS DOUBLE)) AS sd FROM fit WHERE "actual_soaking_time_in_minutes" IS NOT NULL),
-m3 AS (SELECT quantile_cont(abs(CAST(fit."actual_soaking_time_in_minutes" AS DOUBLE) - s3.med), 0.5) AS mad FROM fit, s3 WHERE fit."actual_soaking_time_in_minutes" IS NOT NULL)
-SELECT src."session_id",
-       src."soak_time",
-       CASE WHEN (s0.q1 - 1.5 * (s0.q3 - s0.q1)) IS NULL OR (s0.q1 - 1.5 * (s0.q3 - s0.q1)) < 0 THEN 0.0 ELSE (s0.q1 - 1.5 * (s0.q3 - s0.q1)) END AS soak_time_iqr_lower_bound,
-       s0.q3 + 1.5 * (s0.q3 - s0.q1) AS soak_time_iqr_upper_bound,
-       COALESCE(CAST(src."soak_time" AS DOUBLE) < (CASE WHEN (s0.q1 - 1.5 * (s0.q3 - s0.q1)) IS NULL OR (s0.q1 - 1.5 * (s0.q3 - s0.q1)) < 0 THEN 0.0 ELSE (s0.q1 - 1.5 * (s0.q3 - s0.q1)) END) OR CAST(src."soak_time" AS DOUBLE) > (s0.q3 + 1.5 * (s0.q3 - s0.q1)), false) AS soak_time_iqr_anomaly,
-       CASE WHEN (s0.med - 3.5 * m0.mad) IS NULL OR (s0.med - 3.5 * m0.mad) < 0 THEN 0.0 ELSE (s0.med - 3.5 * m0.mad) END AS soak_time_mad_lower_bound,
-       s0.med + 3.5 * m0.mad AS soak_time_mad_upper_bound,
-       COALESCE(CAST(src."soak_time" AS DOUBLE) < (CASE WHEN (s0.med - 3.5 * m0.mad) IS NULL OR (s0.med - 3.5 * m0.mad) < 0 THEN 0.0 ELSE (s0.med - 3.5 * m0.mad) END) OR CAST(src."soak_time" AS DOUBLE) > (s0.med + 3.5 * m0.mad), false) AS soak_time_mad_anomaly,
-       src."crate_weight",
-       CASE WHEN (s1.q1 - 1.5 * (s1.q3 - s1.q1)) IS NULL OR (s1.q1 - 1.5 * (s1.q3 - s1.q1)) < 0 THEN 0.0 ELSE (s1.q1 - 1.5 * (s1.q3 - s1.q1)) END AS crate_weight_iqr_lower_bound,
-       s1.q3 + 1.5 * (s1.q3 - s1.q1) AS crate_weight_iqr_upper_bound,
-       COALESCE(CAST(src."crate_weight" AS DOUBLE) < (CASE WHEN (s1.q1 - 1.5 * (s1.q3 - s1.q1)) IS NULL OR (s1.q1 - 1.5 * (s1.q3 - s1.q1)) < 0 THEN 0.0 ELSE (s1.q1 - 1.5 * (s1.q3 - s1.q1)) END) OR CAST(src."crate_weight" AS DOUBLE) > (s1.q3 + 1.5 * (s1.q3 - s1.q1)), false) AS crate_weight_iqr_anomaly,
-       CASE WHEN (s1.med - 3.5 * m1.mad) IS NULL OR (s1.med - 3.5 * m1.mad) < 0 THEN 0.0 ELSE (s1.med - 3.5 * m1.mad) END AS crate_weight_mad_lower_bound,
-       s1.med + 3.5 * m1.mad AS crate_weight_mad_upper_bound,
-       COALESCE(CAST(src."crate_weight" AS DOUBLE) < (CASE WHEN (s1.med - 3.5 * m1.mad) IS NULL OR (s1.med - 3.5 * m1.mad) < 0 THEN 0.0 ELSE (s1.med - 3.5 * m1.mad) END) OR CAST(src."crate_weight" AS DOUBLE) > (s1.med + 3.5 * m1.mad), false) AS crate_weight_mad_anomaly,
-       src."soakin_count",
-       CASE WHEN (s2.q1 - 1.5 * (s2.q3 - s2.q1)) IS NULL OR (s2.q1 - 1.5 * (s2.q3 - s2.q1)) < 0 THEN 0.0 ELSE (s2.q1 - 1.5 * (s2.q3 - s2.q1)) END AS soakin_count_iqr_lower_bound,
-       s2.q3 + 1.5 * (s2.q3 - s2.q1) AS soakin_count_iqr_upper_bound,
-       COALESCE(CAST(src."soakin_count" AS DOUBLE) < (CASE WHEN (s2.q1 - 1.5 * (s2.q3 - s2.q1)) IS NULL OR (s2.q1 - 1.5 * (s2.q3 - s2.q1)) < 0 THEN 0.0 ELSE (s2.q1 - 1.5 * (s2.q3 - s2.q1)) END) OR CAST(src."soakin_count" AS DOUBLE) > (s2.q3 + 1.5 * (s2.q3 - s2.q1)), false) AS soakin_count_iqr_anomaly,
-       CASE WHEN (s2.med - 3.5 * m2.mad) IS NULL OR (s2.med - 3.5 * m2.mad) < 0 THEN 0.0 ELSE (s2.med - 3.5 * m2.mad) END AS soakin_count_mad_lower_bound,
-       s2.med + 3.5 * m2.mad AS soakin_count_mad_upper_bound,
-       COALESCE(CAST(src."soakin_count" AS DOUBLE) < (CASE WHEN (s2.med - 3.5 * m2.mad) IS NULL OR (s2.med - 3.5 * m2.mad) < 0 THEN 0.0 ELSE (s2.med - 3.5 * m2.mad) END) OR CAST(src."soakin_count" AS DOUBLE) > (s2.med + 3.5 * m2.mad), false) AS soakin_count_mad_anomaly,
-       src."actual_soaking_time_in_minutes",
-       CASE WHEN (s3.q1 - 1.5 * (s3.q3 - s3.q1)) IS NULL OR (s3.q1 - 1.5 * (s3.q3 - s3.q1)) < 0 THEN 0.0 ELSE (s3.q1 - 1.5 * (s3.q3 - s3.q1)) END AS actual_soaking_time_in_minutes_iqr_lower_bound,
-       s3.q3 + 1.5 * (s3.q3 - s3.q1) AS actual_soaking_time_in_minutes_iqr_upper_bound,
-       COALESCE(CAST(src."actual_soaking_time_in_minutes" AS DOUBLE) < (CASE WHEN (s3.q1 - 1.5 * (s3.q3 - s3.q1)) IS NULL OR (s3.q1 - 1.5 * (s3.q3 - s3.q1)) < 0 THEN 0.0 ELSE (s3.q1 - 1.5 * (s3.q3 - s3.q1)) END) OR CAST(src."actual_soaking_time_in_minutes" AS DOUBLE) > (s3.q3 + 1.5 * (s3.q3 - s3.q1)), false) AS actual_soaking_time_in_minutes_iqr_anomaly,
-       CASE WHEN (s3.med - 3.5 * m3.mad) IS NULL OR (s3.med - 3.5 * m3.mad) < 0 THEN 0.0 ELSE (s3.med - 3.5 * m3.mad) END AS actual_soaking_time_in_minutes_mad_lower_bound,
-       s3.med + 3.5 * m3.mad AS actual_soaking_time_in_minutes_mad_upper_bound,
-       COALESCE(CAST(src."actual_soaking_time_in_minutes" AS DOUBLE) < (CASE WHEN (s3.med - 3.5 * m3.mad) IS NULL OR (s3.med - 3.5 * m3.mad) < 0 THEN 0.0 ELSE (s3.med - 3.5 * m3.mad) END) OR CAST(src."actual_soaking_time_in_minutes" AS DOUBLE) > (s3.med + 3.5 * m3.mad), false) AS actual_soaking_time_in_minutes_mad_anomaly
-FROM src, s0, m0, s1, m1, s2, m2, s3, m3
-) x
-UNION ALL
-SELECT 'pp_soaking' AS dataset, 'actual_soaking_time_in_minutes' AS feature, 'iqr' AS strategy, COUNT(*) AS scored_rows, COUNT("actual_soaking_time_in_minutes") AS present_rows, COUNT(*) FILTER (WHERE actual_soaking_time_in_minutes_iqr_anomaly) AS flagged_rows, COUNT(*) FILTER (WHERE actual_soaking_time_in_minutes_iqr_anomaly) / NULLIF(COUNT("actual_soaking_time_in_minutes"), 0) AS flagged_share FROM (WITH src AS (SELECT *, (epoch_us(closed_at) - epoch_us(soak_started_at)) / 60000000.0 AS actual_soaking_time_in_minutes FROM pp_soaking),
-fit AS (SELECT * FROM src WHERE created_at > TIMESTAMP '2025-06-01 00:00:00'),
-s0 AS (SELECT quantile_cont(CAST("soak_time" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("soak_time" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("soak_time" AS DOUBLE), 0.75) AS q3, AVG(CAST("soak_time" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("soak_time" AS DOUBLE)) AS sd FROM fit WHERE "soak_time" IS NOT NULL),
-m0 AS (SELECT quantile_cont(abs(CAST(fit."soak_time" AS DOUBLE) - s0.med), 0.5) AS mad FROM fit, s0 WHERE fit."soak_time" IS NOT NULL),
-s1 AS (SELECT quantile_cont(CAST("crate_weight" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("crate_weight" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("crate_weight" AS DOUBLE), 0.75) AS q3, AVG(CAST("crate_weight" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("crate_weight" AS DOUBLE)) AS sd FROM fit WHERE "crate_weight" IS NOT NULL),
-m1 AS (SELECT quantile_cont(abs(CAST(fit."crate_weight" AS DOUBLE) - s1.med), 0.5) AS mad FROM fit, s1 WHERE fit."crate_weight" IS NOT NULL),
-s2 AS (SELECT quantile_cont(CAST("soakin_count" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("soakin_count" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("soakin_count" AS DOUBLE), 0.75) AS q3, AVG(CAST("soakin_count" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("soakin_count" AS DOUBLE)) AS sd FROM fit WHERE "soakin_count" IS NOT NULL),
-m2 AS (SELECT quantile_cont(abs(CAST(fit."soakin_count" AS DOUBLE) - s2.med), 0.5) AS mad FROM fit, s2 WHERE fit."soakin_count" IS NOT NULL),
-s3 AS (SELECT quantile_cont(CAST("actual_soaking_time_in_minutes" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("actual_soaking_time_in_minutes" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("actual_soaking_time_in_minutes" AS DOUBLE), 0.75) AS q3, AVG(CAST("actual_soaking_time_in_minutes" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("actual_soaking_time_in_minutes" AS DOUBLE)) AS sd FROM fit WHERE "actual_soaking_time_in_minutes" IS NOT NULL),
-m3 AS (SELECT quantile_cont(abs(CAST(fit."actual_soaking_time_in_minutes" AS DOUBLE) - s3.med), 0.5) AS mad FROM fit, s3 WHERE fit."actual_soaking_time_in_minutes" IS NOT NULL)
-SELECT src."session_id",
-       src."soak_time",
-       CASE WHEN (s0.q1 - 1.5 * (s0.q3 - s0.q1)) IS NULL OR (s0.q1 - 1.5 * (s0.q3 - s0.q1)) < 0 THEN 0.0 ELSE (s0.q1 - 1.5 * (s0.q3 - s0.q1)) END AS soak_time_iqr_lower_bound,
-       s0.q3 + 1.5 * (s0.q3 - s0.q1) AS soak_time_iqr_upper_bound,
-       COALESCE(CAST(src."soak_time" AS DOUBLE) < (CASE WHEN (s0.q1 - 1.5 * (s0.q3 - s0.q1)) IS NULL OR (s0.q1 - 1.5 * (s0.q3 - s0.q1)) < 0 THEN 0.0 ELSE (s0.q1 - 1.5 * (s0.q3 - s0.q1)) END) OR CAST(src."soak_time" AS DOUBLE) > (s0.q3 + 1.5 * (s0.q3 - s0.q1)), false) AS soak_time_iqr_anomaly,
-       CASE WHEN (s0.med - 3.5 * m0.mad) IS NULL OR (s0.med - 3.5 * m0.mad) < 0 THEN 0.0 ELSE (s0.med - 3.5 * m0.mad) END AS soak_time_mad_lower_bound,
-       s0.med + 3.5 * m0.mad AS soak_time_mad_upper_bound,
-       COALESCE(CAST(src."soak_time" AS DOUBLE) < (CASE WHEN (s0.med - 3.5 * m0.mad) IS NULL OR (s0.med - 3.5 * m0.mad) < 0 THEN 0.0 ELSE (s0.med - 3.5 * m0.mad) END) OR CAST(src."soak_time" AS DOUBLE) > (s0.med + 3.5 * m0.mad), false) AS soak_time_mad_anomaly,
-       src."crate_weight",
-       CASE WHEN (s1.q1 - 1.5 * (s1.q3 - s1.q1)) IS NULL OR (s1.q1 - 1.5 * (s1.q3 - s1.q1)) < 0 THEN 0.0 ELSE (s1.q1 - 1.5 * (s1.q3 - s1.q1)) END AS crate_weight_iqr_lower_bound,
-       s1.q3 + 1.5 * (s1.q3 - s1.q1) AS crate_weight_iqr_upper_bound,
-       COALESCE(CAST(src."crate_weight" AS DOUBLE) < (CASE WHEN (s1.q1 - 1.5 * (s1.q3 - s1.q1)) IS NULL OR (s1.q1 - 1.5 * (s1.q3 - s1.q1)) < 0 THEN 0.0 ELSE (s1.q1 - 1.5 * (s1.q3 - s1.q1)) END) OR CAST(src."crate_weight" AS DOUBLE) > (s1.q3 + 1.5 * (s1.q3 - s1.q1)), false) AS crate_weight_iqr_anomaly,
-       CASE WHEN (s1.med - 3.5 * m1.mad) IS NULL OR (s1.med - 3.5 * m1.mad) < 0 THEN 0.0 ELSE (s1.med - 3.5 * m1.mad) END AS crate_weight_mad_lower_bound,
-       s1.med + 3.5 * m1.mad AS crate_weight_mad_upper_bound,
-       COALESCE(CAST(src."crate_weight" AS DOUBLE) < (CASE WHEN (s1.med - 3.5 * m1.mad) IS NULL OR (s1.med - 3.5 * m1.mad) < 0 THEN 0.0 ELSE (s1.med - 3.5 * m1.mad) END) OR CAST(src."crate_weight" AS DOUBLE) > (s1.med + 3.5 * m1.mad), false) AS crate_weight_mad_anomaly,
-       src."soakin_count",
-       CASE WHEN (s2.q1 - 1.5 * (s2.q3 - s2.q1)) IS NULL OR (s2.q1 - 1.5 * (s2.q3 - s2.q1)) < 0 THEN 0.0 ELSE (s2.q1 - 1.5 * (s2.q3 - s2.q1)) END AS soakin_count_iqr_lower_bound,
-       s2.q3 + 1.5 * (s2.q3 - s2.q1) AS soakin_count_iqr_upper_bound,
-       COALESCE(CAST(src."soakin_count" AS DOUBLE) < (CASE WHEN (s2.q1 - 1.5 * (s2.q3 - s2.q1)) IS NULL OR (s2.q1 - 1.5 * (s2.q3 - s2.q1)) < 0 THEN 0.0 ELSE (s2.q1 - 1.5 * (s2.q3 - s2.q1)) END) OR CAST(src."soakin_count" AS DOUBLE) > (s2.q3 + 1.5 * (s2.q3 - s2.q1)), false) AS soakin_count_iqr_anomaly,
-       CASE WHEN (s2.med - 3.5 * m2.mad) IS NULL OR (s2.med - 3.5 * m2.mad) < 0 THEN 0.0 ELSE (s2.med - 3.5 * m2.mad) END AS soakin_count_mad_lower_bound,
-       s2.med + 3.5 * m2.mad AS soakin_count_mad_upper_bound,
-       COALESCE(CAST(src."soakin_count" AS DOUBLE) < (CASE WHEN (s2.med - 3.5 * m2.mad) IS NULL OR (s2.med - 3.5 * m2.mad) < 0 THEN 0.0 ELSE (s2.med - 3.5 * m2.mad) END) OR CAST(src."soakin_count" AS DOUBLE) > (s2.med + 3.5 * m2.mad), false) AS soakin_count_mad_anomaly,
-       src."actual_soaking_time_in_minutes",
-       CASE WHEN (s3.q1 - 1.5 * (s3.q3 - s3.q1)) IS NULL OR (s3.q1 - 1.5 * (s3.q3 - s3.q1)) < 0 THEN 0.0 ELSE (s3.q1 - 1.5 * (s3.q3 - s3.q1)) END AS actual_soaking_time_in_minutes_iqr_lower_bound,
-       s3.q3 + 1.5 * (s3.q3 - s3.q1) AS actual_soaking_time_in_minutes_iqr_upper_bound,
-       COALESCE(CAST(src."actual_soaking_time_in_minutes" AS DOUBLE) < (CASE WHEN (s3.q1 - 1.5 * (s3.q3 - s3.q1)) IS NULL OR (s3.q1 - 1.5 * (s3.q3 - s3.q1)) < 0 THEN 0.0 ELSE (s3.q1 - 1.5 * (s3.q3 - s3.q1)) END) OR CAST(src."actual_soaking_time_in_minutes" AS DOUBLE) > (s3.q3 + 1.5 * (s3.q3 - s3.q1)), false) AS actual_soaking_time_in_minutes_iqr_anomaly,
-       CASE WHEN (s3.med - 3.5 * m3.mad) IS NULL OR (s3.med - 3.5 * m3.mad) < 0 THEN 0.0 ELSE (s3.med - 3.5 * m3.mad) END AS actual_soaking_time_in_minutes_mad_lower_bound,
-       s3.med + 3.5 * m3.mad AS actual_soaking_time_in_minutes_mad_upper_bound,
-       COALESCE(CAST(src."actual_soaking_time_in_minutes" AS DOUBLE) < (CASE WHEN (s3.med - 3.5 * m3.mad) IS NULL OR (s3.med - 3.5 * m3.mad) < 0 THEN 0.0 ELSE (s3.med - 3.5 * m3.mad) END) OR CAST(src."actual_soaking_time_in_minutes" AS DOUBLE) > (s3.med + 3.5 * m3.mad), false) AS actual_soaking_time_in_minutes_mad_anomaly
-FROM src, s0, m0, s1, m1, s2, m2, s3, m3
-) x
-UNION ALL
-SELECT 'pp_soaking' AS dataset, 'actual_soaking_time_in_minutes' AS feature, 'mad' AS strategy, COUNT(*) AS scored_rows, COUNT("actual_soaking_time_in_minutes") AS present_rows, COUNT(*) FILTER (WHERE actual_soaking_time_in_minutes_mad_anomaly) AS flagged_rows, COUNT(*) FILTER (WHERE actual_soaking_time_in_minutes_mad_anomaly) / NULLIF(COUNT("actual_soaking_time_in_minutes"), 0) AS flagged_share FROM (WITH src AS (SELECT *, (epoch_us(closed_at) - epoch_us(soak_started_at)) / 60000000.0 AS actual_soaking_time_in_minutes FROM pp_soaking),
-fit AS (SELECT * FROM src WHERE created_at > TIMESTAMP '2025-06-01 00:00:00'),
-s0 AS (SELECT quantile_cont(CAST("soak_time" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("soak_time" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("soak_time" AS DOUBLE), 0.75) AS q3, AVG(CAST("soak_time" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("soak_time" AS DOUBLE)) AS sd FROM fit WHERE "soak_time" IS NOT NULL),
-m0 AS (SELECT quantile_cont(abs(CAST(fit."soak_time" AS DOUBLE) - s0.med), 0.5) AS mad FROM fit, s0 WHERE fit."soak_time" IS NOT NULL),
-s1 AS (SELECT quantile_cont(CAST("crate_weight" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("crate_weight" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("crate_weight" AS DOUBLE), 0.75) AS q3, AVG(CAST("crate_weight" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("crate_weight" AS DOUBLE)) AS sd FROM fit WHERE "crate_weight" IS NOT NULL),
-m1 AS (SELECT quantile_cont(abs(CAST(fit."crate_weight" AS DOUBLE) - s1.med), 0.5) AS mad FROM fit, s1 WHERE fit."crate_weight" IS NOT NULL),
-s2 AS (SELECT quantile_cont(CAST("soakin_count" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("soakin_count" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("soakin_count" AS DOUBLE), 0.75) AS q3, AVG(CAST("soakin_count" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("soakin_count" AS DOUBLE)) AS sd FROM fit WHERE "soakin_count" IS NOT NULL),
-m2 AS (SELECT quantile_cont(abs(CAST(fit."soakin_count" AS DOUBLE) - s2.med), 0.5) AS mad FROM fit, s2 WHERE fit."soakin_count" IS NOT NULL),
-s3 AS (SELECT quantile_cont(CAST("actual_soaking_time_in_minutes" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("actual_soaking_time_in_minutes" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("actual_soaking_time_in_minutes" AS DOUBLE), 0.75) AS q3, AVG(CAST("actual_soaking_time_in_minutes" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("actual_soaking_time_in_minutes" AS DOUBLE)) AS sd FROM fit WHERE "actual_soaking_time_in_minutes" IS NOT NULL),
-m3 AS (SELECT quantile_cont(abs(CAST(fit."actual_soaking_time_in_minutes" AS DOUBLE) - s3.med), 0.5) AS mad FROM fit, s3 WHERE fit."actual_soaking_time_in_minutes" IS NOT NULL)
-SELECT src."session_id",
-       src."soak_time",
-       CASE WHEN (s0.q1 - 1.5 * (s0.q3 - s0.q1)) IS NULL OR (s0.q1 - 1.5 * (s0.q3 - s0.q1)) < 0 THEN 0.0 ELSE (s0.q1 - 1.5 * (s0.q3 - s0.q1)) END AS soak_time_iqr_lower_bound,
-       s0.q3 + 1.5 * (s0.q3 - s0.q1) AS soak_time_iqr_upper_bound,
-       COALESCE(CAST(src."soak_time" AS DOUBLE) < (CASE WHEN (s0.q1 - 1.5 * (s0.q3 - s0.q1)) IS NULL OR (s0.q1 - 1.5 * (s0.q3 - s0.q1)) < 0 THEN 0.0 ELSE (s0.q1 - 1.5 * (s0.q3 - s0.q1)) END) OR CAST(src."soak_time" AS DOUBLE) > (s0.q3 + 1.5 * (s0.q3 - s0.q1)), false) AS soak_time_iqr_anomaly,
-       CASE WHEN (s0.med - 3.5 * m0.mad) IS NULL OR (s0.med - 3.5 * m0.mad) < 0 THEN 0.0 ELSE (s0.med - 3.5 * m0.mad) END AS soak_time_mad_lower_bound,
-       s0.med + 3.5 * m0.mad AS soak_time_mad_upper_bound,
-       COALESCE(CAST(src."soak_time" AS DOUBLE) < (CASE WHEN (s0.med - 3.5 * m0.mad) IS NULL OR (s0.med - 3.5 * m0.mad) < 0 THEN 0.0 ELSE (s0.med - 3.5 * m0.mad) END) OR CAST(src."soak_time" AS DOUBLE) > (s0.med + 3.5 * m0.mad), false) AS soak_time_mad_anomaly,
-       src."crate_weight",
-       CASE WHEN (s1.q1 - 1.5 * (s1.q3 - s1.q1)) IS NULL OR (s1.q1 - 1.5 * (s1.q3 - s1.q1)) < 0 THEN 0.0 ELSE (s1.q1 - 1.5 * (s1.q3 - s1.q1)) END AS crate_weight_iqr_lower_bound,
-       s1.q3 + 1.5 * (s1.q3 - s1.q1) AS crate_weight_iqr_upper_bound,
-       COALESCE(CAST(src."crate_weight" AS DOUBLE) < (CASE WHEN (s1.q1 - 1.5 * (s1.q3 - s1.q1)) IS NULL OR (s1.q1 - 1.5 * (s1.q3 - s1.q1)) < 0 THEN 0.0 ELSE (s1.q1 - 1.5 * (s1.q3 - s1.q1)) END) OR CAST(src."crate_weight" AS DOUBLE) > (s1.q3 + 1.5 * (s1.q3 - s1.q1)), false) AS crate_weight_iqr_anomaly,
-       CASE WHEN (s1.med - 3.5 * m1.mad) IS NULL OR (s1.med - 3.5 * m1.mad) < 0 THEN 0.0 ELSE (s1.med - 3.5 * m1.mad) END AS crate_weight_mad_lower_bound,
-       s1.med + 3.5 * m1.mad AS crate_weight_mad_upper_bound,
-       COALESCE(CAST(src."crate_weight" AS DOUBLE) < (CASE WHEN (s1.med - 3.5 * m1.mad) IS NULL OR (s1.med - 3.5 * m1.mad) < 0 THEN 0.0 ELSE (s1.med - 3.5 * m1.mad) END) OR CAST(src."crate_weight" AS DOUBLE) > (s1.med + 3.5 * m1.mad), false) AS crate_weight_mad_anomaly,
-       src."soakin_count",
-       CASE WHEN (s2.q1 - 1.5 * (s2.q3 - s2.q1)) IS NULL OR (s2.q1 - 1.5 * (s2.q3 - s2.q1)) < 0 THEN 0.0 ELSE (s2.q1 - 1.5 * (s2.q3 - s2.q1)) END AS soakin_count_iqr_lower_bound,
-       s2.q3 + 1.5 * (s2.q3 - s2.q1) AS soakin_count_iqr_upper_bound,
-       COALESCE(CAST(src."soakin_count" AS DOUBLE) < (CASE WHEN (s2.q1 - 1.5 * (s2.q3 - s2.q1)) IS NULL OR (s2.q1 - 1.5 * (s2.q3 - s2.q1)) < 0 THEN 0.0 ELSE (s2.q1 - 1.5 * (s2.q3 - s2.q1)) END) OR CAST(src."soakin_count" AS DOUBLE) > (s2.q3 + 1.5 * (s2.q3 - s2.q1)), false) AS soakin_count_iqr_anomaly,
-       CASE WHEN (s2.med - 3.5 * m2.mad) IS NULL OR (s2.med - 3.5 * m2.mad) < 0 THEN 0.0 ELSE (s2.med - 3.5 * m2.mad) END AS soakin_count_mad_lower_bound,
-       s2.med + 3.5 * m2.mad AS soakin_count_mad_upper_bound,
-       COALESCE(CAST(src."soakin_count" AS DOUBLE) < (CASE WHEN (s2.med - 3.5 * m2.mad) IS NULL OR (s2.med - 3.5 * m2.mad) < 0 THEN 0.0 ELSE (s2.med - 3.5 * m2.mad) END) OR CAST(src."soakin_count" AS DOUBLE) > (s2.med + 3.5 * m2.mad), false) AS soakin_count_mad_anomaly,
-       src."actual_soaking_time_in_minutes",
-       CASE WHEN (s3.q1 - 1.5 * (s3.q3 - s3.q1)) IS NULL OR (s3.q1 - 1.5 * (s3.q3 - s3.q1)) < 0 THEN 0.0 ELSE (s3.q1 - 1.5 * (s3.q3 - s3.q1)) END AS actual_soaking_time_in_minutes_iqr_lower_bound,
-       s3.q3 + 1.5 * (s3.q3 - s3.q1) AS actual_soaking_time_in_minutes_iqr_upper_bound,
-       COALESCE(CAST(src."actual_soaking_time_in_minutes" AS DOUBLE) < (CASE WHEN (s3.q1 - 1.5 * (s3.q3 - s3.q1)) IS NULL OR (s3.q1 - 1.5 * (s3.q3 - s3.q1)) < 0 THEN 0.0 ELSE (s3.q1 - 1.5 * (s3.q3 - s3.q1)) END) OR CAST(src."actual_soaking_time_in_minutes" AS DOUBLE) > (s3.q3 + 1.5 * (s3.q3 - s3.q1)), false) AS actual_soaking_time_in_minutes_iqr_anomaly,
-       CASE WHEN (s3.med - 3.5 * m3.mad) IS NULL OR (s3.med - 3.5 * m3.mad) < 0 THEN 0.0 ELSE (s3.med - 3.5 * m3.mad) END AS actual_soaking_time_in_minutes_mad_lower_bound,
-       s3.med + 3.5 * m3.mad AS actual_soaking_time_in_minutes_mad_upper_bound,
-       COALESCE(CAST(src."actual_soaking_time_in_minutes" AS DOUBLE) < (CASE WHEN (s3.med - 3.5 * m3.mad) IS NULL OR (s3.med - 3.5 * m3.mad) < 0 THEN 0.0 ELSE (s3.med - 3.5 * m3.mad) END) OR CAST(src."actual_soaking_time_in_minutes" AS DOUBLE) > (s3.med + 3.5 * m3.mad), false) AS actual_soaking_time_in_minutes_mad_anomaly
-FROM src, s0, m0, s1, m1, s2, m2, s3, m3
-) x
-UNION ALL
-SELECT 'pp_soaking_readings' AS dataset, 'weight' AS feature, 'iqr' AS strategy, COUNT(*) AS scored_rows, COUNT("weight") AS present_rows, COUNT(*) FILTER (WHERE weight_iqr_anomaly) AS flagged_rows, COUNT(*) FILTER (WHERE weight_iqr_anomaly) / NULLIF(COUNT("weight"), 0) AS flagged_share FROM (WITH src AS (SELECT * FROM pp_soaking_readings),
-fit AS (SELECT * FROM src WHERE created_at > TIMESTAMP '2025-06-01 00:00:00'),
-s0 AS (SELECT quantile_cont(CAST("weight" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("weight" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("weight" AS DOUBLE), 0.75) AS q3, AVG(CAST("weight" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("weight" AS DOUBLE)) AS sd FROM fit WHERE "weight" IS NOT NULL),
-m0 AS (SELECT quantile_cont(abs(CAST(fit."weight" AS DOUBLE) - s0.med), 0.5) AS mad FROM fit, s0 WHERE fit."weight" IS NOT NULL),
-s1 AS (SELECT quantile_cont(CAST("crates" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("crates" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("crates" AS DOUBLE), 0.75) AS q3, AVG(CAST("crates" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("crates" AS DOUBLE)) AS sd FROM fit WHERE "crates" IS NOT NULL),
-m1 AS (SELECT quantile_cont(abs(CAST(fit."crates" AS DOUBLE) - s1.med), 0.5) AS mad FROM fit, s1 WHERE fit."crates" IS NOT NULL)
-SELECT src."session_id",
-       src."sequence_number",
-       src."weight",
-       CASE WHEN (s0.q1 - 1.5 * (s0.q3 - s0.q1)) IS NULL OR (s0.q1 - 1.5 * (s0.q3 - s0.q1)) < 0 THEN 0.0 ELSE (s0.q1 - 1.5 * (s0.q3 - s0.q1)) END AS weight_iqr_lower_bound,
-       s0.q3 + 1.5 * (s0.q3 - s0.q1) AS weight_iqr_upper_bound,
-       COALESCE(CAST(src."weight" AS DOUBLE) < (CASE WHEN (s0.q1 - 1.5 * (s0.q3 - s0.q1)) IS NULL OR (s0.q1 - 1.5 * (s0.q3 - s0.q1)) < 0 THEN 0.0 ELSE (s0.q1 - 1.5 * (s0.q3 - s0.q1)) END) OR CAST(src."weight" AS DOUBLE) > (s0.q3 + 1.5 * (s0.q3 - s0.q1)), false) AS weight_iqr_anomaly,
-       CASE WHEN (s0.med - 3.5 * m0.mad) IS NULL OR (s0.med - 3.5 * m0.mad) < 0 THEN 0.0 ELSE (s0.med - 3.5 * m0.mad) END AS weight_mad_lower_bound,
-       s0.med + 3.5 * m0.mad AS weight_mad_upper_bound,
-       COALESCE(CAST(src."weight" AS DOUBLE) < (CASE WHEN (s0.med - 3.5 * m0.mad) IS NULL OR (s0.med - 3.5 * m0.mad) < 0 THEN 0.0 ELSE (s0.med - 3.5 * m0.mad) END) OR CAST(src."weight" AS DOUBLE) > (s0.med + 3.5 * m0.mad), false) AS weight_mad_anomaly,
-       src."crates",
-       CASE WHEN (s1.q1 - 1.5 * (s1.q3 - s1.q1)) IS NULL OR (s1.q1 - 1.5 * (s1.q3 - s1.q1)) < 0 THEN 0.0 ELSE (s1.q1 - 1.5 * (s1.q3 - s1.q1)) END AS crates_iqr_lower_bound,
-       s1.q3 + 1.5 * (s1.q3 - s1.q1) AS crates_iqr_upper_bound,
-       COALESCE(CAST(src."crates" AS DOUBLE) < (CASE WHEN (s1.q1 - 1.5 * (s1.q3 - s1.q1)) IS NULL OR (s1.q1 - 1.5 * (s1.q3 - s1.q1)) < 0 THEN 0.0 ELSE (s1.q1 - 1.5 * (s1.q3 - s1.q1)) END) OR CAST(src."crates" AS DOUBLE) > (s1.q3 + 1.5 * (s1.q3 - s1.q1)), false) AS crates_iqr_anomaly,
-       CASE WHEN (s1.mean - 3.0 * s1.sd) IS NULL OR (s1.mean - 3.0 * s1.sd) < 0 THEN 0.0 ELSE (s1.mean - 3.0 * s1.sd) END AS crates_z_score_lower_bound,
-       s1.mean + 3.0 * s1.sd AS crates_z_score_upper_bound,
-       COALESCE(CAST(src."crates" AS DOUBLE) < (CASE WHEN (s1.mean - 3.0 * s1.sd) IS NULL OR (s1.mean - 3.0 * s1.sd) < 0 THEN 0.0 ELSE (s1.mean - 3.0 * s1.sd) END) OR CAST(src."crates" AS DOUBLE) > (s1.mean + 3.0 * s1.sd), false) AS crates_z_score_anomaly
-FROM src, s0, m0, s1, m1
-) x
-UNION ALL
-SELECT 'pp_soaking_readings' AS dataset, 'weight' AS feature, 'mad' AS strategy, COUNT(*) AS scored_rows, COUNT("weight") AS present_rows, COUNT(*) FILTER (WHERE weight_mad_anomaly) AS flagged_rows, COUNT(*) FILTER (WHERE weight_mad_anomaly) / NULLIF(COUNT("weight"), 0) AS flagged_share FROM (WITH src AS (SELECT * FROM pp_soaking_readings),
-fit AS (SELECT * FROM src WHERE created_at > TIMESTAMP '2025-06-01 00:00:00'),
-s0 AS (SELECT quantile_cont(CAST("weight" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("weight" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("weight" AS DOUBLE), 0.75) AS q3, AVG(CAST("weight" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("weight" AS DOUBLE)) AS sd FROM fit WHERE "weight" IS NOT NULL),
-m0 AS (SELECT quantile_cont(abs(CAST(fit."weight" AS DOUBLE) - s0.med), 0.5) AS mad FROM fit, s0 WHERE fit."weight" IS NOT NULL),
-s1 AS (SELECT quantile_cont(CAST("crates" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("crates" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("crates" AS DOUBLE), 0.75) AS q3, AVG(CAST("crates" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("crates" AS DOUBLE)) AS sd FROM fit WHERE "crates" IS NOT NULL),
-m1 AS (SELECT quantile_cont(abs(CAST(fit."crates" AS DOUBLE) - s1.med), 0.5) AS mad FROM fit, s1 WHERE fit."crates" IS NOT NULL)
-SELECT src."session_id",
-       src."sequence_number",
-       src."weight",
-       CASE WHEN (s0.q1 - 1.5 * (s0.q3 - s0.q1)) IS NULL OR (s0.q1 - 1.5 * (s0.q3 - s0.q1)) < 0 THEN 0.0 ELSE (s0.q1 - 1.5 * (s0.q3 - s0.q1)) END AS weight_iqr_lower_bound,
-       s0.q3 + 1.5 * (s0.q3 - s0.q1) AS weight_iqr_upper_bound,
-       COALESCE(CAST(src."weight" AS DOUBLE) < (CASE WHEN (s0.q1 - 1.5 * (s0.q3 - s0.q1)) IS NULL OR (s0.q1 - 1.5 * (s0.q3 - s0.q1)) < 0 THEN 0.0 ELSE (s0.q1 - 1.5 * (s0.q3 - s0.q1)) END) OR CAST(src."weight" AS DOUBLE) > (s0.q3 + 1.5 * (s0.q3 - s0.q1)), false) AS weight_iqr_anomaly,
-       CASE WHEN (s0.med - 3.5 * m0.mad) IS NULL OR (s0.med - 3.5 * m0.mad) < 0 THEN 0.0 ELSE (s0.med - 3.5 * m0.mad) END AS weight_mad_lower_bound,
-       s0.med + 3.5 * m0.mad AS weight_mad_upper_bound,
-       COALESCE(CAST(src."weight" AS DOUBLE) < (CASE WHEN (s0.med - 3.5 * m0.mad) IS NULL OR (s0.med - 3.5 * m0.mad) < 0 THEN 0.0 ELSE (s0.med - 3.5 * m0.mad) END) OR CAST(src."weight" AS DOUBLE) > (s0.med + 3.5 * m0.mad), false) AS weight_mad_anomaly,
-       src."crates",
-       CASE WHEN (s1.q1 - 1.5 * (s1.q3 - s1.q1)) IS NULL OR (s1.q1 - 1.5 * (s1.q3 - s1.q1)) < 0 THEN 0.0 ELSE (s1.q1 - 1.5 * (s1.q3 - s1.q1)) END AS crates_iqr_lower_bound,
-       s1.q3 + 1.5 * (s1.q3 - s1.q1) AS crates_iqr_upper_bound,
-       COALESCE(CAST(src."crates" AS DOUBLE) < (CASE WHEN (s1.q1 - 1.5 * (s1.q3 - s1.q1)) IS NULL OR (s1.q1 - 1.5 * (s1.q3 - s1.q1)) < 0 THEN 0.0 ELSE (s1.q1 - 1.5 * (s1.q3 - s1.q1)) END) OR CAST(src."crates" AS DOUBLE) > (s1.q3 + 1.5 * (s1.q3 - s1.q1)), false) AS crates_iqr_anomaly,
-       CASE WHEN (s1.mean - 3.0 * s1.sd) IS NULL OR (s1.mean - 3.0 * s1.sd) < 0 THEN 0.0 ELSE (s1.mean - 3.0 * s1.sd) END AS crates_z_score_lower_bound,
-       s1.mean + 3.0 * s1.sd AS crates_z_score_upper_bound,
-       COALESCE(CAST(src."crates" AS DOUBLE) < (CASE WHEN (s1.mean - 3.0 * s1.sd) IS NULL OR (s1.mean - 3.0 * s1.sd) < 0 THEN 0.0 ELSE (s1.mean - 3.0 * s1.sd) END) OR CAST(src."crates" AS DOUBLE) > (s1.mean + 3.0 * s1.sd), false) AS crates_z_score_anomaly
-FROM src, s0, m0, s1, m1
-) x
-UNION ALL
-SELECT 'pp_soaking_readings' AS dataset, 'crates' AS feature, 'iqr' AS strategy, COUNT(*) AS scored_rows, COUNT("crates") AS present_rows, COUNT(*) FILTER (WHERE crates_iqr_anomaly) AS flagged_rows, COUNT(*) FILTER (WHERE crates_iqr_anomaly) / NULLIF(COUNT("crates"), 0) AS flagged_share FROM (WITH src AS (SELECT * FROM pp_soaking_readings),
-fit AS (SELECT * FROM src WHERE created_at > TIMESTAMP '2025-06-01 00:00:00'),
-s0 AS (SELECT quantile_cont(CAST("weight" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("weight" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("weight" AS DOUBLE), 0.75) AS q3, AVG(CAST("weight" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("weight" AS DOUBLE)) AS sd FROM fit WHERE "weight" IS NOT NULL),
-m0 AS (SELECT quantile_cont(abs(CAST(fit."weight" AS DOUBLE) - s0.med), 0.5) AS mad FROM fit, s0 WHERE fit."weight" IS NOT NULL),
-s1 AS (SELECT quantile_cont(CAST("crates" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("crates" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("crates" AS DOUBLE), 0.75) AS q3, AVG(CAST("crates" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("crates" AS DOUBLE)) AS sd FROM fit WHERE "crates" IS NOT NULL),
-m1 AS (SELECT quantile_cont(abs(CAST(fit."crates" AS DOUBLE) - s1.med), 0.5) AS mad FROM fit, s1 WHERE fit."crates" IS NOT NULL)
-SELECT src."session_id",
-       src."sequence_number",
-       src."weight",
-       CASE WHEN (s0.q1 - 1.5 * (s0.q3 - s0.q1)) IS NULL OR (s0.q1 - 1.5 * (s0.q3 - s0.q1)) < 0 THEN 0.0 ELSE (s0.q1 - 1.5 * (s0.q3 - s0.q1)) END AS weight_iqr_lower_bound,
-       s0.q3 + 1.5 * (s0.q3 - s0.q1) AS weight_iqr_upper_bound,
-       COALESCE(CAST(src."weight" AS DOUBLE) < (CASE WHEN (s0.q1 - 1.5 * (s0.q3 - s0.q1)) IS NULL OR (s0.q1 - 1.5 * (s0.q3 - s0.q1)) < 0 THEN 0.0 ELSE (s0.q1 - 1.5 * (s0.q3 - s0.q1)) END) OR CAST(src."weight" AS DOUBLE) > (s0.q3 + 1.5 * (s0.q3 - s0.q1)), false) AS weight_iqr_anomaly,
-       CASE WHEN (s0.med - 3.5 * m0.mad) IS NULL OR (s0.med - 3.5 * m0.mad) < 0 THEN 0.0 ELSE (s0.med - 3.5 * m0.mad) END AS weight_mad_lower_bound,
-       s0.med + 3.5 * m0.mad AS weight_mad_upper_bound,
-       COALESCE(CAST(src."weight" AS DOUBLE) < (CASE WHEN (s0.med - 3.5 * m0.mad) IS NULL OR (s0.med - 3.5 * m0.mad) < 0 THEN 0.0 ELSE (s0.med - 3.5 * m0.mad) END) OR CAST(src."weight" AS DOUBLE) > (s0.med + 3.5 * m0.mad), false) AS weight_mad_anomaly,
-       src."crates",
-       CASE WHEN (s1.q1 - 1.5 * (s1.q3 - s1.q1)) IS NULL OR (s1.q1 - 1.5 * (s1.q3 - s1.q1)) < 0 THEN 0.0 ELSE (s1.q1 - 1.5 * (s1.q3 - s1.q1)) END AS crates_iqr_lower_bound,
-       s1.q3 + 1.5 * (s1.q3 - s1.q1) AS crates_iqr_upper_bound,
-       COALESCE(CAST(src."crates" AS DOUBLE) < (CASE WHEN (s1.q1 - 1.5 * (s1.q3 - s1.q1)) IS NULL OR (s1.q1 - 1.5 * (s1.q3 - s1.q1)) < 0 THEN 0.0 ELSE (s1.q1 - 1.5 * (s1.q3 - s1.q1)) END) OR CAST(src."crates" AS DOUBLE) > (s1.q3 + 1.5 * (s1.q3 - s1.q1)), false) AS crates_iqr_anomaly,
-       CASE WHEN (s1.mean - 3.0 * s1.sd) IS NULL OR (s1.mean - 3.0 * s1.sd) < 0 THEN 0.0 ELSE (s1.mean - 3.0 * s1.sd) END AS crates_z_score_lower_bound,
-       s1.mean + 3.0 * s1.sd AS crates_z_score_upper_bound,
-       COALESCE(CAST(src."crates" AS DOUBLE) < (CASE WHEN (s1.mean - 3.0 * s1.sd) IS NULL OR (s1.mean - 3.0 * s1.sd) < 0 THEN 0.0 ELSE (s1.mean - 3.0 * s1.sd) END) OR CAST(src."crates" AS DOUBLE) > (s1.mean + 3.0 * s1.sd), false) AS crates_z_score_anomaly
-FROM src, s0, m0, s1, m1
-) x
-UNION ALL
-SELECT 'pp_soaking_readings' AS dataset, 'crates' AS feature, 'z_score' AS strategy, COUNT(*) AS scored_rows, COUNT("crates") AS present_rows, COUNT(*) FILTER (WHERE crates_z_score_anomaly) AS flagged_rows, COUNT(*) FILTER (WHERE crates_z_score_anomaly) / NULLIF(COUNT("crates"), 0) AS flagged_share FROM (WITH src AS (SELECT * FROM pp_soaking_readings),
-fit AS (SELECT * FROM src WHERE created_at > TIMESTAMP '2025-06-01 00:00:00'),
-s0 AS (SELECT quantile_cont(CAST("weight" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("weight" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("weight" AS DOUBLE), 0.75) AS q3, AVG(CAST("weight" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("weight" AS DOUBLE)) AS sd FROM fit WHERE "weight" IS NOT NULL),
-m0 AS (SELECT quantile_cont(abs(CAST(fit."weight" AS DOUBLE) - s0.med), 0.5) AS mad FROM fit, s0 WHERE fit."weight" IS NOT NULL),
-s1 AS (SELECT quantile_cont(CAST("crates" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("crates" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("crates" AS DOUBLE), 0.75) AS q3, AVG(CAST("crates" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("crates" AS DOUBLE)) AS sd FROM fit WHERE "crates" IS NOT NULL),
-m1 AS (SELECT quantile_cont(abs(CAST(fit."crates" AS DOUBLE) - s1.med), 0.5) AS mad FROM fit, s1 WHERE fit."crates" IS NOT NULL)
-SELECT src."session_id",
-       src."sequence_number",
-       src."weight",
-       CASE WHEN (s0.q1 - 1.5 * (s0.q3 - s0.q1)) IS NULL OR (s0.q1 - 1.5 * (s0.q3 - s0.q1)) < 0 THEN 0.0 ELSE (s0.q1 - 1.5 * (s0.q3 - s0.q1)) END AS weight_iqr_lower_bound,
-       s0.q3 + 1.5 * (s0.q3 - s0.q1) AS weight_iqr_upper_bound,
-       COALESCE(CAST(src."weight" AS DOUBLE) < (CASE WHEN (s0.q1 - 1.5 * (s0.q3 - s0.q1)) IS NULL OR (s0.q1 - 1.5 * (s0.q3 - s0.q1)) < 0 THEN 0.0 ELSE (s0.q1 - 1.5 * (s0.q3 - s0.q1)) END) OR CAST(src."weight" AS DOUBLE) > (s0.q3 + 1.5 * (s0.q3 - s0.q1)), false) AS weight_iqr_anomaly,
-       CASE WHEN (s0.med - 3.5 * m0.mad) IS NULL OR (s0.med - 3.5 * m0.mad) < 0 THEN 0.0 ELSE (s0.med - 3.5 * m0.mad) END AS weight_mad_lower_bound,
-       s0.med + 3.5 * m0.mad AS weight_mad_upper_bound,
-       COALESCE(CAST(src."weight" AS DOUBLE) < (CASE WHEN (s0.med - 3.5 * m0.mad) IS NULL OR (s0.med - 3.5 * m0.mad) < 0 THEN 0.0 ELSE (s0.med - 3.5 * m0.mad) END) OR CAST(src."weight" AS DOUBLE) > (s0.med + 3.5 * m0.mad), false) AS weight_mad_anomaly,
-       src."crates",
-       CASE WHEN (s1.q1 - 1.5 * (s1.q3 - s1.q1)) IS NULL OR (s1.q1 - 1.5 * (s1.q3 - s1.q1)) < 0 THEN 0.0 ELSE (s1.q1 - 1.5 * (s1.q3 - s1.q1)) END AS crates_iqr_lower_bound,
-       s1.q3 + 1.5 * (s1.q3 - s1.q1) AS crates_iqr_upper_bound,
-       COALESCE(CAST(src."crates" AS DOUBLE) < (CASE WHEN (s1.q1 - 1.5 * (s1.q3 - s1.q1)) IS NULL OR (s1.q1 - 1.5 * (s1.q3 - s1.q1)) < 0 THEN 0.0 ELSE (s1.q1 - 1.5 * (s1.q3 - s1.q1)) END) OR CAST(src."crates" AS DOUBLE) > (s1.q3 + 1.5 * (s1.q3 - s1.q1)), false) AS crates_iqr_anomaly,
-       CASE WHEN (s1.mean - 3.0 * s1.sd) IS NULL OR (s1.mean - 3.0 * s1.sd) < 0 THEN 0.0 ELSE (s1.mean - 3.0 * s1.sd) END AS crates_z_score_lower_bound,
-       s1.mean + 3.0 * s1.sd AS crates_z_score_upper_bound,
-       COALESCE(CAST(src."crates" AS DOUBLE) < (CASE WHEN (s1.mean - 3.0 * s1.sd) IS NULL OR (s1.mean - 3.0 * s1.sd) < 0 THEN 0.0 ELSE (s1.mean - 3.0 * s1.sd) END) OR CAST(src."crates" AS DOUBLE) > (s1.mean + 3.0 * s1.sd), false) AS crates_z_score_anomaly
-FROM src, s0, m0, s1, m1
-) x
-UNION ALL
-SELECT 'pp_packing' AS dataset, 'net_weight' AS feature, 'iqr' AS strategy, COUNT(*) AS scored_rows, COUNT("net_weight") AS present_rows, COUNT(*) FILTER (WHERE net_weight_iqr_anomaly) AS flagged_rows, COUNT(*) FILTER (WHERE net_weight_iqr_anomaly) / NULLIF(COUNT("net_weight"), 0) AS flagged_share FROM (WITH src AS (SELECT * FROM pp_packing),
-fit AS (SELECT * FROM src WHERE created_at > TIMESTAMP '2025-06-01 00:00:00'),
-s0 AS (SELECT quantile_cont(CAST("net_weight" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("net_weight" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("net_weight" AS DOUBLE), 0.75) AS q3, AVG(CAST("net_weight" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("net_weight" AS DOUBLE)) AS sd FROM fit WHERE "net_weight" IS NOT NULL),
-m0 AS (SELECT quantile_cont(abs(CAST(fit."net_weight" AS DOUBLE) - s0.med), 0.5) AS mad FROM fit, s0 WHERE fit."net_weight" IS NOT NULL),
-s1 AS (SELECT quantile_cont(CAST("min_weight" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("min_weight" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("min_weight" AS DOUBLE), 0.75) AS q3, AVG(CAST("min_weight" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("min_weight" AS DOUBLE)) AS sd FROM fit WHERE "min_weight" IS NOT NULL),
-m1 AS (SELECT quantile_cont(abs(CAST(fit."min_weight" AS DOUBLE) - s1.med), 0.5) AS mad FROM fit, s1 WHERE fit."min_weight" IS NOT NULL),
-s2 AS (SELECT quantile_cont(CAST("no_of_pouches" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("no_of_pouches" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("no_of_pouches" AS DOUBLE), 0.75) AS q3, AVG(CAST("no_of_pouches" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("no_of_pouches" AS DOUBLE)) AS sd FROM fit WHERE "no_of_pouches" IS NOT NULL),
-m2 AS (SELECT quantile_cont(abs(CAST(fit."no_of_pouches" AS DOUBLE) - s2.med), 0.5) AS mad FROM fit, s2 WHERE fit."no_of_pouches" IS NOT NULL),
-s3 AS (SELECT quantile_cont(CAST("pouch_weight" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("pouch_weight" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("pouch_weight" AS DOUBLE), 0.75) AS q3, AVG(CAST("pouch_weight" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("pouch_weight" AS DOUBLE)) AS sd FROM fit WHERE "pouch_weight" IS NOT NULL),
-m3 AS (SELECT quantile_cont(abs(CAST(fit."pouch_weight" AS DOUBLE) - s3.med), 0.5) AS mad FROM fit, s3 WHERE fit."pouch_weight" IS NOT NULL),
-s4 AS (SELECT quantile_cont(CAST("min_glaze" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("min_glaze" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("min_glaze" AS DOUBLE), 0.75) AS q3, AVG(CAST("min_glaze" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("min_glaze" AS DOUBLE)) AS sd FROM fit WHERE "min_glaze" IS NOT NULL),
-m4 AS (SELECT quantile_cont(abs(CAST(fit."min_glaze" AS DOUBLE) - s4.med), 0.5) AS mad FROM fit, s4 WHERE fit."min_glaze" IS NOT NULL),
-s5 AS (SELECT quantile_cont(CAST("max_glaze" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("max_glaze" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("max_glaze" AS DOUBLE), 0.75) AS q3, AVG(CAST("max_glaze" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("max_glaze" AS DOUBLE)) AS sd FROM fit WHERE "max_glaze" IS NOT NULL),
-m5 AS (SELECT quantile_cont(abs(CAST(fit."max_glaze" AS DOUBLE) - s5.med), 0.5) AS mad FROM fit, s5 WHERE fit."max_glaze" IS NOT NULL)
-SELECT src."session_id",
-       src."unit_id",
-       src."net_weight",
-       CASE WHEN (s0.q1 - 1.5 * (s0.q3 - s0.q1)) IS NULL OR (s0.q1 - 1.5 * (s0.q3 - s0.q1)) < 0 THEN 0.0 ELSE (s0.q1 - 1.5 * (s0.q3 - s0.q1)) END AS net_weight_iqr_lower_bound,
-       s0.q3 + 1.5 * (s0.q3 - s0.q1) AS net_weight_iqr_upper_bound,
-       COALESCE(CAST(src."net_weight" AS DOUBLE) < (CASE WHEN (s0.q1 - 1.5 * (s0.q3 - s0.q1)) IS NULL OR (s0.q1 - 1.5 * (s0.q3 - s0.q1)) < 0 THEN 0.0 ELSE (s0.q1 - 1.5 * (s0.q3 - s0.q1)) END) OR CAST(src."net_weight" AS DOUBLE) > (s0.q3 + 1.5 * (s0.q3 - s0.q1)), false) AS net_weight_iqr_anomaly,
-       CASE WHEN (s0.med - 3.5 * m0.mad) IS NULL OR (s0.med - 3.5 * m0.mad) < 0 THEN 0.0 ELSE (s0.med - 3.5 * m0.mad) END AS net_weight_mad_lower_bound,
-       s0.med + 3.5 * m0.mad AS net_weight_mad_upper_bound,
-       COALESCE(CAST(src."net_weight" AS DOUBLE) < (CASE WHEN (s0.med - 3.5 * m0.mad) IS NULL OR (s0.med - 3.5 * m0.mad) < 0 THEN 0.0 ELSE (s0.med - 3.5 * m0.mad) END) OR CAST(src."net_weight" AS DOUBLE) > (s0.med + 3.5 * m0.mad), false) AS net_weight_mad_anomaly,
-       src."min_weight",
-       CASE WHEN (s1.q1 - 1.5 * (s1.q3 - s1.q1)) IS NULL OR (s1.q1 - 1.5 * (s1.q3 - s1.q1)) < 0 THEN 0.0 ELSE (s1.q1 - 1.5 * (s1.q3 - s1.q1)) END AS min_weight_iqr_lower_bound,
-       s1.q3 + 1.5 * (s1.q3 - s1.q1) AS min_weight_iqr_upper_bound,
-       COALESCE(CAST(src."min_weight" AS DOUBLE) < (CASE WHEN (s1.q1 - 1.5 * (s1.q3 - s1.q1)) IS NULL OR (s1.q1 - 1.5 * (s1.q3 - s1.q1)) < 0 THEN 0.0 ELSE (s1.q1 - 1.5 * (s1.q3 - s1.q1)) END) OR CAST(src."min_weight" AS DOUBLE) > (s1.q3 + 1.5 * (s1.q3 - s1.q1)), false) AS min_weight_iqr_anomaly,
-       CASE WHEN (s1.med - 3.5 * m1.mad) IS NULL OR (s1.med - 3.5 * m1.mad) < 0 THEN 0.0 ELSE (s1.med - 3.5 * m1.mad) END AS min_weight_mad_lower_bound,
-       s1.med + 3.5 * m1.mad AS min_weight_mad_upper_bound,
-       COALESCE(CAST(src."min_weight" AS DOUBLE) < (CASE WHEN (s1.med - 3.5 * m1.mad) IS NULL OR (s1.med - 3.5 * m1.mad) < 0 THEN 0.0 ELSE (s1.med - 3.5 * m1.mad) END) OR CAST(src."min_weight" AS DOUBLE) > (s1.med + 3.5 * m1.mad), false) AS min_weight_mad_anomaly,
-       src."no_of_pouches",
-       CASE WHEN (s2.q1 - 1.5 * (s2.q3 - s2.q1)) IS NULL OR (s2.q1 - 1.5 * (s2.q3 - s2.q1)) < 0 THEN 0.0 ELSE (s2.q1 - 1.5 * (s2.q3 - s2.q1)) END AS no_of_pouches_iqr_lower_bound,
-       s2.q3 + 1.5 * (s2.q3 - s2.q1) AS no_of_pouches_iqr_upper_bound,
-       COALESCE(CAST(src."no_of_pouches" AS DOUBLE) < (CASE WHEN (s2.q1 - 1.5 * (s2.q3 - s2.q1)) IS NULL OR (s2.q1 - 1.5 * (s2.q3 - s2.q1)) < 0 THEN 0.0 ELSE (s2.q1 - 1.5 * (s2.q3 - s2.q1)) END) OR CAST(src."no_of_pouches" AS DOUBLE) > (s2.q3 + 1.5 * (s2.q3 - s2.q1)), false) AS no_of_pouches_iqr_anomaly,
-       CASE WHEN (s2.med - 3.5 * m2.mad) IS NULL OR (s2.med - 3.5 * m2.mad) < 0 THEN 0.0 ELSE (s2.med - 3.5 * m2.mad) END AS no_of_pouches_mad_lower_bound,
-       s2.med + 3.5 * m2.mad AS no_of_pouches_mad_upper_bound,
-       COALESCE(CAST(src."no_of_pouches" AS DOUBLE) < (CASE WHEN (s2.med - 3.5 * m2.mad) IS NULL OR (s2.med - 3.5 * m2.mad) < 0 THEN 0.0 ELSE (s2.med - 3.5 * m2.mad) END) OR CAST(src."no_of_pouches" AS DOUBLE) > (s2.med + 3.5 * m2.mad), false) AS no_of_pouches_mad_anomaly,
-       src."pouch_weight",
-       CASE WHEN (s3.q1 - 1.5 * (s3.q3 - s3.q1)) IS NULL OR (s3.q1 - 1.5 * (s3.q3 - s3.q1)) < 0 THEN 0.0 ELSE (s3.q1 - 1.5 * (s3.q3 - s3.q1)) END AS pouch_weight_iqr_lower_bound,
-       s3.q3 + 1.5 * (s3.q3 - s3.q1) AS pouch_weight_iqr_upper_bound,
-       COALESCE(CAST(src."pouch_weight" AS DOUBLE) < (CASE WHEN (s3.q1 - 1.5 * (s3.q3 - s3.q1)) IS NULL OR (s3.q1 - 1.5 * (s3.q3 - s3.q1)) < 0 THEN 0.0 ELSE (s3.q1 - 1.5 * (s3.q3 - s3.q1)) END) OR CAST(src."pouch_weight" AS DOUBLE) > (s3.q3 + 1.5 * (s3.q3 - s3.q1)), false) AS pouch_weight_iqr_anomaly,
-       CASE WHEN (s3.med - 3.5 * m3.mad) IS NULL OR (s3.med - 3.5 * m3.mad) < 0 THEN 0.0 ELSE (s3.med - 3.5 * m3.mad) END AS pouch_weight_mad_lower_bound,
-       s3.med + 3.5 * m3.mad AS pouch_weight_mad_upper_bound,
-       COALESCE(CAST(src."pouch_weight" AS DOUBLE) < (CASE WHEN (s3.med - 3.5 * m3.mad) IS NULL OR (s3.med - 3.5 * m3.mad) < 0 THEN 0.0 ELSE (s3.med - 3.5 * m3.mad) END) OR CAST(src."pouch_weight" AS DOUBLE) > (s3.med + 3.5 * m3.mad), false) AS pouch_weight_mad_anomaly,
-       src."min_glaze",
-       CASE WHEN (s4.q1 - 1.5 * (s4.q3 - s4.q1)) IS NULL OR (s4.q1 - 1.5 * (s4.q3 - s4.q1)) < 0 THEN 0.0 ELSE (s4.q1 - 1.5 * (s4.q3 - s4.q1)) END AS min_glaze_iqr_lower_bound,
-       s4.q3 + 1.5 * (s4.q3 - s4.q1) AS min_glaze_iqr_upper_bound,
-       COALESCE(CAST(src."min_glaze" AS DOUBLE) < (CASE WHEN (s4.q1 - 1.5 * (s4.q3 - s4.q1)) IS NULL OR (s4.q1 - 1.5 * (s4.q3 - s4.q1)) < 0 THEN 0.0 ELSE (s4.q1 - 1.5 * (s4.q3 - s4.q1)) END) OR CAST(src."min_glaze" AS DOUBLE) > (s4.q3 + 1.5 * (s4.q3 - s4.q1)), false) AS min_glaze_iqr_anomaly,
-       CASE WHEN (s4.med - 3.5 * m4.mad) IS NULL OR (s4.med - 3.5 * m4.mad) < 0 THEN 0.0 ELSE (s4.med - 3.5 * m4.mad) END AS min_glaze_mad_lower_bound,
-       s4.med + 3.5 * m4.mad AS min_glaze_mad_upper_bound,
-       COALESCE(CAST(src."min_glaze" AS DOUBLE) < (CASE WHEN (s4.med - 3.5 * m4.mad) IS NULL OR (s4.med - 3.5 * m4.mad) < 0 THEN 0.0 ELSE (s4.med - 3.5 * m4.mad) END) OR CAST(src."min_glaze" AS DOUBLE) > (s4.med + 3.5 * m4.mad), false) AS min_glaze_mad_anomaly,
-       src."max_glaze",
-       CASE WHEN (s5.q1 - 1.5 * (s5.q3 - s5.q1)) IS NULL OR (s5.q1 - 1.5 * (s5.q3 - s5.q1)) < 0 THEN 0.0 ELSE (s5.q1 - 1.5 * (s5.q3 - s5.q1)) END AS max_glaze_iqr_lower_bound,
-       s5.q3 + 1.5 * (s5.q3 - s5.q1) AS max_glaze_iqr_upper_bound,
-       COALESCE(CAST(src."max_glaze" AS DOUBLE) < (CASE WHEN (s5.q1 - 1.5 * (s5.q3 - s5.q1)) IS NULL OR (s5.q1 - 1.5 * (s5.q3 - s5.q1)) < 0 THEN 0.0 ELSE (s5.q1 - 1.5 * (s5.q3 - s5.q1)) END) OR CAST(src."max_glaze" AS DOUBLE) > (s5.q3 + 1.5 * (s5.q3 - s5.q1)), false) AS max_glaze_iqr_anomaly,
-       CASE WHEN (s5.med - 3.5 * m5.mad) IS NULL OR (s5.med - 3.5 * m5.mad) < 0 THEN 0.0 ELSE (s5.med - 3.5 * m5.mad) END AS max_glaze_mad_lower_bound,
-       s5.med + 3.5 * m5.mad AS max_glaze_mad_upper_bound,
-       COALESCE(CAST(src."max_glaze" AS DOUBLE) < (CASE WHEN (s5.med - 3.5 * m5.mad) IS NULL OR (s5.med - 3.5 * m5.mad) < 0 THEN 0.0 ELSE (s5.med - 3.5 * m5.mad) END) OR CAST(src."max_glaze" AS DOUBLE) > (s5.med + 3.5 * m5.mad), false) AS max_glaze_mad_anomaly
-FROM src, s0, m0, s1, m1, s2, m2, s3, m3, s4, m4, s5, m5
-) x
-UNION ALL
-SELECT 'pp_packing' AS dataset, 'net_weight' AS feature, 'mad' AS strategy, COUNT(*) AS scored_rows, COUNT("net_weight") AS present_rows, COUNT(*) FILTER (WHERE net_weight_mad_anomaly) AS flagged_rows, COUNT(*) FILTER (WHERE net_weight_mad_anomaly) / NULLIF(COUNT("net_weight"), 0) AS flagged_share FROM (WITH src AS (SELECT * FROM pp_packing),
-fit AS (SELECT * FROM src WHERE created_at > TIMESTAMP '2025-06-01 00:00:00'),
-s0 AS (SELECT quantile_cont(CAST("net_weight" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("net_weight" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("net_weight" AS DOUBLE), 0.75) AS q3, AVG(CAST("net_weight" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("net_weight" AS DOUBLE)) AS sd FROM fit WHERE "net_weight" IS NOT NULL),
-m0 AS (SELECT quantile_cont(abs(CAST(fit."net_weight" AS DOUBLE) - s0.med), 0.5) AS mad FROM fit, s0 WHERE fit."net_weight" IS NOT NULL),
-s1 AS (SELECT quantile_cont(CAST("min_weight" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("min_weight" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("min_weight" AS DOUBLE), 0.75) AS q3, AVG(CAST("min_weight" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("min_weight" AS DOUBLE)) AS sd FROM fit WHERE "min_weight" IS NOT NULL),
-m1 AS (SELECT quantile_cont(abs(CAST(fit."min_weight" AS DOUBLE) - s1.med), 0.5) AS mad FROM fit, s1 WHERE fit."min_weight" IS NOT NULL),
-s2 AS (SELECT quantile_cont(CAST("no_of_pouches" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("no_of_pouches" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("no_of_pouches" AS DOUBLE), 0.75) AS q3, AVG(CAST("no_of_pouches" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("no_of_pouches" AS DOUBLE)) AS sd FROM fit WHERE "no_of_pouches" IS NOT NULL),
-m2 AS (SELECT quantile_cont(abs(CAST(fit."no_of_pouches" AS DOUBLE) - s2.med), 0.5) AS mad FROM fit, s2 WHERE fit."no_of_pouches" IS NOT NULL),
-s3 AS (SELECT quantile_cont(CAST("pouch_weight" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("pouch_weight" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("pouch_weight" AS DOUBLE), 0.75) AS q3, AVG(CAST("pouch_weight" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("pouch_weight" AS DOUBLE)) AS sd FROM fit WHERE "pouch_weight" IS NOT NULL),
-m3 AS (SELECT quantile_cont(abs(CAST(fit."pouch_weight" AS DOUBLE) - s3.med), 0.5) AS mad FROM fit, s3 WHERE fit."pouch_weight" IS NOT NULL),
-s4 AS (SELECT quantile_cont(CAST("min_glaze" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("min_glaze" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("min_glaze" AS DOUBLE), 0.75) AS q3, AVG(CAST("min_glaze" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("min_glaze" AS DOUBLE)) AS sd FROM fit WHERE "min_glaze" IS NOT NULL),
-m4 AS (SELECT quantile_cont(abs(CAST(fit."min_glaze" AS DOUBLE) - s4.med), 0.5) AS mad FROM fit, s4 WHERE fit."min_glaze" IS NOT NULL),
-s5 AS (SELECT quantile_cont(CAST("max_glaze" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("max_glaze" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("max_glaze" AS DOUBLE), 0.75) AS q3, AVG(CAST("max_glaze" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("max_glaze" AS DOUBLE)) AS sd FROM fit WHERE "max_glaze" IS NOT NULL),
-m5 AS (SELECT quantile_cont(abs(CAST(fit."max_glaze" AS DOUBLE) - s5.med), 0.5) AS mad FROM fit, s5 WHERE fit."max_glaze" IS NOT NULL)
-SELECT src."session_id",
-       src."unit_id",
-       src."net_weight",
-       CASE WHEN (s0.q1 - 1.5 * (s0.q3 - s0.q1)) IS NULL OR (s0.q1 - 1.5 * (s0.q3 - s0.q1)) < 0 THEN 0.0 ELSE (s0.q1 - 1.5 * (s0.q3 - s0.q1)) END AS net_weight_iqr_lower_bound,
-       s0.q3 + 1.5 * (s0.q3 - s0.q1) AS net_weight_iqr_upper_bound,
-       COALESCE(CAST(src."net_weight" AS DOUBLE) < (CASE WHEN (s0.q1 - 1.5 * (s0.q3 - s0.q1)) IS NULL OR (s0.q1 - 1.5 * (s0.q3 - s0.q1)) < 0 THEN 0.0 ELSE (s0.q1 - 1.5 * (s0.q3 - s0.q1)) END) OR CAST(src."net_weight" AS DOUBLE) > (s0.q3 + 1.5 * (s0.q3 - s0.q1)), false) AS net_weight_iqr_anomaly,
-       CASE WHEN (s0.med - 3.5 * m0.mad) IS NULL OR (s0.med - 3.5 * m0.mad) < 0 THEN 0.0 ELSE (s0.med - 3.5 * m0.mad) END AS net_weight_mad_lower_bound,
-       s0.med + 3.5 * m0.mad AS net_weight_mad_upper_bound,
-       COALESCE(CAST(src."net_weight" AS DOUBLE) < (CASE WHEN (s0.med - 3.5 * m0.mad) IS NULL OR (s0.med - 3.5 * m0.mad) < 0 THEN 0.0 ELSE (s0.med - 3.5 * m0.mad) END) OR CAST(src."net_weight" AS DOUBLE) > (s0.med + 3.5 * m0.mad), false) AS net_weight_mad_anomaly,
-       src."min_weight",
-       CASE WHEN (s1.q1 - 1.5 * (s1.q3 - s1.q1)) IS NULL OR (s1.q1 - 1.5 * (s1.q3 - s1.q1)) < 0 THEN 0.0 ELSE (s1.q1 - 1.5 * (s1.q3 - s1.q1)) END AS min_weight_iqr_lower_bound,
-       s1.q3 + 1.5 * (s1.q3 - s1.q1) AS min_weight_iqr_upper_bound,
-       COALESCE(CAST(src."min_weight" AS DOUBLE) < (CASE WHEN (s1.q1 - 1.5 * (s1.q3 - s1.q1)) IS NULL OR (s1.q1 - 1.5 * (s1.q3 - s1.q1)) < 0 THEN 0.0 ELSE (s1.q1 - 1.5 * (s1.q3 - s1.q1)) END) OR CAST(src."min_weight" AS DOUBLE) > (s1.q3 + 1.5 * (s1.q3 - s1.q1)), false) AS min_weight_iqr_anomaly,
-       CASE WHEN (s1.med - 3.5 * m1.mad) IS NULL OR (s1.med - 3.5 * m1.mad) < 0 THEN 0.0 ELSE (s1.med - 3.5 * m1.mad) END AS min_weight_mad_lower_bound,
-       s1.med + 3.5 * m1.mad AS min_weight_mad_upper_bound,
-       COALESCE(CAST(src."min_weight" AS DOUBLE) < (CASE WHEN (s1.med - 3.5 * m1.mad) IS NULL OR (s1.med - 3.5 * m1.mad) < 0 THEN 0.0 ELSE (s1.med - 3.5 * m1.mad) END) OR CAST(src."min_weight" AS DOUBLE) > (s1.med + 3.5 * m1.mad), false) AS min_weight_mad_anomaly,
-       src."no_of_pouches",
-       CASE WHEN (s2.q1 - 1.5 * (s2.q3 - s2.q1)) IS NULL OR (s2.q1 - 1.5 * (s2.q3 - s2.q1)) < 0 THEN 0.0 ELSE (s2.q1 - 1.5 * (s2.q3 - s2.q1)) END AS no_of_pouches_iqr_lower_bound,
-       s2.q3 + 1.5 * (s2.q3 - s2.q1) AS no_of_pouches_iqr_upper_bound,
-       COALESCE(CAST(src."no_of_pouches" AS DOUBLE) < (CASE WHEN (s2.q1 - 1.5 * (s2.q3 - s2.q1)) IS NULL OR (s2.q1 - 1.5 * (s2.q3 - s2.q1)) < 0 THEN 0.0 ELSE (s2.q1 - 1.5 * (s2.q3 - s2.q1)) END) OR CAST(src."no_of_pouches" AS DOUBLE) > (s2.q3 + 1.5 * (s2.q3 - s2.q1)), false) AS no_of_pouches_iqr_anomaly,
-       CASE WHEN (s2.med - 3.5 * m2.mad) IS NULL OR (s2.med - 3.5 * m2.mad) < 0 THEN 0.0 ELSE (s2.med - 3.5 * m2.mad) END AS no_of_pouches_mad_lower_bound,
-       s2.med + 3.5 * m2.mad AS no_of_pouches_mad_upper_bound,
-       COALESCE(CAST(src."no_of_pouches" AS DOUBLE) < (CASE WHEN (s2.med - 3.5 * m2.mad) IS NULL OR (s2.med - 3.5 * m2.mad) < 0 THEN 0.0 ELSE (s2.med - 3.5 * m2.mad) END) OR CAST(src."no_of_pouches" AS DOUBLE) > (s2.med + 3.5 * m2.mad), false) AS no_of_pouches_mad_anomaly,
-       src."pouch_weight",
-       CASE WHEN (s3.q1 - 1.5 * (s3.q3 - s3.q1)) IS NULL OR (s3.q1 - 1.5 * (s3.q3 - s3.q1)) < 0 THEN 0.0 ELSE (s3.q1 - 1.5 * (s3.q3 - s3.q1)) END AS pouch_weight_iqr_lower_bound,
-       s3.q3 + 1.5 * (s3.q3 - s3.q1) AS pouch_weight_iqr_upper_bound,
-       COALESCE(CAST(src."pouch_weight" AS DOUBLE) < (CASE WHEN (s3.q1 - 1.5 * (s3.q3 - s3.q1)) IS NULL OR (s3.q1 - 1.5 * (s3.q3 - s3.q1)) < 0 THEN 0.0 ELSE (s3.q1 - 1.5 * (s3.q3 - s3.q1)) END) OR CAST(src."pouch_weight" AS DOUBLE) > (s3.q3 + 1.5 * (s3.q3 - s3.q1)), false) AS pouch_weight_iqr_anomaly,
-       CASE WHEN (s3.med - 3.5 * m3.mad) IS NULL OR (s3.med - 3.5 * m3.mad) < 0 THEN 0.0 ELSE (s3.med - 3.5 * m3.mad) END AS pouch_weight_mad_lower_bound,
-       s3.med + 3.5 * m3.mad AS pouch_weight_mad_upper_bound,
-       COALESCE(CAST(src."pouch_weight" AS DOUBLE) < (CASE WHEN (s3.med - 3.5 * m3.mad) IS NULL OR (s3.med - 3.5 * m3.mad) < 0 THEN 0.0 ELSE (s3.med - 3.5 * m3.mad) END) OR CAST(src."pouch_weight" AS DOUBLE) > (s3.med + 3.5 * m3.mad), false) AS pouch_weight_mad_anomaly,
-       src."min_glaze",
-       CASE WHEN (s4.q1 - 1.5 * (s4.q3 - s4.q1)) IS NULL OR (s4.q1 - 1.5 * (s4.q3 - s4.q1)) < 0 THEN 0.0 ELSE (s4.q1 - 1.5 * (s4.q3 - s4.q1)) END AS min_glaze_iqr_lower_bound,
-       s4.q3 + 1.5 * (s4.q3 - s4.q1) AS min_glaze_iqr_upper_bound,
-       COALESCE(CAST(src."min_glaze" AS DOUBLE) < (CASE WHEN (s4.q1 - 1.5 * (s4.q3 - s4.q1)) IS NULL OR (s4.q1 - 1.5 * (s4.q3 - s4.q1)) < 0 THEN 0.0 ELSE (s4.q1 - 1.5 * (s4.q3 - s4.q1)) END) OR CAST(src."min_glaze" AS DOUBLE) > (s4.q3 + 1.5 * (s4.q3 - s4.q1)), false) AS min_glaze_iqr_anomaly,
-       CASE WHEN (s4.med - 3.5 * m4.mad) IS NULL OR (s4.med - 3.5 * m4.mad) < 0 THEN 0.0 ELSE (s4.med - 3.5 * m4.mad) END AS min_glaze_mad_lower_bound,
-       s4.med + 3.5 * m4.mad AS min_glaze_mad_upper_bound,
-       COALESCE(CAST(src."min_glaze" AS DOUBLE) < (CASE WHEN (s4.med - 3.5 * m4.mad) IS NULL OR (s4.med - 3.5 * m4.mad) < 0 THEN 0.0 ELSE (s4.med - 3.5 * m4.mad) END) OR CAST(src."min_glaze" AS DOUBLE) > (s4.med + 3.5 * m4.mad), false) AS min_glaze_mad_anomaly,
-       src."max_glaze",
-       CASE WHEN (s5.q1 - 1.5 * (s5.q3 - s5.q1)) IS NULL OR (s5.q1 - 1.5 * (s5.q3 - s5.q1)) < 0 THEN 0.0 ELSE (s5.q1 - 1.5 * (s5.q3 - s5.q1)) END AS max_glaze_iqr_lower_bound,
-       s5.q3 + 1.5 * (s5.q3 - s5.q1) AS max_glaze_iqr_upper_bound,
-       COALESCE(CAST(src."max_glaze" AS DOUBLE) < (CASE WHEN (s5.q1 - 1.5 * (s5.q3 - s5.q1)) IS NULL OR (s5.q1 - 1.5 * (s5.q3 - s5.q1)) < 0 THEN 0.0 ELSE (s5.q1 - 1.5 * (s5.q3 - s5.q1)) END) OR CAST(src."max_glaze" AS DOUBLE) > (s5.q3 + 1.5 * (s5.q3 - s5.q1)), false) AS max_glaze_iqr_anomaly,
-       CASE WHEN (s5.med - 3.5 * m5.mad) IS NULL OR (s5.med - 3.5 * m5.mad) < 0 THEN 0.0 ELSE (s5.med - 3.5 * m5.mad) END AS max_glaze_mad_lower_bound,
-       s5.med + 3.5 * m5.mad AS max_glaze_mad_upper_bound,
-       COALESCE(CAST(src."max_glaze" AS DOUBLE) < (CASE WHEN (s5.med - 3.5 * m5.mad) IS NULL OR (s5.med - 3.5 * m5.mad) < 0 THEN 0.0 ELSE (s5.med - 3.5 * m5.mad) END) OR CAST(src."max_glaze" AS DOUBLE) > (s5.med + 3.5 * m5.mad), false) AS max_glaze_mad_anomaly
-FROM src, s0, m0, s1, m1, s2, m2, s3, m3, s4, m4, s5, m5
-) x
-UNION ALL
-SELECT 'pp_packing' AS dataset, 'min_weight' AS feature, 'iqr' AS strategy, COUNT(*) AS scored_rows, COUNT("min_weight") AS present_rows, COUNT(*) FILTER (WHERE min_weight_iqr_anomaly) AS flagged_rows, COUNT(*) FILTER (WHERE min_weight_iqr_anomaly) / NULLIF(COUNT("min_weight"), 0) AS flagged_share FROM (WITH src AS (SELECT * FROM pp_packing),
-fit AS (SELECT * FROM src WHERE created_at > TIMESTAMP '2025-06-01 00:00:00'),
-s0 AS (SELECT quantile_cont(CAST("net_weight" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("net_weight" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("net_weight" AS DOUBLE), 0.75) AS q3, AVG(CAST("net_weight" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("net_weight" AS DOUBLE)) AS sd FROM fit WHERE "net_weight" IS NOT NULL),
-m0 AS (SELECT quantile_cont(abs(CAST(fit."net_weight" AS DOUBLE) - s0.med), 0.5) AS mad FROM fit, s0 WHERE fit."net_weight" IS NOT NULL),
-s1 AS (SELECT quantile_cont(CAST("min_weight" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("min_weight" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("min_weight" AS DOUBLE), 0.75) AS q3, AVG(CAST("min_weight" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("min_weight" AS DOUBLE)) AS sd FROM fit WHERE "min_weight" IS NOT NULL),
-m1 AS (SELECT quantile_cont(abs(CAST(fit."min_weight" AS DOUBLE) - s1.med), 0.5) AS mad FROM fit, s1 WHERE fit."min_weight" IS NOT NULL),
-s2 AS (SELECT quantile_cont(CAST("no_of_pouches" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("no_of_pouches" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("no_of_pouches" AS DOUBLE), 0.75) AS q3, AVG(CAST("no_of_pouches" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("no_of_pouches" AS DOUBLE)) AS sd FROM fit WHERE "no_of_pouches" IS NOT NULL),
-m2 AS (SELECT quantile_cont(abs(CAST(fit."no_of_pouches" AS DOUBLE) - s2.med), 0.5) AS mad FROM fit, s2 WHERE fit."no_of_pouches" IS NOT NULL),
-s3 AS (SELECT quantile_cont(CAST("pouch_weight" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("pouch_weight" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("pouch_weight" AS DOUBLE), 0.75) AS q3, AVG(CAST("pouch_weight" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("pouch_weight" AS DOUBLE)) AS sd FROM fit WHERE "pouch_weight" IS NOT NULL),
-m3 AS (SELECT quantile_cont(abs(CAST(fit."pouch_weight" AS DOUBLE) - s3.med), 0.5) AS mad FROM fit, s3 WHERE fit."pouch_weight" IS NOT NULL),
-s4 AS (SELECT quantile_cont(CAST("min_glaze" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("min_glaze" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("min_glaze" AS DOUBLE), 0.75) AS q3, AVG(CAST("min_glaze" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("min_glaze" AS DOUBLE)) AS sd FROM fit WHERE "min_glaze" IS NOT NULL),
-m4 AS (SELECT quantile_cont(abs(CAST(fit."min_glaze" AS DOUBLE) - s4.med), 0.5) AS mad FROM fit, s4 WHERE fit."min_glaze" IS NOT NULL),
-s5 AS (SELECT quantile_cont(CAST("max_glaze" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("max_glaze" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("max_glaze" AS DOUBLE), 0.75) AS q3, AVG(CAST("max_glaze" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("max_glaze" AS DOUBLE)) AS sd FROM fit WHERE "max_glaze" IS NOT NULL),
-m5 AS (SELECT quantile_cont(abs(CAST(fit."max_glaze" AS DOUBLE) - s5.med), 0.5) AS mad FROM fit, s5 WHERE fit."max_glaze" IS NOT NULL)
-SELECT src."session_id",
-       src."unit_id",
-       src."net_weight",
-       CASE WHEN (s0.q1 - 1.5 * (s0.q3 - s0.q1)) IS NULL OR (s0.q1 - 1.5 * (s0.q3 - s0.q1)) < 0 THEN 0.0 ELSE (s0.q1 - 1.5 * (s0.q3 - s0.q1)) END AS net_weight_iqr_lower_bound,
-       s0.q3 + 1.5 * (s0.q3 - s0.q1) AS net_weight_iqr_upper_bound,
-       COALESCE(CAST(src."net_weight" AS DOUBLE) < (CASE WHEN (s0.q1 - 1.5 * (s0.q3 - s0.q1)) IS NULL OR (s0.q1 - 1.5 * (s0.q3 - s0.q1)) < 0 THEN 0.0 ELSE (s0.q1 - 1.5 * (s0.q3 - s0.q1)) END) OR CAST(src."net_weight" AS DOUBLE) > (s0.q3 + 1.5 * (s0.q3 - s0.q1)), false) AS net_weight_iqr_anomaly,
-       CASE WHEN (s0.med - 3.5 * m0.mad) IS NULL OR (s0.med - 3.5 * m0.mad) < 0 THEN 0.0 ELSE (s0.med - 3.5 * m0.mad) END AS net_weight_mad_lower_bound,
-       s0.med + 3.5 * m0.mad AS net_weight_mad_upper_bound,
-       COALESCE(CAST(src."net_weight" AS DOUBLE) < (CASE WHEN (s0.med - 3.5 * m0.mad) IS NULL OR (s0.med - 3.5 * m0.mad) < 0 THEN 0.0 ELSE (s0.med - 3.5 * m0.mad) END) OR CAST(src."net_weight" AS DOUBLE) > (s0.med + 3.5 * m0.mad), false) AS net_weight_mad_anomaly,
-       src."min_weight",
-       CASE WHEN (s1.q1 - 1.5 * (s1.q3 - s1.q1)) IS NULL OR (s1.q1 - 1.5 * (s1.q3 - s1.q1)) < 0 THEN 0.0 ELSE (s1.q1 - 1.5 * (s1.q3 - s1.q1)) END AS min_weight_iqr_lower_bound,
-       s1.q3 + 1.5 * (s1.q3 - s1.q1) AS min_weight_iqr_upper_bound,
-       COALESCE(CAST(src."min_weight" AS DOUBLE) < (CASE WHEN (s1.q1 - 1.5 * (s1.q3 - s1.q1)) IS NULL OR (s1.q1 - 1.5 * (s1.q3 - s1.q1)) < 0 THEN 0.0 ELSE (s1.q1 - 1.5 * (s1.q3 - s1.q1)) END) OR CAST(src."min_weight" AS DOUBLE) > (s1.q3 + 1.5 * (s1.q3 - s1.q1)), false) AS min_weight_iqr_anomaly,
-       CASE WHEN (s1.med - 3.5 * m1.mad) IS NULL OR (s1.med - 3.5 * m1.mad) < 0 THEN 0.0 ELSE (s1.med - 3.5 * m1.mad) END AS min_weight_mad_lower_bound,
-       s1.med + 3.5 * m1.mad AS min_weight_mad_upper_bound,
-       COALESCE(CAST(src."min_weight" AS DOUBLE) < (CASE WHEN (s1.med - 3.5 * m1.mad) IS NULL OR (s1.med - 3.5 * m1.mad) < 0 THEN 0.0 ELSE (s1.med - 3.5 * m1.mad) END) OR CAST(src."min_weight" AS DOUBLE) > (s1.med + 3.5 * m1.mad), false) AS min_weight_mad_anomaly,
-       src."no_of_pouches",
-       CASE WHEN (s2.q1 - 1.5 * (s2.q3 - s2.q1)) IS NULL OR (s2.q1 - 1.5 * (s2.q3 - s2.q1)) < 0 THEN 0.0 ELSE (s2.q1 - 1.5 * (s2.q3 - s2.q1)) END AS no_of_pouches_iqr_lower_bound,
-       s2.q3 + 1.5 * (s2.q3 - s2.q1) AS no_of_pouches_iqr_upper_bound,
-       COALESCE(CAST(src."no_of_pouches" AS DOUBLE) < (CASE WHEN (s2.q1 - 1.5 * (s2.q3 - s2.q1)) IS NULL OR (s2.q1 - 1.5 * (s2.q3 - s2.q1)) < 0 THEN 0.0 ELSE (s2.q1 - 1.5 * (s2.q3 - s2.q1)) END) OR CAST(src."no_of_pouches" AS DOUBLE) > (s2.q3 + 1.5 * (s2.q3 - s2.q1)), false) AS no_of_pouches_iqr_anomaly,
-       CASE WHEN (s2.med - 3.5 * m2.mad) IS NULL OR (s2.med - 3.5 * m2.mad) < 0 THEN 0.0 ELSE (s2.med - 3.5 * m2.mad) END AS no_of_pouches_mad_lower_bound,
-       s2.med + 3.5 * m2.mad AS no_of_pouches_mad_upper_bound,
-       COALESCE(CAST(src."no_of_pouches" AS DOUBLE) < (CASE WHEN (s2.med - 3.5 * m2.mad) IS NULL OR (s2.med - 3.5 * m2.mad) < 0 THEN 0.0 ELSE (s2.med - 3.5 * m2.mad) END) OR CAST(src."no_of_pouches" AS DOUBLE) > (s2.med + 3.5 * m2.mad), false) AS no_of_pouches_mad_anomaly,
-       src."pouch_weight",
-       CASE WHEN (s3.q1 - 1.5 * (s3.q3 - s3.q1)) IS NULL OR (s3.q1 - 1.5 * (s3.q3 - s3.q1)) < 0 THEN 0.0 ELSE (s3.q1 - 1.5 * (s3.q3 - s3.q1)) END AS pouch_weight_iqr_lower_bound,
-       s3.q3 + 1.5 * (s3.q3 - s3.q1) AS pouch_weight_iqr_upper_bound,
-       COALESCE(CAST(src."pouch_weight" AS DOUBLE) < (CASE WHEN (s3.q1 - 1.5 * (s3.q3 - s3.q1)) IS NULL OR (s3.q1 - 1.5 * (s3.q3 - s3.q1)) < 0 THEN 0.0 ELSE (s3.q1 - 1.5 * (s3.q3 - s3.q1)) END) OR CAST(src."pouch_weight" AS DOUBLE) > (s3.q3 + 1.5 * (s3.q3 - s3.q1)), false) AS pouch_weight_iqr_anomaly,
-       CASE WHEN (s3.med - 3.5 * m3.mad) IS NULL OR (s3.med - 3.5 * m3.mad) < 0 THEN 0.0 ELSE (s3.med - 3.5 * m3.mad) END AS pouch_weight_mad_lower_bound,
-       s3.med + 3.5 * m3.mad AS pouch_weight_mad_upper_bound,
-       COALESCE(CAST(src."pouch_weight" AS DOUBLE) < (CASE WHEN (s3.med - 3.5 * m3.mad) IS NULL OR (s3.med - 3.5 * m3.mad) < 0 THEN 0.0 ELSE (s3.med - 3.5 * m3.mad) END) OR CAST(src."pouch_weight" AS DOUBLE) > (s3.med + 3.5 * m3.mad), false) AS pouch_weight_mad_anomaly,
-       src."min_glaze",
-       CASE WHEN (s4.q1 - 1.5 * (s4.q3 - s4.q1)) IS NULL OR (s4.q1 - 1.5 * (s4.q3 - s4.q1)) < 0 THEN 0.0 ELSE (s4.q1 - 1.5 * (s4.q3 - s4.q1)) END AS min_glaze_iqr_lower_bound,
-       s4.q3 + 1.5 * (s4.q3 - s4.q1) AS min_glaze_iqr_upper_bound,
-       COALESCE(CAST(src."min_glaze" AS DOUBLE) < (CASE WHEN (s4.q1 - 1.5 * (s4.q3 - s4.q1)) IS NULL OR (s4.q1 - 1.5 * (s4.q3 - s4.q1)) < 0 THEN 0.0 ELSE (s4.q1 - 1.5 * (s4.q3 - s4.q1)) END) OR CAST(src."min_glaze" AS DOUBLE) > (s4.q3 + 1.5 * (s4.q3 - s4.q1)), false) AS min_glaze_iqr_anomaly,
-       CASE WHEN (s4.med - 3.5 * m4.mad) IS NULL OR (s4.med - 3.5 * m4.mad) < 0 THEN 0.0 ELSE (s4.med - 3.5 * m4.mad) END AS min_glaze_mad_lower_bound,
-       s4.med + 3.5 * m4.mad AS min_glaze_mad_upper_bound,
-       COALESCE(CAST(src."min_glaze" AS DOUBLE) < (CASE WHEN (s4.med - 3.5 * m4.mad) IS NULL OR (s4.med - 3.5 * m4.mad) < 0 THEN 0.0 ELSE (s4.med - 3.5 * m4.mad) END) OR CAST(src."min_glaze" AS DOUBLE) > (s4.med + 3.5 * m4.mad), false) AS min_glaze_mad_anomaly,
-       src."max_glaze",
-       CASE WHEN (s5.q1 - 1.5 * (s5.q3 - s5.q1)) IS NULL OR (s5.q1 - 1.5 * (s5.q3 - s5.q1)) < 0 THEN 0.0 ELSE (s5.q1 - 1.5 * (s5.q3 - s5.q1)) END AS max_glaze_iqr_lower_bound,
-       s5.q3 + 1.5 * (s5.q3 - s5.q1) AS max_glaze_iqr_upper_bound,
-       COALESCE(CAST(src."max_glaze" AS DOUBLE) < (CASE WHEN (s5.q1 - 1.5 * (s5.q3 - s5.q1)) IS NULL OR (s5.q1 - 1.5 * (s5.q3 - s5.q1)) < 0 THEN 0.0 ELSE (s5.q1 - 1.5 * (s5.q3 - s5.q1)) END) OR CAST(src."max_glaze" AS DOUBLE) > (s5.q3 + 1.5 * (s5.q3 - s5.q1)), false) AS max_glaze_iqr_anomaly,
-       CASE WHEN (s5.med - 3.5 * m5.mad) IS NULL OR (s5.med - 3.5 * m5.mad) < 0 THEN 0.0 ELSE (s5.med - 3.5 * m5.mad) END AS max_glaze_mad_lower_bound,
-       s5.med + 3.5 * m5.mad AS max_glaze_mad_upper_bound,
-       COALESCE(CAST(src."max_glaze" AS DOUBLE) < (CASE WHEN (s5.med - 3.5 * m5.mad) IS NULL OR (s5.med - 3.5 * m5.mad) < 0 THEN 0.0 ELSE (s5.med - 3.5 * m5.mad) END) OR CAST(src."max_glaze" AS DOUBLE) > (s5.med + 3.5 * m5.mad), false) AS max_glaze_mad_anomaly
-FROM src, s0, m0, s1, m1, s2, m2, s3, m3, s4, m4, s5, m5
-) x
-UNION ALL
-SELECT 'pp_packing' AS dataset, 'min_weight' AS feature, 'mad' AS strategy, COUNT(*) AS scored_rows, COUNT("min_weight") AS present_rows, COUNT(*) FILTER (WHERE min_weight_mad_anomaly) AS flagged_rows, COUNT(*) FILTER (WHERE min_weight_mad_anomaly) / NULLIF(COUNT("min_weight"), 0) AS flagged_share FROM (WITH src AS (SELECT * FROM pp_packing),
-fit AS (SELECT * FROM src WHERE created_at > TIMESTAMP '2025-06-01 00:00:00'),
-s0 AS (SELECT quantile_cont(CAST("net_weight" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("net_weight" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("net_weight" AS DOUBLE), 0.75) AS q3, AVG(CAST("net_weight" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("net_weight" AS DOUBLE)) AS sd FROM fit WHERE "net_weight" IS NOT NULL),
-m0 AS (SELECT quantile_cont(abs(CAST(fit."net_weight" AS DOUBLE) - s0.med), 0.5) AS mad FROM fit, s0 WHERE fit."net_weight" IS NOT NULL),
-s1 AS (SELECT quantile_cont(CAST("min_weight" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("min_weight" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("min_weight" AS DOUBLE), 0.75) AS q3, AVG(CAST("min_weight" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("min_weight" AS DOUBLE)) AS sd FROM fit WHERE "min_weight" IS NOT NULL),
-m1 AS (SELECT quantile_cont(abs(CAST(fit."min_weight" AS DOUBLE) - s1.med), 0.5) AS mad FROM fit, s1 WHERE fit."min_weight" IS NOT NULL),
-s2 AS (SELECT quantile_cont(CAST("no_of_pouches" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("no_of_pouches" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("no_of_pouches" AS DOUBLE), 0.75) AS q3, AVG(CAST("no_of_pouches" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("no_of_pouches" AS DOUBLE)) AS sd FROM fit WHERE "no_of_pouches" IS NOT NULL),
-m2 AS (SELECT quantile_cont(abs(CAST(fit."no_of_pouches" AS DOUBLE) - s2.med), 0.5) AS mad FROM fit, s2 WHERE fit."no_of_pouches" IS NOT NULL),
-s3 AS (SELECT quantile_cont(CAST("pouch_weight" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("pouch_weight" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("pouch_weight" AS DOUBLE), 0.75) AS q3, AVG(CAST("pouch_weight" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("pouch_weight" AS DOUBLE)) AS sd FROM fit WHERE "pouch_weight" IS NOT NULL),
-m3 AS (SELECT quantile_cont(abs(CAST(fit."pouch_weight" AS DOUBLE) - s3.med), 0.5) AS mad FROM fit, s3 WHERE fit."pouch_weight" IS NOT NULL),
-s4 AS (SELECT quantile_cont(CAST("min_glaze" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("min_glaze" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("min_glaze" AS DOUBLE), 0.75) AS q3, AVG(CAST("min_glaze" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("min_glaze" AS DOUBLE)) AS sd FROM fit WHERE "min_glaze" IS NOT NULL),
-m4 AS (SELECT quantile_cont(abs(CAST(fit."min_glaze" AS DOUBLE) - s4.med), 0.5) AS mad FROM fit, s4 WHERE fit."min_glaze" IS NOT NULL),
-s5 AS (SELECT quantile_cont(CAST("max_glaze" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("max_glaze" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("max_glaze" AS DOUBLE), 0.75) AS q3, AVG(CAST("max_glaze" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("max_glaze" AS DOUBLE)) AS sd FROM fit WHERE "max_glaze" IS NOT NULL),
-m5 AS (SELECT quantile_cont(abs(CAST(fit."max_glaze" AS DOUBLE) - s5.med), 0.5) AS mad FROM fit, s5 WHERE fit."max_glaze" IS NOT NULL)
-SELECT src."session_id",
-       src."unit_id",
-       src."net_weight",
-       CASE WHEN (s0.q1 - 1.5 * (s0.q3 - s0.q1)) IS NULL OR (s0.q1 - 1.5 * (s0.q3 - s0.q1)) < 0 THEN 0.0 ELSE (s0.q1 - 1.5 * (s0.q3 - s0.q1)) END AS net_weight_iqr_lower_bound,
-       s0.q3 + 1.5 * (s0.q3 - s0.q1) AS net_weight_iqr_upper_bound,
-       COALESCE(CAST(src."net_weight" AS DOUBLE) < (CASE WHEN (s0.q1 - 1.5 * (s0.q3 - s0.q1)) IS NULL OR (s0.q1 - 1.5 * (s0.q3 - s0.q1)) < 0 THEN 0.0 ELSE (s0.q1 - 1.5 * (s0.q3 - s0.q1)) END) OR CAST(src."net_weight" AS DOUBLE) > (s0.q3 + 1.5 * (s0.q3 - s0.q1)), false) AS net_weight_iqr_anomaly,
-       CASE WHEN (s0.med - 3.5 * m0.mad) IS NULL OR (s0.med - 3.5 * m0.mad) < 0 THEN 0.0 ELSE (s0.med - 3.5 * m0.mad) END AS net_weight_mad_lower_bound,
-       s0.med + 3.5 * m0.mad AS net_weight_mad_upper_bound,
-       COALESCE(CAST(src."net_weight" AS DOUBLE) < (CASE WHEN (s0.med - 3.5 * m0.mad) IS NULL OR (s0.med - 3.5 * m0.mad) < 0 THEN 0.0 ELSE (s0.med - 3.5 * m0.mad) END) OR CAST(src."net_weight" AS DOUBLE) > (s0.med + 3.5 * m0.mad), false) AS net_weight_mad_anomaly,
-       src."min_weight",
-       CASE WHEN (s1.q1 - 1.5 * (s1.q3 - s1.q1)) IS NULL OR (s1.q1 - 1.5 * (s1.q3 - s1.q1)) < 0 THEN 0.0 ELSE (s1.q1 - 1.5 * (s1.q3 - s1.q1)) END AS min_weight_iqr_lower_bound,
-       s1.q3 + 1.5 * (s1.q3 - s1.q1) AS min_weight_iqr_upper_bound,
-       COALESCE(CAST(src."min_weight" AS DOUBLE) < (CASE WHEN (s1.q1 - 1.5 * (s1.q3 - s1.q1)) IS NULL OR (s1.q1 - 1.5 * (s1.q3 - s1.q1)) < 0 THEN 0.0 ELSE (s1.q1 - 1.5 * (s1.q3 - s1.q1)) END) OR CAST(src."min_weight" AS DOUBLE) > (s1.q3 + 1.5 * (s1.q3 - s1.q1)), false) AS min_weight_iqr_anomaly,
-       CASE WHEN (s1.med - 3.5 * m1.mad) IS NULL OR (s1.med - 3.5 * m1.mad) < 0 THEN 0.0 ELSE (s1.med - 3.5 * m1.mad) END AS min_weight_mad_lower_bound,
-       s1.med + 3.5 * m1.mad AS min_weight_mad_upper_bound,
-       COALESCE(CAST(src."min_weight" AS DOUBLE) < (CASE WHEN (s1.med - 3.5 * m1.mad) IS NULL OR (s1.med - 3.5 * m1.mad) < 0 THEN 0.0 ELSE (s1.med - 3.5 * m1.mad) END) OR CAST(src."min_weight" AS DOUBLE) > (s1.med + 3.5 * m1.mad), false) AS min_weight_mad_anomaly,
-       src."no_of_pouches",
-       CASE WHEN (s2.q1 - 1.5 * (s2.q3 - s2.q1)) IS NULL OR (s2.q1 - 1.5 * (s2.q3 - s2.q1)) < 0 THEN 0.0 ELSE (s2.q1 - 1.5 * (s2.q3 - s2.q1)) END AS no_of_pouches_iqr_lower_bound,
-       s2.q3 + 1.5 * (s2.q3 - s2.q1) AS no_of_pouches_iqr_upper_bound,
-       COALESCE(CAST(src."no_of_pouches" AS DOUBLE) < (CASE WHEN (s2.q1 - 1.5 * (s2.q3 - s2.q1)) IS NULL OR (s2.q1 - 1.5 * (s2.q3 - s2.q1)) < 0 THEN 0.0 ELSE (s2.q1 - 1.5 * (s2.q3 - s2.q1)) END) OR CAST(src."no_of_pouches" AS DOUBLE) > (s2.q3 + 1.5 * (s2.q3 - s2.q1)), false) AS no_of_pouches_iqr_anomaly,
-       CASE WHEN (s2.med - 3.5 * m2.mad) IS NULL OR (s2.med - 3.5 * m2.mad) < 0 THEN 0.0 ELSE (s2.med - 3.5 * m2.mad) END AS no_of_pouches_mad_lower_bound,
-       s2.med + 3.5 * m2.mad AS no_of_pouches_mad_upper_bound,
-       COALESCE(CAST(src."no_of_pouches" AS DOUBLE) < (CASE WHEN (s2.med - 3.5 * m2.mad) IS NULL OR (s2.med - 3.5 * m2.mad) < 0 THEN 0.0 ELSE (s2.med - 3.5 * m2.mad) END) OR CAST(src."no_of_pouches" AS DOUBLE) > (s2.med + 3.5 * m2.mad), false) AS no_of_pouches_mad_anomaly,
-       src."pouch_weight",
-       CASE WHEN (s3.q1 - 1.5 * (s3.q3 - s3.q1)) IS NULL OR (s3.q1 - 1.5 * (s3.q3 - s3.q1)) < 0 THEN 0.0 ELSE (s3.q1 - 1.5 * (s3.q3 - s3.q1)) END AS pouch_weight_iqr_lower_bound,
-       s3.q3 + 1.5 * (s3.q3 - s3.q1) AS pouch_weight_iqr_upper_bound,
-       COALESCE(CAST(src."pouch_weight" AS DOUBLE) < (CASE WHEN (s3.q1 - 1.5 * (s3.q3 - s3.q1)) IS NULL OR (s3.q1 - 1.5 * (s3.q3 - s3.q1)) < 0 THEN 0.0 ELSE (s3.q1 - 1.5 * (s3.q3 - s3.q1)) END) OR CAST(src."pouch_weight" AS DOUBLE) > (s3.q3 + 1.5 * (s3.q3 - s3.q1)), false) AS pouch_weight_iqr_anomaly,
-       CASE WHEN (s3.med - 3.5 * m3.mad) IS NULL OR (s3.med - 3.5 * m3.mad) < 0 THEN 0.0 ELSE (s3.med - 3.5 * m3.mad) END AS pouch_weight_mad_lower_bound,
-       s3.med + 3.5 * m3.mad AS pouch_weight_mad_upper_bound,
-       COALESCE(CAST(src."pouch_weight" AS DOUBLE) < (CASE WHEN (s3.med - 3.5 * m3.mad) IS NULL OR (s3.med - 3.5 * m3.mad) < 0 THEN 0.0 ELSE (s3.med - 3.5 * m3.mad) END) OR CAST(src."pouch_weight" AS DOUBLE) > (s3.med + 3.5 * m3.mad), false) AS pouch_weight_mad_anomaly,
-       src."min_glaze",
-       CASE WHEN (s4.q1 - 1.5 * (s4.q3 - s4.q1)) IS NULL OR (s4.q1 - 1.5 * (s4.q3 - s4.q1)) < 0 THEN 0.0 ELSE (s4.q1 - 1.5 * (s4.q3 - s4.q1)) END AS min_glaze_iqr_lower_bound,
-       s4.q3 + 1.5 * (s4.q3 - s4.q1) AS min_glaze_iqr_upper_bound,
-       COALESCE(CAST(src."min_glaze" AS DOUBLE) < (CASE WHEN (s4.q1 - 1.5 * (s4.q3 - s4.q1)) IS NULL OR (s4.q1 - 1.5 * (s4.q3 - s4.q1)) < 0 THEN 0.0 ELSE (s4.q1 - 1.5 * (s4.q3 - s4.q1)) END) OR CAST(src."min_glaze" AS DOUBLE) > (s4.q3 + 1.5 * (s4.q3 - s4.q1)), false) AS min_glaze_iqr_anomaly,
-       CASE WHEN (s4.med - 3.5 * m4.mad) IS NULL OR (s4.med - 3.5 * m4.mad) < 0 THEN 0.0 ELSE (s4.med - 3.5 * m4.mad) END AS min_glaze_mad_lower_bound,
-       s4.med + 3.5 * m4.mad AS min_glaze_mad_upper_bound,
-       COALESCE(CAST(src."min_glaze" AS DOUBLE) < (CASE WHEN (s4.med - 3.5 * m4.mad) IS NULL OR (s4.med - 3.5 * m4.mad) < 0 THEN 0.0 ELSE (s4.med - 3.5 * m4.mad) END) OR CAST(src."min_glaze" AS DOUBLE) > (s4.med + 3.5 * m4.mad), false) AS min_glaze_mad_anomaly,
-       src."max_glaze",
-       CASE WHEN (s5.q1 - 1.5 * (s5.q3 - s5.q1)) IS NULL OR (s5.q1 - 1.5 * (s5.q3 - s5.q1)) < 0 THEN 0.0 ELSE (s5.q1 - 1.5 * (s5.q3 - s5.q1)) END AS max_glaze_iqr_lower_bound,
-       s5.q3 + 1.5 * (s5.q3 - s5.q1) AS max_glaze_iqr_upper_bound,
-       COALESCE(CAST(src."max_glaze" AS DOUBLE) < (CASE WHEN (s5.q1 - 1.5 * (s5.q3 - s5.q1)) IS NULL OR (s5.q1 - 1.5 * (s5.q3 - s5.q1)) < 0 THEN 0.0 ELSE (s5.q1 - 1.5 * (s5.q3 - s5.q1)) END) OR CAST(src."max_glaze" AS DOUBLE) > (s5.q3 + 1.5 * (s5.q3 - s5.q1)), false) AS max_glaze_iqr_anomaly,
-       CASE WHEN (s5.med - 3.5 * m5.mad) IS NULL OR (s5.med - 3.5 * m5.mad) < 0 THEN 0.0 ELSE (s5.med - 3.5 * m5.mad) END AS max_glaze_mad_lower_bound,
-       s5.med + 3.5 * m5.mad AS max_glaze_mad_upper_bound,
-       COALESCE(CAST(src."max_glaze" AS DOUBLE) < (CASE WHEN (s5.med - 3.5 * m5.mad) IS NULL OR (s5.med - 3.5 * m5.mad) < 0 THEN 0.0 ELSE (s5.med - 3.5 * m5.mad) END) OR CAST(src."max_glaze" AS DOUBLE) > (s5.med + 3.5 * m5.mad), false) AS max_glaze_mad_anomaly
-FROM src, s0, m0, s1, m1, s2, m2, s3, m3, s4, m4, s5, m5
-) x
-UNION ALL
-SELECT 'pp_packing' AS dataset, 'no_of_pouches' AS feature, 'iqr' AS strategy, COUNT(*) AS scored_rows, COUNT("no_of_pouches") AS present_rows, COUNT(*) FILTER (WHERE no_of_pouches_iqr_anomaly) AS flagged_rows, COUNT(*) FILTER (WHERE no_of_pouches_iqr_anomaly) / NULLIF(COUNT("no_of_pouches"), 0) AS flagged_share FROM (WITH src AS (SELECT * FROM pp_packing),
-fit AS (SELECT * FROM src WHERE created_at > TIMESTAMP '2025-06-01 00:00:00'),
-s0 AS (SELECT quantile_cont(CAST("net_weight" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("net_weight" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("net_weight" AS DOUBLE), 0.75) AS q3, AVG(CAST("net_weight" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("net_weight" AS DOUBLE)) AS sd FROM fit WHERE "net_weight" IS NOT NULL),
-m0 AS (SELECT quantile_cont(abs(CAST(fit."net_weight" AS DOUBLE) - s0.med), 0.5) AS mad FROM fit, s0 WHERE fit."net_weight" IS NOT NULL),
-s1 AS (SELECT quantile_cont(CAST("min_weight" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("min_weight" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("min_weight" AS DOUBLE), 0.75) AS q3, AVG(CAST("min_weight" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("min_weight" AS DOUBLE)) AS sd FROM fit WHERE "min_weight" IS NOT NULL),
-m1 AS (SELECT quantile_cont(abs(CAST(fit."min_weight" AS DOUBLE) - s1.med), 0.5) AS mad FROM fit, s1 WHERE fit."min_weight" IS NOT NULL),
-s2 AS (SELECT quantile_cont(CAST("no_of_pouches" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("no_of_pouches" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("no_of_pouches" AS DOUBLE), 0.75) AS q3, AVG(CAST("no_of_pouches" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("no_of_pouches" AS DOUBLE)) AS sd FROM fit WHERE "no_of_pouches" IS NOT NULL),
-m2 AS (SELECT quantile_cont(abs(CAST(fit."no_of_pouches" AS DOUBLE) - s2.med), 0.5) AS mad FROM fit, s2 WHERE fit."no_of_pouches" IS NOT NULL),
-s3 AS (SELECT quantile_cont(CAST("pouch_weight" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("pouch_weight" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("pouch_weight" AS DOUBLE), 0.75) AS q3, AVG(CAST("pouch_weight" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("pouch_weight" AS DOUBLE)) AS sd FROM fit WHERE "pouch_weight" IS NOT NULL),
-m3 AS (SELECT quantile_cont(abs(CAST(fit."pouch_weight" AS DOUBLE) - s3.med), 0.5) AS mad FROM fit, s3 WHERE fit."pouch_weight" IS NOT NULL),
-s4 AS (SELECT quantile_cont(CAST("min_glaze" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("min_glaze" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("min_glaze" AS DOUBLE), 0.75) AS q3, AVG(CAST("min_glaze" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("min_glaze" AS DOUBLE)) AS sd FROM fit WHERE "min_glaze" IS NOT NULL),
-m4 AS (SELECT quantile_cont(abs(CAST(fit."min_glaze" AS DOUBLE) - s4.med), 0.5) AS mad FROM fit, s4 WHERE fit."min_glaze" IS NOT NULL),
-s5 AS (SELECT quantile_cont(CAST("max_glaze" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("max_glaze" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("max_glaze" AS DOUBLE), 0.75) AS q3, AVG(CAST("max_glaze" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("max_glaze" AS DOUBLE)) AS sd FROM fit WHERE "max_glaze" IS NOT NULL),
-m5 AS (SELECT quantile_cont(abs(CAST(fit."max_glaze" AS DOUBLE) - s5.med), 0.5) AS mad FROM fit, s5 WHERE fit."max_glaze" IS NOT NULL)
-SELECT src."session_id",
-       src."unit_id",
-       src."net_weight",
-       CASE WHEN (s0.q1 - 1.5 * (s0.q3 - s0.q1)) IS NULL OR (s0.q1 - 1.5 * (s0.q3 - s0.q1)) < 0 THEN 0.0 ELSE (s0.q1 - 1.5 * (s0.q3 - s0.q1)) END AS net_weight_iqr_lower_bound,
-       s0.q3 + 1.5 * (s0.q3 - s0.q1) AS net_weight_iqr_upper_bound,
-       COALESCE(CAST(src."net_weight" AS DOUBLE) < (CASE WHEN (s0.q1 - 1.5 * (s0.q3 - s0.q1)) IS NULL OR (s0.q1 - 1.5 * (s0.q3 - s0.q1)) < 0 THEN 0.0 ELSE (s0.q1 - 1.5 * (s0.q3 - s0.q1)) END) OR CAST(src."net_weight" AS DOUBLE) > (s0.q3 + 1.5 * (s0.q3 - s0.q1)), false) AS net_weight_iqr_anomaly,
-       CASE WHEN (s0.med - 3.5 * m0.mad) IS NULL OR (s0.med - 3.5 * m0.mad) < 0 THEN 0.0 ELSE (s0.med - 3.5 * m0.mad) END AS net_weight_mad_lower_bound,
-       s0.med + 3.5 * m0.mad AS net_weight_mad_upper_bound,
-       COALESCE(CAST(src."net_weight" AS DOUBLE) < (CASE WHEN (s0.med - 3.5 * m0.mad) IS NULL OR (s0.med - 3.5 * m0.mad) < 0 THEN 0.0 ELSE (s0.med - 3.5 * m0.mad) END) OR CAST(src."net_weight" AS DOUBLE) > (s0.med + 3.5 * m0.mad), false) AS net_weight_mad_anomaly,
-       src."min_weight",
-       CASE WHEN (s1.q1 - 1.5 * (s1.q3 - s1.q1)) IS NULL OR (s1.q1 - 1.5 * (s1.q3 - s1.q1)) < 0 THEN 0.0 ELSE (s1.q1 - 1.5 * (s1.q3 - s1.q1)) END AS min_weight_iqr_lower_bound,
-       s1.q3 + 1.5 * (s1.q3 - s1.q1) AS min_weight_iqr_upper_bound,
-       COALESCE(CAST(src."min_weight" AS DOUBLE) < (CASE WHEN (s1.q1 - 1.5 * (s1.q3 - s1.q1)) IS NULL OR (s1.q1 - 1.5 * (s1.q3 - s1.q1)) < 0 THEN 0.0 ELSE (s1.q1 - 1.5 * (s1.q3 - s1.q1)) END) OR CAST(src."min_weight" AS DOUBLE) > (s1.q3 + 1.5 * (s1.q3 - s1.q1)), false) AS min_weight_iqr_anomaly,
-       CASE WHEN (s1.med - 3.5 * m1.mad) IS NULL OR (s1.med - 3.5 * m1.mad) < 0 THEN 0.0 ELSE (s1.med - 3.5 * m1.mad) END AS min_weight_mad_lower_bound,
-       s1.med + 3.5 * m1.mad AS min_weight_mad_upper_bound,
-       COALESCE(CAST(src."min_weight" AS DOUBLE) < (CASE WHEN (s1.med - 3.5 * m1.mad) IS NULL OR (s1.med - 3.5 * m1.mad) < 0 THEN 0.0 ELSE (s1.med - 3.5 * m1.mad) END) OR CAST(src."min_weight" AS DOUBLE) > (s1.med + 3.5 * m1.mad), false) AS min_weight_mad_anomaly,
-       src."no_of_pouches",
-       CASE WHEN (s2.q1 - 1.5 * (s2.q3 - s2.q1)) IS NULL OR (s2.q1 - 1.5 * (s2.q3 - s2.q1)) < 0 THEN 0.0 ELSE (s2.q1 - 1.5 * (s2.q3 - s2.q1)) END AS no_of_pouches_iqr_lower_bound,
-       s2.q3 + 1.5 * (s2.q3 - s2.q1) AS no_of_pouches_iqr_upper_bound,
-       COALESCE(CAST(src."no_of_pouches" AS DOUBLE) < (CASE WHEN (s2.q1 - 1.5 * (s2.q3 - s2.q1)) IS NULL OR (s2.q1 - 1.5 * (s2.q3 - s2.q1)) < 0 THEN 0.0 ELSE (s2.q1 - 1.5 * (s2.q3 - s2.q1)) END) OR CAST(src."no_of_pouches" AS DOUBLE) > (s2.q3 + 1.5 * (s2.q3 - s2.q1)), false) AS no_of_pouches_iqr_anomaly,
-       CASE WHEN (s2.med - 3.5 * m2.mad) IS NULL OR (s2.med - 3.5 * m2.mad) < 0 THEN 0.0 ELSE (s2.med - 3.5 * m2.mad) END AS no_of_pouches_mad_lower_bound,
-       s2.med + 3.5 * m2.mad AS no_of_pouches_mad_upper_bound,
-       COALESCE(CAST(src."no_of_pouches" AS DOUBLE) < (CASE WHEN (s2.med - 3.5 * m2.mad) IS NULL OR (s2.med - 3.5 * m2.mad) < 0 THEN 0.0 ELSE (s2.med - 3.5 * m2.mad) END) OR CAST(src."no_of_pouches" AS DOUBLE) > (s2.med + 3.5 * m2.mad), false) AS no_of_pouches_mad_anomaly,
-       src."pouch_weight",
-       CASE WHEN (s3.q1 - 1.5 * (s3.q3 - s3.q1)) IS NULL OR (s3.q1 - 1.5 * (s3.q3 - s3.q1)) < 0 THEN 0.0 ELSE (s3.q1 - 1.5 * (s3.q3 - s3.q1)) END AS pouch_weight_iqr_lower_bound,
-       s3.q3 + 1.5 * (s3.q3 - s3.q1) AS pouch_weight_iqr_upper_bound,
-       COALESCE(CAST(src."pouch_weight" AS DOUBLE) < (CASE WHEN (s3.q1 - 1.5 * (s3.q3 - s3.q1)) IS NULL OR (s3.q1 - 1.5 * (s3.q3 - s3.q1)) < 0 THEN 0.0 ELSE (s3.q1 - 1.5 * (s3.q3 - s3.q1)) END) OR CAST(src."pouch_weight" AS DOUBLE) > (s3.q3 + 1.5 * (s3.q3 - s3.q1)), false) AS pouch_weight_iqr_anomaly,
-       CASE WHEN (s3.med - 3.5 * m3.mad) IS NULL OR (s3.med - 3.5 * m3.mad) < 0 THEN 0.0 ELSE (s3.med - 3.5 * m3.mad) END AS pouch_weight_mad_lower_bound,
-       s3.med + 3.5 * m3.mad AS pouch_weight_mad_upper_bound,
-       COALESCE(CAST(src."pouch_weight" AS DOUBLE) < (CASE WHEN (s3.med - 3.5 * m3.mad) IS NULL OR (s3.med - 3.5 * m3.mad) < 0 THEN 0.0 ELSE (s3.med - 3.5 * m3.mad) END) OR CAST(src."pouch_weight" AS DOUBLE) > (s3.med + 3.5 * m3.mad), false) AS pouch_weight_mad_anomaly,
-       src."min_glaze",
-       CASE WHEN (s4.q1 - 1.5 * (s4.q3 - s4.q1)) IS NULL OR (s4.q1 - 1.5 * (s4.q3 - s4.q1)) < 0 THEN 0.0 ELSE (s4.q1 - 1.5 * (s4.q3 - s4.q1)) END AS min_glaze_iqr_lower_bound,
-       s4.q3 + 1.5 * (s4.q3 - s4.q1) AS min_glaze_iqr_upper_bound,
-       COALESCE(CAST(src."min_glaze" AS DOUBLE) < (CASE WHEN (s4.q1 - 1.5 * (s4.q3 - s4.q1)) IS NULL OR (s4.q1 - 1.5 * (s4.q3 - s4.q1)) < 0 THEN 0.0 ELSE (s4.q1 - 1.5 * (s4.q3 - s4.q1)) END) OR CAST(src."min_glaze" AS DOUBLE) > (s4.q3 + 1.5 * (s4.q3 - s4.q1)), false) AS min_glaze_iqr_anomaly,
-       CASE WHEN (s4.med - 3.5 * m4.mad) IS NULL OR (s4.med - 3.5 * m4.mad) < 0 THEN 0.0 ELSE (s4.med - 3.5 * m4.mad) END AS min_glaze_mad_lower_bound,
-       s4.med + 3.5 * m4.mad AS min_glaze_mad_upper_bound,
-       COALESCE(CAST(src."min_glaze" AS DOUBLE) < (CASE WHEN (s4.med - 3.5 * m4.mad) IS NULL OR (s4.med - 3.5 * m4.mad) < 0 THEN 0.0 ELSE (s4.med - 3.5 * m4.mad) END) OR CAST(src."min_glaze" AS DOUBLE) > (s4.med + 3.5 * m4.mad), false) AS min_glaze_mad_anomaly,
-       src."max_glaze",
-       CASE WHEN (s5.q1 - 1.5 * (s5.q3 - s5.q1)) IS NULL OR (s5.q1 - 1.5 * (s5.q3 - s5.q1)) < 0 THEN 0.0 ELSE (s5.q1 - 1.5 * (s5.q3 - s5.q1)) END AS max_glaze_iqr_lower_bound,
-       s5.q3 + 1.5 * (s5.q3 - s5.q1) AS max_glaze_iqr_upper_bound,
-       COALESCE(CAST(src."max_glaze" AS DOUBLE) < (CASE WHEN (s5.q1 - 1.5 * (s5.q3 - s5.q1)) IS NULL OR (s5.q1 - 1.5 * (s5.q3 - s5.q1)) < 0 THEN 0.0 ELSE (s5.q1 - 1.5 * (s5.q3 - s5.q1)) END) OR CAST(src."max_glaze" AS DOUBLE) > (s5.q3 + 1.5 * (s5.q3 - s5.q1)), false) AS max_glaze_iqr_anomaly,
-       CASE WHEN (s5.med - 3.5 * m5.mad) IS NULL OR (s5.med - 3.5 * m5.mad) < 0 THEN 0.0 ELSE (s5.med - 3.5 * m5.mad) END AS max_glaze_mad_lower_bound,
-       s5.med + 3.5 * m5.mad AS max_glaze_mad_upper_bound,
-       COALESCE(CAST(src."max_glaze" AS DOUBLE) < (CASE WHEN (s5.med - 3.5 * m5.mad) IS NULL OR (s5.med - 3.5 * m5.mad) < 0 THEN 0.0 ELSE (s5.med - 3.5 * m5.mad) END) OR CAST(src."max_glaze" AS DOUBLE) > (s5.med + 3.5 * m5.mad), false) AS max_glaze_mad_anomaly
-FROM src, s0, m0, s1, m1, s2, m2, s3, m3, s4, m4, s5, m5
-) x
-UNION ALL
-SELECT 'pp_packing' AS dataset, 'no_of_pouches' AS feature, 'mad' AS strategy, COUNT(*) AS scored_rows, COUNT("no_of_pouches") AS present_rows, COUNT(*) FILTER (WHERE no_of_pouches_mad_anomaly) AS flagged_rows, COUNT(*) FILTER (WHERE no_of_pouches_mad_anomaly) / NULLIF(COUNT("no_of_pouches"), 0) AS flagged_share FROM (WITH src AS (SELECT * FROM pp_packing),
-fit AS (SELECT * FROM src WHERE created_at > TIMESTAMP '2025-06-01 00:00:00'),
-s0 AS (SELECT quantile_cont(CAST("net_weight" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("net_weight" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("net_weight" AS DOUBLE), 0.75) AS q3, AVG(CAST("net_weight" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("net_weight" AS DOUBLE)) AS sd FROM fit WHERE "net_weight" IS NOT NULL),
-m0 AS (SELECT quantile_cont(abs(CAST(fit."net_weight" AS DOUBLE) - s0.med), 0.5) AS mad FROM fit, s0 WHERE fit."net_weight" IS NOT NULL),
-s1 AS (SELECT quantile_cont(CAST("min_weight" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("min_weight" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("min_weight" AS DOUBLE), 0.75) AS q3, AVG(CAST("min_weight" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("min_weight" AS DOUBLE)) AS sd FROM fit WHERE "min_weight" IS NOT NULL),
-m1 AS (SELECT quantile_cont(abs(CAST(fit."min_weight" AS DOUBLE) - s1.med), 0.5) AS mad FROM fit, s1 WHERE fit."min_weight" IS NOT NULL),
-s2 AS (SELECT quantile_cont(CAST("no_of_pouches" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("no_of_pouches" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("no_of_pouches" AS DOUBLE), 0.75) AS q3, AVG(CAST("no_of_pouches" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("no_of_pouches" AS DOUBLE)) AS sd FROM fit WHERE "no_of_pouches" IS NOT NULL),
-m2 AS (SELECT quantile_cont(abs(CAST(fit."no_of_pouches" AS DOUBLE) - s2.med), 0.5) AS mad FROM fit, s2 WHERE fit."no_of_pouches" IS NOT NULL),
-s3 AS (SELECT quantile_cont(CAST("pouch_weight" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("pouch_weight" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("pouch_weight" AS DOUBLE), 0.75) AS q3, AVG(CAST("pouch_weight" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("pouch_weight" AS DOUBLE)) AS sd FROM fit WHERE "pouch_weight" IS NOT NULL),
-m3 AS (SELECT quantile_cont(abs(CAST(fit."pouch_weight" AS DOUBLE) - s3.med), 0.5) AS mad FROM fit, s3 WHERE fit."pouch_weight" IS NOT NULL),
-s4 AS (SELECT quantile_cont(CAST("min_glaze" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("min_glaze" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("min_glaze" AS DOUBLE), 0.75) AS q3, AVG(CAST("min_glaze" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("min_glaze" AS DOUBLE)) AS sd FROM fit WHERE "min_glaze" IS NOT NULL),
-m4 AS (SELECT quantile_cont(abs(CAST(fit."min_glaze" AS DOUBLE) - s4.med), 0.5) AS mad FROM fit, s4 WHERE fit."min_glaze" IS NOT NULL),
-s5 AS (SELECT quantile_cont(CAST("max_glaze" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("max_glaze" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("max_glaze" AS DOUBLE), 0.75) AS q3, AVG(CAST("max_glaze" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("max_glaze" AS DOUBLE)) AS sd FROM fit WHERE "max_glaze" IS NOT NULL),
-m5 AS (SELECT quantile_cont(abs(CAST(fit."max_glaze" AS DOUBLE) - s5.med), 0.5) AS mad FROM fit, s5 WHERE fit."max_glaze" IS NOT NULL)
-SELECT src."session_id",
-       src."unit_id",
-       src."net_weight",
-       CASE WHEN (s0.q1 - 1.5 * (s0.q3 - s0.q1)) IS NULL OR (s0.q1 - 1.5 * (s0.q3 - s0.q1)) < 0 THEN 0.0 ELSE (s0.q1 - 1.5 * (s0.q3 - s0.q1)) END AS net_weight_iqr_lower_bound,
-       s0.q3 + 1.5 * (s0.q3 - s0.q1) AS net_weight_iqr_upper_bound,
-       COALESCE(CAST(src."net_weight" AS DOUBLE) < (CASE WHEN (s0.q1 - 1.5 * (s0.q3 - s0.q1)) IS NULL OR (s0.q1 - 1.5 * (s0.q3 - s0.q1)) < 0 THEN 0.0 ELSE (s0.q1 - 1.5 * (s0.q3 - s0.q1)) END) OR CAST(src."net_weight" AS DOUBLE) > (s0.q3 + 1.5 * (s0.q3 - s0.q1)), false) AS net_weight_iqr_anomaly,
-       CASE WHEN (s0.med - 3.5 * m0.mad) IS NULL OR (s0.med - 3.5 * m0.mad) < 0 THEN 0.0 ELSE (s0.med - 3.5 * m0.mad) END AS net_weight_mad_lower_bound,
-       s0.med + 3.5 * m0.mad AS net_weight_mad_upper_bound,
-       COALESCE(CAST(src."net_weight" AS DOUBLE) < (CASE WHEN (s0.med - 3.5 * m0.mad) IS NULL OR (s0.med - 3.5 * m0.mad) < 0 THEN 0.0 ELSE (s0.med - 3.5 * m0.mad) END) OR CAST(src."net_weight" AS DOUBLE) > (s0.med + 3.5 * m0.mad), false) AS net_weight_mad_anomaly,
-       src."min_weight",
-       CASE WHEN (s1.q1 - 1.5 * (s1.q3 - s1.q1)) IS NULL OR (s1.q1 - 1.5 * (s1.q3 - s1.q1)) < 0 THEN 0.0 ELSE (s1.q1 - 1.5 * (s1.q3 - s1.q1)) END AS min_weight_iqr_lower_bound,
-       s1.q3 + 1.5 * (s1.q3 - s1.q1) AS min_weight_iqr_upper_bound,
-       COALESCE(CAST(src."min_weight" AS DOUBLE) < (CASE WHEN (s1.q1 - 1.5 * (s1.q3 - s1.q1)) IS NULL OR (s1.q1 - 1.5 * (s1.q3 - s1.q1)) < 0 THEN 0.0 ELSE (s1.q1 - 1.5 * (s1.q3 - s1.q1)) END) OR CAST(src."min_weight" AS DOUBLE) > (s1.q3 + 1.5 * (s1.q3 - s1.q1)), false) AS min_weight_iqr_anomaly,
-       CASE WHEN (s1.med - 3.5 * m1.mad) IS NULL OR (s1.med - 3.5 * m1.mad) < 0 THEN 0.0 ELSE (s1.med - 3.5 * m1.mad) END AS min_weight_mad_lower_bound,
-       s1.med + 3.5 * m1.mad AS min_weight_mad_upper_bound,
-       COALESCE(CAST(src."min_weight" AS DOUBLE) < (CASE WHEN (s1.med - 3.5 * m1.mad) IS NULL OR (s1.med - 3.5 * m1.mad) < 0 THEN 0.0 ELSE (s1.med - 3.5 * m1.mad) END) OR CAST(src."min_weight" AS DOUBLE) > (s1.med + 3.5 * m1.mad), false) AS min_weight_mad_anomaly,
-       src."no_of_pouches",
-       CASE WHEN (s2.q1 - 1.5 * (s2.q3 - s2.q1)) IS NULL OR (s2.q1 - 1.5 * (s2.q3 - s2.q1)) < 0 THEN 0.0 ELSE (s2.q1 - 1.5 * (s2.q3 - s2.q1)) END AS no_of_pouches_iqr_lower_bound,
-       s2.q3 + 1.5 * (s2.q3 - s2.q1) AS no_of_pouches_iqr_upper_bound,
-       COALESCE(CAST(src."no_of_pouches" AS DOUBLE) < (CASE WHEN (s2.q1 - 1.5 * (s2.q3 - s2.q1)) IS NULL OR (s2.q1 - 1.5 * (s2.q3 - s2.q1)) < 0 THEN 0.0 ELSE (s2.q1 - 1.5 * (s2.q3 - s2.q1)) END) OR CAST(src."no_of_pouches" AS DOUBLE) > (s2.q3 + 1.5 * (s2.q3 - s2.q1)), false) AS no_of_pouches_iqr_anomaly,
-       CASE WHEN (s2.med - 3.5 * m2.mad) IS NULL OR (s2.med - 3.5 * m2.mad) < 0 THEN 0.0 ELSE (s2.med - 3.5 * m2.mad) END AS no_of_pouches_mad_lower_bound,
-       s2.med + 3.5 * m2.mad AS no_of_pouches_mad_upper_bound,
-       COALESCE(CAST(src."no_of_pouches" AS DOUBLE) < (CASE WHEN (s2.med - 3.5 * m2.mad) IS NULL OR (s2.med - 3.5 * m2.mad) < 0 THEN 0.0 ELSE (s2.med - 3.5 * m2.mad) END) OR CAST(src."no_of_pouches" AS DOUBLE) > (s2.med + 3.5 * m2.mad), false) AS no_of_pouches_mad_anomaly,
-       src."pouch_weight",
-       CASE WHEN (s3.q1 - 1.5 * (s3.q3 - s3.q1)) IS NULL OR (s3.q1 - 1.5 * (s3.q3 - s3.q1)) < 0 THEN 0.0 ELSE (s3.q1 - 1.5 * (s3.q3 - s3.q1)) END AS pouch_weight_iqr_lower_bound,
-       s3.q3 + 1.5 * (s3.q3 - s3.q1) AS pouch_weight_iqr_upper_bound,
-       COALESCE(CAST(src."pouch_weight" AS DOUBLE) < (CASE WHEN (s3.q1 - 1.5 * (s3.q3 - s3.q1)) IS NULL OR (s3.q1 - 1.5 * (s3.q3 - s3.q1)) < 0 THEN 0.0 ELSE (s3.q1 - 1.5 * (s3.q3 - s3.q1)) END) OR CAST(src."pouch_weight" AS DOUBLE) > (s3.q3 + 1.5 * (s3.q3 - s3.q1)), false) AS pouch_weight_iqr_anomaly,
-       CASE WHEN (s3.med - 3.5 * m3.mad) IS NULL OR (s3.med - 3.5 * m3.mad) < 0 THEN 0.0 ELSE (s3.med - 3.5 * m3.mad) END AS pouch_weight_mad_lower_bound,
-       s3.med + 3.5 * m3.mad AS pouch_weight_mad_upper_bound,
-       COALESCE(CAST(src."pouch_weight" AS DOUBLE) < (CASE WHEN (s3.med - 3.5 * m3.mad) IS NULL OR (s3.med - 3.5 * m3.mad) < 0 THEN 0.0 ELSE (s3.med - 3.5 * m3.mad) END) OR CAST(src."pouch_weight" AS DOUBLE) > (s3.med + 3.5 * m3.mad), false) AS pouch_weight_mad_anomaly,
-       src."min_glaze",
-       CASE WHEN (s4.q1 - 1.5 * (s4.q3 - s4.q1)) IS NULL OR (s4.q1 - 1.5 * (s4.q3 - s4.q1)) < 0 THEN 0.0 ELSE (s4.q1 - 1.5 * (s4.q3 - s4.q1)) END AS min_glaze_iqr_lower_bound,
-       s4.q3 + 1.5 * (s4.q3 - s4.q1) AS min_glaze_iqr_upper_bound,
-       COALESCE(CAST(src."min_glaze" AS DOUBLE) < (CASE WHEN (s4.q1 - 1.5 * (s4.q3 - s4.q1)) IS NULL OR (s4.q1 - 1.5 * (s4.q3 - s4.q1)) < 0 THEN 0.0 ELSE (s4.q1 - 1.5 * (s4.q3 - s4.q1)) END) OR CAST(src."min_glaze" AS DOUBLE) > (s4.q3 + 1.5 * (s4.q3 - s4.q1)), false) AS min_glaze_iqr_anomaly,
-       CASE WHEN (s4.med - 3.5 * m4.mad) IS NULL OR (s4.med - 3.5 * m4.mad) < 0 THEN 0.0 ELSE (s4.med - 3.5 * m4.mad) END AS min_glaze_mad_lower_bound,
-       s4.med + 3.5 * m4.mad AS min_glaze_mad_upper_bound,
-       COALESCE(CAST(src."min_glaze" AS DOUBLE) < (CASE WHEN (s4.med - 3.5 * m4.mad) IS NULL OR (s4.med - 3.5 * m4.mad) < 0 THEN 0.0 ELSE (s4.med - 3.5 * m4.mad) END) OR CAST(src."min_glaze" AS DOUBLE) > (s4.med + 3.5 * m4.mad), false) AS min_glaze_mad_anomaly,
-       src."max_glaze",
-       CASE WHEN (s5.q1 - 1.5 * (s5.q3 - s5.q1)) IS NULL OR (s5.q1 - 1.5 * (s5.q3 - s5.q1)) < 0 THEN 0.0 ELSE (s5.q1 - 1.5 * (s5.q3 - s5.q1)) END AS max_glaze_iqr_lower_bound,
-       s5.q3 + 1.5 * (s5.q3 - s5.q1) AS max_glaze_iqr_upper_bound,
-       COALESCE(CAST(src."max_glaze" AS DOUBLE) < (CASE WHEN (s5.q1 - 1.5 * (s5.q3 - s5.q1)) IS NULL OR (s5.q1 - 1.5 * (s5.q3 - s5.q1)) < 0 THEN 0.0 ELSE (s5.q1 - 1.5 * (s5.q3 - s5.q1)) END) OR CAST(src."max_glaze" AS DOUBLE) > (s5.q3 + 1.5 * (s5.q3 - s5.q1)), false) AS max_glaze_iqr_anomaly,
-       CASE WHEN (s5.med - 3.5 * m5.mad) IS NULL OR (s5.med - 3.5 * m5.mad) < 0 THEN 0.0 ELSE (s5.med - 3.5 * m5.mad) END AS max_glaze_mad_lower_bound,
-       s5.med + 3.5 * m5.mad AS max_glaze_mad_upper_bound,
-       COALESCE(CAST(src."max_glaze" AS DOUBLE) < (CASE WHEN (s5.med - 3.5 * m5.mad) IS NULL OR (s5.med - 3.5 * m5.mad) < 0 THEN 0.0 ELSE (s5.med - 3.5 * m5.mad) END) OR CAST(src."max_glaze" AS DOUBLE) > (s5.med + 3.5 * m5.mad), false) AS max_glaze_mad_anomaly
-FROM src, s0, m0, s1, m1, s2, m2, s3, m3, s4, m4, s5, m5
-) x
-UNION ALL
-SELECT 'pp_packing' AS dataset, 'pouch_weight' AS feature, 'iqr' AS strategy, COUNT(*) AS scored_rows, COUNT("pouch_weight") AS present_rows, COUNT(*) FILTER (WHERE pouch_weight_iqr_anomaly) AS flagged_rows, COUNT(*) FILTER (WHERE pouch_weight_iqr_anomaly) / NULLIF(COUNT("pouch_weight"), 0) AS flagged_share FROM (WITH src AS (SELECT * FROM pp_packing),
-fit AS (SELECT * FROM src WHERE created_at > TIMESTAMP '2025-06-01 00:00:00'),
-s0 AS (SELECT quantile_cont(CAST("net_weight" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("net_weight" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("net_weight" AS DOUBLE), 0.75) AS q3, AVG(CAST("net_weight" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("net_weight" AS DOUBLE)) AS sd FROM fit WHERE "net_weight" IS NOT NULL),
-m0 AS (SELECT quantile_cont(abs(CAST(fit."net_weight" AS DOUBLE) - s0.med), 0.5) AS mad FROM fit, s0 WHERE fit."net_weight" IS NOT NULL),
-s1 AS (SELECT quantile_cont(CAST("min_weight" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("min_weight" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("min_weight" AS DOUBLE), 0.75) AS q3, AVG(CAST("min_weight" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("min_weight" AS DOUBLE)) AS sd FROM fit WHERE "min_weight" IS NOT NULL),
-m1 AS (SELECT quantile_cont(abs(CAST(fit."min_weight" AS DOUBLE) - s1.med), 0.5) AS mad FROM fit, s1 WHERE fit."min_weight" IS NOT NULL),
-s2 AS (SELECT quantile_cont(CAST("no_of_pouches" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("no_of_pouches" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("no_of_pouches" AS DOUBLE), 0.75) AS q3, AVG(CAST("no_of_pouches" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("no_of_pouches" AS DOUBLE)) AS sd FROM fit WHERE "no_of_pouches" IS NOT NULL),
-m2 AS (SELECT quantile_cont(abs(CAST(fit."no_of_pouches" AS DOUBLE) - s2.med), 0.5) AS mad FROM fit, s2 WHERE fit."no_of_pouches" IS NOT NULL),
-s3 AS (SELECT quantile_cont(CAST("pouch_weight" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("pouch_weight" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("pouch_weight" AS DOUBLE), 0.75) AS q3, AVG(CAST("pouch_weight" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("pouch_weight" AS DOUBLE)) AS sd FROM fit WHERE "pouch_weight" IS NOT NULL),
-m3 AS (SELECT quantile_cont(abs(CAST(fit."pouch_weight" AS DOUBLE) - s3.med), 0.5) AS mad FROM fit, s3 WHERE fit."pouch_weight" IS NOT NULL),
-s4 AS (SELECT quantile_cont(CAST("min_glaze" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("min_glaze" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("min_glaze" AS DOUBLE), 0.75) AS q3, AVG(CAST("min_glaze" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("min_glaze" AS DOUBLE)) AS sd FROM fit WHERE "min_glaze" IS NOT NULL),
-m4 AS (SELECT quantile_cont(abs(CAST(fit."min_glaze" AS DOUBLE) - s4.med), 0.5) AS mad FROM fit, s4 WHERE fit."min_glaze" IS NOT NULL),
-s5 AS (SELECT quantile_cont(CAST("max_glaze" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("max_glaze" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("max_glaze" AS DOUBLE), 0.75) AS q3, AVG(CAST("max_glaze" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("max_glaze" AS DOUBLE)) AS sd FROM fit WHERE "max_glaze" IS NOT NULL),
-m5 AS (SELECT quantile_cont(abs(CAST(fit."max_glaze" AS DOUBLE) - s5.med), 0.5) AS mad FROM fit, s5 WHERE fit."max_glaze" IS NOT NULL)
-SELECT src."session_id",
-       src."unit_id",
-       src."net_weight",
-       CASE WHEN (s0.q1 - 1.5 * (s0.q3 - s0.q1)) IS NULL OR (s0.q1 - 1.5 * (s0.q3 - s0.q1)) < 0 THEN 0.0 ELSE (s0.q1 - 1.5 * (s0.q3 - s0.q1)) END AS net_weight_iqr_lower_bound,
-       s0.q3 + 1.5 * (s0.q3 - s0.q1) AS net_weight_iqr_upper_bound,
-       COALESCE(CAST(src."net_weight" AS DOUBLE) < (CASE WHEN (s0.q1 - 1.5 * (s0.q3 - s0.q1)) IS NULL OR (s0.q1 - 1.5 * (s0.q3 - s0.q1)) < 0 THEN 0.0 ELSE (s0.q1 - 1.5 * (s0.q3 - s0.q1)) END) OR CAST(src."net_weight" AS DOUBLE) > (s0.q3 + 1.5 * (s0.q3 - s0.q1)), false) AS net_weight_iqr_anomaly,
-       CASE WHEN (s0.med - 3.5 * m0.mad) IS NULL OR (s0.med - 3.5 * m0.mad) < 0 THEN 0.0 ELSE (s0.med - 3.5 * m0.mad) END AS net_weight_mad_lower_bound,
-       s0.med + 3.5 * m0.mad AS net_weight_mad_upper_bound,
-       COALESCE(CAST(src."net_weight" AS DOUBLE) < (CASE WHEN (s0.med - 3.5 * m0.mad) IS NULL OR (s0.med - 3.5 * m0.mad) < 0 THEN 0.0 ELSE (s0.med - 3.5 * m0.mad) END) OR CAST(src."net_weight" AS DOUBLE) > (s0.med + 3.5 * m0.mad), false) AS net_weight_mad_anomaly,
-       src."min_weight",
-       CASE WHEN (s1.q1 - 1.5 * (s1.q3 - s1.q1)) IS NULL OR (s1.q1 - 1.5 * (s1.q3 - s1.q1)) < 0 THEN 0.0 ELSE (s1.q1 - 1.5 * (s1.q3 - s1.q1)) END AS min_weight_iqr_lower_bound,
-       s1.q3 + 1.5 * (s1.q3 - s1.q1) AS min_weight_iqr_upper_bound,
-       COALESCE(CAST(src."min_weight" AS DOUBLE) < (CASE WHEN (s1.q1 - 1.5 * (s1.q3 - s1.q1)) IS NULL OR (s1.q1 - 1.5 * (s1.q3 - s1.q1)) < 0 THEN 0.0 ELSE (s1.q1 - 1.5 * (s1.q3 - s1.q1)) END) OR CAST(src."min_weight" AS DOUBLE) > (s1.q3 + 1.5 * (s1.q3 - s1.q1)), false) AS min_weight_iqr_anomaly,
-       CASE WHEN (s1.med - 3.5 * m1.mad) IS NULL OR (s1.med - 3.5 * m1.mad) < 0 THEN 0.0 ELSE (s1.med - 3.5 * m1.mad) END AS min_weight_mad_lower_bound,
-       s1.med + 3.5 * m1.mad AS min_weight_mad_upper_bound,
-       COALESCE(CAST(src."min_weight" AS DOUBLE) < (CASE WHEN (s1.med - 3.5 * m1.mad) IS NULL OR (s1.med - 3.5 * m1.mad) < 0 THEN 0.0 ELSE (s1.med - 3.5 * m1.mad) END) OR CAST(src."min_weight" AS DOUBLE) > (s1.med + 3.5 * m1.mad), false) AS min_weight_mad_anomaly,
-       src."no_of_pouches",
-       CASE WHEN (s2.q1 - 1.5 * (s2.q3 - s2.q1)) IS NULL OR (s2.q1 - 1.5 * (s2.q3 - s2.q1)) < 0 THEN 0.0 ELSE (s2.q1 - 1.5 * (s2.q3 - s2.q1)) END AS no_of_pouches_iqr_lower_bound,
-       s2.q3 + 1.5 * (s2.q3 - s2.q1) AS no_of_pouches_iqr_upper_bound,
-       COALESCE(CAST(src."no_of_pouches" AS DOUBLE) < (CASE WHEN (s2.q1 - 1.5 * (s2.q3 - s2.q1)) IS NULL OR (s2.q1 - 1.5 * (s2.q3 - s2.q1)) < 0 THEN 0.0 ELSE (s2.q1 - 1.5 * (s2.q3 - s2.q1)) END) OR CAST(src."no_of_pouches" AS DOUBLE) > (s2.q3 + 1.5 * (s2.q3 - s2.q1)), false) AS no_of_pouches_iqr_anomaly,
-       CASE WHEN (s2.med - 3.5 * m2.mad) IS NULL OR (s2.med - 3.5 * m2.mad) < 0 THEN 0.0 ELSE (s2.med - 3.5 * m2.mad) END AS no_of_pouches_mad_lower_bound,
-       s2.med + 3.5 * m2.mad AS no_of_pouches_mad_upper_bound,
-       COALESCE(CAST(src."no_of_pouches" AS DOUBLE) < (CASE WHEN (s2.med - 3.5 * m2.mad) IS NULL OR (s2.med - 3.5 * m2.mad) < 0 THEN 0.0 ELSE (s2.med - 3.5 * m2.mad) END) OR CAST(src."no_of_pouches" AS DOUBLE) > (s2.med + 3.5 * m2.mad), false) AS no_of_pouches_mad_anomaly,
-       src."pouch_weight",
-       CASE WHEN (s3.q1 - 1.5 * (s3.q3 - s3.q1)) IS NULL OR (s3.q1 - 1.5 * (s3.q3 - s3.q1)) < 0 THEN 0.0 ELSE (s3.q1 - 1.5 * (s3.q3 - s3.q1)) END AS pouch_weight_iqr_lower_bound,
-       s3.q3 + 1.5 * (s3.q3 - s3.q1) AS pouch_weight_iqr_upper_bound,
-       COALESCE(CAST(src."pouch_weight" AS DOUBLE) < (CASE WHEN (s3.q1 - 1.5 * (s3.q3 - s3.q1)) IS NULL OR (s3.q1 - 1.5 * (s3.q3 - s3.q1)) < 0 THEN 0.0 ELSE (s3.q1 - 1.5 * (s3.q3 - s3.q1)) END) OR CAST(src."pouch_weight" AS DOUBLE) > (s3.q3 + 1.5 * (s3.q3 - s3.q1)), false) AS pouch_weight_iqr_anomaly,
-       CASE WHEN (s3.med - 3.5 * m3.mad) IS NULL OR (s3.med - 3.5 * m3.mad) < 0 THEN 0.0 ELSE (s3.med - 3.5 * m3.mad) END AS pouch_weight_mad_lower_bound,
-       s3.med + 3.5 * m3.mad AS pouch_weight_mad_upper_bound,
-       COALESCE(CAST(src."pouch_weight" AS DOUBLE) < (CASE WHEN (s3.med - 3.5 * m3.mad) IS NULL OR (s3.med - 3.5 * m3.mad) < 0 THEN 0.0 ELSE (s3.med - 3.5 * m3.mad) END) OR CAST(src."pouch_weight" AS DOUBLE) > (s3.med + 3.5 * m3.mad), false) AS pouch_weight_mad_anomaly,
-       src."min_glaze",
-       CASE WHEN (s4.q1 - 1.5 * (s4.q3 - s4.q1)) IS NULL OR (s4.q1 - 1.5 * (s4.q3 - s4.q1)) < 0 THEN 0.0 ELSE (s4.q1 - 1.5 * (s4.q3 - s4.q1)) END AS min_glaze_iqr_lower_bound,
-       s4.q3 + 1.5 * (s4.q3 - s4.q1) AS min_glaze_iqr_upper_bound,
-       COALESCE(CAST(src."min_glaze" AS DOUBLE) < (CASE WHEN (s4.q1 - 1.5 * (s4.q3 - s4.q1)) IS NULL OR (s4.q1 - 1.5 * (s4.q3 - s4.q1)) < 0 THEN 0.0 ELSE (s4.q1 - 1.5 * (s4.q3 - s4.q1)) END) OR CAST(src."min_glaze" AS DOUBLE) > (s4.q3 + 1.5 * (s4.q3 - s4.q1)), false) AS min_glaze_iqr_anomaly,
-       CASE WHEN (s4.med - 3.5 * m4.mad) IS NULL OR (s4.med - 3.5 * m4.mad) < 0 THEN 0.0 ELSE (s4.med - 3.5 * m4.mad) END AS min_glaze_mad_lower_bound,
-       s4.med + 3.5 * m4.mad AS min_glaze_mad_upper_bound,
-       COALESCE(CAST(src."min_glaze" AS DOUBLE) < (CASE WHEN (s4.med - 3.5 * m4.mad) IS NULL OR (s4.med - 3.5 * m4.mad) < 0 THEN 0.0 ELSE (s4.med - 3.5 * m4.mad) END) OR CAST(src."min_glaze" AS DOUBLE) > (s4.med + 3.5 * m4.mad), false) AS min_glaze_mad_anomaly,
-       src."max_glaze",
-       CASE WHEN (s5.q1 - 1.5 * (s5.q3 - s5.q1)) IS NULL OR (s5.q1 - 1.5 * (s5.q3 - s5.q1)) < 0 THEN 0.0 ELSE (s5.q1 - 1.5 * (s5.q3 - s5.q1)) END AS max_glaze_iqr_lower_bound,
-       s5.q3 + 1.5 * (s5.q3 - s5.q1) AS max_glaze_iqr_upper_bound,
-       COALESCE(CAST(src."max_glaze" AS DOUBLE) < (CASE WHEN (s5.q1 - 1.5 * (s5.q3 - s5.q1)) IS NULL OR (s5.q1 - 1.5 * (s5.q3 - s5.q1)) < 0 THEN 0.0 ELSE (s5.q1 - 1.5 * (s5.q3 - s5.q1)) END) OR CAST(src."max_glaze" AS DOUBLE) > (s5.q3 + 1.5 * (s5.q3 - s5.q1)), false) AS max_glaze_iqr_anomaly,
-       CASE WHEN (s5.med - 3.5 * m5.mad) IS NULL OR (s5.med - 3.5 * m5.mad) < 0 THEN 0.0 ELSE (s5.med - 3.5 * m5.mad) END AS max_glaze_mad_lower_bound,
-       s5.med + 3.5 * m5.mad AS max_glaze_mad_upper_bound,
-       COALESCE(CAST(src."max_glaze" AS DOUBLE) < (CASE WHEN (s5.med - 3.5 * m5.mad) IS NULL OR (s5.med - 3.5 * m5.mad) < 0 THEN 0.0 ELSE (s5.med - 3.5 * m5.mad) END) OR CAST(src."max_glaze" AS DOUBLE) > (s5.med + 3.5 * m5.mad), false) AS max_glaze_mad_anomaly
-FROM src, s0, m0, s1, m1, s2, m2, s3, m3, s4, m4, s5, m5
-) x
-UNION ALL
-SELECT 'pp_packing' AS dataset, 'pouch_weight' AS feature, 'mad' AS strategy, COUNT(*) AS scored_rows, COUNT("pouch_weight") AS present_rows, COUNT(*) FILTER (WHERE pouch_weight_mad_anomaly) AS flagged_rows, COUNT(*) FILTER (WHERE pouch_weight_mad_anomaly) / NULLIF(COUNT("pouch_weight"), 0) AS flagged_share FROM (WITH src AS (SELECT * FROM pp_packing),
-fit AS (SELECT * FROM src WHERE created_at > TIMESTAMP '2025-06-01 00:00:00'),
-s0 AS (SELECT quantile_cont(CAST("net_weight" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("net_weight" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("net_weight" AS DOUBLE), 0.75) AS q3, AVG(CAST("net_weight" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("net_weight" AS DOUBLE)) AS sd FROM fit WHERE "net_weight" IS NOT NULL),
-m0 AS (SELECT quantile_cont(abs(CAST(fit."net_weight" AS DOUBLE) - s0.med), 0.5) AS mad FROM fit, s0 WHERE fit."net_weight" IS NOT NULL),
-s1 AS (SELECT quantile_cont(CAST("min_weight" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("min_weight" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("min_weight" AS DOUBLE), 0.75) AS q3, AVG(CAST("min_weight" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("min_weight" AS DOUBLE)) AS sd FROM fit WHERE "min_weight" IS NOT NULL),
-m1 AS (SELECT quantile_cont(abs(CAST(fit."min_weight" AS DOUBLE) - s1.med), 0.5) AS mad FROM fit, s1 WHERE fit."min_weight" IS NOT NULL),
-s2 AS (SELECT quantile_cont(CAST("no_of_pouches" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("no_of_pouches" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("no_of_pouches" AS DOUBLE), 0.75) AS q3, AVG(CAST("no_of_pouches" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("no_of_pouches" AS DOUBLE)) AS sd FROM fit WHERE "no_of_pouches" IS NOT NULL),
-m2 AS (SELECT quantile_cont(abs(CAST(fit."no_of_pouches" AS DOUBLE) - s2.med), 0.5) AS mad FROM fit, s2 WHERE fit."no_of_pouches" IS NOT NULL),
-s3 AS (SELECT quantile_cont(CAST("pouch_weight" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("pouch_weight" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("pouch_weight" AS DOUBLE), 0.75) AS q3, AVG(CAST("pouch_weight" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("pouch_weight" AS DOUBLE)) AS sd FROM fit WHERE "pouch_weight" IS NOT NULL),
-m3 AS (SELECT quantile_cont(abs(CAST(fit."pouch_weight" AS DOUBLE) - s3.med), 0.5) AS mad FROM fit, s3 WHERE fit."pouch_weight" IS NOT NULL),
-s4 AS (SELECT quantile_cont(CAST("min_glaze" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("min_glaze" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("min_glaze" AS DOUBLE), 0.75) AS q3, AVG(CAST("min_glaze" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("min_glaze" AS DOUBLE)) AS sd FROM fit WHERE "min_glaze" IS NOT NULL),
-m4 AS (SELECT quantile_cont(abs(CAST(fit."min_glaze" AS DOUBLE) - s4.med), 0.5) AS mad FROM fit, s4 WHERE fit."min_glaze" IS NOT NULL),
-s5 AS (SELECT quantile_cont(CAST("max_glaze" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("max_glaze" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("max_glaze" AS DOUBLE), 0.75) AS q3, AVG(CAST("max_glaze" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("max_glaze" AS DOUBLE)) AS sd FROM fit WHERE "max_glaze" IS NOT NULL),
-m5 AS (SELECT quantile_cont(abs(CAST(fit."max_glaze" AS DOUBLE) - s5.med), 0.5) AS mad FROM fit, s5 WHERE fit."max_glaze" IS NOT NULL)
-SELECT src."session_id",
-       src."unit_id",
-       src."net_weight",
-       CASE WHEN (s0.q1 - 1.5 * (s0.q3 - s0.q1)) IS NULL OR (s0.q1 - 1.5 * (s0.q3 - s0.q1)) < 0 THEN 0.0 ELSE (s0.q1 - 1.5 * (s0.q3 - s0.q1)) END AS net_weight_iqr_lower_bound,
-       s0.q3 + 1.5 * (s0.q3 - s0.q1) AS net_weight_iqr_upper_bound,
-       COALESCE(CAST(src."net_weight" AS DOUBLE) < (CASE WHEN (s0.q1 - 1.5 * (s0.q3 - s0.q1)) IS NULL OR (s0.q1 - 1.5 * (s0.q3 - s0.q1)) < 0 THEN 0.0 ELSE (s0.q1 - 1.5 * (s0.q3 - s0.q1)) END) OR CAST(src."net_weight" AS DOUBLE) > (s0.q3 + 1.5 * (s0.q3 - s0.q1)), false) AS net_weight_iqr_anomaly,
-       CASE WHEN (s0.med - 3.5 * m0.mad) IS NULL OR (s0.med - 3.5 * m0.mad) < 0 THEN 0.0 ELSE (s0.med - 3.5 * m0.mad) END AS net_weight_mad_lower_bound,
-       s0.med + 3.5 * m0.mad AS net_weight_mad_upper_bound,
-       COALESCE(CAST(src."net_weight" AS DOUBLE) < (CASE WHEN (s0.med - 3.5 * m0.mad) IS NULL OR (s0.med - 3.5 * m0.mad) < 0 THEN 0.0 ELSE (s0.med - 3.5 * m0.mad) END) OR CAST(src."net_weight" AS DOUBLE) > (s0.med + 3.5 * m0.mad), false) AS net_weight_mad_anomaly,
-       src."min_weight",
-       CASE WHEN (s1.q1 - 1.5 * (s1.q3 - s1.q1)) IS NULL OR (s1.q1 - 1.5 * (s1.q3 - s1.q1)) < 0 THEN 0.0 ELSE (s1.q1 - 1.5 * (s1.q3 - s1.q1)) END AS min_weight_iqr_lower_bound,
-       s1.q3 + 1.5 * (s1.q3 - s1.q1) AS min_weight_iqr_upper_bound,
-       COALESCE(CAST(src."min_weight" AS DOUBLE) < (CASE WHEN (s1.q1 - 1.5 * (s1.q3 - s1.q1)) IS NULL OR (s1.q1 - 1.5 * (s1.q3 - s1.q1)) < 0 THEN 0.0 ELSE (s1.q1 - 1.5 * (s1.q3 - s1.q1)) END) OR CAST(src."min_weight" AS DOUBLE) > (s1.q3 + 1.5 * (s1.q3 - s1.q1)), false) AS min_weight_iqr_anomaly,
-       CASE WHEN (s1.med - 3.5 * m1.mad) IS NULL OR (s1.med - 3.5 * m1.mad) < 0 THEN 0.0 ELSE (s1.med - 3.5 * m1.mad) END AS min_weight_mad_lower_bound,
-       s1.med + 3.5 * m1.mad AS min_weight_mad_upper_bound,
-       COALESCE(CAST(src."min_weight" AS DOUBLE) < (CASE WHEN (s1.med - 3.5 * m1.mad) IS NULL OR (s1.med - 3.5 * m1.mad) < 0 THEN 0.0 ELSE (s1.med - 3.5 * m1.mad) END) OR CAST(src."min_weight" AS DOUBLE) > (s1.med + 3.5 * m1.mad), false) AS min_weight_mad_anomaly,
-       src."no_of_pouches",
-       CASE WHEN (s2.q1 - 1.5 * (s2.q3 - s2.q1)) IS NULL OR (s2.q1 - 1.5 * (s2.q3 - s2.q1)) < 0 THEN 0.0 ELSE (s2.q1 - 1.5 * (s2.q3 - s2.q1)) END AS no_of_pouches_iqr_lower_bound,
-       s2.q3 + 1.5 * (s2.q3 - s2.q1) AS no_of_pouches_iqr_upper_bound,
-       COALESCE(CAST(src."no_of_pouches" AS DOUBLE) < (CASE WHEN (s2.q1 - 1.5 * (s2.q3 - s2.q1)) IS NULL OR (s2.q1 - 1.5 * (s2.q3 - s2.q1)) < 0 THEN 0.0 ELSE (s2.q1 - 1.5 * (s2.q3 - s2.q1)) END) OR CAST(src."no_of_pouches" AS DOUBLE) > (s2.q3 + 1.5 * (s2.q3 - s2.q1)), false) AS no_of_pouches_iqr_anomaly,
-       CASE WHEN (s2.med - 3.5 * m2.mad) IS NULL OR (s2.med - 3.5 * m2.mad) < 0 THEN 0.0 ELSE (s2.med - 3.5 * m2.mad) END AS no_of_pouches_mad_lower_bound,
-       s2.med + 3.5 * m2.mad AS no_of_pouches_mad_upper_bound,
-       COALESCE(CAST(src."no_of_pouches" AS DOUBLE) < (CASE WHEN (s2.med - 3.5 * m2.mad) IS NULL OR (s2.med - 3.5 * m2.mad) < 0 THEN 0.0 ELSE (s2.med - 3.5 * m2.mad) END) OR CAST(src."no_of_pouches" AS DOUBLE) > (s2.med + 3.5 * m2.mad), false) AS no_of_pouches_mad_anomaly,
-       src."pouch_weight",
-       CASE WHEN (s3.q1 - 1.5 * (s3.q3 - s3.q1)) IS NULL OR (s3.q1 - 1.5 * (s3.q3 - s3.q1)) < 0 THEN 0.0 ELSE (s3.q1 - 1.5 * (s3.q3 - s3.q1)) END AS pouch_weight_iqr_lower_bound,
-       s3.q3 + 1.5 * (s3.q3 - s3.q1) AS pouch_weight_iqr_upper_bound,
-       COALESCE(CAST(src."pouch_weight" AS DOUBLE) < (CASE WHEN (s3.q1 - 1.5 * (s3.q3 - s3.q1)) IS NULL OR (s3.q1 - 1.5 * (s3.q3 - s3.q1)) < 0 THEN 0.0 ELSE (s3.q1 - 1.5 * (s3.q3 - s3.q1)) END) OR CAST(src."pouch_weight" AS DOUBLE) > (s3.q3 + 1.5 * (s3.q3 - s3.q1)), false) AS pouch_weight_iqr_anomaly,
-       CASE WHEN (s3.med - 3.5 * m3.mad) IS NULL OR (s3.med - 3.5 * m3.mad) < 0 THEN 0.0 ELSE (s3.med - 3.5 * m3.mad) END AS pouch_weight_mad_lower_bound,
-       s3.med + 3.5 * m3.mad AS pouch_weight_mad_upper_bound,
-       COALESCE(CAST(src."pouch_weight" AS DOUBLE) < (CASE WHEN (s3.med - 3.5 * m3.mad) IS NULL OR (s3.med - 3.5 * m3.mad) < 0 THEN 0.0 ELSE (s3.med - 3.5 * m3.mad) END) OR CAST(src."pouch_weight" AS DOUBLE) > (s3.med + 3.5 * m3.mad), false) AS pouch_weight_mad_anomaly,
-       src."min_glaze",
-       CASE WHEN (s4.q1 - 1.5 * (s4.q3 - s4.q1)) IS NULL OR (s4.q1 - 1.5 * (s4.q3 - s4.q1)) < 0 THEN 0.0 ELSE (s4.q1 - 1.5 * (s4.q3 - s4.q1)) END AS min_glaze_iqr_lower_bound,
-       s4.q3 + 1.5 * (s4.q3 - s4.q1) AS min_glaze_iqr_upper_bound,
-       COALESCE(CAST(src."min_glaze" AS DOUBLE) < (CASE WHEN (s4.q1 - 1.5 * (s4.q3 - s4.q1)) IS NULL OR (s4.q1 - 1.5 * (s4.q3 - s4.q1)) < 0 THEN 0.0 ELSE (s4.q1 - 1.5 * (s4.q3 - s4.q1)) END) OR CAST(src."min_glaze" AS DOUBLE) > (s4.q3 + 1.5 * (s4.q3 - s4.q1)), false) AS min_glaze_iqr_anomaly,
-       CASE WHEN (s4.med - 3.5 * m4.mad) IS NULL OR (s4.med - 3.5 * m4.mad) < 0 THEN 0.0 ELSE (s4.med - 3.5 * m4.mad) END AS min_glaze_mad_lower_bound,
-       s4.med + 3.5 * m4.mad AS min_glaze_mad_upper_bound,
-       COALESCE(CAST(src."min_glaze" AS DOUBLE) < (CASE WHEN (s4.med - 3.5 * m4.mad) IS NULL OR (s4.med - 3.5 * m4.mad) < 0 THEN 0.0 ELSE (s4.med - 3.5 * m4.mad) END) OR CAST(src."min_glaze" AS DOUBLE) > (s4.med + 3.5 * m4.mad), false) AS min_glaze_mad_anomaly,
-       src."max_glaze",
-       CASE WHEN (s5.q1 - 1.5 * (s5.q3 - s5.q1)) IS NULL OR (s5.q1 - 1.5 * (s5.q3 - s5.q1)) < 0 THEN 0.0 ELSE (s5.q1 - 1.5 * (s5.q3 - s5.q1)) END AS max_glaze_iqr_lower_bound,
-       s5.q3 + 1.5 * (s5.q3 - s5.q1) AS max_glaze_iqr_upper_bound,
-       COALESCE(CAST(src."max_glaze" AS DOUBLE) < (CASE WHEN (s5.q1 - 1.5 * (s5.q3 - s5.q1)) IS NULL OR (s5.q1 - 1.5 * (s5.q3 - s5.q1)) < 0 THEN 0.0 ELSE (s5.q1 - 1.5 * (s5.q3 - s5.q1)) END) OR CAST(src."max_glaze" AS DOUBLE) > (s5.q3 + 1.5 * (s5.q3 - s5.q1)), false) AS max_glaze_iqr_anomaly,
-       CASE WHEN (s5.med - 3.5 * m5.mad) IS NULL OR (s5.med - 3.5 * m5.mad) < 0 THEN 0.0 ELSE (s5.med - 3.5 * m5.mad) END AS max_glaze_mad_lower_bound,
-       s5.med + 3.5 * m5.mad AS max_glaze_mad_upper_bound,
-       COALESCE(CAST(src."max_glaze" AS DOUBLE) < (CASE WHEN (s5.med - 3.5 * m5.mad) IS NULL OR (s5.med - 3.5 * m5.mad) < 0 THEN 0.0 ELSE (s5.med - 3.5 * m5.mad) END) OR CAST(src."max_glaze" AS DOUBLE) > (s5.med + 3.5 * m5.mad), false) AS max_glaze_mad_anomaly
-FROM src, s0, m0, s1, m1, s2, m2, s3, m3, s4, m4, s5, m5
-) x
-UNION ALL
-SELECT 'pp_packing' AS dataset, 'min_glaze' AS feature, 'iqr' AS strategy, COUNT(*) AS scored_rows, COUNT("min_glaze") AS present_rows, COUNT(*) FILTER (WHERE min_glaze_iqr_anomaly) AS flagged_rows, COUNT(*) FILTER (WHERE min_glaze_iqr_anomaly) / NULLIF(COUNT("min_glaze"), 0) AS flagged_share FROM (WITH src AS (SELECT * FROM pp_packing),
-fit AS (SELECT * FROM src WHERE created_at > TIMESTAMP '2025-06-01 00:00:00'),
-s0 AS (SELECT quantile_cont(CAST("net_weight" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("net_weight" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("net_weight" AS DOUBLE), 0.75) AS q3, AVG(CAST("net_weight" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("net_weight" AS DOUBLE)) AS sd FROM fit WHERE "net_weight" IS NOT NULL),
-m0 AS (SELECT quantile_cont(abs(CAST(fit."net_weight" AS DOUBLE) - s0.med), 0.5) AS mad FROM fit, s0 WHERE fit."net_weight" IS NOT NULL),
-s1 AS (SELECT quantile_cont(CAST("min_weight" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("min_weight" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("min_weight" AS DOUBLE), 0.75) AS q3, AVG(CAST("min_weight" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("min_weight" AS DOUBLE)) AS sd FROM fit WHERE "min_weight" IS NOT NULL),
-m1 AS (SELECT quantile_cont(abs(CAST(fit."min_weight" AS DOUBLE) - s1.med), 0.5) AS mad FROM fit, s1 WHERE fit."min_weight" IS NOT NULL),
-s2 AS (SELECT quantile_cont(CAST("no_of_pouches" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("no_of_pouches" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("no_of_pouches" AS DOUBLE), 0.75) AS q3, AVG(CAST("no_of_pouches" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("no_of_pouches" AS DOUBLE)) AS sd FROM fit WHERE "no_of_pouches" IS NOT NULL),
-m2 AS (SELECT quantile_cont(abs(CAST(fit."no_of_pouches" AS DOUBLE) - s2.med), 0.5) AS mad FROM fit, s2 WHERE fit."no_of_pouches" IS NOT NULL),
-s3 AS (SELECT quantile_cont(CAST("pouch_weight" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("pouch_weight" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("pouch_weight" AS DOUBLE), 0.75) AS q3, AVG(CAST("pouch_weight" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("pouch_weight" AS DOUBLE)) AS sd FROM fit WHERE "pouch_weight" IS NOT NULL),
-m3 AS (SELECT quantile_cont(abs(CAST(fit."pouch_weight" AS DOUBLE) - s3.med), 0.5) AS mad FROM fit, s3 WHERE fit."pouch_weight" IS NOT NULL),
-s4 AS (SELECT quantile_cont(CAST("min_glaze" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("min_glaze" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("min_glaze" AS DOUBLE), 0.75) AS q3, AVG(CAST("min_glaze" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("min_glaze" AS DOUBLE)) AS sd FROM fit WHERE "min_glaze" IS NOT NULL),
-m4 AS (SELECT quantile_cont(abs(CAST(fit."min_glaze" AS DOUBLE) - s4.med), 0.5) AS mad FROM fit, s4 WHERE fit."min_glaze" IS NOT NULL),
-s5 AS (SELECT quantile_cont(CAST("max_glaze" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("max_glaze" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("max_glaze" AS DOUBLE), 0.75) AS q3, AVG(CAST("max_glaze" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("max_glaze" AS DOUBLE)) AS sd FROM fit WHERE "max_glaze" IS NOT NULL),
-m5 AS (SELECT quantile_cont(abs(CAST(fit."max_glaze" AS DOUBLE) - s5.med), 0.5) AS mad FROM fit, s5 WHERE fit."max_glaze" IS NOT NULL)
-SELECT src."session_id",
-       src."unit_id",
-       src."net_weight",
-       CASE WHEN (s0.q1 - 1.5 * (s0.q3 - s0.q1)) IS NULL OR (s0.q1 - 1.5 * (s0.q3 - s0.q1)) < 0 THEN 0.0 ELSE (s0.q1 - 1.5 * (s0.q3 - s0.q1)) END AS net_weight_iqr_lower_bound,
-       s0.q3 + 1.5 * (s0.q3 - s0.q1) AS net_weight_iqr_upper_bound,
-       COALESCE(CAST(src."net_weight" AS DOUBLE) < (CASE WHEN (s0.q1 - 1.5 * (s0.q3 - s0.q1)) IS NULL OR (s0.q1 - 1.5 * (s0.q3 - s0.q1)) < 0 THEN 0.0 ELSE (s0.q1 - 1.5 * (s0.q3 - s0.q1)) END) OR CAST(src."net_weight" AS DOUBLE) > (s0.q3 + 1.5 * (s0.q3 - s0.q1)), false) AS net_weight_iqr_anomaly,
-       CASE WHEN (s0.med - 3.5 * m0.mad) IS NULL OR (s0.med - 3.5 * m0.mad) < 0 THEN 0.0 ELSE (s0.med - 3.5 * m0.mad) END AS net_weight_mad_lower_bound,
-       s0.med + 3.5 * m0.mad AS net_weight_mad_upper_bound,
-       COALESCE(CAST(src."net_weight" AS DOUBLE) < (CASE WHEN (s0.med - 3.5 * m0.mad) IS NULL OR (s0.med - 3.5 * m0.mad) < 0 THEN 0.0 ELSE (s0.med - 3.5 * m0.mad) END) OR CAST(src."net_weight" AS DOUBLE) > (s0.med + 3.5 * m0.mad), false) AS net_weight_mad_anomaly,
-       src."min_weight",
-       CASE WHEN (s1.q1 - 1.5 * (s1.q3 - s1.q1)) IS NULL OR (s1.q1 - 1.5 * (s1.q3 - s1.q1)) < 0 THEN 0.0 ELSE (s1.q1 - 1.5 * (s1.q3 - s1.q1)) END AS min_weight_iqr_lower_bound,
-       s1.q3 + 1.5 * (s1.q3 - s1.q1) AS min_weight_iqr_upper_bound,
-       COALESCE(CAST(src."min_weight" AS DOUBLE) < (CASE WHEN (s1.q1 - 1.5 * (s1.q3 - s1.q1)) IS NULL OR (s1.q1 - 1.5 * (s1.q3 - s1.q1)) < 0 THEN 0.0 ELSE (s1.q1 - 1.5 * (s1.q3 - s1.q1)) END) OR CAST(src."min_weight" AS DOUBLE) > (s1.q3 + 1.5 * (s1.q3 - s1.q1)), false) AS min_weight_iqr_anomaly,
-       CASE WHEN (s1.med - 3.5 * m1.mad) IS NULL OR (s1.med - 3.5 * m1.mad) < 0 THEN 0.0 ELSE (s1.med - 3.5 * m1.mad) END AS min_weight_mad_lower_bound,
-       s1.med + 3.5 * m1.mad AS min_weight_mad_upper_bound,
-       COALESCE(CAST(src."min_weight" AS DOUBLE) < (CASE WHEN (s1.med - 3.5 * m1.mad) IS NULL OR (s1.med - 3.5 * m1.mad) < 0 THEN 0.0 ELSE (s1.med - 3.5 * m1.mad) END) OR CAST(src."min_weight" AS DOUBLE) > (s1.med + 3.5 * m1.mad), false) AS min_weight_mad_anomaly,
-       src."no_of_pouches",
-       CASE WHEN (s2.q1 - 1.5 * (s2.q3 - s2.q1)) IS NULL OR (s2.q1 - 1.5 * (s2.q3 - s2.q1)) < 0 THEN 0.0 ELSE (s2.q1 - 1.5 * (s2.q3 - s2.q1)) END AS no_of_pouches_iqr_lower_bound,
-       s2.q3 + 1.5 * (s2.q3 - s2.q1) AS no_of_pouches_iqr_upper_bound,
-       COALESCE(CAST(src."no_of_pouches" AS DOUBLE) < (CASE WHEN (s2.q1 - 1.5 * (s2.q3 - s2.q1)) IS NULL OR (s2.q1 - 1.5 * (s2.q3 - s2.q1)) < 0 THEN 0.0 ELSE (s2.q1 - 1.5 * (s2.q3 - s2.q1)) END) OR CAST(src."no_of_pouches" AS DOUBLE) > (s2.q3 + 1.5 * (s2.q3 - s2.q1)), false) AS no_of_pouches_iqr_anomaly,
-       CASE WHEN (s2.med - 3.5 * m2.mad) IS NULL OR (s2.med - 3.5 * m2.mad) < 0 THEN 0.0 ELSE (s2.med - 3.5 * m2.mad) END AS no_of_pouches_mad_lower_bound,
-       s2.med + 3.5 * m2.mad AS no_of_pouches_mad_upper_bound,
-       COALESCE(CAST(src."no_of_pouches" AS DOUBLE) < (CASE WHEN (s2.med - 3.5 * m2.mad) IS NULL OR (s2.med - 3.5 * m2.mad) < 0 THEN 0.0 ELSE (s2.med - 3.5 * m2.mad) END) OR CAST(src."no_of_pouches" AS DOUBLE) > (s2.med + 3.5 * m2.mad), false) AS no_of_pouches_mad_anomaly,
-       src."pouch_weight",
-       CASE WHEN (s3.q1 - 1.5 * (s3.q3 - s3.q1)) IS NULL OR (s3.q1 - 1.5 * (s3.q3 - s3.q1)) < 0 THEN 0.0 ELSE (s3.q1 - 1.5 * (s3.q3 - s3.q1)) END AS pouch_weight_iqr_lower_bound,
-       s3.q3 + 1.5 * (s3.q3 - s3.q1) AS pouch_weight_iqr_upper_bound,
-       COALESCE(CAST(src."pouch_weight" AS DOUBLE) < (CASE WHEN (s3.q1 - 1.5 * (s3.q3 - s3.q1)) IS NULL OR (s3.q1 - 1.5 * (s3.q3 - s3.q1)) < 0 THEN 0.0 ELSE (s3.q1 - 1.5 * (s3.q3 - s3.q1)) END) OR CAST(src."pouch_weight" AS DOUBLE) > (s3.q3 + 1.5 * (s3.q3 - s3.q1)), false) AS pouch_weight_iqr_anomaly,
-       CASE WHEN (s3.med - 3.5 * m3.mad) IS NULL OR (s3.med - 3.5 * m3.mad) < 0 THEN 0.0 ELSE (s3.med - 3.5 * m3.mad) END AS pouch_weight_mad_lower_bound,
-       s3.med + 3.5 * m3.mad AS pouch_weight_mad_upper_bound,
-       COALESCE(CAST(src."pouch_weight" AS DOUBLE) < (CASE WHEN (s3.med - 3.5 * m3.mad) IS NULL OR (s3.med - 3.5 * m3.mad) < 0 THEN 0.0 ELSE (s3.med - 3.5 * m3.mad) END) OR CAST(src."pouch_weight" AS DOUBLE) > (s3.med + 3.5 * m3.mad), false) AS pouch_weight_mad_anomaly,
-       src."min_glaze",
-       CASE WHEN (s4.q1 - 1.5 * (s4.q3 - s4.q1)) IS NULL OR (s4.q1 - 1.5 * (s4.q3 - s4.q1)) < 0 THEN 0.0 ELSE (s4.q1 - 1.5 * (s4.q3 - s4.q1)) END AS min_glaze_iqr_lower_bound,
-       s4.q3 + 1.5 * (s4.q3 - s4.q1) AS min_glaze_iqr_upper_bound,
-       COALESCE(CAST(src."min_glaze" AS DOUBLE) < (CASE WHEN (s4.q1 - 1.5 * (s4.q3 - s4.q1)) IS NULL OR (s4.q1 - 1.5 * (s4.q3 - s4.q1)) < 0 THEN 0.0 ELSE (s4.q1 - 1.5 * (s4.q3 - s4.q1)) END) OR CAST(src."min_glaze" AS DOUBLE) > (s4.q3 + 1.5 * (s4.q3 - s4.q1)), false) AS min_glaze_iqr_anomaly,
-       CASE WHEN (s4.med - 3.5 * m4.mad) IS NULL OR (s4.med - 3.5 * m4.mad) < 0 THEN 0.0 ELSE (s4.med - 3.5 * m4.mad) END AS min_glaze_mad_lower_bound,
-       s4.med + 3.5 * m4.mad AS min_glaze_mad_upper_bound,
-       COALESCE(CAST(src."min_glaze" AS DOUBLE) < (CASE WHEN (s4.med - 3.5 * m4.mad) IS NULL OR (s4.med - 3.5 * m4.mad) < 0 THEN 0.0 ELSE (s4.med - 3.5 * m4.mad) END) OR CAST(src."min_glaze" AS DOUBLE) > (s4.med + 3.5 * m4.mad), false) AS min_glaze_mad_anomaly,
-       src."max_glaze",
-       CASE WHEN (s5.q1 - 1.5 * (s5.q3 - s5.q1)) IS NULL OR (s5.q1 - 1.5 * (s5.q3 - s5.q1)) < 0 THEN 0.0 ELSE (s5.q1 - 1.5 * (s5.q3 - s5.q1)) END AS max_glaze_iqr_lower_bound,
-       s5.q3 + 1.5 * (s5.q3 - s5.q1) AS max_glaze_iqr_upper_bound,
-       COALESCE(CAST(src."max_glaze" AS DOUBLE) < (CASE WHEN (s5.q1 - 1.5 * (s5.q3 - s5.q1)) IS NULL OR (s5.q1 - 1.5 * (s5.q3 - s5.q1)) < 0 THEN 0.0 ELSE (s5.q1 - 1.5 * (s5.q3 - s5.q1)) END) OR CAST(src."max_glaze" AS DOUBLE) > (s5.q3 + 1.5 * (s5.q3 - s5.q1)), false) AS max_glaze_iqr_anomaly,
-       CASE WHEN (s5.med - 3.5 * m5.mad) IS NULL OR (s5.med - 3.5 * m5.mad) < 0 THEN 0.0 ELSE (s5.med - 3.5 * m5.mad) END AS max_glaze_mad_lower_bound,
-       s5.med + 3.5 * m5.mad AS max_glaze_mad_upper_bound,
-       COALESCE(CAST(src."max_glaze" AS DOUBLE) < (CASE WHEN (s5.med - 3.5 * m5.mad) IS NULL OR (s5.med - 3.5 * m5.mad) < 0 THEN 0.0 ELSE (s5.med - 3.5 * m5.mad) END) OR CAST(src."max_glaze" AS DOUBLE) > (s5.med + 3.5 * m5.mad), false) AS max_glaze_mad_anomaly
-FROM src, s0, m0, s1, m1, s2, m2, s3, m3, s4, m4, s5, m5
-) x
-UNION ALL
-SELECT 'pp_packing' AS dataset, 'min_glaze' AS feature, 'mad' AS strategy, COUNT(*) AS scored_rows, COUNT("min_glaze") AS present_rows, COUNT(*) FILTER (WHERE min_glaze_mad_anomaly) AS flagged_rows, COUNT(*) FILTER (WHERE min_glaze_mad_anomaly) / NULLIF(COUNT("min_glaze"), 0) AS flagged_share FROM (WITH src AS (SELECT * FROM pp_packing),
-fit AS (SELECT * FROM src WHERE created_at > TIMESTAMP '2025-06-01 00:00:00'),
-s0 AS (SELECT quantile_cont(CAST("net_weight" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("net_weight" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("net_weight" AS DOUBLE), 0.75) AS q3, AVG(CAST("net_weight" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("net_weight" AS DOUBLE)) AS sd FROM fit WHERE "net_weight" IS NOT NULL),
-m0 AS (SELECT quantile_cont(abs(CAST(fit."net_weight" AS DOUBLE) - s0.med), 0.5) AS mad FROM fit, s0 WHERE fit."net_weight" IS NOT NULL),
-s1 AS (SELECT quantile_cont(CAST("min_weight" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("min_weight" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("min_weight" AS DOUBLE), 0.75) AS q3, AVG(CAST("min_weight" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("min_weight" AS DOUBLE)) AS sd FROM fit WHERE "min_weight" IS NOT NULL),
-m1 AS (SELECT quantile_cont(abs(CAST(fit."min_weight" AS DOUBLE) - s1.med), 0.5) AS mad FROM fit, s1 WHERE fit."min_weight" IS NOT NULL),
-s2 AS (SELECT quantile_cont(CAST("no_of_pouches" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("no_of_pouches" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("no_of_pouches" AS DOUBLE), 0.75) AS q3, AVG(CAST("no_of_pouches" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("no_of_pouches" AS DOUBLE)) AS sd FROM fit WHERE "no_of_pouches" IS NOT NULL),
-m2 AS (SELECT quantile_cont(abs(CAST(fit."no_of_pouches" AS DOUBLE) - s2.med), 0.5) AS mad FROM fit, s2 WHERE fit."no_of_pouches" IS NOT NULL),
-s3 AS (SELECT quantile_cont(CAST("pouch_weight" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("pouch_weight" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("pouch_weight" AS DOUBLE), 0.75) AS q3, AVG(CAST("pouch_weight" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("pouch_weight" AS DOUBLE)) AS sd FROM fit WHERE "pouch_weight" IS NOT NULL),
-m3 AS (SELECT quantile_cont(abs(CAST(fit."pouch_weight" AS DOUBLE) - s3.med), 0.5) AS mad FROM fit, s3 WHERE fit."pouch_weight" IS NOT NULL),
-s4 AS (SELECT quantile_cont(CAST("min_glaze" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("min_glaze" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("min_glaze" AS DOUBLE), 0.75) AS q3, AVG(CAST("min_glaze" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("min_glaze" AS DOUBLE)) AS sd FROM fit WHERE "min_glaze" IS NOT NULL),
-m4 AS (SELECT quantile_cont(abs(CAST(fit."min_glaze" AS DOUBLE) - s4.med), 0.5) AS mad FROM fit, s4 WHERE fit."min_glaze" IS NOT NULL),
-s5 AS (SELECT quantile_cont(CAST("max_glaze" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("max_glaze" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("max_glaze" AS DOUBLE), 0.75) AS q3, AVG(CAST("max_glaze" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("max_glaze" AS DOUBLE)) AS sd FROM fit WHERE "max_glaze" IS NOT NULL),
-m5 AS (SELECT quantile_cont(abs(CAST(fit."max_glaze" AS DOUBLE) - s5.med), 0.5) AS mad FROM fit, s5 WHERE fit."max_glaze" IS NOT NULL)
-SELECT src."session_id",
-       src."unit_id",
-       src."net_weight",
-       CASE WHEN (s0.q1 - 1.5 * (s0.q3 - s0.q1)) IS NULL OR (s0.q1 - 1.5 * (s0.q3 - s0.q1)) < 0 THEN 0.0 ELSE (s0.q1 - 1.5 * (s0.q3 - s0.q1)) END AS net_weight_iqr_lower_bound,
-       s0.q3 + 1.5 * (s0.q3 - s0.q1) AS net_weight_iqr_upper_bound,
-       COALESCE(CAST(src."net_weight" AS DOUBLE) < (CASE WHEN (s0.q1 - 1.5 * (s0.q3 - s0.q1)) IS NULL OR (s0.q1 - 1.5 * (s0.q3 - s0.q1)) < 0 THEN 0.0 ELSE (s0.q1 - 1.5 * (s0.q3 - s0.q1)) END) OR CAST(src."net_weight" AS DOUBLE) > (s0.q3 + 1.5 * (s0.q3 - s0.q1)), false) AS net_weight_iqr_anomaly,
-       CASE WHEN (s0.med - 3.5 * m0.mad) IS NULL OR (s0.med - 3.5 * m0.mad) < 0 THEN 0.0 ELSE (s0.med - 3.5 * m0.mad) END AS net_weight_mad_lower_bound,
-       s0.med + 3.5 * m0.mad AS net_weight_mad_upper_bound,
-       COALESCE(CAST(src."net_weight" AS DOUBLE) < (CASE WHEN (s0.med - 3.5 * m0.mad) IS NULL OR (s0.med - 3.5 * m0.mad) < 0 THEN 0.0 ELSE (s0.med - 3.5 * m0.mad) END) OR CAST(src."net_weight" AS DOUBLE) > (s0.med + 3.5 * m0.mad), false) AS net_weight_mad_anomaly,
-       src."min_weight",
-       CASE WHEN (s1.q1 - 1.5 * (s1.q3 - s1.q1)) IS NULL OR (s1.q1 - 1.5 * (s1.q3 - s1.q1)) < 0 THEN 0.0 ELSE (s1.q1 - 1.5 * (s1.q3 - s1.q1)) END AS min_weight_iqr_lower_bound,
-       s1.q3 + 1.5 * (s1.q3 - s1.q1) AS min_weight_iqr_upper_bound,
-       COALESCE(CAST(src."min_weight" AS DOUBLE) < (CASE WHEN (s1.q1 - 1.5 * (s1.q3 - s1.q1)) IS NULL OR (s1.q1 - 1.5 * (s1.q3 - s1.q1)) < 0 THEN 0.0 ELSE (s1.q1 - 1.5 * (s1.q3 - s1.q1)) END) OR CAST(src."min_weight" AS DOUBLE) > (s1.q3 + 1.5 * (s1.q3 - s1.q1)), false) AS min_weight_iqr_anomaly,
-       CASE WHEN (s1.med - 3.5 * m1.mad) IS NULL OR (s1.med - 3.5 * m1.mad) < 0 THEN 0.0 ELSE (s1.med - 3.5 * m1.mad) END AS min_weight_mad_lower_bound,
-       s1.med + 3.5 * m1.mad AS min_weight_mad_upper_bound,
-       COALESCE(CAST(src."min_weight" AS DOUBLE) < (CASE WHEN (s1.med - 3.5 * m1.mad) IS NULL OR (s1.med - 3.5 * m1.mad) < 0 THEN 0.0 ELSE (s1.med - 3.5 * m1.mad) END) OR CAST(src."min_weight" AS DOUBLE) > (s1.med + 3.5 * m1.mad), false) AS min_weight_mad_anomaly,
-       src."no_of_pouches",
-       CASE WHEN (s2.q1 - 1.5 * (s2.q3 - s2.q1)) IS NULL OR (s2.q1 - 1.5 * (s2.q3 - s2.q1)) < 0 THEN 0.0 ELSE (s2.q1 - 1.5 * (s2.q3 - s2.q1)) END AS no_of_pouches_iqr_lower_bound,
-       s2.q3 + 1.5 * (s2.q3 - s2.q1) AS no_of_pouches_iqr_upper_bound,
-       COALESCE(CAST(src."no_of_pouches" AS DOUBLE) < (CASE WHEN (s2.q1 - 1.5 * (s2.q3 - s2.q1)) IS NULL OR (s2.q1 - 1.5 * (s2.q3 - s2.q1)) < 0 THEN 0.0 ELSE (s2.q1 - 1.5 * (s2.q3 - s2.q1)) END) OR CAST(src."no_of_pouches" AS DOUBLE) > (s2.q3 + 1.5 * (s2.q3 - s2.q1)), false) AS no_of_pouches_iqr_anomaly,
-       CASE WHEN (s2.med - 3.5 * m2.mad) IS NULL OR (s2.med - 3.5 * m2.mad) < 0 THEN 0.0 ELSE (s2.med - 3.5 * m2.mad) END AS no_of_pouches_mad_lower_bound,
-       s2.med + 3.5 * m2.mad AS no_of_pouches_mad_upper_bound,
-       COALESCE(CAST(src."no_of_pouches" AS DOUBLE) < (CASE WHEN (s2.med - 3.5 * m2.mad) IS NULL OR (s2.med - 3.5 * m2.mad) < 0 THEN 0.0 ELSE (s2.med - 3.5 * m2.mad) END) OR CAST(src."no_of_pouches" AS DOUBLE) > (s2.med + 3.5 * m2.mad), false) AS no_of_pouches_mad_anomaly,
-       src."pouch_weight",
-       CASE WHEN (s3.q1 - 1.5 * (s3.q3 - s3.q1)) IS NULL OR (s3.q1 - 1.5 * (s3.q3 - s3.q1)) < 0 THEN 0.0 ELSE (s3.q1 - 1.5 * (s3.q3 - s3.q1)) END AS pouch_weight_iqr_lower_bound,
-       s3.q3 + 1.5 * (s3.q3 - s3.q1) AS pouch_weight_iqr_upper_bound,
-       COALESCE(CAST(src."pouch_weight" AS DOUBLE) < (CASE WHEN (s3.q1 - 1.5 * (s3.q3 - s3.q1)) IS NULL OR (s3.q1 - 1.5 * (s3.q3 - s3.q1)) < 0 THEN 0.0 ELSE (s3.q1 - 1.5 * (s3.q3 - s3.q1)) END) OR CAST(src."pouch_weight" AS DOUBLE) > (s3.q3 + 1.5 * (s3.q3 - s3.q1)), false) AS pouch_weight_iqr_anomaly,
-       CASE WHEN (s3.med - 3.5 * m3.mad) IS NULL OR (s3.med - 3.5 * m3.mad) < 0 THEN 0.0 ELSE (s3.med - 3.5 * m3.mad) END AS pouch_weight_mad_lower_bound,
-       s3.med + 3.5 * m3.mad AS pouch_weight_mad_upper_bound,
-       COALESCE(CAST(src."pouch_weight" AS DOUBLE) < (CASE WHEN (s3.med - 3.5 * m3.mad) IS NULL OR (s3.med - 3.5 * m3.mad) < 0 THEN 0.0 ELSE (s3.med - 3.5 * m3.mad) END) OR CAST(src."pouch_weight" AS DOUBLE) > (s3.med + 3.5 * m3.mad), false) AS pouch_weight_mad_anomaly,
-       src."min_glaze",
-       CASE WHEN (s4.q1 - 1.5 * (s4.q3 - s4.q1)) IS NULL OR (s4.q1 - 1.5 * (s4.q3 - s4.q1)) < 0 THEN 0.0 ELSE (s4.q1 - 1.5 * (s4.q3 - s4.q1)) END AS min_glaze_iqr_lower_bound,
-       s4.q3 + 1.5 * (s4.q3 - s4.q1) AS min_glaze_iqr_upper_bound,
-       COALESCE(CAST(src."min_glaze" AS DOUBLE) < (CASE WHEN (s4.q1 - 1.5 * (s4.q3 - s4.q1)) IS NULL OR (s4.q1 - 1.5 * (s4.q3 - s4.q1)) < 0 THEN 0.0 ELSE (s4.q1 - 1.5 * (s4.q3 - s4.q1)) END) OR CAST(src."min_glaze" AS DOUBLE) > (s4.q3 + 1.5 * (s4.q3 - s4.q1)), false) AS min_glaze_iqr_anomaly,
-       CASE WHEN (s4.med - 3.5 * m4.mad) IS NULL OR (s4.med - 3.5 * m4.mad) < 0 THEN 0.0 ELSE (s4.med - 3.5 * m4.mad) END AS min_glaze_mad_lower_bound,
-       s4.med + 3.5 * m4.mad AS min_glaze_mad_upper_bound,
-       COALESCE(CAST(src."min_glaze" AS DOUBLE) < (CASE WHEN (s4.med - 3.5 * m4.mad) IS NULL OR (s4.med - 3.5 * m4.mad) < 0 THEN 0.0 ELSE (s4.med - 3.5 * m4.mad) END) OR CAST(src."min_glaze" AS DOUBLE) > (s4.med + 3.5 * m4.mad), false) AS min_glaze_mad_anomaly,
-       src."max_glaze",
-       CASE WHEN (s5.q1 - 1.5 * (s5.q3 - s5.q1)) IS NULL OR (s5.q1 - 1.5 * (s5.q3 - s5.q1)) < 0 THEN 0.0 ELSE (s5.q1 - 1.5 * (s5.q3 - s5.q1)) END AS max_glaze_iqr_lower_bound,
-       s5.q3 + 1.5 * (s5.q3 - s5.q1) AS max_glaze_iqr_upper_bound,
-       COALESCE(CAST(src."max_glaze" AS DOUBLE) < (CASE WHEN (s5.q1 - 1.5 * (s5.q3 - s5.q1)) IS NULL OR (s5.q1 - 1.5 * (s5.q3 - s5.q1)) < 0 THEN 0.0 ELSE (s5.q1 - 1.5 * (s5.q3 - s5.q1)) END) OR CAST(src."max_glaze" AS DOUBLE) > (s5.q3 + 1.5 * (s5.q3 - s5.q1)), false) AS max_glaze_iqr_anomaly,
-       CASE WHEN (s5.med - 3.5 * m5.mad) IS NULL OR (s5.med - 3.5 * m5.mad) < 0 THEN 0.0 ELSE (s5.med - 3.5 * m5.mad) END AS max_glaze_mad_lower_bound,
-       s5.med + 3.5 * m5.mad AS max_glaze_mad_upper_bound,
-       COALESCE(CAST(src."max_glaze" AS DOUBLE) < (CASE WHEN (s5.med - 3.5 * m5.mad) IS NULL OR (s5.med - 3.5 * m5.mad) < 0 THEN 0.0 ELSE (s5.med - 3.5 * m5.mad) END) OR CAST(src."max_glaze" AS DOUBLE) > (s5.med + 3.5 * m5.mad), false) AS max_glaze_mad_anomaly
-FROM src, s0, m0, s1, m1, s2, m2, s3, m3, s4, m4, s5, m5
-) x
-UNION ALL
-SELECT 'pp_packing' AS dataset, 'max_glaze' AS feature, 'iqr' AS strategy, COUNT(*) AS scored_rows, COUNT("max_glaze") AS present_rows, COUNT(*) FILTER (WHERE max_glaze_iqr_anomaly) AS flagged_rows, COUNT(*) FILTER (WHERE max_glaze_iqr_anomaly) / NULLIF(COUNT("max_glaze"), 0) AS flagged_share FROM (WITH src AS (SELECT * FROM pp_packing),
-fit AS (SELECT * FROM src WHERE created_at > TIMESTAMP '2025-06-01 00:00:00'),
-s0 AS (SELECT quantile_cont(CAST("net_weight" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("net_weight" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("net_weight" AS DOUBLE), 0.75) AS q3, AVG(CAST("net_weight" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("net_weight" AS DOUBLE)) AS sd FROM fit WHERE "net_weight" IS NOT NULL),
-m0 AS (SELECT quantile_cont(abs(CAST(fit."net_weight" AS DOUBLE) - s0.med), 0.5) AS mad FROM fit, s0 WHERE fit."net_weight" IS NOT NULL),
-s1 AS (SELECT quantile_cont(CAST("min_weight" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("min_weight" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("min_weight" AS DOUBLE), 0.75) AS q3, AVG(CAST("min_weight" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("min_weight" AS DOUBLE)) AS sd FROM fit WHERE "min_weight" IS NOT NULL),
-m1 AS (SELECT quantile_cont(abs(CAST(fit."min_weight" AS DOUBLE) - s1.med), 0.5) AS mad FROM fit, s1 WHERE fit."min_weight" IS NOT NULL),
-s2 AS (SELECT quantile_cont(CAST("no_of_pouches" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("no_of_pouches" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("no_of_pouches" AS DOUBLE), 0.75) AS q3, AVG(CAST("no_of_pouches" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("no_of_pouches" AS DOUBLE)) AS sd FROM fit WHERE "no_of_pouches" IS NOT NULL),
-m2 AS (SELECT quantile_cont(abs(CAST(fit."no_of_pouches" AS DOUBLE) - s2.med), 0.5) AS mad FROM fit, s2 WHERE fit."no_of_pouches" IS NOT NULL),
-s3 AS (SELECT quantile_cont(CAST("pouch_weight" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("pouch_weight" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("pouch_weight" AS DOUBLE), 0.75) AS q3, AVG(CAST("pouch_weight" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("pouch_weight" AS DOUBLE)) AS sd FROM fit WHERE "pouch_weight" IS NOT NULL),
-m3 AS (SELECT quantile_cont(abs(CAST(fit."pouch_weight" AS DOUBLE) - s3.med), 0.5) AS mad FROM fit, s3 WHERE fit."pouch_weight" IS NOT NULL),
-s4 AS (SELECT quantile_cont(CAST("min_glaze" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("min_glaze" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("min_glaze" AS DOUBLE), 0.75) AS q3, AVG(CAST("min_glaze" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("min_glaze" AS DOUBLE)) AS sd FROM fit WHERE "min_glaze" IS NOT NULL),
-m4 AS (SELECT quantile_cont(abs(CAST(fit."min_glaze" AS DOUBLE) - s4.med), 0.5) AS mad FROM fit, s4 WHERE fit."min_glaze" IS NOT NULL),
-s5 AS (SELECT quantile_cont(CAST("max_glaze" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("max_glaze" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("max_glaze" AS DOUBLE), 0.75) AS q3, AVG(CAST("max_glaze" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("max_glaze" AS DOUBLE)) AS sd FROM fit WHERE "max_glaze" IS NOT NULL),
-m5 AS (SELECT quantile_cont(abs(CAST(fit."max_glaze" AS DOUBLE) - s5.med), 0.5) AS mad FROM fit, s5 WHERE fit."max_glaze" IS NOT NULL)
-SELECT src."session_id",
-       src."unit_id",
-       src."net_weight",
-       CASE WHEN (s0.q1 - 1.5 * (s0.q3 - s0.q1)) IS NULL OR (s0.q1 - 1.5 * (s0.q3 - s0.q1)) < 0 THEN 0.0 ELSE (s0.q1 - 1.5 * (s0.q3 - s0.q1)) END AS net_weight_iqr_lower_bound,
-       s0.q3 + 1.5 * (s0.q3 - s0.q1) AS net_weight_iqr_upper_bound,
-       COALESCE(CAST(src."net_weight" AS DOUBLE) < (CASE WHEN (s0.q1 - 1.5 * (s0.q3 - s0.q1)) IS NULL OR (s0.q1 - 1.5 * (s0.q3 - s0.q1)) < 0 THEN 0.0 ELSE (s0.q1 - 1.5 * (s0.q3 - s0.q1)) END) OR CAST(src."net_weight" AS DOUBLE) > (s0.q3 + 1.5 * (s0.q3 - s0.q1)), false) AS net_weight_iqr_anomaly,
-       CASE WHEN (s0.med - 3.5 * m0.mad) IS NULL OR (s0.med - 3.5 * m0.mad) < 0 THEN 0.0 ELSE (s0.med - 3.5 * m0.mad) END AS net_weight_mad_lower_bound,
-       s0.med + 3.5 * m0.mad AS net_weight_mad_upper_bound,
-       COALESCE(CAST(src."net_weight" AS DOUBLE) < (CASE WHEN (s0.med - 3.5 * m0.mad) IS NULL OR (s0.med - 3.5 * m0.mad) < 0 THEN 0.0 ELSE (s0.med - 3.5 * m0.mad) END) OR CAST(src."net_weight" AS DOUBLE) > (s0.med + 3.5 * m0.mad), false) AS net_weight_mad_anomaly,
-       src."min_weight",
-       CASE WHEN (s1.q1 - 1.5 * (s1.q3 - s1.q1)) IS NULL OR (s1.q1 - 1.5 * (s1.q3 - s1.q1)) < 0 THEN 0.0 ELSE (s1.q1 - 1.5 * (s1.q3 - s1.q1)) END AS min_weight_iqr_lower_bound,
-       s1.q3 + 1.5 * (s1.q3 - s1.q1) AS min_weight_iqr_upper_bound,
-       COALESCE(CAST(src."min_weight" AS DOUBLE) < (CASE WHEN (s1.q1 - 1.5 * (s1.q3 - s1.q1)) IS NULL OR (s1.q1 - 1.5 * (s1.q3 - s1.q1)) < 0 THEN 0.0 ELSE (s1.q1 - 1.5 * (s1.q3 - s1.q1)) END) OR CAST(src."min_weight" AS DOUBLE) > (s1.q3 + 1.5 * (s1.q3 - s1.q1)), false) AS min_weight_iqr_anomaly,
-       CASE WHEN (s1.med - 3.5 * m1.mad) IS NULL OR (s1.med - 3.5 * m1.mad) < 0 THEN 0.0 ELSE (s1.med - 3.5 * m1.mad) END AS min_weight_mad_lower_bound,
-       s1.med + 3.5 * m1.mad AS min_weight_mad_upper_bound,
-       COALESCE(CAST(src."min_weight" AS DOUBLE) < (CASE WHEN (s1.med - 3.5 * m1.mad) IS NULL OR (s1.med - 3.5 * m1.mad) < 0 THEN 0.0 ELSE (s1.med - 3.5 * m1.mad) END) OR CAST(src."min_weight" AS DOUBLE) > (s1.med + 3.5 * m1.mad), false) AS min_weight_mad_anomaly,
-       src."no_of_pouches",
-       CASE WHEN (s2.q1 - 1.5 * (s2.q3 - s2.q1)) IS NULL OR (s2.q1 - 1.5 * (s2.q3 - s2.q1)) < 0 THEN 0.0 ELSE (s2.q1 - 1.5 * (s2.q3 - s2.q1)) END AS no_of_pouches_iqr_lower_bound,
-       s2.q3 + 1.5 * (s2.q3 - s2.q1) AS no_of_pouches_iqr_upper_bound,
-       COALESCE(CAST(src."no_of_pouches" AS DOUBLE) < (CASE WHEN (s2.q1 - 1.5 * (s2.q3 - s2.q1)) IS NULL OR (s2.q1 - 1.5 * (s2.q3 - s2.q1)) < 0 THEN 0.0 ELSE (s2.q1 - 1.5 * (s2.q3 - s2.q1)) END) OR CAST(src."no_of_pouches" AS DOUBLE) > (s2.q3 + 1.5 * (s2.q3 - s2.q1)), false) AS no_of_pouches_iqr_anomaly,
-       CASE WHEN (s2.med - 3.5 * m2.mad) IS NULL OR (s2.med - 3.5 * m2.mad) < 0 THEN 0.0 ELSE (s2.med - 3.5 * m2.mad) END AS no_of_pouches_mad_lower_bound,
-       s2.med + 3.5 * m2.mad AS no_of_pouches_mad_upper_bound,
-       COALESCE(CAST(src."no_of_pouches" AS DOUBLE) < (CASE WHEN (s2.med - 3.5 * m2.mad) IS NULL OR (s2.med - 3.5 * m2.mad) < 0 THEN 0.0 ELSE (s2.med - 3.5 * m2.mad) END) OR CAST(src."no_of_pouches" AS DOUBLE) > (s2.med + 3.5 * m2.mad), false) AS no_of_pouches_mad_anomaly,
-       src."pouch_weight",
-       CASE WHEN (s3.q1 - 1.5 * (s3.q3 - s3.q1)) IS NULL OR (s3.q1 - 1.5 * (s3.q3 - s3.q1)) < 0 THEN 0.0 ELSE (s3.q1 - 1.5 * (s3.q3 - s3.q1)) END AS pouch_weight_iqr_lower_bound,
-       s3.q3 + 1.5 * (s3.q3 - s3.q1) AS pouch_weight_iqr_upper_bound,
-       COALESCE(CAST(src."pouch_weight" AS DOUBLE) < (CASE WHEN (s3.q1 - 1.5 * (s3.q3 - s3.q1)) IS NULL OR (s3.q1 - 1.5 * (s3.q3 - s3.q1)) < 0 THEN 0.0 ELSE (s3.q1 - 1.5 * (s3.q3 - s3.q1)) END) OR CAST(src."pouch_weight" AS DOUBLE) > (s3.q3 + 1.5 * (s3.q3 - s3.q1)), false) AS pouch_weight_iqr_anomaly,
-       CASE WHEN (s3.med - 3.5 * m3.mad) IS NULL OR (s3.med - 3.5 * m3.mad) < 0 THEN 0.0 ELSE (s3.med - 3.5 * m3.mad) END AS pouch_weight_mad_lower_bound,
-       s3.med + 3.5 * m3.mad AS pouch_weight_mad_upper_bound,
-       COALESCE(CAST(src."pouch_weight" AS DOUBLE) < (CASE WHEN (s3.med - 3.5 * m3.mad) IS NULL OR (s3.med - 3.5 * m3.mad) < 0 THEN 0.0 ELSE (s3.med - 3.5 * m3.mad) END) OR CAST(src."pouch_weight" AS DOUBLE) > (s3.med + 3.5 * m3.mad), false) AS pouch_weight_mad_anomaly,
-       src."min_glaze",
-       CASE WHEN (s4.q1 - 1.5 * (s4.q3 - s4.q1)) IS NULL OR (s4.q1 - 1.5 * (s4.q3 - s4.q1)) < 0 THEN 0.0 ELSE (s4.q1 - 1.5 * (s4.q3 - s4.q1)) END AS min_glaze_iqr_lower_bound,
-       s4.q3 + 1.5 * (s4.q3 - s4.q1) AS min_glaze_iqr_upper_bound,
-       COALESCE(CAST(src."min_glaze" AS DOUBLE) < (CASE WHEN (s4.q1 - 1.5 * (s4.q3 - s4.q1)) IS NULL OR (s4.q1 - 1.5 * (s4.q3 - s4.q1)) < 0 THEN 0.0 ELSE (s4.q1 - 1.5 * (s4.q3 - s4.q1)) END) OR CAST(src."min_glaze" AS DOUBLE) > (s4.q3 + 1.5 * (s4.q3 - s4.q1)), false) AS min_glaze_iqr_anomaly,
-       CASE WHEN (s4.med - 3.5 * m4.mad) IS NULL OR (s4.med - 3.5 * m4.mad) < 0 THEN 0.0 ELSE (s4.med - 3.5 * m4.mad) END AS min_glaze_mad_lower_bound,
-       s4.med + 3.5 * m4.mad AS min_glaze_mad_upper_bound,
-       COALESCE(CAST(src."min_glaze" AS DOUBLE) < (CASE WHEN (s4.med - 3.5 * m4.mad) IS NULL OR (s4.med - 3.5 * m4.mad) < 0 THEN 0.0 ELSE (s4.med - 3.5 * m4.mad) END) OR CAST(src."min_glaze" AS DOUBLE) > (s4.med + 3.5 * m4.mad), false) AS min_glaze_mad_anomaly,
-       src."max_glaze",
-       CASE WHEN (s5.q1 - 1.5 * (s5.q3 - s5.q1)) IS NULL OR (s5.q1 - 1.5 * (s5.q3 - s5.q1)) < 0 THEN 0.0 ELSE (s5.q1 - 1.5 * (s5.q3 - s5.q1)) END AS max_glaze_iqr_lower_bound,
-       s5.q3 + 1.5 * (s5.q3 - s5.q1) AS max_glaze_iqr_upper_bound,
-       COALESCE(CAST(src."max_glaze" AS DOUBLE) < (CASE WHEN (s5.q1 - 1.5 * (s5.q3 - s5.q1)) IS NULL OR (s5.q1 - 1.5 * (s5.q3 - s5.q1)) < 0 THEN 0.0 ELSE (s5.q1 - 1.5 * (s5.q3 - s5.q1)) END) OR CAST(src."max_glaze" AS DOUBLE) > (s5.q3 + 1.5 * (s5.q3 - s5.q1)), false) AS max_glaze_iqr_anomaly,
-       CASE WHEN (s5.med - 3.5 * m5.mad) IS NULL OR (s5.med - 3.5 * m5.mad) < 0 THEN 0.0 ELSE (s5.med - 3.5 * m5.mad) END AS max_glaze_mad_lower_bound,
-       s5.med + 3.5 * m5.mad AS max_glaze_mad_upper_bound,
-       COALESCE(CAST(src."max_glaze" AS DOUBLE) < (CASE WHEN (s5.med - 3.5 * m5.mad) IS NULL OR (s5.med - 3.5 * m5.mad) < 0 THEN 0.0 ELSE (s5.med - 3.5 * m5.mad) END) OR CAST(src."max_glaze" AS DOUBLE) > (s5.med + 3.5 * m5.mad), false) AS max_glaze_mad_anomaly
-FROM src, s0, m0, s1, m1, s2, m2, s3, m3, s4, m4, s5, m5
-) x
-UNION ALL
-SELECT 'pp_packing' AS dataset, 'max_glaze' AS feature, 'mad' AS strategy, COUNT(*) AS scored_rows, COUNT("max_glaze") AS present_rows, COUNT(*) FILTER (WHERE max_glaze_mad_anomaly) AS flagged_rows, COUNT(*) FILTER (WHERE max_glaze_mad_anomaly) / NULLIF(COUNT("max_glaze"), 0) AS flagged_share FROM (WITH src AS (SELECT * FROM pp_packing),
-fit AS (SELECT * FROM src WHERE created_at > TIMESTAMP '2025-06-01 00:00:00'),
-s0 AS (SELECT quantile_cont(CAST("net_weight" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("net_weight" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("net_weight" AS DOUBLE), 0.75) AS q3, AVG(CAST("net_weight" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("net_weight" AS DOUBLE)) AS sd FROM fit WHERE "net_weight" IS NOT NULL),
-m0 AS (SELECT quantile_cont(abs(CAST(fit."net_weight" AS DOUBLE) - s0.med), 0.5) AS mad FROM fit, s0 WHERE fit."net_weight" IS NOT NULL),
-s1 AS (SELECT quantile_cont(CAST("min_weight" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("min_weight" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("min_weight" AS DOUBLE), 0.75) AS q3, AVG(CAST("min_weight" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("min_weight" AS DOUBLE)) AS sd FROM fit WHERE "min_weight" IS NOT NULL),
-m1 AS (SELECT quantile_cont(abs(CAST(fit."min_weight" AS DOUBLE) - s1.med), 0.5) AS mad FROM fit, s1 WHERE fit."min_weight" IS NOT NULL),
-s2 AS (SELECT quantile_cont(CAST("no_of_pouches" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("no_of_pouches" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("no_of_pouches" AS DOUBLE), 0.75) AS q3, AVG(CAST("no_of_pouches" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("no_of_pouches" AS DOUBLE)) AS sd FROM fit WHERE "no_of_pouches" IS NOT NULL),
-m2 AS (SELECT quantile_cont(abs(CAST(fit."no_of_pouches" AS DOUBLE) - s2.med), 0.5) AS mad FROM fit, s2 WHERE fit."no_of_pouches" IS NOT NULL),
-s3 AS (SELECT quantile_cont(CAST("pouch_weight" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("pouch_weight" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("pouch_weight" AS DOUBLE), 0.75) AS q3, AVG(CAST("pouch_weight" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("pouch_weight" AS DOUBLE)) AS sd FROM fit WHERE "pouch_weight" IS NOT NULL),
-m3 AS (SELECT quantile_cont(abs(CAST(fit."pouch_weight" AS DOUBLE) - s3.med), 0.5) AS mad FROM fit, s3 WHERE fit."pouch_weight" IS NOT NULL),
-s4 AS (SELECT quantile_cont(CAST("min_glaze" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("min_glaze" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("min_glaze" AS DOUBLE), 0.75) AS q3, AVG(CAST("min_glaze" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("min_glaze" AS DOUBLE)) AS sd FROM fit WHERE "min_glaze" IS NOT NULL),
-m4 AS (SELECT quantile_cont(abs(CAST(fit."min_glaze" AS DOUBLE) - s4.med), 0.5) AS mad FROM fit, s4 WHERE fit."min_glaze" IS NOT NULL),
-s5 AS (SELECT quantile_cont(CAST("max_glaze" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("max_glaze" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("max_glaze" AS DOUBLE), 0.75) AS q3, AVG(CAST("max_glaze" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("max_glaze" AS DOUBLE)) AS sd FROM fit WHERE "max_glaze" IS NOT NULL),
-m5 AS (SELECT quantile_cont(abs(CAST(fit."max_glaze" AS DOUBLE) - s5.med), 0.5) AS mad FROM fit, s5 WHERE fit."max_glaze" IS NOT NULL)
-SELECT src."session_id",
-       src."unit_id",
-       src."net_weight",
-       CASE WHEN (s0.q1 - 1.5 * (s0.q3 - s0.q1)) IS NULL OR (s0.q1 - 1.5 * (s0.q3 - s0.q1)) < 0 THEN 0.0 ELSE (s0.q1 - 1.5 * (s0.q3 - s0.q1)) END AS net_weight_iqr_lower_bound,
-       s0.q3 + 1.5 * (s0.q3 - s0.q1) AS net_weight_iqr_upper_bound,
-       COALESCE(CAST(src."net_weight" AS DOUBLE) < (CASE WHEN (s0.q1 - 1.5 * (s0.q3 - s0.q1)) IS NULL OR (s0.q1 - 1.5 * (s0.q3 - s0.q1)) < 0 THEN 0.0 ELSE (s0.q1 - 1.5 * (s0.q3 - s0.q1)) END) OR CAST(src."net_weight" AS DOUBLE) > (s0.q3 + 1.5 * (s0.q3 - s0.q1)), false) AS net_weight_iqr_anomaly,
-       CASE WHEN (s0.med - 3.5 * m0.mad) IS NULL OR (s0.med - 3.5 * m0.mad) < 0 THEN 0.0 ELSE (s0.med - 3.5 * m0.mad) END AS net_weight_mad_lower_bound,
-       s0.med + 3.5 * m0.mad AS net_weight_mad_upper_bound,
-       COALESCE(CAST(src."net_weight" AS DOUBLE) < (CASE WHEN (s0.med - 3.5 * m0.mad) IS NULL OR (s0.med - 3.5 * m0.mad) < 0 THEN 0.0 ELSE (s0.med - 3.5 * m0.mad) END) OR CAST(src."net_weight" AS DOUBLE) > (s0.med + 3.5 * m0.mad), false) AS net_weight_mad_anomaly,
-       src."min_weight",
-       CASE WHEN (s1.q1 - 1.5 * (s1.q3 - s1.q1)) IS NULL OR (s1.q1 - 1.5 * (s1.q3 - s1.q1)) < 0 THEN 0.0 ELSE (s1.q1 - 1.5 * (s1.q3 - s1.q1)) END AS min_weight_iqr_lower_bound,
-       s1.q3 + 1.5 * (s1.q3 - s1.q1) AS min_weight_iqr_upper_bound,
-       COALESCE(CAST(src."min_weight" AS DOUBLE) < (CASE WHEN (s1.q1 - 1.5 * (s1.q3 - s1.q1)) IS NULL OR (s1.q1 - 1.5 * (s1.q3 - s1.q1)) < 0 THEN 0.0 ELSE (s1.q1 - 1.5 * (s1.q3 - s1.q1)) END) OR CAST(src."min_weight" AS DOUBLE) > (s1.q3 + 1.5 * (s1.q3 - s1.q1)), false) AS min_weight_iqr_anomaly,
-       CASE WHEN (s1.med - 3.5 * m1.mad) IS NULL OR (s1.med - 3.5 * m1.mad) < 0 THEN 0.0 ELSE (s1.med - 3.5 * m1.mad) END AS min_weight_mad_lower_bound,
-       s1.med + 3.5 * m1.mad AS min_weight_mad_upper_bound,
-       COALESCE(CAST(src."min_weight" AS DOUBLE) < (CASE WHEN (s1.med - 3.5 * m1.mad) IS NULL OR (s1.med - 3.5 * m1.mad) < 0 THEN 0.0 ELSE (s1.med - 3.5 * m1.mad) END) OR CAST(src."min_weight" AS DOUBLE) > (s1.med + 3.5 * m1.mad), false) AS min_weight_mad_anomaly,
-       src."no_of_pouches",
-       CASE WHEN (s2.q1 - 1.5 * (s2.q3 - s2.q1)) IS NULL OR (s2.q1 - 1.5 * (s2.q3 - s2.q1)) < 0 THEN 0.0 ELSE (s2.q1 - 1.5 * (s2.q3 - s2.q1)) END AS no_of_pouches_iqr_lower_bound,
-       s2.q3 + 1.5 * (s2.q3 - s2.q1) AS no_of_pouches_iqr_upper_bound,
-       COALESCE(CAST(src."no_of_pouches" AS DOUBLE) < (CASE WHEN (s2.q1 - 1.5 * (s2.q3 - s2.q1)) IS NULL OR (s2.q1 - 1.5 * (s2.q3 - s2.q1)) < 0 THEN 0.0 ELSE (s2.q1 - 1.5 * (s2.q3 - s2.q1)) END) OR CAST(src."no_of_pouches" AS DOUBLE) > (s2.q3 + 1.5 * (s2.q3 - s2.q1)), false) AS no_of_pouches_iqr_anomaly,
-       CASE WHEN (s2.med - 3.5 * m2.mad) IS NULL OR (s2.med - 3.5 * m2.mad) < 0 THEN 0.0 ELSE (s2.med - 3.5 * m2.mad) END AS no_of_pouches_mad_lower_bound,
-       s2.med + 3.5 * m2.mad AS no_of_pouches_mad_upper_bound,
-       COALESCE(CAST(src."no_of_pouches" AS DOUBLE) < (CASE WHEN (s2.med - 3.5 * m2.mad) IS NULL OR (s2.med - 3.5 * m2.mad) < 0 THEN 0.0 ELSE (s2.med - 3.5 * m2.mad) END) OR CAST(src."no_of_pouches" AS DOUBLE) > (s2.med + 3.5 * m2.mad), false) AS no_of_pouches_mad_anomaly,
-       src."pouch_weight",
-       CASE WHEN (s3.q1 - 1.5 * (s3.q3 - s3.q1)) IS NULL OR (s3.q1 - 1.5 * (s3.q3 - s3.q1)) < 0 THEN 0.0 ELSE (s3.q1 - 1.5 * (s3.q3 - s3.q1)) END AS pouch_weight_iqr_lower_bound,
-       s3.q3 + 1.5 * (s3.q3 - s3.q1) AS pouch_weight_iqr_upper_bound,
-       COALESCE(CAST(src."pouch_weight" AS DOUBLE) < (CASE WHEN (s3.q1 - 1.5 * (s3.q3 - s3.q1)) IS NULL OR (s3.q1 - 1.5 * (s3.q3 - s3.q1)) < 0 THEN 0.0 ELSE (s3.q1 - 1.5 * (s3.q3 - s3.q1)) END) OR CAST(src."pouch_weight" AS DOUBLE) > (s3.q3 + 1.5 * (s3.q3 - s3.q1)), false) AS pouch_weight_iqr_anomaly,
-       CASE WHEN (s3.med - 3.5 * m3.mad) IS NULL OR (s3.med - 3.5 * m3.mad) < 0 THEN 0.0 ELSE (s3.med - 3.5 * m3.mad) END AS pouch_weight_mad_lower_bound,
-       s3.med + 3.5 * m3.mad AS pouch_weight_mad_upper_bound,
-       COALESCE(CAST(src."pouch_weight" AS DOUBLE) < (CASE WHEN (s3.med - 3.5 * m3.mad) IS NULL OR (s3.med - 3.5 * m3.mad) < 0 THEN 0.0 ELSE (s3.med - 3.5 * m3.mad) END) OR CAST(src."pouch_weight" AS DOUBLE) > (s3.med + 3.5 * m3.mad), false) AS pouch_weight_mad_anomaly,
-       src."min_glaze",
-       CASE WHEN (s4.q1 - 1.5 * (s4.q3 - s4.q1)) IS NULL OR (s4.q1 - 1.5 * (s4.q3 - s4.q1)) < 0 THEN 0.0 ELSE (s4.q1 - 1.5 * (s4.q3 - s4.q1)) END AS min_glaze_iqr_lower_bound,
-       s4.q3 + 1.5 * (s4.q3 - s4.q1) AS min_glaze_iqr_upper_bound,
-       COALESCE(CAST(src."min_glaze" AS DOUBLE) < (CASE WHEN (s4.q1 - 1.5 * (s4.q3 - s4.q1)) IS NULL OR (s4.q1 - 1.5 * (s4.q3 - s4.q1)) < 0 THEN 0.0 ELSE (s4.q1 - 1.5 * (s4.q3 - s4.q1)) END) OR CAST(src."min_glaze" AS DOUBLE) > (s4.q3 + 1.5 * (s4.q3 - s4.q1)), false) AS min_glaze_iqr_anomaly,
-       CASE WHEN (s4.med - 3.5 * m4.mad) IS NULL OR (s4.med - 3.5 * m4.mad) < 0 THEN 0.0 ELSE (s4.med - 3.5 * m4.mad) END AS min_glaze_mad_lower_bound,
-       s4.med + 3.5 * m4.mad AS min_glaze_mad_upper_bound,
-       COALESCE(CAST(src."min_glaze" AS DOUBLE) < (CASE WHEN (s4.med - 3.5 * m4.mad) IS NULL OR (s4.med - 3.5 * m4.mad) < 0 THEN 0.0 ELSE (s4.med - 3.5 * m4.mad) END) OR CAST(src."min_glaze" AS DOUBLE) > (s4.med + 3.5 * m4.mad), false) AS min_glaze_mad_anomaly,
-       src."max_glaze",
-       CASE WHEN (s5.q1 - 1.5 * (s5.q3 - s5.q1)) IS NULL OR (s5.q1 - 1.5 * (s5.q3 - s5.q1)) < 0 THEN 0.0 ELSE (s5.q1 - 1.5 * (s5.q3 - s5.q1)) END AS max_glaze_iqr_lower_bound,
-       s5.q3 + 1.5 * (s5.q3 - s5.q1) AS max_glaze_iqr_upper_bound,
-       COALESCE(CAST(src."max_glaze" AS DOUBLE) < (CASE WHEN (s5.q1 - 1.5 * (s5.q3 - s5.q1)) IS NULL OR (s5.q1 - 1.5 * (s5.q3 - s5.q1)) < 0 THEN 0.0 ELSE (s5.q1 - 1.5 * (s5.q3 - s5.q1)) END) OR CAST(src."max_glaze" AS DOUBLE) > (s5.q3 + 1.5 * (s5.q3 - s5.q1)), false) AS max_glaze_iqr_anomaly,
-       CASE WHEN (s5.med - 3.5 * m5.mad) IS NULL OR (s5.med - 3.5 * m5.mad) < 0 THEN 0.0 ELSE (s5.med - 3.5 * m5.mad) END AS max_glaze_mad_lower_bound,
-       s5.med + 3.5 * m5.mad AS max_glaze_mad_upper_bound,
-       COALESCE(CAST(src."max_glaze" AS DOUBLE) < (CASE WHEN (s5.med - 3.5 * m5.mad) IS NULL OR (s5.med - 3.5 * m5.mad) < 0 THEN 0.0 ELSE (s5.med - 3.5 * m5.mad) END) OR CAST(src."max_glaze" AS DOUBLE) > (s5.med + 3.5 * m5.mad), false) AS max_glaze_mad_anomaly
-FROM src, s0, m0, s1, m1, s2, m2, s3, m3, s4, m4, s5, m5
-) x
-UNION ALL
-SELECT 'pp_packing_master_readings' AS dataset, 'weight' AS feature, 'iqr' AS strategy, COUNT(*) AS scored_rows, COUNT("weight") AS present_rows, COUNT(*) FILTER (WHERE weight_iqr_anomaly) AS flagged_rows, COUNT(*) FILTER (WHERE weight_iqr_anomaly) / NULLIF(COUNT("weight"), 0) AS flagged_share FROM (WITH src AS (SELECT * FROM pp_packing_master_readings),
-fit AS (SELECT * FROM src WHERE created_at > TIMESTAMP '2025-06-01 00:00:00'),
-s0 AS (SELECT quantile_cont(CAST("weight" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("weight" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("weight" AS DOUBLE), 0.75) AS q3, AVG(CAST("weight" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("weight" AS DOUBLE)) AS sd FROM fit WHERE "weight" IS NOT NULL),
-m0 AS (SELECT quantile_cont(abs(CAST(fit."weight" AS DOUBLE) - s0.med), 0.5) AS mad FROM fit, s0 WHERE fit."weight" IS NOT NULL),
-s1 AS (SELECT quantile_cont(CAST("weight_limit" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("weight_limit" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("weight_limit" AS DOUBLE), 0.75) AS q3, AVG(CAST("weight_limit" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("weight_limit" AS DOUBLE)) AS sd FROM fit WHERE "weight_limit" IS NOT NULL),
-m1 AS (SELECT quantile_cont(abs(CAST(fit."weight_limit" AS DOUBLE) - s1.med), 0.5) AS mad FROM fit, s1 WHERE fit."weight_limit" IS NOT NULL)
-SELECT src."session_id",
-       src."unit_id",
-       src."sequence_number",
-       src."weight",
-       CASE WHEN (s0.q1 - 1.5 * (s0.q3 - s0.q1)) IS NULL OR (s0.q1 - 1.5 * (s0.q3 - s0.q1)) < 0 THEN 0.0 ELSE (s0.q1 - 1.5 * (s0.q3 - s0.q1)) END AS weight_iqr_lower_bound,
-       s0.q3 + 1.5 * (s0.q3 - s0.q1) AS weight_iqr_upper_bound,
-       COALESCE(CAST(src."weight" AS DOUBLE) < (CASE WHEN (s0.q1 - 1.5 * (s0.q3 - s0.q1)) IS NULL OR (s0.q1 - 1.5 * (s0.q3 - s0.q1)) < 0 THEN 0.0 ELSE (s0.q1 - 1.5 * (s0.q3 - s0.q1)) END) OR CAST(src."weight" AS DOUBLE) > (s0.q3 + 1.5 * (s0.q3 - s0.q1)), false) AS weight_iqr_anomaly,
-       CASE WHEN (s0.med - 3.5 * m0.mad) IS NULL OR (s0.med - 3.5 * m0.mad) < 0 THEN 0.0 ELSE (s0.med - 3.5 * m0.mad) END AS weight_mad_lower_bound,
-       s0.med + 3.5 * m0.mad AS weight_mad_upper_bound,
-       COALESCE(CAST(src."weight" AS DOUBLE) < (CASE WHEN (s0.med - 3.5 * m0.mad) IS NULL OR (s0.med - 3.5 * m0.mad) < 0 THEN 0.0 ELSE (s0.med - 3.5 * m0.mad) END) OR CAST(src."weight" AS DOUBLE) > (s0.med + 3.5 * m0.mad), false) AS weight_mad_anomaly,
-       src."weight_limit",
-       CASE WHEN (s1.q1 - 1.5 * (s1.q3 - s1.q1)) IS NULL OR (s1.q1 - 1.5 * (s1.q3 - s1.q1)) < 0 THEN 0.0 ELSE (s1.q1 - 1.5 * (s1.q3 - s1.q1)) END AS weight_limit_iqr_lower_bound,
-       s1.q3 + 1.5 * (s1.q3 - s1.q1) AS weight_limit_iqr_upper_bound,
-       COALESCE(CAST(src."weight_limit" AS DOUBLE) < (CASE WHEN (s1.q1 - 1.5 * (s1.q3 - s1.q1)) IS NULL OR (s1.q1 - 1.5 * (s1.q3 - s1.q1)) < 0 THEN 0.0 ELSE (s1.q1 - 1.5 * (s1.q3 - s1.q1)) END) OR CAST(src."weight_limit" AS DOUBLE) > (s1.q3 + 1.5 * (s1.q3 - s1.q1)), false) AS weight_limit_iqr_anomaly,
-       CASE WHEN (s1.med - 3.5 * m1.mad) IS NULL OR (s1.med - 3.5 * m1.mad) < 0 THEN 0.0 ELSE (s1.med - 3.5 * m1.mad) END AS weight_limit_mad_lower_bound,
-       s1.med + 3.5 * m1.mad AS weight_limit_mad_upper_bound,
-       COALESCE(CAST(src."weight_limit" AS DOUBLE) < (CASE WHEN (s1.med - 3.5 * m1.mad) IS NULL OR (s1.med - 3.5 * m1.mad) < 0 THEN 0.0 ELSE (s1.med - 3.5 * m1.mad) END) OR CAST(src."weight_limit" AS DOUBLE) > (s1.med + 3.5 * m1.mad), false) AS weight_limit_mad_anomaly
-FROM src, s0, m0, s1, m1
-) x
-UNION ALL
-SELECT 'pp_packing_master_readings' AS dataset, 'weight' AS feature, 'mad' AS strategy, COUNT(*) AS scored_rows, COUNT("weight") AS present_rows, COUNT(*) FILTER (WHERE weight_mad_anomaly) AS flagged_rows, COUNT(*) FILTER (WHERE weight_mad_anomaly) / NULLIF(COUNT("weight"), 0) AS flagged_share FROM (WITH src AS (SELECT * FROM pp_packing_master_readings),
-fit AS (SELECT * FROM src WHERE created_at > TIMESTAMP '2025-06-01 00:00:00'),
-s0 AS (SELECT quantile_cont(CAST("weight" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("weight" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("weight" AS DOUBLE), 0.75) AS q3, AVG(CAST("weight" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("weight" AS DOUBLE)) AS sd FROM fit WHERE "weight" IS NOT NULL),
-m0 AS (SELECT quantile_cont(abs(CAST(fit."weight" AS DOUBLE) - s0.med), 0.5) AS mad FROM fit, s0 WHERE fit."weight" IS NOT NULL),
-s1 AS (SELECT quantile_cont(CAST("weight_limit" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("weight_limit" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("weight_limit" AS DOUBLE), 0.75) AS q3, AVG(CAST("weight_limit" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("weight_limit" AS DOUBLE)) AS sd FROM fit WHERE "weight_limit" IS NOT NULL),
-m1 AS (SELECT quantile_cont(abs(CAST(fit."weight_limit" AS DOUBLE) - s1.med), 0.5) AS mad FROM fit, s1 WHERE fit."weight_limit" IS NOT NULL)
-SELECT src."session_id",
-       src."unit_id",
-       src."sequence_number",
-       src."weight",
-       CASE WHEN (s0.q1 - 1.5 * (s0.q3 - s0.q1)) IS NULL OR (s0.q1 - 1.5 * (s0.q3 - s0.q1)) < 0 THEN 0.0 ELSE (s0.q1 - 1.5 * (s0.q3 - s0.q1)) END AS weight_iqr_lower_bound,
-       s0.q3 + 1.5 * (s0.q3 - s0.q1) AS weight_iqr_upper_bound,
-       COALESCE(CAST(src."weight" AS DOUBLE) < (CASE WHEN (s0.q1 - 1.5 * (s0.q3 - s0.q1)) IS NULL OR (s0.q1 - 1.5 * (s0.q3 - s0.q1)) < 0 THEN 0.0 ELSE (s0.q1 - 1.5 * (s0.q3 - s0.q1)) END) OR CAST(src."weight" AS DOUBLE) > (s0.q3 + 1.5 * (s0.q3 - s0.q1)), false) AS weight_iqr_anomaly,
-       CASE WHEN (s0.med - 3.5 * m0.mad) IS NULL OR (s0.med - 3.5 * m0.mad) < 0 THEN 0.0 ELSE (s0.med - 3.5 * m0.mad) END AS weight_mad_lower_bound,
-       s0.med + 3.5 * m0.mad AS weight_mad_upper_bound,
-       COALESCE(CAST(src."weight" AS DOUBLE) < (CASE WHEN (s0.med - 3.5 * m0.mad) IS NULL OR (s0.med - 3.5 * m0.mad) < 0 THEN 0.0 ELSE (s0.med - 3.5 * m0.mad) END) OR CAST(src."weight" AS DOUBLE) > (s0.med + 3.5 * m0.mad), false) AS weight_mad_anomaly,
-       src."weight_limit",
-       CASE WHEN (s1.q1 - 1.5 * (s1.q3 - s1.q1)) IS NULL OR (s1.q1 - 1.5 * (s1.q3 - s1.q1)) < 0 THEN 0.0 ELSE (s1.q1 - 1.5 * (s1.q3 - s1.q1)) END AS weight_limit_iqr_lower_bound,
-       s1.q3 + 1.5 * (s1.q3 - s1.q1) AS weight_limit_iqr_upper_bound,
-       COALESCE(CAST(src."weight_limit" AS DOUBLE) < (CASE WHEN (s1.q1 - 1.5 * (s1.q3 - s1.q1)) IS NULL OR (s1.q1 - 1.5 * (s1.q3 - s1.q1)) < 0 THEN 0.0 ELSE (s1.q1 - 1.5 * (s1.q3 - s1.q1)) END) OR CAST(src."weight_limit" AS DOUBLE) > (s1.q3 + 1.5 * (s1.q3 - s1.q1)), false) AS weight_limit_iqr_anomaly,
-       CASE WHEN (s1.med - 3.5 * m1.mad) IS NULL OR (s1.med - 3.5 * m1.mad) < 0 THEN 0.0 ELSE (s1.med - 3.5 * m1.mad) END AS weight_limit_mad_lower_bound,
-       s1.med + 3.5 * m1.mad AS weight_limit_mad_upper_bound,
-       COALESCE(CAST(src."weight_limit" AS DOUBLE) < (CASE WHEN (s1.med - 3.5 * m1.mad) IS NULL OR (s1.med - 3.5 * m1.mad) < 0 THEN 0.0 ELSE (s1.med - 3.5 * m1.mad) END) OR CAST(src."weight_limit" AS DOUBLE) > (s1.med + 3.5 * m1.mad), false) AS weight_limit_mad_anomaly
-FROM src, s0, m0, s1, m1
-) x
-UNION ALL
-SELECT 'pp_packing_master_readings' AS dataset, 'weight_limit' AS feature, 'iqr' AS strategy, COUNT(*) AS scored_rows, COUNT("weight_limit") AS present_rows, COUNT(*) FILTER (WHERE weight_limit_iqr_anomaly) AS flagged_rows, COUNT(*) FILTER (WHERE weight_limit_iqr_anomaly) / NULLIF(COUNT("weight_limit"), 0) AS flagged_share FROM (WITH src AS (SELECT * FROM pp_packing_master_readings),
-fit AS (SELECT * FROM src WHERE created_at > TIMESTAMP '2025-06-01 00:00:00'),
-s0 AS (SELECT quantile_cont(CAST("weight" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("weight" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("weight" AS DOUBLE), 0.75) AS q3, AVG(CAST("weight" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("weight" AS DOUBLE)) AS sd FROM fit WHERE "weight" IS NOT NULL),
-m0 AS (SELECT quantile_cont(abs(CAST(fit."weight" AS DOUBLE) - s0.med), 0.5) AS mad FROM fit, s0 WHERE fit."weight" IS NOT NULL),
-s1 AS (SELECT quantile_cont(CAST("weight_limit" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("weight_limit" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("weight_limit" AS DOUBLE), 0.75) AS q3, AVG(CAST("weight_limit" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("weight_limit" AS DOUBLE)) AS sd FROM fit WHERE "weight_limit" IS NOT NULL),
-m1 AS (SELECT quantile_cont(abs(CAST(fit."weight_limit" AS DOUBLE) - s1.med), 0.5) AS mad FROM fit, s1 WHERE fit."weight_limit" IS NOT NULL)
-SELECT src."session_id",
-       src."unit_id",
-       src."sequence_number",
-       src."weight",
-       CASE WHEN (s0.q1 - 1.5 * (s0.q3 - s0.q1)) IS NULL OR (s0.q1 - 1.5 * (s0.q3 - s0.q1)) < 0 THEN 0.0 ELSE (s0.q1 - 1.5 * (s0.q3 - s0.q1)) END AS weight_iqr_lower_bound,
-       s0.q3 + 1.5 * (s0.q3 - s0.q1) AS weight_iqr_upper_bound,
-       COALESCE(CAST(src."weight" AS DOUBLE) < (CASE WHEN (s0.q1 - 1.5 * (s0.q3 - s0.q1)) IS NULL OR (s0.q1 - 1.5 * (s0.q3 - s0.q1)) < 0 THEN 0.0 ELSE (s0.q1 - 1.5 * (s0.q3 - s0.q1)) END) OR CAST(src."weight" AS DOUBLE) > (s0.q3 + 1.5 * (s0.q3 - s0.q1)), false) AS weight_iqr_anomaly,
-       CASE WHEN (s0.med - 3.5 * m0.mad) IS NULL OR (s0.med - 3.5 * m0.mad) < 0 THEN 0.0 ELSE (s0.med - 3.5 * m0.mad) END AS weight_mad_lower_bound,
-       s0.med + 3.5 * m0.mad AS weight_mad_upper_bound,
-       COALESCE(CAST(src."weight" AS DOUBLE) < (CASE WHEN (s0.med - 3.5 * m0.mad) IS NULL OR (s0.med - 3.5 * m0.mad) < 0 THEN 0.0 ELSE (s0.med - 3.5 * m0.mad) END) OR CAST(src."weight" AS DOUBLE) > (s0.med + 3.5 * m0.mad), false) AS weight_mad_anomaly,
-       src."weight_limit",
-       CASE WHEN (s1.q1 - 1.5 * (s1.q3 - s1.q1)) IS NULL OR (s1.q1 - 1.5 * (s1.q3 - s1.q1)) < 0 THEN 0.0 ELSE (s1.q1 - 1.5 * (s1.q3 - s1.q1)) END AS weight_limit_iqr_lower_bound,
-       s1.q3 + 1.5 * (s1.q3 - s1.q1) AS weight_limit_iqr_upper_bound,
-       COALESCE(CAST(src."weight_limit" AS DOUBLE) < (CASE WHEN (s1.q1 - 1.5 * (s1.q3 - s1.q1)) IS NULL OR (s1.q1 - 1.5 * (s1.q3 - s1.q1)) < 0 THEN 0.0 ELSE (s1.q1 - 1.5 * (s1.q3 - s1.q1)) END) OR CAST(src."weight_limit" AS DOUBLE) > (s1.q3 + 1.5 * (s1.q3 - s1.q1)), false) AS weight_limit_iqr_anomaly,
-       CASE WHEN (s1.med - 3.5 * m1.mad) IS NULL OR (s1.med - 3.5 * m1.mad) < 0 THEN 0.0 ELSE (s1.med - 3.5 * m1.mad) END AS weight_limit_mad_lower_bound,
-       s1.med + 3.5 * m1.mad AS weight_limit_mad_upper_bound,
-       COALESCE(CAST(src."weight_limit" AS DOUBLE) < (CASE WHEN (s1.med - 3.5 * m1.mad) IS NULL OR (s1.med - 3.5 * m1.mad) < 0 THEN 0.0 ELSE (s1.med - 3.5 * m1.mad) END) OR CAST(src."weight_limit" AS DOUBLE) > (s1.med + 3.5 * m1.mad), false) AS weight_limit_mad_anomaly
-FROM src, s0, m0, s1, m1
-) x
-UNION ALL
-SELECT 'pp_packing_master_readings' AS dataset, 'weight_limit' AS feature, 'mad' AS strategy, COUNT(*) AS scored_rows, COUNT("weight_limit") AS present_rows, COUNT(*) FILTER (WHERE weight_limit_mad_anomaly) AS flagged_rows, COUNT(*) FILTER (WHERE weight_limit_mad_anomaly) / NULLIF(COUNT("weight_limit"), 0) AS flagged_share FROM (WITH src AS (SELECT * FROM pp_packing_master_readings),
-fit AS (SELECT * FROM src WHERE created_at > TIMESTAMP '2025-06-01 00:00:00'),
-s0 AS (SELECT quantile_cont(CAST("weight" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("weight" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("weight" AS DOUBLE), 0.75) AS q3, AVG(CAST("weight" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("weight" AS DOUBLE)) AS sd FROM fit WHERE "weight" IS NOT NULL),
-m0 AS (SELECT quantile_cont(abs(CAST(fit."weight" AS DOUBLE) - s0.med), 0.5) AS mad FROM fit, s0 WHERE fit."weight" IS NOT NULL),
-s1 AS (SELECT quantile_cont(CAST("weight_limit" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("weight_limit" AS DOUBLE), 0.5) AS med, quantile_cont(CAST("weight_limit" AS DOUBLE), 0.75) AS q3, AVG(CAST("weight_limit" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("weight_limit" AS DOUBLE)) AS sd FROM fit WHERE "weight_limit" IS NOT NULL),
-m1 AS (SELECT quantile_cont(abs(CAST(fit."weight_limit" AS DOUBLE) - s1.med), 0.5) AS mad FROM fit, s1 WHERE fit."weight_limit" IS NOT NULL)
-SELECT src."session_id",
-       src."unit_id",
-       src."sequence_number",
-       src."weight",
-       CASE WHEN (s0.q1 - 1.5 * (s0.q3 - s0.q1)) IS NULL OR (s0.q1 - 1.5 * (s0.q3 - s0.q1)) < 0 THEN 0.0 ELSE (s0.q1 - 1.5 * (s0.q3 - s0.q1)) END AS weight_iqr_lower_bound,
-       s0.q3 + 1.5 * (s0.q3 - s0.q1) AS weight_iqr_upper_bound,
-       COALESCE(CAST(src."weight" AS DOUBLE) < (CASE WHEN (s0.q1 - 1.5 * (s0.q3 - s0.q1)) IS NULL OR (s0.q1 - 1.5 * (s0.q3 - s0.q1)) < 0 THEN 0.0 ELSE (s0.q1 - 1.5 * (s0.q3 - s0.q1)) END) OR CAST(src."weight" AS DOUBLE) > (s0.q3 + 1.5 * (s0.q3 - s0.q1)), false) AS weight_iqr_anomaly,
-       CASE WHEN (s0.med - 3.5 * m0.mad) IS NULL OR (s0.med - 3.5 * m0.mad) < 0 THEN 0.0 ELSE (s0.med - 3.5 * m0.mad) END AS weight_mad_lower_bound,
-       s0.med + 3.5 * m0.mad AS weight_mad_upper_bound,
-       COALESCE(CAST(src."weight" AS DOUBLE) < (CASE WHEN (s0.med - 3.5 * m0.mad) IS NULL OR (s0.med - 3.5 * m0.mad) < 0 THEN 0.0 ELSE (s0.med - 3.5 * m0.mad) END) OR CAST(src."weight" AS DOUBLE) > (s0.med + 3.5 * m0.mad), false) AS weight_mad_anomaly,
-       src."weight_limit",
-       CASE WHEN (s1.q1 - 1.5 * (s1.q3 - s1.q1)) IS NULL OR (s1.q1 - 1.5 * (s1.q3 - s1.q1)) < 0 THEN 0.0 ELSE (s1.q1 - 1.5 * (s1.q3 - s1.q1)) END AS weight_limit_iqr_lower_bound,
-       s1.q3 + 1.5 * (s1.q3 - s1.q1) AS weight_limit_iqr_upper_bound,
-       COALESCE(CAST(src."weight_limit" AS DOUBLE) < (CASE WHEN (s1.q1 - 1.5 * (s1.q3 - s1.q1)) IS NULL OR (s1.q1 - 1.5 * (s1.q3 - s1.q1)) < 0 THEN 0.0 ELSE (s1.q1 - 1.5 * (s1.q3 - s1.q1)) END) OR CAST(src."weight_limit" AS DOUBLE) > (s1.q3 + 1.5 * (s1.q3 - s1.q1)), false) AS weight_limit_iqr_anomaly,
-       CASE WHEN (s1.med - 3.5 * m1.mad) IS NULL OR (s1.med - 3.5 * m1.mad) < 0 THEN 0.0 ELSE (s1.med - 3.5 * m1.mad) END AS weight_limit_mad_lower_bound,
-       s1.med + 3.5 * m1.mad AS weight_limit_mad_upper_bound,
-       COALESCE(CAST(src."weight_limit" AS DOUBLE) < (CASE WHEN (s1.med - 3.5 * m1.mad) IS NULL OR (s1.med - 3.5 * m1.mad) < 0 THEN 0.0 ELSE (s1.med - 3.5 * m1.mad) END) OR CAST(src."weight_limit" AS DOUBLE) > (s1.med + 3.5 * m1.mad), false) AS weight_limit_mad_anomaly
-FROM src, s0, m0, s1, m1
-) x
+WITH long AS (
+  FROM (SELECT 'grn_items' AS dataset, created_at, COLUMNS(['quantity', 'count', 'received_boxes', 'soft_percentage', 'boxes',
+          'antibiotic_test', 'fungus_percentage'])::DOUBLE FROM grn_items)
+    UNPIVOT INCLUDE NULLS (value FOR feature IN (COLUMNS(* EXCLUDE (dataset, created_at))))
+  UNION ALL FROM (SELECT 'pp_grading' AS dataset, created_at, crate_weight::DOUBLE AS crate_weight FROM pp_grading)
+    UNPIVOT INCLUDE NULLS (value FOR feature IN (COLUMNS(* EXCLUDE (dataset, created_at))))
+  UNION ALL FROM (SELECT 'pp_grading_readings' AS dataset, created_at, COLUMNS(['count', 'weight', 'crates'])::DOUBLE FROM pp_grading_readings)
+    UNPIVOT INCLUDE NULLS (value FOR feature IN (COLUMNS(* EXCLUDE (dataset, created_at))))
+  UNION ALL FROM (SELECT 'pp_soaking_lot' AS dataset, created_at, "count"::DOUBLE AS "count" FROM pp_soaking_lot)
+    UNPIVOT INCLUDE NULLS (value FOR feature IN (COLUMNS(* EXCLUDE (dataset, created_at))))
+  UNION ALL FROM (SELECT 'pp_soaking' AS dataset, created_at, COLUMNS(['soak_time', 'crate_weight', 'soakin_count'])::DOUBLE,
+          (epoch_us(closed_at) - epoch_us(soak_started_at)) / 60000000.0 AS actual_soaking_time_in_minutes FROM pp_soaking)
+    UNPIVOT INCLUDE NULLS (value FOR feature IN (COLUMNS(* EXCLUDE (dataset, created_at))))
+  UNION ALL FROM (SELECT 'pp_soaking_readings' AS dataset, created_at, COLUMNS(['weight', 'crates'])::DOUBLE FROM pp_soaking_readings)
+    UNPIVOT INCLUDE NULLS (value FOR feature IN (COLUMNS(* EXCLUDE (dataset, created_at))))
+  UNION ALL FROM (SELECT 'pp_packing' AS dataset, created_at, COLUMNS(['net_weight', 'min_weight', 'no_of_pouches', 'pouch_weight',
+          'min_glaze', 'max_glaze'])::DOUBLE FROM pp_packing)
+    UNPIVOT INCLUDE NULLS (value FOR feature IN (COLUMNS(* EXCLUDE (dataset, created_at))))
+  UNION ALL FROM (SELECT 'pp_packing_master_readings' AS dataset, created_at, COLUMNS(['weight', 'weight_limit'])::DOUBLE
+          FROM pp_packing_master_readings)
+    UNPIVOT INCLUDE NULLS (value FOR feature IN (COLUMNS(* EXCLUDE (dataset, created_at))))
+),
+recent AS (SELECT * FROM long WHERE created_at > TIMESTAMP '2025-06-01 00:00:00' AND value IS NOT NULL),
+centre AS (
+  SELECT dataset, feature, quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.5) AS med, quantile_cont(value, 0.75) AS q3,
+         avg(value) AS mean, stddev_samp(value) AS sd FROM recent GROUP BY ALL),
+spread AS (
+  SELECT dataset, feature, quantile_cont(abs(value - med), 0.5) AS mad FROM recent JOIN centre USING (dataset, feature) GROUP BY ALL),
+bounds AS (
+  SELECT dataset, feature, 'iqr' AS strategy, q1 - 1.5 * (q3 - q1) AS low, q3 + 1.5 * (q3 - q1) AS high FROM centre
+  UNION ALL
+  SELECT dataset, feature, 'mad', med - 3.5 * mad, med + 3.5 * mad FROM centre JOIN spread USING (dataset, feature) WHERE feature <> 'crates'
+  UNION ALL
+  SELECT dataset, feature, 'z_score', mean - 3 * sd, mean + 3 * sd FROM centre WHERE feature = 'crates')
+SELECT dataset, feature, strategy, count(*) AS scored_rows, count(value) AS present_rows,
+       count(*) FILTER (value < greatest(low, 0) OR value > high) AS flagged_rows,
+       count(*) FILTER (value < greatest(low, 0) OR value > high) / nullif(count(value), 0) AS flagged_share
+FROM long JOIN bounds USING (dataset, feature) GROUP BY ALL

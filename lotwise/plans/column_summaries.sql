@@ -1,118 +1,30 @@
 -- Count, mean, sample sd, min, quartiles and max of every numeric column (DuckDB dialect).
-SELECT 'grn' AS table_name, 'grn_id' AS column_name, COUNT(CAST("grn_id" AS DOUBLE)) AS count, AVG(CAST("grn_id" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("grn_id" AS DOUBLE)) AS std, MIN(CAST("grn_id" AS DOUBLE)) AS min, quantile_cont(CAST("grn_id" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("grn_id" AS DOUBLE), 0.5) AS median, quantile_cont(CAST("grn_id" AS DOUBLE), 0.75) AS q3, MAX(CAST("grn_id" AS DOUBLE)) AS max FROM grn
-UNION ALL
-SELECT 'grn' AS table_name, 'indent_no' AS column_name, COUNT(CAST("indent_no" AS DOUBLE)) AS count, AVG(CAST("indent_no" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("indent_no" AS DOUBLE)) AS std, MIN(CAST("indent_no" AS DOUBLE)) AS min, quantile_cont(CAST("indent_no" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("indent_no" AS DOUBLE), 0.5) AS median, quantile_cont(CAST("indent_no" AS DOUBLE), 0.75) AS q3, MAX(CAST("indent_no" AS DOUBLE)) AS max FROM grn
-UNION ALL
-SELECT 'grn_items' AS table_name, 'grn_item_id' AS column_name, COUNT(CAST("grn_item_id" AS DOUBLE)) AS count, AVG(CAST("grn_item_id" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("grn_item_id" AS DOUBLE)) AS std, MIN(CAST("grn_item_id" AS DOUBLE)) AS min, quantile_cont(CAST("grn_item_id" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("grn_item_id" AS DOUBLE), 0.5) AS median, quantile_cont(CAST("grn_item_id" AS DOUBLE), 0.75) AS q3, MAX(CAST("grn_item_id" AS DOUBLE)) AS max FROM grn_items
-UNION ALL
-SELECT 'grn_items' AS table_name, 'grn_id' AS column_name, COUNT(CAST("grn_id" AS DOUBLE)) AS count, AVG(CAST("grn_id" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("grn_id" AS DOUBLE)) AS std, MIN(CAST("grn_id" AS DOUBLE)) AS min, quantile_cont(CAST("grn_id" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("grn_id" AS DOUBLE), 0.5) AS median, quantile_cont(CAST("grn_id" AS DOUBLE), 0.75) AS q3, MAX(CAST("grn_id" AS DOUBLE)) AS max FROM grn_items
-UNION ALL
-SELECT 'grn_items' AS table_name, 'indent_id' AS column_name, COUNT(CAST("indent_id" AS DOUBLE)) AS count, AVG(CAST("indent_id" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("indent_id" AS DOUBLE)) AS std, MIN(CAST("indent_id" AS DOUBLE)) AS min, quantile_cont(CAST("indent_id" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("indent_id" AS DOUBLE), 0.5) AS median, quantile_cont(CAST("indent_id" AS DOUBLE), 0.75) AS q3, MAX(CAST("indent_id" AS DOUBLE)) AS max FROM grn_items
-UNION ALL
-SELECT 'grn_items' AS table_name, 'indent_item_id' AS column_name, COUNT(CAST("indent_item_id" AS DOUBLE)) AS count, AVG(CAST("indent_item_id" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("indent_item_id" AS DOUBLE)) AS std, MIN(CAST("indent_item_id" AS DOUBLE)) AS min, quantile_cont(CAST("indent_item_id" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("indent_item_id" AS DOUBLE), 0.5) AS median, quantile_cont(CAST("indent_item_id" AS DOUBLE), 0.75) AS q3, MAX(CAST("indent_item_id" AS DOUBLE)) AS max FROM grn_items
-UNION ALL
-SELECT 'grn_items' AS table_name, 'quantity' AS column_name, COUNT(CAST(NULLIF("quantity", 'NaN'::DOUBLE) AS DOUBLE)) AS count, AVG(CAST(NULLIF("quantity", 'NaN'::DOUBLE) AS DOUBLE)) AS mean, STDDEV_SAMP(CAST(NULLIF("quantity", 'NaN'::DOUBLE) AS DOUBLE)) AS std, MIN(CAST(NULLIF("quantity", 'NaN'::DOUBLE) AS DOUBLE)) AS min, quantile_cont(CAST(NULLIF("quantity", 'NaN'::DOUBLE) AS DOUBLE), 0.25) AS q1, quantile_cont(CAST(NULLIF("quantity", 'NaN'::DOUBLE) AS DOUBLE), 0.5) AS median, quantile_cont(CAST(NULLIF("quantity", 'NaN'::DOUBLE) AS DOUBLE), 0.75) AS q3, MAX(CAST(NULLIF("quantity", 'NaN'::DOUBLE) AS DOUBLE)) AS max FROM grn_items
-UNION ALL
-SELECT 'grn_items' AS table_name, 'count' AS column_name, COUNT(CAST(NULLIF("count", 'NaN'::DOUBLE) AS DOUBLE)) AS count, AVG(CAST(NULLIF("count", 'NaN'::DOUBLE) AS DOUBLE)) AS mean, STDDEV_SAMP(CAST(NULLIF("count", 'NaN'::DOUBLE) AS DOUBLE)) AS std, MIN(CAST(NULLIF("count", 'NaN'::DOUBLE) AS DOUBLE)) AS min, quantile_cont(CAST(NULLIF("count", 'NaN'::DOUBLE) AS DOUBLE), 0.25) AS q1, quantile_cont(CAST(NULLIF("count", 'NaN'::DOUBLE) AS DOUBLE), 0.5) AS median, quantile_cont(CAST(NULLIF("count", 'NaN'::DOUBLE) AS DOUBLE), 0.75) AS q3, MAX(CAST(NULLIF("count", 'NaN'::DOUBLE) AS DOUBLE)) AS max FROM grn_items
-UNION ALL
-SELECT 'grn_items' AS table_name, 'price' AS column_name, COUNT(CAST(NULLIF("price", 'NaN'::DOUBLE) AS DOUBLE)) AS count, AVG(CAST(NULLIF("price", 'NaN'::DOUBLE) AS DOUBLE)) AS mean, STDDEV_SAMP(CAST(NULLIF("price", 'NaN'::DOUBLE) AS DOUBLE)) AS std, MIN(CAST(NULLIF("price", 'NaN'::DOUBLE) AS DOUBLE)) AS min, quantile_cont(CAST(NULLIF("price", 'NaN'::DOUBLE) AS DOUBLE), 0.25) AS q1, quantile_cont(CAST(NULLIF("price", 'NaN'::DOUBLE) AS DOUBLE), 0.5) AS median, quantile_cont(CAST(NULLIF("price", 'NaN'::DOUBLE) AS DOUBLE), 0.75) AS q3, MAX(CAST(NULLIF("price", 'NaN'::DOUBLE) AS DOUBLE)) AS max FROM grn_items
-UNION ALL
-SELECT 'grn_items' AS table_name, 'boxes' AS column_name, COUNT(CAST(NULLIF("boxes", 'NaN'::DOUBLE) AS DOUBLE)) AS count, AVG(CAST(NULLIF("boxes", 'NaN'::DOUBLE) AS DOUBLE)) AS mean, STDDEV_SAMP(CAST(NULLIF("boxes", 'NaN'::DOUBLE) AS DOUBLE)) AS std, MIN(CAST(NULLIF("boxes", 'NaN'::DOUBLE) AS DOUBLE)) AS min, quantile_cont(CAST(NULLIF("boxes", 'NaN'::DOUBLE) AS DOUBLE), 0.25) AS q1, quantile_cont(CAST(NULLIF("boxes", 'NaN'::DOUBLE) AS DOUBLE), 0.5) AS median, quantile_cont(CAST(NULLIF("boxes", 'NaN'::DOUBLE) AS DOUBLE), 0.75) AS q3, MAX(CAST(NULLIF("boxes", 'NaN'::DOUBLE) AS DOUBLE)) AS max FROM grn_items
-UNION ALL
-SELECT 'grn_items' AS table_name, 'received_boxes' AS column_name, COUNT(CAST(NULLIF("received_boxes", 'NaN'::DOUBLE) AS DOUBLE)) AS count, AVG(CAST(NULLIF("received_boxes", 'NaN'::DOUBLE) AS DOUBLE)) AS mean, STDDEV_SAMP(CAST(NULLIF("received_boxes", 'NaN'::DOUBLE) AS DOUBLE)) AS std, MIN(CAST(NULLIF("received_boxes", 'NaN'::DOUBLE) AS DOUBLE)) AS min, quantile_cont(CAST(NULLIF("received_boxes", 'NaN'::DOUBLE) AS DOUBLE), 0.25) AS q1, quantile_cont(CAST(NULLIF("received_boxes", 'NaN'::DOUBLE) AS DOUBLE), 0.5) AS median, quantile_cont(CAST(NULLIF("received_boxes", 'NaN'::DOUBLE) AS DOUBLE), 0.75) AS q3, MAX(CAST(NULLIF("received_boxes", 'NaN'::DOUBLE) AS DOUBLE)) AS max FROM grn_items
-UNION ALL
-SELECT 'grn_items' AS table_name, 'soft_percentage' AS column_name, COUNT(CAST(NULLIF("soft_percentage", 'NaN'::DOUBLE) AS DOUBLE)) AS count, AVG(CAST(NULLIF("soft_percentage", 'NaN'::DOUBLE) AS DOUBLE)) AS mean, STDDEV_SAMP(CAST(NULLIF("soft_percentage", 'NaN'::DOUBLE) AS DOUBLE)) AS std, MIN(CAST(NULLIF("soft_percentage", 'NaN'::DOUBLE) AS DOUBLE)) AS min, quantile_cont(CAST(NULLIF("soft_percentage", 'NaN'::DOUBLE) AS DOUBLE), 0.25) AS q1, quantile_cont(CAST(NULLIF("soft_percentage", 'NaN'::DOUBLE) AS DOUBLE), 0.5) AS median, quantile_cont(CAST(NULLIF("soft_percentage", 'NaN'::DOUBLE) AS DOUBLE), 0.75) AS q3, MAX(CAST(NULLIF("soft_percentage", 'NaN'::DOUBLE) AS DOUBLE)) AS max FROM grn_items
-UNION ALL
-SELECT 'grn_items' AS table_name, 'fungus_percentage' AS column_name, COUNT(CAST(NULLIF("fungus_percentage", 'NaN'::DOUBLE) AS DOUBLE)) AS count, AVG(CAST(NULLIF("fungus_percentage", 'NaN'::DOUBLE) AS DOUBLE)) AS mean, STDDEV_SAMP(CAST(NULLIF("fungus_percentage", 'NaN'::DOUBLE) AS DOUBLE)) AS std, MIN(CAST(NULLIF("fungus_percentage", 'NaN'::DOUBLE) AS DOUBLE)) AS min, quantile_cont(CAST(NULLIF("fungus_percentage", 'NaN'::DOUBLE) AS DOUBLE), 0.25) AS q1, quantile_cont(CAST(NULLIF("fungus_percentage", 'NaN'::DOUBLE) AS DOUBLE), 0.5) AS median, quantile_cont(CAST(NULLIF("fungus_percentage", 'NaN'::DOUBLE) AS DOUBLE), 0.75) AS q3, MAX(CAST(NULLIF("fungus_percentage", 'NaN'::DOUBLE) AS DOUBLE)) AS max FROM grn_items
-UNION ALL
-SELECT 'grn_items' AS table_name, 'antibiotic_test' AS column_name, COUNT(CAST(NULLIF("antibiotic_test", 'NaN'::DOUBLE) AS DOUBLE)) AS count, AVG(CAST(NULLIF("antibiotic_test", 'NaN'::DOUBLE) AS DOUBLE)) AS mean, STDDEV_SAMP(CAST(NULLIF("antibiotic_test", 'NaN'::DOUBLE) AS DOUBLE)) AS std, MIN(CAST(NULLIF("antibiotic_test", 'NaN'::DOUBLE) AS DOUBLE)) AS min, quantile_cont(CAST(NULLIF("antibiotic_test", 'NaN'::DOUBLE) AS DOUBLE), 0.25) AS q1, quantile_cont(CAST(NULLIF("antibiotic_test", 'NaN'::DOUBLE) AS DOUBLE), 0.5) AS median, quantile_cont(CAST(NULLIF("antibiotic_test", 'NaN'::DOUBLE) AS DOUBLE), 0.75) AS q3, MAX(CAST(NULLIF("antibiotic_test", 'NaN'::DOUBLE) AS DOUBLE)) AS max FROM grn_items
-UNION ALL
-SELECT 'grn_items' AS table_name, 'loose_shell' AS column_name, COUNT(CAST(NULLIF("loose_shell", 'NaN'::DOUBLE) AS DOUBLE)) AS count, AVG(CAST(NULLIF("loose_shell", 'NaN'::DOUBLE) AS DOUBLE)) AS mean, STDDEV_SAMP(CAST(NULLIF("loose_shell", 'NaN'::DOUBLE) AS DOUBLE)) AS std, MIN(CAST(NULLIF("loose_shell", 'NaN'::DOUBLE) AS DOUBLE)) AS min, quantile_cont(CAST(NULLIF("loose_shell", 'NaN'::DOUBLE) AS DOUBLE), 0.25) AS q1, quantile_cont(CAST(NULLIF("loose_shell", 'NaN'::DOUBLE) AS DOUBLE), 0.5) AS median, quantile_cont(CAST(NULLIF("loose_shell", 'NaN'::DOUBLE) AS DOUBLE), 0.75) AS q3, MAX(CAST(NULLIF("loose_shell", 'NaN'::DOUBLE) AS DOUBLE)) AS max FROM grn_items
-UNION ALL
-SELECT 'indent' AS table_name, 'indent_id' AS column_name, COUNT(CAST("indent_id" AS DOUBLE)) AS count, AVG(CAST("indent_id" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("indent_id" AS DOUBLE)) AS std, MIN(CAST("indent_id" AS DOUBLE)) AS min, quantile_cont(CAST("indent_id" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("indent_id" AS DOUBLE), 0.5) AS median, quantile_cont(CAST("indent_id" AS DOUBLE), 0.75) AS q3, MAX(CAST("indent_id" AS DOUBLE)) AS max FROM indent
-UNION ALL
-SELECT 'indent_items' AS table_name, 'indent_item_id' AS column_name, COUNT(CAST("indent_item_id" AS DOUBLE)) AS count, AVG(CAST("indent_item_id" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("indent_item_id" AS DOUBLE)) AS std, MIN(CAST("indent_item_id" AS DOUBLE)) AS min, quantile_cont(CAST("indent_item_id" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("indent_item_id" AS DOUBLE), 0.5) AS median, quantile_cont(CAST("indent_item_id" AS DOUBLE), 0.75) AS q3, MAX(CAST("indent_item_id" AS DOUBLE)) AS max FROM indent_items
-UNION ALL
-SELECT 'indent_items' AS table_name, 'indent_id' AS column_name, COUNT(CAST("indent_id" AS DOUBLE)) AS count, AVG(CAST("indent_id" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("indent_id" AS DOUBLE)) AS std, MIN(CAST("indent_id" AS DOUBLE)) AS min, quantile_cont(CAST("indent_id" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("indent_id" AS DOUBLE), 0.5) AS median, quantile_cont(CAST("indent_id" AS DOUBLE), 0.75) AS q3, MAX(CAST("indent_id" AS DOUBLE)) AS max FROM indent_items
-UNION ALL
-SELECT 'indent_items' AS table_name, 'farmer' AS column_name, COUNT(CAST("farmer" AS DOUBLE)) AS count, AVG(CAST("farmer" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("farmer" AS DOUBLE)) AS std, MIN(CAST("farmer" AS DOUBLE)) AS min, quantile_cont(CAST("farmer" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("farmer" AS DOUBLE), 0.5) AS median, quantile_cont(CAST("farmer" AS DOUBLE), 0.75) AS q3, MAX(CAST("farmer" AS DOUBLE)) AS max FROM indent_items
-UNION ALL
-SELECT 'indent_items' AS table_name, 'expected_count' AS column_name, COUNT(CAST(NULLIF("expected_count", 'NaN'::DOUBLE) AS DOUBLE)) AS count, AVG(CAST(NULLIF("expected_count", 'NaN'::DOUBLE) AS DOUBLE)) AS mean, STDDEV_SAMP(CAST(NULLIF("expected_count", 'NaN'::DOUBLE) AS DOUBLE)) AS std, MIN(CAST(NULLIF("expected_count", 'NaN'::DOUBLE) AS DOUBLE)) AS min, quantile_cont(CAST(NULLIF("expected_count", 'NaN'::DOUBLE) AS DOUBLE), 0.25) AS q1, quantile_cont(CAST(NULLIF("expected_count", 'NaN'::DOUBLE) AS DOUBLE), 0.5) AS median, quantile_cont(CAST(NULLIF("expected_count", 'NaN'::DOUBLE) AS DOUBLE), 0.75) AS q3, MAX(CAST(NULLIF("expected_count", 'NaN'::DOUBLE) AS DOUBLE)) AS max FROM indent_items
-UNION ALL
-SELECT 'indent_items' AS table_name, 'expected_qty' AS column_name, COUNT(CAST(NULLIF("expected_qty", 'NaN'::DOUBLE) AS DOUBLE)) AS count, AVG(CAST(NULLIF("expected_qty", 'NaN'::DOUBLE) AS DOUBLE)) AS mean, STDDEV_SAMP(CAST(NULLIF("expected_qty", 'NaN'::DOUBLE) AS DOUBLE)) AS std, MIN(CAST(NULLIF("expected_qty", 'NaN'::DOUBLE) AS DOUBLE)) AS min, quantile_cont(CAST(NULLIF("expected_qty", 'NaN'::DOUBLE) AS DOUBLE), 0.25) AS q1, quantile_cont(CAST(NULLIF("expected_qty", 'NaN'::DOUBLE) AS DOUBLE), 0.5) AS median, quantile_cont(CAST(NULLIF("expected_qty", 'NaN'::DOUBLE) AS DOUBLE), 0.75) AS q3, MAX(CAST(NULLIF("expected_qty", 'NaN'::DOUBLE) AS DOUBLE)) AS max FROM indent_items
-UNION ALL
-SELECT 'indent_items' AS table_name, 'expected_price' AS column_name, COUNT(CAST(NULLIF("expected_price", 'NaN'::DOUBLE) AS DOUBLE)) AS count, AVG(CAST(NULLIF("expected_price", 'NaN'::DOUBLE) AS DOUBLE)) AS mean, STDDEV_SAMP(CAST(NULLIF("expected_price", 'NaN'::DOUBLE) AS DOUBLE)) AS std, MIN(CAST(NULLIF("expected_price", 'NaN'::DOUBLE) AS DOUBLE)) AS min, quantile_cont(CAST(NULLIF("expected_price", 'NaN'::DOUBLE) AS DOUBLE), 0.25) AS q1, quantile_cont(CAST(NULLIF("expected_price", 'NaN'::DOUBLE) AS DOUBLE), 0.5) AS median, quantile_cont(CAST(NULLIF("expected_price", 'NaN'::DOUBLE) AS DOUBLE), 0.75) AS q3, MAX(CAST(NULLIF("expected_price", 'NaN'::DOUBLE) AS DOUBLE)) AS max FROM indent_items
-UNION ALL
-SELECT 'pp_grading' AS table_name, 'session_id' AS column_name, COUNT(CAST("session_id" AS DOUBLE)) AS count, AVG(CAST("session_id" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("session_id" AS DOUBLE)) AS std, MIN(CAST("session_id" AS DOUBLE)) AS min, quantile_cont(CAST("session_id" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("session_id" AS DOUBLE), 0.5) AS median, quantile_cont(CAST("session_id" AS DOUBLE), 0.75) AS q3, MAX(CAST("session_id" AS DOUBLE)) AS max FROM pp_grading
-UNION ALL
-SELECT 'pp_grading' AS table_name, 'lot_id' AS column_name, COUNT(CAST("lot_id" AS DOUBLE)) AS count, AVG(CAST("lot_id" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("lot_id" AS DOUBLE)) AS std, MIN(CAST("lot_id" AS DOUBLE)) AS min, quantile_cont(CAST("lot_id" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("lot_id" AS DOUBLE), 0.5) AS median, quantile_cont(CAST("lot_id" AS DOUBLE), 0.75) AS q3, MAX(CAST("lot_id" AS DOUBLE)) AS max FROM pp_grading
-UNION ALL
-SELECT 'pp_grading' AS table_name, 'crate_weight' AS column_name, COUNT(CAST(NULLIF("crate_weight", 'NaN'::DOUBLE) AS DOUBLE)) AS count, AVG(CAST(NULLIF("crate_weight", 'NaN'::DOUBLE) AS DOUBLE)) AS mean, STDDEV_SAMP(CAST(NULLIF("crate_weight", 'NaN'::DOUBLE) AS DOUBLE)) AS std, MIN(CAST(NULLIF("crate_weight", 'NaN'::DOUBLE) AS DOUBLE)) AS min, quantile_cont(CAST(NULLIF("crate_weight", 'NaN'::DOUBLE) AS DOUBLE), 0.25) AS q1, quantile_cont(CAST(NULLIF("crate_weight", 'NaN'::DOUBLE) AS DOUBLE), 0.5) AS median, quantile_cont(CAST(NULLIF("crate_weight", 'NaN'::DOUBLE) AS DOUBLE), 0.75) AS q3, MAX(CAST(NULLIF("crate_weight", 'NaN'::DOUBLE) AS DOUBLE)) AS max FROM pp_grading
-UNION ALL
-SELECT 'pp_grading_readings' AS table_name, 'session_id' AS column_name, COUNT(CAST("session_id" AS DOUBLE)) AS count, AVG(CAST("session_id" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("session_id" AS DOUBLE)) AS std, MIN(CAST("session_id" AS DOUBLE)) AS min, quantile_cont(CAST("session_id" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("session_id" AS DOUBLE), 0.5) AS median, quantile_cont(CAST("session_id" AS DOUBLE), 0.75) AS q3, MAX(CAST("session_id" AS DOUBLE)) AS max FROM pp_grading_readings
-UNION ALL
-SELECT 'pp_grading_readings' AS table_name, 'bin_number' AS column_name, COUNT(CAST("bin_number" AS DOUBLE)) AS count, AVG(CAST("bin_number" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("bin_number" AS DOUBLE)) AS std, MIN(CAST("bin_number" AS DOUBLE)) AS min, quantile_cont(CAST("bin_number" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("bin_number" AS DOUBLE), 0.5) AS median, quantile_cont(CAST("bin_number" AS DOUBLE), 0.75) AS q3, MAX(CAST("bin_number" AS DOUBLE)) AS max FROM pp_grading_readings
-UNION ALL
-SELECT 'pp_grading_readings' AS table_name, 'sequence_number' AS column_name, COUNT(CAST("sequence_number" AS DOUBLE)) AS count, AVG(CAST("sequence_number" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("sequence_number" AS DOUBLE)) AS std, MIN(CAST("sequence_number" AS DOUBLE)) AS min, quantile_cont(CAST("sequence_number" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("sequence_number" AS DOUBLE), 0.5) AS median, quantile_cont(CAST("sequence_number" AS DOUBLE), 0.75) AS q3, MAX(CAST("sequence_number" AS DOUBLE)) AS max FROM pp_grading_readings
-UNION ALL
-SELECT 'pp_grading_readings' AS table_name, 'count' AS column_name, COUNT(CAST(NULLIF("count", 'NaN'::DOUBLE) AS DOUBLE)) AS count, AVG(CAST(NULLIF("count", 'NaN'::DOUBLE) AS DOUBLE)) AS mean, STDDEV_SAMP(CAST(NULLIF("count", 'NaN'::DOUBLE) AS DOUBLE)) AS std, MIN(CAST(NULLIF("count", 'NaN'::DOUBLE) AS DOUBLE)) AS min, quantile_cont(CAST(NULLIF("count", 'NaN'::DOUBLE) AS DOUBLE), 0.25) AS q1, quantile_cont(CAST(NULLIF("count", 'NaN'::DOUBLE) AS DOUBLE), 0.5) AS median, quantile_cont(CAST(NULLIF("count", 'NaN'::DOUBLE) AS DOUBLE), 0.75) AS q3, MAX(CAST(NULLIF("count", 'NaN'::DOUBLE) AS DOUBLE)) AS max FROM pp_grading_readings
-UNION ALL
-SELECT 'pp_grading_readings' AS table_name, 'weight' AS column_name, COUNT(CAST(NULLIF("weight", 'NaN'::DOUBLE) AS DOUBLE)) AS count, AVG(CAST(NULLIF("weight", 'NaN'::DOUBLE) AS DOUBLE)) AS mean, STDDEV_SAMP(CAST(NULLIF("weight", 'NaN'::DOUBLE) AS DOUBLE)) AS std, MIN(CAST(NULLIF("weight", 'NaN'::DOUBLE) AS DOUBLE)) AS min, quantile_cont(CAST(NULLIF("weight", 'NaN'::DOUBLE) AS DOUBLE), 0.25) AS q1, quantile_cont(CAST(NULLIF("weight", 'NaN'::DOUBLE) AS DOUBLE), 0.5) AS median, quantile_cont(CAST(NULLIF("weight", 'NaN'::DOUBLE) AS DOUBLE), 0.75) AS q3, MAX(CAST(NULLIF("weight", 'NaN'::DOUBLE) AS DOUBLE)) AS max FROM pp_grading_readings
-UNION ALL
-SELECT 'pp_grading_readings' AS table_name, 'crates' AS column_name, COUNT(CAST("crates" AS DOUBLE)) AS count, AVG(CAST("crates" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("crates" AS DOUBLE)) AS std, MIN(CAST("crates" AS DOUBLE)) AS min, quantile_cont(CAST("crates" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("crates" AS DOUBLE), 0.5) AS median, quantile_cont(CAST("crates" AS DOUBLE), 0.75) AS q3, MAX(CAST("crates" AS DOUBLE)) AS max FROM pp_grading_readings
-UNION ALL
-SELECT 'pp_grading_readings' AS table_name, 'epoch' AS column_name, COUNT(CAST("epoch" AS DOUBLE)) AS count, AVG(CAST("epoch" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("epoch" AS DOUBLE)) AS std, MIN(CAST("epoch" AS DOUBLE)) AS min, quantile_cont(CAST("epoch" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("epoch" AS DOUBLE), 0.5) AS median, quantile_cont(CAST("epoch" AS DOUBLE), 0.75) AS q3, MAX(CAST("epoch" AS DOUBLE)) AS max FROM pp_grading_readings
-UNION ALL
-SELECT 'pp_packing' AS table_name, 'session_id' AS column_name, COUNT(CAST("session_id" AS DOUBLE)) AS count, AVG(CAST("session_id" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("session_id" AS DOUBLE)) AS std, MIN(CAST("session_id" AS DOUBLE)) AS min, quantile_cont(CAST("session_id" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("session_id" AS DOUBLE), 0.5) AS median, quantile_cont(CAST("session_id" AS DOUBLE), 0.75) AS q3, MAX(CAST("session_id" AS DOUBLE)) AS max FROM pp_packing
-UNION ALL
-SELECT 'pp_packing' AS table_name, 'net_weight' AS column_name, COUNT(CAST(NULLIF("net_weight", 'NaN'::DOUBLE) AS DOUBLE)) AS count, AVG(CAST(NULLIF("net_weight", 'NaN'::DOUBLE) AS DOUBLE)) AS mean, STDDEV_SAMP(CAST(NULLIF("net_weight", 'NaN'::DOUBLE) AS DOUBLE)) AS std, MIN(CAST(NULLIF("net_weight", 'NaN'::DOUBLE) AS DOUBLE)) AS min, quantile_cont(CAST(NULLIF("net_weight", 'NaN'::DOUBLE) AS DOUBLE), 0.25) AS q1, quantile_cont(CAST(NULLIF("net_weight", 'NaN'::DOUBLE) AS DOUBLE), 0.5) AS median, quantile_cont(CAST(NULLIF("net_weight", 'NaN'::DOUBLE) AS DOUBLE), 0.75) AS q3, MAX(CAST(NULLIF("net_weight", 'NaN'::DOUBLE) AS DOUBLE)) AS max FROM pp_packing
-UNION ALL
-SELECT 'pp_packing' AS table_name, 'min_weight' AS column_name, COUNT(CAST(NULLIF("min_weight", 'NaN'::DOUBLE) AS DOUBLE)) AS count, AVG(CAST(NULLIF("min_weight", 'NaN'::DOUBLE) AS DOUBLE)) AS mean, STDDEV_SAMP(CAST(NULLIF("min_weight", 'NaN'::DOUBLE) AS DOUBLE)) AS std, MIN(CAST(NULLIF("min_weight", 'NaN'::DOUBLE) AS DOUBLE)) AS min, quantile_cont(CAST(NULLIF("min_weight", 'NaN'::DOUBLE) AS DOUBLE), 0.25) AS q1, quantile_cont(CAST(NULLIF("min_weight", 'NaN'::DOUBLE) AS DOUBLE), 0.5) AS median, quantile_cont(CAST(NULLIF("min_weight", 'NaN'::DOUBLE) AS DOUBLE), 0.75) AS q3, MAX(CAST(NULLIF("min_weight", 'NaN'::DOUBLE) AS DOUBLE)) AS max FROM pp_packing
-UNION ALL
-SELECT 'pp_packing' AS table_name, 'no_of_pouches' AS column_name, COUNT(CAST("no_of_pouches" AS DOUBLE)) AS count, AVG(CAST("no_of_pouches" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("no_of_pouches" AS DOUBLE)) AS std, MIN(CAST("no_of_pouches" AS DOUBLE)) AS min, quantile_cont(CAST("no_of_pouches" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("no_of_pouches" AS DOUBLE), 0.5) AS median, quantile_cont(CAST("no_of_pouches" AS DOUBLE), 0.75) AS q3, MAX(CAST("no_of_pouches" AS DOUBLE)) AS max FROM pp_packing
-UNION ALL
-SELECT 'pp_packing' AS table_name, 'pouch_weight' AS column_name, COUNT(CAST(NULLIF("pouch_weight", 'NaN'::DOUBLE) AS DOUBLE)) AS count, AVG(CAST(NULLIF("pouch_weight", 'NaN'::DOUBLE) AS DOUBLE)) AS mean, STDDEV_SAMP(CAST(NULLIF("pouch_weight", 'NaN'::DOUBLE) AS DOUBLE)) AS std, MIN(CAST(NULLIF("pouch_weight", 'NaN'::DOUBLE) AS DOUBLE)) AS min, quantile_cont(CAST(NULLIF("pouch_weight", 'NaN'::DOUBLE) AS DOUBLE), 0.25) AS q1, quantile_cont(CAST(NULLIF("pouch_weight", 'NaN'::DOUBLE) AS DOUBLE), 0.5) AS median, quantile_cont(CAST(NULLIF("pouch_weight", 'NaN'::DOUBLE) AS DOUBLE), 0.75) AS q3, MAX(CAST(NULLIF("pouch_weight", 'NaN'::DOUBLE) AS DOUBLE)) AS max FROM pp_packing
-UNION ALL
-SELECT 'pp_packing' AS table_name, 'min_glaze' AS column_name, COUNT(CAST(NULLIF("min_glaze", 'NaN'::DOUBLE) AS DOUBLE)) AS count, AVG(CAST(NULLIF("min_glaze", 'NaN'::DOUBLE) AS DOUBLE)) AS mean, STDDEV_SAMP(CAST(NULLIF("min_glaze", 'NaN'::DOUBLE) AS DOUBLE)) AS std, MIN(CAST(NULLIF("min_glaze", 'NaN'::DOUBLE) AS DOUBLE)) AS min, quantile_cont(CAST(NULLIF("min_glaze", 'NaN'::DOUBLE) AS DOUBLE), 0.25) AS q1, quantile_cont(CAST(NULLIF("min_glaze", 'NaN'::DOUBLE) AS DOUBLE), 0.5) AS median, quantile_cont(CAST(NULLIF("min_glaze", 'NaN'::DOUBLE) AS DOUBLE), 0.75) AS q3, MAX(CAST(NULLIF("min_glaze", 'NaN'::DOUBLE) AS DOUBLE)) AS max FROM pp_packing
-UNION ALL
-SELECT 'pp_packing' AS table_name, 'max_glaze' AS column_name, COUNT(CAST(NULLIF("max_glaze", 'NaN'::DOUBLE) AS DOUBLE)) AS count, AVG(CAST(NULLIF("max_glaze", 'NaN'::DOUBLE) AS DOUBLE)) AS mean, STDDEV_SAMP(CAST(NULLIF("max_glaze", 'NaN'::DOUBLE) AS DOUBLE)) AS std, MIN(CAST(NULLIF("max_glaze", 'NaN'::DOUBLE) AS DOUBLE)) AS min, quantile_cont(CAST(NULLIF("max_glaze", 'NaN'::DOUBLE) AS DOUBLE), 0.25) AS q1, quantile_cont(CAST(NULLIF("max_glaze", 'NaN'::DOUBLE) AS DOUBLE), 0.5) AS median, quantile_cont(CAST(NULLIF("max_glaze", 'NaN'::DOUBLE) AS DOUBLE), 0.75) AS q3, MAX(CAST(NULLIF("max_glaze", 'NaN'::DOUBLE) AS DOUBLE)) AS max FROM pp_packing
-UNION ALL
-SELECT 'pp_packing_master_readings' AS table_name, 'session_id' AS column_name, COUNT(CAST("session_id" AS DOUBLE)) AS count, AVG(CAST("session_id" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("session_id" AS DOUBLE)) AS std, MIN(CAST("session_id" AS DOUBLE)) AS min, quantile_cont(CAST("session_id" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("session_id" AS DOUBLE), 0.5) AS median, quantile_cont(CAST("session_id" AS DOUBLE), 0.75) AS q3, MAX(CAST("session_id" AS DOUBLE)) AS max FROM pp_packing_master_readings
-UNION ALL
-SELECT 'pp_packing_master_readings' AS table_name, 'sequence_number' AS column_name, COUNT(CAST("sequence_number" AS DOUBLE)) AS count, AVG(CAST("sequence_number" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("sequence_number" AS DOUBLE)) AS std, MIN(CAST("sequence_number" AS DOUBLE)) AS min, quantile_cont(CAST("sequence_number" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("sequence_number" AS DOUBLE), 0.5) AS median, quantile_cont(CAST("sequence_number" AS DOUBLE), 0.75) AS q3, MAX(CAST("sequence_number" AS DOUBLE)) AS max FROM pp_packing_master_readings
-UNION ALL
-SELECT 'pp_packing_master_readings' AS table_name, 'weight' AS column_name, COUNT(CAST(NULLIF("weight", 'NaN'::DOUBLE) AS DOUBLE)) AS count, AVG(CAST(NULLIF("weight", 'NaN'::DOUBLE) AS DOUBLE)) AS mean, STDDEV_SAMP(CAST(NULLIF("weight", 'NaN'::DOUBLE) AS DOUBLE)) AS std, MIN(CAST(NULLIF("weight", 'NaN'::DOUBLE) AS DOUBLE)) AS min, quantile_cont(CAST(NULLIF("weight", 'NaN'::DOUBLE) AS DOUBLE), 0.25) AS q1, quantile_cont(CAST(NULLIF("weight", 'NaN'::DOUBLE) AS DOUBLE), 0.5) AS median, quantile_cont(CAST(NULLIF("weight", 'NaN'::DOUBLE) AS DOUBLE), 0.75) AS q3, MAX(CAST(NULLIF("weight", 'NaN'::DOUBLE) AS DOUBLE)) AS max FROM pp_packing_master_readings
-UNION ALL
-SELECT 'pp_packing_master_readings' AS table_name, 'weight_limit' AS column_name, COUNT(CAST(NULLIF("weight_limit", 'NaN'::DOUBLE) AS DOUBLE)) AS count, AVG(CAST(NULLIF("weight_limit", 'NaN'::DOUBLE) AS DOUBLE)) AS mean, STDDEV_SAMP(CAST(NULLIF("weight_limit", 'NaN'::DOUBLE) AS DOUBLE)) AS std, MIN(CAST(NULLIF("weight_limit", 'NaN'::DOUBLE) AS DOUBLE)) AS min, quantile_cont(CAST(NULLIF("weight_limit", 'NaN'::DOUBLE) AS DOUBLE), 0.25) AS q1, quantile_cont(CAST(NULLIF("weight_limit", 'NaN'::DOUBLE) AS DOUBLE), 0.5) AS median, quantile_cont(CAST(NULLIF("weight_limit", 'NaN'::DOUBLE) AS DOUBLE), 0.75) AS q3, MAX(CAST(NULLIF("weight_limit", 'NaN'::DOUBLE) AS DOUBLE)) AS max FROM pp_packing_master_readings
-UNION ALL
-SELECT 'pp_packing_reading' AS table_name, 'id' AS column_name, COUNT(CAST("id" AS DOUBLE)) AS count, AVG(CAST("id" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("id" AS DOUBLE)) AS std, MIN(CAST("id" AS DOUBLE)) AS min, quantile_cont(CAST("id" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("id" AS DOUBLE), 0.5) AS median, quantile_cont(CAST("id" AS DOUBLE), 0.75) AS q3, MAX(CAST("id" AS DOUBLE)) AS max FROM pp_packing_reading
-UNION ALL
-SELECT 'pp_packing_reading' AS table_name, 'session_id' AS column_name, COUNT(CAST("session_id" AS DOUBLE)) AS count, AVG(CAST("session_id" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("session_id" AS DOUBLE)) AS std, MIN(CAST("session_id" AS DOUBLE)) AS min, quantile_cont(CAST("session_id" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("session_id" AS DOUBLE), 0.5) AS median, quantile_cont(CAST("session_id" AS DOUBLE), 0.75) AS q3, MAX(CAST("session_id" AS DOUBLE)) AS max FROM pp_packing_reading
-UNION ALL
-SELECT 'pp_soaking' AS table_name, 'session_id' AS column_name, COUNT(CAST("session_id" AS DOUBLE)) AS count, AVG(CAST("session_id" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("session_id" AS DOUBLE)) AS std, MIN(CAST("session_id" AS DOUBLE)) AS min, quantile_cont(CAST("session_id" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("session_id" AS DOUBLE), 0.5) AS median, quantile_cont(CAST("session_id" AS DOUBLE), 0.75) AS q3, MAX(CAST("session_id" AS DOUBLE)) AS max FROM pp_soaking
-UNION ALL
-SELECT 'pp_soaking' AS table_name, 'tub_number' AS column_name, COUNT(CAST("tub_number" AS DOUBLE)) AS count, AVG(CAST("tub_number" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("tub_number" AS DOUBLE)) AS std, MIN(CAST("tub_number" AS DOUBLE)) AS min, quantile_cont(CAST("tub_number" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("tub_number" AS DOUBLE), 0.5) AS median, quantile_cont(CAST("tub_number" AS DOUBLE), 0.75) AS q3, MAX(CAST("tub_number" AS DOUBLE)) AS max FROM pp_soaking
-UNION ALL
-SELECT 'pp_soaking' AS table_name, 'soak_time' AS column_name, COUNT(CAST(NULLIF("soak_time", 'NaN'::DOUBLE) AS DOUBLE)) AS count, AVG(CAST(NULLIF("soak_time", 'NaN'::DOUBLE) AS DOUBLE)) AS mean, STDDEV_SAMP(CAST(NULLIF("soak_time", 'NaN'::DOUBLE) AS DOUBLE)) AS std, MIN(CAST(NULLIF("soak_time", 'NaN'::DOUBLE) AS DOUBLE)) AS min, quantile_cont(CAST(NULLIF("soak_time", 'NaN'::DOUBLE) AS DOUBLE), 0.25) AS q1, quantile_cont(CAST(NULLIF("soak_time", 'NaN'::DOUBLE) AS DOUBLE), 0.5) AS median, quantile_cont(CAST(NULLIF("soak_time", 'NaN'::DOUBLE) AS DOUBLE), 0.75) AS q3, MAX(CAST(NULLIF("soak_time", 'NaN'::DOUBLE) AS DOUBLE)) AS max FROM pp_soaking
-UNION ALL
-SELECT 'pp_soaking' AS table_name, 'crate_weight' AS column_name, COUNT(CAST(NULLIF("crate_weight", 'NaN'::DOUBLE) AS DOUBLE)) AS count, AVG(CAST(NULLIF("crate_weight", 'NaN'::DOUBLE) AS DOUBLE)) AS mean, STDDEV_SAMP(CAST(NULLIF("crate_weight", 'NaN'::DOUBLE) AS DOUBLE)) AS std, MIN(CAST(NULLIF("crate_weight", 'NaN'::DOUBLE) AS DOUBLE)) AS min, quantile_cont(CAST(NULLIF("crate_weight", 'NaN'::DOUBLE) AS DOUBLE), 0.25) AS q1, quantile_cont(CAST(NULLIF("crate_weight", 'NaN'::DOUBLE) AS DOUBLE), 0.5) AS median, quantile_cont(CAST(NULLIF("crate_weight", 'NaN'::DOUBLE) AS DOUBLE), 0.75) AS q3, MAX(CAST(NULLIF("crate_weight", 'NaN'::DOUBLE) AS DOUBLE)) AS max FROM pp_soaking
-UNION ALL
-SELECT 'pp_soaking' AS table_name, 'soakin_count' AS column_name, COUNT(CAST(NULLIF("soakin_count", 'NaN'::DOUBLE) AS DOUBLE)) AS count, AVG(CAST(NULLIF("soakin_count", 'NaN'::DOUBLE) AS DOUBLE)) AS mean, STDDEV_SAMP(CAST(NULLIF("soakin_count", 'NaN'::DOUBLE) AS DOUBLE)) AS std, MIN(CAST(NULLIF("soakin_count", 'NaN'::DOUBLE) AS DOUBLE)) AS min, quantile_cont(CAST(NULLIF("soakin_count", 'NaN'::DOUBLE) AS DOUBLE), 0.25) AS q1, quantile_cont(CAST(NULLIF("soakin_count", 'NaN'::DOUBLE) AS DOUBLE), 0.5) AS median, quantile_cont(CAST(NULLIF("soakin_count", 'NaN'::DOUBLE) AS DOUBLE), 0.75) AS q3, MAX(CAST(NULLIF("soakin_count", 'NaN'::DOUBLE) AS DOUBLE)) AS max FROM pp_soaking
-UNION ALL
-SELECT 'pp_soaking_lot' AS table_name, 'session_id' AS column_name, COUNT(CAST("session_id" AS DOUBLE)) AS count, AVG(CAST("session_id" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("session_id" AS DOUBLE)) AS std, MIN(CAST("session_id" AS DOUBLE)) AS min, quantile_cont(CAST("session_id" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("session_id" AS DOUBLE), 0.5) AS median, quantile_cont(CAST("session_id" AS DOUBLE), 0.75) AS q3, MAX(CAST("session_id" AS DOUBLE)) AS max FROM pp_soaking_lot
-UNION ALL
-SELECT 'pp_soaking_lot' AS table_name, 'grading_lot_id' AS column_name, COUNT(CAST("grading_lot_id" AS DOUBLE)) AS count, AVG(CAST("grading_lot_id" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("grading_lot_id" AS DOUBLE)) AS std, MIN(CAST("grading_lot_id" AS DOUBLE)) AS min, quantile_cont(CAST("grading_lot_id" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("grading_lot_id" AS DOUBLE), 0.5) AS median, quantile_cont(CAST("grading_lot_id" AS DOUBLE), 0.75) AS q3, MAX(CAST("grading_lot_id" AS DOUBLE)) AS max FROM pp_soaking_lot
-UNION ALL
-SELECT 'pp_soaking_lot' AS table_name, 'count' AS column_name, COUNT(CAST(NULLIF("count", 'NaN'::DOUBLE) AS DOUBLE)) AS count, AVG(CAST(NULLIF("count", 'NaN'::DOUBLE) AS DOUBLE)) AS mean, STDDEV_SAMP(CAST(NULLIF("count", 'NaN'::DOUBLE) AS DOUBLE)) AS std, MIN(CAST(NULLIF("count", 'NaN'::DOUBLE) AS DOUBLE)) AS min, quantile_cont(CAST(NULLIF("count", 'NaN'::DOUBLE) AS DOUBLE), 0.25) AS q1, quantile_cont(CAST(NULLIF("count", 'NaN'::DOUBLE) AS DOUBLE), 0.5) AS median, quantile_cont(CAST(NULLIF("count", 'NaN'::DOUBLE) AS DOUBLE), 0.75) AS q3, MAX(CAST(NULLIF("count", 'NaN'::DOUBLE) AS DOUBLE)) AS max FROM pp_soaking_lot
-UNION ALL
-SELECT 'pp_soaking_readings' AS table_name, 'session_id' AS column_name, COUNT(CAST("session_id" AS DOUBLE)) AS count, AVG(CAST("session_id" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("session_id" AS DOUBLE)) AS std, MIN(CAST("session_id" AS DOUBLE)) AS min, quantile_cont(CAST("session_id" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("session_id" AS DOUBLE), 0.5) AS median, quantile_cont(CAST("session_id" AS DOUBLE), 0.75) AS q3, MAX(CAST("session_id" AS DOUBLE)) AS max FROM pp_soaking_readings
-UNION ALL
-SELECT 'pp_soaking_readings' AS table_name, 'tub_number' AS column_name, COUNT(CAST("tub_number" AS DOUBLE)) AS count, AVG(CAST("tub_number" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("tub_number" AS DOUBLE)) AS std, MIN(CAST("tub_number" AS DOUBLE)) AS min, quantile_cont(CAST("tub_number" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("tub_number" AS DOUBLE), 0.5) AS median, quantile_cont(CAST("tub_number" AS DOUBLE), 0.75) AS q3, MAX(CAST("tub_number" AS DOUBLE)) AS max FROM pp_soaking_readings
-UNION ALL
-SELECT 'pp_soaking_readings' AS table_name, 'sequence_number' AS column_name, COUNT(CAST("sequence_number" AS DOUBLE)) AS count, AVG(CAST("sequence_number" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("sequence_number" AS DOUBLE)) AS std, MIN(CAST("sequence_number" AS DOUBLE)) AS min, quantile_cont(CAST("sequence_number" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("sequence_number" AS DOUBLE), 0.5) AS median, quantile_cont(CAST("sequence_number" AS DOUBLE), 0.75) AS q3, MAX(CAST("sequence_number" AS DOUBLE)) AS max FROM pp_soaking_readings
-UNION ALL
-SELECT 'pp_soaking_readings' AS table_name, 'weight' AS column_name, COUNT(CAST(NULLIF("weight", 'NaN'::DOUBLE) AS DOUBLE)) AS count, AVG(CAST(NULLIF("weight", 'NaN'::DOUBLE) AS DOUBLE)) AS mean, STDDEV_SAMP(CAST(NULLIF("weight", 'NaN'::DOUBLE) AS DOUBLE)) AS std, MIN(CAST(NULLIF("weight", 'NaN'::DOUBLE) AS DOUBLE)) AS min, quantile_cont(CAST(NULLIF("weight", 'NaN'::DOUBLE) AS DOUBLE), 0.25) AS q1, quantile_cont(CAST(NULLIF("weight", 'NaN'::DOUBLE) AS DOUBLE), 0.5) AS median, quantile_cont(CAST(NULLIF("weight", 'NaN'::DOUBLE) AS DOUBLE), 0.75) AS q3, MAX(CAST(NULLIF("weight", 'NaN'::DOUBLE) AS DOUBLE)) AS max FROM pp_soaking_readings
-UNION ALL
-SELECT 'pp_soaking_readings' AS table_name, 'crates' AS column_name, COUNT(CAST("crates" AS DOUBLE)) AS count, AVG(CAST("crates" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("crates" AS DOUBLE)) AS std, MIN(CAST("crates" AS DOUBLE)) AS min, quantile_cont(CAST("crates" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("crates" AS DOUBLE), 0.5) AS median, quantile_cont(CAST("crates" AS DOUBLE), 0.75) AS q3, MAX(CAST("crates" AS DOUBLE)) AS max FROM pp_soaking_readings
-UNION ALL
-SELECT 'pp_soaking_readings' AS table_name, 'epoch' AS column_name, COUNT(CAST("epoch" AS DOUBLE)) AS count, AVG(CAST("epoch" AS DOUBLE)) AS mean, STDDEV_SAMP(CAST("epoch" AS DOUBLE)) AS std, MIN(CAST("epoch" AS DOUBLE)) AS min, quantile_cont(CAST("epoch" AS DOUBLE), 0.25) AS q1, quantile_cont(CAST("epoch" AS DOUBLE), 0.5) AS median, quantile_cont(CAST("epoch" AS DOUBLE), 0.75) AS q3, MAX(CAST("epoch" AS DOUBLE)) AS max FROM pp_soaking_readings
+WITH long AS (
+  FROM (SELECT 'grn' AS table_name, COLUMNS(['grn_id', 'indent_no'])::DOUBLE FROM grn)
+    UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(* EXCLUDE table_name)))
+  UNION ALL FROM (SELECT 'grn_items' AS table_name, COLUMNS(['grn_item_id', 'grn_id', 'indent_id', 'indent_item_id', 'quantity', 'count', 'price', 'boxes', 'received_boxes', 'soft_percentage', 'fungus_percentage', 'antibiotic_test', 'loose_shell'])::DOUBLE FROM grn_items)
+    UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(* EXCLUDE table_name)))
+  UNION ALL FROM (SELECT 'indent' AS table_name, COLUMNS(['indent_id'])::DOUBLE FROM indent)
+    UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(* EXCLUDE table_name)))
+  UNION ALL FROM (SELECT 'indent_items' AS table_name, COLUMNS(['indent_item_id', 'indent_id', 'farmer', 'expected_count', 'expected_qty', 'expected_price'])::DOUBLE FROM indent_items)
+    UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(* EXCLUDE table_name)))
+  UNION ALL FROM (SELECT 'pp_grading' AS table_name, COLUMNS(['session_id', 'lot_id', 'crate_weight'])::DOUBLE FROM pp_grading)
+    UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(* EXCLUDE table_name)))
+  UNION ALL FROM (SELECT 'pp_grading_readings' AS table_name, COLUMNS(['session_id', 'bin_number', 'sequence_number', 'count', 'weight', 'crates', 'epoch'])::DOUBLE FROM pp_grading_readings)
+    UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(* EXCLUDE table_name)))
+  UNION ALL FROM (SELECT 'pp_packing' AS table_name, COLUMNS(['session_id', 'net_weight', 'min_weight', 'no_of_pouches', 'pouch_weight', 'min_glaze', 'max_glaze'])::DOUBLE FROM pp_packing)
+    UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(* EXCLUDE table_name)))
+  UNION ALL FROM (SELECT 'pp_packing_master_readings' AS table_name, COLUMNS(['session_id', 'sequence_number', 'weight', 'weight_limit'])::DOUBLE FROM pp_packing_master_readings)
+    UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(* EXCLUDE table_name)))
+  UNION ALL FROM (SELECT 'pp_packing_reading' AS table_name, COLUMNS(['id', 'session_id'])::DOUBLE FROM pp_packing_reading)
+    UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(* EXCLUDE table_name)))
+  UNION ALL FROM (SELECT 'pp_soaking' AS table_name, COLUMNS(['session_id', 'tub_number', 'soak_time', 'crate_weight', 'soakin_count'])::DOUBLE FROM pp_soaking)
+    UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(* EXCLUDE table_name)))
+  UNION ALL FROM (SELECT 'pp_soaking_lot' AS table_name, COLUMNS(['session_id', 'grading_lot_id', 'count'])::DOUBLE FROM pp_soaking_lot)
+    UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(* EXCLUDE table_name)))
+  UNION ALL FROM (SELECT 'pp_soaking_readings' AS table_name, COLUMNS(['session_id', 'tub_number', 'sequence_number', 'weight', 'crates', 'epoch'])::DOUBLE FROM pp_soaking_readings)
+    UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(* EXCLUDE table_name)))
+)
+SELECT table_name, column_name, count(value) AS count, avg(value) AS mean, stddev_samp(value) AS std, min(value) AS min,
+       quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.5) AS median, quantile_cont(value, 0.75) AS q3, max(value) AS max
+FROM long GROUP BY ALL

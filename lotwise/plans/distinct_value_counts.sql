@@ -1,214 +1,30 @@
 -- Distinct non-null values, non-null values and rows of every column (DuckDB dialect).
-SELECT 'grn' AS table_name, 'grn_id' AS column_name, COUNT(DISTINCT "grn_id") AS distinct_values, COUNT("grn_id") AS non_null, COUNT(*) AS rows FROM grn
-UNION ALL
-SELECT 'grn' AS table_name, 'indent_no' AS column_name, COUNT(DISTINCT "indent_no") AS distinct_values, COUNT("indent_no") AS non_null, COUNT(*) AS rows FROM grn
-UNION ALL
-SELECT 'grn' AS table_name, 'grn_date' AS column_name, COUNT(DISTINCT "grn_date") AS distinct_values, COUNT("grn_date") AS non_null, COUNT(*) AS rows FROM grn
-UNION ALL
-SELECT 'grn' AS table_name, 'created_at' AS column_name, COUNT(DISTINCT "created_at") AS distinct_values, COUNT("created_at") AS non_null, COUNT(*) AS rows FROM grn
-UNION ALL
-SELECT 'grn_items' AS table_name, 'grn_item_id' AS column_name, COUNT(DISTINCT "grn_item_id") AS distinct_values, COUNT("grn_item_id") AS non_null, COUNT(*) AS rows FROM grn_items
-UNION ALL
-SELECT 'grn_items' AS table_name, 'grn_id' AS column_name, COUNT(DISTINCT "grn_id") AS distinct_values, COUNT("grn_id") AS non_null, COUNT(*) AS rows FROM grn_items
-UNION ALL
-SELECT 'grn_items' AS table_name, 'indent_id' AS column_name, COUNT(DISTINCT "indent_id") AS distinct_values, COUNT("indent_id") AS non_null, COUNT(*) AS rows FROM grn_items
-UNION ALL
-SELECT 'grn_items' AS table_name, 'indent_item_id' AS column_name, COUNT(DISTINCT "indent_item_id") AS distinct_values, COUNT("indent_item_id") AS non_null, COUNT(*) AS rows FROM grn_items
-UNION ALL
-SELECT 'grn_items' AS table_name, 'lot_number' AS column_name, COUNT(DISTINCT "lot_number") AS distinct_values, COUNT("lot_number") AS non_null, COUNT(*) AS rows FROM grn_items
-UNION ALL
-SELECT 'grn_items' AS table_name, 'plant_lot_number' AS column_name, COUNT(DISTINCT "plant_lot_number") AS distinct_values, COUNT("plant_lot_number") AS non_null, COUNT(*) AS rows FROM grn_items
-UNION ALL
-SELECT 'grn_items' AS table_name, 'quantity' AS column_name, COUNT(DISTINCT "quantity") AS distinct_values, COUNT("quantity") AS non_null, COUNT(*) AS rows FROM grn_items
-UNION ALL
-SELECT 'grn_items' AS table_name, 'count' AS column_name, COUNT(DISTINCT "count") AS distinct_values, COUNT("count") AS non_null, COUNT(*) AS rows FROM grn_items
-UNION ALL
-SELECT 'grn_items' AS table_name, 'price' AS column_name, COUNT(DISTINCT "price") AS distinct_values, COUNT("price") AS non_null, COUNT(*) AS rows FROM grn_items
-UNION ALL
-SELECT 'grn_items' AS table_name, 'boxes' AS column_name, COUNT(DISTINCT "boxes") AS distinct_values, COUNT("boxes") AS non_null, COUNT(*) AS rows FROM grn_items
-UNION ALL
-SELECT 'grn_items' AS table_name, 'received_boxes' AS column_name, COUNT(DISTINCT "received_boxes") AS distinct_values, COUNT("received_boxes") AS non_null, COUNT(*) AS rows FROM grn_items
-UNION ALL
-SELECT 'grn_items' AS table_name, 'soft_percentage' AS column_name, COUNT(DISTINCT "soft_percentage") AS distinct_values, COUNT("soft_percentage") AS non_null, COUNT(*) AS rows FROM grn_items
-UNION ALL
-SELECT 'grn_items' AS table_name, 'fungus_percentage' AS column_name, COUNT(DISTINCT "fungus_percentage") AS distinct_values, COUNT("fungus_percentage") AS non_null, COUNT(*) AS rows FROM grn_items
-UNION ALL
-SELECT 'grn_items' AS table_name, 'antibiotic_test' AS column_name, COUNT(DISTINCT "antibiotic_test") AS distinct_values, COUNT("antibiotic_test") AS non_null, COUNT(*) AS rows FROM grn_items
-UNION ALL
-SELECT 'grn_items' AS table_name, 'loose_shell' AS column_name, COUNT(DISTINCT "loose_shell") AS distinct_values, COUNT("loose_shell") AS non_null, COUNT(*) AS rows FROM grn_items
-UNION ALL
-SELECT 'grn_items' AS table_name, 'vi_inspection' AS column_name, COUNT(DISTINCT "vi_inspection") AS distinct_values, COUNT("vi_inspection") AS non_null, COUNT(*) AS rows FROM grn_items
-UNION ALL
-SELECT 'grn_items' AS table_name, 'rm_inspection' AS column_name, COUNT(DISTINCT "rm_inspection") AS distinct_values, COUNT("rm_inspection") AS non_null, COUNT(*) AS rows FROM grn_items
-UNION ALL
-SELECT 'grn_items' AS table_name, 'created_at' AS column_name, COUNT(DISTINCT "created_at") AS distinct_values, COUNT("created_at") AS non_null, COUNT(*) AS rows FROM grn_items
-UNION ALL
-SELECT 'indent' AS table_name, 'indent_id' AS column_name, COUNT(DISTINCT "indent_id") AS distinct_values, COUNT("indent_id") AS non_null, COUNT(*) AS rows FROM indent
-UNION ALL
-SELECT 'indent' AS table_name, 'indent_date' AS column_name, COUNT(DISTINCT "indent_date") AS distinct_values, COUNT("indent_date") AS non_null, COUNT(*) AS rows FROM indent
-UNION ALL
-SELECT 'indent' AS table_name, 'created_at' AS column_name, COUNT(DISTINCT "created_at") AS distinct_values, COUNT("created_at") AS non_null, COUNT(*) AS rows FROM indent
-UNION ALL
-SELECT 'indent_items' AS table_name, 'indent_item_id' AS column_name, COUNT(DISTINCT "indent_item_id") AS distinct_values, COUNT("indent_item_id") AS non_null, COUNT(*) AS rows FROM indent_items
-UNION ALL
-SELECT 'indent_items' AS table_name, 'indent_id' AS column_name, COUNT(DISTINCT "indent_id") AS distinct_values, COUNT("indent_id") AS non_null, COUNT(*) AS rows FROM indent_items
-UNION ALL
-SELECT 'indent_items' AS table_name, 'farmer' AS column_name, COUNT(DISTINCT "farmer") AS distinct_values, COUNT("farmer") AS non_null, COUNT(*) AS rows FROM indent_items
-UNION ALL
-SELECT 'indent_items' AS table_name, 'expected_count' AS column_name, COUNT(DISTINCT "expected_count") AS distinct_values, COUNT("expected_count") AS non_null, COUNT(*) AS rows FROM indent_items
-UNION ALL
-SELECT 'indent_items' AS table_name, 'expected_qty' AS column_name, COUNT(DISTINCT "expected_qty") AS distinct_values, COUNT("expected_qty") AS non_null, COUNT(*) AS rows FROM indent_items
-UNION ALL
-SELECT 'indent_items' AS table_name, 'expected_price' AS column_name, COUNT(DISTINCT "expected_price") AS distinct_values, COUNT("expected_price") AS non_null, COUNT(*) AS rows FROM indent_items
-UNION ALL
-SELECT 'indent_items' AS table_name, 'created_at' AS column_name, COUNT(DISTINCT "created_at") AS distinct_values, COUNT("created_at") AS non_null, COUNT(*) AS rows FROM indent_items
-UNION ALL
-SELECT 'pp_grading' AS table_name, 'session_id' AS column_name, COUNT(DISTINCT "session_id") AS distinct_values, COUNT("session_id") AS non_null, COUNT(*) AS rows FROM pp_grading
-UNION ALL
-SELECT 'pp_grading' AS table_name, 'lot_id' AS column_name, COUNT(DISTINCT "lot_id") AS distinct_values, COUNT("lot_id") AS non_null, COUNT(*) AS rows FROM pp_grading
-UNION ALL
-SELECT 'pp_grading' AS table_name, 'lot_name' AS column_name, COUNT(DISTINCT "lot_name") AS distinct_values, COUNT("lot_name") AS non_null, COUNT(*) AS rows FROM pp_grading
-UNION ALL
-SELECT 'pp_grading' AS table_name, 'crate_weight' AS column_name, COUNT(DISTINCT "crate_weight") AS distinct_values, COUNT("crate_weight") AS non_null, COUNT(*) AS rows FROM pp_grading
-UNION ALL
-SELECT 'pp_grading' AS table_name, 'status' AS column_name, COUNT(DISTINCT "status") AS distinct_values, COUNT("status") AS non_null, COUNT(*) AS rows FROM pp_grading
-UNION ALL
-SELECT 'pp_grading' AS table_name, 'tenant_id' AS column_name, COUNT(DISTINCT "tenant_id") AS distinct_values, COUNT("tenant_id") AS non_null, COUNT(*) AS rows FROM pp_grading
-UNION ALL
-SELECT 'pp_grading' AS table_name, 'location_id' AS column_name, COUNT(DISTINCT "location_id") AS distinct_values, COUNT("location_id") AS non_null, COUNT(*) AS rows FROM pp_grading
-UNION ALL
-SELECT 'pp_grading' AS table_name, 'closed_at' AS column_name, COUNT(DISTINCT "closed_at") AS distinct_values, COUNT("closed_at") AS non_null, COUNT(*) AS rows FROM pp_grading
-UNION ALL
-SELECT 'pp_grading' AS table_name, 'created_at' AS column_name, COUNT(DISTINCT "created_at") AS distinct_values, COUNT("created_at") AS non_null, COUNT(*) AS rows FROM pp_grading
-UNION ALL
-SELECT 'pp_grading_readings' AS table_name, 'session_id' AS column_name, COUNT(DISTINCT "session_id") AS distinct_values, COUNT("session_id") AS non_null, COUNT(*) AS rows FROM pp_grading_readings
-UNION ALL
-SELECT 'pp_grading_readings' AS table_name, 'bin_number' AS column_name, COUNT(DISTINCT "bin_number") AS distinct_values, COUNT("bin_number") AS non_null, COUNT(*) AS rows FROM pp_grading_readings
-UNION ALL
-SELECT 'pp_grading_readings' AS table_name, 'sequence_number' AS column_name, COUNT(DISTINCT "sequence_number") AS distinct_values, COUNT("sequence_number") AS non_null, COUNT(*) AS rows FROM pp_grading_readings
-UNION ALL
-SELECT 'pp_grading_readings' AS table_name, 'sale_order' AS column_name, COUNT(DISTINCT "sale_order") AS distinct_values, COUNT("sale_order") AS non_null, COUNT(*) AS rows FROM pp_grading_readings
-UNION ALL
-SELECT 'pp_grading_readings' AS table_name, 'product_sku' AS column_name, COUNT(DISTINCT "product_sku") AS distinct_values, COUNT("product_sku") AS non_null, COUNT(*) AS rows FROM pp_grading_readings
-UNION ALL
-SELECT 'pp_grading_readings' AS table_name, 'count' AS column_name, COUNT(DISTINCT "count") AS distinct_values, COUNT("count") AS non_null, COUNT(*) AS rows FROM pp_grading_readings
-UNION ALL
-SELECT 'pp_grading_readings' AS table_name, 'weight' AS column_name, COUNT(DISTINCT "weight") AS distinct_values, COUNT("weight") AS non_null, COUNT(*) AS rows FROM pp_grading_readings
-UNION ALL
-SELECT 'pp_grading_readings' AS table_name, 'crates' AS column_name, COUNT(DISTINCT "crates") AS distinct_values, COUNT("crates") AS non_null, COUNT(*) AS rows FROM pp_grading_readings
-UNION ALL
-SELECT 'pp_grading_readings' AS table_name, 'location_id' AS column_name, COUNT(DISTINCT "location_id") AS distinct_values, COUNT("location_id") AS non_null, COUNT(*) AS rows FROM pp_grading_readings
-UNION ALL
-SELECT 'pp_grading_readings' AS table_name, 'location_name' AS column_name, COUNT(DISTINCT "location_name") AS distinct_values, COUNT("location_name") AS non_null, COUNT(*) AS rows FROM pp_grading_readings
-UNION ALL
-SELECT 'pp_grading_readings' AS table_name, 'epoch' AS column_name, COUNT(DISTINCT "epoch") AS distinct_values, COUNT("epoch") AS non_null, COUNT(*) AS rows FROM pp_grading_readings
-UNION ALL
-SELECT 'pp_grading_readings' AS table_name, 'epoch_date' AS column_name, COUNT(DISTINCT "epoch_date") AS distinct_values, COUNT("epoch_date") AS non_null, COUNT(*) AS rows FROM pp_grading_readings
-UNION ALL
-SELECT 'pp_grading_readings' AS table_name, 'created_at' AS column_name, COUNT(DISTINCT "created_at") AS distinct_values, COUNT("created_at") AS non_null, COUNT(*) AS rows FROM pp_grading_readings
-UNION ALL
-SELECT 'pp_packing' AS table_name, 'session_id' AS column_name, COUNT(DISTINCT "session_id") AS distinct_values, COUNT("session_id") AS non_null, COUNT(*) AS rows FROM pp_packing
-UNION ALL
-SELECT 'pp_packing' AS table_name, 'unit_id' AS column_name, COUNT(DISTINCT "unit_id") AS distinct_values, COUNT("unit_id") AS non_null, COUNT(*) AS rows FROM pp_packing
-UNION ALL
-SELECT 'pp_packing' AS table_name, 'product_sku' AS column_name, COUNT(DISTINCT "product_sku") AS distinct_values, COUNT("product_sku") AS non_null, COUNT(*) AS rows FROM pp_packing
-UNION ALL
-SELECT 'pp_packing' AS table_name, 'customer_po' AS column_name, COUNT(DISTINCT "customer_po") AS distinct_values, COUNT("customer_po") AS non_null, COUNT(*) AS rows FROM pp_packing
-UNION ALL
-SELECT 'pp_packing' AS table_name, 'packing_style' AS column_name, COUNT(DISTINCT "packing_style") AS distinct_values, COUNT("packing_style") AS non_null, COUNT(*) AS rows FROM pp_packing
-UNION ALL
-SELECT 'pp_packing' AS table_name, 'net_weight' AS column_name, COUNT(DISTINCT "net_weight") AS distinct_values, COUNT("net_weight") AS non_null, COUNT(*) AS rows FROM pp_packing
-UNION ALL
-SELECT 'pp_packing' AS table_name, 'min_weight' AS column_name, COUNT(DISTINCT "min_weight") AS distinct_values, COUNT("min_weight") AS non_null, COUNT(*) AS rows FROM pp_packing
-UNION ALL
-SELECT 'pp_packing' AS table_name, 'no_of_pouches' AS column_name, COUNT(DISTINCT "no_of_pouches") AS distinct_values, COUNT("no_of_pouches") AS non_null, COUNT(*) AS rows FROM pp_packing
-UNION ALL
-SELECT 'pp_packing' AS table_name, 'pouch_weight' AS column_name, COUNT(DISTINCT "pouch_weight") AS distinct_values, COUNT("pouch_weight") AS non_null, COUNT(*) AS rows FROM pp_packing
-UNION ALL
-SELECT 'pp_packing' AS table_name, 'min_glaze' AS column_name, COUNT(DISTINCT "min_glaze") AS distinct_values, COUNT("min_glaze") AS non_null, COUNT(*) AS rows FROM pp_packing
-UNION ALL
-SELECT 'pp_packing' AS table_name, 'max_glaze' AS column_name, COUNT(DISTINCT "max_glaze") AS distinct_values, COUNT("max_glaze") AS non_null, COUNT(*) AS rows FROM pp_packing
-UNION ALL
-SELECT 'pp_packing' AS table_name, 'created_at' AS column_name, COUNT(DISTINCT "created_at") AS distinct_values, COUNT("created_at") AS non_null, COUNT(*) AS rows FROM pp_packing
-UNION ALL
-SELECT 'pp_packing_master_readings' AS table_name, 'session_id' AS column_name, COUNT(DISTINCT "session_id") AS distinct_values, COUNT("session_id") AS non_null, COUNT(*) AS rows FROM pp_packing_master_readings
-UNION ALL
-SELECT 'pp_packing_master_readings' AS table_name, 'unit_id' AS column_name, COUNT(DISTINCT "unit_id") AS distinct_values, COUNT("unit_id") AS non_null, COUNT(*) AS rows FROM pp_packing_master_readings
-UNION ALL
-SELECT 'pp_packing_master_readings' AS table_name, 'sequence_number' AS column_name, COUNT(DISTINCT "sequence_number") AS distinct_values, COUNT("sequence_number") AS non_null, COUNT(*) AS rows FROM pp_packing_master_readings
-UNION ALL
-SELECT 'pp_packing_master_readings' AS table_name, 'weight' AS column_name, COUNT(DISTINCT "weight") AS distinct_values, COUNT("weight") AS non_null, COUNT(*) AS rows FROM pp_packing_master_readings
-UNION ALL
-SELECT 'pp_packing_master_readings' AS table_name, 'weight_limit' AS column_name, COUNT(DISTINCT "weight_limit") AS distinct_values, COUNT("weight_limit") AS non_null, COUNT(*) AS rows FROM pp_packing_master_readings
-UNION ALL
-SELECT 'pp_packing_master_readings' AS table_name, 'created_at' AS column_name, COUNT(DISTINCT "created_at") AS distinct_values, COUNT("created_at") AS non_null, COUNT(*) AS rows FROM pp_packing_master_readings
-UNION ALL
-SELECT 'pp_packing_reading' AS table_name, 'id' AS column_name, COUNT(DISTINCT "id") AS distinct_values, COUNT("id") AS non_null, COUNT(*) AS rows FROM pp_packing_reading
-UNION ALL
-SELECT 'pp_packing_reading' AS table_name, 'session_id' AS column_name, COUNT(DISTINCT "session_id") AS distinct_values, COUNT("session_id") AS non_null, COUNT(*) AS rows FROM pp_packing_reading
-UNION ALL
-SELECT 'pp_packing_reading' AS table_name, 'unit_id' AS column_name, COUNT(DISTINCT "unit_id") AS distinct_values, COUNT("unit_id") AS non_null, COUNT(*) AS rows FROM pp_packing_reading
-UNION ALL
-SELECT 'pp_packing_reading' AS table_name, 'created_at' AS column_name, COUNT(DISTINCT "created_at") AS distinct_values, COUNT("created_at") AS non_null, COUNT(*) AS rows FROM pp_packing_reading
-UNION ALL
-SELECT 'pp_soaking' AS table_name, 'session_id' AS column_name, COUNT(DISTINCT "session_id") AS distinct_values, COUNT("session_id") AS non_null, COUNT(*) AS rows FROM pp_soaking
-UNION ALL
-SELECT 'pp_soaking' AS table_name, 'tenant_id' AS column_name, COUNT(DISTINCT "tenant_id") AS distinct_values, COUNT("tenant_id") AS non_null, COUNT(*) AS rows FROM pp_soaking
-UNION ALL
-SELECT 'pp_soaking' AS table_name, 'unit_id' AS column_name, COUNT(DISTINCT "unit_id") AS distinct_values, COUNT("unit_id") AS non_null, COUNT(*) AS rows FROM pp_soaking
-UNION ALL
-SELECT 'pp_soaking' AS table_name, 'tub_number' AS column_name, COUNT(DISTINCT "tub_number") AS distinct_values, COUNT("tub_number") AS non_null, COUNT(*) AS rows FROM pp_soaking
-UNION ALL
-SELECT 'pp_soaking' AS table_name, 'sale_order' AS column_name, COUNT(DISTINCT "sale_order") AS distinct_values, COUNT("sale_order") AS non_null, COUNT(*) AS rows FROM pp_soaking
-UNION ALL
-SELECT 'pp_soaking' AS table_name, 'sku' AS column_name, COUNT(DISTINCT "sku") AS distinct_values, COUNT("sku") AS non_null, COUNT(*) AS rows FROM pp_soaking
-UNION ALL
-SELECT 'pp_soaking' AS table_name, 'additives' AS column_name, COUNT(DISTINCT "additives") AS distinct_values, COUNT("additives") AS non_null, COUNT(*) AS rows FROM pp_soaking
-UNION ALL
-SELECT 'pp_soaking' AS table_name, 'brand' AS column_name, COUNT(DISTINCT "brand") AS distinct_values, COUNT("brand") AS non_null, COUNT(*) AS rows FROM pp_soaking
-UNION ALL
-SELECT 'pp_soaking' AS table_name, 'process_type' AS column_name, COUNT(DISTINCT "process_type") AS distinct_values, COUNT("process_type") AS non_null, COUNT(*) AS rows FROM pp_soaking
-UNION ALL
-SELECT 'pp_soaking' AS table_name, 'status' AS column_name, COUNT(DISTINCT "status") AS distinct_values, COUNT("status") AS non_null, COUNT(*) AS rows FROM pp_soaking
-UNION ALL
-SELECT 'pp_soaking' AS table_name, 'soak_started_at' AS column_name, COUNT(DISTINCT "soak_started_at") AS distinct_values, COUNT("soak_started_at") AS non_null, COUNT(*) AS rows FROM pp_soaking
-UNION ALL
-SELECT 'pp_soaking' AS table_name, 'closed_at' AS column_name, COUNT(DISTINCT "closed_at") AS distinct_values, COUNT("closed_at") AS non_null, COUNT(*) AS rows FROM pp_soaking
-UNION ALL
-SELECT 'pp_soaking' AS table_name, 'soak_time' AS column_name, COUNT(DISTINCT "soak_time") AS distinct_values, COUNT("soak_time") AS non_null, COUNT(*) AS rows FROM pp_soaking
-UNION ALL
-SELECT 'pp_soaking' AS table_name, 'crate_weight' AS column_name, COUNT(DISTINCT "crate_weight") AS distinct_values, COUNT("crate_weight") AS non_null, COUNT(*) AS rows FROM pp_soaking
-UNION ALL
-SELECT 'pp_soaking' AS table_name, 'soakin_count' AS column_name, COUNT(DISTINCT "soakin_count") AS distinct_values, COUNT("soakin_count") AS non_null, COUNT(*) AS rows FROM pp_soaking
-UNION ALL
-SELECT 'pp_soaking' AS table_name, 'created_at' AS column_name, COUNT(DISTINCT "created_at") AS distinct_values, COUNT("created_at") AS non_null, COUNT(*) AS rows FROM pp_soaking
-UNION ALL
-SELECT 'pp_soaking_lot' AS table_name, 'session_id' AS column_name, COUNT(DISTINCT "session_id") AS distinct_values, COUNT("session_id") AS non_null, COUNT(*) AS rows FROM pp_soaking_lot
-UNION ALL
-SELECT 'pp_soaking_lot' AS table_name, 'lot_number' AS column_name, COUNT(DISTINCT "lot_number") AS distinct_values, COUNT("lot_number") AS non_null, COUNT(*) AS rows FROM pp_soaking_lot
-UNION ALL
-SELECT 'pp_soaking_lot' AS table_name, 'grading_lot_id' AS column_name, COUNT(DISTINCT "grading_lot_id") AS distinct_values, COUNT("grading_lot_id") AS non_null, COUNT(*) AS rows FROM pp_soaking_lot
-UNION ALL
-SELECT 'pp_soaking_lot' AS table_name, 'count' AS column_name, COUNT(DISTINCT "count") AS distinct_values, COUNT("count") AS non_null, COUNT(*) AS rows FROM pp_soaking_lot
-UNION ALL
-SELECT 'pp_soaking_lot' AS table_name, 'created_at' AS column_name, COUNT(DISTINCT "created_at") AS distinct_values, COUNT("created_at") AS non_null, COUNT(*) AS rows FROM pp_soaking_lot
-UNION ALL
-SELECT 'pp_soaking_readings' AS table_name, 'session_id' AS column_name, COUNT(DISTINCT "session_id") AS distinct_values, COUNT("session_id") AS non_null, COUNT(*) AS rows FROM pp_soaking_readings
-UNION ALL
-SELECT 'pp_soaking_readings' AS table_name, 'tub_number' AS column_name, COUNT(DISTINCT "tub_number") AS distinct_values, COUNT("tub_number") AS non_null, COUNT(*) AS rows FROM pp_soaking_readings
-UNION ALL
-SELECT 'pp_soaking_readings' AS table_name, 'sequence_number' AS column_name, COUNT(DISTINCT "sequence_number") AS distinct_values, COUNT("sequence_number") AS non_null, COUNT(*) AS rows FROM pp_soaking_readings
-UNION ALL
-SELECT 'pp_soaking_readings' AS table_name, 'weight' AS column_name, COUNT(DISTINCT "weight") AS distinct_values, COUNT("weight") AS non_null, COUNT(*) AS rows FROM pp_soaking_readings
-UNION ALL
-SELECT 'pp_soaking_readings' AS table_name, 'crates' AS column_name, COUNT(DISTINCT "crates") AS distinct_values, COUNT("crates") AS non_null, COUNT(*) AS rows FROM pp_soaking_readings
-UNION ALL
-SELECT 'pp_soaking_readings' AS table_name, 'location_id' AS column_name, COUNT(DISTINCT "location_id") AS distinct_values, COUNT("location_id") AS non_null, COUNT(*) AS rows FROM pp_soaking_readings
-UNION ALL
-SELECT 'pp_soaking_readings' AS table_name, 'location_name' AS column_name, COUNT(DISTINCT "location_name") AS distinct_values, COUNT("location_name") AS non_null, COUNT(*) AS rows FROM pp_soaking_readings
-UNION ALL
-SELECT 'pp_soaking_readings' AS table_name, 'epoch' AS column_name, COUNT(DISTINCT "epoch") AS distinct_values, COUNT("epoch") AS non_null, COUNT(*) AS rows FROM pp_soaking_readings
-UNION ALL
-SELECT 'pp_soaking_readings' AS table_name, 'epoch_date' AS column_name, COUNT(DISTINCT "epoch_date") AS distinct_values, COUNT("epoch_date") AS non_null, COUNT(*) AS rows FROM pp_soaking_readings
-UNION ALL
-SELECT 'pp_soaking_readings' AS table_name, 'created_at' AS column_name, COUNT(DISTINCT "created_at") AS distinct_values, COUNT("created_at") AS non_null, COUNT(*) AS rows FROM pp_soaking_readings
+-- Text forms are one-to-one with the values of a column.
+WITH long AS (
+  FROM (SELECT 'grn' AS table_name, COLUMNS(*)::VARCHAR FROM grn)
+    UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(* EXCLUDE table_name)))
+  UNION ALL FROM (SELECT 'grn_items' AS table_name, COLUMNS(*)::VARCHAR FROM grn_items)
+    UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(* EXCLUDE table_name)))
+  UNION ALL FROM (SELECT 'indent' AS table_name, COLUMNS(*)::VARCHAR FROM indent)
+    UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(* EXCLUDE table_name)))
+  UNION ALL FROM (SELECT 'indent_items' AS table_name, COLUMNS(*)::VARCHAR FROM indent_items)
+    UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(* EXCLUDE table_name)))
+  UNION ALL FROM (SELECT 'pp_grading' AS table_name, COLUMNS(*)::VARCHAR FROM pp_grading)
+    UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(* EXCLUDE table_name)))
+  UNION ALL FROM (SELECT 'pp_grading_readings' AS table_name, COLUMNS(*)::VARCHAR FROM pp_grading_readings)
+    UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(* EXCLUDE table_name)))
+  UNION ALL FROM (SELECT 'pp_packing' AS table_name, COLUMNS(*)::VARCHAR FROM pp_packing)
+    UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(* EXCLUDE table_name)))
+  UNION ALL FROM (SELECT 'pp_packing_master_readings' AS table_name, COLUMNS(*)::VARCHAR FROM pp_packing_master_readings)
+    UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(* EXCLUDE table_name)))
+  UNION ALL FROM (SELECT 'pp_packing_reading' AS table_name, COLUMNS(*)::VARCHAR FROM pp_packing_reading)
+    UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(* EXCLUDE table_name)))
+  UNION ALL FROM (SELECT 'pp_soaking' AS table_name, COLUMNS(*)::VARCHAR FROM pp_soaking)
+    UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(* EXCLUDE table_name)))
+  UNION ALL FROM (SELECT 'pp_soaking_lot' AS table_name, COLUMNS(*)::VARCHAR FROM pp_soaking_lot)
+    UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(* EXCLUDE table_name)))
+  UNION ALL FROM (SELECT 'pp_soaking_readings' AS table_name, COLUMNS(*)::VARCHAR FROM pp_soaking_readings)
+    UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(* EXCLUDE table_name)))
+)
+SELECT table_name, column_name, count(DISTINCT value) AS distinct_values, count(value) AS non_null, count(*) AS rows
+FROM long GROUP BY ALL

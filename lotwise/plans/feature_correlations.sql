@@ -1,222 +1,21 @@
 -- Pearson correlation of every ordered pair of a table's features (DuckDB dialect).
-SELECT 'grn_items' AS table_name, 'quantity' AS feature_a, 'quantity' AS feature_b, CASE WHEN COUNT(CASE WHEN "quantity" IS NOT NULL AND "quantity" IS NOT NULL THEN CAST("quantity" AS DOUBLE) END) >= 2 AND STDDEV_SAMP(CASE WHEN "quantity" IS NOT NULL AND "quantity" IS NOT NULL THEN CAST("quantity" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "quantity" IS NOT NULL AND "quantity" IS NOT NULL THEN CAST("quantity" AS DOUBLE) END) > 0 THEN GREATEST(-1.0, LEAST(1.0, COVAR_SAMP(CASE WHEN "quantity" IS NOT NULL AND "quantity" IS NOT NULL THEN CAST("quantity" AS DOUBLE) END, CASE WHEN "quantity" IS NOT NULL AND "quantity" IS NOT NULL THEN CAST("quantity" AS DOUBLE) END) / (STDDEV_SAMP(CASE WHEN "quantity" IS NOT NULL AND "quantity" IS NOT NULL THEN CAST("quantity" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "quantity" IS NOT NULL AND "quantity" IS NOT NULL THEN CAST("quantity" AS DOUBLE) END)))) END AS corr, COUNT(CASE WHEN "quantity" IS NOT NULL AND "quantity" IS NOT NULL THEN CAST("quantity" AS DOUBLE) END) AS pairs FROM grn_items
-UNION ALL
-SELECT 'grn_items' AS table_name, 'quantity' AS feature_a, 'count' AS feature_b, CASE WHEN COUNT(CASE WHEN "quantity" IS NOT NULL AND "count" IS NOT NULL THEN CAST("quantity" AS DOUBLE) END) >= 2 AND STDDEV_SAMP(CASE WHEN "quantity" IS NOT NULL AND "count" IS NOT NULL THEN CAST("quantity" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "quantity" IS NOT NULL AND "count" IS NOT NULL THEN CAST("count" AS DOUBLE) END) > 0 THEN GREATEST(-1.0, LEAST(1.0, COVAR_SAMP(CASE WHEN "quantity" IS NOT NULL AND "count" IS NOT NULL THEN CAST("quantity" AS DOUBLE) END, CASE WHEN "quantity" IS NOT NULL AND "count" IS NOT NULL THEN CAST("count" AS DOUBLE) END) / (STDDEV_SAMP(CASE WHEN "quantity" IS NOT NULL AND "count" IS NOT NULL THEN CAST("quantity" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "quantity" IS NOT NULL AND "count" IS NOT NULL THEN CAST("count" AS DOUBLE) END)))) END AS corr, COUNT(CASE WHEN "quantity" IS NOT NULL AND "count" IS NOT NULL THEN CAST("quantity" AS DOUBLE) END) AS pairs FROM grn_items
-UNION ALL
-SELECT 'grn_items' AS table_name, 'quantity' AS feature_a, 'received_boxes' AS feature_b, CASE WHEN COUNT(CASE WHEN "quantity" IS NOT NULL AND "received_boxes" IS NOT NULL THEN CAST("quantity" AS DOUBLE) END) >= 2 AND STDDEV_SAMP(CASE WHEN "quantity" IS NOT NULL AND "received_boxes" IS NOT NULL THEN CAST("quantity" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "quantity" IS NOT NULL AND "received_boxes" IS NOT NULL THEN CAST("received_boxes" AS DOUBLE) END) > 0 THEN GREATEST(-1.0, LEAST(1.0, COVAR_SAMP(CASE WHEN "quantity" IS NOT NULL AND "received_boxes" IS NOT NULL THEN CAST("quantity" AS DOUBLE) END, CASE WHEN "quantity" IS NOT NULL AND "received_boxes" IS NOT NULL THEN CAST("received_boxes" AS DOUBLE) END) / (STDDEV_SAMP(CASE WHEN "quantity" IS NOT NULL AND "received_boxes" IS NOT NULL THEN CAST("quantity" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "quantity" IS NOT NULL AND "received_boxes" IS NOT NULL THEN CAST("received_boxes" AS DOUBLE) END)))) END AS corr, COUNT(CASE WHEN "quantity" IS NOT NULL AND "received_boxes" IS NOT NULL THEN CAST("quantity" AS DOUBLE) END) AS pairs FROM grn_items
-UNION ALL
-SELECT 'grn_items' AS table_name, 'quantity' AS feature_a, 'soft_percentage' AS feature_b, CASE WHEN COUNT(CASE WHEN "quantity" IS NOT NULL AND "soft_percentage" IS NOT NULL THEN CAST("quantity" AS DOUBLE) END) >= 2 AND STDDEV_SAMP(CASE WHEN "quantity" IS NOT NULL AND "soft_percentage" IS NOT NULL THEN CAST("quantity" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "quantity" IS NOT NULL AND "soft_percentage" IS NOT NULL THEN CAST("soft_percentage" AS DOUBLE) END) > 0 THEN GREATEST(-1.0, LEAST(1.0, COVAR_SAMP(CASE WHEN "quantity" IS NOT NULL AND "soft_percentage" IS NOT NULL THEN CAST("quantity" AS DOUBLE) END, CASE WHEN "quantity" IS NOT NULL AND "soft_percentage" IS NOT NULL THEN CAST("soft_percentage" AS DOUBLE) END) / (STDDEV_SAMP(CASE WHEN "quantity" IS NOT NULL AND "soft_percentage" IS NOT NULL THEN CAST("quantity" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "quantity" IS NOT NULL AND "soft_percentage" IS NOT NULL THEN CAST("soft_percentage" AS DOUBLE) END)))) END AS corr, COUNT(CASE WHEN "quantity" IS NOT NULL AND "soft_percentage" IS NOT NULL THEN CAST("quantity" AS DOUBLE) END) AS pairs FROM grn_items
-UNION ALL
-SELECT 'grn_items' AS table_name, 'quantity' AS feature_a, 'boxes' AS feature_b, CASE WHEN COUNT(CASE WHEN "quantity" IS NOT NULL AND "boxes" IS NOT NULL THEN CAST("quantity" AS DOUBLE) END) >= 2 AND STDDEV_SAMP(CASE WHEN "quantity" IS NOT NULL AND "boxes" IS NOT NULL THEN CAST("quantity" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "quantity" IS NOT NULL AND "boxes" IS NOT NULL THEN CAST("boxes" AS DOUBLE) END) > 0 THEN GREATEST(-1.0, LEAST(1.0, COVAR_SAMP(CASE WHEN "quantity" IS NOT NULL AND "boxes" IS NOT NULL THEN CAST("quantity" AS DOUBLE) END, CASE WHEN "quantity" IS NOT NULL AND "boxes" IS NOT NULL THEN CAST("boxes" AS DOUBLE) END) / (STDDEV_SAMP(CASE WHEN "quantity" IS NOT NULL AND "boxes" IS NOT NULL THEN CAST("quantity" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "quantity" IS NOT NULL AND "boxes" IS NOT NULL THEN CAST("boxes" AS DOUBLE) END)))) END AS corr, COUNT(CASE WHEN "quantity" IS NOT NULL AND "boxes" IS NOT NULL THEN CAST("quantity" AS DOUBLE) END) AS pairs FROM grn_items
-UNION ALL
-SELECT 'grn_items' AS table_name, 'quantity' AS feature_a, 'antibiotic_test' AS feature_b, CASE WHEN COUNT(CASE WHEN "quantity" IS NOT NULL AND "antibiotic_test" IS NOT NULL THEN CAST("quantity" AS DOUBLE) END) >= 2 AND STDDEV_SAMP(CASE WHEN "quantity" IS NOT NULL AND "antibiotic_test" IS NOT NULL THEN CAST("quantity" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "quantity" IS NOT NULL AND "antibiotic_test" IS NOT NULL THEN CAST("antibiotic_test" AS DOUBLE) END) > 0 THEN GREATEST(-1.0, LEAST(1.0, COVAR_SAMP(CASE WHEN "quantity" IS NOT NULL AND "antibiotic_test" IS NOT NULL THEN CAST("quantity" AS DOUBLE) END, CASE WHEN "quantity" IS NOT NULL AND "antibiotic_test" IS NOT NULL THEN CAST("antibiotic_test" AS DOUBLE) END) / (STDDEV_SAMP(CASE WHEN "quantity" IS NOT NULL AND "antibiotic_test" IS NOT NULL THEN CAST("quantity" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "quantity" IS NOT NULL AND "antibiotic_test" IS NOT NULL THEN CAST("antibiotic_test" AS DOUBLE) END)))) END AS corr, COUNT(CASE WHEN "quantity" IS NOT NULL AND "antibiotic_test" IS NOT NULL THEN CAST("quantity" AS DOUBLE) END) AS pairs FROM grn_items
-UNION ALL
-SELECT 'grn_items' AS table_name, 'quantity' AS feature_a, 'fungus_percentage' AS feature_b, CASE WHEN COUNT(CASE WHEN "quantity" IS NOT NULL AND "fungus_percentage" IS NOT NULL THEN CAST("quantity" AS DOUBLE) END) >= 2 AND STDDEV_SAMP(CASE WHEN "quantity" IS NOT NULL AND "fungus_percentage" IS NOT NULL THEN CAST("quantity" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "quantity" IS NOT NULL AND "fungus_percentage" IS NOT NULL THEN CAST("fungus_percentage" AS DOUBLE) END) > 0 THEN GREATEST(-1.0, LEAST(1.0, COVAR_SAMP(CASE WHEN "quantity" IS NOT NULL AND "fungus_percentage" IS NOT NULL THEN CAST("quantity" AS DOUBLE) END, CASE WHEN "quantity" IS NOT NULL AND "fungus_percentage" IS NOT NULL THEN CAST("fungus_percentage" AS DOUBLE) END) / (STDDEV_SAMP(CASE WHEN "quantity" IS NOT NULL AND "fungus_percentage" IS NOT NULL THEN CAST("quantity" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "quantity" IS NOT NULL AND "fungus_percentage" IS NOT NULL THEN CAST("fungus_percentage" AS DOUBLE) END)))) END AS corr, COUNT(CASE WHEN "quantity" IS NOT NULL AND "fungus_percentage" IS NOT NULL THEN CAST("quantity" AS DOUBLE) END) AS pairs FROM grn_items
-UNION ALL
-SELECT 'grn_items' AS table_name, 'count' AS feature_a, 'quantity' AS feature_b, CASE WHEN COUNT(CASE WHEN "count" IS NOT NULL AND "quantity" IS NOT NULL THEN CAST("count" AS DOUBLE) END) >= 2 AND STDDEV_SAMP(CASE WHEN "count" IS NOT NULL AND "quantity" IS NOT NULL THEN CAST("count" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "count" IS NOT NULL AND "quantity" IS NOT NULL THEN CAST("quantity" AS DOUBLE) END) > 0 THEN GREATEST(-1.0, LEAST(1.0, COVAR_SAMP(CASE WHEN "count" IS NOT NULL AND "quantity" IS NOT NULL THEN CAST("count" AS DOUBLE) END, CASE WHEN "count" IS NOT NULL AND "quantity" IS NOT NULL THEN CAST("quantity" AS DOUBLE) END) / (STDDEV_SAMP(CASE WHEN "count" IS NOT NULL AND "quantity" IS NOT NULL THEN CAST("count" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "count" IS NOT NULL AND "quantity" IS NOT NULL THEN CAST("quantity" AS DOUBLE) END)))) END AS corr, COUNT(CASE WHEN "count" IS NOT NULL AND "quantity" IS NOT NULL THEN CAST("count" AS DOUBLE) END) AS pairs FROM grn_items
-UNION ALL
-SELECT 'grn_items' AS table_name, 'count' AS feature_a, 'count' AS feature_b, CASE WHEN COUNT(CASE WHEN "count" IS NOT NULL AND "count" IS NOT NULL THEN CAST("count" AS DOUBLE) END) >= 2 AND STDDEV_SAMP(CASE WHEN "count" IS NOT NULL AND "count" IS NOT NULL THEN CAST("count" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "count" IS NOT NULL AND "count" IS NOT NULL THEN CAST("count" AS DOUBLE) END) > 0 THEN GREATEST(-1.0, LEAST(1.0, COVAR_SAMP(CASE WHEN "count" IS NOT NULL AND "count" IS NOT NULL THEN CAST("count" AS DOUBLE) END, CASE WHEN "count" IS NOT NULL AND "count" IS NOT NULL THEN CAST("count" AS DOUBLE) END) / (STDDEV_SAMP(CASE WHEN "count" IS NOT NULL AND "count" IS NOT NULL THEN CAST("count" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "count" IS NOT NULL AND "count" IS NOT NULL THEN CAST("count" AS DOUBLE) END)))) END AS corr, COUNT(CASE WHEN "count" IS NOT NULL AND "count" IS NOT NULL THEN CAST("count" AS DOUBLE) END) AS pairs FROM grn_items
-UNION ALL
-SELECT 'grn_items' AS table_name, 'count' AS feature_a, 'received_boxes' AS feature_b, CASE WHEN COUNT(CASE WHEN "count" IS NOT NULL AND "received_boxes" IS NOT NULL THEN CAST("count" AS DOUBLE) END) >= 2 AND STDDEV_SAMP(CASE WHEN "count" IS NOT NULL AND "received_boxes" IS NOT NULL THEN CAST("count" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "count" IS NOT NULL AND "received_boxes" IS NOT NULL THEN CAST("received_boxes" AS DOUBLE) END) > 0 THEN GREATEST(-1.0, LEAST(1.0, COVAR_SAMP(CASE WHEN "count" IS NOT NULL AND "received_boxes" IS NOT NULL THEN CAST("count" AS DOUBLE) END, CASE WHEN "count" IS NOT NULL AND "received_boxes" IS NOT NULL THEN CAST("received_boxes" AS DOUBLE) END) / (STDDEV_SAMP(CASE WHEN "count" IS NOT NULL AND "received_boxes" IS NOT NULL THEN CAST("count" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "count" IS NOT NULL AND "received_boxes" IS NOT NULL THEN CAST("received_boxes" AS DOUBLE) END)))) END AS corr, COUNT(CASE WHEN "count" IS NOT NULL AND "received_boxes" IS NOT NULL THEN CAST("count" AS DOUBLE) END) AS pairs FROM grn_items
-UNION ALL
-SELECT 'grn_items' AS table_name, 'count' AS feature_a, 'soft_percentage' AS feature_b, CASE WHEN COUNT(CASE WHEN "count" IS NOT NULL AND "soft_percentage" IS NOT NULL THEN CAST("count" AS DOUBLE) END) >= 2 AND STDDEV_SAMP(CASE WHEN "count" IS NOT NULL AND "soft_percentage" IS NOT NULL THEN CAST("count" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "count" IS NOT NULL AND "soft_percentage" IS NOT NULL THEN CAST("soft_percentage" AS DOUBLE) END) > 0 THEN GREATEST(-1.0, LEAST(1.0, COVAR_SAMP(CASE WHEN "count" IS NOT NULL AND "soft_percentage" IS NOT NULL THEN CAST("count" AS DOUBLE) END, CASE WHEN "count" IS NOT NULL AND "soft_percentage" IS NOT NULL THEN CAST("soft_percentage" AS DOUBLE) END) / (STDDEV_SAMP(CASE WHEN "count" IS NOT NULL AND "soft_percentage" IS NOT NULL THEN CAST("count" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "count" IS NOT NULL AND "soft_percentage" IS NOT NULL THEN CAST("soft_percentage" AS DOUBLE) END)))) END AS corr, COUNT(CASE WHEN "count" IS NOT NULL AND "soft_percentage" IS NOT NULL THEN CAST("count" AS DOUBLE) END) AS pairs FROM grn_items
-UNION ALL
-SELECT 'grn_items' AS table_name, 'count' AS feature_a, 'boxes' AS feature_b, CASE WHEN COUNT(CASE WHEN "count" IS NOT NULL AND "boxes" IS NOT NULL THEN CAST("count" AS DOUBLE) END) >= 2 AND STDDEV_SAMP(CASE WHEN "count" IS NOT NULL AND "boxes" IS NOT NULL THEN CAST("count" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "count" IS NOT NULL AND "boxes" IS NOT NULL THEN CAST("boxes" AS DOUBLE) END) > 0 THEN GREATEST(-1.0, LEAST(1.0, COVAR_SAMP(CASE WHEN "count" IS NOT NULL AND "boxes" IS NOT NULL THEN CAST("count" AS DOUBLE) END, CASE WHEN "count" IS NOT NULL AND "boxes" IS NOT NULL THEN CAST("boxes" AS DOUBLE) END) / (STDDEV_SAMP(CASE WHEN "count" IS NOT NULL AND "boxes" IS NOT NULL THEN CAST("count" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "count" IS NOT NULL AND "boxes" IS NOT NULL THEN CAST("boxes" AS DOUBLE) END)))) END AS corr, COUNT(CASE WHEN "count" IS NOT NULL AND "boxes" IS NOT NULL THEN CAST("count" AS DOUBLE) END) AS pairs FROM grn_items
-UNION ALL
-SELECT 'grn_items' AS table_name, 'count' AS feature_a, 'antibiotic_test' AS feature_b, CASE WHEN COUNT(CASE WHEN "count" IS NOT NULL AND "antibiotic_test" IS NOT NULL THEN CAST("count" AS DOUBLE) END) >= 2 AND STDDEV_SAMP(CASE WHEN "count" IS NOT NULL AND "antibiotic_test" IS NOT NULL THEN CAST("count" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "count" IS NOT NULL AND "antibiotic_test" IS NOT NULL THEN CAST("antibiotic_test" AS DOUBLE) END) > 0 THEN GREATEST(-1.0, LEAST(1.0, COVAR_SAMP(CASE WHEN "count" IS NOT NULL AND "antibiotic_test" IS NOT NULL THEN CAST("count" AS DOUBLE) END, CASE WHEN "count" IS NOT NULL AND "antibiotic_test" IS NOT NULL THEN CAST("antibiotic_test" AS DOUBLE) END) / (STDDEV_SAMP(CASE WHEN "count" IS NOT NULL AND "antibiotic_test" IS NOT NULL THEN CAST("count" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "count" IS NOT NULL AND "antibiotic_test" IS NOT NULL THEN CAST("antibiotic_test" AS DOUBLE) END)))) END AS corr, COUNT(CASE WHEN "count" IS NOT NULL AND "antibiotic_test" IS NOT NULL THEN CAST("count" AS DOUBLE) END) AS pairs FROM grn_items
-UNION ALL
-SELECT 'grn_items' AS table_name, 'count' AS feature_a, 'fungus_percentage' AS feature_b, CASE WHEN COUNT(CASE WHEN "count" IS NOT NULL AND "fungus_percentage" IS NOT NULL THEN CAST("count" AS DOUBLE) END) >= 2 AND STDDEV_SAMP(CASE WHEN "count" IS NOT NULL AND "fungus_percentage" IS NOT NULL THEN CAST("count" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "count" IS NOT NULL AND "fungus_percentage" IS NOT NULL THEN CAST("fungus_percentage" AS DOUBLE) END) > 0 THEN GREATEST(-1.0, LEAST(1.0, COVAR_SAMP(CASE WHEN "count" IS NOT NULL AND "fungus_percentage" IS NOT NULL THEN CAST("count" AS DOUBLE) END, CASE WHEN "count" IS NOT NULL AND "fungus_percentage" IS NOT NULL THEN CAST("fungus_percentage" AS DOUBLE) END) / (STDDEV_SAMP(CASE WHEN "count" IS NOT NULL AND "fungus_percentage" IS NOT NULL THEN CAST("count" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "count" IS NOT NULL AND "fungus_percentage" IS NOT NULL THEN CAST("fungus_percentage" AS DOUBLE) END)))) END AS corr, COUNT(CASE WHEN "count" IS NOT NULL AND "fungus_percentage" IS NOT NULL THEN CAST("count" AS DOUBLE) END) AS pairs FROM grn_items
-UNION ALL
-SELECT 'grn_items' AS table_name, 'received_boxes' AS feature_a, 'quantity' AS feature_b, CASE WHEN COUNT(CASE WHEN "received_boxes" IS NOT NULL AND "quantity" IS NOT NULL THEN CAST("received_boxes" AS DOUBLE) END) >= 2 AND STDDEV_SAMP(CASE WHEN "received_boxes" IS NOT NULL AND "quantity" IS NOT NULL THEN CAST("received_boxes" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "received_boxes" IS NOT NULL AND "quantity" IS NOT NULL THEN CAST("quantity" AS DOUBLE) END) > 0 THEN GREATEST(-1.0, LEAST(1.0, COVAR_SAMP(CASE WHEN "received_boxes" IS NOT NULL AND "quantity" IS NOT NULL THEN CAST("received_boxes" AS DOUBLE) END, CASE WHEN "received_boxes" IS NOT NULL AND "quantity" IS NOT NULL THEN CAST("quantity" AS DOUBLE) END) / (STDDEV_SAMP(CASE WHEN "received_boxes" IS NOT NULL AND "quantity" IS NOT NULL THEN CAST("received_boxes" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "received_boxes" IS NOT NULL AND "quantity" IS NOT NULL THEN CAST("quantity" AS DOUBLE) END)))) END AS corr, COUNT(CASE WHEN "received_boxes" IS NOT NULL AND "quantity" IS NOT NULL THEN CAST("received_boxes" AS DOUBLE) END) AS pairs FROM grn_items
-UNION ALL
-SELECT 'grn_items' AS table_name, 'received_boxes' AS feature_a, 'count' AS feature_b, CASE WHEN COUNT(CASE WHEN "received_boxes" IS NOT NULL AND "count" IS NOT NULL THEN CAST("received_boxes" AS DOUBLE) END) >= 2 AND STDDEV_SAMP(CASE WHEN "received_boxes" IS NOT NULL AND "count" IS NOT NULL THEN CAST("received_boxes" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "received_boxes" IS NOT NULL AND "count" IS NOT NULL THEN CAST("count" AS DOUBLE) END) > 0 THEN GREATEST(-1.0, LEAST(1.0, COVAR_SAMP(CASE WHEN "received_boxes" IS NOT NULL AND "count" IS NOT NULL THEN CAST("received_boxes" AS DOUBLE) END, CASE WHEN "received_boxes" IS NOT NULL AND "count" IS NOT NULL THEN CAST("count" AS DOUBLE) END) / (STDDEV_SAMP(CASE WHEN "received_boxes" IS NOT NULL AND "count" IS NOT NULL THEN CAST("received_boxes" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "received_boxes" IS NOT NULL AND "count" IS NOT NULL THEN CAST("count" AS DOUBLE) END)))) END AS corr, COUNT(CASE WHEN "received_boxes" IS NOT NULL AND "count" IS NOT NULL THEN CAST("received_boxes" AS DOUBLE) END) AS pairs FROM grn_items
-UNION ALL
-SELECT 'grn_items' AS table_name, 'received_boxes' AS feature_a, 'received_boxes' AS feature_b, CASE WHEN COUNT(CASE WHEN "received_boxes" IS NOT NULL AND "received_boxes" IS NOT NULL THEN CAST("received_boxes" AS DOUBLE) END) >= 2 AND STDDEV_SAMP(CASE WHEN "received_boxes" IS NOT NULL AND "received_boxes" IS NOT NULL THEN CAST("received_boxes" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "received_boxes" IS NOT NULL AND "received_boxes" IS NOT NULL THEN CAST("received_boxes" AS DOUBLE) END) > 0 THEN GREATEST(-1.0, LEAST(1.0, COVAR_SAMP(CASE WHEN "received_boxes" IS NOT NULL AND "received_boxes" IS NOT NULL THEN CAST("received_boxes" AS DOUBLE) END, CASE WHEN "received_boxes" IS NOT NULL AND "received_boxes" IS NOT NULL THEN CAST("received_boxes" AS DOUBLE) END) / (STDDEV_SAMP(CASE WHEN "received_boxes" IS NOT NULL AND "received_boxes" IS NOT NULL THEN CAST("received_boxes" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "received_boxes" IS NOT NULL AND "received_boxes" IS NOT NULL THEN CAST("received_boxes" AS DOUBLE) END)))) END AS corr, COUNT(CASE WHEN "received_boxes" IS NOT NULL AND "received_boxes" IS NOT NULL THEN CAST("received_boxes" AS DOUBLE) END) AS pairs FROM grn_items
-UNION ALL
-SELECT 'grn_items' AS table_name, 'received_boxes' AS feature_a, 'soft_percentage' AS feature_b, CASE WHEN COUNT(CASE WHEN "received_boxes" IS NOT NULL AND "soft_percentage" IS NOT NULL THEN CAST("received_boxes" AS DOUBLE) END) >= 2 AND STDDEV_SAMP(CASE WHEN "received_boxes" IS NOT NULL AND "soft_percentage" IS NOT NULL THEN CAST("received_boxes" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "received_boxes" IS NOT NULL AND "soft_percentage" IS NOT NULL THEN CAST("soft_percentage" AS DOUBLE) END) > 0 THEN GREATEST(-1.0, LEAST(1.0, COVAR_SAMP(CASE WHEN "received_boxes" IS NOT NULL AND "soft_percentage" IS NOT NULL THEN CAST("received_boxes" AS DOUBLE) END, CASE WHEN "received_boxes" IS NOT NULL AND "soft_percentage" IS NOT NULL THEN CAST("soft_percentage" AS DOUBLE) END) / (STDDEV_SAMP(CASE WHEN "received_boxes" IS NOT NULL AND "soft_percentage" IS NOT NULL THEN CAST("received_boxes" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "received_boxes" IS NOT NULL AND "soft_percentage" IS NOT NULL THEN CAST("soft_percentage" AS DOUBLE) END)))) END AS corr, COUNT(CASE WHEN "received_boxes" IS NOT NULL AND "soft_percentage" IS NOT NULL THEN CAST("received_boxes" AS DOUBLE) END) AS pairs FROM grn_items
-UNION ALL
-SELECT 'grn_items' AS table_name, 'received_boxes' AS feature_a, 'boxes' AS feature_b, CASE WHEN COUNT(CASE WHEN "received_boxes" IS NOT NULL AND "boxes" IS NOT NULL THEN CAST("received_boxes" AS DOUBLE) END) >= 2 AND STDDEV_SAMP(CASE WHEN "received_boxes" IS NOT NULL AND "boxes" IS NOT NULL THEN CAST("received_boxes" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "received_boxes" IS NOT NULL AND "boxes" IS NOT NULL THEN CAST("boxes" AS DOUBLE) END) > 0 THEN GREATEST(-1.0, LEAST(1.0, COVAR_SAMP(CASE WHEN "received_boxes" IS NOT NULL AND "boxes" IS NOT NULL THEN CAST("received_boxes" AS DOUBLE) END, CASE WHEN "received_boxes" IS NOT NULL AND "boxes" IS NOT NULL THEN CAST("boxes" AS DOUBLE) END) / (STDDEV_SAMP(CASE WHEN "received_boxes" IS NOT NULL AND "boxes" IS NOT NULL THEN CAST("received_boxes" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "received_boxes" IS NOT NULL AND "boxes" IS NOT NULL THEN CAST("boxes" AS DOUBLE) END)))) END AS corr, COUNT(CASE WHEN "received_boxes" IS NOT NULL AND "boxes" IS NOT NULL THEN CAST("received_boxes" AS DOUBLE) END) AS pairs FROM grn_items
-UNION ALL
-SELECT 'grn_items' AS table_name, 'received_boxes' AS feature_a, 'antibiotic_test' AS feature_b, CASE WHEN COUNT(CASE WHEN "received_boxes" IS NOT NULL AND "antibiotic_test" IS NOT NULL THEN CAST("received_boxes" AS DOUBLE) END) >= 2 AND STDDEV_SAMP(CASE WHEN "received_boxes" IS NOT NULL AND "antibiotic_test" IS NOT NULL THEN CAST("received_boxes" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "received_boxes" IS NOT NULL AND "antibiotic_test" IS NOT NULL THEN CAST("antibiotic_test" AS DOUBLE) END) > 0 THEN GREATEST(-1.0, LEAST(1.0, COVAR_SAMP(CASE WHEN "received_boxes" IS NOT NULL AND "antibiotic_test" IS NOT NULL THEN CAST("received_boxes" AS DOUBLE) END, CASE WHEN "received_boxes" IS NOT NULL AND "antibiotic_test" IS NOT NULL THEN CAST("antibiotic_test" AS DOUBLE) END) / (STDDEV_SAMP(CASE WHEN "received_boxes" IS NOT NULL AND "antibiotic_test" IS NOT NULL THEN CAST("received_boxes" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "received_boxes" IS NOT NULL AND "antibiotic_test" IS NOT NULL THEN CAST("antibiotic_test" AS DOUBLE) END)))) END AS corr, COUNT(CASE WHEN "received_boxes" IS NOT NULL AND "antibiotic_test" IS NOT NULL THEN CAST("received_boxes" AS DOUBLE) END) AS pairs FROM grn_items
-UNION ALL
-SELECT 'grn_items' AS table_name, 'received_boxes' AS feature_a, 'fungus_percentage' AS feature_b, CASE WHEN COUNT(CASE WHEN "received_boxes" IS NOT NULL AND "fungus_percentage" IS NOT NULL THEN CAST("received_boxes" AS DOUBLE) END) >= 2 AND STDDEV_SAMP(CASE WHEN "received_boxes" IS NOT NULL AND "fungus_percentage" IS NOT NULL THEN CAST("received_boxes" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "received_boxes" IS NOT NULL AND "fungus_percentage" IS NOT NULL THEN CAST("fungus_percentage" AS DOUBLE) END) > 0 THEN GREATEST(-1.0, LEAST(1.0, COVAR_SAMP(CASE WHEN "received_boxes" IS NOT NULL AND "fungus_percentage" IS NOT NULL THEN CAST("received_boxes" AS DOUBLE) END, CASE WHEN "received_boxes" IS NOT NULL AND "fungus_percentage" IS NOT NULL THEN CAST("fungus_percentage" AS DOUBLE) END) / (STDDEV_SAMP(CASE WHEN "received_boxes" IS NOT NULL AND "fungus_percentage" IS NOT NULL THEN CAST("received_boxes" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "received_boxes" IS NOT NULL AND "fungus_percentage" IS NOT NULL THEN CAST("fungus_percentage" AS DOUBLE) END)))) END AS corr, COUNT(CASE WHEN "received_boxes" IS NOT NULL AND "fungus_percentage" IS NOT NULL THEN CAST("received_boxes" AS DOUBLE) END) AS pairs FROM grn_items
-UNION ALL
-SELECT 'grn_items' AS table_name, 'soft_percentage' AS feature_a, 'quantity' AS feature_b, CASE WHEN COUNT(CASE WHEN "soft_percentage" IS NOT NULL AND "quantity" IS NOT NULL THEN CAST("soft_percentage" AS DOUBLE) END) >= 2 AND STDDEV_SAMP(CASE WHEN "soft_percentage" IS NOT NULL AND "quantity" IS NOT NULL THEN CAST("soft_percentage" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "soft_percentage" IS NOT NULL AND "quantity" IS NOT NULL THEN CAST("quantity" AS DOUBLE) END) > 0 THEN GREATEST(-1.0, LEAST(1.0, COVAR_SAMP(CASE WHEN "soft_percentage" IS NOT NULL AND "quantity" IS NOT NULL THEN CAST("soft_percentage" AS DOUBLE) END, CASE WHEN "soft_percentage" IS NOT NULL AND "quantity" IS NOT NULL THEN CAST("quantity" AS DOUBLE) END) / (STDDEV_SAMP(CASE WHEN "soft_percentage" IS NOT NULL AND "quantity" IS NOT NULL THEN CAST("soft_percentage" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "soft_percentage" IS NOT NULL AND "quantity" IS NOT NULL THEN CAST("quantity" AS DOUBLE) END)))) END AS corr, COUNT(CASE WHEN "soft_percentage" IS NOT NULL AND "quantity" IS NOT NULL THEN CAST("soft_percentage" AS DOUBLE) END) AS pairs FROM grn_items
-UNION ALL
-SELECT 'grn_items' AS table_name, 'soft_percentage' AS feature_a, 'count' AS feature_b, CASE WHEN COUNT(CASE WHEN "soft_percentage" IS NOT NULL AND "count" IS NOT NULL THEN CAST("soft_percentage" AS DOUBLE) END) >= 2 AND STDDEV_SAMP(CASE WHEN "soft_percentage" IS NOT NULL AND "count" IS NOT NULL THEN CAST("soft_percentage" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "soft_percentage" IS NOT NULL AND "count" IS NOT NULL THEN CAST("count" AS DOUBLE) END) > 0 THEN GREATEST(-1.0, LEAST(1.0, COVAR_SAMP(CASE WHEN "soft_percentage" IS NOT NULL AND "count" IS NOT NULL THEN CAST("soft_percentage" AS DOUBLE) END, CASE WHEN "soft_percentage" IS NOT NULL AND "count" IS NOT NULL THEN CAST("count" AS DOUBLE) END) / (STDDEV_SAMP(CASE WHEN "soft_percentage" IS NOT NULL AND "count" IS NOT NULL THEN CAST("soft_percentage" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "soft_percentage" IS NOT NULL AND "count" IS NOT NULL THEN CAST("count" AS DOUBLE) END)))) END AS corr, COUNT(CASE WHEN "soft_percentage" IS NOT NULL AND "count" IS NOT NULL THEN CAST("soft_percentage" AS DOUBLE) END) AS pairs FROM grn_items
-UNION ALL
-SELECT 'grn_items' AS table_name, 'soft_percentage' AS feature_a, 'received_boxes' AS feature_b, CASE WHEN COUNT(CASE WHEN "soft_percentage" IS NOT NULL AND "received_boxes" IS NOT NULL THEN CAST("soft_percentage" AS DOUBLE) END) >= 2 AND STDDEV_SAMP(CASE WHEN "soft_percentage" IS NOT NULL AND "received_boxes" IS NOT NULL THEN CAST("soft_percentage" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "soft_percentage" IS NOT NULL AND "received_boxes" IS NOT NULL THEN CAST("received_boxes" AS DOUBLE) END) > 0 THEN GREATEST(-1.0, LEAST(1.0, COVAR_SAMP(CASE WHEN "soft_percentage" IS NOT NULL AND "received_boxes" IS NOT NULL THEN CAST("soft_percentage" AS DOUBLE) END, CASE WHEN "soft_percentage" IS NOT NULL AND "received_boxes" IS NOT NULL THEN CAST("received_boxes" AS DOUBLE) END) / (STDDEV_SAMP(CASE WHEN "soft_percentage" IS NOT NULL AND "received_boxes" IS NOT NULL THEN CAST("soft_percentage" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "soft_percentage" IS NOT NULL AND "received_boxes" IS NOT NULL THEN CAST("received_boxes" AS DOUBLE) END)))) END AS corr, COUNT(CASE WHEN "soft_percentage" IS NOT NULL AND "received_boxes" IS NOT NULL THEN CAST("soft_percentage" AS DOUBLE) END) AS pairs FROM grn_items
-UNION ALL
-SELECT 'grn_items' AS table_name, 'soft_percentage' AS feature_a, 'soft_percentage' AS feature_b, CASE WHEN COUNT(CASE WHEN "soft_percentage" IS NOT NULL AND "soft_percentage" IS NOT NULL THEN CAST("soft_percentage" AS DOUBLE) END) >= 2 AND STDDEV_SAMP(CASE WHEN "soft_percentage" IS NOT NULL AND "soft_percentage" IS NOT NULL THEN CAST("soft_percentage" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "soft_percentage" IS NOT NULL AND "soft_percentage" IS NOT NULL THEN CAST("soft_percentage" AS DOUBLE) END) > 0 THEN GREATEST(-1.0, LEAST(1.0, COVAR_SAMP(CASE WHEN "soft_percentage" IS NOT NULL AND "soft_percentage" IS NOT NULL THEN CAST("soft_percentage" AS DOUBLE) END, CASE WHEN "soft_percentage" IS NOT NULL AND "soft_percentage" IS NOT NULL THEN CAST("soft_percentage" AS DOUBLE) END) / (STDDEV_SAMP(CASE WHEN "soft_percentage" IS NOT NULL AND "soft_percentage" IS NOT NULL THEN CAST("soft_percentage" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "soft_percentage" IS NOT NULL AND "soft_percentage" IS NOT NULL THEN CAST("soft_percentage" AS DOUBLE) END)))) END AS corr, COUNT(CASE WHEN "soft_percentage" IS NOT NULL AND "soft_percentage" IS NOT NULL THEN CAST("soft_percentage" AS DOUBLE) END) AS pairs FROM grn_items
-UNION ALL
-SELECT 'grn_items' AS table_name, 'soft_percentage' AS feature_a, 'boxes' AS feature_b, CASE WHEN COUNT(CASE WHEN "soft_percentage" IS NOT NULL AND "boxes" IS NOT NULL THEN CAST("soft_percentage" AS DOUBLE) END) >= 2 AND STDDEV_SAMP(CASE WHEN "soft_percentage" IS NOT NULL AND "boxes" IS NOT NULL THEN CAST("soft_percentage" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "soft_percentage" IS NOT NULL AND "boxes" IS NOT NULL THEN CAST("boxes" AS DOUBLE) END) > 0 THEN GREATEST(-1.0, LEAST(1.0, COVAR_SAMP(CASE WHEN "soft_percentage" IS NOT NULL AND "boxes" IS NOT NULL THEN CAST("soft_percentage" AS DOUBLE) END, CASE WHEN "soft_percentage" IS NOT NULL AND "boxes" IS NOT NULL THEN CAST("boxes" AS DOUBLE) END) / (STDDEV_SAMP(CASE WHEN "soft_percentage" IS NOT NULL AND "boxes" IS NOT NULL THEN CAST("soft_percentage" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "soft_percentage" IS NOT NULL AND "boxes" IS NOT NULL THEN CAST("boxes" AS DOUBLE) END)))) END AS corr, COUNT(CASE WHEN "soft_percentage" IS NOT NULL AND "boxes" IS NOT NULL THEN CAST("soft_percentage" AS DOUBLE) END) AS pairs FROM grn_items
-UNION ALL
-SELECT 'grn_items' AS table_name, 'soft_percentage' AS feature_a, 'antibiotic_test' AS feature_b, CASE WHEN COUNT(CASE WHEN "soft_percentage" IS NOT NULL AND "antibiotic_test" IS NOT NULL THEN CAST("soft_percentage" AS DOUBLE) END) >= 2 AND STDDEV_SAMP(CASE WHEN "soft_percentage" IS NOT NULL AND "antibiotic_test" IS NOT NULL THEN CAST("soft_percentage" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "soft_percentage" IS NOT NULL AND "antibiotic_test" IS NOT NULL THEN CAST("antibiotic_test" AS DOUBLE) END) > 0 THEN GREATEST(-1.0, LEAST(1.0, COVAR_SAMP(CASE WHEN "soft_percentage" IS NOT NULL AND "antibiotic_test" IS NOT NULL THEN CAST("soft_percentage" AS DOUBLE) END, CASE WHEN "soft_percentage" IS NOT NULL AND "antibiotic_test" IS NOT NULL THEN CAST("antibiotic_test" AS DOUBLE) END) / (STDDEV_SAMP(CASE WHEN "soft_percentage" IS NOT NULL AND "antibiotic_test" IS NOT NULL THEN CAST("soft_percentage" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "soft_percentage" IS NOT NULL AND "antibiotic_test" IS NOT NULL THEN CAST("antibiotic_test" AS DOUBLE) END)))) END AS corr, COUNT(CASE WHEN "soft_percentage" IS NOT NULL AND "antibiotic_test" IS NOT NULL THEN CAST("soft_percentage" AS DOUBLE) END) AS pairs FROM grn_items
-UNION ALL
-SELECT 'grn_items' AS table_name, 'soft_percentage' AS feature_a, 'fungus_percentage' AS feature_b, CASE WHEN COUNT(CASE WHEN "soft_percentage" IS NOT NULL AND "fungus_percentage" IS NOT NULL THEN CAST("soft_percentage" AS DOUBLE) END) >= 2 AND STDDEV_SAMP(CASE WHEN "soft_percentage" IS NOT NULL AND "fungus_percentage" IS NOT NULL THEN CAST("soft_percentage" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "soft_percentage" IS NOT NULL AND "fungus_percentage" IS NOT NULL THEN CAST("fungus_percentage" AS DOUBLE) END) > 0 THEN GREATEST(-1.0, LEAST(1.0, COVAR_SAMP(CASE WHEN "soft_percentage" IS NOT NULL AND "fungus_percentage" IS NOT NULL THEN CAST("soft_percentage" AS DOUBLE) END, CASE WHEN "soft_percentage" IS NOT NULL AND "fungus_percentage" IS NOT NULL THEN CAST("fungus_percentage" AS DOUBLE) END) / (STDDEV_SAMP(CASE WHEN "soft_percentage" IS NOT NULL AND "fungus_percentage" IS NOT NULL THEN CAST("soft_percentage" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "soft_percentage" IS NOT NULL AND "fungus_percentage" IS NOT NULL THEN CAST("fungus_percentage" AS DOUBLE) END)))) END AS corr, COUNT(CASE WHEN "soft_percentage" IS NOT NULL AND "fungus_percentage" IS NOT NULL THEN CAST("soft_percentage" AS DOUBLE) END) AS pairs FROM grn_items
-UNION ALL
-SELECT 'grn_items' AS table_name, 'boxes' AS feature_a, 'quantity' AS feature_b, CASE WHEN COUNT(CASE WHEN "boxes" IS NOT NULL AND "quantity" IS NOT NULL THEN CAST("boxes" AS DOUBLE) END) >= 2 AND STDDEV_SAMP(CASE WHEN "boxes" IS NOT NULL AND "quantity" IS NOT NULL THEN CAST("boxes" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "boxes" IS NOT NULL AND "quantity" IS NOT NULL THEN CAST("quantity" AS DOUBLE) END) > 0 THEN GREATEST(-1.0, LEAST(1.0, COVAR_SAMP(CASE WHEN "boxes" IS NOT NULL AND "quantity" IS NOT NULL THEN CAST("boxes" AS DOUBLE) END, CASE WHEN "boxes" IS NOT NULL AND "quantity" IS NOT NULL THEN CAST("quantity" AS DOUBLE) END) / (STDDEV_SAMP(CASE WHEN "boxes" IS NOT NULL AND "quantity" IS NOT NULL THEN CAST("boxes" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "boxes" IS NOT NULL AND "quantity" IS NOT NULL THEN CAST("quantity" AS DOUBLE) END)))) END AS corr, COUNT(CASE WHEN "boxes" IS NOT NULL AND "quantity" IS NOT NULL THEN CAST("boxes" AS DOUBLE) END) AS pairs FROM grn_items
-UNION ALL
-SELECT 'grn_items' AS table_name, 'boxes' AS feature_a, 'count' AS feature_b, CASE WHEN COUNT(CASE WHEN "boxes" IS NOT NULL AND "count" IS NOT NULL THEN CAST("boxes" AS DOUBLE) END) >= 2 AND STDDEV_SAMP(CASE WHEN "boxes" IS NOT NULL AND "count" IS NOT NULL THEN CAST("boxes" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "boxes" IS NOT NULL AND "count" IS NOT NULL THEN CAST("count" AS DOUBLE) END) > 0 THEN GREATEST(-1.0, LEAST(1.0, COVAR_SAMP(CASE WHEN "boxes" IS NOT NULL AND "count" IS NOT NULL THEN CAST("boxes" AS DOUBLE) END, CASE WHEN "boxes" IS NOT NULL AND "count" IS NOT NULL THEN CAST("count" AS DOUBLE) END) / (STDDEV_SAMP(CASE WHEN "boxes" IS NOT NULL AND "count" IS NOT NULL THEN CAST("boxes" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "boxes" IS NOT NULL AND "count" IS NOT NULL THEN CAST("count" AS DOUBLE) END)))) END AS corr, COUNT(CASE WHEN "boxes" IS NOT NULL AND "count" IS NOT NULL THEN CAST("boxes" AS DOUBLE) END) AS pairs FROM grn_items
-UNION ALL
-SELECT 'grn_items' AS table_name, 'boxes' AS feature_a, 'received_boxes' AS feature_b, CASE WHEN COUNT(CASE WHEN "boxes" IS NOT NULL AND "received_boxes" IS NOT NULL THEN CAST("boxes" AS DOUBLE) END) >= 2 AND STDDEV_SAMP(CASE WHEN "boxes" IS NOT NULL AND "received_boxes" IS NOT NULL THEN CAST("boxes" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "boxes" IS NOT NULL AND "received_boxes" IS NOT NULL THEN CAST("received_boxes" AS DOUBLE) END) > 0 THEN GREATEST(-1.0, LEAST(1.0, COVAR_SAMP(CASE WHEN "boxes" IS NOT NULL AND "received_boxes" IS NOT NULL THEN CAST("boxes" AS DOUBLE) END, CASE WHEN "boxes" IS NOT NULL AND "received_boxes" IS NOT NULL THEN CAST("received_boxes" AS DOUBLE) END) / (STDDEV_SAMP(CASE WHEN "boxes" IS NOT NULL AND "received_boxes" IS NOT NULL THEN CAST("boxes" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "boxes" IS NOT NULL AND "received_boxes" IS NOT NULL THEN CAST("received_boxes" AS DOUBLE) END)))) END AS corr, COUNT(CASE WHEN "boxes" IS NOT NULL AND "received_boxes" IS NOT NULL THEN CAST("boxes" AS DOUBLE) END) AS pairs FROM grn_items
-UNION ALL
-SELECT 'grn_items' AS table_name, 'boxes' AS feature_a, 'soft_percentage' AS feature_b, CASE WHEN COUNT(CASE WHEN "boxes" IS NOT NULL AND "soft_percentage" IS NOT NULL THEN CAST("boxes" AS DOUBLE) END) >= 2 AND STDDEV_SAMP(CASE WHEN "boxes" IS NOT NULL AND "soft_percentage" IS NOT NULL THEN CAST("boxes" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "boxes" IS NOT NULL AND "soft_percentage" IS NOT NULL THEN CAST("soft_percentage" AS DOUBLE) END) > 0 THEN GREATEST(-1.0, LEAST(1.0, COVAR_SAMP(CASE WHEN "boxes" IS NOT NULL AND "soft_percentage" IS NOT NULL THEN CAST("boxes" AS DOUBLE) END, CASE WHEN "boxes" IS NOT NULL AND "soft_percentage" IS NOT NULL THEN CAST("soft_percentage" AS DOUBLE) END) / (STDDEV_SAMP(CASE WHEN "boxes" IS NOT NULL AND "soft_percentage" IS NOT NULL THEN CAST("boxes" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "boxes" IS NOT NULL AND "soft_percentage" IS NOT NULL THEN CAST("soft_percentage" AS DOUBLE) END)))) END AS corr, COUNT(CASE WHEN "boxes" IS NOT NULL AND "soft_percentage" IS NOT NULL THEN CAST("boxes" AS DOUBLE) END) AS pairs FROM grn_items
-UNION ALL
-SELECT 'grn_items' AS table_name, 'boxes' AS feature_a, 'boxes' AS feature_b, CASE WHEN COUNT(CASE WHEN "boxes" IS NOT NULL AND "boxes" IS NOT NULL THEN CAST("boxes" AS DOUBLE) END) >= 2 AND STDDEV_SAMP(CASE WHEN "boxes" IS NOT NULL AND "boxes" IS NOT NULL THEN CAST("boxes" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "boxes" IS NOT NULL AND "boxes" IS NOT NULL THEN CAST("boxes" AS DOUBLE) END) > 0 THEN GREATEST(-1.0, LEAST(1.0, COVAR_SAMP(CASE WHEN "boxes" IS NOT NULL AND "boxes" IS NOT NULL THEN CAST("boxes" AS DOUBLE) END, CASE WHEN "boxes" IS NOT NULL AND "boxes" IS NOT NULL THEN CAST("boxes" AS DOUBLE) END) / (STDDEV_SAMP(CASE WHEN "boxes" IS NOT NULL AND "boxes" IS NOT NULL THEN CAST("boxes" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "boxes" IS NOT NULL AND "boxes" IS NOT NULL THEN CAST("boxes" AS DOUBLE) END)))) END AS corr, COUNT(CASE WHEN "boxes" IS NOT NULL AND "boxes" IS NOT NULL THEN CAST("boxes" AS DOUBLE) END) AS pairs FROM grn_items
-UNION ALL
-SELECT 'grn_items' AS table_name, 'boxes' AS feature_a, 'antibiotic_test' AS feature_b, CASE WHEN COUNT(CASE WHEN "boxes" IS NOT NULL AND "antibiotic_test" IS NOT NULL THEN CAST("boxes" AS DOUBLE) END) >= 2 AND STDDEV_SAMP(CASE WHEN "boxes" IS NOT NULL AND "antibiotic_test" IS NOT NULL THEN CAST("boxes" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "boxes" IS NOT NULL AND "antibiotic_test" IS NOT NULL THEN CAST("antibiotic_test" AS DOUBLE) END) > 0 THEN GREATEST(-1.0, LEAST(1.0, COVAR_SAMP(CASE WHEN "boxes" IS NOT NULL AND "antibiotic_test" IS NOT NULL THEN CAST("boxes" AS DOUBLE) END, CASE WHEN "boxes" IS NOT NULL AND "antibiotic_test" IS NOT NULL THEN CAST("antibiotic_test" AS DOUBLE) END) / (STDDEV_SAMP(CASE WHEN "boxes" IS NOT NULL AND "antibiotic_test" IS NOT NULL THEN CAST("boxes" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "boxes" IS NOT NULL AND "antibiotic_test" IS NOT NULL THEN CAST("antibiotic_test" AS DOUBLE) END)))) END AS corr, COUNT(CASE WHEN "boxes" IS NOT NULL AND "antibiotic_test" IS NOT NULL THEN CAST("boxes" AS DOUBLE) END) AS pairs FROM grn_items
-UNION ALL
-SELECT 'grn_items' AS table_name, 'boxes' AS feature_a, 'fungus_percentage' AS feature_b, CASE WHEN COUNT(CASE WHEN "boxes" IS NOT NULL AND "fungus_percentage" IS NOT NULL THEN CAST("boxes" AS DOUBLE) END) >= 2 AND STDDEV_SAMP(CASE WHEN "boxes" IS NOT NULL AND "fungus_percentage" IS NOT NULL THEN CAST("boxes" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "boxes" IS NOT NULL AND "fungus_percentage" IS NOT NULL THEN CAST("fungus_percentage" AS DOUBLE) END) > 0 THEN GREATEST(-1.0, LEAST(1.0, COVAR_SAMP(CASE WHEN "boxes" IS NOT NULL AND "fungus_percentage" IS NOT NULL THEN CAST("boxes" AS DOUBLE) END, CASE WHEN "boxes" IS NOT NULL AND "fungus_percentage" IS NOT NULL THEN CAST("fungus_percentage" AS DOUBLE) END) / (STDDEV_SAMP(CASE WHEN "boxes" IS NOT NULL AND "fungus_percentage" IS NOT NULL THEN CAST("boxes" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "boxes" IS NOT NULL AND "fungus_percentage" IS NOT NULL THEN CAST("fungus_percentage" AS DOUBLE) END)))) END AS corr, COUNT(CASE WHEN "boxes" IS NOT NULL AND "fungus_percentage" IS NOT NULL THEN CAST("boxes" AS DOUBLE) END) AS pairs FROM grn_items
-UNION ALL
-SELECT 'grn_items' AS table_name, 'antibiotic_test' AS feature_a, 'quantity' AS feature_b, CASE WHEN COUNT(CASE WHEN "antibiotic_test" IS NOT NULL AND "quantity" IS NOT NULL THEN CAST("antibiotic_test" AS DOUBLE) END) >= 2 AND STDDEV_SAMP(CASE WHEN "antibiotic_test" IS NOT NULL AND "quantity" IS NOT NULL THEN CAST("antibiotic_test" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "antibiotic_test" IS NOT NULL AND "quantity" IS NOT NULL THEN CAST("quantity" AS DOUBLE) END) > 0 THEN GREATEST(-1.0, LEAST(1.0, COVAR_SAMP(CASE WHEN "antibiotic_test" IS NOT NULL AND "quantity" IS NOT NULL THEN CAST("antibiotic_test" AS DOUBLE) END, CASE WHEN "antibiotic_test" IS NOT NULL AND "quantity" IS NOT NULL THEN CAST("quantity" AS DOUBLE) END) / (STDDEV_SAMP(CASE WHEN "antibiotic_test" IS NOT NULL AND "quantity" IS NOT NULL THEN CAST("antibiotic_test" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "antibiotic_test" IS NOT NULL AND "quantity" IS NOT NULL THEN CAST("quantity" AS DOUBLE) END)))) END AS corr, COUNT(CASE WHEN "antibiotic_test" IS NOT NULL AND "quantity" IS NOT NULL THEN CAST("antibiotic_test" AS DOUBLE) END) AS pairs FROM grn_items
-UNION ALL
-SELECT 'grn_items' AS table_name, 'antibiotic_test' AS feature_a, 'count' AS feature_b, CASE WHEN COUNT(CASE WHEN "antibiotic_test" IS NOT NULL AND "count" IS NOT NULL THEN CAST("antibiotic_test" AS DOUBLE) END) >= 2 AND STDDEV_SAMP(CASE WHEN "antibiotic_test" IS NOT NULL AND "count" IS NOT NULL THEN CAST("antibiotic_test" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "antibiotic_test" IS NOT NULL AND "count" IS NOT NULL THEN CAST("count" AS DOUBLE) END) > 0 THEN GREATEST(-1.0, LEAST(1.0, COVAR_SAMP(CASE WHEN "antibiotic_test" IS NOT NULL AND "count" IS NOT NULL THEN CAST("antibiotic_test" AS DOUBLE) END, CASE WHEN "antibiotic_test" IS NOT NULL AND "count" IS NOT NULL THEN CAST("count" AS DOUBLE) END) / (STDDEV_SAMP(CASE WHEN "antibiotic_test" IS NOT NULL AND "count" IS NOT NULL THEN CAST("antibiotic_test" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "antibiotic_test" IS NOT NULL AND "count" IS NOT NULL THEN CAST("count" AS DOUBLE) END)))) END AS corr, COUNT(CASE WHEN "antibiotic_test" IS NOT NULL AND "count" IS NOT NULL THEN CAST("antibiotic_test" AS DOUBLE) END) AS pairs FROM grn_items
-UNION ALL
-SELECT 'grn_items' AS table_name, 'antibiotic_test' AS feature_a, 'received_boxes' AS feature_b, CASE WHEN COUNT(CASE WHEN "antibiotic_test" IS NOT NULL AND "received_boxes" IS NOT NULL THEN CAST("antibiotic_test" AS DOUBLE) END) >= 2 AND STDDEV_SAMP(CASE WHEN "antibiotic_test" IS NOT NULL AND "received_boxes" IS NOT NULL THEN CAST("antibiotic_test" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "antibiotic_test" IS NOT NULL AND "received_boxes" IS NOT NULL THEN CAST("received_boxes" AS DOUBLE) END) > 0 THEN GREATEST(-1.0, LEAST(1.0, COVAR_SAMP(CASE WHEN "antibiotic_test" IS NOT NULL AND "received_boxes" IS NOT NULL THEN CAST("antibiotic_test" AS DOUBLE) END, CASE WHEN "antibiotic_test" IS NOT NULL AND "received_boxes" IS NOT NULL THEN CAST("received_boxes" AS DOUBLE) END) / (STDDEV_SAMP(CASE WHEN "antibiotic_test" IS NOT NULL AND "received_boxes" IS NOT NULL THEN CAST("antibiotic_test" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "antibiotic_test" IS NOT NULL AND "received_boxes" IS NOT NULL THEN CAST("received_boxes" AS DOUBLE) END)))) END AS corr, COUNT(CASE WHEN "antibiotic_test" IS NOT NULL AND "received_boxes" IS NOT NULL THEN CAST("antibiotic_test" AS DOUBLE) END) AS pairs FROM grn_items
-UNION ALL
-SELECT 'grn_items' AS table_name, 'antibiotic_test' AS feature_a, 'soft_percentage' AS feature_b, CASE WHEN COUNT(CASE WHEN "antibiotic_test" IS NOT NULL AND "soft_percentage" IS NOT NULL THEN CAST("antibiotic_test" AS DOUBLE) END) >= 2 AND STDDEV_SAMP(CASE WHEN "antibiotic_test" IS NOT NULL AND "soft_percentage" IS NOT NULL THEN CAST("antibiotic_test" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "antibiotic_test" IS NOT NULL AND "soft_percentage" IS NOT NULL THEN CAST("soft_percentage" AS DOUBLE) END) > 0 THEN GREATEST(-1.0, LEAST(1.0, COVAR_SAMP(CASE WHEN "antibiotic_test" IS NOT NULL AND "soft_percentage" IS NOT NULL THEN CAST("antibiotic_test" AS DOUBLE) END, CASE WHEN "antibiotic_test" IS NOT NULL AND "soft_percentage" IS NOT NULL THEN CAST("soft_percentage" AS DOUBLE) END) / (STDDEV_SAMP(CASE WHEN "antibiotic_test" IS NOT NULL AND "soft_percentage" IS NOT NULL THEN CAST("antibiotic_test" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "antibiotic_test" IS NOT NULL AND "soft_percentage" IS NOT NULL THEN CAST("soft_percentage" AS DOUBLE) END)))) END AS corr, COUNT(CASE WHEN "antibiotic_test" IS NOT NULL AND "soft_percentage" IS NOT NULL THEN CAST("antibiotic_test" AS DOUBLE) END) AS pairs FROM grn_items
-UNION ALL
-SELECT 'grn_items' AS table_name, 'antibiotic_test' AS feature_a, 'boxes' AS feature_b, CASE WHEN COUNT(CASE WHEN "antibiotic_test" IS NOT NULL AND "boxes" IS NOT NULL THEN CAST("antibiotic_test" AS DOUBLE) END) >= 2 AND STDDEV_SAMP(CASE WHEN "antibiotic_test" IS NOT NULL AND "boxes" IS NOT NULL THEN CAST("antibiotic_test" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "antibiotic_test" IS NOT NULL AND "boxes" IS NOT NULL THEN CAST("boxes" AS DOUBLE) END) > 0 THEN GREATEST(-1.0, LEAST(1.0, COVAR_SAMP(CASE WHEN "antibiotic_test" IS NOT NULL AND "boxes" IS NOT NULL THEN CAST("antibiotic_test" AS DOUBLE) END, CASE WHEN "antibiotic_test" IS NOT NULL AND "boxes" IS NOT NULL THEN CAST("boxes" AS DOUBLE) END) / (STDDEV_SAMP(CASE WHEN "antibiotic_test" IS NOT NULL AND "boxes" IS NOT NULL THEN CAST("antibiotic_test" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "antibiotic_test" IS NOT NULL AND "boxes" IS NOT NULL THEN CAST("boxes" AS DOUBLE) END)))) END AS corr, COUNT(CASE WHEN "antibiotic_test" IS NOT NULL AND "boxes" IS NOT NULL THEN CAST("antibiotic_test" AS DOUBLE) END) AS pairs FROM grn_items
-UNION ALL
-SELECT 'grn_items' AS table_name, 'antibiotic_test' AS feature_a, 'antibiotic_test' AS feature_b, CASE WHEN COUNT(CASE WHEN "antibiotic_test" IS NOT NULL AND "antibiotic_test" IS NOT NULL THEN CAST("antibiotic_test" AS DOUBLE) END) >= 2 AND STDDEV_SAMP(CASE WHEN "antibiotic_test" IS NOT NULL AND "antibiotic_test" IS NOT NULL THEN CAST("antibiotic_test" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "antibiotic_test" IS NOT NULL AND "antibiotic_test" IS NOT NULL THEN CAST("antibiotic_test" AS DOUBLE) END) > 0 THEN GREATEST(-1.0, LEAST(1.0, COVAR_SAMP(CASE WHEN "antibiotic_test" IS NOT NULL AND "antibiotic_test" IS NOT NULL THEN CAST("antibiotic_test" AS DOUBLE) END, CASE WHEN "antibiotic_test" IS NOT NULL AND "antibiotic_test" IS NOT NULL THEN CAST("antibiotic_test" AS DOUBLE) END) / (STDDEV_SAMP(CASE WHEN "antibiotic_test" IS NOT NULL AND "antibiotic_test" IS NOT NULL THEN CAST("antibiotic_test" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "antibiotic_test" IS NOT NULL AND "antibiotic_test" IS NOT NULL THEN CAST("antibiotic_test" AS DOUBLE) END)))) END AS corr, COUNT(CASE WHEN "antibiotic_test" IS NOT NULL AND "antibiotic_test" IS NOT NULL THEN CAST("antibiotic_test" AS DOUBLE) END) AS pairs FROM grn_items
-UNION ALL
-SELECT 'grn_items' AS table_name, 'antibiotic_test' AS feature_a, 'fungus_percentage' AS feature_b, CASE WHEN COUNT(CASE WHEN "antibiotic_test" IS NOT NULL AND "fungus_percentage" IS NOT NULL THEN CAST("antibiotic_test" AS DOUBLE) END) >= 2 AND STDDEV_SAMP(CASE WHEN "antibiotic_test" IS NOT NULL AND "fungus_percentage" IS NOT NULL THEN CAST("antibiotic_test" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "antibiotic_test" IS NOT NULL AND "fungus_percentage" IS NOT NULL THEN CAST("fungus_percentage" AS DOUBLE) END) > 0 THEN GREATEST(-1.0, LEAST(1.0, COVAR_SAMP(CASE WHEN "antibiotic_test" IS NOT NULL AND "fungus_percentage" IS NOT NULL THEN CAST("antibiotic_test" AS DOUBLE) END, CASE WHEN "antibiotic_test" IS NOT NULL AND "fungus_percentage" IS NOT NULL THEN CAST("fungus_percentage" AS DOUBLE) END) / (STDDEV_SAMP(CASE WHEN "antibiotic_test" IS NOT NULL AND "fungus_percentage" IS NOT NULL THEN CAST("antibiotic_test" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "antibiotic_test" IS NOT NULL AND "fungus_percentage" IS NOT NULL THEN CAST("fungus_percentage" AS DOUBLE) END)))) END AS corr, COUNT(CASE WHEN "antibiotic_test" IS NOT NULL AND "fungus_percentage" IS NOT NULL THEN CAST("antibiotic_test" AS DOUBLE) END) AS pairs FROM grn_items
-UNION ALL
-SELECT 'grn_items' AS table_name, 'fungus_percentage' AS feature_a, 'quantity' AS feature_b, CASE WHEN COUNT(CASE WHEN "fungus_percentage" IS NOT NULL AND "quantity" IS NOT NULL THEN CAST("fungus_percentage" AS DOUBLE) END) >= 2 AND STDDEV_SAMP(CASE WHEN "fungus_percentage" IS NOT NULL AND "quantity" IS NOT NULL THEN CAST("fungus_percentage" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "fungus_percentage" IS NOT NULL AND "quantity" IS NOT NULL THEN CAST("quantity" AS DOUBLE) END) > 0 THEN GREATEST(-1.0, LEAST(1.0, COVAR_SAMP(CASE WHEN "fungus_percentage" IS NOT NULL AND "quantity" IS NOT NULL THEN CAST("fungus_percentage" AS DOUBLE) END, CASE WHEN "fungus_percentage" IS NOT NULL AND "quantity" IS NOT NULL THEN CAST("quantity" AS DOUBLE) END) / (STDDEV_SAMP(CASE WHEN "fungus_percentage" IS NOT NULL AND "quantity" IS NOT NULL THEN CAST("fungus_percentage" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "fungus_percentage" IS NOT NULL AND "quantity" IS NOT NULL THEN CAST("quantity" AS DOUBLE) END)))) END AS corr, COUNT(CASE WHEN "fungus_percentage" IS NOT NULL AND "quantity" IS NOT NULL THEN CAST("fungus_percentage" AS DOUBLE) END) AS pairs FROM grn_items
-UNION ALL
-SELECT 'grn_items' AS table_name, 'fungus_percentage' AS feature_a, 'count' AS feature_b, CASE WHEN COUNT(CASE WHEN "fungus_percentage" IS NOT NULL AND "count" IS NOT NULL THEN CAST("fungus_percentage" AS DOUBLE) END) >= 2 AND STDDEV_SAMP(CASE WHEN "fungus_percentage" IS NOT NULL AND "count" IS NOT NULL THEN CAST("fungus_percentage" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "fungus_percentage" IS NOT NULL AND "count" IS NOT NULL THEN CAST("count" AS DOUBLE) END) > 0 THEN GREATEST(-1.0, LEAST(1.0, COVAR_SAMP(CASE WHEN "fungus_percentage" IS NOT NULL AND "count" IS NOT NULL THEN CAST("fungus_percentage" AS DOUBLE) END, CASE WHEN "fungus_percentage" IS NOT NULL AND "count" IS NOT NULL THEN CAST("count" AS DOUBLE) END) / (STDDEV_SAMP(CASE WHEN "fungus_percentage" IS NOT NULL AND "count" IS NOT NULL THEN CAST("fungus_percentage" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "fungus_percentage" IS NOT NULL AND "count" IS NOT NULL THEN CAST("count" AS DOUBLE) END)))) END AS corr, COUNT(CASE WHEN "fungus_percentage" IS NOT NULL AND "count" IS NOT NULL THEN CAST("fungus_percentage" AS DOUBLE) END) AS pairs FROM grn_items
-UNION ALL
-SELECT 'grn_items' AS table_name, 'fungus_percentage' AS feature_a, 'received_boxes' AS feature_b, CASE WHEN COUNT(CASE WHEN "fungus_percentage" IS NOT NULL AND "received_boxes" IS NOT NULL THEN CAST("fungus_percentage" AS DOUBLE) END) >= 2 AND STDDEV_SAMP(CASE WHEN "fungus_percentage" IS NOT NULL AND "received_boxes" IS NOT NULL THEN CAST("fungus_percentage" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "fungus_percentage" IS NOT NULL AND "received_boxes" IS NOT NULL THEN CAST("received_boxes" AS DOUBLE) END) > 0 THEN GREATEST(-1.0, LEAST(1.0, COVAR_SAMP(CASE WHEN "fungus_percentage" IS NOT NULL AND "received_boxes" IS NOT NULL THEN CAST("fungus_percentage" AS DOUBLE) END, CASE WHEN "fungus_percentage" IS NOT NULL AND "received_boxes" IS NOT NULL THEN CAST("received_boxes" AS DOUBLE) END) / (STDDEV_SAMP(CASE WHEN "fungus_percentage" IS NOT NULL AND "received_boxes" IS NOT NULL THEN CAST("fungus_percentage" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "fungus_percentage" IS NOT NULL AND "received_boxes" IS NOT NULL THEN CAST("received_boxes" AS DOUBLE) END)))) END AS corr, COUNT(CASE WHEN "fungus_percentage" IS NOT NULL AND "received_boxes" IS NOT NULL THEN CAST("fungus_percentage" AS DOUBLE) END) AS pairs FROM grn_items
-UNION ALL
-SELECT 'grn_items' AS table_name, 'fungus_percentage' AS feature_a, 'soft_percentage' AS feature_b, CASE WHEN COUNT(CASE WHEN "fungus_percentage" IS NOT NULL AND "soft_percentage" IS NOT NULL THEN CAST("fungus_percentage" AS DOUBLE) END) >= 2 AND STDDEV_SAMP(CASE WHEN "fungus_percentage" IS NOT NULL AND "soft_percentage" IS NOT NULL THEN CAST("fungus_percentage" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "fungus_percentage" IS NOT NULL AND "soft_percentage" IS NOT NULL THEN CAST("soft_percentage" AS DOUBLE) END) > 0 THEN GREATEST(-1.0, LEAST(1.0, COVAR_SAMP(CASE WHEN "fungus_percentage" IS NOT NULL AND "soft_percentage" IS NOT NULL THEN CAST("fungus_percentage" AS DOUBLE) END, CASE WHEN "fungus_percentage" IS NOT NULL AND "soft_percentage" IS NOT NULL THEN CAST("soft_percentage" AS DOUBLE) END) / (STDDEV_SAMP(CASE WHEN "fungus_percentage" IS NOT NULL AND "soft_percentage" IS NOT NULL THEN CAST("fungus_percentage" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "fungus_percentage" IS NOT NULL AND "soft_percentage" IS NOT NULL THEN CAST("soft_percentage" AS DOUBLE) END)))) END AS corr, COUNT(CASE WHEN "fungus_percentage" IS NOT NULL AND "soft_percentage" IS NOT NULL THEN CAST("fungus_percentage" AS DOUBLE) END) AS pairs FROM grn_items
-UNION ALL
-SELECT 'grn_items' AS table_name, 'fungus_percentage' AS feature_a, 'boxes' AS feature_b, CASE WHEN COUNT(CASE WHEN "fungus_percentage" IS NOT NULL AND "boxes" IS NOT NULL THEN CAST("fungus_percentage" AS DOUBLE) END) >= 2 AND STDDEV_SAMP(CASE WHEN "fungus_percentage" IS NOT NULL AND "boxes" IS NOT NULL THEN CAST("fungus_percentage" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "fungus_percentage" IS NOT NULL AND "boxes" IS NOT NULL THEN CAST("boxes" AS DOUBLE) END) > 0 THEN GREATEST(-1.0, LEAST(1.0, COVAR_SAMP(CASE WHEN "fungus_percentage" IS NOT NULL AND "boxes" IS NOT NULL THEN CAST("fungus_percentage" AS DOUBLE) END, CASE WHEN "fungus_percentage" IS NOT NULL AND "boxes" IS NOT NULL THEN CAST("boxes" AS DOUBLE) END) / (STDDEV_SAMP(CASE WHEN "fungus_percentage" IS NOT NULL AND "boxes" IS NOT NULL THEN CAST("fungus_percentage" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "fungus_percentage" IS NOT NULL AND "boxes" IS NOT NULL THEN CAST("boxes" AS DOUBLE) END)))) END AS corr, COUNT(CASE WHEN "fungus_percentage" IS NOT NULL AND "boxes" IS NOT NULL THEN CAST("fungus_percentage" AS DOUBLE) END) AS pairs FROM grn_items
-UNION ALL
-SELECT 'grn_items' AS table_name, 'fungus_percentage' AS feature_a, 'antibiotic_test' AS feature_b, CASE WHEN COUNT(CASE WHEN "fungus_percentage" IS NOT NULL AND "antibiotic_test" IS NOT NULL THEN CAST("fungus_percentage" AS DOUBLE) END) >= 2 AND STDDEV_SAMP(CASE WHEN "fungus_percentage" IS NOT NULL AND "antibiotic_test" IS NOT NULL THEN CAST("fungus_percentage" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "fungus_percentage" IS NOT NULL AND "antibiotic_test" IS NOT NULL THEN CAST("antibiotic_test" AS DOUBLE) END) > 0 THEN GREATEST(-1.0, LEAST(1.0, COVAR_SAMP(CASE WHEN "fungus_percentage" IS NOT NULL AND "antibiotic_test" IS NOT NULL THEN CAST("fungus_percentage" AS DOUBLE) END, CASE WHEN "fungus_percentage" IS NOT NULL AND "antibiotic_test" IS NOT NULL THEN CAST("antibiotic_test" AS DOUBLE) END) / (STDDEV_SAMP(CASE WHEN "fungus_percentage" IS NOT NULL AND "antibiotic_test" IS NOT NULL THEN CAST("fungus_percentage" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "fungus_percentage" IS NOT NULL AND "antibiotic_test" IS NOT NULL THEN CAST("antibiotic_test" AS DOUBLE) END)))) END AS corr, COUNT(CASE WHEN "fungus_percentage" IS NOT NULL AND "antibiotic_test" IS NOT NULL THEN CAST("fungus_percentage" AS DOUBLE) END) AS pairs FROM grn_items
-UNION ALL
-SELECT 'grn_items' AS table_name, 'fungus_percentage' AS feature_a, 'fungus_percentage' AS feature_b, CASE WHEN COUNT(CASE WHEN "fungus_percentage" IS NOT NULL AND "fungus_percentage" IS NOT NULL THEN CAST("fungus_percentage" AS DOUBLE) END) >= 2 AND STDDEV_SAMP(CASE WHEN "fungus_percentage" IS NOT NULL AND "fungus_percentage" IS NOT NULL THEN CAST("fungus_percentage" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "fungus_percentage" IS NOT NULL AND "fungus_percentage" IS NOT NULL THEN CAST("fungus_percentage" AS DOUBLE) END) > 0 THEN GREATEST(-1.0, LEAST(1.0, COVAR_SAMP(CASE WHEN "fungus_percentage" IS NOT NULL AND "fungus_percentage" IS NOT NULL THEN CAST("fungus_percentage" AS DOUBLE) END, CASE WHEN "fungus_percentage" IS NOT NULL AND "fungus_percentage" IS NOT NULL THEN CAST("fungus_percentage" AS DOUBLE) END) / (STDDEV_SAMP(CASE WHEN "fungus_percentage" IS NOT NULL AND "fungus_percentage" IS NOT NULL THEN CAST("fungus_percentage" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "fungus_percentage" IS NOT NULL AND "fungus_percentage" IS NOT NULL THEN CAST("fungus_percentage" AS DOUBLE) END)))) END AS corr, COUNT(CASE WHEN "fungus_percentage" IS NOT NULL AND "fungus_percentage" IS NOT NULL THEN CAST("fungus_percentage" AS DOUBLE) END) AS pairs FROM grn_items
-UNION ALL
-SELECT 'pp_grading_readings' AS table_name, 'count' AS feature_a, 'count' AS feature_b, CASE WHEN COUNT(CASE WHEN "count" IS NOT NULL AND "count" IS NOT NULL THEN CAST("count" AS DOUBLE) END) >= 2 AND STDDEV_SAMP(CASE WHEN "count" IS NOT NULL AND "count" IS NOT NULL THEN CAST("count" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "count" IS NOT NULL AND "count" IS NOT NULL THEN CAST("count" AS DOUBLE) END) > 0 THEN GREATEST(-1.0, LEAST(1.0, COVAR_SAMP(CASE WHEN "count" IS NOT NULL AND "count" IS NOT NULL THEN CAST("count" AS DOUBLE) END, CASE WHEN "count" IS NOT NULL AND "count" IS NOT NULL THEN CAST("count" AS DOUBLE) END) / (STDDEV_SAMP(CASE WHEN "count" IS NOT NULL AND "count" IS NOT NULL THEN CAST("count" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "count" IS NOT NULL AND "count" IS NOT NULL THEN CAST("count" AS DOUBLE) END)))) END AS corr, COUNT(CASE WHEN "count" IS NOT NULL AND "count" IS NOT NULL THEN CAST("count" AS DOUBLE) END) AS pairs FROM pp_grading_readings
-UNION ALL
-SELECT 'pp_grading_readings' AS table_name, 'count' AS feature_a, 'weight' AS feature_b, CASE WHEN COUNT(CASE WHEN "count" IS NOT NULL AND "weight" IS NOT NULL THEN CAST("count" AS DOUBLE) END) >= 2 AND STDDEV_SAMP(CASE WHEN "count" IS NOT NULL AND "weight" IS NOT NULL THEN CAST("count" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "count" IS NOT NULL AND "weight" IS NOT NULL THEN CAST("weight" AS DOUBLE) END) > 0 THEN GREATEST(-1.0, LEAST(1.0, COVAR_SAMP(CASE WHEN "count" IS NOT NULL AND "weight" IS NOT NULL THEN CAST("count" AS DOUBLE) END, CASE WHEN "count" IS NOT NULL AND "weight" IS NOT NULL THEN CAST("weight" AS DOUBLE) END) / (STDDEV_SAMP(CASE WHEN "count" IS NOT NULL AND "weight" IS NOT NULL THEN CAST("count" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "count" IS NOT NULL AND "weight" IS NOT NULL THEN CAST("weight" AS DOUBLE) END)))) END AS corr, COUNT(CASE WHEN "count" IS NOT NULL AND "weight" IS NOT NULL THEN CAST("count" AS DOUBLE) END) AS pairs FROM pp_grading_readings
-UNION ALL
-SELECT 'pp_grading_readings' AS table_name, 'count' AS feature_a, 'crates' AS feature_b, CASE WHEN COUNT(CASE WHEN "count" IS NOT NULL AND "crates" IS NOT NULL THEN CAST("count" AS DOUBLE) END) >= 2 AND STDDEV_SAMP(CASE WHEN "count" IS NOT NULL AND "crates" IS NOT NULL THEN CAST("count" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "count" IS NOT NULL AND "crates" IS NOT NULL THEN CAST("crates" AS DOUBLE) END) > 0 THEN GREATEST(-1.0, LEAST(1.0, COVAR_SAMP(CASE WHEN "count" IS NOT NULL AND "crates" IS NOT NULL THEN CAST("count" AS DOUBLE) END, CASE WHEN "count" IS NOT NULL AND "crates" IS NOT NULL THEN CAST("crates" AS DOUBLE) END) / (STDDEV_SAMP(CASE WHEN "count" IS NOT NULL AND "crates" IS NOT NULL THEN CAST("count" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "count" IS NOT NULL AND "crates" IS NOT NULL THEN CAST("crates" AS DOUBLE) END)))) END AS corr, COUNT(CASE WHEN "count" IS NOT NULL AND "crates" IS NOT NULL THEN CAST("count" AS DOUBLE) END) AS pairs FROM pp_grading_readings
-UNION ALL
-SELECT 'pp_grading_readings' AS table_name, 'weight' AS feature_a, 'count' AS feature_b, CASE WHEN COUNT(CASE WHEN "weight" IS NOT NULL AND "count" IS NOT NULL THEN CAST("weight" AS DOUBLE) END) >= 2 AND STDDEV_SAMP(CASE WHEN "weight" IS NOT NULL AND "count" IS NOT NULL THEN CAST("weight" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "weight" IS NOT NULL AND "count" IS NOT NULL THEN CAST("count" AS DOUBLE) END) > 0 THEN GREATEST(-1.0, LEAST(1.0, COVAR_SAMP(CASE WHEN "weight" IS NOT NULL AND "count" IS NOT NULL THEN CAST("weight" AS DOUBLE) END, CASE WHEN "weight" IS NOT NULL AND "count" IS NOT NULL THEN CAST("count" AS DOUBLE) END) / (STDDEV_SAMP(CASE WHEN "weight" IS NOT NULL AND "count" IS NOT NULL THEN CAST("weight" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "weight" IS NOT NULL AND "count" IS NOT NULL THEN CAST("count" AS DOUBLE) END)))) END AS corr, COUNT(CASE WHEN "weight" IS NOT NULL AND "count" IS NOT NULL THEN CAST("weight" AS DOUBLE) END) AS pairs FROM pp_grading_readings
-UNION ALL
-SELECT 'pp_grading_readings' AS table_name, 'weight' AS feature_a, 'weight' AS feature_b, CASE WHEN COUNT(CASE WHEN "weight" IS NOT NULL AND "weight" IS NOT NULL THEN CAST("weight" AS DOUBLE) END) >= 2 AND STDDEV_SAMP(CASE WHEN "weight" IS NOT NULL AND "weight" IS NOT NULL THEN CAST("weight" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "weight" IS NOT NULL AND "weight" IS NOT NULL THEN CAST("weight" AS DOUBLE) END) > 0 THEN GREATEST(-1.0, LEAST(1.0, COVAR_SAMP(CASE WHEN "weight" IS NOT NULL AND "weight" IS NOT NULL THEN CAST("weight" AS DOUBLE) END, CASE WHEN "weight" IS NOT NULL AND "weight" IS NOT NULL THEN CAST("weight" AS DOUBLE) END) / (STDDEV_SAMP(CASE WHEN "weight" IS NOT NULL AND "weight" IS NOT NULL THEN CAST("weight" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "weight" IS NOT NULL AND "weight" IS NOT NULL THEN CAST("weight" AS DOUBLE) END)))) END AS corr, COUNT(CASE WHEN "weight" IS NOT NULL AND "weight" IS NOT NULL THEN CAST("weight" AS DOUBLE) END) AS pairs FROM pp_grading_readings
-UNION ALL
-SELECT 'pp_grading_readings' AS table_name, 'weight' AS feature_a, 'crates' AS feature_b, CASE WHEN COUNT(CASE WHEN "weight" IS NOT NULL AND "crates" IS NOT NULL THEN CAST("weight" AS DOUBLE) END) >= 2 AND STDDEV_SAMP(CASE WHEN "weight" IS NOT NULL AND "crates" IS NOT NULL THEN CAST("weight" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "weight" IS NOT NULL AND "crates" IS NOT NULL THEN CAST("crates" AS DOUBLE) END) > 0 THEN GREATEST(-1.0, LEAST(1.0, COVAR_SAMP(CASE WHEN "weight" IS NOT NULL AND "crates" IS NOT NULL THEN CAST("weight" AS DOUBLE) END, CASE WHEN "weight" IS NOT NULL AND "crates" IS NOT NULL THEN CAST("crates" AS DOUBLE) END) / (STDDEV_SAMP(CASE WHEN "weight" IS NOT NULL AND "crates" IS NOT NULL THEN CAST("weight" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "weight" IS NOT NULL AND "crates" IS NOT NULL THEN CAST("crates" AS DOUBLE) END)))) END AS corr, COUNT(CASE WHEN "weight" IS NOT NULL AND "crates" IS NOT NULL THEN CAST("weight" AS DOUBLE) END) AS pairs FROM pp_grading_readings
-UNION ALL
-SELECT 'pp_grading_readings' AS table_name, 'crates' AS feature_a, 'count' AS feature_b, CASE WHEN COUNT(CASE WHEN "crates" IS NOT NULL AND "count" IS NOT NULL THEN CAST("crates" AS DOUBLE) END) >= 2 AND STDDEV_SAMP(CASE WHEN "crates" IS NOT NULL AND "count" IS NOT NULL THEN CAST("crates" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "crates" IS NOT NULL AND "count" IS NOT NULL THEN CAST("count" AS DOUBLE) END) > 0 THEN GREATEST(-1.0, LEAST(1.0, COVAR_SAMP(CASE WHEN "crates" IS NOT NULL AND "count" IS NOT NULL THEN CAST("crates" AS DOUBLE) END, CASE WHEN "crates" IS NOT NULL AND "count" IS NOT NULL THEN CAST("count" AS DOUBLE) END) / (STDDEV_SAMP(CASE WHEN "crates" IS NOT NULL AND "count" IS NOT NULL THEN CAST("crates" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "crates" IS NOT NULL AND "count" IS NOT NULL THEN CAST("count" AS DOUBLE) END)))) END AS corr, COUNT(CASE WHEN "crates" IS NOT NULL AND "count" IS NOT NULL THEN CAST("crates" AS DOUBLE) END) AS pairs FROM pp_grading_readings
-UNION ALL
-SELECT 'pp_grading_readings' AS table_name, 'crates' AS feature_a, 'weight' AS feature_b, CASE WHEN COUNT(CASE WHEN "crates" IS NOT NULL AND "weight" IS NOT NULL THEN CAST("crates" AS DOUBLE) END) >= 2 AND STDDEV_SAMP(CASE WHEN "crates" IS NOT NULL AND "weight" IS NOT NULL THEN CAST("crates" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "crates" IS NOT NULL AND "weight" IS NOT NULL THEN CAST("weight" AS DOUBLE) END) > 0 THEN GREATEST(-1.0, LEAST(1.0, COVAR_SAMP(CASE WHEN "crates" IS NOT NULL AND "weight" IS NOT NULL THEN CAST("crates" AS DOUBLE) END, CASE WHEN "crates" IS NOT NULL AND "weight" IS NOT NULL THEN CAST("weight" AS DOUBLE) END) / (STDDEV_SAMP(CASE WHEN "crates" IS NOT NULL AND "weight" IS NOT NULL THEN CAST("crates" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "crates" IS NOT NULL AND "weight" IS NOT NULL THEN CAST("weight" AS DOUBLE) END)))) END AS corr, COUNT(CASE WHEN "crates" IS NOT NULL AND "weight" IS NOT NULL THEN CAST("crates" AS DOUBLE) END) AS pairs FROM pp_grading_readings
-UNION ALL
-SELECT 'pp_grading_readings' AS table_name, 'crates' AS feature_a, 'crates' AS feature_b, CASE WHEN COUNT(CASE WHEN "crates" IS NOT NULL AND "crates" IS NOT NULL THEN CAST("crates" AS DOUBLE) END) >= 2 AND STDDEV_SAMP(CASE WHEN "crates" IS NOT NULL AND "crates" IS NOT NULL THEN CAST("crates" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "crates" IS NOT NULL AND "crates" IS NOT NULL THEN CAST("crates" AS DOUBLE) END) > 0 THEN GREATEST(-1.0, LEAST(1.0, COVAR_SAMP(CASE WHEN "crates" IS NOT NULL AND "crates" IS NOT NULL THEN CAST("crates" AS DOUBLE) END, CASE WHEN "crates" IS NOT NULL AND "crates" IS NOT NULL THEN CAST("crates" AS DOUBLE) END) / (STDDEV_SAMP(CASE WHEN "crates" IS NOT NULL AND "crates" IS NOT NULL THEN CAST("crates" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "crates" IS NOT NULL AND "crates" IS NOT NULL THEN CAST("crates" AS DOUBLE) END)))) END AS corr, COUNT(CASE WHEN "crates" IS NOT NULL AND "crates" IS NOT NULL THEN CAST("crates" AS DOUBLE) END) AS pairs FROM pp_grading_readings
-UNION ALL
-SELECT 'pp_soaking' AS table_name, 'soak_time' AS feature_a, 'soak_time' AS feature_b, CASE WHEN COUNT(CASE WHEN "soak_time" IS NOT NULL AND "soak_time" IS NOT NULL THEN CAST("soak_time" AS DOUBLE) END) >= 2 AND STDDEV_SAMP(CASE WHEN "soak_time" IS NOT NULL AND "soak_time" IS NOT NULL THEN CAST("soak_time" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "soak_time" IS NOT NULL AND "soak_time" IS NOT NULL THEN CAST("soak_time" AS DOUBLE) END) > 0 THEN GREATEST(-1.0, LEAST(1.0, COVAR_SAMP(CASE WHEN "soak_time" IS NOT NULL AND "soak_time" IS NOT NULL THEN CAST("soak_time" AS DOUBLE) END, CASE WHEN "soak_time" IS NOT NULL AND "soak_time" IS NOT NULL THEN CAST("soak_time" AS DOUBLE) END) / (STDDEV_SAMP(CASE WHEN "soak_time" IS NOT NULL AND "soak_time" IS NOT NULL THEN CAST("soak_time" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "soak_time" IS NOT NULL AND "soak_time" IS NOT NULL THEN CAST("soak_time" AS DOUBLE) END)))) END AS corr, COUNT(CASE WHEN "soak_time" IS NOT NULL AND "soak_time" IS NOT NULL THEN CAST("soak_time" AS DOUBLE) END) AS pairs FROM pp_soaking
-UNION ALL
-SELECT 'pp_soaking' AS table_name, 'soak_time' AS feature_a, 'crate_weight' AS feature_b, CASE WHEN COUNT(CASE WHEN "soak_time" IS NOT NULL AND "crate_weight" IS NOT NULL THEN CAST("soak_time" AS DOUBLE) END) >= 2 AND STDDEV_SAMP(CASE WHEN "soak_time" IS NOT NULL AND "crate_weight" IS NOT NULL THEN CAST("soak_time" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "soak_time" IS NOT NULL AND "crate_weight" IS NOT NULL THEN CAST("crate_weight" AS DOUBLE) END) > 0 THEN GREATEST(-1.0, LEAST(1.0, COVAR_SAMP(CASE WHEN "soak_time" IS NOT NULL AND "crate_weight" IS NOT NULL THEN CAST("soak_time" AS DOUBLE) END, CASE WHEN "soak_time" IS NOT NULL AND "crate_weight" IS NOT NULL THEN CAST("crate_weight" AS DOUBLE) END) / (STDDEV_SAMP(CASE WHEN "soak_time" IS NOT NULL AND "crate_weight" IS NOT NULL THEN CAST("soak_time" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "soak_time" IS NOT NULL AND "crate_weight" IS NOT NULL THEN CAST("crate_weight" AS DOUBLE) END)))) END AS corr, COUNT(CASE WHEN "soak_time" IS NOT NULL AND "crate_weight" IS NOT NULL THEN CAST("soak_time" AS DOUBLE) END) AS pairs FROM pp_soaking
-UNION ALL
-SELECT 'pp_soaking' AS table_name, 'soak_time' AS feature_a, 'soakin_count' AS feature_b, CASE WHEN COUNT(CASE WHEN "soak_time" IS NOT NULL AND "soakin_count" IS NOT NULL THEN CAST("soak_time" AS DOUBLE) END) >= 2 AND STDDEV_SAMP(CASE WHEN "soak_time" IS NOT NULL AND "soakin_count" IS NOT NULL THEN CAST("soak_time" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "soak_time" IS NOT NULL AND "soakin_count" IS NOT NULL THEN CAST("soakin_count" AS DOUBLE) END) > 0 THEN GREATEST(-1.0, LEAST(1.0, COVAR_SAMP(CASE WHEN "soak_time" IS NOT NULL AND "soakin_count" IS NOT NULL THEN CAST("soak_time" AS DOUBLE) END, CASE WHEN "soak_time" IS NOT NULL AND "soakin_count" IS NOT NULL THEN CAST("soakin_count" AS DOUBLE) END) / (STDDEV_SAMP(CASE WHEN "soak_time" IS NOT NULL AND "soakin_count" IS NOT NULL THEN CAST("soak_time" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "soak_time" IS NOT NULL AND "soakin_count" IS NOT NULL THEN CAST("soakin_count" AS DOUBLE) END)))) END AS corr, COUNT(CASE WHEN "soak_time" IS NOT NULL AND "soakin_count" IS NOT NULL THEN CAST("soak_time" AS DOUBLE) END) AS pairs FROM pp_soaking
-UNION ALL
-SELECT 'pp_soaking' AS table_name, 'crate_weight' AS feature_a, 'soak_time' AS feature_b, CASE WHEN COUNT(CASE WHEN "crate_weight" IS NOT NULL AND "soak_time" IS NOT NULL THEN CAST("crate_weight" AS DOUBLE) END) >= 2 AND STDDEV_SAMP(CASE WHEN "crate_weight" IS NOT NULL AND "soak_time" IS NOT NULL THEN CAST("crate_weight" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "crate_weight" IS NOT NULL AND "soak_time" IS NOT NULL THEN CAST("soak_time" AS DOUBLE) END) > 0 THEN GREATEST(-1.0, LEAST(1.0, COVAR_SAMP(CASE WHEN "crate_weight" IS NOT NULL AND "soak_time" IS NOT NULL THEN CAST("crate_weight" AS DOUBLE) END, CASE WHEN "crate_weight" IS NOT NULL AND "soak_time" IS NOT NULL THEN CAST("soak_time" AS DOUBLE) END) / (STDDEV_SAMP(CASE WHEN "crate_weight" IS NOT NULL AND "soak_time" IS NOT NULL THEN CAST("crate_weight" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "crate_weight" IS NOT NULL AND "soak_time" IS NOT NULL THEN CAST("soak_time" AS DOUBLE) END)))) END AS corr, COUNT(CASE WHEN "crate_weight" IS NOT NULL AND "soak_time" IS NOT NULL THEN CAST("crate_weight" AS DOUBLE) END) AS pairs FROM pp_soaking
-UNION ALL
-SELECT 'pp_soaking' AS table_name, 'crate_weight' AS feature_a, 'crate_weight' AS feature_b, CASE WHEN COUNT(CASE WHEN "crate_weight" IS NOT NULL AND "crate_weight" IS NOT NULL THEN CAST("crate_weight" AS DOUBLE) END) >= 2 AND STDDEV_SAMP(CASE WHEN "crate_weight" IS NOT NULL AND "crate_weight" IS NOT NULL THEN CAST("crate_weight" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "crate_weight" IS NOT NULL AND "crate_weight" IS NOT NULL THEN CAST("crate_weight" AS DOUBLE) END) > 0 THEN GREATEST(-1.0, LEAST(1.0, COVAR_SAMP(CASE WHEN "crate_weight" IS NOT NULL AND "crate_weight" IS NOT NULL THEN CAST("crate_weight" AS DOUBLE) END, CASE WHEN "crate_weight" IS NOT NULL AND "crate_weight" IS NOT NULL THEN CAST("crate_weight" AS DOUBLE) END) / (STDDEV_SAMP(CASE WHEN "crate_weight" IS NOT NULL AND "crate_weight" IS NOT NULL THEN CAST("crate_weight" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "crate_weight" IS NOT NULL AND "crate_weight" IS NOT NULL THEN CAST("crate_weight" AS DOUBLE) END)))) END AS corr, COUNT(CASE WHEN "crate_weight" IS NOT NULL AND "crate_weight" IS NOT NULL THEN CAST("crate_weight" AS DOUBLE) END) AS pairs FROM pp_soaking
-UNION ALL
-SELECT 'pp_soaking' AS table_name, 'crate_weight' AS feature_a, 'soakin_count' AS feature_b, CASE WHEN COUNT(CASE WHEN "crate_weight" IS NOT NULL AND "soakin_count" IS NOT NULL THEN CAST("crate_weight" AS DOUBLE) END) >= 2 AND STDDEV_SAMP(CASE WHEN "crate_weight" IS NOT NULL AND "soakin_count" IS NOT NULL THEN CAST("crate_weight" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "crate_weight" IS NOT NULL AND "soakin_count" IS NOT NULL THEN CAST("soakin_count" AS DOUBLE) END) > 0 THEN GREATEST(-1.0, LEAST(1.0, COVAR_SAMP(CASE WHEN "crate_weight" IS NOT NULL AND "soakin_count" IS NOT NULL THEN CAST("crate_weight" AS DOUBLE) END, CASE WHEN "crate_weight" IS NOT NULL AND "soakin_count" IS NOT NULL THEN CAST("soakin_count" AS DOUBLE) END) / (STDDEV_SAMP(CASE WHEN "crate_weight" IS NOT NULL AND "soakin_count" IS NOT NULL THEN CAST("crate_weight" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "crate_weight" IS NOT NULL AND "soakin_count" IS NOT NULL THEN CAST("soakin_count" AS DOUBLE) END)))) END AS corr, COUNT(CASE WHEN "crate_weight" IS NOT NULL AND "soakin_count" IS NOT NULL THEN CAST("crate_weight" AS DOUBLE) END) AS pairs FROM pp_soaking
-UNION ALL
-SELECT 'pp_soaking' AS table_name, 'soakin_count' AS feature_a, 'soak_time' AS feature_b, CASE WHEN COUNT(CASE WHEN "soakin_count" IS NOT NULL AND "soak_time" IS NOT NULL THEN CAST("soakin_count" AS DOUBLE) END) >= 2 AND STDDEV_SAMP(CASE WHEN "soakin_count" IS NOT NULL AND "soak_time" IS NOT NULL THEN CAST("soakin_count" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "soakin_count" IS NOT NULL AND "soak_time" IS NOT NULL THEN CAST("soak_time" AS DOUBLE) END) > 0 THEN GREATEST(-1.0, LEAST(1.0, COVAR_SAMP(CASE WHEN "soakin_count" IS NOT NULL AND "soak_time" IS NOT NULL THEN CAST("soakin_count" AS DOUBLE) END, CASE WHEN "soakin_count" IS NOT NULL AND "soak_time" IS NOT NULL THEN CAST("soak_time" AS DOUBLE) END) / (STDDEV_SAMP(CASE WHEN "soakin_count" IS NOT NULL AND "soak_time" IS NOT NULL THEN CAST("soakin_count" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "soakin_count" IS NOT NULL AND "soak_time" IS NOT NULL THEN CAST("soak_time" AS DOUBLE) END)))) END AS corr, COUNT(CASE WHEN "soakin_count" IS NOT NULL AND "soak_time" IS NOT NULL THEN CAST("soakin_count" AS DOUBLE) END) AS pairs FROM pp_soaking
-UNION ALL
-SELECT 'pp_soaking' AS table_name, 'soakin_count' AS feature_a, 'crate_weight' AS feature_b, CASE WHEN COUNT(CASE WHEN "soakin_count" IS NOT NULL AND "crate_weight" IS NOT NULL THEN CAST("soakin_count" AS DOUBLE) END) >= 2 AND STDDEV_SAMP(CASE WHEN "soakin_count" IS NOT NULL AND "crate_weight" IS NOT NULL THEN CAST("soakin_count" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "soakin_count" IS NOT NULL AND "crate_weight" IS NOT NULL THEN CAST("crate_weight" AS DOUBLE) END) > 0 THEN GREATEST(-1.0, LEAST(1.0, COVAR_SAMP(CASE WHEN "soakin_count" IS NOT NULL AND "crate_weight" IS NOT NULL THEN CAST("soakin_count" AS DOUBLE) END, CASE WHEN "soakin_count" IS NOT NULL AND "crate_weight" IS NOT NULL THEN CAST("crate_weight" AS DOUBLE) END) / (STDDEV_SAMP(CASE WHEN "soakin_count" IS NOT NULL AND "crate_weight" IS NOT NULL THEN CAST("soakin_count" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "soakin_count" IS NOT NULL AND "crate_weight" IS NOT NULL THEN CAST("crate_weight" AS DOUBLE) END)))) END AS corr, COUNT(CASE WHEN "soakin_count" IS NOT NULL AND "crate_weight" IS NOT NULL THEN CAST("soakin_count" AS DOUBLE) END) AS pairs FROM pp_soaking
-UNION ALL
-SELECT 'pp_soaking' AS table_name, 'soakin_count' AS feature_a, 'soakin_count' AS feature_b, CASE WHEN COUNT(CASE WHEN "soakin_count" IS NOT NULL AND "soakin_count" IS NOT NULL THEN CAST("soakin_count" AS DOUBLE) END) >= 2 AND STDDEV_SAMP(CASE WHEN "soakin_count" IS NOT NULL AND "soakin_count" IS NOT NULL THEN CAST("soakin_count" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "soakin_count" IS NOT NULL AND "soakin_count" IS NOT NULL THEN CAST("soakin_count" AS DOUBLE) END) > 0 THEN GREATEST(-1.0, LEAST(1.0, COVAR_SAMP(CASE WHEN "soakin_count" IS NOT NULL AND "soakin_count" IS NOT NULL THEN CAST("soakin_count" AS DOUBLE) END, CASE WHEN "soakin_count" IS NOT NULL AND "soakin_count" IS NOT NULL THEN CAST("soakin_count" AS DOUBLE) END) / (STDDEV_SAMP(CASE WHEN "soakin_count" IS NOT NULL AND "soakin_count" IS NOT NULL THEN CAST("soakin_count" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "soakin_count" IS NOT NULL AND "soakin_count" IS NOT NULL THEN CAST("soakin_count" AS DOUBLE) END)))) END AS corr, COUNT(CASE WHEN "soakin_count" IS NOT NULL AND "soakin_count" IS NOT NULL THEN CAST("soakin_count" AS DOUBLE) END) AS pairs FROM pp_soaking
-UNION ALL
-SELECT 'pp_soaking_readings' AS table_name, 'weight' AS feature_a, 'weight' AS feature_b, CASE WHEN COUNT(CASE WHEN "weight" IS NOT NULL AND "weight" IS NOT NULL THEN CAST("weight" AS DOUBLE) END) >= 2 AND STDDEV_SAMP(CASE WHEN "weight" IS NOT NULL AND "weight" IS NOT NULL THEN CAST("weight" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "weight" IS NOT NULL AND "weight" IS NOT NULL THEN CAST("weight" AS DOUBLE) END) > 0 THEN GREATEST(-1.0, LEAST(1.0, COVAR_SAMP(CASE WHEN "weight" IS NOT NULL AND "weight" IS NOT NULL THEN CAST("weight" AS DOUBLE) END, CASE WHEN "weight" IS NOT NULL AND "weight" IS NOT NULL THEN CAST("weight" AS DOUBLE) END) / (STDDEV_SAMP(CASE WHEN "weight" IS NOT NULL AND "weight" IS NOT NULL THEN CAST("weight" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "weight" IS NOT NULL AND "weight" IS NOT NULL THEN CAST("weight" AS DOUBLE) END)))) END AS corr, COUNT(CASE WHEN "weight" IS NOT NULL AND "weight" IS NOT NULL THEN CAST("weight" AS DOUBLE) END) AS pairs FROM pp_soaking_readings
-UNION ALL
-SELECT 'pp_soaking_readings' AS table_name, 'weight' AS feature_a, 'crates' AS feature_b, CASE WHEN COUNT(CASE WHEN "weight" IS NOT NULL AND "crates" IS NOT NULL THEN CAST("weight" AS DOUBLE) END) >= 2 AND STDDEV_SAMP(CASE WHEN "weight" IS NOT NULL AND "crates" IS NOT NULL THEN CAST("weight" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "weight" IS NOT NULL AND "crates" IS NOT NULL THEN CAST("crates" AS DOUBLE) END) > 0 THEN GREATEST(-1.0, LEAST(1.0, COVAR_SAMP(CASE WHEN "weight" IS NOT NULL AND "crates" IS NOT NULL THEN CAST("weight" AS DOUBLE) END, CASE WHEN "weight" IS NOT NULL AND "crates" IS NOT NULL THEN CAST("crates" AS DOUBLE) END) / (STDDEV_SAMP(CASE WHEN "weight" IS NOT NULL AND "crates" IS NOT NULL THEN CAST("weight" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "weight" IS NOT NULL AND "crates" IS NOT NULL THEN CAST("crates" AS DOUBLE) END)))) END AS corr, COUNT(CASE WHEN "weight" IS NOT NULL AND "crates" IS NOT NULL THEN CAST("weight" AS DOUBLE) END) AS pairs FROM pp_soaking_readings
-UNION ALL
-SELECT 'pp_soaking_readings' AS table_name, 'crates' AS feature_a, 'weight' AS feature_b, CASE WHEN COUNT(CASE WHEN "crates" IS NOT NULL AND "weight" IS NOT NULL THEN CAST("crates" AS DOUBLE) END) >= 2 AND STDDEV_SAMP(CASE WHEN "crates" IS NOT NULL AND "weight" IS NOT NULL THEN CAST("crates" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "crates" IS NOT NULL AND "weight" IS NOT NULL THEN CAST("weight" AS DOUBLE) END) > 0 THEN GREATEST(-1.0, LEAST(1.0, COVAR_SAMP(CASE WHEN "crates" IS NOT NULL AND "weight" IS NOT NULL THEN CAST("crates" AS DOUBLE) END, CASE WHEN "crates" IS NOT NULL AND "weight" IS NOT NULL THEN CAST("weight" AS DOUBLE) END) / (STDDEV_SAMP(CASE WHEN "crates" IS NOT NULL AND "weight" IS NOT NULL THEN CAST("crates" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "crates" IS NOT NULL AND "weight" IS NOT NULL THEN CAST("weight" AS DOUBLE) END)))) END AS corr, COUNT(CASE WHEN "crates" IS NOT NULL AND "weight" IS NOT NULL THEN CAST("crates" AS DOUBLE) END) AS pairs FROM pp_soaking_readings
-UNION ALL
-SELECT 'pp_soaking_readings' AS table_name, 'crates' AS feature_a, 'crates' AS feature_b, CASE WHEN COUNT(CASE WHEN "crates" IS NOT NULL AND "crates" IS NOT NULL THEN CAST("crates" AS DOUBLE) END) >= 2 AND STDDEV_SAMP(CASE WHEN "crates" IS NOT NULL AND "crates" IS NOT NULL THEN CAST("crates" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "crates" IS NOT NULL AND "crates" IS NOT NULL THEN CAST("crates" AS DOUBLE) END) > 0 THEN GREATEST(-1.0, LEAST(1.0, COVAR_SAMP(CASE WHEN "crates" IS NOT NULL AND "crates" IS NOT NULL THEN CAST("crates" AS DOUBLE) END, CASE WHEN "crates" IS NOT NULL AND "crates" IS NOT NULL THEN CAST("crates" AS DOUBLE) END) / (STDDEV_SAMP(CASE WHEN "crates" IS NOT NULL AND "crates" IS NOT NULL THEN CAST("crates" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "crates" IS NOT NULL AND "crates" IS NOT NULL THEN CAST("crates" AS DOUBLE) END)))) END AS corr, COUNT(CASE WHEN "crates" IS NOT NULL AND "crates" IS NOT NULL THEN CAST("crates" AS DOUBLE) END) AS pairs FROM pp_soaking_readings
-UNION ALL
-SELECT 'pp_packing' AS table_name, 'net_weight' AS feature_a, 'net_weight' AS feature_b, CASE WHEN COUNT(CASE WHEN "net_weight" IS NOT NULL AND "net_weight" IS NOT NULL THEN CAST("net_weight" AS DOUBLE) END) >= 2 AND STDDEV_SAMP(CASE WHEN "net_weight" IS NOT NULL AND "net_weight" IS NOT NULL THEN CAST("net_weight" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "net_weight" IS NOT NULL AND "net_weight" IS NOT NULL THEN CAST("net_weight" AS DOUBLE) END) > 0 THEN GREATEST(-1.0, LEAST(1.0, COVAR_SAMP(CASE WHEN "net_weight" IS NOT NULL AND "net_weight" IS NOT NULL THEN CAST("net_weight" AS DOUBLE) END, CASE WHEN "net_weight" IS NOT NULL AND "net_weight" IS NOT NULL THEN CAST("net_weight" AS DOUBLE) END) / (STDDEV_SAMP(CASE WHEN "net_weight" IS NOT NULL AND "net_weight" IS NOT NULL THEN CAST("net_weight" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "net_weight" IS NOT NULL AND "net_weight" IS NOT NULL THEN CAST("net_weight" AS DOUBLE) END)))) END AS corr, COUNT(CASE WHEN "net_weight" IS NOT NULL AND "net_weight" IS NOT NULL THEN CAST("net_weight" AS DOUBLE) END) AS pairs FROM pp_packing
-UNION ALL
-SELECT 'pp_packing' AS table_name, 'net_weight' AS feature_a, 'min_weight' AS feature_b, CASE WHEN COUNT(CASE WHEN "net_weight" IS NOT NULL AND "min_weight" IS NOT NULL THEN CAST("net_weight" AS DOUBLE) END) >= 2 AND STDDEV_SAMP(CASE WHEN "net_weight" IS NOT NULL AND "min_weight" IS NOT NULL THEN CAST("net_weight" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "net_weight" IS NOT NULL AND "min_weight" IS NOT NULL THEN CAST("min_weight" AS DOUBLE) END) > 0 THEN GREATEST(-1.0, LEAST(1.0, COVAR_SAMP(CASE WHEN "net_weight" IS NOT NULL AND "min_weight" IS NOT NULL THEN CAST("net_weight" AS DOUBLE) END, CASE WHEN "net_weight" IS NOT NULL AND "min_weight" IS NOT NULL THEN CAST("min_weight" AS DOUBLE) END) / (STDDEV_SAMP(CASE WHEN "net_weight" IS NOT NULL AND "min_weight" IS NOT NULL THEN CAST("net_weight" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "net_weight" IS NOT NULL AND "min_weight" IS NOT NULL THEN CAST("min_weight" AS DOUBLE) END)))) END AS corr, COUNT(CASE WHEN "net_weight" IS NOT NULL AND "min_weight" IS NOT NULL THEN CAST("net_weight" AS DOUBLE) END) AS pairs FROM pp_packing
-UNION ALL
-SELECT 'pp_packing' AS table_name, 'net_weight' AS feature_a, 'no_of_pouches' AS feature_b, CASE WHEN COUNT(CASE WHEN "net_weight" IS NOT NULL AND "no_of_pouches" IS NOT NULL THEN CAST("net_weight" AS DOUBLE) END) >= 2 AND STDDEV_SAMP(CASE WHEN "net_weight" IS NOT NULL AND "no_of_pouches" IS NOT NULL THEN CAST("net_weight" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "net_weight" IS NOT NULL AND "no_of_pouches" IS NOT NULL THEN CAST("no_of_pouches" AS DOUBLE) END) > 0 THEN GREATEST(-1.0, LEAST(1.0, COVAR_SAMP(CASE WHEN "net_weight" IS NOT NULL AND "no_of_pouches" IS NOT NULL THEN CAST("net_weight" AS DOUBLE) END, CASE WHEN "net_weight" IS NOT NULL AND "no_of_pouches" IS NOT NULL THEN CAST("no_of_pouches" AS DOUBLE) END) / (STDDEV_SAMP(CASE WHEN "net_weight" IS NOT NULL AND "no_of_pouches" IS NOT NULL THEN CAST("net_weight" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "net_weight" IS NOT NULL AND "no_of_pouches" IS NOT NULL THEN CAST("no_of_pouches" AS DOUBLE) END)))) END AS corr, COUNT(CASE WHEN "net_weight" IS NOT NULL AND "no_of_pouches" IS NOT NULL THEN CAST("net_weight" AS DOUBLE) END) AS pairs FROM pp_packing
-UNION ALL
-SELECT 'pp_packing' AS table_name, 'net_weight' AS feature_a, 'pouch_weight' AS feature_b, CASE WHEN COUNT(CASE WHEN "net_weight" IS NOT NULL AND "pouch_weight" IS NOT NULL THEN CAST("net_weight" AS DOUBLE) END) >= 2 AND STDDEV_SAMP(CASE WHEN "net_weight" IS NOT NULL AND "pouch_weight" IS NOT NULL THEN CAST("net_weight" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "net_weight" IS NOT NULL AND "pouch_weight" IS NOT NULL THEN CAST("pouch_weight" AS DOUBLE) END) > 0 THEN GREATEST(-1.0, LEAST(1.0, COVAR_SAMP(CASE WHEN "net_weight" IS NOT NULL AND "pouch_weight" IS NOT NULL THEN CAST("net_weight" AS DOUBLE) END, CASE WHEN "net_weight" IS NOT NULL AND "pouch_weight" IS NOT NULL THEN CAST("pouch_weight" AS DOUBLE) END) / (STDDEV_SAMP(CASE WHEN "net_weight" IS NOT NULL AND "pouch_weight" IS NOT NULL THEN CAST("net_weight" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "net_weight" IS NOT NULL AND "pouch_weight" IS NOT NULL THEN CAST("pouch_weight" AS DOUBLE) END)))) END AS corr, COUNT(CASE WHEN "net_weight" IS NOT NULL AND "pouch_weight" IS NOT NULL THEN CAST("net_weight" AS DOUBLE) END) AS pairs FROM pp_packing
-UNION ALL
-SELECT 'pp_packing' AS table_name, 'net_weight' AS feature_a, 'min_glaze' AS feature_b, CASE WHEN COUNT(CASE WHEN "net_weight" IS NOT NULL AND "min_glaze" IS NOT NULL THEN CAST("net_weight" AS DOUBLE) END) >= 2 AND STDDEV_SAMP(CASE WHEN "net_weight" IS NOT NULL AND "min_glaze" IS NOT NULL THEN CAST("net_weight" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "net_weight" IS NOT NULL AND "min_glaze" IS NOT NULL THEN CAST("min_glaze" AS DOUBLE) END) > 0 THEN GREATEST(-1.0, LEAST(1.0, COVAR_SAMP(CASE WHEN "net_weight" IS NOT NULL AND "min_glaze" IS NOT NULL THEN CAST("net_weight" AS DOUBLE) END, CASE WHEN "net_weight" IS NOT NULL AND "min_glaze" IS NOT NULL THEN CAST("min_glaze" AS DOUBLE) END) / (STDDEV_SAMP(CASE WHEN "net_weight" IS NOT NULL AND "min_glaze" IS NOT NULL THEN CAST("net_weight" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "net_weight" IS NOT NULL AND "min_glaze" IS NOT NULL THEN CAST("min_glaze" AS DOUBLE) END)))) END AS corr, COUNT(CASE WHEN "net_weight" IS NOT NULL AND "min_glaze" IS NOT NULL THEN CAST("net_weight" AS DOUBLE) END) AS pairs FROM pp_packing
-UNION ALL
-SELECT 'pp_packing' AS table_name, 'net_weight' AS feature_a, 'max_glaze' AS feature_b, CASE WHEN COUNT(CASE WHEN "net_weight" IS NOT NULL AND "max_glaze" IS NOT NULL THEN CAST("net_weight" AS DOUBLE) END) >= 2 AND STDDEV_SAMP(CASE WHEN "net_weight" IS NOT NULL AND "max_glaze" IS NOT NULL THEN CAST("net_weight" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "net_weight" IS NOT NULL AND "max_glaze" IS NOT NULL THEN CAST("max_glaze" AS DOUBLE) END) > 0 THEN GREATEST(-1.0, LEAST(1.0, COVAR_SAMP(CASE WHEN "net_weight" IS NOT NULL AND "max_glaze" IS NOT NULL THEN CAST("net_weight" AS DOUBLE) END, CASE WHEN "net_weight" IS NOT NULL AND "max_glaze" IS NOT NULL THEN CAST("max_glaze" AS DOUBLE) END) / (STDDEV_SAMP(CASE WHEN "net_weight" IS NOT NULL AND "max_glaze" IS NOT NULL THEN CAST("net_weight" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "net_weight" IS NOT NULL AND "max_glaze" IS NOT NULL THEN CAST("max_glaze" AS DOUBLE) END)))) END AS corr, COUNT(CASE WHEN "net_weight" IS NOT NULL AND "max_glaze" IS NOT NULL THEN CAST("net_weight" AS DOUBLE) END) AS pairs FROM pp_packing
-UNION ALL
-SELECT 'pp_packing' AS table_name, 'min_weight' AS feature_a, 'net_weight' AS feature_b, CASE WHEN COUNT(CASE WHEN "min_weight" IS NOT NULL AND "net_weight" IS NOT NULL THEN CAST("min_weight" AS DOUBLE) END) >= 2 AND STDDEV_SAMP(CASE WHEN "min_weight" IS NOT NULL AND "net_weight" IS NOT NULL THEN CAST("min_weight" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "min_weight" IS NOT NULL AND "net_weight" IS NOT NULL THEN CAST("net_weight" AS DOUBLE) END) > 0 THEN GREATEST(-1.0, LEAST(1.0, COVAR_SAMP(CASE WHEN "min_weight" IS NOT NULL AND "net_weight" IS NOT NULL THEN CAST("min_weight" AS DOUBLE) END, CASE WHEN "min_weight" IS NOT NULL AND "net_weight" IS NOT NULL THEN CAST("net_weight" AS DOUBLE) END) / (STDDEV_SAMP(CASE WHEN "min_weight" IS NOT NULL AND "net_weight" IS NOT NULL THEN CAST("min_weight" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "min_weight" IS NOT NULL AND "net_weight" IS NOT NULL THEN CAST("net_weight" AS DOUBLE) END)))) END AS corr, COUNT(CASE WHEN "min_weight" IS NOT NULL AND "net_weight" IS NOT NULL THEN CAST("min_weight" AS DOUBLE) END) AS pairs FROM pp_packing
-UNION ALL
-SELECT 'pp_packing' AS table_name, 'min_weight' AS feature_a, 'min_weight' AS feature_b, CASE WHEN COUNT(CASE WHEN "min_weight" IS NOT NULL AND "min_weight" IS NOT NULL THEN CAST("min_weight" AS DOUBLE) END) >= 2 AND STDDEV_SAMP(CASE WHEN "min_weight" IS NOT NULL AND "min_weight" IS NOT NULL THEN CAST("min_weight" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "min_weight" IS NOT NULL AND "min_weight" IS NOT NULL THEN CAST("min_weight" AS DOUBLE) END) > 0 THEN GREATEST(-1.0, LEAST(1.0, COVAR_SAMP(CASE WHEN "min_weight" IS NOT NULL AND "min_weight" IS NOT NULL THEN CAST("min_weight" AS DOUBLE) END, CASE WHEN "min_weight" IS NOT NULL AND "min_weight" IS NOT NULL THEN CAST("min_weight" AS DOUBLE) END) / (STDDEV_SAMP(CASE WHEN "min_weight" IS NOT NULL AND "min_weight" IS NOT NULL THEN CAST("min_weight" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "min_weight" IS NOT NULL AND "min_weight" IS NOT NULL THEN CAST("min_weight" AS DOUBLE) END)))) END AS corr, COUNT(CASE WHEN "min_weight" IS NOT NULL AND "min_weight" IS NOT NULL THEN CAST("min_weight" AS DOUBLE) END) AS pairs FROM pp_packing
-UNION ALL
-SELECT 'pp_packing' AS table_name, 'min_weight' AS feature_a, 'no_of_pouches' AS feature_b, CASE WHEN COUNT(CASE WHEN "min_weight" IS NOT NULL AND "no_of_pouches" IS NOT NULL THEN CAST("min_weight" AS DOUBLE) END) >= 2 AND STDDEV_SAMP(CASE WHEN "min_weight" IS NOT NULL AND "no_of_pouches" IS NOT NULL THEN CAST("min_weight" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "min_weight" IS NOT NULL AND "no_of_pouches" IS NOT NULL THEN CAST("no_of_pouches" AS DOUBLE) END) > 0 THEN GREATEST(-1.0, LEAST(1.0, COVAR_SAMP(CASE WHEN "min_weight" IS NOT NULL AND "no_of_pouches" IS NOT NULL THEN CAST("min_weight" AS DOUBLE) END, CASE WHEN "min_weight" IS NOT NULL AND "no_of_pouches" IS NOT NULL THEN CAST("no_of_pouches" AS DOUBLE) END) / (STDDEV_SAMP(CASE WHEN "min_weight" IS NOT NULL AND "no_of_pouches" IS NOT NULL THEN CAST("min_weight" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "min_weight" IS NOT NULL AND "no_of_pouches" IS NOT NULL THEN CAST("no_of_pouches" AS DOUBLE) END)))) END AS corr, COUNT(CASE WHEN "min_weight" IS NOT NULL AND "no_of_pouches" IS NOT NULL THEN CAST("min_weight" AS DOUBLE) END) AS pairs FROM pp_packing
-UNION ALL
-SELECT 'pp_packing' AS table_name, 'min_weight' AS feature_a, 'pouch_weight' AS feature_b, CASE WHEN COUNT(CASE WHEN "min_weight" IS NOT NULL AND "pouch_weight" IS NOT NULL THEN CAST("min_weight" AS DOUBLE) END) >= 2 AND STDDEV_SAMP(CASE WHEN "min_weight" IS NOT NULL AND "pouch_weight" IS NOT NULL THEN CAST("min_weight" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "min_weight" IS NOT NULL AND "pouch_weight" IS NOT NULL THEN CAST("pouch_weight" AS DOUBLE) END) > 0 THEN GREATEST(-1.0, LEAST(1.0, COVAR_SAMP(CASE WHEN "min_weight" IS NOT NULL AND "pouch_weight" IS NOT NULL THEN CAST("min_weight" AS DOUBLE) END, CASE WHEN "min_weight" IS NOT NULL AND "pouch_weight" IS NOT NULL THEN CAST("pouch_weight" AS DOUBLE) END) / (STDDEV_SAMP(CASE WHEN "min_weight" IS NOT NULL AND "pouch_weight" IS NOT NULL THEN CAST("min_weight" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "min_weight" IS NOT NULL AND "pouch_weight" IS NOT NULL THEN CAST("pouch_weight" AS DOUBLE) END)))) END AS corr, COUNT(CASE WHEN "min_weight" IS NOT NULL AND "pouch_weight" IS NOT NULL THEN CAST("min_weight" AS DOUBLE) END) AS pairs FROM pp_packing
-UNION ALL
-SELECT 'pp_packing' AS table_name, 'min_weight' AS feature_a, 'min_glaze' AS feature_b, CASE WHEN COUNT(CASE WHEN "min_weight" IS NOT NULL AND "min_glaze" IS NOT NULL THEN CAST("min_weight" AS DOUBLE) END) >= 2 AND STDDEV_SAMP(CASE WHEN "min_weight" IS NOT NULL AND "min_glaze" IS NOT NULL THEN CAST("min_weight" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "min_weight" IS NOT NULL AND "min_glaze" IS NOT NULL THEN CAST("min_glaze" AS DOUBLE) END) > 0 THEN GREATEST(-1.0, LEAST(1.0, COVAR_SAMP(CASE WHEN "min_weight" IS NOT NULL AND "min_glaze" IS NOT NULL THEN CAST("min_weight" AS DOUBLE) END, CASE WHEN "min_weight" IS NOT NULL AND "min_glaze" IS NOT NULL THEN CAST("min_glaze" AS DOUBLE) END) / (STDDEV_SAMP(CASE WHEN "min_weight" IS NOT NULL AND "min_glaze" IS NOT NULL THEN CAST("min_weight" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "min_weight" IS NOT NULL AND "min_glaze" IS NOT NULL THEN CAST("min_glaze" AS DOUBLE) END)))) END AS corr, COUNT(CASE WHEN "min_weight" IS NOT NULL AND "min_glaze" IS NOT NULL THEN CAST("min_weight" AS DOUBLE) END) AS pairs FROM pp_packing
-UNION ALL
-SELECT 'pp_packing' AS table_name, 'min_weight' AS feature_a, 'max_glaze' AS feature_b, CASE WHEN COUNT(CASE WHEN "min_weight" IS NOT NULL AND "max_glaze" IS NOT NULL THEN CAST("min_weight" AS DOUBLE) END) >= 2 AND STDDEV_SAMP(CASE WHEN "min_weight" IS NOT NULL AND "max_glaze" IS NOT NULL THEN CAST("min_weight" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "min_weight" IS NOT NULL AND "max_glaze" IS NOT NULL THEN CAST("max_glaze" AS DOUBLE) END) > 0 THEN GREATEST(-1.0, LEAST(1.0, COVAR_SAMP(CASE WHEN "min_weight" IS NOT NULL AND "max_glaze" IS NOT NULL THEN CAST("min_weight" AS DOUBLE) END, CASE WHEN "min_weight" IS NOT NULL AND "max_glaze" IS NOT NULL THEN CAST("max_glaze" AS DOUBLE) END) / (STDDEV_SAMP(CASE WHEN "min_weight" IS NOT NULL AND "max_glaze" IS NOT NULL THEN CAST("min_weight" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "min_weight" IS NOT NULL AND "max_glaze" IS NOT NULL THEN CAST("max_glaze" AS DOUBLE) END)))) END AS corr, COUNT(CASE WHEN "min_weight" IS NOT NULL AND "max_glaze" IS NOT NULL THEN CAST("min_weight" AS DOUBLE) END) AS pairs FROM pp_packing
-UNION ALL
-SELECT 'pp_packing' AS table_name, 'no_of_pouches' AS feature_a, 'net_weight' AS feature_b, CASE WHEN COUNT(CASE WHEN "no_of_pouches" IS NOT NULL AND "net_weight" IS NOT NULL THEN CAST("no_of_pouches" AS DOUBLE) END) >= 2 AND STDDEV_SAMP(CASE WHEN "no_of_pouches" IS NOT NULL AND "net_weight" IS NOT NULL THEN CAST("no_of_pouches" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "no_of_pouches" IS NOT NULL AND "net_weight" IS NOT NULL THEN CAST("net_weight" AS DOUBLE) END) > 0 THEN GREATEST(-1.0, LEAST(1.0, COVAR_SAMP(CASE WHEN "no_of_pouches" IS NOT NULL AND "net_weight" IS NOT NULL THEN CAST("no_of_pouches" AS DOUBLE) END, CASE WHEN "no_of_pouches" IS NOT NULL AND "net_weight" IS NOT NULL THEN CAST("net_weight" AS DOUBLE) END) / (STDDEV_SAMP(CASE WHEN "no_of_pouches" IS NOT NULL AND "net_weight" IS NOT NULL THEN CAST("no_of_pouches" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "no_of_pouches" IS NOT NULL AND "net_weight" IS NOT NULL THEN CAST("net_weight" AS DOUBLE) END)))) END AS corr, COUNT(CASE WHEN "no_of_pouches" IS NOT NULL AND "net_weight" IS NOT NULL THEN CAST("no_of_pouches" AS DOUBLE) END) AS pairs FROM pp_packing
-UNION ALL
-SELECT 'pp_packing' AS table_name, 'no_of_pouches' AS feature_a, 'min_weight' AS feature_b, CASE WHEN COUNT(CASE WHEN "no_of_pouches" IS NOT NULL AND "min_weight" IS NOT NULL THEN CAST("no_of_pouches" AS DOUBLE) END) >= 2 AND STDDEV_SAMP(CASE WHEN "no_of_pouches" IS NOT NULL AND "min_weight" IS NOT NULL THEN CAST("no_of_pouches" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "no_of_pouches" IS NOT NULL AND "min_weight" IS NOT NULL THEN CAST("min_weight" AS DOUBLE) END) > 0 THEN GREATEST(-1.0, LEAST(1.0, COVAR_SAMP(CASE WHEN "no_of_pouches" IS NOT NULL AND "min_weight" IS NOT NULL THEN CAST("no_of_pouches" AS DOUBLE) END, CASE WHEN "no_of_pouches" IS NOT NULL AND "min_weight" IS NOT NULL THEN CAST("min_weight" AS DOUBLE) END) / (STDDEV_SAMP(CASE WHEN "no_of_pouches" IS NOT NULL AND "min_weight" IS NOT NULL THEN CAST("no_of_pouches" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "no_of_pouches" IS NOT NULL AND "min_weight" IS NOT NULL THEN CAST("min_weight" AS DOUBLE) END)))) END AS corr, COUNT(CASE WHEN "no_of_pouches" IS NOT NULL AND "min_weight" IS NOT NULL THEN CAST("no_of_pouches" AS DOUBLE) END) AS pairs FROM pp_packing
-UNION ALL
-SELECT 'pp_packing' AS table_name, 'no_of_pouches' AS feature_a, 'no_of_pouches' AS feature_b, CASE WHEN COUNT(CASE WHEN "no_of_pouches" IS NOT NULL AND "no_of_pouches" IS NOT NULL THEN CAST("no_of_pouches" AS DOUBLE) END) >= 2 AND STDDEV_SAMP(CASE WHEN "no_of_pouches" IS NOT NULL AND "no_of_pouches" IS NOT NULL THEN CAST("no_of_pouches" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "no_of_pouches" IS NOT NULL AND "no_of_pouches" IS NOT NULL THEN CAST("no_of_pouches" AS DOUBLE) END) > 0 THEN GREATEST(-1.0, LEAST(1.0, COVAR_SAMP(CASE WHEN "no_of_pouches" IS NOT NULL AND "no_of_pouches" IS NOT NULL THEN CAST("no_of_pouches" AS DOUBLE) END, CASE WHEN "no_of_pouches" IS NOT NULL AND "no_of_pouches" IS NOT NULL THEN CAST("no_of_pouches" AS DOUBLE) END) / (STDDEV_SAMP(CASE WHEN "no_of_pouches" IS NOT NULL AND "no_of_pouches" IS NOT NULL THEN CAST("no_of_pouches" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "no_of_pouches" IS NOT NULL AND "no_of_pouches" IS NOT NULL THEN CAST("no_of_pouches" AS DOUBLE) END)))) END AS corr, COUNT(CASE WHEN "no_of_pouches" IS NOT NULL AND "no_of_pouches" IS NOT NULL THEN CAST("no_of_pouches" AS DOUBLE) END) AS pairs FROM pp_packing
-UNION ALL
-SELECT 'pp_packing' AS table_name, 'no_of_pouches' AS feature_a, 'pouch_weight' AS feature_b, CASE WHEN COUNT(CASE WHEN "no_of_pouches" IS NOT NULL AND "pouch_weight" IS NOT NULL THEN CAST("no_of_pouches" AS DOUBLE) END) >= 2 AND STDDEV_SAMP(CASE WHEN "no_of_pouches" IS NOT NULL AND "pouch_weight" IS NOT NULL THEN CAST("no_of_pouches" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "no_of_pouches" IS NOT NULL AND "pouch_weight" IS NOT NULL THEN CAST("pouch_weight" AS DOUBLE) END) > 0 THEN GREATEST(-1.0, LEAST(1.0, COVAR_SAMP(CASE WHEN "no_of_pouches" IS NOT NULL AND "pouch_weight" IS NOT NULL THEN CAST("no_of_pouches" AS DOUBLE) END, CASE WHEN "no_of_pouches" IS NOT NULL AND "pouch_weight" IS NOT NULL THEN CAST("pouch_weight" AS DOUBLE) END) / (STDDEV_SAMP(CASE WHEN "no_of_pouches" IS NOT NULL AND "pouch_weight" IS NOT NULL THEN CAST("no_of_pouches" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "no_of_pouches" IS NOT NULL AND "pouch_weight" IS NOT NULL THEN CAST("pouch_weight" AS DOUBLE) END)))) END AS corr, COUNT(CASE WHEN "no_of_pouches" IS NOT NULL AND "pouch_weight" IS NOT NULL THEN CAST("no_of_pouches" AS DOUBLE) END) AS pairs FROM pp_packing
-UNION ALL
-SELECT 'pp_packing' AS table_name, 'no_of_pouches' AS feature_a, 'min_glaze' AS feature_b, CASE WHEN COUNT(CASE WHEN "no_of_pouches" IS NOT NULL AND "min_glaze" IS NOT NULL THEN CAST("no_of_pouches" AS DOUBLE) END) >= 2 AND STDDEV_SAMP(CASE WHEN "no_of_pouches" IS NOT NULL AND "min_glaze" IS NOT NULL THEN CAST("no_of_pouches" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "no_of_pouches" IS NOT NULL AND "min_glaze" IS NOT NULL THEN CAST("min_glaze" AS DOUBLE) END) > 0 THEN GREATEST(-1.0, LEAST(1.0, COVAR_SAMP(CASE WHEN "no_of_pouches" IS NOT NULL AND "min_glaze" IS NOT NULL THEN CAST("no_of_pouches" AS DOUBLE) END, CASE WHEN "no_of_pouches" IS NOT NULL AND "min_glaze" IS NOT NULL THEN CAST("min_glaze" AS DOUBLE) END) / (STDDEV_SAMP(CASE WHEN "no_of_pouches" IS NOT NULL AND "min_glaze" IS NOT NULL THEN CAST("no_of_pouches" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "no_of_pouches" IS NOT NULL AND "min_glaze" IS NOT NULL THEN CAST("min_glaze" AS DOUBLE) END)))) END AS corr, COUNT(CASE WHEN "no_of_pouches" IS NOT NULL AND "min_glaze" IS NOT NULL THEN CAST("no_of_pouches" AS DOUBLE) END) AS pairs FROM pp_packing
-UNION ALL
-SELECT 'pp_packing' AS table_name, 'no_of_pouches' AS feature_a, 'max_glaze' AS feature_b, CASE WHEN COUNT(CASE WHEN "no_of_pouches" IS NOT NULL AND "max_glaze" IS NOT NULL THEN CAST("no_of_pouches" AS DOUBLE) END) >= 2 AND STDDEV_SAMP(CASE WHEN "no_of_pouches" IS NOT NULL AND "max_glaze" IS NOT NULL THEN CAST("no_of_pouches" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "no_of_pouches" IS NOT NULL AND "max_glaze" IS NOT NULL THEN CAST("max_glaze" AS DOUBLE) END) > 0 THEN GREATEST(-1.0, LEAST(1.0, COVAR_SAMP(CASE WHEN "no_of_pouches" IS NOT NULL AND "max_glaze" IS NOT NULL THEN CAST("no_of_pouches" AS DOUBLE) END, CASE WHEN "no_of_pouches" IS NOT NULL AND "max_glaze" IS NOT NULL THEN CAST("max_glaze" AS DOUBLE) END) / (STDDEV_SAMP(CASE WHEN "no_of_pouches" IS NOT NULL AND "max_glaze" IS NOT NULL THEN CAST("no_of_pouches" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "no_of_pouches" IS NOT NULL AND "max_glaze" IS NOT NULL THEN CAST("max_glaze" AS DOUBLE) END)))) END AS corr, COUNT(CASE WHEN "no_of_pouches" IS NOT NULL AND "max_glaze" IS NOT NULL THEN CAST("no_of_pouches" AS DOUBLE) END) AS pairs FROM pp_packing
-UNION ALL
-SELECT 'pp_packing' AS table_name, 'pouch_weight' AS feature_a, 'net_weight' AS feature_b, CASE WHEN COUNT(CASE WHEN "pouch_weight" IS NOT NULL AND "net_weight" IS NOT NULL THEN CAST("pouch_weight" AS DOUBLE) END) >= 2 AND STDDEV_SAMP(CASE WHEN "pouch_weight" IS NOT NULL AND "net_weight" IS NOT NULL THEN CAST("pouch_weight" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "pouch_weight" IS NOT NULL AND "net_weight" IS NOT NULL THEN CAST("net_weight" AS DOUBLE) END) > 0 THEN GREATEST(-1.0, LEAST(1.0, COVAR_SAMP(CASE WHEN "pouch_weight" IS NOT NULL AND "net_weight" IS NOT NULL THEN CAST("pouch_weight" AS DOUBLE) END, CASE WHEN "pouch_weight" IS NOT NULL AND "net_weight" IS NOT NULL THEN CAST("net_weight" AS DOUBLE) END) / (STDDEV_SAMP(CASE WHEN "pouch_weight" IS NOT NULL AND "net_weight" IS NOT NULL THEN CAST("pouch_weight" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "pouch_weight" IS NOT NULL AND "net_weight" IS NOT NULL THEN CAST("net_weight" AS DOUBLE) END)))) END AS corr, COUNT(CASE WHEN "pouch_weight" IS NOT NULL AND "net_weight" IS NOT NULL THEN CAST("pouch_weight" AS DOUBLE) END) AS pairs FROM pp_packing
-UNION ALL
-SELECT 'pp_packing' AS table_name, 'pouch_weight' AS feature_a, 'min_weight' AS feature_b, CASE WHEN COUNT(CASE WHEN "pouch_weight" IS NOT NULL AND "min_weight" IS NOT NULL THEN CAST("pouch_weight" AS DOUBLE) END) >= 2 AND STDDEV_SAMP(CASE WHEN "pouch_weight" IS NOT NULL AND "min_weight" IS NOT NULL THEN CAST("pouch_weight" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "pouch_weight" IS NOT NULL AND "min_weight" IS NOT NULL THEN CAST("min_weight" AS DOUBLE) END) > 0 THEN GREATEST(-1.0, LEAST(1.0, COVAR_SAMP(CASE WHEN "pouch_weight" IS NOT NULL AND "min_weight" IS NOT NULL THEN CAST("pouch_weight" AS DOUBLE) END, CASE WHEN "pouch_weight" IS NOT NULL AND "min_weight" IS NOT NULL THEN CAST("min_weight" AS DOUBLE) END) / (STDDEV_SAMP(CASE WHEN "pouch_weight" IS NOT NULL AND "min_weight" IS NOT NULL THEN CAST("pouch_weight" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "pouch_weight" IS NOT NULL AND "min_weight" IS NOT NULL THEN CAST("min_weight" AS DOUBLE) END)))) END AS corr, COUNT(CASE WHEN "pouch_weight" IS NOT NULL AND "min_weight" IS NOT NULL THEN CAST("pouch_weight" AS DOUBLE) END) AS pairs FROM pp_packing
-UNION ALL
-SELECT 'pp_packing' AS table_name, 'pouch_weight' AS feature_a, 'no_of_pouches' AS feature_b, CASE WHEN COUNT(CASE WHEN "pouch_weight" IS NOT NULL AND "no_of_pouches" IS NOT NULL THEN CAST("pouch_weight" AS DOUBLE) END) >= 2 AND STDDEV_SAMP(CASE WHEN "pouch_weight" IS NOT NULL AND "no_of_pouches" IS NOT NULL THEN CAST("pouch_weight" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "pouch_weight" IS NOT NULL AND "no_of_pouches" IS NOT NULL THEN CAST("no_of_pouches" AS DOUBLE) END) > 0 THEN GREATEST(-1.0, LEAST(1.0, COVAR_SAMP(CASE WHEN "pouch_weight" IS NOT NULL AND "no_of_pouches" IS NOT NULL THEN CAST("pouch_weight" AS DOUBLE) END, CASE WHEN "pouch_weight" IS NOT NULL AND "no_of_pouches" IS NOT NULL THEN CAST("no_of_pouches" AS DOUBLE) END) / (STDDEV_SAMP(CASE WHEN "pouch_weight" IS NOT NULL AND "no_of_pouches" IS NOT NULL THEN CAST("pouch_weight" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "pouch_weight" IS NOT NULL AND "no_of_pouches" IS NOT NULL THEN CAST("no_of_pouches" AS DOUBLE) END)))) END AS corr, COUNT(CASE WHEN "pouch_weight" IS NOT NULL AND "no_of_pouches" IS NOT NULL THEN CAST("pouch_weight" AS DOUBLE) END) AS pairs FROM pp_packing
-UNION ALL
-SELECT 'pp_packing' AS table_name, 'pouch_weight' AS feature_a, 'pouch_weight' AS feature_b, CASE WHEN COUNT(CASE WHEN "pouch_weight" IS NOT NULL AND "pouch_weight" IS NOT NULL THEN CAST("pouch_weight" AS DOUBLE) END) >= 2 AND STDDEV_SAMP(CASE WHEN "pouch_weight" IS NOT NULL AND "pouch_weight" IS NOT NULL THEN CAST("pouch_weight" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "pouch_weight" IS NOT NULL AND "pouch_weight" IS NOT NULL THEN CAST("pouch_weight" AS DOUBLE) END) > 0 THEN GREATEST(-1.0, LEAST(1.0, COVAR_SAMP(CASE WHEN "pouch_weight" IS NOT NULL AND "pouch_weight" IS NOT NULL THEN CAST("pouch_weight" AS DOUBLE) END, CASE WHEN "pouch_weight" IS NOT NULL AND "pouch_weight" IS NOT NULL THEN CAST("pouch_weight" AS DOUBLE) END) / (STDDEV_SAMP(CASE WHEN "pouch_weight" IS NOT NULL AND "pouch_weight" IS NOT NULL THEN CAST("pouch_weight" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "pouch_weight" IS NOT NULL AND "pouch_weight" IS NOT NULL THEN CAST("pouch_weight" AS DOUBLE) END)))) END AS corr, COUNT(CASE WHEN "pouch_weight" IS NOT NULL AND "pouch_weight" IS NOT NULL THEN CAST("pouch_weight" AS DOUBLE) END) AS pairs FROM pp_packing
-UNION ALL
-SELECT 'pp_packing' AS table_name, 'pouch_weight' AS feature_a, 'min_glaze' AS feature_b, CASE WHEN COUNT(CASE WHEN "pouch_weight" IS NOT NULL AND "min_glaze" IS NOT NULL THEN CAST("pouch_weight" AS DOUBLE) END) >= 2 AND STDDEV_SAMP(CASE WHEN "pouch_weight" IS NOT NULL AND "min_glaze" IS NOT NULL THEN CAST("pouch_weight" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "pouch_weight" IS NOT NULL AND "min_glaze" IS NOT NULL THEN CAST("min_glaze" AS DOUBLE) END) > 0 THEN GREATEST(-1.0, LEAST(1.0, COVAR_SAMP(CASE WHEN "pouch_weight" IS NOT NULL AND "min_glaze" IS NOT NULL THEN CAST("pouch_weight" AS DOUBLE) END, CASE WHEN "pouch_weight" IS NOT NULL AND "min_glaze" IS NOT NULL THEN CAST("min_glaze" AS DOUBLE) END) / (STDDEV_SAMP(CASE WHEN "pouch_weight" IS NOT NULL AND "min_glaze" IS NOT NULL THEN CAST("pouch_weight" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "pouch_weight" IS NOT NULL AND "min_glaze" IS NOT NULL THEN CAST("min_glaze" AS DOUBLE) END)))) END AS corr, COUNT(CASE WHEN "pouch_weight" IS NOT NULL AND "min_glaze" IS NOT NULL THEN CAST("pouch_weight" AS DOUBLE) END) AS pairs FROM pp_packing
-UNION ALL
-SELECT 'pp_packing' AS table_name, 'pouch_weight' AS feature_a, 'max_glaze' AS feature_b, CASE WHEN COUNT(CASE WHEN "pouch_weight" IS NOT NULL AND "max_glaze" IS NOT NULL THEN CAST("pouch_weight" AS DOUBLE) END) >= 2 AND STDDEV_SAMP(CASE WHEN "pouch_weight" IS NOT NULL AND "max_glaze" IS NOT NULL THEN CAST("pouch_weight" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "pouch_weight" IS NOT NULL AND "max_glaze" IS NOT NULL THEN CAST("max_glaze" AS DOUBLE) END) > 0 THEN GREATEST(-1.0, LEAST(1.0, COVAR_SAMP(CASE WHEN "pouch_weight" IS NOT NULL AND "max_glaze" IS NOT NULL THEN CAST("pouch_weight" AS DOUBLE) END, CASE WHEN "pouch_weight" IS NOT NULL AND "max_glaze" IS NOT NULL THEN CAST("max_glaze" AS DOUBLE) END) / (STDDEV_SAMP(CASE WHEN "pouch_weight" IS NOT NULL AND "max_glaze" IS NOT NULL THEN CAST("pouch_weight" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "pouch_weight" IS NOT NULL AND "max_glaze" IS NOT NULL THEN CAST("max_glaze" AS DOUBLE) END)))) END AS corr, COUNT(CASE WHEN "pouch_weight" IS NOT NULL AND "max_glaze" IS NOT NULL THEN CAST("pouch_weight" AS DOUBLE) END) AS pairs FROM pp_packing
-UNION ALL
-SELECT 'pp_packing' AS table_name, 'min_glaze' AS feature_a, 'net_weight' AS feature_b, CASE WHEN COUNT(CASE WHEN "min_glaze" IS NOT NULL AND "net_weight" IS NOT NULL THEN CAST("min_glaze" AS DOUBLE) END) >= 2 AND STDDEV_SAMP(CASE WHEN "min_glaze" IS NOT NULL AND "net_weight" IS NOT NULL THEN CAST("min_glaze" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "min_glaze" IS NOT NULL AND "net_weight" IS NOT NULL THEN CAST("net_weight" AS DOUBLE) END) > 0 THEN GREATEST(-1.0, LEAST(1.0, COVAR_SAMP(CASE WHEN "min_glaze" IS NOT NULL AND "net_weight" IS NOT NULL THEN CAST("min_glaze" AS DOUBLE) END, CASE WHEN "min_glaze" IS NOT NULL AND "net_weight" IS NOT NULL THEN CAST("net_weight" AS DOUBLE) END) / (STDDEV_SAMP(CASE WHEN "min_glaze" IS NOT NULL AND "net_weight" IS NOT NULL THEN CAST("min_glaze" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "min_glaze" IS NOT NULL AND "net_weight" IS NOT NULL THEN CAST("net_weight" AS DOUBLE) END)))) END AS corr, COUNT(CASE WHEN "min_glaze" IS NOT NULL AND "net_weight" IS NOT NULL THEN CAST("min_glaze" AS DOUBLE) END) AS pairs FROM pp_packing
-UNION ALL
-SELECT 'pp_packing' AS table_name, 'min_glaze' AS feature_a, 'min_weight' AS feature_b, CASE WHEN COUNT(CASE WHEN "min_glaze" IS NOT NULL AND "min_weight" IS NOT NULL THEN CAST("min_glaze" AS DOUBLE) END) >= 2 AND STDDEV_SAMP(CASE WHEN "min_glaze" IS NOT NULL AND "min_weight" IS NOT NULL THEN CAST("min_glaze" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "min_glaze" IS NOT NULL AND "min_weight" IS NOT NULL THEN CAST("min_weight" AS DOUBLE) END) > 0 THEN GREATEST(-1.0, LEAST(1.0, COVAR_SAMP(CASE WHEN "min_glaze" IS NOT NULL AND "min_weight" IS NOT NULL THEN CAST("min_glaze" AS DOUBLE) END, CASE WHEN "min_glaze" IS NOT NULL AND "min_weight" IS NOT NULL THEN CAST("min_weight" AS DOUBLE) END) / (STDDEV_SAMP(CASE WHEN "min_glaze" IS NOT NULL AND "min_weight" IS NOT NULL THEN CAST("min_glaze" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "min_glaze" IS NOT NULL AND "min_weight" IS NOT NULL THEN CAST("min_weight" AS DOUBLE) END)))) END AS corr, COUNT(CASE WHEN "min_glaze" IS NOT NULL AND "min_weight" IS NOT NULL THEN CAST("min_glaze" AS DOUBLE) END) AS pairs FROM pp_packing
-UNION ALL
-SELECT 'pp_packing' AS table_name, 'min_glaze' AS feature_a, 'no_of_pouches' AS feature_b, CASE WHEN COUNT(CASE WHEN "min_glaze" IS NOT NULL AND "no_of_pouches" IS NOT NULL THEN CAST("min_glaze" AS DOUBLE) END) >= 2 AND STDDEV_SAMP(CASE WHEN "min_glaze" IS NOT NULL AND "no_of_pouches" IS NOT NULL THEN CAST("min_glaze" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "min_glaze" IS NOT NULL AND "no_of_pouches" IS NOT NULL THEN CAST("no_of_pouches" AS DOUBLE) END) > 0 THEN GREATEST(-1.0, LEAST(1.0, COVAR_SAMP(CASE WHEN "min_glaze" IS NOT NULL AND "no_of_pouches" IS NOT NULL THEN CAST("min_glaze" AS DOUBLE) END, CASE WHEN "min_glaze" IS NOT NULL AND "no_of_pouches" IS NOT NULL THEN CAST("no_of_pouches" AS DOUBLE) END) / (STDDEV_SAMP(CASE WHEN "min_glaze" IS NOT NULL AND "no_of_pouches" IS NOT NULL THEN CAST("min_glaze" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "min_glaze" IS NOT NULL AND "no_of_pouches" IS NOT NULL THEN CAST("no_of_pouches" AS DOUBLE) END)))) END AS corr, COUNT(CASE WHEN "min_glaze" IS NOT NULL AND "no_of_pouches" IS NOT NULL THEN CAST("min_glaze" AS DOUBLE) END) AS pairs FROM pp_packing
-UNION ALL
-SELECT 'pp_packing' AS table_name, 'min_glaze' AS feature_a, 'pouch_weight' AS feature_b, CASE WHEN COUNT(CASE WHEN "min_glaze" IS NOT NULL AND "pouch_weight" IS NOT NULL THEN CAST("min_glaze" AS DOUBLE) END) >= 2 AND STDDEV_SAMP(CASE WHEN "min_glaze" IS NOT NULL AND "pouch_weight" IS NOT NULL THEN CAST("min_glaze" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "min_glaze" IS NOT NULL AND "pouch_weight" IS NOT NULL THEN CAST("pouch_weight" AS DOUBLE) END) > 0 THEN GREATEST(-1.0, LEAST(1.0, COVAR_SAMP(CASE WHEN "min_glaze" IS NOT NULL AND "pouch_weight" IS NOT NULL THEN CAST("min_glaze" AS DOUBLE) END, CASE WHEN "min_glaze" IS NOT NULL AND "pouch_weight" IS NOT NULL THEN CAST("pouch_weight" AS DOUBLE) END) / (STDDEV_SAMP(CASE WHEN "min_glaze" IS NOT NULL AND "pouch_weight" IS NOT NULL THEN CAST("min_glaze" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "min_glaze" IS NOT NULL AND "pouch_weight" IS NOT NULL THEN CAST("pouch_weight" AS DOUBLE) END)))) END AS corr, COUNT(CASE WHEN "min_glaze" IS NOT NULL AND "pouch_weight" IS NOT NULL THEN CAST("min_glaze" AS DOUBLE) END) AS pairs FROM pp_packing
-UNION ALL
-SELECT 'pp_packing' AS table_name, 'min_glaze' AS feature_a, 'min_glaze' AS feature_b, CASE WHEN COUNT(CASE WHEN "min_glaze" IS NOT NULL AND "min_glaze" IS NOT NULL THEN CAST("min_glaze" AS DOUBLE) END) >= 2 AND STDDEV_SAMP(CASE WHEN "min_glaze" IS NOT NULL AND "min_glaze" IS NOT NULL THEN CAST("min_glaze" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "min_glaze" IS NOT NULL AND "min_glaze" IS NOT NULL THEN CAST("min_glaze" AS DOUBLE) END) > 0 THEN GREATEST(-1.0, LEAST(1.0, COVAR_SAMP(CASE WHEN "min_glaze" IS NOT NULL AND "min_glaze" IS NOT NULL THEN CAST("min_glaze" AS DOUBLE) END, CASE WHEN "min_glaze" IS NOT NULL AND "min_glaze" IS NOT NULL THEN CAST("min_glaze" AS DOUBLE) END) / (STDDEV_SAMP(CASE WHEN "min_glaze" IS NOT NULL AND "min_glaze" IS NOT NULL THEN CAST("min_glaze" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "min_glaze" IS NOT NULL AND "min_glaze" IS NOT NULL THEN CAST("min_glaze" AS DOUBLE) END)))) END AS corr, COUNT(CASE WHEN "min_glaze" IS NOT NULL AND "min_glaze" IS NOT NULL THEN CAST("min_glaze" AS DOUBLE) END) AS pairs FROM pp_packing
-UNION ALL
-SELECT 'pp_packing' AS table_name, 'min_glaze' AS feature_a, 'max_glaze' AS feature_b, CASE WHEN COUNT(CASE WHEN "min_glaze" IS NOT NULL AND "max_glaze" IS NOT NULL THEN CAST("min_glaze" AS DOUBLE) END) >= 2 AND STDDEV_SAMP(CASE WHEN "min_glaze" IS NOT NULL AND "max_glaze" IS NOT NULL THEN CAST("min_glaze" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "min_glaze" IS NOT NULL AND "max_glaze" IS NOT NULL THEN CAST("max_glaze" AS DOUBLE) END) > 0 THEN GREATEST(-1.0, LEAST(1.0, COVAR_SAMP(CASE WHEN "min_glaze" IS NOT NULL AND "max_glaze" IS NOT NULL THEN CAST("min_glaze" AS DOUBLE) END, CASE WHEN "min_glaze" IS NOT NULL AND "max_glaze" IS NOT NULL THEN CAST("max_glaze" AS DOUBLE) END) / (STDDEV_SAMP(CASE WHEN "min_glaze" IS NOT NULL AND "max_glaze" IS NOT NULL THEN CAST("min_glaze" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "min_glaze" IS NOT NULL AND "max_glaze" IS NOT NULL THEN CAST("max_glaze" AS DOUBLE) END)))) END AS corr, COUNT(CASE WHEN "min_glaze" IS NOT NULL AND "max_glaze" IS NOT NULL THEN CAST("min_glaze" AS DOUBLE) END) AS pairs FROM pp_packing
-UNION ALL
-SELECT 'pp_packing' AS table_name, 'max_glaze' AS feature_a, 'net_weight' AS feature_b, CASE WHEN COUNT(CASE WHEN "max_glaze" IS NOT NULL AND "net_weight" IS NOT NULL THEN CAST("max_glaze" AS DOUBLE) END) >= 2 AND STDDEV_SAMP(CASE WHEN "max_glaze" IS NOT NULL AND "net_weight" IS NOT NULL THEN CAST("max_glaze" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "max_glaze" IS NOT NULL AND "net_weight" IS NOT NULL THEN CAST("net_weight" AS DOUBLE) END) > 0 THEN GREATEST(-1.0, LEAST(1.0, COVAR_SAMP(CASE WHEN "max_glaze" IS NOT NULL AND "net_weight" IS NOT NULL THEN CAST("max_glaze" AS DOUBLE) END, CASE WHEN "max_glaze" IS NOT NULL AND "net_weight" IS NOT NULL THEN CAST("net_weight" AS DOUBLE) END) / (STDDEV_SAMP(CASE WHEN "max_glaze" IS NOT NULL AND "net_weight" IS NOT NULL THEN CAST("max_glaze" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "max_glaze" IS NOT NULL AND "net_weight" IS NOT NULL THEN CAST("net_weight" AS DOUBLE) END)))) END AS corr, COUNT(CASE WHEN "max_glaze" IS NOT NULL AND "net_weight" IS NOT NULL THEN CAST("max_glaze" AS DOUBLE) END) AS pairs FROM pp_packing
-UNION ALL
-SELECT 'pp_packing' AS table_name, 'max_glaze' AS feature_a, 'min_weight' AS feature_b, CASE WHEN COUNT(CASE WHEN "max_glaze" IS NOT NULL AND "min_weight" IS NOT NULL THEN CAST("max_glaze" AS DOUBLE) END) >= 2 AND STDDEV_SAMP(CASE WHEN "max_glaze" IS NOT NULL AND "min_weight" IS NOT NULL THEN CAST("max_glaze" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "max_glaze" IS NOT NULL AND "min_weight" IS NOT NULL THEN CAST("min_weight" AS DOUBLE) END) > 0 THEN GREATEST(-1.0, LEAST(1.0, COVAR_SAMP(CASE WHEN "max_glaze" IS NOT NULL AND "min_weight" IS NOT NULL THEN CAST("max_glaze" AS DOUBLE) END, CASE WHEN "max_glaze" IS NOT NULL AND "min_weight" IS NOT NULL THEN CAST("min_weight" AS DOUBLE) END) / (STDDEV_SAMP(CASE WHEN "max_glaze" IS NOT NULL AND "min_weight" IS NOT NULL THEN CAST("max_glaze" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "max_glaze" IS NOT NULL AND "min_weight" IS NOT NULL THEN CAST("min_weight" AS DOUBLE) END)))) END AS corr, COUNT(CASE WHEN "max_glaze" IS NOT NULL AND "min_weight" IS NOT NULL THEN CAST("max_glaze" AS DOUBLE) END) AS pairs FROM pp_packing
-UNION ALL
-SELECT 'pp_packing' AS table_name, 'max_glaze' AS feature_a, 'no_of_pouches' AS feature_b, CASE WHEN COUNT(CASE WHEN "max_glaze" IS NOT NULL AND "no_of_pouches" IS NOT NULL THEN CAST("max_glaze" AS DOUBLE) END) >= 2 AND STDDEV_SAMP(CASE WHEN "max_glaze" IS NOT NULL AND "no_of_pouches" IS NOT NULL THEN CAST("max_glaze" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "max_glaze" IS NOT NULL AND "no_of_pouches" IS NOT NULL THEN CAST("no_of_pouches" AS DOUBLE) END) > 0 THEN GREATEST(-1.0, LEAST(1.0, COVAR_SAMP(CASE WHEN "max_glaze" IS NOT NULL AND "no_of_pouches" IS NOT NULL THEN CAST("max_glaze" AS DOUBLE) END, CASE WHEN "max_glaze" IS NOT NULL AND "no_of_pouches" IS NOT NULL THEN CAST("no_of_pouches" AS DOUBLE) END) / (STDDEV_SAMP(CASE WHEN "max_glaze" IS NOT NULL AND "no_of_pouches" IS NOT NULL THEN CAST("max_glaze" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "max_glaze" IS NOT NULL AND "no_of_pouches" IS NOT NULL THEN CAST("no_of_pouches" AS DOUBLE) END)))) END AS corr, COUNT(CASE WHEN "max_glaze" IS NOT NULL AND "no_of_pouches" IS NOT NULL THEN CAST("max_glaze" AS DOUBLE) END) AS pairs FROM pp_packing
-UNION ALL
-SELECT 'pp_packing' AS table_name, 'max_glaze' AS feature_a, 'pouch_weight' AS feature_b, CASE WHEN COUNT(CASE WHEN "max_glaze" IS NOT NULL AND "pouch_weight" IS NOT NULL THEN CAST("max_glaze" AS DOUBLE) END) >= 2 AND STDDEV_SAMP(CASE WHEN "max_glaze" IS NOT NULL AND "pouch_weight" IS NOT NULL THEN CAST("max_glaze" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "max_glaze" IS NOT NULL AND "pouch_weight" IS NOT NULL THEN CAST("pouch_weight" AS DOUBLE) END) > 0 THEN GREATEST(-1.0, LEAST(1.0, COVAR_SAMP(CASE WHEN "max_glaze" IS NOT NULL AND "pouch_weight" IS NOT NULL THEN CAST("max_glaze" AS DOUBLE) END, CASE WHEN "max_glaze" IS NOT NULL AND "pouch_weight" IS NOT NULL THEN CAST("pouch_weight" AS DOUBLE) END) / (STDDEV_SAMP(CASE WHEN "max_glaze" IS NOT NULL AND "pouch_weight" IS NOT NULL THEN CAST("max_glaze" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "max_glaze" IS NOT NULL AND "pouch_weight" IS NOT NULL THEN CAST("pouch_weight" AS DOUBLE) END)))) END AS corr, COUNT(CASE WHEN "max_glaze" IS NOT NULL AND "pouch_weight" IS NOT NULL THEN CAST("max_glaze" AS DOUBLE) END) AS pairs FROM pp_packing
-UNION ALL
-SELECT 'pp_packing' AS table_name, 'max_glaze' AS feature_a, 'min_glaze' AS feature_b, CASE WHEN COUNT(CASE WHEN "max_glaze" IS NOT NULL AND "min_glaze" IS NOT NULL THEN CAST("max_glaze" AS DOUBLE) END) >= 2 AND STDDEV_SAMP(CASE WHEN "max_glaze" IS NOT NULL AND "min_glaze" IS NOT NULL THEN CAST("max_glaze" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "max_glaze" IS NOT NULL AND "min_glaze" IS NOT NULL THEN CAST("min_glaze" AS DOUBLE) END) > 0 THEN GREATEST(-1.0, LEAST(1.0, COVAR_SAMP(CASE WHEN "max_glaze" IS NOT NULL AND "min_glaze" IS NOT NULL THEN CAST("max_glaze" AS DOUBLE) END, CASE WHEN "max_glaze" IS NOT NULL AND "min_glaze" IS NOT NULL THEN CAST("min_glaze" AS DOUBLE) END) / (STDDEV_SAMP(CASE WHEN "max_glaze" IS NOT NULL AND "min_glaze" IS NOT NULL THEN CAST("max_glaze" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "max_glaze" IS NOT NULL AND "min_glaze" IS NOT NULL THEN CAST("min_glaze" AS DOUBLE) END)))) END AS corr, COUNT(CASE WHEN "max_glaze" IS NOT NULL AND "min_glaze" IS NOT NULL THEN CAST("max_glaze" AS DOUBLE) END) AS pairs FROM pp_packing
-UNION ALL
-SELECT 'pp_packing' AS table_name, 'max_glaze' AS feature_a, 'max_glaze' AS feature_b, CASE WHEN COUNT(CASE WHEN "max_glaze" IS NOT NULL AND "max_glaze" IS NOT NULL THEN CAST("max_glaze" AS DOUBLE) END) >= 2 AND STDDEV_SAMP(CASE WHEN "max_glaze" IS NOT NULL AND "max_glaze" IS NOT NULL THEN CAST("max_glaze" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "max_glaze" IS NOT NULL AND "max_glaze" IS NOT NULL THEN CAST("max_glaze" AS DOUBLE) END) > 0 THEN GREATEST(-1.0, LEAST(1.0, COVAR_SAMP(CASE WHEN "max_glaze" IS NOT NULL AND "max_glaze" IS NOT NULL THEN CAST("max_glaze" AS DOUBLE) END, CASE WHEN "max_glaze" IS NOT NULL AND "max_glaze" IS NOT NULL THEN CAST("max_glaze" AS DOUBLE) END) / (STDDEV_SAMP(CASE WHEN "max_glaze" IS NOT NULL AND "max_glaze" IS NOT NULL THEN CAST("max_glaze" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "max_glaze" IS NOT NULL AND "max_glaze" IS NOT NULL THEN CAST("max_glaze" AS DOUBLE) END)))) END AS corr, COUNT(CASE WHEN "max_glaze" IS NOT NULL AND "max_glaze" IS NOT NULL THEN CAST("max_glaze" AS DOUBLE) END) AS pairs FROM pp_packing
-UNION ALL
-SELECT 'pp_packing_master_readings' AS table_name, 'weight' AS feature_a, 'weight' AS feature_b, CASE WHEN COUNT(CASE WHEN "weight" IS NOT NULL AND "weight" IS NOT NULL THEN CAST("weight" AS DOUBLE) END) >= 2 AND STDDEV_SAMP(CASE WHEN "weight" IS NOT NULL AND "weight" IS NOT NULL THEN CAST("weight" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "weight" IS NOT NULL AND "weight" IS NOT NULL THEN CAST("weight" AS DOUBLE) END) > 0 THEN GREATEST(-1.0, LEAST(1.0, COVAR_SAMP(CASE WHEN "weight" IS NOT NULL AND "weight" IS NOT NULL THEN CAST("weight" AS DOUBLE) END, CASE WHEN "weight" IS NOT NULL AND "weight" IS NOT NULL THEN CAST("weight" AS DOUBLE) END) / (STDDEV_SAMP(CASE WHEN "weight" IS NOT NULL AND "weight" IS NOT NULL THEN CAST("weight" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "weight" IS NOT NULL AND "weight" IS NOT NULL THEN CAST("weight" AS DOUBLE) END)))) END AS corr, COUNT(CASE WHEN "weight" IS NOT NULL AND "weight" IS NOT NULL THEN CAST("weight" AS DOUBLE) END) AS pairs FROM pp_packing_master_readings
-UNION ALL
-SELECT 'pp_packing_master_readings' AS table_name, 'weight' AS feature_a, 'weight_limit' AS feature_b, CASE WHEN COUNT(CASE WHEN "weight" IS NOT NULL AND "weight_limit" IS NOT NULL THEN CAST("weight" AS DOUBLE) END) >= 2 AND STDDEV_SAMP(CASE WHEN "weight" IS NOT NULL AND "weight_limit" IS NOT NULL THEN CAST("weight" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "weight" IS NOT NULL AND "weight_limit" IS NOT NULL THEN CAST("weight_limit" AS DOUBLE) END) > 0 THEN GREATEST(-1.0, LEAST(1.0, COVAR_SAMP(CASE WHEN "weight" IS NOT NULL AND "weight_limit" IS NOT NULL THEN CAST("weight" AS DOUBLE) END, CASE WHEN "weight" IS NOT NULL AND "weight_limit" IS NOT NULL THEN CAST("weight_limit" AS DOUBLE) END) / (STDDEV_SAMP(CASE WHEN "weight" IS NOT NULL AND "weight_limit" IS NOT NULL THEN CAST("weight" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "weight" IS NOT NULL AND "weight_limit" IS NOT NULL THEN CAST("weight_limit" AS DOUBLE) END)))) END AS corr, COUNT(CASE WHEN "weight" IS NOT NULL AND "weight_limit" IS NOT NULL THEN CAST("weight" AS DOUBLE) END) AS pairs FROM pp_packing_master_readings
-UNION ALL
-SELECT 'pp_packing_master_readings' AS table_name, 'weight_limit' AS feature_a, 'weight' AS feature_b, CASE WHEN COUNT(CASE WHEN "weight_limit" IS NOT NULL AND "weight" IS NOT NULL THEN CAST("weight_limit" AS DOUBLE) END) >= 2 AND STDDEV_SAMP(CASE WHEN "weight_limit" IS NOT NULL AND "weight" IS NOT NULL THEN CAST("weight_limit" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "weight_limit" IS NOT NULL AND "weight" IS NOT NULL THEN CAST("weight" AS DOUBLE) END) > 0 THEN GREATEST(-1.0, LEAST(1.0, COVAR_SAMP(CASE WHEN "weight_limit" IS NOT NULL AND "weight" IS NOT NULL THEN CAST("weight_limit" AS DOUBLE) END, CASE WHEN "weight_limit" IS NOT NULL AND "weight" IS NOT NULL THEN CAST("weight" AS DOUBLE) END) / (STDDEV_SAMP(CASE WHEN "weight_limit" IS NOT NULL AND "weight" IS NOT NULL THEN CAST("weight_limit" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "weight_limit" IS NOT NULL AND "weight" IS NOT NULL THEN CAST("weight" AS DOUBLE) END)))) END AS corr, COUNT(CASE WHEN "weight_limit" IS NOT NULL AND "weight" IS NOT NULL THEN CAST("weight_limit" AS DOUBLE) END) AS pairs FROM pp_packing_master_readings
-UNION ALL
-SELECT 'pp_packing_master_readings' AS table_name, 'weight_limit' AS feature_a, 'weight_limit' AS feature_b, CASE WHEN COUNT(CASE WHEN "weight_limit" IS NOT NULL AND "weight_limit" IS NOT NULL THEN CAST("weight_limit" AS DOUBLE) END) >= 2 AND STDDEV_SAMP(CASE WHEN "weight_limit" IS NOT NULL AND "weight_limit" IS NOT NULL THEN CAST("weight_limit" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "weight_limit" IS NOT NULL AND "weight_limit" IS NOT NULL THEN CAST("weight_limit" AS DOUBLE) END) > 0 THEN GREATEST(-1.0, LEAST(1.0, COVAR_SAMP(CASE WHEN "weight_limit" IS NOT NULL AND "weight_limit" IS NOT NULL THEN CAST("weight_limit" AS DOUBLE) END, CASE WHEN "weight_limit" IS NOT NULL AND "weight_limit" IS NOT NULL THEN CAST("weight_limit" AS DOUBLE) END) / (STDDEV_SAMP(CASE WHEN "weight_limit" IS NOT NULL AND "weight_limit" IS NOT NULL THEN CAST("weight_limit" AS DOUBLE) END) * STDDEV_SAMP(CASE WHEN "weight_limit" IS NOT NULL AND "weight_limit" IS NOT NULL THEN CAST("weight_limit" AS DOUBLE) END)))) END AS corr, COUNT(CASE WHEN "weight_limit" IS NOT NULL AND "weight_limit" IS NOT NULL THEN CAST("weight_limit" AS DOUBLE) END) AS pairs FROM pp_packing_master_readings
+WITH long AS (
+  FROM (SELECT 'grn_items' AS table_name, row_number() OVER () AS row, COLUMNS(['quantity', 'count', 'received_boxes', 'soft_percentage', 'boxes', 'antibiotic_test', 'fungus_percentage'])::DOUBLE FROM grn_items)
+    UNPIVOT INCLUDE NULLS (value FOR feature IN (COLUMNS(* EXCLUDE (table_name, row))))
+  UNION ALL FROM (SELECT 'pp_grading_readings' AS table_name, row_number() OVER () AS row, COLUMNS(['count', 'weight', 'crates'])::DOUBLE FROM pp_grading_readings)
+    UNPIVOT INCLUDE NULLS (value FOR feature IN (COLUMNS(* EXCLUDE (table_name, row))))
+  UNION ALL FROM (SELECT 'pp_soaking' AS table_name, row_number() OVER () AS row, COLUMNS(['soak_time', 'crate_weight', 'soakin_count'])::DOUBLE FROM pp_soaking)
+    UNPIVOT INCLUDE NULLS (value FOR feature IN (COLUMNS(* EXCLUDE (table_name, row))))
+  UNION ALL FROM (SELECT 'pp_soaking_readings' AS table_name, row_number() OVER () AS row, COLUMNS(['weight', 'crates'])::DOUBLE FROM pp_soaking_readings)
+    UNPIVOT INCLUDE NULLS (value FOR feature IN (COLUMNS(* EXCLUDE (table_name, row))))
+  UNION ALL FROM (SELECT 'pp_packing' AS table_name, row_number() OVER () AS row, COLUMNS(['net_weight', 'min_weight', 'no_of_pouches', 'pouch_weight', 'min_glaze', 'max_glaze'])::DOUBLE FROM pp_packing)
+    UNPIVOT INCLUDE NULLS (value FOR feature IN (COLUMNS(* EXCLUDE (table_name, row))))
+  UNION ALL FROM (SELECT 'pp_packing_master_readings' AS table_name, row_number() OVER () AS row, COLUMNS(['weight', 'weight_limit'])::DOUBLE FROM pp_packing_master_readings)
+    UNPIVOT INCLUDE NULLS (value FOR feature IN (COLUMNS(* EXCLUDE (table_name, row))))
+)
+SELECT a.table_name, a.feature AS feature_a, b.feature AS feature_b,
+       CASE WHEN stddev_samp(a.value) FILTER (b.value IS NOT NULL) * stddev_samp(b.value) FILTER (a.value IS NOT NULL) > 0
+            THEN greatest(-1.0, least(1.0, covar_samp(a.value, b.value) / (stddev_samp(a.value) FILTER (b.value IS NOT NULL)
+                                                                           * stddev_samp(b.value) FILTER (a.value IS NOT NULL)))) END AS corr,
+       count(a.value + b.value) AS pairs
+FROM long a JOIN long b USING (table_name, row) GROUP BY ALL

@@ -1,5 +1,34 @@
 -- Profile of each table's features: moments, quartiles, MAD and bounds, to 4 places (DuckDB dialect).
-SELECT table_name, feature, row_count, column_count, count,
+WITH long AS (
+  FROM (SELECT 'grn_items' AS table_name, 18 AS column_count, COLUMNS(['quantity', 'count', 'received_boxes', 'soft_percentage', 'boxes', 'antibiotic_test', 'fungus_percentage'])::DOUBLE FROM grn_items)
+    UNPIVOT INCLUDE NULLS (value FOR feature IN (COLUMNS(* EXCLUDE (table_name, column_count))))
+  UNION ALL FROM (SELECT 'indent_items' AS table_name, 7 AS column_count, COLUMNS(['expected_count', 'expected_qty', 'expected_price'])::DOUBLE FROM indent_items)
+    UNPIVOT INCLUDE NULLS (value FOR feature IN (COLUMNS(* EXCLUDE (table_name, column_count))))
+  UNION ALL FROM (SELECT 'pp_grading' AS table_name, 9 AS column_count, COLUMNS(['crate_weight'])::DOUBLE FROM pp_grading)
+    UNPIVOT INCLUDE NULLS (value FOR feature IN (COLUMNS(* EXCLUDE (table_name, column_count))))
+  UNION ALL FROM (SELECT 'pp_grading_readings' AS table_name, 13 AS column_count, COLUMNS(['count', 'weight', 'crates'])::DOUBLE FROM pp_grading_readings)
+    UNPIVOT INCLUDE NULLS (value FOR feature IN (COLUMNS(* EXCLUDE (table_name, column_count))))
+  UNION ALL FROM (SELECT 'pp_soaking_lot' AS table_name, 5 AS column_count, COLUMNS(['count'])::DOUBLE FROM pp_soaking_lot)
+    UNPIVOT INCLUDE NULLS (value FOR feature IN (COLUMNS(* EXCLUDE (table_name, column_count))))
+  UNION ALL FROM (SELECT 'pp_soaking' AS table_name, 16 AS column_count, COLUMNS(['soak_time', 'crate_weight', 'soakin_count'])::DOUBLE FROM pp_soaking)
+    UNPIVOT INCLUDE NULLS (value FOR feature IN (COLUMNS(* EXCLUDE (table_name, column_count))))
+  UNION ALL FROM (SELECT 'pp_soaking_readings' AS table_name, 10 AS column_count, COLUMNS(['weight', 'crates'])::DOUBLE FROM pp_soaking_readings)
+    UNPIVOT INCLUDE NULLS (value FOR feature IN (COLUMNS(* EXCLUDE (table_name, column_count))))
+  UNION ALL FROM (SELECT 'pp_packing' AS table_name, 12 AS column_count, COLUMNS(['net_weight', 'min_weight', 'no_of_pouches', 'pouch_weight', 'min_glaze', 'max_glaze'])::DOUBLE FROM pp_packing)
+    UNPIVOT INCLUDE NULLS (value FOR feature IN (COLUMNS(* EXCLUDE (table_name, column_count))))
+  UNION ALL FROM (SELECT 'pp_packing_master_readings' AS table_name, 6 AS column_count, COLUMNS(['weight', 'weight_limit'])::DOUBLE FROM pp_packing_master_readings)
+    UNPIVOT INCLUDE NULLS (value FOR feature IN (COLUMNS(* EXCLUDE (table_name, column_count))))
+),
+centre AS (
+  SELECT table_name, feature, column_count, count(*) AS row_count, count(value) AS n, avg(value) AS mean_raw, stddev_samp(value) AS std_raw,
+         min(value) AS min_raw, max(value) AS max_raw, quantile_cont(value, 0.25) AS q1_raw, quantile_cont(value, 0.5) AS median_raw,
+         quantile_cont(value, 0.75) AS q3_raw
+  FROM long GROUP BY ALL HAVING n > 0),
+spread AS (
+  SELECT table_name, feature, quantile_cont(abs(value - median_raw), 0.5) AS mad_raw, avg(power(value - mean_raw, 2)) AS m2,
+         avg(power(value - mean_raw, 3)) AS m3, avg(power(value - mean_raw, 4)) AS m4
+  FROM long JOIN centre USING (table_name, feature) GROUP BY ALL)
+SELECT table_name, feature, row_count, column_count, n AS count,
   round(mean_raw, 4) AS mean, round(std_raw, 4) AS std, round(median_raw, 4) AS median,
   round(min_raw, 4) AS min, round(max_raw, 4) AS max, round(q1_raw, 4) AS q1, round(q3_raw, 4) AS q3,
   round(q3_raw - q1_raw, 4) AS iqr, round(mad_raw, 4) AS mad,
@@ -7,256 +36,4 @@ SELECT table_name, feature, row_count, column_count, count,
   round(greatest(q1_raw - 1.5 * (q3_raw - q1_raw), 0), 4) AS iqr_lower, round(q3_raw + 1.5 * (q3_raw - q1_raw), 4) AS iqr_upper,
   round(mean_raw - 3 * std_raw, 4) AS z_lower, round(mean_raw + 3 * std_raw, 4) AS z_upper,
   round(median_raw - 3.5 * mad_raw, 4) AS mad_lower, round(median_raw + 3.5 * mad_raw, 4) AS mad_upper
-FROM (
-SELECT 'grn_items' AS table_name, 'quantity' AS feature, (SELECT COUNT(*) FROM grn_items) AS row_count, 18 AS column_count,
-  s.*, (SELECT quantile_cont(abs(CAST("quantity" AS DOUBLE) - s.median_raw), 0.5) FROM grn_items WHERE "quantity" IS NOT NULL) AS mad_raw,
-  (SELECT AVG(power(CAST("quantity" AS DOUBLE) - s.mean_raw, 2)) FROM grn_items WHERE "quantity" IS NOT NULL) AS m2,
-  (SELECT AVG(power(CAST("quantity" AS DOUBLE) - s.mean_raw, 3)) FROM grn_items WHERE "quantity" IS NOT NULL) AS m3,
-  (SELECT AVG(power(CAST("quantity" AS DOUBLE) - s.mean_raw, 4)) FROM grn_items WHERE "quantity" IS NOT NULL) AS m4
-FROM (SELECT COUNT(CAST("quantity" AS DOUBLE)) AS count, AVG(CAST("quantity" AS DOUBLE)) AS mean_raw, STDDEV_SAMP(CAST("quantity" AS DOUBLE)) AS std_raw, MIN(CAST("quantity" AS DOUBLE)) AS min_raw, MAX(CAST("quantity" AS DOUBLE)) AS max_raw,
-  quantile_cont(CAST("quantity" AS DOUBLE), 0.25) AS q1_raw, quantile_cont(CAST("quantity" AS DOUBLE), 0.5) AS median_raw, quantile_cont(CAST("quantity" AS DOUBLE), 0.75) AS q3_raw FROM grn_items) s
-WHERE s.count > 0
-UNION ALL
-SELECT 'grn_items' AS table_name, 'count' AS feature, (SELECT COUNT(*) FROM grn_items) AS row_count, 18 AS column_count,
-  s.*, (SELECT quantile_cont(abs(CAST("count" AS DOUBLE) - s.median_raw), 0.5) FROM grn_items WHERE "count" IS NOT NULL) AS mad_raw,
-  (SELECT AVG(power(CAST("count" AS DOUBLE) - s.mean_raw, 2)) FROM grn_items WHERE "count" IS NOT NULL) AS m2,
-  (SELECT AVG(power(CAST("count" AS DOUBLE) - s.mean_raw, 3)) FROM grn_items WHERE "count" IS NOT NULL) AS m3,
-  (SELECT AVG(power(CAST("count" AS DOUBLE) - s.mean_raw, 4)) FROM grn_items WHERE "count" IS NOT NULL) AS m4
-FROM (SELECT COUNT(CAST("count" AS DOUBLE)) AS count, AVG(CAST("count" AS DOUBLE)) AS mean_raw, STDDEV_SAMP(CAST("count" AS DOUBLE)) AS std_raw, MIN(CAST("count" AS DOUBLE)) AS min_raw, MAX(CAST("count" AS DOUBLE)) AS max_raw,
-  quantile_cont(CAST("count" AS DOUBLE), 0.25) AS q1_raw, quantile_cont(CAST("count" AS DOUBLE), 0.5) AS median_raw, quantile_cont(CAST("count" AS DOUBLE), 0.75) AS q3_raw FROM grn_items) s
-WHERE s.count > 0
-UNION ALL
-SELECT 'grn_items' AS table_name, 'received_boxes' AS feature, (SELECT COUNT(*) FROM grn_items) AS row_count, 18 AS column_count,
-  s.*, (SELECT quantile_cont(abs(CAST("received_boxes" AS DOUBLE) - s.median_raw), 0.5) FROM grn_items WHERE "received_boxes" IS NOT NULL) AS mad_raw,
-  (SELECT AVG(power(CAST("received_boxes" AS DOUBLE) - s.mean_raw, 2)) FROM grn_items WHERE "received_boxes" IS NOT NULL) AS m2,
-  (SELECT AVG(power(CAST("received_boxes" AS DOUBLE) - s.mean_raw, 3)) FROM grn_items WHERE "received_boxes" IS NOT NULL) AS m3,
-  (SELECT AVG(power(CAST("received_boxes" AS DOUBLE) - s.mean_raw, 4)) FROM grn_items WHERE "received_boxes" IS NOT NULL) AS m4
-FROM (SELECT COUNT(CAST("received_boxes" AS DOUBLE)) AS count, AVG(CAST("received_boxes" AS DOUBLE)) AS mean_raw, STDDEV_SAMP(CAST("received_boxes" AS DOUBLE)) AS std_raw, MIN(CAST("received_boxes" AS DOUBLE)) AS min_raw, MAX(CAST("received_boxes" AS DOUBLE)) AS max_raw,
-  quantile_cont(CAST("received_boxes" AS DOUBLE), 0.25) AS q1_raw, quantile_cont(CAST("received_boxes" AS DOUBLE), 0.5) AS median_raw, quantile_cont(CAST("received_boxes" AS DOUBLE), 0.75) AS q3_raw FROM grn_items) s
-WHERE s.count > 0
-UNION ALL
-SELECT 'grn_items' AS table_name, 'soft_percentage' AS feature, (SELECT COUNT(*) FROM grn_items) AS row_count, 18 AS column_count,
-  s.*, (SELECT quantile_cont(abs(CAST("soft_percentage" AS DOUBLE) - s.median_raw), 0.5) FROM grn_items WHERE "soft_percentage" IS NOT NULL) AS mad_raw,
-  (SELECT AVG(power(CAST("soft_percentage" AS DOUBLE) - s.mean_raw, 2)) FROM grn_items WHERE "soft_percentage" IS NOT NULL) AS m2,
-  (SELECT AVG(power(CAST("soft_percentage" AS DOUBLE) - s.mean_raw, 3)) FROM grn_items WHERE "soft_percentage" IS NOT NULL) AS m3,
-  (SELECT AVG(power(CAST("soft_percentage" AS DOUBLE) - s.mean_raw, 4)) FROM grn_items WHERE "soft_percentage" IS NOT NULL) AS m4
-FROM (SELECT COUNT(CAST("soft_percentage" AS DOUBLE)) AS count, AVG(CAST("soft_percentage" AS DOUBLE)) AS mean_raw, STDDEV_SAMP(CAST("soft_percentage" AS DOUBLE)) AS std_raw, MIN(CAST("soft_percentage" AS DOUBLE)) AS min_raw, MAX(CAST("soft_percentage" AS DOUBLE)) AS max_raw,
-  quantile_cont(CAST("soft_percentage" AS DOUBLE), 0.25) AS q1_raw, quantile_cont(CAST("soft_percentage" AS DOUBLE), 0.5) AS median_raw, quantile_cont(CAST("soft_percentage" AS DOUBLE), 0.75) AS q3_raw FROM grn_items) s
-WHERE s.count > 0
-UNION ALL
-SELECT 'grn_items' AS table_name, 'boxes' AS feature, (SELECT COUNT(*) FROM grn_items) AS row_count, 18 AS column_count,
-  s.*, (SELECT quantile_cont(abs(CAST("boxes" AS DOUBLE) - s.median_raw), 0.5) FROM grn_items WHERE "boxes" IS NOT NULL) AS mad_raw,
-  (SELECT AVG(power(CAST("boxes" AS DOUBLE) - s.mean_raw, 2)) FROM grn_items WHERE "boxes" IS NOT NULL) AS m2,
-  (SELECT AVG(power(CAST("boxes" AS DOUBLE) - s.mean_raw, 3)) FROM grn_items WHERE "boxes" IS NOT NULL) AS m3,
-  (SELECT AVG(power(CAST("boxes" AS DOUBLE) - s.mean_raw, 4)) FROM grn_items WHERE "boxes" IS NOT NULL) AS m4
-FROM (SELECT COUNT(CAST("boxes" AS DOUBLE)) AS count, AVG(CAST("boxes" AS DOUBLE)) AS mean_raw, STDDEV_SAMP(CAST("boxes" AS DOUBLE)) AS std_raw, MIN(CAST("boxes" AS DOUBLE)) AS min_raw, MAX(CAST("boxes" AS DOUBLE)) AS max_raw,
-  quantile_cont(CAST("boxes" AS DOUBLE), 0.25) AS q1_raw, quantile_cont(CAST("boxes" AS DOUBLE), 0.5) AS median_raw, quantile_cont(CAST("boxes" AS DOUBLE), 0.75) AS q3_raw FROM grn_items) s
-WHERE s.count > 0
-UNION ALL
-SELECT 'grn_items' AS table_name, 'antibiotic_test' AS feature, (SELECT COUNT(*) FROM grn_items) AS row_count, 18 AS column_count,
-  s.*, (SELECT quantile_cont(abs(CAST("antibiotic_test" AS DOUBLE) - s.median_raw), 0.5) FROM grn_items WHERE "antibiotic_test" IS NOT NULL) AS mad_raw,
-  (SELECT AVG(power(CAST("antibiotic_test" AS DOUBLE) - s.mean_raw, 2)) FROM grn_items WHERE "antibiotic_test" IS NOT NULL) AS m2,
-  (SELECT AVG(power(CAST("antibiotic_test" AS DOUBLE) - s.mean_raw, 3)) FROM grn_items WHERE "antibiotic_test" IS NOT NULL) AS m3,
-  (SELECT AVG(power(CAST("antibiotic_test" AS DOUBLE) - s.mean_raw, 4)) FROM grn_items WHERE "antibiotic_test" IS NOT NULL) AS m4
-FROM (SELECT COUNT(CAST("antibiotic_test" AS DOUBLE)) AS count, AVG(CAST("antibiotic_test" AS DOUBLE)) AS mean_raw, STDDEV_SAMP(CAST("antibiotic_test" AS DOUBLE)) AS std_raw, MIN(CAST("antibiotic_test" AS DOUBLE)) AS min_raw, MAX(CAST("antibiotic_test" AS DOUBLE)) AS max_raw,
-  quantile_cont(CAST("antibiotic_test" AS DOUBLE), 0.25) AS q1_raw, quantile_cont(CAST("antibiotic_test" AS DOUBLE), 0.5) AS median_raw, quantile_cont(CAST("antibiotic_test" AS DOUBLE), 0.75) AS q3_raw FROM grn_items) s
-WHERE s.count > 0
-UNION ALL
-SELECT 'grn_items' AS table_name, 'fungus_percentage' AS feature, (SELECT COUNT(*) FROM grn_items) AS row_count, 18 AS column_count,
-  s.*, (SELECT quantile_cont(abs(CAST("fungus_percentage" AS DOUBLE) - s.median_raw), 0.5) FROM grn_items WHERE "fungus_percentage" IS NOT NULL) AS mad_raw,
-  (SELECT AVG(power(CAST("fungus_percentage" AS DOUBLE) - s.mean_raw, 2)) FROM grn_items WHERE "fungus_percentage" IS NOT NULL) AS m2,
-  (SELECT AVG(power(CAST("fungus_percentage" AS DOUBLE) - s.mean_raw, 3)) FROM grn_items WHERE "fungus_percentage" IS NOT NULL) AS m3,
-  (SELECT AVG(power(CAST("fungus_percentage" AS DOUBLE) - s.mean_raw, 4)) FROM grn_items WHERE "fungus_percentage" IS NOT NULL) AS m4
-FROM (SELECT COUNT(CAST("fungus_percentage" AS DOUBLE)) AS count, AVG(CAST("fungus_percentage" AS DOUBLE)) AS mean_raw, STDDEV_SAMP(CAST("fungus_percentage" AS DOUBLE)) AS std_raw, MIN(CAST("fungus_percentage" AS DOUBLE)) AS min_raw, MAX(CAST("fungus_percentage" AS DOUBLE)) AS max_raw,
-  quantile_cont(CAST("fungus_percentage" AS DOUBLE), 0.25) AS q1_raw, quantile_cont(CAST("fungus_percentage" AS DOUBLE), 0.5) AS median_raw, quantile_cont(CAST("fungus_percentage" AS DOUBLE), 0.75) AS q3_raw FROM grn_items) s
-WHERE s.count > 0
-UNION ALL
-SELECT 'indent_items' AS table_name, 'expected_count' AS feature, (SELECT COUNT(*) FROM indent_items) AS row_count, 7 AS column_count,
-  s.*, (SELECT quantile_cont(abs(CAST("expected_count" AS DOUBLE) - s.median_raw), 0.5) FROM indent_items WHERE "expected_count" IS NOT NULL) AS mad_raw,
-  (SELECT AVG(power(CAST("expected_count" AS DOUBLE) - s.mean_raw, 2)) FROM indent_items WHERE "expected_count" IS NOT NULL) AS m2,
-  (SELECT AVG(power(CAST("expected_count" AS DOUBLE) - s.mean_raw, 3)) FROM indent_items WHERE "expected_count" IS NOT NULL) AS m3,
-  (SELECT AVG(power(CAST("expected_count" AS DOUBLE) - s.mean_raw, 4)) FROM indent_items WHERE "expected_count" IS NOT NULL) AS m4
-FROM (SELECT COUNT(CAST("expected_count" AS DOUBLE)) AS count, AVG(CAST("expected_count" AS DOUBLE)) AS mean_raw, STDDEV_SAMP(CAST("expected_count" AS DOUBLE)) AS std_raw, MIN(CAST("expected_count" AS DOUBLE)) AS min_raw, MAX(CAST("expected_count" AS DOUBLE)) AS max_raw,
-  quantile_cont(CAST("expected_count" AS DOUBLE), 0.25) AS q1_raw, quantile_cont(CAST("expected_count" AS DOUBLE), 0.5) AS median_raw, quantile_cont(CAST("expected_count" AS DOUBLE), 0.75) AS q3_raw FROM indent_items) s
-WHERE s.count > 0
-UNION ALL
-SELECT 'indent_items' AS table_name, 'expected_qty' AS feature, (SELECT COUNT(*) FROM indent_items) AS row_count, 7 AS column_count,
-  s.*, (SELECT quantile_cont(abs(CAST("expected_qty" AS DOUBLE) - s.median_raw), 0.5) FROM indent_items WHERE "expected_qty" IS NOT NULL) AS mad_raw,
-  (SELECT AVG(power(CAST("expected_qty" AS DOUBLE) - s.mean_raw, 2)) FROM indent_items WHERE "expected_qty" IS NOT NULL) AS m2,
-  (SELECT AVG(power(CAST("expected_qty" AS DOUBLE) - s.mean_raw, 3)) FROM indent_items WHERE "expected_qty" IS NOT NULL) AS m3,
-  (SELECT AVG(power(CAST("expected_qty" AS DOUBLE) - s.mean_raw, 4)) FROM indent_items WHERE "expected_qty" IS NOT NULL) AS m4
-FROM (SELECT COUNT(CAST("expected_qty" AS DOUBLE)) AS count, AVG(CAST("expected_qty" AS DOUBLE)) AS mean_raw, STDDEV_SAMP(CAST("expected_qty" AS DOUBLE)) AS std_raw, MIN(CAST("expected_qty" AS DOUBLE)) AS min_raw, MAX(CAST("expected_qty" AS DOUBLE)) AS max_raw,
-  quantile_cont(CAST("expected_qty" AS DOUBLE), 0.25) AS q1_raw, quantile_cont(CAST("expected_qty" AS DOUBLE), 0.5) AS median_raw, quantile_cont(CAST("expected_qty" AS DOUBLE), 0.75) AS q3_raw FROM indent_items) s
-WHERE s.count > 0
-UNION ALL
-SELECT 'indent_items' AS table_name, 'expected_price' AS feature, (SELECT COUNT(*) FROM indent_items) AS row_count, 7 AS column_count,
-  s.*, (SELECT quantile_cont(abs(CAST("expected_price" AS DOUBLE) - s.median_raw), 0.5) FROM indent_items WHERE "expected_price" IS NOT NULL) AS mad_raw,
-  (SELECT AVG(power(CAST("expected_price" AS DOUBLE) - s.mean_raw, 2)) FROM indent_items WHERE "expected_price" IS NOT NULL) AS m2,
-  (SELECT AVG(power(CAST("expected_price" AS DOUBLE) - s.mean_raw, 3)) FROM indent_items WHERE "expected_price" IS NOT NULL) AS m3,
-  (SELECT AVG(power(CAST("expected_price" AS DOUBLE) - s.mean_raw, 4)) FROM indent_items WHERE "expected_price" IS NOT NULL) AS m4
-FROM (SELECT COUNT(CAST("expected_price" AS DOUBLE)) AS count, AVG(CAST("expected_price" AS DOUBLE)) AS mean_raw, STDDEV_SAMP(CAST("expected_price" AS DOUBLE)) AS std_raw, MIN(CAST("expected_price" AS DOUBLE)) AS min_raw, MAX(CAST("expected_price" AS DOUBLE)) AS max_raw,
-  quantile_cont(CAST("expected_price" AS DOUBLE), 0.25) AS q1_raw, quantile_cont(CAST("expected_price" AS DOUBLE), 0.5) AS median_raw, quantile_cont(CAST("expected_price" AS DOUBLE), 0.75) AS q3_raw FROM indent_items) s
-WHERE s.count > 0
-UNION ALL
-SELECT 'pp_grading' AS table_name, 'crate_weight' AS feature, (SELECT COUNT(*) FROM pp_grading) AS row_count, 9 AS column_count,
-  s.*, (SELECT quantile_cont(abs(CAST("crate_weight" AS DOUBLE) - s.median_raw), 0.5) FROM pp_grading WHERE "crate_weight" IS NOT NULL) AS mad_raw,
-  (SELECT AVG(power(CAST("crate_weight" AS DOUBLE) - s.mean_raw, 2)) FROM pp_grading WHERE "crate_weight" IS NOT NULL) AS m2,
-  (SELECT AVG(power(CAST("crate_weight" AS DOUBLE) - s.mean_raw, 3)) FROM pp_grading WHERE "crate_weight" IS NOT NULL) AS m3,
-  (SELECT AVG(power(CAST("crate_weight" AS DOUBLE) - s.mean_raw, 4)) FROM pp_grading WHERE "crate_weight" IS NOT NULL) AS m4
-FROM (SELECT COUNT(CAST("crate_weight" AS DOUBLE)) AS count, AVG(CAST("crate_weight" AS DOUBLE)) AS mean_raw, STDDEV_SAMP(CAST("crate_weight" AS DOUBLE)) AS std_raw, MIN(CAST("crate_weight" AS DOUBLE)) AS min_raw, MAX(CAST("crate_weight" AS DOUBLE)) AS max_raw,
-  quantile_cont(CAST("crate_weight" AS DOUBLE), 0.25) AS q1_raw, quantile_cont(CAST("crate_weight" AS DOUBLE), 0.5) AS median_raw, quantile_cont(CAST("crate_weight" AS DOUBLE), 0.75) AS q3_raw FROM pp_grading) s
-WHERE s.count > 0
-UNION ALL
-SELECT 'pp_grading_readings' AS table_name, 'count' AS feature, (SELECT COUNT(*) FROM pp_grading_readings) AS row_count, 13 AS column_count,
-  s.*, (SELECT quantile_cont(abs(CAST("count" AS DOUBLE) - s.median_raw), 0.5) FROM pp_grading_readings WHERE "count" IS NOT NULL) AS mad_raw,
-  (SELECT AVG(power(CAST("count" AS DOUBLE) - s.mean_raw, 2)) FROM pp_grading_readings WHERE "count" IS NOT NULL) AS m2,
-  (SELECT AVG(power(CAST("count" AS DOUBLE) - s.mean_raw, 3)) FROM pp_grading_readings WHERE "count" IS NOT NULL) AS m3,
-  (SELECT AVG(power(CAST("count" AS DOUBLE) - s.mean_raw, 4)) FROM pp_grading_readings WHERE "count" IS NOT NULL) AS m4
-FROM (SELECT COUNT(CAST("count" AS DOUBLE)) AS count, AVG(CAST("count" AS DOUBLE)) AS mean_raw, STDDEV_SAMP(CAST("count" AS DOUBLE)) AS std_raw, MIN(CAST("count" AS DOUBLE)) AS min_raw, MAX(CAST("count" AS DOUBLE)) AS max_raw,
-  quantile_cont(CAST("count" AS DOUBLE), 0.25) AS q1_raw, quantile_cont(CAST("count" AS DOUBLE), 0.5) AS median_raw, quantile_cont(CAST("count" AS DOUBLE), 0.75) AS q3_raw FROM pp_grading_readings) s
-WHERE s.count > 0
-UNION ALL
-SELECT 'pp_grading_readings' AS table_name, 'weight' AS feature, (SELECT COUNT(*) FROM pp_grading_readings) AS row_count, 13 AS column_count,
-  s.*, (SELECT quantile_cont(abs(CAST("weight" AS DOUBLE) - s.median_raw), 0.5) FROM pp_grading_readings WHERE "weight" IS NOT NULL) AS mad_raw,
-  (SELECT AVG(power(CAST("weight" AS DOUBLE) - s.mean_raw, 2)) FROM pp_grading_readings WHERE "weight" IS NOT NULL) AS m2,
-  (SELECT AVG(power(CAST("weight" AS DOUBLE) - s.mean_raw, 3)) FROM pp_grading_readings WHERE "weight" IS NOT NULL) AS m3,
-  (SELECT AVG(power(CAST("weight" AS DOUBLE) - s.mean_raw, 4)) FROM pp_grading_readings WHERE "weight" IS NOT NULL) AS m4
-FROM (SELECT COUNT(CAST("weight" AS DOUBLE)) AS count, AVG(CAST("weight" AS DOUBLE)) AS mean_raw, STDDEV_SAMP(CAST("weight" AS DOUBLE)) AS std_raw, MIN(CAST("weight" AS DOUBLE)) AS min_raw, MAX(CAST("weight" AS DOUBLE)) AS max_raw,
-  quantile_cont(CAST("weight" AS DOUBLE), 0.25) AS q1_raw, quantile_cont(CAST("weight" AS DOUBLE), 0.5) AS median_raw, quantile_cont(CAST("weight" AS DOUBLE), 0.75) AS q3_raw FROM pp_grading_readings) s
-WHERE s.count > 0
-UNION ALL
-SELECT 'pp_grading_readings' AS table_name, 'crates' AS feature, (SELECT COUNT(*) FROM pp_grading_readings) AS row_count, 13 AS column_count,
-  s.*, (SELECT quantile_cont(abs(CAST("crates" AS DOUBLE) - s.median_raw), 0.5) FROM pp_grading_readings WHERE "crates" IS NOT NULL) AS mad_raw,
-  (SELECT AVG(power(CAST("crates" AS DOUBLE) - s.mean_raw, 2)) FROM pp_grading_readings WHERE "crates" IS NOT NULL) AS m2,
-  (SELECT AVG(power(CAST("crates" AS DOUBLE) - s.mean_raw, 3)) FROM pp_grading_readings WHERE "crates" IS NOT NULL) AS m3,
-  (SELECT AVG(power(CAST("crates" AS DOUBLE) - s.mean_raw, 4)) FROM pp_grading_readings WHERE "crates" IS NOT NULL) AS m4
-FROM (SELECT COUNT(CAST("crates" AS DOUBLE)) AS count, AVG(CAST("crates" AS DOUBLE)) AS mean_raw, STDDEV_SAMP(CAST("crates" AS DOUBLE)) AS std_raw, MIN(CAST("crates" AS DOUBLE)) AS min_raw, MAX(CAST("crates" AS DOUBLE)) AS max_raw,
-  quantile_cont(CAST("crates" AS DOUBLE), 0.25) AS q1_raw, quantile_cont(CAST("crates" AS DOUBLE), 0.5) AS median_raw, quantile_cont(CAST("crates" AS DOUBLE), 0.75) AS q3_raw FROM pp_grading_readings) s
-WHERE s.count > 0
-UNION ALL
-SELECT 'pp_soaking_lot' AS table_name, 'count' AS feature, (SELECT COUNT(*) FROM pp_soaking_lot) AS row_count, 5 AS column_count,
-  s.*, (SELECT quantile_cont(abs(CAST("count" AS DOUBLE) - s.median_raw), 0.5) FROM pp_soaking_lot WHERE "count" IS NOT NULL) AS mad_raw,
-  (SELECT AVG(power(CAST("count" AS DOUBLE) - s.mean_raw, 2)) FROM pp_soaking_lot WHERE "count" IS NOT NULL) AS m2,
-  (SELECT AVG(power(CAST("count" AS DOUBLE) - s.mean_raw, 3)) FROM pp_soaking_lot WHERE "count" IS NOT NULL) AS m3,
-  (SELECT AVG(power(CAST("count" AS DOUBLE) - s.mean_raw, 4)) FROM pp_soaking_lot WHERE "count" IS NOT NULL) AS m4
-FROM (SELECT COUNT(CAST("count" AS DOUBLE)) AS count, AVG(CAST("count" AS DOUBLE)) AS mean_raw, STDDEV_SAMP(CAST("count" AS DOUBLE)) AS std_raw, MIN(CAST("count" AS DOUBLE)) AS min_raw, MAX(CAST("count" AS DOUBLE)) AS max_raw,
-  quantile_cont(CAST("count" AS DOUBLE), 0.25) AS q1_raw, quantile_cont(CAST("count" AS DOUBLE), 0.5) AS median_raw, quantile_cont(CAST("count" AS DOUBLE), 0.75) AS q3_raw FROM pp_soaking_lot) s
-WHERE s.count > 0
-UNION ALL
-SELECT 'pp_soaking' AS table_name, 'soak_time' AS feature, (SELECT COUNT(*) FROM pp_soaking) AS row_count, 16 AS column_count,
-  s.*, (SELECT quantile_cont(abs(CAST("soak_time" AS DOUBLE) - s.median_raw), 0.5) FROM pp_soaking WHERE "soak_time" IS NOT NULL) AS mad_raw,
-  (SELECT AVG(power(CAST("soak_time" AS DOUBLE) - s.mean_raw, 2)) FROM pp_soaking WHERE "soak_time" IS NOT NULL) AS m2,
-  (SELECT AVG(power(CAST("soak_time" AS DOUBLE) - s.mean_raw, 3)) FROM pp_soaking WHERE "soak_time" IS NOT NULL) AS m3,
-  (SELECT AVG(power(CAST("soak_time" AS DOUBLE) - s.mean_raw, 4)) FROM pp_soaking WHERE "soak_time" IS NOT NULL) AS m4
-FROM (SELECT COUNT(CAST("soak_time" AS DOUBLE)) AS count, AVG(CAST("soak_time" AS DOUBLE)) AS mean_raw, STDDEV_SAMP(CAST("soak_time" AS DOUBLE)) AS std_raw, MIN(CAST("soak_time" AS DOUBLE)) AS min_raw, MAX(CAST("soak_time" AS DOUBLE)) AS max_raw,
-  quantile_cont(CAST("soak_time" AS DOUBLE), 0.25) AS q1_raw, quantile_cont(CAST("soak_time" AS DOUBLE), 0.5) AS median_raw, quantile_cont(CAST("soak_time" AS DOUBLE), 0.75) AS q3_raw FROM pp_soaking) s
-WHERE s.count > 0
-UNION ALL
-SELECT 'pp_soaking' AS table_name, 'crate_weight' AS feature, (SELECT COUNT(*) FROM pp_soaking) AS row_count, 16 AS column_count,
-  s.*, (SELECT quantile_cont(abs(CAST("crate_weight" AS DOUBLE) - s.median_raw), 0.5) FROM pp_soaking WHERE "crate_weight" IS NOT NULL) AS mad_raw,
-  (SELECT AVG(power(CAST("crate_weight" AS DOUBLE) - s.mean_raw, 2)) FROM pp_soaking WHERE "crate_weight" IS NOT NULL) AS m2,
-  (SELECT AVG(power(CAST("crate_weight" AS DOUBLE) - s.mean_raw, 3)) FROM pp_soaking WHERE "crate_weight" IS NOT NULL) AS m3,
-  (SELECT AVG(power(CAST("crate_weight" AS DOUBLE) - s.mean_raw, 4)) FROM pp_soaking WHERE "crate_weight" IS NOT NULL) AS m4
-FROM (SELECT COUNT(CAST("crate_weight" AS DOUBLE)) AS count, AVG(CAST("crate_weight" AS DOUBLE)) AS mean_raw, STDDEV_SAMP(CAST("crate_weight" AS DOUBLE)) AS std_raw, MIN(CAST("crate_weight" AS DOUBLE)) AS min_raw, MAX(CAST("crate_weight" AS DOUBLE)) AS max_raw,
-  quantile_cont(CAST("crate_weight" AS DOUBLE), 0.25) AS q1_raw, quantile_cont(CAST("crate_weight" AS DOUBLE), 0.5) AS median_raw, quantile_cont(CAST("crate_weight" AS DOUBLE), 0.75) AS q3_raw FROM pp_soaking) s
-WHERE s.count > 0
-UNION ALL
-SELECT 'pp_soaking' AS table_name, 'soakin_count' AS feature, (SELECT COUNT(*) FROM pp_soaking) AS row_count, 16 AS column_count,
-  s.*, (SELECT quantile_cont(abs(CAST("soakin_count" AS DOUBLE) - s.median_raw), 0.5) FROM pp_soaking WHERE "soakin_count" IS NOT NULL) AS mad_raw,
-  (SELECT AVG(power(CAST("soakin_count" AS DOUBLE) - s.mean_raw, 2)) FROM pp_soaking WHERE "soakin_count" IS NOT NULL) AS m2,
-  (SELECT AVG(power(CAST("soakin_count" AS DOUBLE) - s.mean_raw, 3)) FROM pp_soaking WHERE "soakin_count" IS NOT NULL) AS m3,
-  (SELECT AVG(power(CAST("soakin_count" AS DOUBLE) - s.mean_raw, 4)) FROM pp_soaking WHERE "soakin_count" IS NOT NULL) AS m4
-FROM (SELECT COUNT(CAST("soakin_count" AS DOUBLE)) AS count, AVG(CAST("soakin_count" AS DOUBLE)) AS mean_raw, STDDEV_SAMP(CAST("soakin_count" AS DOUBLE)) AS std_raw, MIN(CAST("soakin_count" AS DOUBLE)) AS min_raw, MAX(CAST("soakin_count" AS DOUBLE)) AS max_raw,
-  quantile_cont(CAST("soakin_count" AS DOUBLE), 0.25) AS q1_raw, quantile_cont(CAST("soakin_count" AS DOUBLE), 0.5) AS median_raw, quantile_cont(CAST("soakin_count" AS DOUBLE), 0.75) AS q3_raw FROM pp_soaking) s
-WHERE s.count > 0
-UNION ALL
-SELECT 'pp_soaking_readings' AS table_name, 'weight' AS feature, (SELECT COUNT(*) FROM pp_soaking_readings) AS row_count, 10 AS column_count,
-  s.*, (SELECT quantile_cont(abs(CAST("weight" AS DOUBLE) - s.median_raw), 0.5) FROM pp_soaking_readings WHERE "weight" IS NOT NULL) AS mad_raw,
-  (SELECT AVG(power(CAST("weight" AS DOUBLE) - s.mean_raw, 2)) FROM pp_soaking_readings WHERE "weight" IS NOT NULL) AS m2,
-  (SELECT AVG(power(CAST("weight" AS DOUBLE) - s.mean_raw, 3)) FROM pp_soaking_readings WHERE "weight" IS NOT NULL) AS m3,
-  (SELECT AVG(power(CAST("weight" AS DOUBLE) - s.mean_raw, 4)) FROM pp_soaking_readings WHERE "weight" IS NOT NULL) AS m4
-FROM (SELECT COUNT(CAST("weight" AS DOUBLE)) AS count, AVG(CAST("weight" AS DOUBLE)) AS mean_raw, STDDEV_SAMP(CAST("weight" AS DOUBLE)) AS std_raw, MIN(CAST("weight" AS DOUBLE)) AS min_raw, MAX(CAST("weight" AS DOUBLE)) AS max_raw,
-  quantile_cont(CAST("weight" AS DOUBLE), 0.25) AS q1_raw, quantile_cont(CAST("weight" AS DOUBLE), 0.5) AS median_raw, quantile_cont(CAST("weight" AS DOUBLE), 0.75) AS q3_raw FROM pp_soaking_readings) s
-WHERE s.count > 0
-UNION ALL
-SELECT 'pp_soaking_readings' AS table_name, 'crates' AS feature, (SELECT COUNT(*) FROM pp_soaking_readings) AS row_count, 10 AS column_count,
-  s.*, (SELECT quantile_cont(abs(CAST("crates" AS DOUBLE) - s.median_raw), 0.5) FROM pp_soaking_readings WHERE "crates" IS NOT NULL) AS mad_raw,
-  (SELECT AVG(power(CAST("crates" AS DOUBLE) - s.mean_raw, 2)) FROM pp_soaking_readings WHERE "crates" IS NOT NULL) AS m2,
-  (SELECT AVG(power(CAST("crates" AS DOUBLE) - s.mean_raw, 3)) FROM pp_soaking_readings WHERE "crates" IS NOT NULL) AS m3,
-  (SELECT AVG(power(CAST("crates" AS DOUBLE) - s.mean_raw, 4)) FROM pp_soaking_readings WHERE "crates" IS NOT NULL) AS m4
-FROM (SELECT COUNT(CAST("crates" AS DOUBLE)) AS count, AVG(CAST("crates" AS DOUBLE)) AS mean_raw, STDDEV_SAMP(CAST("crates" AS DOUBLE)) AS std_raw, MIN(CAST("crates" AS DOUBLE)) AS min_raw, MAX(CAST("crates" AS DOUBLE)) AS max_raw,
-  quantile_cont(CAST("crates" AS DOUBLE), 0.25) AS q1_raw, quantile_cont(CAST("crates" AS DOUBLE), 0.5) AS median_raw, quantile_cont(CAST("crates" AS DOUBLE), 0.75) AS q3_raw FROM pp_soaking_readings) s
-WHERE s.count > 0
-UNION ALL
-SELECT 'pp_packing' AS table_name, 'net_weight' AS feature, (SELECT COUNT(*) FROM pp_packing) AS row_count, 12 AS column_count,
-  s.*, (SELECT quantile_cont(abs(CAST("net_weight" AS DOUBLE) - s.median_raw), 0.5) FROM pp_packing WHERE "net_weight" IS NOT NULL) AS mad_raw,
-  (SELECT AVG(power(CAST("net_weight" AS DOUBLE) - s.mean_raw, 2)) FROM pp_packing WHERE "net_weight" IS NOT NULL) AS m2,
-  (SELECT AVG(power(CAST("net_weight" AS DOUBLE) - s.mean_raw, 3)) FROM pp_packing WHERE "net_weight" IS NOT NULL) AS m3,
-  (SELECT AVG(power(CAST("net_weight" AS DOUBLE) - s.mean_raw, 4)) FROM pp_packing WHERE "net_weight" IS NOT NULL) AS m4
-FROM (SELECT COUNT(CAST("net_weight" AS DOUBLE)) AS count, AVG(CAST("net_weight" AS DOUBLE)) AS mean_raw, STDDEV_SAMP(CAST("net_weight" AS DOUBLE)) AS std_raw, MIN(CAST("net_weight" AS DOUBLE)) AS min_raw, MAX(CAST("net_weight" AS DOUBLE)) AS max_raw,
-  quantile_cont(CAST("net_weight" AS DOUBLE), 0.25) AS q1_raw, quantile_cont(CAST("net_weight" AS DOUBLE), 0.5) AS median_raw, quantile_cont(CAST("net_weight" AS DOUBLE), 0.75) AS q3_raw FROM pp_packing) s
-WHERE s.count > 0
-UNION ALL
-SELECT 'pp_packing' AS table_name, 'min_weight' AS feature, (SELECT COUNT(*) FROM pp_packing) AS row_count, 12 AS column_count,
-  s.*, (SELECT quantile_cont(abs(CAST("min_weight" AS DOUBLE) - s.median_raw), 0.5) FROM pp_packing WHERE "min_weight" IS NOT NULL) AS mad_raw,
-  (SELECT AVG(power(CAST("min_weight" AS DOUBLE) - s.mean_raw, 2)) FROM pp_packing WHERE "min_weight" IS NOT NULL) AS m2,
-  (SELECT AVG(power(CAST("min_weight" AS DOUBLE) - s.mean_raw, 3)) FROM pp_packing WHERE "min_weight" IS NOT NULL) AS m3,
-  (SELECT AVG(power(CAST("min_weight" AS DOUBLE) - s.mean_raw, 4)) FROM pp_packing WHERE "min_weight" IS NOT NULL) AS m4
-FROM (SELECT COUNT(CAST("min_weight" AS DOUBLE)) AS count, AVG(CAST("min_weight" AS DOUBLE)) AS mean_raw, STDDEV_SAMP(CAST("min_weight" AS DOUBLE)) AS std_raw, MIN(CAST("min_weight" AS DOUBLE)) AS min_raw, MAX(CAST("min_weight" AS DOUBLE)) AS max_raw,
-  quantile_cont(CAST("min_weight" AS DOUBLE), 0.25) AS q1_raw, quantile_cont(CAST("min_weight" AS DOUBLE), 0.5) AS median_raw, quantile_cont(CAST("min_weight" AS DOUBLE), 0.75) AS q3_raw FROM pp_packing) s
-WHERE s.count > 0
-UNION ALL
-SELECT 'pp_packing' AS table_name, 'no_of_pouches' AS feature, (SELECT COUNT(*) FROM pp_packing) AS row_count, 12 AS column_count,
-  s.*, (SELECT quantile_cont(abs(CAST("no_of_pouches" AS DOUBLE) - s.median_raw), 0.5) FROM pp_packing WHERE "no_of_pouches" IS NOT NULL) AS mad_raw,
-  (SELECT AVG(power(CAST("no_of_pouches" AS DOUBLE) - s.mean_raw, 2)) FROM pp_packing WHERE "no_of_pouches" IS NOT NULL) AS m2,
-  (SELECT AVG(power(CAST("no_of_pouches" AS DOUBLE) - s.mean_raw, 3)) FROM pp_packing WHERE "no_of_pouches" IS NOT NULL) AS m3,
-  (SELECT AVG(power(CAST("no_of_pouches" AS DOUBLE) - s.mean_raw, 4)) FROM pp_packing WHERE "no_of_pouches" IS NOT NULL) AS m4
-FROM (SELECT COUNT(CAST("no_of_pouches" AS DOUBLE)) AS count, AVG(CAST("no_of_pouches" AS DOUBLE)) AS mean_raw, STDDEV_SAMP(CAST("no_of_pouches" AS DOUBLE)) AS std_raw, MIN(CAST("no_of_pouches" AS DOUBLE)) AS min_raw, MAX(CAST("no_of_pouches" AS DOUBLE)) AS max_raw,
-  quantile_cont(CAST("no_of_pouches" AS DOUBLE), 0.25) AS q1_raw, quantile_cont(CAST("no_of_pouches" AS DOUBLE), 0.5) AS median_raw, quantile_cont(CAST("no_of_pouches" AS DOUBLE), 0.75) AS q3_raw FROM pp_packing) s
-WHERE s.count > 0
-UNION ALL
-SELECT 'pp_packing' AS table_name, 'pouch_weight' AS feature, (SELECT COUNT(*) FROM pp_packing) AS row_count, 12 AS column_count,
-  s.*, (SELECT quantile_cont(abs(CAST("pouch_weight" AS DOUBLE) - s.median_raw), 0.5) FROM pp_packing WHERE "pouch_weight" IS NOT NULL) AS mad_raw,
-  (SELECT AVG(power(CAST("pouch_weight" AS DOUBLE) - s.mean_raw, 2)) FROM pp_packing WHERE "pouch_weight" IS NOT NULL) AS m2,
-  (SELECT AVG(power(CAST("pouch_weight" AS DOUBLE) - s.mean_raw, 3)) FROM pp_packing WHERE "pouch_weight" IS NOT NULL) AS m3,
-  (SELECT AVG(power(CAST("pouch_weight" AS DOUBLE) - s.mean_raw, 4)) FROM pp_packing WHERE "pouch_weight" IS NOT NULL) AS m4
-FROM (SELECT COUNT(CAST("pouch_weight" AS DOUBLE)) AS count, AVG(CAST("pouch_weight" AS DOUBLE)) AS mean_raw, STDDEV_SAMP(CAST("pouch_weight" AS DOUBLE)) AS std_raw, MIN(CAST("pouch_weight" AS DOUBLE)) AS min_raw, MAX(CAST("pouch_weight" AS DOUBLE)) AS max_raw,
-  quantile_cont(CAST("pouch_weight" AS DOUBLE), 0.25) AS q1_raw, quantile_cont(CAST("pouch_weight" AS DOUBLE), 0.5) AS median_raw, quantile_cont(CAST("pouch_weight" AS DOUBLE), 0.75) AS q3_raw FROM pp_packing) s
-WHERE s.count > 0
-UNION ALL
-SELECT 'pp_packing' AS table_name, 'min_glaze' AS feature, (SELECT COUNT(*) FROM pp_packing) AS row_count, 12 AS column_count,
-  s.*, (SELECT quantile_cont(abs(CAST("min_glaze" AS DOUBLE) - s.median_raw), 0.5) FROM pp_packing WHERE "min_glaze" IS NOT NULL) AS mad_raw,
-  (SELECT AVG(power(CAST("min_glaze" AS DOUBLE) - s.mean_raw, 2)) FROM pp_packing WHERE "min_glaze" IS NOT NULL) AS m2,
-  (SELECT AVG(power(CAST("min_glaze" AS DOUBLE) - s.mean_raw, 3)) FROM pp_packing WHERE "min_glaze" IS NOT NULL) AS m3,
-  (SELECT AVG(power(CAST("min_glaze" AS DOUBLE) - s.mean_raw, 4)) FROM pp_packing WHERE "min_glaze" IS NOT NULL) AS m4
-FROM (SELECT COUNT(CAST("min_glaze" AS DOUBLE)) AS count, AVG(CAST("min_glaze" AS DOUBLE)) AS mean_raw, STDDEV_SAMP(CAST("min_glaze" AS DOUBLE)) AS std_raw, MIN(CAST("min_glaze" AS DOUBLE)) AS min_raw, MAX(CAST("min_glaze" AS DOUBLE)) AS max_raw,
-  quantile_cont(CAST("min_glaze" AS DOUBLE), 0.25) AS q1_raw, quantile_cont(CAST("min_glaze" AS DOUBLE), 0.5) AS median_raw, quantile_cont(CAST("min_glaze" AS DOUBLE), 0.75) AS q3_raw FROM pp_packing) s
-WHERE s.count > 0
-UNION ALL
-SELECT 'pp_packing' AS table_name, 'max_glaze' AS feature, (SELECT COUNT(*) FROM pp_packing) AS row_count, 12 AS column_count,
-  s.*, (SELECT quantile_cont(abs(CAST("max_glaze" AS DOUBLE) - s.median_raw), 0.5) FROM pp_packing WHERE "max_glaze" IS NOT NULL) AS mad_raw,
-  (SELECT AVG(power(CAST("max_glaze" AS DOUBLE) - s.mean_raw, 2)) FROM pp_packing WHERE "max_glaze" IS NOT NULL) AS m2,
-  (SELECT AVG(power(CAST("max_glaze" AS DOUBLE) - s.mean_raw, 3)) FROM pp_packing WHERE "max_glaze" IS NOT NULL) AS m3,
-  (SELECT AVG(power(CAST("max_glaze" AS DOUBLE) - s.mean_raw, 4)) FROM pp_packing WHERE "max_glaze" IS NOT NULL) AS m4
-FROM (SELECT COUNT(CAST("max_glaze" AS DOUBLE)) AS count, AVG(CAST("max_glaze" AS DOUBLE)) AS mean_raw, STDDEV_SAMP(CAST("max_glaze" AS DOUBLE)) AS std_raw, MIN(CAST("max_glaze" AS DOUBLE)) AS min_raw, MAX(CAST("max_glaze" AS DOUBLE)) AS max_raw,
-  quantile_cont(CAST("max_glaze" AS DOUBLE), 0.25) AS q1_raw, quantile_cont(CAST("max_glaze" AS DOUBLE), 0.5) AS median_raw, quantile_cont(CAST("max_glaze" AS DOUBLE), 0.75) AS q3_raw FROM pp_packing) s
-WHERE s.count > 0
-UNION ALL
-SELECT 'pp_packing_master_readings' AS table_name, 'weight' AS feature, (SELECT COUNT(*) FROM pp_packing_master_readings) AS row_count, 6 AS column_count,
-  s.*, (SELECT quantile_cont(abs(CAST("weight" AS DOUBLE) - s.median_raw), 0.5) FROM pp_packing_master_readings WHERE "weight" IS NOT NULL) AS mad_raw,
-  (SELECT AVG(power(CAST("weight" AS DOUBLE) - s.mean_raw, 2)) FROM pp_packing_master_readings WHERE "weight" IS NOT NULL) AS m2,
-  (SELECT AVG(power(CAST("weight" AS DOUBLE) - s.mean_raw, 3)) FROM pp_packing_master_readings WHERE "weight" IS NOT NULL) AS m3,
-  (SELECT AVG(power(CAST("weight" AS DOUBLE) - s.mean_raw, 4)) FROM pp_packing_master_readings WHERE "weight" IS NOT NULL) AS m4
-FROM (SELECT COUNT(CAST("weight" AS DOUBLE)) AS count, AVG(CAST("weight" AS DOUBLE)) AS mean_raw, STDDEV_SAMP(CAST("weight" AS DOUBLE)) AS std_raw, MIN(CAST("weight" AS DOUBLE)) AS min_raw, MAX(CAST("weight" AS DOUBLE)) AS max_raw,
-  quantile_cont(CAST("weight" AS DOUBLE), 0.25) AS q1_raw, quantile_cont(CAST("weight" AS DOUBLE), 0.5) AS median_raw, quantile_cont(CAST("weight" AS DOUBLE), 0.75) AS q3_raw FROM pp_packing_master_readings) s
-WHERE s.count > 0
-UNION ALL
-SELECT 'pp_packing_master_readings' AS table_name, 'weight_limit' AS feature, (SELECT COUNT(*) FROM pp_packing_master_readings) AS row_count, 6 AS column_count,
-  s.*, (SELECT quantile_cont(abs(CAST("weight_limit" AS DOUBLE) - s.median_raw), 0.5) FROM pp_packing_master_readings WHERE "weight_limit" IS NOT NULL) AS mad_raw,
-  (SELECT AVG(power(CAST("weight_limit" AS DOUBLE) - s.mean_raw, 2)) FROM pp_packing_master_readings WHERE "weight_limit" IS NOT NULL) AS m2,
-  (SELECT AVG(power(CAST("weight_limit" AS DOUBLE) - s.mean_raw, 3)) FROM pp_packing_master_readings WHERE "weight_limit" IS NOT NULL) AS m3,
-  (SELECT AVG(power(CAST("weight_limit" AS DOUBLE) - s.mean_raw, 4)) FROM pp_packing_master_readings WHERE "weight_limit" IS NOT NULL) AS m4
-FROM (SELECT COUNT(CAST("weight_limit" AS DOUBLE)) AS count, AVG(CAST("weight_limit" AS DOUBLE)) AS mean_raw, STDDEV_SAMP(CAST("weight_limit" AS DOUBLE)) AS std_raw, MIN(CAST("weight_limit" AS DOUBLE)) AS min_raw, MAX(CAST("weight_limit" AS DOUBLE)) AS max_raw,
-  quantile_cont(CAST("weight_limit" AS DOUBLE), 0.25) AS q1_raw, quantile_cont(CAST("weight_limit" AS DOUBLE), 0.5) AS median_raw, quantile_cont(CAST("weight_limit" AS DOUBLE), 0.75) AS q3_raw FROM pp_packing_master_readings) s
-WHERE s.count > 0
-) p
+FROM centre JOIN spread USING (table_name, feature)
