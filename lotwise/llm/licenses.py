@@ -1,8 +1,8 @@
 """Recognises software and content licences from their sentences.
 
-A text is cut into sentences, each is normalised and mapped to the identifier of
-a known licence sentence, and the sequence of identifiers is matched against
-ordered rules. Only built-in functions are used.
+The ends of a text's sentences are marked, known licence sentences between two
+marks are mapped to their identifiers, and the sequence of identifiers is matched
+against ordered rules. Only built-in functions are used.
 """
 
 from __future__ import annotations
@@ -48,7 +48,7 @@ SENTENCES: dict[str, tuple[str, ...]] = {
                    "distribution",),
     "bsd-endorse": ("neither the name of the copyright holder nor the names of its contributors may be used to endorse "
                     "or promote products derived from this software without specific prior written permission",),
-    "mpl-2-notice": ("this source code form is subject to the terms of the mozilla public license v",),
+    "mpl-2-notice": ("this source code form is subject to the terms of the mozilla public license v 2 0",),
     "reserved": ("all rights reserved",),
 }
 # Ordered rules: the first that matches names the licence of its sentences, which
@@ -73,6 +73,24 @@ RULES: tuple[tuple[str, tuple[str, ...]], ...] = (
 # Sentences end at a mark before white space, and at a line break unless the next
 # line goes on with a small letter, as wrapped licence texts do.
 SENTENCE_END = r"[.!?:;]+(?:\s+|$)|\n(?=[^\p{L}\n]*(?:\p{Lu}|\n))"
+END = "\x01"
+
+
+def _sentence_pattern() -> str:
+    """Pattern of a known sentence from one end mark to the next, in lower case.
+
+    Its words may have any signs between them, end marks too: "free software: you
+    can", "v. 2.0" and lines wrapped before a capital letter are inside sentences.
+    An SPDX tag also ends with its line, whatever the next one begins with.
+    """
+    def any_of(texts: list[str]) -> str:
+        return "|".join(text.replace(" ", "[^a-z0-9]++") for text in sorted(texts, key=len, reverse=True))
+
+    every = [text for texts in SENTENCES.values() for text in texts]
+    tags = [text for text in every if text.startswith("spdx ")]
+    others = [text for text in every if text not in tags]
+    return (f"{END}[^a-z0-9]*+((?:{any_of(others)})(?=[^a-z0-9{END}]*+{END})"
+            f"|(?:{any_of(tags)})(?=[^a-z0-9\\n{END}]*+[\\n{END}]))")
 
 
 def _known(sentence: Column) -> Column:
@@ -88,15 +106,12 @@ def licences(docs: DataFrame, id_column: str = "doc_id", text_column: str = "tex
     A missing or empty text has none of them. Whole texts are read; a sentence may
     stand on a line of its own or end with a mark, in any case and punctuation.
     """
-    parts = F.split(column(text_column), SENTENCE_END)
-    longest = max(len(text) for texts in SENTENCES.values() for text in texts)
-    # No known sentence is longer; twice its length leaves room for punctuation and indents.
-    short = F.filter(parts, lambda s: F.length(F.trim(s)).between(8, 2 * longest))
-    plain = F.transform(short, lambda s: F.trim(F.regexp_replace(F.lower(s), "[^a-z0-9]+", " ")))
-    every = [text for texts in SENTENCES.values() for text in texts]
-    plain = F.filter(plain, lambda s: s.isin(*every))
+    text = F.regexp_replace(column(text_column), SENTENCE_END, END + "$0")
+    marked = F.lower(F.concat(F.lit(END), text, F.lit(END)))
+    found = F.regexp_extract_all(marked, F.lit(_sentence_pattern()), F.lit(1))
+    known = F.transform(found, lambda s: _known(F.regexp_replace(s, "[^a-z0-9]+", " ")))
     out = docs.select(column(id_column).alias("doc_id"),
-                      F.coalesce(F.transform(plain, _known), F.array().cast("array<string>")).alias("sentences"))
+                      F.coalesce(known, F.array().cast("array<string>")).alias("sentences"))
     # "<a><b>": rules are patterns over the sequence; what a rule uses gives way to "=".
     left, names = F.concat(F.lit("<"), F.array_join("sentences", "><"), F.lit(">")), []
     for name, rule in RULES:

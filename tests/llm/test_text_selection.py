@@ -196,3 +196,34 @@ def test_licences(spark, odd_docs, no_docs):
     assert rows[5]["unmatched"] == ["apache-2-terms"] and rows[0]["unmatched"] == []
     assert all(r["licences"] == [] for r in licenses.licences(odd_docs).collect())
     assert licenses.licences(no_docs).count() == 0
+
+
+def test_licence_headers_in_their_original_wording(spark):
+    gpl = ("This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU General Public "
+           "License as published by\nthe Free Software Foundation, either version 3 of the License, or\n(at your option) any "
+           "later version.\n\nThis program is distributed in the hope that it will be useful.")
+    mpl = ("This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy of the MPL was not "
+           "distributed with this\nfile, You can obtain one at https://mozilla.org/MPL/2.0/.")
+    apache = ("Licensed under the Apache License, Version 2.0 (the \"License\");\nyou may not use this file except in compliance "
+              "with the License.\nYou may obtain a copy of the License at")
+    bsd = ("Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the "
+           "following conditions are met:\n\n1. Redistributions of source code must retain the above copyright notice, this\n"
+           "   list of conditions and the following disclaimer.\n\n2. Redistributions in binary form must reproduce the above "
+           "copyright notice,\n   this list of conditions and the following disclaimer in the documentation\n   and/or other "
+           "materials provided with the distribution.\n\n")
+    endorse = ("3. Neither the name of the copyright holder nor the names of its\n   contributors may be used to endorse or promote "
+               "products derived from\n   this software without specific prior written permission.\n")
+    wanted = [(gpl, "GPL-3.0-or-later"), (gpl.replace("\n", "\n// "), "GPL-3.0-or-later"), (gpl.replace("General ", "General\n * "), "GPL-3.0-or-later"),
+              (mpl, "MPL-2.0"), (mpl.replace("\n", "\n * "), "MPL-2.0"), (mpl.replace("v. 2.0", "v. 3.0"), None),
+              (apache, "Apache-2.0"), (bsd, "BSD-2-Clause"), (bsd + endorse, "BSD-3-Clause"),
+              ("This work is licensed under a Creative Commons Attribution 4.0\nInternational License.", "CC-BY-4.0")]
+    for tag, name in (("MIT", "MIT"), ("Apache-2.0", "Apache-2.0"), ("GPL-2.0-only", "GPL-2.0-only"), ("GPL-3.0-only", "GPL-3.0-only")):
+        wanted += [(f"SPDX-License-Identifier: {tag}", name), (f"#!/bin/sh\n# SPDX-License-Identifier: {tag}\nimport os", name),
+                   (f"/* SPDX-License-Identifier: {tag} */\n#include <a.h>", name)]
+    # Every known sentence as it stands, between others, and wrapped before any of its words.
+    known = [(name, text) for name, texts in licenses.SENTENCES.items() for text in texts]
+    texts = [text for text, _ in wanted] + [f"One. {t}.\nTwo" for _, t in known] + [
+        "One.\n" + t.title().replace(" ", "\n") + ".\nTwo" for _, t in known]
+    rows = {r["doc_id"]: r for r in licenses.licences(frame(spark, texts)).collect()}
+    assert [rows[i]["licences"] for i in range(len(wanted))] == [[name] if name else [] for _, name in wanted]
+    assert [rows[len(wanted) + i]["sentences"] for i in range(2 * len(known))] == [[name] for name, _ in known * 2]
