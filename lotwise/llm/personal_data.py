@@ -31,16 +31,52 @@ DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-# Common first names and words that announce or rule out personal data.
-FIRST_NAMES = ("James", "Mary", "Robert", "Patricia", "John", "Jennifer", "Michael", "Linda", "David", "Elizabeth",
-               "William", "Barbara", "Richard", "Susan", "Joseph", "Jessica", "Thomas", "Sarah", "Charles", "Karen",
-               "Hans", "Peter", "Anna", "Klaus", "Pierre", "Marie", "Jean", "Claire", "Juan", "Carmen", "José", "Ana")
+# Common first names, and capitalised words that greetings and labels address
+# instead of a person.
+FIRST_NAMES = frozenset("""
+Aaron Abdullah Abigail Adam Adrian Agnes Ahmed Aisha Alan Albert Alejandro Alex Alexander Alexandra Alfred Ali Alice Alicia
+Alison Amanda Amelia Amina Amir Amy Ana Andrea Andreas Andrew Andrzej Angela Anita Anja Ann Anna Anne Annette Anthony Antoine
+Antonio Arjun Arthur Astrid Barbara Beatriz Ben Benjamin Bernd Bernard Betty Birgit Bjorn Brandon Brenda Brian Brigitte Bruno
+Camille Carl Carla Carlos Carmen Carol Caroline Catherine Cecilia Charles Chloe Chris Christina Christine Christoph Christopher
+Claire Clara Claudia Claus Cynthia Daniel Daniela David Deborah Denis Dennis Diana Diego Dieter Dmitri Donald Donna Dorothy
+Douglas Eduardo Edward Elena Elisabeth Elizabeth Ella Emily Emma Eric Erik Ernst Esther Ethan Eva Evelyn Fatima Felix Fernando
+Francesca Francisco Franz Frederic Frederick Friedrich Gabriel Gary Georg George Gerald Gerhard Giovanni Giulia Gregory Guillaume
+Gustav Hannah Hans Harold Harry Hassan Heather Heidi Heinrich Helen Helena Helga Henri Henry Hiroshi Hugo Ian Ibrahim Ines Ingrid
+Irene Isabel Isabella Ivan Jack Jacob Jacqueline Jacques James Jamie Jan Jane Janet Jason Javier Jean Jeffrey Jennifer Jeremy
+Jerry Jessica Joan Joanna Johan Johann Johannes John Jonas Jonathan Jorge Jose José Josef Joseph Joshua Joyce Juan Judith Julia
+Julian Julie Jun Jürgen Justin Karen Karin Karl Katarzyna Katharina Katherine Kathleen Keith Kelly Kenneth Kevin Kim Klaus Kumar
+Kyle Lara Larry Lars Laura Lauren Laurent Lena Leon Leonardo Li Linda Lisa Louis Louise Luca Lucas Lucia Luis Lukas Magdalena
+Manfred Manuel Marco Marcus Margaret Maria María Marie Marion Mario Markus Marta Martha Martin Martina Mary Mateo Matthew Matthias
+Maurice Max Maximilian Megan Mehmet Melissa Mia Michael Michel Michelle Miguel Mohamed Mohammed Monica Monika Muhammad Nadia Nancy
+Natalia Natalie Nathan Nicholas Nicolas Nicole Nina Noah Nora Norbert Oliver Olivia Olga Oscar Otto Pablo Pamela Patricia Patrick
+Paul Paula Pauline Pedro Peter Petra Philip Philippe Pierre Piotr Priya Rachel Rafael Rahul Rainer Ralf Raymond Rebecca Renate
+Richard Robert Roberto Roger Roland Ronald Rosa Ruth Ryan Sabine Samantha Samuel Sandra Sara Sarah Scott Sean Sebastian Sergei
+Sergio Sharon Silvia Simon Sofia Sophia Sophie Stefan Stefanie Stephanie Stephen Steven Susan Susanne Sven Sylvie Tatiana Teresa
+Theresa Thomas Tim Timothy Tobias Tom Tomas Tomasz Ulrich Ursula Uwe Valentina Vera Veronica Victor Vincent Vladimir Walter Wei
+Werner William Wolfgang Yasmin Yuki Yusuf Yves Zoe""".split())
+NO_NAMES = frozenset("""
+A Account Address All An And Bank Board Client Colleague Colleagues Committee Company Customer Customers Damen Department
+Details Editor Email Everyone Form Friday Friend Friends Guest Herren If In Info Information It Ladies Madam Madame Manager Mail
+Member Members Monday Monsieur My Number Office Our Page Parents Phone Reader Readers Sales Santa Saturday School Service Sir Sirs
+Store Street Student Students Sunday Support Team Thank Thanks The This Thursday Tuesday University Us User Users We Wednesday World
+You Your""".split())
+TITLE = r"(?:Mr|Mrs|Ms|Dr|Prof|Herr|Frau|Mme|Señor|Señora)\b\.?"
+# Words that announce a name right after them; after a closing it may stand on a line below.
+NAME_CUE = re.compile(r"(?i:\b(?:(?:name|nombre|nom)(?:[ \t]*:|'s| is)|named|contact(?: person)?|attn|signed(?: by)?|je m'appelle|"
+                      r"ich heiße|me llamo)[ \t]*[:,-]?[ \t]*|\b(?:dear|regards|sincerely)\b[ \t]*[:,-]?\s*)$")
+CUE_WORDS = frozenset("Attn Contact Dear Named Regards Signed Sincerely".split())
+NAME_WORD = (rf"(?!{TITLE})(?:[A-ZÀ-ÖØ-ÞĀ-ž]['’])?[A-ZÀ-ÖØ-ÞĀ-ž][a-zß-öø-ÿĀ-ž]+(?:[A-Z][a-z]+)?"
+             r"(?:-[A-ZÀ-ÖØ-ÞĀ-ž][a-zß-öø-ÿĀ-ž]+)?\b")
+NAME_LINK = r" (?:[A-Z]\. )?(?:(?:van|von|de|del|della|der|den|la|le|du|da|dos|di|bin|al) ){0,2}"
+# A run of capitalised words, with a title before it.
+NAME_RUN = re.compile(rf"\b(?P<title>{TITLE} )?(?P<run>{NAME_WORD}(?:{NAME_LINK}{NAME_WORD})*)")
+NAME_WORDS = re.compile(NAME_WORD)
+# Words of a name, at most.
+LONGEST_NAME = 3
 WEAK = (
     ("local_phone", re.compile(r"(?<![0-9+.-])(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9-])")),
     ("social_security", re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])")),
     ("iban", re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b")),
-    ("person", re.compile(r"\b(?:(?:Mr|Mrs|Ms|Dr|Prof|Herr|Frau|Mme|Señor|Señora)\.? |(?:" + "|".join(FIRST_NAMES)
-                          + r") )[A-ZÀ-Þ][a-zà-ÿ]+(?: [A-ZÀ-Þ][a-zà-ÿ]+)?")),
 )
 CUES = re.compile(r"phone|tel|call|mobile|fax|contact|ssn|social security|iban|account|bank|name|dear|signed|regards|"
                   r"email|mail|card|address|telefon|konto|nombre|nom", re.I)
@@ -80,6 +116,26 @@ def firm_spans(text: str) -> list[tuple[str, int, int]]:
     return out
 
 
+def name_spans(text: str) -> Iterator[tuple[int, int]]:
+    """Runs of capitalised words that a title, a word before them or a first name
+    in them marks as a person's name; a title belongs to its name."""
+    for m in NAME_RUN.finditer(text):
+        spans = [w.span() for w in NAME_WORDS.finditer(text, *m.span("run"))]
+        words = [text[a:b] for a, b in spans]
+        cue, k = bool(NAME_CUE.search(text[max(0, m.start() - 30):m.start()])), 0
+        while k < len(words):
+            last = min(k + LONGEST_NAME, len(words)) - 1
+            name, titled = words[k:last + 1], bool(m["title"]) and not k
+            if words[k] in CUE_WORDS and not titled:
+                cue = True
+            elif titled or (words[k] in FIRST_NAMES and (cue or last > k)) or (cue and NO_NAMES.isdisjoint(name)):
+                yield m.start() if titled else spans[k][0], spans[last][1]
+                cue, k = False, last
+            else:
+                cue = False
+            k += 1
+
+
 def _form(kind: str, found: str) -> int:
     """Whether a candidate's own structure is valid."""
     digits = "".join(filter(str.isdigit, found))
@@ -90,21 +146,25 @@ def _form(kind: str, found: str) -> int:
     if kind == "iban":
         plain = found.replace(" ", "")
         return int(int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1)
-    return -1 if kind == "person" else 1
+    if kind == "person":
+        return 1 if re.match(TITLE + " ", found) else -1
+    return 1
 
 
 def _gazetteer(kind: str, found: str) -> int:
     """Whether a list knows a part of the candidate."""
     if kind == "person":
-        return 1 if any(word in FIRST_NAMES for word in found.split()) else -1
+        return -1 if FIRST_NAMES.isdisjoint(found.split()) else 1
     if kind == "iban":
         return int(found[:2] in COUNTRIES)
     return -1
 
 
-def _context(text: str, start: int) -> int:
+def _context(kind: str, text: str, start: int) -> int:
     """What the words just before a candidate say."""
     before = text[max(0, start - 30):start]
+    if kind == "person" and NAME_CUE.search(before):
+        return 1
     return 1 if CUES.search(before) else 0 if COUNTER_CUES.search(before) else -1
 
 
@@ -115,13 +175,13 @@ def candidates(text: str | None) -> list[tuple]:
     firm = firm_spans(text)
     taken = sorted((a, b) for _, a, b in firm)
     found = [(kind, a, b, True) for kind, a, b in firm]
-    for kind, pattern in WEAK:
-        found += [(kind, *m.span(), False) for m in pattern.finditer(text)
-                  if not any(a < m.end() and m.start() < b for a, b in taken)]
+    weak = [(kind, *m.span()) for kind, pattern in WEAK for m in pattern.finditer(text)]
+    weak += [("person", *span) for span in name_spans(text)]
+    found += [(kind, start, end, False) for kind, start, end in weak if not any(a < end and start < b for a, b in taken)]
     out = []
     for kind, a, b, base in sorted(found, key=lambda s: (s[1], KINDS.index(s[0]))):
         held = text[a:b]
-        votes = [_form(kind, held), _gazetteer(kind, held), _context(text, a)]
+        votes = [_form(kind, held), _gazetteer(kind, held), _context(kind, text, a)]
         features = [float(kind == k) for k in KINDS] + [
             (b - a) / 20, sum(map(str.isdigit, held)) / (b - a), float(a == 0 or text[a - 1].isspace()),
             float(b == len(text) or not text[b].isalnum()), float(votes[0]), float(votes[1]), float(votes[2])]

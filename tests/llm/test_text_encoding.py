@@ -61,6 +61,23 @@ def test_personal_data(spark, odd_docs, no_docs):
     assert personal_data.personal_data(no_docs).count() == 0
 
 
+def test_names_after_cues_titles_and_first_names(spark):
+    # Invented people.
+    texts = {"My name is Emily Carter.": ["Emily Carter"], "Contact: Daniel Moore": ["Daniel Moore"], "Dear Xiulan, hello": ["Xiulan"],
+             "Kind regards,\nOluwaseun Adeyemi": ["Oluwaseun Adeyemi"], "Yesterday Emily Carter came.": ["Emily Carter"],
+             "We met Dr. Okonkwo there.": ["Dr. Okonkwo"], "Name: Ludwig van Aalst": ["Ludwig van Aalst"],
+             "Signed by Siobhan O'Leary": ["Siobhan O'Leary"], "We flew to New York with Air France.": [],
+             "The name of the river is unknown.": [], "Dear Customer, contact Support.": [], "Dear Mr. Page,": ["Mr. Page"]}
+    for text, names in texts.items():
+        assert [text[a:b] for kind, a, b, *_ in personal_data.candidates(text) if kind == "person"] == names, text
+    # Among other kinds and with some cases of each sort, names stay.
+    others = ["Call my phone (555) 234-9876."] * 30 + ["Invoice 155-134-9876 is open."] * 30
+    rows = {r["doc_id"]: [s["kind"] for s in r["spans"]]
+            for r in personal_data.personal_data(frame(spark, [*list(texts) * 5, *others])).collect()}
+    assert [rows[i] for i in range(len(texts))] == [["person"] * len(names) for names in texts.values()]
+    assert rows[5 * len(texts)] == ["local_phone"] and rows[5 * len(texts) + 30] == []
+
+
 def frame(spark, texts):
     return spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
 
