@@ -431,9 +431,10 @@ def lot_packing_yield(spark: SparkSession, root: str) -> DataFrame:
     return L.lot_packing_yield(_tables(spark, root))
 
 
-def lot_dimension_query(spark: SparkSession, root: str, preset: str = "grn_process") -> DataFrame:
-    """A lot dimension preset over all lots (the receipt preset by default)."""
-    return L.lot_dimension_query(_tables(spark, root), preset)
+def lot_dimension_query(spark: SparkSession, root: str, preset: str | None = None) -> DataFrame:
+    """All lot dimension presets over all lots as JSON rows, or the columns of one preset."""
+    t = _tables(spark, root)
+    return L.lot_dimension_rows(t) if preset is None else L.lot_dimension_query(t, preset)
 
 
 def _receipt_bounds(t):

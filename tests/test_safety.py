@@ -3,6 +3,8 @@ the test."""
 
 from __future__ import annotations
 
+import json
+
 from lotwise import jobs
 from lotwise.plans import lots as L
 from lotwise.plans import safety
@@ -76,6 +78,16 @@ def test_presets_and_filter(spark, sf0001):
     assert {r[0] for r in L.dimension_query(L.lot_receipt(t), ["plant_lot_number"], {"plant_lot_number": [lot]}).collect()} == {lot}
 
 
+def test_all_presets_at_once(spark, sf0001):
+    rows = jobs.lot_dimension_query(spark, sf0001).collect()
+    for preset in L.LOT_PRESETS:
+        one = jobs.lot_dimension_query(spark, sf0001, preset)
+        mine = [r for r in rows if r["preset"] == preset]
+        assert len(mine) == one.count() > 0 and list(json.loads(mine[0]["dimensions"])) == one.columns, preset
+        lot = L.SECTION_LOT[L.LOT_PRESETS[preset][0]]
+        assert [r["lot_number"] for r in mine] == [json.loads(r["dimensions"])[lot] for r in mine]
+
+
 def test_stored_model_labels_later_bins(spark, sf001):
     labels = jobs.stage_model_labels(spark, sf001)
     scored = labels.where("anomaly_score is not null")
