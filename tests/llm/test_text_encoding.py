@@ -124,6 +124,23 @@ def test_packing_is_lossless_and_tight(spark, odd_docs, no_docs, sf0001):
     assert packing.pack_documents(odd_docs).count() > 0 and packing.pack_documents(no_docs).count() == 0
 
 
+def test_packed_matrices_are_stored_and_span_batches(spark, tmp_path):
+    docs = spark.range(400).selectExpr("if(id = 7, null, id + 9007199254740993) doc_id", "repeat('word ', 20) text").coalesce(1)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 10)
+    try:
+        packing.write_packed(docs, str(tmp_path / "packed"), length=512)
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    (matrix,) = spark.read.parquet(str(tmp_path / "packed")).collect()
+    rows = packing.read_packed(spark, str(tmp_path / "packed")).collect()
+    assert matrix["ids"] == b"".join(r["ids"] for r in rows) and len(matrix["ids"]) == 2 * 512 * len(rows)
+    assert matrix["position_resets"] == [r["position_resets"] for r in rows]
+    names = [n for r in rows for n in r["doc_ids"]]
+    assert set(names) == {None if i == 7 else i + 9007199254740993 for i in range(400)} and len(names) == 400
+    # Only the last row may have room for another document.
+    assert sum(512 - r["n_tokens"] >= r["cumulative_lengths"][1] for r in rows) <= 1
+
+
 def test_best_fit_equals_linear_search():
     rng = np.random.default_rng(2)
     for length in (1, 7, 64, 100):
