@@ -460,6 +460,12 @@ def lot_prompt_text(spark: SparkSession, root: str) -> DataFrame:
     return L.lot_prompt_text(L.lot_context(t, _receipt_bounds(t)))
 
 
+def anomaly_prompt_text(spark: SparkSession, root: str) -> DataFrame:
+    """Every anomaly record rendered as text."""
+    t = _tables(spark, root)
+    return L.anomaly_prompt_text(L.anomaly_records(t, _receipt_bounds(t)))
+
+
 # ---------------------------------------------------------------- forests --
 
 def grading_forest_training(spark: SparkSession, root: str) -> DataFrame:

@@ -69,6 +69,16 @@ def test_equal_reports_of_a_lot_are_one_group(spark):
     assert [r["total_records"] for r in L.active_anomalies(reports).collect()] == [2]
 
 
+def test_text_of_every_anomaly_record(spark, tmp_path):
+    frame(spark, "anomalies", [
+        {"anomaly_id": 1, "title": "Low yield", "process_stage": "soaking", "lot_number": "A", "message": "Yield is low",
+         "anomaly_severity": "high"},
+        {"anomaly_id": 2, "title": "Late", "process_stage": "grn"}]).write.parquet(str(tmp_path / "anomalies.parquet"))
+    assert {tuple(r) for r in jobs.anomaly_prompt_text(spark, str(tmp_path)).collect()} == {
+        ("A", "Anomaly in soaking for lot A: Yield is low (Low yield, severity high)."),
+        (None, "Anomaly in grn for lot unknown: unknown (Late, severity unknown).")}
+
+
 def test_presets_and_filter(spark, sf0001):
     t = Tables.at(spark, sf0001)
     for preset, (_, columns, _) in L.LOT_PRESETS.items():
