@@ -17,7 +17,8 @@ from lotwise.sources.sinks import read_history
 from lotwise.sources.tables import Tables
 
 JOBS = sorted(n for n, f in inspect.getmembers(jobs, inspect.isfunction)
-              if not n.startswith("_") and f.__annotations__.get("return") == "DataFrame")
+              if f.__module__ == jobs.__name__ and not n.startswith("_")
+              and f.__annotations__.get("return") == "DataFrame")
 
 
 def _odd() -> str:
