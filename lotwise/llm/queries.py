@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotwise.llm import decontamination, jaccard_join, licenses, line_dedup, packing, personal_data, pieces, quality
-from lotwise.llm import token_counts, web_archive
+from lotwise.llm import decontamination, importance, jaccard_join, licenses, line_dedup, neighbours, packing
+from lotwise.llm import personal_data, pieces, quality, token_counts, web_archive
 from lotwise.sources.tables import table_path
 
 
@@ -92,3 +92,14 @@ def packed_token_rows(spark: SparkSession, folder: str) -> DataFrame:
 def licence_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Licences that each document names."""
     return licenses.licences(_table(spark, folder, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest neighbours of every fiftieth vector among all others."""
+    return neighbours.nearest(_table(spark, folder, "embeddings"), F.col("id") % 50 == 0)
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents scored by their likeness to the benchmark, a tenth of them drawn."""
+    found = importance.resampled(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    return found.withColumnRenamed("id", "doc_id")

@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotwise.session import work_dir
@@ -44,6 +44,28 @@ def settled(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def placed(df: DataFrame, order: list[Column], group: str | None = None) -> DataFrame:
+    """``df`` with each row's ``place`` in that order, from 0 within its group, and the
+    group's ``total``; without ``group`` all rows are one.
+
+    Rows are sorted over all partitions and counted per partition, so that no task
+    holds a whole group, and equal rows may be split between tasks.
+    """
+    rows = settled(df.withColumn("row_number", F.monotonically_increasing_id()))  # breaks ties
+    keys = [*([F.col(group).asc_nulls_first()] if group else []), *order, F.col("row_number")]
+    numbered = settled(rows.repartitionByRange(*keys).sortWithinPartitions(*keys)).withColumn(
+        "at", F.monotonically_increasing_id())
+    member = F.col(group) if group else F.lit(0)
+    part = F.shiftright("at", 33)  # the number of the partition
+    runs = (numbered.groupBy(member.alias("run_of"), part.alias("run_part"))
+            .agg(F.min("at").alias("run_start"), F.count("*").alias("n")))
+    whole = Window.partitionBy("run_of")
+    before = F.sum("n").over(whole.orderBy("run_part").rowsBetween(Window.unboundedPreceding, 0)) - F.col("n")
+    runs = runs.withColumn("run_before", before).withColumn("total", F.sum("n").over(whole)).drop("n")
+    return numbered.join(runs, (part == F.col("run_part")) & member.eqNullSafe(F.col("run_of"))).select(
+        *df.columns, (F.col("run_before") + F.col("at") - F.col("run_start")).alias("place"), "total")
+
+
 def slices(texts: pd.Series, limit: int = 2 << 20) -> Iterator[slice]:
     """Cut a batch into runs of rows of about ``limit`` characters (one row at least)."""
     start, held = 0, 0
