@@ -22,6 +22,7 @@ from lotwise.plans import profiling as F
 from lotwise.plans import safety as SA
 from lotwise.plans import stages as S
 from lotwise.plans import suppliers as P
+from lotwise.plans import tracing as TR
 from lotwise.plans import yields as Y
 from lotwise.session import fresh_dir, work_dir
 from lotwise.sources.sinks import append_snapshot, write_version
@@ -503,6 +504,23 @@ def cooking_control_record(spark: SparkSession, root: str) -> DataFrame:
     return SA.cooking_control_record(_tables(spark, root))
 
 
+# ---------------------------------------------------------------- tracing --
+
+def packing_cooking_record(spark: SparkSession, root: str) -> DataFrame:
+    """The cooking session that last supplied each packing session, and its temperatures."""
+    return TR.packing_cooking_record(_tables(spark, root))
+
+
+def packed_weight_by_lot(spark: SparkSession, root: str) -> DataFrame:
+    """The lots that each packing session's weight came from, first in, first out."""
+    return TR.packed_weight_by_lot(_tables(spark, root))
+
+
+def lot_ledger(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Each lot's weight from receipt to packing; stored as a table."""
+    return write_version(TR.lot_ledger(_tables(spark, root)), store or f"{work_dir(spark)}/lot_ledger")
+
+
 # -------------------------------------------------------------- streaming --
 
 def _stream(spark: SparkSession, root: str, dataset: str, run: str | None) -> DataFrame:
