@@ -15,11 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 from lotwise.operators.bounds import now, rules_to_json
 from lotwise.plans import anomalies as A
 from lotwise.plans import backtest as B
+from lotwise.plans import causes as CA
+from lotwise.plans import cooking as C
 from lotwise.plans import forests as FO
 from lotwise.plans import intake as I
 from lotwise.plans import lots as L
+from lotwise.plans import monthly as M
 from lotwise.plans import profiling as F
 from lotwise.plans import safety as SA
+from lotwise.plans import scales as SC
 from lotwise.plans import stages as S
 from lotwise.plans import suppliers as P
 from lotwise.plans import tracing as TR
@@ -132,6 +136,28 @@ def threshold_backtest(spark: SparkSession, root: str) -> DataFrame:
     return B.threshold_backtest(_tables(spark, root))
 
 
+def monthly_threshold_update(spark: SparkSession, root: str, store: str | None = None,
+                             month: str | None = None) -> DataFrame:
+    """Bounds by month from stored summaries. With the ``store`` of earlier runs and a
+    ``month`` (its first day) only that month's rows are read."""
+    t = _tables(spark, root)
+    store = store or fresh_dir(spark, "monthly_summaries")
+    M.store_summaries(t, store, month)
+    return M.monthly_bounds(t, store)
+
+
+def cooking_grade_anomalies(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Values of the cooking and hand-grading tables outside their bounds, which are
+    fitted and added to the thresholds table."""
+    t = _tables(spark, root)
+    return C.values_outside(t, C.fit_cooking_bounds(t, store or f"{work_dir(spark)}/thresholds_feature_wise"))
+
+
+def scale_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Periods in which a grading scale drifted."""
+    return SC.scale_drift(_tables(spark, root))
+
+
 # Tables each yield frame is built from.
 YIELD_INPUTS = ("indent", "indent_items", "grn", "grn_items", "pp_grading", "pp_grading_readings",
                 "pp_soaking", "pp_soaking_lot", "pp_soaking_readings", "pp_packing",
@@ -273,6 +299,17 @@ def anomaly_alert_text(spark: SparkSession, root: str) -> DataFrame:
     return A.anomaly_alerts(reports, bounds)
 
 
+def yield_by_cooking_set_points(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
+    """Soaking yield by the set points that lots and sizes were cooked at."""
+    return C.yield_by_cooking_set_points(_tables(spark, root), as_of)
+
+
+def unusual_yield_causes(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
+    """How often each farmer, location, plant and month has unusual grading yields."""
+    t = _tables(spark, root)
+    return CA.unusual_yield_causes(t, [b for b in _yield_bounds(t, as_of, ["grn_grading_yield_data"]) if b.feature == "grading_yield"])
+
+
 # -------------------------------------------------------------- suppliers --
 
 def supplier_tenure(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
@@ -344,6 +381,11 @@ def last_month_ranking(spark: SparkSession, root: str, as_of: str = AS_OF) -> Da
     return P.last_month_ranking(_tables(spark, root), as_of)
 
 
+def unbeaten_suppliers(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
+    """Farmers whom no other farmer beats on all metrics at once."""
+    return P.unbeaten_suppliers(_tables(spark, root), as_of)
+
+
 def largest_receipt_lines(spark: SparkSession, root: str) -> DataFrame:
     """Receipt lines with the largest received quantity, ties kept."""
     return P.largest_receipt_lines(_tables(spark, root))

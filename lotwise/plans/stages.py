@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotwise.functions.scalar import minutes_between, ratio, ts_literal
-from lotwise.sources.tables import Tables
+from lotwise.sources.tables import SCHEMAS, Tables
 
 # Session ids at or below this belong to the plant's trial period.
 TRIAL_SESSION_ID = 4144
@@ -39,6 +39,17 @@ def soaking_reading_features(readings: DataFrame) -> DataFrame:
         "average_weight_per_crate_in_kg", ratio(F.col("weight"), F.col("crates").cast("double")))
 
 
+def cooking_lots(t: Tables, *more: str) -> DataFrame:
+    """The lots of each cooking session, from their own table or the sessions' lists.
+    A plant that records no cooking has none."""
+    own = t.optional("pp_cooking_lot")
+    if own is None:
+        sessions = t.optional("pp_cooking")
+        own = (t.spark.createDataFrame([], SCHEMAS["pp_cooking_lot"]) if sessions is None
+               else sessions.select("session_id", F.inline("lots")))
+    return own.select("session_id", "lot_number", "count", *more)
+
+
 def with_features(name: str, df: DataFrame) -> DataFrame:
     """The table with the engineered features its rule set uses."""
     if name == "pp_soaking":

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from lotwise.functions.scalar import (KG_TO_LB, months_before, ratio, ts_literal, whole_hours,
                                       whole_months)
+from lotwise.operators.pareto import unbeaten
 from lotwise.operators.topsis import Criterion, rank_topsis
 from lotwise.plans.yields import receipt_grading
 from lotwise.sources.tables import Tables
@@ -158,6 +159,12 @@ def supplier_ranking(t: Tables, as_of: str | _dt.datetime, months: int = 24,
         *METRIC_COLUMNS, "relative_closeness", "rank"))
 
 
+def unbeaten_suppliers(t: Tables, as_of: str | _dt.datetime) -> DataFrame:
+    """Farmers whom no other farmer beats on all criteria of the supplier ranking at once."""
+    criteria = {c.name: c.impact for c in SUPPLIER_CRITERIA}
+    return unbeaten(supplier_metrics(t, as_of), criteria).select("farmer", *criteria)
+
+
 def _ids(c: str) -> F.Column:
     values = F.array_sort(F.collect_set(F.col(c)))
     return F.when(F.size(values) > 0, F.array_join(values.cast("array<string>"), ","))

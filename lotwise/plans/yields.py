@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from lotwise.functions.scalar import (clean_po, date_operator, exact, months_before,
                                       percent, pouches_per_carton, ratio, round_half_up,
                                       sorted_distinct_join, ts_literal, DATE_OPERATORS)
+from lotwise.plans.stages import cooking_lots
 from lotwise.sources.tables import Tables
 
 
@@ -227,7 +228,7 @@ def cooking_set_points(t: Tables, since: _dt.datetime | None) -> DataFrame:
     if since is not None:
         s = s.where(F.col("created_at") >= ts_literal(since))
     with_readings = t["pp_cooking_readings"].select("session_id").distinct()
-    lots = t["pp_cooking_lot"].select("session_id", "lot_number", "count")
+    lots = cooking_lots(t)
     return (s.join(with_readings, "session_id", "left_semi").join(lots, "session_id")
             .select(F.col("lot_number").alias("cd_lot"), F.col("count").alias("cd_count"),
                     "cooking_temp", "chilling_temp").distinct())
@@ -246,7 +247,7 @@ def soaking_frame(t: Tables, as_of: str | _dt.datetime | None, months: int = 2,
             .join(sd, (gd["lot_name"] == sd["lot_number"]) & (gd["grading_count"] == sd["count"]),
                   "left"))
     extra = []
-    if cooking and all(n in t for n in ("pp_cooking", "pp_cooking_lot", "pp_cooking_readings")):
+    if cooking and all(n in t for n in ("pp_cooking", "pp_cooking_readings")):
         cd = cooking_set_points(t, since)
         rows = rows.join(cd, (gd["lot_name"] == cd["cd_lot"]) & (gd["grading_count"] == cd["cd_count"]),
                          "left")
