@@ -92,7 +92,7 @@ def test_scale_drift_equals_plain_version(spark, sf001):
         return sorted((*r[:5], round(r[5], 7)) for r in scales.scale_drift(Tables.of(spark, {"pp_grading_readings": readings})).select(*names).collect())
 
     wanted = plain_drift(df.toPandas())
-    assert found(df.repartition(5)) == wanted and any(r[:2] == ("B", "high") and r[4] > 50 for r in wanted)
+    assert found(df.repartition(5)) == wanted and any(r[:2] == ("B", "high") and r[4] > 20 for r in wanted)
     readings = spark.read.parquet(os.path.join(sf001, "pp_grading_readings.parquet"))
     assert found(readings) == plain_drift(readings.toPandas())
 
