@@ -13,6 +13,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from lotwise.operators.bounds import now, rules_to_json
+from lotwise.operators.density import clustered
+from lotwise.operators.envelope import with_envelope
+from lotwise.operators.outlier_factor import outlier_factors
 from lotwise.plans import anomalies as A
 from lotwise.plans import backtest as B
 from lotwise.plans import causes as CA
@@ -421,6 +424,25 @@ def multivariate_outliers(spark: SparkSession, root: str) -> DataFrame:
     return F.multivariate_outliers(_tables(spark, root))
 
 
+def grading_reading_outlier_factor(spark: SparkSession, root: str) -> DataFrame:
+    """How unusual each weighing is among similar ones, by its local outlier factor."""
+    readings = _tables(spark, root)["pp_grading_readings"]
+    return outlier_factors(readings, ["count", "weight", "crates"]).select("session_id", "sequence_number", "factor")
+
+
+def soaking_session_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Soaking sessions that ran alike, and those that fit no group."""
+    sessions = S.soaking_session_features(_tables(spark, root)["pp_soaking"])
+    measures = ["soak_time", "actual_soaking_time_in_minutes", "crate_weight", "soakin_count"]
+    return clustered(sessions, measures, "session_id").select("session_id", "role", "cluster")
+
+
+def receipt_line_envelope(spark: SparkSession, root: str) -> DataFrame:
+    """Receipt lines whose weight, boxes, size and price don't fit together."""
+    found = with_envelope(_tables(spark, root)["grn_items"], ["quantity", "received_boxes", "count", "price"])
+    return found.select("grn_item_id", "core", "distance", "outlier")
+
+
 def distinct_value_counts(spark: SparkSession, root: str) -> DataFrame:
     """Distinct non-null values in every column of every table."""
     return F.distinct_value_counts(_tables(spark, root))
