@@ -34,6 +34,8 @@ from lotwise.plans import yields as Y
 from lotwise.session import fresh_dir, work_dir
 from lotwise.sources.sinks import append_snapshot, write_version
 from lotwise.sources.tables import Tables
+from lotwise.streaming import grading_yield as GY
+from lotwise.streaming import overdue_soaks as OS
 from lotwise.streaming import packing_output as PO
 from lotwise.streaming import scoring as ST
 
@@ -624,3 +626,20 @@ def streaming_packing_output(spark: SparkSession, root: str, run: str | None = N
     run = run or fresh_dir(spark, "packing_output")
     PO.start_output(spark, root, run).awaitTermination()
     return PO.current_output(spark, run)
+
+
+def streaming_overdue_soaks(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:
+    """One alert for every soak that went on past its target time, as sessions arrive.
+    ``run`` is the folder of the alerts and the stream's position, as for the scoring streams."""
+    run = run or fresh_dir(spark, "overdue_soaks")
+    OS.start_alerts(spark, root, run).awaitTermination()
+    return OS.alerts(spark, run)
+
+
+def streaming_grading_yield(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:
+    """Grading yield per receipt line and session, kept up to date as all three tables arrive.
+    ``run`` is the folder of the figures and the streams' positions, as for the scoring streams."""
+    run = run or fresh_dir(spark, "grading_yield")
+    for query in GY.start_yield(spark, root, run):
+        query.awaitTermination()
+    return GY.current_yield(spark, run)
