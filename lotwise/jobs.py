@@ -258,11 +258,15 @@ def _reports(spark: SparkSession, root: str, stages, as_of: str = AS_OF,
              t1: str = REPORT_FROM, t2: str = REPORT_TO, operator: str = "inDateRange"):
     t = _tables(spark, root)
     bounds = _yield_bounds(t, as_of, stages)
-    # The soaking frame is already limited to the sessions before as_of.
-    reports = {s: A.yield_report(t, s, bounds, as_of, t1, t2,
-                                 None if s == "soaking_yield_data" else operator)
-               for s in stages}
-    return reports, bounds
+    settings = [as_of, str(t1), str(t2), operator, rules_to_json(A.R.YIELD_RULES)]
+
+    def report(stage: str) -> DataFrame:
+        # The soaking frame is already limited to the sessions before as_of.
+        chosen = None if stage == "soaking_yield_data" else operator
+        return A.stored_version(t, f"reports/{stage}", settings, YIELD_INPUTS,
+                                lambda: A.yield_report(t, stage, bounds, as_of, t1, t2, chosen))
+
+    return {s: report(s) for s in stages}, bounds
 
 
 def yield_anomaly_reports(spark: SparkSession, root: str, stages=A.R.YIELD_STAGES, as_of: str = AS_OF,
@@ -402,8 +406,8 @@ def table_profiles(spark: SparkSession, root: str, store: str | None = None) ->
     """Counts, moments, quartiles, MAD and bounds of each table's features;
     stored with the generation time and the numbers of tables and features."""
     profile = F.table_profiles(_tables(spark, root))
-    write_version(F.profile_with_metadata(profile), store or f"{work_dir(spark)}/table_profiles")
-    return profile
+    stored = write_version(F.profile_with_metadata(profile), store or f"{work_dir(spark)}/table_profiles")
+    return stored.select(*profile.columns)
 
 
 def column_summaries(spark: SparkSession, root: str) -> DataFrame:

@@ -93,7 +93,8 @@ def feature_profiles(frames: Mapping[str, DataFrame], features: Mapping[str, Seq
         present, keys, "value", [0.25, 0.5, 0.75], ["q1", "median", "q3"],
         extra=[F.avg("_v").alias("mean"), F.stddev_samp("_v").alias("std"),
                F.min("_v").alias("min"), F.max("_v").alias("max"),
-               F.skewness("_v").alias("skewness"), F.kurtosis("_v").alias("kurtosis")])
+               # Merged sums leave a constant column a tiny variance, so its equal ends decide.
+               *[F.when(F.min("_v") < F.max("_v"), f("_v")).alias(f.__name__) for f in (F.skewness, F.kurtosis)]])
     moments = q.select(*keys, F.col("n").alias("count"), "mean", "std", "min", "max",
                        "skewness", "kurtosis")
     med = F.broadcast(q.select(*keys, "median"))
@@ -129,39 +130,36 @@ def feature_profiles(frames: Mapping[str, DataFrame], features: Mapping[str, Seq
         r(F.col("mean") + 3 * F.col("std")).alias("z_upper"),
         r(F.col("median") - 3.5 * F.col("mad")).alias("mad_lower"),
         r(F.col("median") + 3.5 * F.col("mad")).alias("mad_upper"))
-    return spark.createDataFrame(out.collect(), out.schema)
+    return out
 
 
 def correlations(frames: Mapping[str, DataFrame], features: Mapping[str, Sequence[str]]) -> DataFrame:
     """Pearson correlation of every ordered pair of a table's features (diagonal
     included), over rows where both are present; NULL with fewer than two such
-    rows or zero variance. One aggregation per table."""
+    rows or where either is constant.
+
+    Every row is turned into its pairs of values, so that a few small aggregates
+    serve all tables at once.
+    """
     parts = []
     for t, df in frames.items():
         feats = [f for f in features.get(t, []) if f in df.columns]
-        if not feats:
-            continue
         x = {f: F.nanvl(F.col(f"`{f}`").cast("double"), F.lit(None).cast("double")) for f in feats}
-        aggs, entries = [], []
-        pairs = [(a, b) for i, a in enumerate(feats) for b in feats[i:]]
-        for k, (a, b) in enumerate(pairs):
-            both = x[a].isNotNull() & x[b].isNotNull()
-            xa, xb = F.when(both, x[a]), F.when(both, x[b])
-            aggs += [F.count(xa).alias(f"n{k}"), F.covar_samp(xa, xb).alias(f"c{k}"),
-                     F.stddev_samp(xa).alias(f"sa{k}"), F.stddev_samp(xb).alias(f"sb{k}")]
-        one = df.agg(*aggs)
-        for k, (a, b) in enumerate(pairs):
-            denom = F.col(f"sa{k}") * F.col(f"sb{k}")
-            corr = F.when((F.col(f"n{k}") >= 2) & (denom > 0), F.col(f"c{k}") / denom)
-            corr = F.when(corr.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), corr)))
-            for fa, fb in {(a, b), (b, a)}:
-                entries.append(F.struct(F.lit(fa).alias("feature_a"), F.lit(fb).alias("feature_b"),
-                                        corr.alias("corr"), F.col(f"n{k}").alias("pairs")))
-        parts.append(one.select(F.lit(t).alias("table_name"), F.inline(F.array(*entries))))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        pairs = []
+        for i, a in enumerate(feats):
+            for b in feats[i:]:
+                both = x[a].isNotNull() & x[b].isNotNull()
+                pairs.append(F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.when(both, x[a]).alias("x"), F.when(both, x[b]).alias("y")))
+        if pairs:
+            parts.append(df.select(F.lit(t).alias("table_name"), F.inline(F.array(*pairs))))
+    spread = F.stddev_samp("x") * F.stddev_samp("y")
+    varies = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
+    found = reduce(DataFrame.unionByName, parts).groupBy("table_name", "a", "b").agg(
+        F.when(varies, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.try_divide(F.covar_samp("x", "y"), spread)))).alias("corr"),
+        F.count("x").alias("pairs"))
+    orders = F.array(F.struct(F.col("a").alias("feature_a"), F.col("b").alias("feature_b")),
+                     F.struct(F.col("b").alias("feature_a"), F.col("a").alias("feature_b")))
+    return found.select("table_name", F.inline(F.array_distinct(orders)), "corr", "pairs")
 
 
 def distinct_counts(frames: Mapping[str, DataFrame]) -> DataFrame:

@@ -144,29 +144,31 @@ def yield_frame(t: Tables, stage: str, as_of: str, with_date: bool = False) -> D
     return df.select(*cols)
 
 
-def stored_bounds(t: Tables, name: str, settings: Sequence[str], inputs: Sequence[str],
-                  fit_fn) -> list[Bound]:
-    """Bounds fitted once and kept as a versioned thresholds table in the work folder.
+def stored_version(t: Tables, name: str, settings: Sequence[str], inputs: Sequence[str], make) -> DataFrame:
+    """A table made once and kept in the work folder.
 
-    The table is keyed by the rule set, the fit settings and the size and
-    modification time of every input file as Spark lists them, so changed data
-    is fitted again, in any storage. Frames that have no folder are always fitted.
+    It is keyed by its settings and the size and modification time of every input
+    file as Spark lists them, so changed data is worked on again, in any storage.
+    Frames that have no folder are always made anew.
     """
     if t.root is None:
-        return fit_fn()
+        return make()
     files = (t.spark.read.format("binaryFile").option("recursiveFileLookup", True)
              .load([table_path(t.root, table) for table in inputs if table in t]))
     # Only the listing is read: the content column is not asked for.
     version = files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
-    digest = hashlib.sha1("|".join([name, *settings, *map(str, version)]).encode()).hexdigest()[:20]
-    folder = f"{work_dir(t.spark)}/thresholds/{name}-{digest}"
+    digest = hashlib.sha1("|".join([name, *map(str, settings), *map(str, version)]).encode()).hexdigest()[:20]
+    folder = f"{work_dir(t.spark)}/{name}-{digest}"
     try:
-        return bounds_from_frame(read_latest(t.spark, folder))
+        return read_latest(t.spark, folder)
     except (AnalysisException, FileNotFoundError):
-        pass
-    bounds = fit_fn()
-    write_version(bounds_frame(t.spark, bounds), folder)
-    return bounds
+        return write_version(make(), folder)
+
+
+def stored_bounds(t: Tables, name: str, settings: Sequence[str], inputs: Sequence[str],
+                  fit_fn) -> list[Bound]:
+    """Bounds fitted once per version of their inputs, see :func:`stored_version`."""
+    return bounds_from_frame(stored_version(t, f"thresholds/{name}", settings, inputs, lambda: bounds_frame(t.spark, fit_fn())))
 
 
 def fit_yield_bounds(t: Tables, as_of: str, stages: Sequence[str] = R.YIELD_STAGES) -> list[Bound]:
