@@ -16,7 +16,7 @@ from lotwise.llm.texts import column
 # characters than letters and digits as one space.
 SENTENCES: dict[str, tuple[str, ...]] = {
     "mit-notice": ("released under the mit license", "licensed under the mit license", "mit license", "the mit license",
-                   "this project is licensed under the mit license", "spdx license identifier mit"),
+                   "this project is licensed under the mit license"),
     "mit-grant": ("permission is hereby granted free of charge to any person obtaining a copy of this software and "
                   "associated documentation files the software to deal in the software without restriction including "
                   "without limitation the rights to use copy modify merge publish distribute sublicense and or sell "
@@ -25,16 +25,13 @@ SENTENCES: dict[str, tuple[str, ...]] = {
     "mit-condition": ("the above copyright notice and this permission notice shall be included in all copies or "
                       "substantial portions of the software",),
     "apache-2-notice": ("licensed under the apache license version 2 0", "released under the apache license version 2 0",
-                        "apache license version 2 0", "spdx license identifier apache 2 0",
+                        "apache license version 2 0",
                         "licensed under the apache license version 2 0 the license"),
     "apache-2-terms": ("you may not use this file except in compliance with the license",),
     "gpl-2-notice": ("this work is licensed under the gnu general public license version 2",
-                     "licensed under the gnu general public license version 2", "spdx license identifier gpl 2 0 only"),
+                     "licensed under the gnu general public license version 2"),
     "gpl-3-notice": ("this work is licensed under the gnu general public license version 3",
-                     "licensed under the gnu general public license version 3", "spdx license identifier gpl 3 0 only"),
-    "gpl-free": ("this program is free software you can redistribute it and or modify it under the terms of the gnu "
-                 "general public license as published by the free software foundation either version 3 of the license "
-                 "or at your option any later version",),
+                     "licensed under the gnu general public license version 3"),
     "cc-by-nc-4-notice": ("licensed under cc by nc 4 0", "this work is licensed under cc by nc 4 0"),
     "cc-by-4-notice": ("licensed under cc by 4 0", "this work is licensed under cc by 4 0",
                        "this work is licensed under a creative commons attribution 4 0 international license"),
@@ -49,8 +46,18 @@ SENTENCES: dict[str, tuple[str, ...]] = {
     "bsd-endorse": ("neither the name of the copyright holder nor the names of its contributors may be used to endorse "
                     "or promote products derived from this software without specific prior written permission",),
     "mpl-2-notice": ("this source code form is subject to the terms of the mozilla public license v 2 0",),
+    "isc-grant": ("permission to use copy modify and or distribute this software for any purpose with or without fee is "
+                  "hereby granted provided that the above copyright notice and this permission notice appear in all copies",),
+    "unlicense": ("this is free and unencumbered software released into the public domain",),
     "reserved": ("all rights reserved",),
 }
+# Headers of the GNU family: identifier, name inside "GNU ... Public License", version.
+GNU = (("GPL-2.0-or-later", "general", "2"), ("GPL-3.0-or-later", "general", "3"), ("LGPL-2.1-or-later", "lesser general", "2 1"),
+       ("LGPL-3.0-or-later", "lesser general", "3"), ("AGPL-3.0-or-later", "affero general", "3"))
+SENTENCES |= {name.lower(): tuple(
+    f"this {work} is free software you can redistribute it and or modify it under the terms of the gnu {kind} public license "
+    f"as published by the free software foundation either version {version} of the license or at your option any later version"
+    for work in ("program", "library", "software")) for name, kind, version in GNU}
 # Ordered rules: the first that matches names the licence of its sentences, which
 # later rules then no longer see. "..." allows other known sentences in between.
 RULES: tuple[tuple[str, tuple[str, ...]], ...] = (
@@ -61,19 +68,26 @@ RULES: tuple[tuple[str, tuple[str, ...]], ...] = (
     ("Apache-2.0", ("apache-2-notice",)),
     ("BSD-3-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-endorse")),
     ("BSD-2-Clause", ("bsd-grant", "bsd-source", "bsd-binary")),
-    ("GPL-3.0-or-later", ("gpl-free",)),
+    *[(name, (name.lower(),)) for name, _, _ in GNU],
     ("GPL-3.0-only", ("gpl-3-notice",)),
     ("GPL-2.0-only", ("gpl-2-notice",)),
     ("CC-BY-NC-4.0", ("cc-by-nc-4-notice",)),
     ("CC-BY-SA-4.0", ("cc-by-sa-4-notice",)),
     ("CC-BY-4.0", ("cc-by-4-notice",)),
     ("MPL-2.0", ("mpl-2-notice",)),
+    ("ISC", ("isc-grant",)),
+    ("Unlicense", ("unlicense",)),
     ("All-rights-reserved", ("reserved",)),
 )
 # Sentences end at a mark before white space, and at a line break unless the next
 # line goes on with a small letter, as wrapped licence texts do.
 SENTENCE_END = r"[.!?:;]+(?:\s+|$)|\n(?=[^\p{L}\n]*(?:\p{Lu}|\n))"
 END = "\x01"
+# An SPDX tag names licences in an expression such as "(MIT OR Apache-2.0)"; what follows
+# WITH is an exception to one of them.
+_SPDX_ID = r"\(*[A-Za-z0-9](?:[A-Za-z0-9.+-]*[A-Za-z0-9+])?\)*"
+SPDX_TAG = rf"(?i:SPDX-License-Identifier:)[ \t]*({_SPDX_ID}(?:[ \t]+(?:AND|OR|WITH)[ \t]+{_SPDX_ID})*)"
+SPDX_OTHERS = r"WITH[ \t]+\S+|[()]|\b(?:AND|OR)\b"
 
 
 def _sentence_pattern() -> str:
@@ -81,16 +95,10 @@ def _sentence_pattern() -> str:
 
     Its words may have any signs between them, end marks too: "free software: you
     can", "v. 2.0" and lines wrapped before a capital letter are inside sentences.
-    An SPDX tag also ends with its line, whatever the next one begins with.
     """
-    def any_of(texts: list[str]) -> str:
-        return "|".join(text.replace(" ", "[^a-z0-9]++") for text in sorted(texts, key=len, reverse=True))
-
-    every = [text for texts in SENTENCES.values() for text in texts]
-    tags = [text for text in every if text.startswith("spdx ")]
-    others = [text for text in every if text not in tags]
-    return (f"{END}[^a-z0-9]*+((?:{any_of(others)})(?=[^a-z0-9{END}]*+{END})"
-            f"|(?:{any_of(tags)})(?=[^a-z0-9\\n{END}]*+[\\n{END}]))")
+    every = sorted((text for texts in SENTENCES.values() for text in texts), key=len, reverse=True)
+    known = "|".join(text.replace(" ", "[^a-z0-9]++") for text in every)
+    return f"{END}[^a-z0-9]*+({known})(?=[^a-z0-9{END}]*+{END})"
 
 
 def _known(sentence: Column) -> Column:
@@ -100,7 +108,7 @@ def _known(sentence: Column) -> Column:
 
 def licences(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, the ``licences`` found (each once, in
-    rule order), ``sentences`` (identifiers in text order) and ``unmatched``, the
+    rule order, then those that only SPDX tags name), ``sentences`` (identifiers in text order) and ``unmatched``, the
     known sentences that no rule used.
 
     A missing or empty text has none of them. Whole texts are read; a sentence may
@@ -110,17 +118,20 @@ def licences(docs: DataFrame, id_column: str = "doc_id", text_column: str = "tex
     marked = F.lower(F.concat(F.lit(END), text, F.lit(END)))
     found = F.regexp_extract_all(marked, F.lit(_sentence_pattern()), F.lit(1))
     known = F.transform(found, lambda s: _known(F.regexp_replace(s, "[^a-z0-9]+", " ")))
-    out = docs.select(column(id_column).alias("doc_id"),
+    tags = F.regexp_extract_all(column(text_column), F.lit(SPDX_TAG), F.lit(1))
+    tagged = F.flatten(F.transform(tags, lambda t: F.split(F.trim(F.regexp_replace(t, SPDX_OTHERS, " ")), r"\s+")))
+    out = docs.select(column(id_column).alias("doc_id"), F.coalesce(tagged, F.array().cast("array<string>")).alias("tagged"),
                       F.coalesce(known, F.array().cast("array<string>")).alias("sentences"))
     # "<a><b>": rules are patterns over the sequence; what a rule uses gives way to "=".
     left, names = F.concat(F.lit("<"), F.array_join("sentences", "><"), F.lit(">")), []
     for name, rule in RULES:
-        pattern = "".join("(?:<[^>]*>)*?" if step == "..." else f"<{step}>" for step in rule)
+        pattern = "".join("((?:<[^>]*>)*?)" if step == "..." else f"<{step}>" for step in rule)
         out = out.withColumn("left", left)
         names.append(F.when(F.col("left").rlike(pattern), F.lit(name)))
         out = out.withColumn(f"rule_{len(names)}", names[-1])
-        left = F.regexp_replace("left", pattern, "=")
-    found = F.array_distinct(F.array_compact(F.array(*[F.col(f"rule_{i + 1}") for i in range(len(RULES))])))
+        # Sentences in between are left to later rules.
+        left = F.regexp_replace("left", pattern, "=$1" if "..." in rule else "=")
+    found = F.array_distinct(F.concat(F.array_compact(F.array(*[F.col(f"rule_{i + 1}") for i in range(len(RULES))])), "tagged"))
     return out.withColumn("left", left).select(
         "doc_id", found.alias("licences"), "sentences",
         F.filter(F.regexp_extract_all("left", F.lit("<([^>]+)>")), lambda s: s != "").alias("unmatched"))

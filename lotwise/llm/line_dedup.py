@@ -20,9 +20,9 @@ LINE_BREAK = r"\n(?=[^\n]*\S)"
 
 
 def _windows(lines: Column) -> Column:
-    """(position, hash) of every window; lines compare without outer white space."""
+    """(position, hash) of every window."""
     def window(i: Column) -> Column:
-        held = [F.trim(F.regexp_replace(F.get(lines, i + k), r"\s+$", "")) for k in range(WINDOW)]
+        held = [F.get(lines, i + k) for k in range(WINDOW)]
         return F.struct(i.alias("at"), F.xxhash64(*held).alias("h1"), F.hash(*held).alias("h2"))
 
     return F.when(F.size(lines) >= WINDOW,
@@ -32,7 +32,8 @@ def _windows(lines: Column) -> Column:
 def repeated_windows(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Where each document repeats an earlier window: its ``key`` and the sorted
     positions ``starts`` of those windows, counted in lines from 0."""
-    lines = F.split(column(text_column), LINE_BREAK)
+    # Lines compare without outer white space.
+    lines = F.transform(F.split(column(text_column), LINE_BREAK), lambda line: F.btrim(line, F.lit(" \t\n\v\f\r")))
     found = (docs.select(row_key(id_column, text_column).alias("key"), lines.alias("lines"))
              .select("key", F.inline(_windows(F.col("lines")))))
     place = F.struct("key", "at")

@@ -9,6 +9,7 @@ and a logistic classifier trained on them decides about each span.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -71,8 +72,6 @@ NAME_LINK = r" (?:[A-Z]\. )?(?:(?:van|von|de|del|della|der|den|la|le|du|da|dos|d
 # A run of capitalised words, with a title before it.
 NAME_RUN = re.compile(rf"\b(?P<title>{TITLE} )?(?P<run>{NAME_WORD}(?:{NAME_LINK}{NAME_WORD})*)")
 NAME_WORDS = re.compile(NAME_WORD)
-# Words of a name, at most.
-LONGEST_NAME = 3
 WEAK = (
     ("local_phone", re.compile(r"(?<![0-9+.-])(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9-])")),
     ("social_security", re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])")),
@@ -118,17 +117,21 @@ def firm_spans(text: str) -> list[tuple[str, int, int]]:
 
 def name_spans(text: str) -> Iterator[tuple[int, int]]:
     """Runs of capitalised words that a title, a word before them or a first name
-    in them marks as a person's name; a title belongs to its name."""
+    in them marks as a person's name. A title belongs to its name; words that name no
+    person end it."""
     for m in NAME_RUN.finditer(text):
         spans = [w.span() for w in NAME_WORDS.finditer(text, *m.span("run"))]
         words = [text[a:b] for a, b in spans]
         cue, k = bool(NAME_CUE.search(text[max(0, m.start() - 30):m.start()])), 0
         while k < len(words):
-            last = min(k + LONGEST_NAME, len(words)) - 1
-            name, titled = words[k:last + 1], bool(m["title"]) and not k
+            titled = bool(m["title"]) and not k
+            last = k + titled
+            while last < len(words) and words[last] not in NO_NAMES:
+                last += 1
+            last -= 1
             if words[k] in CUE_WORDS and not titled:
                 cue = True
-            elif titled or (words[k] in FIRST_NAMES and (cue or last > k)) or (cue and NO_NAMES.isdisjoint(name)):
+            elif titled or (last >= k and (cue or (words[k] in FIRST_NAMES and last > k))):
                 yield m.start() if titled else spans[k][0], spans[last][1]
                 cue, k = False, last
             else:
@@ -173,11 +176,18 @@ def candidates(text: str | None) -> list[tuple]:
     if not text:
         return []
     firm = firm_spans(text)
-    taken = sorted((a, b) for _, a, b in firm)
+    starts, ends = [], []  # of the stretches that firm spans cover
+    for a, b in sorted((a, b) for _, a, b in firm):
+        if ends and a <= ends[-1]:
+            ends[-1] = max(ends[-1], b)
+        else:
+            starts.append(a)
+            ends.append(b)
     found = [(kind, a, b, True) for kind, a, b in firm]
     weak = [(kind, *m.span()) for kind, pattern in WEAK for m in pattern.finditer(text)]
     weak += [("person", *span) for span in name_spans(text)]
-    found += [(kind, start, end, False) for kind, start, end in weak if not any(a < end and start < b for a, b in taken)]
+    found += [(kind, start, end, False) for kind, start, end in weak
+              if bisect_right(ends, start) == bisect_left(starts, end)]
     out = []
     for kind, a, b, base in sorted(found, key=lambda s: (s[1], KINDS.index(s[0]))):
         held = text[a:b]

@@ -27,7 +27,9 @@ CAPTURE = ("url_key string, captured string, page_id long, url string, record_ty
            "payload_digest string, refers_to long, archive string, offset long")
 CAPTURE_NAMES = [field.split()[0] for field in CAPTURE.split(", ")]
 ORDER = ("url_key", "captured", "page_id")
-RECORDS_PER_FILE = 2000
+# Archives are read whole, so each holds at most about this many bytes of payload; pages
+# of more than LONG bytes are stored apart from the others, fewer to a file.
+ARCHIVE_BYTES, LONG = 128 << 20, 64 << 10
 CAPTURES_PER_RANGE = 50_000
 LINE = "\r\n"
 
@@ -47,15 +49,18 @@ def write_archives(pages: DataFrame, path: str, captured: str, smallest: int = 0
     the smallest page_id is a response and the others revisit it. Rows that repeat
     that page_id, and rows without a page_id where none of the payload's rows has
     one, are responses too. A missing html is an empty payload; a missing url
-    becomes ``about:blank``.
+    becomes ``about:blank``. A page_id that is no whole number counts as missing.
     """
     payload = F.coalesce(column("html"), F.lit(""))
-    rows = pages.select(column("page_id").cast("long").alias("page_id"), column("url").alias("url"),
-                        payload.alias("payload"), payload_digest(payload).alias("digest"))
+
+    def digested(chosen: DataFrame) -> DataFrame:
+        return chosen.select(column("page_id").try_cast("long").alias("page_id"), column("url").alias("url"),
+                             payload.alias("payload"), payload_digest(payload).alias("digest"))
+
+    rows = digested(pages)
     shared = settled(rows.where(F.octet_length("payload") >= smallest).groupBy("digest")
                      .agg(F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"))
-    rows = rows.join(shared, "digest", "left").withColumn(
-        "revisit", F.col("first").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("first")))
+    marked = F.col("first").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("first"))
 
     def header(name: str, value: Column | str) -> Column:
         """One header line; none for a null value."""
@@ -80,9 +85,18 @@ def write_archives(pages: DataFrame, path: str, captured: str, smallest: int = 0
         header("X-Refers-To-Page", F.when(revisit, F.col("first").cast("string"))),
         header("Content-Type", "application/http; msgtype=response"),
         header("Content-Length", F.octet_length("block").cast("string")), F.lit(LINE), "block")
-    # The line separator ends each record with its two empty lines.
-    (rows.withColumn("block", block).select(record.alias("value")).write.mode("errorifexists")
-     .option("lineSep", LINE * 2).option("compression", "gzip").option("maxRecordsPerFile", RECORDS_PER_FILE).text(path))
+
+    def records(chosen: DataFrame) -> DataFrame:
+        return (digested(chosen).join(shared, "digest", "left").withColumn("revisit", marked)
+                .withColumn("block", block).select(record.alias("value")))
+
+    size = F.octet_length(payload)
+    longest = pages.where(size > LONG).agg(F.max(size)).first()[0]
+    parts = [("usual", size <= LONG, LONG)] + ([("long", size > LONG, longest)] if longest else [])
+    for name, chosen, most in parts:
+        # The line separator ends each record with its two empty lines.
+        (records(pages.where(chosen)).write.mode("errorifexists").option("lineSep", LINE * 2).option("compression", "gzip")
+         .option("maxRecordsPerFile", max(1, ARCHIVE_BYTES // most)).text(f"{path}/{name}"))
 
 
 def url_key(url: str) -> str:
@@ -136,7 +150,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
                 found = pd.DataFrame(_captures(name, content), columns=CAPTURE_NAMES)
                 yield found.astype({"page_id": "Int64", "refers_to": "Int64"})
 
-    return (spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(path)
+    return (spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").option("recursiveFileLookup", True).load(path)
             .select("path", "content").mapInPandas(rows, CAPTURE))
 
 

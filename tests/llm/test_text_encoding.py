@@ -9,6 +9,7 @@ import os
 import random
 import re
 import tempfile
+import time
 
 import numpy as np
 import pytest
@@ -67,6 +68,7 @@ def test_names_after_cues_titles_and_first_names(spark):
              "Kind regards,\nOluwaseun Adeyemi": ["Oluwaseun Adeyemi"], "Yesterday Emily Carter came.": ["Emily Carter"],
              "We met Dr. Okonkwo there.": ["Dr. Okonkwo"], "Name: Ludwig van Aalst": ["Ludwig van Aalst"],
              "Signed by Siobhan O'Leary": ["Siobhan O'Leary"], "We flew to New York with Air France.": [],
+             "Dear Maria Elena Gonzalez Lopez": ["Maria Elena Gonzalez Lopez"], "Dear Anna Berg Support Team,": ["Anna Berg"],
              "The name of the river is unknown.": [], "Dear Customer, contact Support.": [], "Dear Mr. Page,": ["Mr. Page"]}
     for text, names in texts.items():
         assert [text[a:b] for kind, a, b, *_ in personal_data.candidates(text) if kind == "person"] == names, text
@@ -78,6 +80,13 @@ def test_names_after_cues_titles_and_first_names(spark):
     assert rows[5 * len(texts)] == ["local_phone"] and rows[5 * len(texts) + 30] == []
 
 
+def test_long_texts_full_of_spans_take_linear_time():
+    text = "Write to a.b@example.org or call (555) 234-9876 and +1 555 010 9999, Emily Carter. " * 12_000  # invented
+    began = time.perf_counter()
+    assert len(personal_data.candidates(text)) == 4 * 12_000
+    assert time.perf_counter() - began < 30
+
+
 def frame(spark, texts):
     return spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
 
@@ -193,6 +202,15 @@ def test_history_is_ordered_over_ranges(spark, monkeypatch):
     assert order == sorted(order) and len(rows) == 500
 
 
+def test_archives_are_cut_by_bytes(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(web_archive, "ARCHIVE_BYTES", 40_000)
+    monkeypatch.setattr(web_archive, "LONG", 1_000)
+    pages = spark.range(90).selectExpr("cast(id as string) page_id", "'http://a.org' url", "repeat(char(65 + id % 26), if(id % 9 = 0, 9000, 900) + int(id)) html")
+    web_archive.write_archives(pages.coalesce(1), str(tmp_path / "archives"), "2026-01-01T00:00:00Z")
+    found = web_archive.read_archives(spark, str(tmp_path / "archives")).groupBy("archive").agg(F.sum("payload_bytes").alias("n")).collect()
+    assert sum(r["n"] for r in found) == sum((9000 if i % 9 == 0 else 900) + i for i in range(90)) and max(r["n"] for r in found) <= 40_000
+
+
 @pytest.mark.parametrize("k", [0, 1, 2, 3, 5, 8])
 def test_loser_tree_merges(k):
     rng = random.Random(k)

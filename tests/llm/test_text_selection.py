@@ -47,7 +47,7 @@ def plain_line_dedup(texts):
 
 def test_line_dedup_equals_plain_version(spark):
     rng = random.Random(5)
-    texts = ["\n".join(rng.choices(["a", "b", " b", "c", "", "d e"], k=rng.randint(1, 14))) for _ in range(120)]
+    texts = ["\n".join(rng.choices(["a", "b", " b", "\tb \t", "c", "", "d e"], k=rng.randint(1, 14))) for _ in range(120)]
     found = line_dedup.without_repeats(frame(spark, texts)).select("row.doc_id", "kept").collect()
     assert {r["doc_id"]: r["kept"] for r in found} == dict(enumerate(plain_line_dedup(texts)))
 
@@ -198,6 +198,20 @@ def test_licences(spark, odd_docs, no_docs):
     assert licenses.licences(no_docs).count() == 0
 
 
+def test_no_licence_is_lost_beside_another(spark):
+    gnu = ("This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {} Public License as published "
+           "by the Free Software Foundation; either version {} of the License, or (at your option) any later version.")
+    grant = next(iter(licenses.SENTENCES["mit-grant"])) + ".\n" + next(iter(licenses.SENTENCES["mit-condition"])) + "."
+    tag = "SPDX-License-Identifier: "
+    wanted = [("Released under the MIT License. Licensed under the Apache License, Version 2.0.\n" + grant, ["MIT", "Apache-2.0"]),
+              (gnu.format("program", "General", 2), ["GPL-2.0-or-later"]), (gnu.format("library", "Lesser General", 2.1), ["LGPL-2.1-or-later"]),
+              (f"// {tag}GPL-3.0-or-later\nint a;", ["GPL-3.0-or-later"]), (f"{tag}BSD-3-Clause", ["BSD-3-Clause"]), (f"{tag}LGPL-2.1-only.", ["LGPL-2.1-only"]),
+              (f"<!-- {tag}(MIT OR Apache-2.0) -->", ["MIT", "Apache-2.0"]), (f"{tag}GPL-2.0-only WITH Classpath-exception-2.0 AND MIT and prose", ["GPL-2.0-only", "MIT"]),
+              (f"{tag}MIT\nReleased under the MIT License.", ["MIT"]), (tag, [])]
+    rows = {r["doc_id"]: r["licences"] for r in licenses.licences(frame(spark, [t for t, _ in wanted])).collect()}
+    assert [rows[i] for i in range(len(wanted))] == [names for _, names in wanted]
+
+
 def test_licence_headers_in_their_original_wording(spark):
     gpl = ("This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU General Public "
            "License as published by\nthe Free Software Foundation, either version 3 of the License, or\n(at your option) any "
