@@ -26,8 +26,8 @@ def line_deduplication(spark: SparkSession, folder: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document lies in windows of ten words of benchmark items."""
-    found = decontamination.benchmark_matches(F.col("text"), _table(spark, folder, "benchmark"))
-    return _table(spark, folder, "documents").select("doc_id", found.alias("f")).select(
+    found = decontamination.benchmark_matches(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    return found.select("row.doc_id", F.col("found").alias("f")).select(
         "doc_id", "f.n_words", F.size("f.hit").cast("long").alias("n_hit"), F.size("f.items").cast("long").alias("n_items"),
         F.sha2(F.array_join("f.items", ","), 256).alias("items_sha256"), (F.size("f.hit") > 0).alias("contaminated"),
         "f.items", "f.longest_words", "f.longest_start", "f.longest_item")

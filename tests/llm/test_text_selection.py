@@ -7,6 +7,7 @@ import collections
 import itertools
 import random
 import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -74,6 +75,29 @@ def plain_hits(text, items, size=10):
     return len(held), sorted(hit), sorted(found)
 
 
+def plain_longest(text, items, size=10):
+    """The longest run of words that a text and an item share, of at least a window."""
+    held, longest = " ".join(["", *words(text), ""]), 0
+    for _, item in items:
+        item = words(item)
+        for i in range(len(item)):
+            for j in range(len(item), i, -1):
+                if j - i <= longest or j - i < min(size, len(item)):
+                    break
+                if " ".join(["", *item[i:j], ""]) in held:
+                    longest = j - i
+    return longest
+
+
+def test_repetitive_texts_take_linear_time():
+    items = decontamination.ItemSuffixes([("a", "word " * 2_000), ("b", "word other " * 900)], 10)
+    began = time.perf_counter()
+    found = decontamination.scan_shard([b"word " * 200_000, b"none", b"other word " * 40], items)
+    assert time.perf_counter() - began < 20
+    assert found["longest_words"].tolist() == [2_000, 0, 80] and found["items"].tolist() == [["a"], [], ["b"]]
+    assert [len(h) for h in found["hit"]] == [200_000, 0, 80]
+
+
 @pytest.mark.parametrize("block_chars", [1 << 20, 300])
 def test_decontamination_equals_plain_version(spark, monkeypatch, block_chars):
     monkeypatch.setattr(decontamination, "BLOCK_CHARS", block_chars)
@@ -85,12 +109,13 @@ def test_decontamination_equals_plain_version(spark, monkeypatch, block_chars):
     texts += [items[0][1], items[0][1] * 2, None]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     docs = frame(spark, texts)
-    found = docs.select("doc_id", decontamination.benchmark_matches(F.col("text"), benchmark).alias("f")).select("doc_id", "f.*")
+    found = decontamination.benchmark_matches(docs, benchmark).select("row.doc_id", "found.*")
     named = [(n, t) for n, t in items if n is not None]
     for r in found.collect():
         n, hit, names = plain_hits(texts[r["doc_id"]], items)
         assert (r["n_words"], sorted(r["hit"])) == (n, hit)
         assert r["items"] == plain_hits(texts[r["doc_id"]], named)[2]
+        assert r["longest_words"] == plain_longest(texts[r["doc_id"]], items)
     assert found.where("doc_id = 60").first()["longest_words"] == len(words(items[0][1]))
 
 
