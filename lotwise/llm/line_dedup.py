@@ -69,7 +69,10 @@ def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
         F.greatest(F.get("bounds", i) - F.get("bounds", i - 1) - WINDOW, F.lit(0))))
     cut = (joined.withColumn("lines", lines).withColumn("bounds", bounds)
            .withColumn("left", F.when(F.col("starts").isNull(), F.col("lines")).otherwise(F.flatten(between))))
-    return cut.select("row", F.coalesce(F.size("lines"), F.lit(0)).alias("n_lines"),
+    result = F.struct(F.coalesce(F.size("lines"), F.lit(0)).alias("n_lines"),
                       F.coalesce(F.size("lines") - F.size("left"), F.lit(0)).alias("n_removed"),
                       F.when(F.col("starts").isNull(), F.col("text"))
                       .otherwise(F.array_join("left", "\n")).alias("kept"))
+    # As a generated row the result is worked out once, however often a caller's
+    # filters and columns refer to it.
+    return cut.select("row", F.inline(F.array(result)))
