@@ -18,10 +18,10 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lotwise.llm.character_map import SPACE, CharacterMap
 from lotwise.llm.texts import column, slices, whole_row
 
 ENCODED = "ids binary, ends binary, decoded string"
-SPACE = "▁"
 
 
 def read_bytes(spark: SparkSession, path: str) -> bytes:
@@ -44,6 +44,7 @@ class PieceEncoder:
 
     def __init__(self, model: bytes):
         self.library = sentencepiece.SentencePieceProcessor(model_proto=model)
+        self.map = CharacterMap(model)
         pieces = [self.library.id_to_piece(i) for i in range(self.library.get_piece_size())]
         self.is_byte = np.array([self.library.is_byte(i) for i in range(len(pieces))])
         value = np.array([int(p[1:-1], 16) if b else 0 for p, b in zip(pieces, self.is_byte)])
@@ -58,7 +59,7 @@ class PieceEncoder:
     def _plain(self) -> bool:
         """Whether normalising only marks spaces, so that a part may be encoded from its marked form."""
         sample = "a éﬁ½  Ａ①é \t\n"
-        return self.library.normalize(sample) == SPACE + sample.replace(" ", SPACE)
+        return self.map.normalise(sample)[0] == SPACE + sample.replace(" ", SPACE)
 
     def ids(self, normalised: str, text: str) -> np.ndarray:
         """Piece ids of a text, as the library's ``encode`` gives them."""
@@ -75,7 +76,7 @@ class PieceEncoder:
                 self.seen[part] = array("I", ids if len(part) > 1 else [self.library.piece_to_id(SPACE)]).tobytes()
         return np.frombuffer(b"".join([self.seen[p] for p in parts]), np.uint32)
 
-    def ends(self, ids: np.ndarray, source: list[int], text: str) -> np.ndarray:
+    def ends(self, ids: np.ndarray, source: np.ndarray, text: str) -> np.ndarray:
         """The end of each piece as a byte position in the original text.
 
         A piece starts where the one before ends. Bytes of one character end where
@@ -86,13 +87,13 @@ class PieceEncoder:
         length = np.where(self.is_byte[ids], last, self.length[ids])
         data = np.frombuffer(text.encode(), np.uint8)
         byte_at = np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data))
-        return byte_at[np.array(source)[np.cumsum(length)]].astype(np.uint32)
+        return byte_at[source[np.cumsum(length)]].astype(np.uint32)
 
     def encode(self, texts: list[str]) -> pd.DataFrame:
         """Ids, piece ends and decoded text of each text, with begin and end ids."""
         rows, begin, end = [], self.library.bos_id(), self.library.eos_id()
         for text in texts:
-            normalised, source = self.library.normalize(text, with_offsets=True)
+            normalised, source = self.map.normalise(text)
             inner = self.ids(normalised, text)
             ends = self.ends(inner, source, text) if len(inner) else np.empty(0, np.uint32)
             size = len(text.encode())

@@ -63,11 +63,14 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
-    """Piece ids of each document and the text they decode to, as digests."""
+    """Piece ids of each document and the text they decode to, as digests, and the
+    ``piece_ends``: where each piece ends in the text's bytes, as little-endian
+    unsigned 32-bit numbers."""
     found = pieces.encode_pieces(_table(spark, folder, "documents"))
     return found.select("row.doc_id", (F.octet_length("encoded.ids") / 4).cast("long").alias("n_tokens"),
                         F.sha2("encoded.ids", 256).alias("ids_sha256"),
-                        F.sha2("encoded.decoded", 256).alias("decoded_sha256"))
+                        F.sha2("encoded.decoded", 256).alias("decoded_sha256"),
+                        F.col("encoded.ends").alias("piece_ends"))
 
 
 def document_token_counts(spark: SparkSession, folder: str, limit: int = 1024) -> DataFrame:

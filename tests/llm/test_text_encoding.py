@@ -17,7 +17,8 @@ import sentencepiece
 import tokenizers
 from pyspark.sql import functions as F
 
-from lotwise.llm import packing, personal_data, pieces, token_counts, web_archive
+from lotwise.llm import packing, personal_data, pieces, queries, token_counts, web_archive
+from lotwise.llm.character_map import CharacterMap
 
 TRICKY = ["", " ", "  a", "a  b", "a \nb  c\n\n d ", "it's we'll 'x'", "aaaaaaa aaaa", "<|endoftext|>x<|endoftext|> y",
           "日本語 テスト éé x", "a\x1cb \x1c c", "\x85 x", "1234 56,78!!", "a" * 3000, "ab " * 900, "\t\t a", "a ▁ b▁▁", "▁",
@@ -91,6 +92,33 @@ def frame(spark, texts):
     return spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
 
 
+@pytest.mark.parametrize("trim", [True, False])
+@pytest.mark.parametrize("rules", ["nmt_nfkc", "nfkc_cf", "identity"])
+def test_character_map_equals_library(rules, trim):
+    library = sentencepiece.SentencePieceNormalizer(rule_name=rules, add_dummy_prefix=True, escape_whitespaces=True,
+                                                    remove_extra_whitespaces=trim)
+    own = CharacterMap(library.serialized_model_proto())
+    draw = random.Random(5)
+    characters = "aab   \t\n\r\x01ﬁ½①éＡカﾞガe\u0301\u0308¨\u3000漢😀​Å…™"
+    for text in ["", *("".join(draw.choices(characters, k=draw.randrange(30))) for _ in range(3000))]:
+        expected, source = library.normalize(text, with_offsets=True)
+        found, starts = own.normalise(text)
+        assert found == expected, text
+        assert not found or starts.tolist() == list(source), text
+
+
+def test_piece_query_gives_digests_and_ends(spark, sf0001):
+    library = sentencepiece.SentencePieceProcessor(model_file=pieces.default_model("piece_bpe_32k.model"))
+    texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{sf0001}/documents.parquet").collect()}
+    for r in queries.piece_round_trip(spark, sf0001).collect():
+        ids = library.encode(texts[r.doc_id], add_bos=True, add_eos=True)
+        assert r.n_tokens == len(ids)
+        assert r.ids_sha256 == hashlib.sha256(np.array(ids, "<u4").tobytes()).hexdigest()
+        assert r.decoded_sha256 == hashlib.sha256(library.decode(ids).encode()).hexdigest()
+        ends = np.frombuffer(r.piece_ends, "<u4")
+        assert len(ends) == len(ids) and ends[-1] == len(texts[r.doc_id].encode())
+
+
 def test_pieces_equal_library(spark, odd_docs, no_docs, sf0001):
     library = sentencepiece.SentencePieceProcessor(model_file=pieces.default_model("piece_bpe_32k.model"))
     texts = [*TRICKY, *[r["text"] for r in spark.read.parquet(f"{sf0001}/documents.parquet").select("text").collect()]]
