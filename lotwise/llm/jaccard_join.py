@@ -21,8 +21,9 @@ from lotwise.llm.texts import column, encoded, groups, mixed, row_key, settled,
 
 SHINGLE = 5
 TREES, DEPTH, RECALL = 20, 12, 0.999
-# Members of a trie node that are compared in one piece; larger nodes are cut into such blocks.
-BLOCK = 400
+# Members of a trie node, and shingles of them all, that are compared in one piece;
+# larger nodes are cut into such blocks.
+BLOCK, BLOCK_SHINGLES = 400, 4_000_000
 
 
 def prefix_length(threshold: float, recall: float = RECALL, trees: int = TREES, depth: int = DEPTH) -> int:
@@ -64,11 +65,12 @@ def _sketcher(threshold: float):
     length = prefix_length(threshold)
     factors = np.random.default_rng(11).integers(1, 1 << 63, (TREES, length), np.uint64) * np.uint64(2) + np.uint64(1)
 
-    @F.pandas_udf("content binary, labels array<long>")
+    @F.pandas_udf("content binary, size long, labels array<long>")
     def sketch(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        """A text's content hash and its node in every tree; null without words."""
+        """A text's content hash, its number of shingles and its node in every tree;
+        hash and nodes are null without words."""
         for texts in batches:
-            contents, labels = [], []
+            contents, counts, labels = [], [], []
             for s in slices(texts, 1 << 20):
                 hashes, sizes, same = shingles(encoded(texts.iloc[s]))
                 filled = np.flatnonzero(sizes)
@@ -79,7 +81,8 @@ def _sketcher(threshold: float):
                         nodes[filled, t] = mixed(nodes[filled, t] + np.minimum.reduceat(hashes * factor, starts))
                 contents += [same[i].tobytes() if n else None for i, n in enumerate(sizes)]
                 labels += [node if n else None for node, n in zip(nodes.view(np.int64), sizes)]
-            yield pd.DataFrame({"content": contents, "labels": labels})
+                counts += sizes.tolist()
+            yield pd.DataFrame({"content": contents, "size": counts, "labels": labels})
 
     return sketch.asNondeterministic()
 
@@ -163,21 +166,22 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     # One representative for all rows with the same words.
     texts = settled(sketched.where("content is not null").groupBy("content")
                     .agg(F.min("key").alias("copy_key"), F.count("*").alias("n_copies"),
-                         F.min("labels").alias("labels")))
-    nodes = texts.select("content", F.posexplode("labels").alias("tree", "node"))
+                         F.min("size").alias("size"), F.min("labels").alias("labels")))
+    nodes = texts.select("content", "size", F.posexplode("labels").alias("tree", "node"))
     # A node with the same members as one of an earlier tree has nothing new to compare.
     crowded = settled(nodes.groupBy("tree", "node")
-                      .agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("content")).alias("a"),
+                      .agg(F.count("*").alias("n"), F.sum("size").alias("shingles"),
+                           F.bit_xor(F.xxhash64("content")).alias("a"),
                            F.bit_xor(F.xxhash64(F.lit(1), "content")).alias("b")).where("n > 1")
-                      .groupBy("n", "a", "b").agg(F.min(F.struct("tree", "node")).alias("first"))
-                      .select("first.*", "n"))
-    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    block = F.pmod(F.xxhash64("content"), blocks).cast("int")
+                      .groupBy("n", "shingles", "a", "b").agg(F.min(F.struct("tree", "node")).alias("first"))
+                      .select("first.*", F.ceil(F.greatest(F.col("n") / BLOCK, F.col("shingles") / BLOCK_SHINGLES))
+                              .cast("int").alias("blocks")))
+    block = F.pmod(F.xxhash64("content"), F.col("blocks")).cast("int")
     # Each member of a large node goes to the tiles that pair its block with every block.
     tiles = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.struct(
         "tree", "node", "block", F.least("block", other).alias("low"), F.greatest("block", other).alias("high")))
     members = (nodes.join(crowded, ["tree", "node"])
-               .withColumn("blocks", blocks).withColumn("block", block)
+               .withColumn("block", block)
                .groupBy("content").agg(F.flatten(F.collect_list(tiles)).alias("tiles")))
     wanted = (members.join(texts, "content")
               .select("content", "labels", "tiles", F.col("copy_key.id").alias("id"),

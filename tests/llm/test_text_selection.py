@@ -164,9 +164,10 @@ def plain_links(texts, threshold=0.8):
             if sets[i] and sets[j] and len(sets[i] & sets[j]) >= threshold * len(sets[i] | sets[j])}
 
 
-@pytest.mark.parametrize("block", [400, 5])
-def test_near_duplicates_equal_plain_version(spark, monkeypatch, block):
+@pytest.mark.parametrize("block, shingles", [(400, 4_000_000), (5, 4_000_000), (400, 300)])
+def test_near_duplicates_equal_plain_version(spark, monkeypatch, block, shingles):
     monkeypatch.setattr(jaccard_join, "BLOCK", block)
+    monkeypatch.setattr(jaccard_join, "BLOCK_SHINGLES", shingles)
     rng, texts = random.Random(9), sample_texts(8, 40, low=30)
     for base in texts[:12]:  # copies with one word changed each, so that classes are chains or cliques
         held = base.split()
