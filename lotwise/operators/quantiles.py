@@ -11,11 +11,12 @@ group that map is unbounded. Instead:
    little above each wanted quantile, at several widths.
 2. Per group, the narrowest probe pair that is still wide enough for ``n``
    gives a value band ``[lo, hi]`` that must contain the order statistics the
-   interpolation needs.
-3. A second pass counts each group's values below ``lo`` and keeps only the
+   interpolation needs. A band that still holds very many values is narrowed
+   again by a sketch of those values alone, so that no task sorts more than a
+   fixed number of them, however large the group is.
+3. A last pass counts each group's values below ``lo`` and keeps only the
    distinct values inside the band with their counts; a running count over
-   them gives the wanted order statistics by rank. The band spans about
-   ``2 * width * n`` ranks, so it stays small, and a value repeated many times
+   them gives the wanted order statistics by rank. A value repeated many times
    is a single (value, count) pair.
 4. If a band misses its order statistics (the sketch's guarantee failed), that
    group alone is recomputed with Spark's exact ``percentile``.
@@ -38,6 +39,10 @@ from pyspark.sql import types as T
 _WIDTHS = (1.0, 0.05, 0.01, 1e-3, 1e-4)
 # A probe is used only when it spans at least this many ranks on each side.
 _MIN_RANKS = 8.0
+# A band of more values than this is narrowed again before its values are sorted.
+BAND_VALUES = 2_000_000
+# Steps between the probes that narrow a band again; each must span several values.
+_STEPS = 1000
 
 
 def _probe_widths(accuracy: int) -> list[float]:
@@ -82,7 +87,7 @@ def exact_quantiles(long: DataFrame, keys: Sequence[str], value: str,
         band_bounds += [lo.alias(f"_lo{i}"), hi.alias(f"_hi{i}")]
 
     # One row per group, and groups are features: sent to the values, which then stay where they are.
-    targets = stats.select(*keys, "n", *band_bounds)
+    targets = _narrowed(v, stats.select(*keys, "n", *band_bounds), keys, probs, widths, accuracy)
     # Each value is tagged, per wanted quantile, as below its band (-1), in it
     # (0) or above it (1). Values outside the band collapse map-side into one
     # count; inside the band only distinct values and their counts travel, so
@@ -168,6 +173,48 @@ def _choose_band(i: int, widths: list[float]):
     return lo, hi
 
 
+def _narrowed(v: DataFrame, targets: DataFrame, keys: list[str], probs: Sequence[float],
+              widths: list[float], accuracy: int) -> DataFrame:
+    """``targets`` with every band narrowed until it holds at most ``BAND_VALUES`` values,
+    or values that are all equal.
+
+    Each round reads the values once and keeps a few thousandths of each wide band.
+    """
+    groups = [r.asDict() for r in targets.collect()]
+    wide = []
+    for number, g in enumerate(groups):
+        held = 2 * g["n"] * min((w for w in widths if g["n"] * w >= _MIN_RANKS), default=0.5)
+        wide += [(number, i) for i in range(len(probs)) if held > BAND_VALUES]
+    if not wide:
+        return targets
+    spark = v.sparkSession
+    schema = T.StructType([targets.schema[k] for k in keys] + [
+        T.StructField("number", T.IntegerType()), T.StructField("i", T.IntegerType()),
+        T.StructField("lo", T.DoubleType()), T.StructField("hi", T.DoubleType())])
+    inside = F.when(F.col("_v").between(F.col("lo"), F.col("hi")), F.col("_v"))
+    while wide:
+        bands = spark.createDataFrame([(*(groups[g][k] for k in keys), g, i, groups[g][f"_lo{i}"], groups[g][f"_hi{i}"])
+                                       for g, i in wide], schema)
+        found = (v.join(F.broadcast(bands), keys).groupBy("number", "i")
+                 .agg(F.count_if(F.col("_v") < F.col("lo")).alias("below"), F.count(inside).alias("held"),
+                      F.percentile_approx(inside, [s / _STEPS for s in range(_STEPS + 1)],
+                                          max(accuracy, 10 * _STEPS)).alias("at")))
+        wide = []
+        for r in found.collect():
+            group, low, high = groups[r["number"]], f"_lo{r['i']}", f"_hi{r['i']}"
+            rank = probs[r["i"]] * (group["n"] - 1) - r["below"]
+            if r["held"] <= BAND_VALUES or not 0 <= rank <= r["held"] - 1:
+                continue
+            # The sketch's error is far below one step; two on each side are safe.
+            step = int(rank / r["held"] * _STEPS)
+            band = r["at"][max(step - 2, 0)], r["at"][min(step + 3, _STEPS)]
+            if band != (group[low], group[high]):
+                group[low], group[high] = band
+                if band[0] < band[1]:
+                    wide.append((r["number"], r["i"]))
+    return spark.createDataFrame([tuple(g[c] for c in targets.columns) for g in groups], targets.schema)
+
+
 def _exact_fallback(spark: SparkSession, v: DataFrame, keys, probs, names, failed, long):
     key_schema = T.StructType([long.schema[k] for k in keys])
     failed_keys = spark.createDataFrame([tuple(r[k] for k in keys) for r in failed], key_schema)

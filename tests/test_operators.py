@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lotwise.functions.scalar import date_operator, pouches_per_carton, whole_months
+from lotwise.operators import quantiles
 from lotwise.operators.forest import ForestParams, fit_forest, score_forest
 from lotwise.operators.quantiles import approx_quantiles, exact_quantiles
 from lotwise.operators.ranking import average_rank
@@ -202,6 +203,22 @@ def test_conform_casts_and_fills_declared_columns(spark):
     assert r["grn_date"] == dt.datetime(2026, 1, 1, 10, 0)
 
 
+def test_exact_quantiles_narrow_wide_bands_again(spark, monkeypatch):
+    """With a coarse first sketch and short bands the result stays exact and nothing falls back."""
+    monkeypatch.setattr(quantiles, "BAND_VALUES", 500)
+    monkeypatch.setattr(quantiles, "_STEPS", 50)
+    monkeypatch.setattr(quantiles, "_exact_fallback", None)
+    rng = np.random.default_rng(4)
+    groups = {"smooth": rng.normal(size=30_000), "tied": np.repeat([1.0, 2.0, 3.5], 5000),
+              "mixed": np.concatenate([np.full(9000, 7.0), rng.exponential(9, 9000)]), "small": np.array([4.0, 1.0])}
+    rows = spark.createDataFrame([(g, float(v)) for g, values in groups.items() for v in values], "g string, v double")
+    probs = [0.0, 0.25, 0.5, 0.999]
+    found = exact_quantiles(rows, ["g"], "v", probs, accuracy=30).collect()
+    assert {r["g"] for r in found} == set(groups)
+    for r in found:
+        assert [r[f"q{i}"] for i in range(len(probs))] == pytest.approx(np.quantile(groups[r["g"]], probs), rel=1e-12)
+
+
 def test_exact_quantiles_property(spark):
     from hypothesis import given, settings
     from hypothesis import strategies as st
