@@ -79,6 +79,22 @@ def test_clusters_equal_plain_version(spark, box):
     assert [found[i] for i in range(len(points))] == wanted and {r for r, _ in wanted} == {"core", "border", "noise"}
 
 
+def test_clusters_are_joined_by_shuffle(spark, capsys):
+    df = spark.createDataFrame([(i, float(i % 7), float(i % 11)) for i in range(200)], "id long, a double, b double")
+    found = clustered(df, ["a", "b"], "id")
+    found.collect()
+    found.explain()  # as it ran
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan  # a broadcast gathers all points in Spark's driver
+
+
+def test_clusters_of_equal_and_of_no_rows(spark):
+    df = spark.createDataFrame([(i, 1.0, 2.0) for i in range(6)], "id long, a double, b double")
+    assert {(r["role"], r["cluster"]) for r in clustered(df, ["a", "b"], "id").collect()} == {("core", 0)}
+    assert {(r["role"], r["cluster"]) for r in clustered(df.where("id < 3"), ["a", "b"], "id").collect()} == {("noise", None)}
+    assert clustered(df.limit(0), ["a", "b"], "id").count() == 0
+
+
 def test_components_of_paths_and_stars(spark):
     links = [(i, i + 1) for i in range(60)] + [(100, i) for i in range(101, 140)] + [(7, 7), (200, 199), (300, 300)]
     found = connected(spark.createDataFrame(links, "a long, b long")).collect()
