@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from lotwise import jobs
 from lotwise.plans import anomalies as A
+from lotwise.plans import yields
 from lotwise.sources.sinks import read_history
 from lotwise.sources.tables import Tables
 
@@ -79,3 +80,12 @@ def test_every_run_appends_a_ranking_snapshot(spark, sf0001, sf001):
     assert len({r["id"] for r in large}) == len(large) == jobs.supplier_ranking(spark, sf001).count()
     assert len(small) == jobs.supplier_ranking(spark, sf0001).count()
     assert read_history(spark, history).count() == len(small) + len(large)
+
+
+@pytest.mark.parametrize("frame", [yields.grn_grading_frame, lambda t: yields.soaking_frame(t, jobs.AS_OF), yields.packing_frame])
+def test_growing_tables_are_joined_by_shuffle(spark, sf0001, capsys, frame):
+    rows = frame(Tables.at(spark, sf0001))
+    rows.collect()
+    rows.explain()  # as it ran
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan  # a broadcast gathers the table in Spark's driver
