@@ -132,3 +132,21 @@ def test_packing_stream_counts_each_carton_once(spark):
     more = (1, "U", 4, 11.0, 10.0, "2026-03-08 02:30:00")
     assert deliver(3, late, more, first[2]) == expected | {("U", "2024-01-01 00:00:00"): (1, 11.0, 0),
                                                           ("U", "2026-03-08 02:00:00"): (3, 20.0, 1)}
+
+
+def test_backtest_looks_at_few_values_again(spark, monkeypatch):
+    monkeypatch.setattr(backtest, "TABLE_RULES", [Rule("pp_grading_readings", "weight", s, k) for s, k in (("iqr", 1.5), ("mad", 3.5))])
+    monkeypatch.setattr(backtest, "SCORED_TABLES", ("pp_grading_readings",))
+    weights = np.random.default_rng(4).normal(50, 9, (12, 400))
+    rows = [{"weight": float(w), "created_at": ts(f"2025-{m + 1:02}-03 00:00:00")} for m, month in enumerate(weights) for w in month]
+    ranges, select = [], backtest._selected
+    monkeypatch.setattr(backtest, "_selected", lambda counts, wanted: ranges.extend(wanted) or select(counts, wanted))
+    found = {(r["month"].month, r["strategy"]): r for r in backtest.threshold_backtest(readings(spark, rows)).collect()}
+    assert len(found) == 22
+    for m in range(2, 13):
+        past = weights[:m - 1].ravel()
+        q1, middle, q3 = np.quantile(past, [0.25, 0.5, 0.75])
+        assert found[m, "iqr"]["upper_bound"] == pytest.approx(q3 + 1.5 * (q3 - q1), rel=1e-12)
+        assert found[m, "mad"]["upper_bound"] == pytest.approx(middle + 3.5 * np.median(np.abs(past - middle)), rel=1e-12)
+    # 11 months with four quantiles each; a month's fit looks at a few of the 200 ranges, not at all earlier values.
+    assert 44 <= len(ranges) <= 44 * 6
